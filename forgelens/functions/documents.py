@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 _FULL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ANY_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
+# Spark's names for the types of a variant, as JSON kinds. All other types are numbers.
+_JSON_KINDS = {
+    "ARRAY": "array",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "STRING": "string",
+    "VOID": "null",
+}
+
 
 def whole_number(text: Column | str) -> Column:
     """A decimal integer within 64 bits; fractions and overflows are null."""
@@ -36,19 +45,12 @@ def iso_time(text: Column | str) -> Column:
 
 
 def json_kind(value: Column) -> Column:
-    """Which of JSON's six kinds a variant holds, told from how its text begins."""
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
-    )
+    """Which of JSON's six kinds a variant holds."""
+    kinds = F.create_map(*[F.lit(word) for entry in _JSON_KINDS.items() for word in entry])
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number"))
 
 
 def json_string(value: Column) -> Column:
     """The text of a variant that holds a JSON string; null for any other kind."""
-    return F.when(json_kind(value) == "string", value.cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

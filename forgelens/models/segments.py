@@ -33,21 +33,22 @@ class Segmentation:
 
 def segment_contributors(events: DataFrame, segments: int = 5, min_events: int = 5) -> Segmentation:
     """Cluster the accounts with at least ``min_events`` events by k-means on their profiles."""
-    event_count = F.count(F.lit(1))
-    shares = [(F.count_if(kinds.has_type(kind)) / event_count).alias(n) for n, kind in PROFILE.items()]
+    count = F.count(F.lit(1))
+    shares = {name: F.count_if(kinds.has_type(kind)) / count for name, kind in PROFILE.items()}
     profiles = stage(
         events.where(F.col("actor_id").isNotNull())
         .groupBy("actor_id")
-        .agg(event_count.alias("event_count"), *shares)
+        .agg(count.alias("event_count"), *[share.alias(name) for name, share in shares.items()])
         .where(F.col("event_count") >= min_events)
     )
+    assigned = profiles.frame.withColumn("segment", F.lit(0))
     if profiles.rows:
-        points = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles.frame)
-        model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, seed=1).fit(points)
-        assigned = model.transform(points)
-    else:
-        assigned = profiles.frame.withColumn("segment", F.lit(0))
+        assembler = VectorAssembler(inputCols=list(PROFILE), outputCol="features")
+        points = assembler.transform(profiles.frame)
+        # The default solver fails when there are fewer different profiles than segments.
+        means = KMeans(k=segments, predictionCol="segment", solver="row", tol=1e-3, seed=1)
+        assigned = means.fit(points).transform(points)
     centres = assigned.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("actors"), *[F.avg(name).alias(name) for name in PROFILE]
+        count.alias("actors"), *[F.avg(name).alias(name) for name in PROFILE]
     )
     return Segmentation(assigned.select("actor_id", "event_count", "segment"), centres)

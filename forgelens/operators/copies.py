@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.operators.joins import join_lookup
+from forgelens.sources.scratch import stage
 from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS
 
 
@@ -30,9 +32,18 @@ def first_deliveries(records: DataFrame, by: Sequence[str] = ("event_id",)) -> D
 def one_row_per_event(silver: DataFrame) -> DataFrame:
     """Reduce silver rows with an id to the one loaded first; ties go by the event's own columns.
 
-    ``copies`` counts the rows of the id, and ``versions`` the different events among them.
+    ``copies`` counts the rows of the id, and ``versions`` the different events among them. Most ids
+    occur once, so the repeated ones are found first and only their rows are compared.
     """
     rows = silver.where(F.col("event_id").isNotNull()).drop(DAY_COLUMN, "copies", "versions")
+    repeated = stage(rows.groupBy("event_id").count().where(F.col("count") > 1).select("event_id"))
+    one = F.lit(1).cast("long")
+    single = join_lookup(rows, repeated, ["event_id"], "left_anti")
+    chosen = _first_version(join_lookup(rows, repeated, ["event_id"], "left_semi"))
+    return single.withColumns({"copies": one, "versions": one}).unionByName(chosen)
+
+
+def _first_version(rows: DataFrame) -> DataFrame:
     values = [name for name in EVENT_COLUMNS if name != "event_id"]
     further = [name for name in rows.columns if name not in (*EVENT_COLUMNS, "loaded_at")]
     versions = rows.groupBy(*EVENT_COLUMNS).agg(
@@ -40,7 +51,7 @@ def one_row_per_event(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         *[F.min_by(name, "loaded_at").alias(name) for name in further],
     )
-    nulls_last = [part for name in values for part in (F.col(name).isNull(), F.col(name))]
+    nulls_last = [part for name in values for part in (F.isnull(name), name)]
     kept = F.min_by(F.struct(*values, "loaded_at", *further), F.struct("loaded_at", *nulls_last))
     return (
         versions.groupBy("event_id")

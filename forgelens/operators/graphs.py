@@ -9,15 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import total
+from forgelens.operators import islands
 from forgelens.operators.joins import fits_broadcast, hot_key_rows, join_lookup
 from forgelens.session import concurrently
 from forgelens.sources.literals import as_rows
 from forgelens.sources.scratch import Staged, stage
 
+# Sends the helper's code along with each task, so executors need not have this package.
+cloudpickle.register_pickle_by_value(islands)
+
 _STEPS_PER_STAGE = 5
 
 
@@ -51,22 +56,26 @@ def _groups(nodes: DataFrame, levels: Sequence[Staged]) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``group`` of each ``member`` of ``nodes``, the same for all that links ``(a, b)`` connect.
+    """A ``group`` for each ``member`` of ``nodes``, the same for all that links ``(a, b)`` connect.
 
-    Every node merges into whichever of itself and its neighbours hashes lowest, with a new hash on
-    each level. That removes a constant share of the nodes in expectation, so even one long chain
-    takes a logarithmic number of levels (Bögeholz et al., In-database connected component analysis).
+    On each level the nodes get new random priorities and each merges into the lowest one that it
+    sees. Seeing just its neighbours removes a constant share of the nodes in expectation, so even
+    one long chain takes a logarithmic number of levels (Bögeholz et al., In-database connected
+    component analysis). Each task also follows the links it happens to hold, which saves levels.
     """
     levels = []
     for level in count():
         remaining = stage(links.where(F.col("a") != F.col("b")).distinct())
         if not remaining.rows:
             break
-        lowest = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(level))).alias("target")
-        moves = _both_ways(remaining.frame).groupBy("node").agg(lowest)
-        downhill = F.xxhash64("target", F.lit(level)) < F.xxhash64("node", F.lit(level))
-        levels.append(stage(moves.where(downhill)))
-        links = _contracted(remaining.frame, levels[-1])
+        # Hashing a single long is one-to-one, so no two nodes tie.
+        priorities = {f"priority_{end}": F.xxhash64(F.lit(level), end) for end in ("a", "b")}
+        seen = remaining.frame.withColumns(priorities).mapInArrow(
+            islands.local_moves, "node bigint, target bigint, priority bigint"
+        )
+        moves = stage(seen.groupBy("node").agg(F.min_by("target", "priority").alias("target")))
+        levels.append(moves)
+        links = _contracted(remaining.frame, moves)
     return _groups(nodes, levels)
 
 
@@ -159,37 +168,45 @@ def bipartite_pagerank(
     on the other side's one iteration earlier, so each iteration computes the one side that counts.
     """
     spark = links.sparkSession
-    list_size = hot_key_rows(spark)
     edges = stage(links).frame
     sides = concurrently(
         spark,
-        lambda: _neighbour_lists(edges, side, other, list_size),
-        lambda: _neighbour_lists(edges, other, side, list_size),
+        lambda: _neighbour_lists(edges, side, other),
+        lambda: _neighbour_lists(edges, other, side),
     )
-    scores = sides[iterations % 2].select("node", "degree", F.lit(1.0).alias("score")).distinct()
+    first = sides[iterations % 2].frame
+    scores = first.select("node", "degree", F.lit(1.0).alias("score")).distinct()
     for left in range(iterations, 0, -1):
-        shards = F.sequence(F.lit(0), F.floor((F.col("degree") - 1) / list_size))
-        shares = scores.select(
-            "node", (F.col("score") / F.col("degree")).alias("share"), F.explode(shards).alias("shard")
-        )
-        scores = (
-            shares.join(sides[left % 2].drop("degree"), ["node", "shard"])
-            .select(F.explode("neighbours").alias("node"), "share")
-            .groupBy("node")
-            .agg(
-                F.count(F.lit(1)).alias("degree"),
-                (1 - damping + damping * F.sum("share")).alias("score"),
-            )
-        )
+        scores = _pass_on(scores, sides[left % 2], damping)
         if left > 1 and left % _STEPS_PER_STAGE == 1:
             scores = stage(scores).frame
     return scores
 
 
-def _neighbour_lists(edges: DataFrame, side: str, other: str, list_size: int) -> DataFrame:
+def _shards(spark: SparkSession) -> Column:
+    return F.ceil(F.col("degree") / hot_key_rows(spark))
+
+
+def _neighbour_lists(edges: DataFrame, side: str, other: str) -> Staged:
     """The neighbours of each node in lists of bounded size; a hub has several, by ``shard``."""
     directed = edges.select(F.col(side).alias("node"), F.col(other).alias("neighbour"))
     degrees = stage(directed.groupBy("node").agg(F.count(F.lit(1)).alias("degree")))
-    shard = F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("degree") / list_size)).alias("shard")
+    shard = F.pmod(F.xxhash64("neighbour"), _shards(edges.sparkSession)).alias("shard")
     lists = join_lookup(directed, degrees, ["node"]).groupBy("node", "degree", shard)
-    return stage(lists.agg(F.collect_list("neighbour").alias("neighbours"))).frame
+    return stage(lists.agg(F.collect_list("neighbour").alias("neighbours")), hubs=F.max("shard"))
+
+
+def _pass_on(scores: DataFrame, lists: Staged, damping: float) -> DataFrame:
+    """One PageRank iteration: each node's score, split among its neighbours and summed there."""
+    shares, key = scores.selectExpr("node", "degree", "score / degree AS share"), ["node"]
+    if lists.metrics["hubs"]:
+        # Spreads a hub over tasks. Without hubs the scores are already where the join needs them.
+        shards = F.sequence(F.lit(0), _shards(lists.spark) - 1)
+        shares, key = shares.withColumn("shard", F.explode(shards)), ["node", "shard"]
+    return (
+        lists.frame.drop("degree")
+        .join(shares.hint("shuffle_hash"), key)
+        .selectExpr("explode(neighbours) AS node", "share")
+        .groupBy("node")
+        .agg(F.expr("count(1) AS degree"), (1 - damping + damping * F.sum("share")).alias("score"))
+    )

@@ -75,10 +75,10 @@ def matching(stored: DataFrame, batch: Staged, on: Sequence[str]) -> DataFrame:
     The usual batch is small, and then the stored table is scanned but never shuffled.
     """
     on = list(on)
-    keys = batch.frame.select(*on).distinct()
+    keys = batch.frame.select(*on)
     if fits_broadcast(batch, *on):
         return stored.join(F.broadcast(keys), on, "left_semi").distinct()
-    return stored.distinct().join(keys, on, "left_semi")
+    return stored.distinct().join(keys.distinct(), on, "left_semi")
 
 
 def unseen(batch: Staged, stored: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -22,27 +22,44 @@ _STRICT_JSON = {
 }
 
 
+def _envelope(text: str) -> Column:
+    """A text as the field ``doc`` of an object that ends with a mark.
+
+    Spark stops reading after the first JSON value. In the envelope, whatever follows that value
+    becomes a syntax error or keeps the parser from reaching the mark.
+    """
+    return F.concat(F.lit('{"doc":'), text, F.lit(',"closed":true}'))
+
+
+def _with_parsed(rows: DataFrame, parse: Column) -> DataFrame:
+    """Add ``_parsed`` through a generator, so the optimizer cannot repeat it in later filters."""
+    return rows.select("*", F.explode_outer(F.array(parse)).alias("_parsed"))
+
+
 def with_document(rows: DataFrame, fields: str, text: str = PAYLOAD) -> DataFrame:
     """Add ``doc``, a struct of ``fields`` (DDL), or null unless the text is one JSON object.
 
     The text is parsed once and everything outside ``fields`` is skipped. A field of the wrong
     shape, such as a string in place of an object, is null and leaves the others alone.
     """
-    # Spark stops reading after the first JSON value. In an envelope, whatever follows that value
-    # becomes a syntax error or keeps the parser from reaching the closing mark.
-    envelope = F.concat(F.lit('{"doc":'), F.col(text), F.lit(',"closed":true}'))
+    envelope = _envelope(text)
     schema = f"doc struct<{fields}>, closed boolean, flawed string"
-    # The one-element generator stops the optimizer from repeating the parse in later filters.
-    once = F.explode_outer(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
     # Spark flags wrong shapes and syntax errors alike, so the few flagged rows are checked again.
-    well_formed = F.col("_parsed.flawed").isNull() | F.json_object_keys(envelope).isNotNull()
+    well_formed = F.isnull("_parsed.flawed") | F.isnotnull(F.json_object_keys(envelope))
     return (
-        rows.select("*", once.alias("_parsed"))
+        _with_parsed(rows, F.from_json(envelope, schema, _STRICT_JSON))
         .withColumn("doc", F.when(F.col("_parsed.closed") & well_formed, F.col("_parsed.doc")))
         .drop("_parsed")
     )
 
 
+def whole_documents(rows: DataFrame, text: str = PAYLOAD) -> DataFrame:
+    """Each text that is one JSON value as the variant ``doc``, for fields not known in advance."""
+    parsed = _with_parsed(rows, F.try_parse_json(_envelope(text)))
+    complete = parsed.where(F.try_variant_get("_parsed", "$.closed", "boolean"))
+    return complete.select(F.try_variant_get("_parsed", "$.doc", "variant").alias("doc"))
+
+
 def records_of_type(bronze: DataFrame, event_type: str, fields: str) -> DataFrame:
     """The records of one event type, with ``doc`` holding ``fields``.
 

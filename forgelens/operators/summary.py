@@ -48,16 +48,6 @@ def event_tallies(bot_marker: str = BOT_MARKER) -> dict[str, Column]:
     }
 
 
-def id_sets(bot_marker: str = BOT_MARKER) -> dict[str, Column]:
-    """The totals that count distinct ids, each with the id that a row contributes, if any."""
-    return {
-        "distinct_actors": F.col("actor_id"),
-        "distinct_repos": F.col("repo_id"),
-        "bot_actors": F.when(has_bot_login(bot_marker), F.col("actor_id")),
-        "org_actors": F.when(has_org(), F.col("actor_id")),
-    }
-
-
 def headline_totals(events: DataFrame, bot_marker: str = BOT_MARKER) -> DataFrame:
     """One row with all eight totals, from one scan. Totals that go unused are not computed."""
     flagged = events.withColumns({"is_bot": has_bot_login(bot_marker), "is_org": has_org()})

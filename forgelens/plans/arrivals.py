@@ -6,49 +6,41 @@ stamped later than the one before and becomes visible as a whole, as the silver
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.events import BOT_MARKER
+from forgelens.functions.events import BOT_MARKER, has_bot_login, has_org
 from forgelens.functions.numbers import total_if
 from forgelens.functions.times import from_micros, instant, utc_date
-from forgelens.operators.joins import unseen
-from forgelens.operators.summary import TOTALS, event_tallies, id_sets, metric_rows
-from forgelens.sources.literals import as_rows, constant_frame
+from forgelens.operators.joins import matching
+from forgelens.operators.summary import TOTALS, event_tallies
+from forgelens.sources.literals import constant_frame
 from forgelens.sources.scratch import stage, temporary_staging
 from forgelens.sources.store import Run, Store
-from forgelens.tables import DATE, INT, LONG, STRING, Table, columns
+from forgelens.tables import BOOLEAN, DATE, INT, LONG, STRING, Table, columns
 
 DAILY_COUNTS = Table(
     "daily_counts",
     columns(event_date=DATE, event_type=STRING, event_count=LONG, first_run=INT, last_run=INT),
 )
 
-# Every id that one of the distinct totals has counted. It is only ever appended to.
-COUNTED_IDS = Table("counted_ids", columns(total=STRING, id=LONG))
 RUNNING_TOTALS = Table("running_totals", columns(**dict.fromkeys(TOTALS, LONG)))
 
-_LAST_LOAD = "last_load"
-
-
-@dataclass(frozen=True)
-class RunningTotals:
-    """The headline totals so far, and the newest load among the rows just added."""
+# The accounts and repositories counted so far. An account gets another row when it first turns
+# out to be a bot or to work for an organization, so the table is only ever appended to.
+COUNTED_IDS = Table(
+    "counted_ids", columns(is_actor=BOOLEAN, id=LONG, bot=BOOLEAN, org=BOOLEAN, first=BOOLEAN)
+)
 
-    values: dict[str, int]
-    last_load: int | None
 
-    def frame(self, run: Run) -> DataFrame:
-        row = {name: F.lit(value).cast("long") for name, value in self.values.items()}
-        return constant_frame(run.spark, [row])
+def _loaded_after(silver: DataFrame, cursor: int | None) -> DataFrame:
+    if cursor is None:
+        return silver
+    return silver.where(F.col("loaded_at") > instant(from_micros(cursor)))
 
 
-def _newly_loaded(run: Run, silver: DataFrame, cursor: str) -> DataFrame:
-    if run.progress.get(cursor) is None:
-        return silver
-    return silver.where(F.col("loaded_at") > instant(from_micros(run.progress[cursor])))
+def _last_load() -> Column:
+    return F.unix_micros(F.max("loaded_at"))
 
 
 @temporary_staging()
@@ -60,10 +52,10 @@ def update_daily_counts(store: Store, silver: DataFrame) -> None:
     run = store.begin()
     run_no = run.progress.get("daily_counts_runs", 0) + 1
     new = stage(
-        _newly_loaded(run, silver, "daily_counts_cursor")
+        _loaded_after(silver, run.progress.get("daily_counts_cursor"))
         .groupBy(utc_date("created_at").alias("event_date"), "event_type")
         .agg(F.count(F.lit(1)).alias("event_count"), F.max("loaded_at").alias("loaded_at")),
-        last_load=F.unix_micros(F.max("loaded_at")),
+        last_load=_last_load(),
     )
     if new.rows:
         stamped = new.frame.drop("loaded_at").withColumns(
@@ -80,49 +72,71 @@ def update_daily_counts(store: Store, silver: DataFrame) -> None:
             )
         )
         run.replace(DAILY_COUNTS, merged)
-        run.progress["daily_counts_cursor"] = new.metrics[_LAST_LOAD]
+        run.progress["daily_counts_cursor"] = new.metrics["last_load"]
     run.publish(daily_counts_runs=run_no)
 
 
-def add_to_totals(run: Run, events: DataFrame, bot_marker: str = BOT_MARKER) -> RunningTotals:
-    """Add events that no earlier run saw to the headline totals.
+def totals_from_new_loads(run: Run, silver: DataFrame, bot_marker: str = BOT_MARKER) -> DataFrame:
+    """Bring the headline totals up to date from the rows loaded since the last such run."""
+    return add_to_totals(run, _loaded_after(silver, run.progress.get("totals_cursor")), bot_marker)
+
+
+def add_to_totals(run: Run, events: DataFrame, bot_marker: str = BOT_MARKER) -> DataFrame:
+    """Add events that no earlier run saw to the headline totals; return their one row.
 
     Distinct counts do not add up, so the ids counted so far are kept, and a total grows by the ids
     that are not among them. Old events are never read again and old ids never rewritten.
     """
-    tallies, sets = event_tallies(bot_marker), id_sets(bot_marker)
-    entries = [{"total": name, "id": value} for name, value in sets.items()]
-    entries += [{"total": F.when(counts, name), "id": None} for name, counts in tallies.items()]
-    per_id = (
-        events.select("loaded_at", as_rows(entries))
-        .groupBy("total", "id")
-        .agg(F.count(F.lit(1)).alias("events"), F.max("loaded_at").alias("loaded_at"))
-    )
+    tallies = event_tallies(bot_marker)
+    is_actor = F.col("is_actor")
     batch = stage(
-        per_id,
-        last_load=F.unix_micros(F.max("loaded_at")),
-        **{name: total_if(F.col("total") == name, "events") for name in tallies},
+        _per_id(events, tallies, bot_marker),
+        last_load=_last_load(),
+        **{name: total_if(is_actor, name) for name in tallies},
     ).in_session(run.spark)
 
-    new_ids = unseen(batch, run.read(COUNTED_IDS), ["total", "id"]).dropna(subset=["id"])
+    key = ["is_actor", "id"]
+    known = (
+        matching(run.read(COUNTED_IDS), batch, key)
+        .groupBy(*key)
+        .agg(F.bool_or("bot").alias("was_bot"), F.bool_or("org").alias("was_org"))
+    )
+    # A row holds only what is news, so counting the rows as they are written gives the gains.
+    news = (
+        batch.frame.dropna(subset=["id"])
+        .join(known, key, "left")
+        .selectExpr(
+            *key,
+            "is_actor AND bot AND was_bot IS NOT TRUE AS bot",
+            "is_actor AND org AND was_org IS NOT TRUE AS org",
+            "was_bot IS NULL AS first",
+        )
+        .where("first OR bot OR org")
+    )
     counted = run.append(
         COUNTED_IDS,
-        new_ids.select(*COUNTED_IDS.columns),
-        **{name: F.count_if(F.col("total") == name) for name in sets},
-    )
-    gains = {**batch.metrics, **counted.metrics}
-    before = run.progress.get("totals", {})
-    totals = RunningTotals(
-        {name: before.get(name, 0) + gains[name] for name in TOTALS}, batch.metrics[_LAST_LOAD]
+        news,
+        distinct_actors=F.count_if(F.col("first") & is_actor),
+        distinct_repos=F.count_if(F.col("first") & ~is_actor),
+        bot_actors=F.count_if("bot"),
+        org_actors=F.count_if("org"),
     )
-    run.progress["totals"] = totals.values
-    run.replace(RUNNING_TOTALS, totals.frame(run))
-    return totals
-
 
-def summary_from_new_loads(run: Run, silver: DataFrame, bot_marker: str = BOT_MARKER) -> DataFrame:
-    """Bring the totals up to date from the rows loaded since the last call; return the metrics."""
-    totals = add_to_totals(run, _newly_loaded(run, silver, "totals_cursor"), bot_marker)
-    if totals.last_load is not None:
-        run.progress["totals_cursor"] = totals.last_load
-    return metric_rows(totals.frame(run))
+    gains, before = {**batch.metrics, **counted.metrics}, run.progress.get("totals", {})
+    run.progress["totals"] = {name: before.get(name, 0) + gains[name] for name in TOTALS}
+    if batch.rows:
+        run.progress["totals_cursor"] = batch.metrics["last_load"]
+    return run.replace(RUNNING_TOTALS, constant_frame(run.spark, [run.progress["totals"]])).frame
+
+
+def _per_id(events: DataFrame, tallies: dict[str, Column], bot_marker: str) -> DataFrame:
+    """One row per account and one per repository, null ids included, from a single scan."""
+    grouped = events.groupingSets([["actor_id"], ["repo_id"]], "actor_id", "repo_id")
+    flags = {"bot": has_bot_login(bot_marker), "org": has_org()}
+    return grouped.agg(
+        (F.grouping("actor_id") == 0).alias("is_actor"),
+        F.coalesce("actor_id", "repo_id").alias("id"),
+        F.max("loaded_at").alias("loaded_at"),
+        *[F.bool_or(condition).alias(name) for name, condition in flags.items()],
+        *[F.count_if(condition).alias(name) for name, condition in tallies.items()],
+    ).drop("actor_id", "repo_id")

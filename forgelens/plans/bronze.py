@@ -6,7 +6,6 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from forgelens.session import concurrently
 from forgelens.sources.archives import archive_records, stream_archives
@@ -25,7 +24,7 @@ UNSOUND_DOWNLOADS = Table(
 )
 
 # Bronze as the archives fill it: each record also names the archive that it came from.
-LANDED = Table(BRONZE.name, T.StructType([*BRONZE.schema, T.StructField("file_name", STRING)]))
+LANDED = BRONZE.with_columns(file_name=STRING)
 
 
 @temporary_staging()

@@ -17,6 +17,7 @@ from forgelens.plans.gold import GoldOptions, GoldRefresh, rebuild_gold, refresh
 from forgelens.plans.silver import SilverLoad, load_silver
 from forgelens.reports.panels import dashboard_panels
 from forgelens.session import concurrently
+from forgelens.sources.scratch import temporary_staging
 from forgelens.sources.store import Store
 from forgelens.tables import BRONZE, SILVER, Table
 
@@ -32,6 +33,7 @@ class Warehouse:
         self.silver = Store(spark, f"{self.root}/silver")
         self.gold = Store(spark, f"{self.root}/gold")
         self.dashboard = Store(spark, f"{self.root}/dashboard")
+        self.reports = Store(spark, f"{self.root}/reports")
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,7 @@ def backfill(
     return load
 
 
+@temporary_staging()
 def deliver_dashboard(warehouse: Warehouse) -> list[str]:
     """Store one table per panel if gold has changed; return the names of those written."""
     gold = warehouse.gold.begin()

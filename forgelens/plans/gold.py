@@ -19,7 +19,7 @@ from forgelens.functions.numbers import total
 from forgelens.functions.times import instant
 from forgelens.operators import counters, cursors
 from forgelens.operators.summary import headline_totals, metric_rows
-from forgelens.plans.arrivals import summary_from_new_loads
+from forgelens.plans.arrivals import totals_from_new_loads
 from forgelens.session import concurrently
 from forgelens.sources.scratch import Written, stage, temporary_staging
 from forgelens.sources.store import Run, Store
@@ -210,7 +210,7 @@ def _update_counter(
 
 def _replace_summary(run: Run, silver: DataFrame, run_time: datetime, options: GoldOptions) -> None:
     if options.incremental_summary:
-        metrics = summary_from_new_loads(run, silver, options.bot_marker)
+        totals = totals_from_new_loads(run, silver, options.bot_marker)
     else:
-        metrics = metric_rows(headline_totals(silver, options.bot_marker))
-    run.replace(SUMMARY, metrics.withColumn("last_updated", instant(run_time)))
+        totals = headline_totals(silver, options.bot_marker)
+    run.replace(SUMMARY, metric_rows(totals).withColumn("last_updated", instant(run_time)))

@@ -9,14 +9,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import json_string, whole_number
-from forgelens.functions.times import instant
+from forgelens.functions.times import from_micros, instant, to_micros
 from forgelens.operators.copies import delivery_order, first_deliveries, one_row_per_event
 from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import parse_events, with_document
 from forgelens.session import concurrently
 from forgelens.sources.scratch import Staged, stage, temporary_staging
 from forgelens.sources.store import Run, Store
-from forgelens.tables import BRONZE, DAY_COLUMN, EVENT_COLUMNS, PAYLOAD, SILVER, Table
+from forgelens.tables import (
+    BOOLEAN,
+    BRONZE,
+    DAY_COLUMN,
+    EVENT_COLUMNS,
+    LONG,
+    PAYLOAD,
+    SILVER,
+    STRING,
+    Table,
+)
+
+# Silver with what its jobs add: how many records a row stands for, and the payload's action.
+WITH_COPIES = SILVER.with_columns(copies=LONG)
+WITH_ACTION = SILVER.with_columns(matched=BOOLEAN, action=STRING)
 
 # Bronze records without a usable id, with their raw text.
 QUARANTINE = Table("quarantined_records", BRONZE.schema)
@@ -69,13 +83,20 @@ def load_silver(
             new = new.where(F.col("event_id").isNotNull()).select(*EVENT_COLUMNS, "copies")
         if new.isEmpty():
             return 0
-        return run.append(SILVER, new.withColumn("loaded_at", instant(run_time))).rows
+        return run.append(SILVER, new.withColumn("loaded_at", _load_stamp(run, run_time))).rows
 
     appended, quarantined = concurrently(
         silver.spark, append_events, lambda: 0 if keep_copies else _quarantine(run, batch)
     )
     run.publish(**progress)
-    return SilverLoad(appended, quarantined, silver.read(SILVER, since=run.previous))
+    return SilverLoad(appended, quarantined, silver.read(WITH_COPIES, since=run.previous))
+
+
+def _load_stamp(run: Run, run_time: datetime) -> Column:
+    """The run time, moved past the last load's if need be: jobs follow silver by this stamp."""
+    stamp = max(to_micros(run_time), run.progress.get("last_load", -1) + 1)
+    run.progress["last_load"] = stamp
+    return instant(from_micros(stamp))
 
 
 def id_range() -> dict[str, Column]:
@@ -113,6 +134,7 @@ def _quarantine(run: Run, batch: Staged) -> int:
     return 0 if new.isEmpty() else run.append(QUARANTINE, new).rows
 
 
+@temporary_staging()
 def compact_silver(silver: Store) -> DataFrame:
     """Rewrite silver with one row per event id and few files per day; return the new table.
 
@@ -144,9 +166,7 @@ def add_action(silver: Store, bronze: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(action.alias("action")), delivery_order()).alias("found"))
         .where(F.col("event_id").isNotNull())
     )
-    stored = silver.read(SILVER)
-    if "action" not in stored.columns:
-        stored = stored.withColumns({"matched": F.lit(False), "action": F.lit(None).cast("string")})
+    stored = silver.read(WITH_ACTION)
     found = F.col("found").isNotNull()
     widened = join_lookup(stored, stage(actions), ["event_id"], "left").withColumns(
         {
@@ -154,4 +174,4 @@ def add_action(silver: Store, bronze: DataFrame) -> DataFrame:
             "action": F.when(found, F.col("found.action")).otherwise(F.col("action")),
         }
     )
-    return silver.replace(SILVER, widened.drop("found"))
+    return silver.replace(WITH_ACTION, widened.drop("found"))

@@ -1,35 +1,11 @@
-"""Approximate answers and learned models."""
+"""Approximate answers in bounded memory."""
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.models.automation import classify_accounts
-from forgelens.models.forecast import forecast_week
-from forgelens.models.recommendations import recommend
-from forgelens.models.segments import segment_contributors
-from forgelens.queries.common import HELD_OUT_WEEK, new_store, silver_events, stored
+from forgelens.queries.common import silver_events, stored
 from forgelens.reports import estimates
-from forgelens.session import concurrently
-from forgelens.sources.datasets import read_table
-from forgelens.tables import ACTOR_LABELS, Table
-
-
-def _stored_with_report(name: str, result: DataFrame, report: DataFrame) -> DataFrame:
-    """Write a model's result and the report on it together, and read the result back."""
-    store = new_store(result.sparkSession, name)
-    table = Table(name, result.schema)
-    run = store.begin()
-    concurrently(
-        store.spark,
-        partial(run.replace, table, result),
-        partial(run.replace, Table(f"{name}_report", report.schema), report),
-    )
-    run.publish()
-    return store.read(table)
 
 
 def approx_summary_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,30 +27,3 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the events per account, for bots and for others."""
     return estimates.activity_quantiles(silver_events(spark, data_dir))
-
-
-def automated_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each account is automated; the quality on held-out accounts is stored beside it."""
-    labels = read_table(spark, data_dir, ACTOR_LABELS)
-    found = classify_accounts(silver_events(spark, data_dir), labels)
-    return _stored_with_report("automation_scores", found.scores, found.quality)
-
-
-def contributor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each regular contributor's segment; the segments' centres and sizes are stored beside it."""
-    found = segment_contributors(silver_events(spark, data_dir))
-    return _stored_with_report("contributor_segments", found.members, found.segments)
-
-
-def hourly_volume_forecast(
-    spark: SparkSession, data_dir: str, week: datetime = HELD_OUT_WEEK
-) -> DataFrame:
-    """The forecast events per hour of a week, from earlier events only, beside the actual ones."""
-    return forecast_week(silver_events(spark, data_dir), week)
-
-
-def repository_recommendations(
-    spark: SparkSession, data_dir: str, before: datetime = HELD_OUT_WEEK
-) -> DataFrame:
-    """Ten repositories that each person is likely to take up next, from earlier events only."""
-    return recommend(silver_events(spark, data_dir), before)

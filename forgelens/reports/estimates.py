@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.events import has_bot_login
+from forgelens.functions.events import has_bot_login, has_org
 from forgelens.functions.times import utc_date, week_start
-from forgelens.operators.summary import METRICS, id_sets
+from forgelens.operators.summary import METRICS
 from forgelens.sources.literals import as_rows
 
 # HyperLogLog registers, as powers of two. The standard errors are 0.4% and 0.8%.
@@ -33,7 +33,12 @@ def _distinct_estimate(sketches: str) -> Column:
 
 def distinct_estimates(events: DataFrame) -> DataFrame:
     """The summary's four distinct counts, to within about one percent."""
-    sets = id_sets()
+    sets = {
+        "distinct_actors": F.col("actor_id"),
+        "distinct_repos": F.col("repo_id"),
+        "bot_actors": F.when(has_bot_login(), F.col("actor_id")),
+        "org_actors": F.when(has_org(), F.col("actor_id")),
+    }
     sketches = (
         events.select(_merge_group(), *[ids.alias(name) for name, ids in sets.items()])
         .groupBy("merge_group")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from forgelens.functions.events import bot_rules
 from forgelens.functions.numbers import percent, total_if
 from forgelens.functions.times import instant, seconds_between, utc_date
 from forgelens.operators.joins import join_lookup, unseen
-from forgelens.operators.parsing import with_document
+from forgelens.operators.parsing import whole_documents, with_document
 from forgelens.operators.ranking import with_latest_before
 from forgelens.session import settings
 from forgelens.sources.literals import as_rows
@@ -47,33 +49,28 @@ def invalid_records(bronze: DataFrame) -> DataFrame:
         .when(F.col("doc").isNull(), F.lit(["malformed"]))
         .otherwise(F.array_compact(F.array(*[F.when(bad, path) for path, bad in fails.items()])))
     )
-    checked = with_document(bronze, _VALIDATED_FIELDS).withColumn("problems", problems)
-    return checked.where(F.size("problems") > 0).drop("doc")
+    flawed = with_document(bronze, _VALIDATED_FIELDS).where(reduce(or_, fails.values()))
+    return flawed.withColumn("problems", problems).drop("doc")
 
 
 def field_inventory(bronze: DataFrame) -> DataFrame:
     """How many records of each event type carry each top-level and payload field, by JSON kind."""
-    spark = bronze.sparkSession
-    objects = with_document(bronze, "type variant").where(F.col("doc").isNotNull())
-    documents = objects.select(
-        json_string(F.col("doc.type")).alias("event_type"),
-        F.explode(F.array(F.try_parse_json(PAYLOAD))).alias("document"),
-    )
     levels = [
-        {"prefix": prefix, "fields": F.try_variant_get("document", path, "map<string, variant>")}
+        {"prefix": prefix, "fields": F.try_variant_get("doc", path, "map<string, variant>")}
         for prefix, path in (("", "$"), ("payload.", "$.payload"))
     ]
-    fields = documents.select("event_type", as_rows(levels)).select(
-        "event_type", "prefix", F.explode("fields")
-    )
-    counts = fields.groupBy(
-        "event_type",
-        F.concat("prefix", "key").alias("field"),
-        F.coalesce(json_kind(F.col("value")), F.lit("null")).alias("kind"),
-    ).agg(F.count(F.lit(1)).alias("records"))
+    event_type = json_string(F.try_variant_get("doc", "$.type", "variant")).alias("event_type")
+    field, kind = F.concat("prefix", "key").alias("field"), json_kind(F.col("value")).alias("kind")
     # Without this, a key that one object repeats would make Spark reject the whole record.
-    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return stage(counts).frame
+    with settings(bronze.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return stage(
+            whole_documents(bronze)
+            .select(event_type, "doc")
+            .select("event_type", as_rows(levels))
+            .select("event_type", "prefix", F.explode("fields"))
+            .groupBy("event_type", field, kind)
+            .agg(F.count(F.lit(1)).alias("records"))
+        ).frame
 
 
 def reconcile_deliveries(bronze: DataFrame, silver: DataFrame) -> DataFrame:

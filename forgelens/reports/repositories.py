@@ -9,8 +9,10 @@ from forgelens.functions.events import FORK, ISSUE, PULL_REQUEST, PUSH, STAR, ha
 from forgelens.functions.numbers import percent
 from forgelens.functions.times import HOUR, period_number, utc_date, week_start
 from forgelens.operators.counters import BOARD_SIZE, count_by
+from forgelens.operators.joins import join_lookup
 from forgelens.operators.profiles import profile
 from forgelens.operators.ranking import by_count, rank_all, top_per_group
+from forgelens.sources.scratch import stage
 
 
 def repository_profiles(events: DataFrame) -> DataFrame:
@@ -93,10 +95,17 @@ def weekly_trending(events: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 def name_history(events: DataFrame) -> DataFrame:
     """The periods in which each repository carried each name.
 
-    Periods are found hour by hour and then stitched together from one summary row per hour, so no
-    task has to order the whole history of a busy repository.
+    Most repositories have one name and need no ordering. For the others, periods are found hour by
+    hour and stitched together from one summary row per hour, so no task orders a whole history.
     """
-    pieces = _hourly_periods(events)
+    named = events.select("repo_id", "repo_name", "created_at").dropna()
+    names = stage(
+        named.groupBy("repo_id", "repo_name").agg(F.min("created_at").alias("valid_from"))
+    ).frame
+    renamed = stage(names.groupBy("repo_id").count().where(F.col("count") > 1).select("repo_id"))
+    only_periods = join_lookup(names, renamed, ["repo_id"], "left_anti")
+
+    pieces = _hourly_periods(join_lookup(named, renamed, ["repo_id"], "left_semi"))
     continued = F.col("continues") & (F.col("piece") == 1)
     return (
         pieces.join(_hour_links(pieces), ["repo_id", "hour"])
@@ -108,14 +117,14 @@ def name_history(events: DataFrame) -> DataFrame:
             "valid_from",
             F.coalesce("next_in_hour", "next_after_hour").alias("valid_to"),
         )
+        .unionByName(only_periods.withColumn("version", F.lit(1)), allowMissingColumns=True)
     )
 
 
 def _hourly_periods(events: DataFrame) -> DataFrame:
     """Each repository's name periods within single hours, numbered as ``piece``."""
     instants = (
-        events.dropna(subset=["repo_id", "repo_name", "created_at"])
-        .groupBy("repo_id", F.col("created_at").alias("valid_from"))
+        events.groupBy("repo_id", F.col("created_at").alias("valid_from"))
         .agg(F.min("repo_name").alias("repo_name"))
         .withColumn("hour", period_number("valid_from", HOUR))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,21 +76,54 @@ def filter_cube(events: DataFrame) -> DataFrame:
     """Events and distinct accounts for every combination of week, type, bot and organization.
 
     ``rolled_up`` is the sum of 8, 4, 2 and 1 for the dimensions, in that order, that a row spans.
-    The sixteen combinations are formed from one row per account and cell, not from the events.
+    Only weeks and types are cubed, over one row per account. The two flags ride along as four
+    counts, which makes the distinct count a quarter of the work of cubing all four dimensions.
     """
-    dimensions = {
-        "week_start": week_start(utc_date("created_at")),
-        "event_type": F.col("event_type"),
-        "is_bot": has_bot_login(),
-        "is_org": has_org(),
-    }
-    cells = count_by(events.withColumns(dimensions), *dimensions, "actor_id")
-    cube = cells.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("event_count").alias("event_count"),
-        F.count_distinct("actor_id").alias("distinct_actors"),
+    flags = {"is_bot": has_bot_login(), "is_org": has_org()}
+    corners = {f"events_{bot}_{org}": (bot, org) for bot, org in product((True, False), repeat=2)}
+    per_actor = events.groupBy(
+        week_start(utc_date("created_at")).alias("week_start"), "event_type", "actor_id"
+    ).agg(
+        *[
+            F.count_if((flags["is_bot"] == bot) & (flags["is_org"] == org)).alias(name)
+            for name, (bot, org) in corners.items()
+        ]
+    )
+    subsets = [["week_start", "event_type"], ["week_start"], ["event_type"], []]
+    cubed = per_actor.groupingSets(
+        [[*subset, "actor_id"] for subset in subsets], "week_start", "event_type", "actor_id"
+    ).agg(
+        (F.grouping("week_start") * 8 + F.grouping("event_type") * 4).alias("spanned"),
+        *[F.sum(name).alias(name) for name in corners],
+    )
+
+    cells = []
+    for bot, org in product((True, False, None), repeat=2):
+        inside = [name for name, (b, o) in corners.items() if bot in (b, None) and org in (o, None)]
+        count = F.expr(" + ".join(inside))
+        cells.append(
+            F.struct(
+                F.lit(2 * (bot is None) + (org is None)).alias("flags_spanned"),
+                F.lit(bot).cast("boolean").alias("is_bot"),
+                F.lit(org).cast("boolean").alias("is_org"),
+                F.sum(count).alias("event_count"),
+                F.count(F.when(count > 0, F.col("actor_id"))).alias("distinct_actors"),
+            )
+        )
+    return (
+        cubed.groupBy("spanned", "week_start", "event_type")
+        .agg(F.array(*cells).alias("cells"))
+        .select("*", F.inline("cells"))
+        .where(F.col("event_count") > 0)
+        .select(
+            (F.col("spanned") + F.col("flags_spanned")).alias("rolled_up"),
+            "week_start",
+            "event_type",
+            *flags,
+            "event_count",
+            "distinct_actors",
+        )
     )
-    return cube.select("rolled_up", *dimensions, "event_count", "distinct_actors")
 
 
 def local_heatmaps(events: DataFrame, time_zones: Sequence[str]) -> DataFrame:

@@ -13,11 +13,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these. Microsecond timestamps give Parquet files the statistics that let a
-# cursor skip them, and RocksDB keeps the streaming leaderboards' state off the heap.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Gives Parquet files the statistics on times that let a cursor skip them.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of each column costs a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps the state of the streaming leaderboards off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

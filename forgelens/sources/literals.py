@@ -11,11 +11,8 @@ from pyspark.sql import types as T
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into one row per mapping of names to values."""
-    return F.inline(
-        F.array(
-            *[F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
-        )
-    )
+    structs = [[F.lit(part) for field in row.items() for part in field] for row in rows]
+    return F.inline(F.array(*[F.named_struct(*fields) for fields in structs]))
 
 
 def constant_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
@@ -25,5 +22,5 @@ def constant_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]]) ->
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer remove joins and unions with it."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

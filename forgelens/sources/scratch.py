@@ -77,20 +77,20 @@ def write_observed(
     """Write Parquet to a new folder and return the row count and ``metrics``, in one pass."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in metrics.items()]
-    observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *aggregates)
+    observed = rows.observe(observation, F.expr("count(1) AS rows"), *aggregates)
     observed.write.parquet(path, partitionBy=partition_by)
     return observation.get
 
 
-def _variable_bytes(value: Column, kind: T.DataType) -> Column | None:
-    """What a value takes beyond its fixed word; None for the types that take no more."""
+def _variable_bytes(value: str, kind: T.DataType) -> str | None:
+    """SQL for what a value takes beyond its fixed word; None for the types that take no more."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+        return f"coalesce(octet_length({value}), 0L)"
     if isinstance(kind, T.StructType):
-        parts = [_variable_bytes(value[field.name], field.dataType) for field in kind]
-        return sum((part for part in parts if part is not None), F.lit(_WORD * len(kind)))
+        parts = [_variable_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+        return " + ".join([f"{_WORD * len(kind)}L", *filter(None, parts)])
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return F.coalesce(F.array_size(value), F.lit(0)).cast("long") * _WORD
+        return f"coalesce(array_size({value}), 0L) * {_WORD}"
     if isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)):
         return None
     raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
@@ -99,9 +99,8 @@ def _variable_bytes(value: Column, kind: T.DataType) -> Column | None:
 def stage(rows: DataFrame, **metrics: Column) -> Staged:
     """Compute ``rows`` now and keep them in the shared folder, observing ``metrics`` as well."""
     for field in rows.schema:
-        size = _variable_bytes(F.col(field.name), field.dataType)
-        if size is not None:
-            metrics[f"bytes of {field.name}"] = F.sum(size)
+        if size := _variable_bytes(f"`{field.name}`", field.dataType):
+            metrics[f"bytes of {field.name}"] = F.expr(f"sum({size})")
     path = scratch_folder(rows.sparkSession, "staged")
     staged = Staged(rows.sparkSession, path, rows.schema, write_observed(rows, path, metrics))
     if (in_block := _staged_in_block.get()) is not None:

@@ -15,12 +15,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgelens.sources.files import Files
@@ -46,11 +45,8 @@ class Store:
 
     def begin(self, from_empty: bool = False) -> Run:
         """Start a run from the state published last, or one that will replace all of it."""
-        names = self.files.names(self.root, "run=")
-        numbers = sorted((int(name.removeprefix("run=")) for name in names), reverse=True)
-        finished = (contents for contents in map(self._contents, numbers) if contents)
-        empty = {"run": 0, "tables": {}, "progress": {}}
-        return Run(self, max(numbers, default=0) + 1, empty if from_empty else next(finished, empty))
+        numbers = self._numbers()
+        return Run(self, max(numbers, default=0) + 1, self._latest([] if from_empty else numbers))
 
     def read(self, table: Table, since: int = 0) -> DataFrame:
         """A table as published last; see :meth:`Run.read`."""
@@ -71,18 +67,38 @@ class Store:
         run.publish()
         return self.read(table)
 
+    def tables(self) -> list[Table]:
+        """The tables published last, with their stored columns."""
+        stored = self._latest()["tables"]
+        return [Table(name, T.StructType.fromJson(stored[name]["schema"])) for name in sorted(stored)]
+
+    def unused_folders(self) -> list[str]:
+        """The runs that no current table draws on, and what unfinished attempts left.
+
+        They may be removed once no job is running and no reader of an older state is left.
+        """
+        latest = self._latest()
+        used = {part["run"] for table in latest["tables"].values() for part in table["parts"]}
+        runs = [_run_folder(n) for n in self._numbers() if n not in used and n != latest["run"]]
+        attempts = [f"{_PENDING}/{name}" for name in self.files.names(f"{self.root}/{_PENDING}")]
+        return [f"{self.root}/{folder}" for folder in runs + attempts]
+
     def file_pattern(self, table: Table) -> str:
         """A glob over all files that runs have published for a table, for a stream to follow."""
         return f"{self.root}/run=*/table={table.name}" + ("/*" if table.day else "")
 
-    def _contents(self, number: int) -> dict[str, Any] | None:
-        """What a run published; None if its rename, which object stores do file by file, broke off."""
-        path = f"{self.root}/{_run_folder(number)}/{_CONTENTS}"
-        if not self.files.exists(path):
-            return None
-        contents = json.loads(self.files.read_text(path))
-        unfinished = self.files.exists(f"{self.root}/{_PENDING}/{contents['attempt']}")
-        return None if unfinished else contents
+    def _numbers(self) -> list[int]:
+        return sorted(int(name.partition("=")[2]) for name in self.files.names(self.root, "run="))
+
+    def _latest(self, numbers: list[int] | None = None) -> dict[str, Any]:
+        """The contents of the last run that arrived whole; object stores rename file by file."""
+        for number in reversed(self._numbers() if numbers is None else numbers):
+            path = f"{self.root}/{_run_folder(number)}/{_CONTENTS}"
+            if self.files.exists(path):
+                contents = json.loads(self.files.read_text(path))
+                if not self.files.exists(f"{self.root}/{_PENDING}/{contents['attempt']}"):
+                    return contents
+        return {"run": 0, "tables": {}, "progress": {}}
 
 
 class Run:
@@ -161,7 +177,7 @@ class Run:
         entry = self._before["tables"].get(table.name)
         if entry is None:
             return table.schema, []
-        return T.StructType.fromJson(entry["schema"]), entry["parts"]
+        return _widened(table.schema, T.StructType.fromJson(entry["schema"])), entry["parts"]
 
     def _record(self, table: Table, schema: T.StructType, parts: list[dict[str, Any]]) -> None:
         self._tables[table.name] = {"schema": schema.jsonValue(), "parts": parts}
@@ -175,13 +191,14 @@ class Run:
         metrics: dict[str, Column],
     ) -> Written:
         """Write the declared columns and any further ones, which older rows then read as null."""
-        declared = [F.col(field.name).cast(field.dataType) for field in table.schema]
-        derived = [DAY_COLUMN] if table.day else []
-        further = [field for field in rows.schema if field.name not in table.columns + derived]
-        rows = _with_day(table, rows.select(*declared, *[field.name for field in further]))
+        fields = [field for field in rows.schema if not (table.day and field.name == DAY_COLUMN)]
+        written = _widened(table.schema, fields)
+        rows = rows.selectExpr(
+            *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in written]
+        )
         if table.day:
             # Gathers each day into few files, yet lets Spark split a day that is too large.
-            rows = rows.hint("rebalance", DAY_COLUMN)
+            rows = _with_day(table, rows).hint("rebalance", DAY_COLUMN)
 
         path = f"{self._folder}/table={table.name}"
         observed = write_observed(rows, path, metrics, DAY_COLUMN if table.day else None)
@@ -194,9 +211,8 @@ class Run:
             ]
         else:
             added = [{"run": self.number, "path": published}] if observed["rows"] else []
-        new_fields = [field for field in further if field.name not in schema.fieldNames()]
-        self._record(table, T.StructType([*schema, *new_fields]), kept + added)
-        return Written(self.spark, path, rows.schema, observed)
+        self._record(table, _widened(schema, written), kept + added)
+        return Written(self.spark, path, written, observed)
 
 
 def days_of(rows: DataFrame, day: Column) -> list[str | None]:
@@ -204,6 +220,10 @@ def days_of(rows: DataFrame, day: Column) -> list[str | None]:
     return [row[0] for row in rows.select(day.cast("string")).distinct().collect()]
 
 
+def _widened(schema: T.StructType, fields: Iterable[T.StructField]) -> T.StructType:
+    return T.StructType([*schema, *(f for f in fields if f.name not in schema.fieldNames())])
+
+
 def _run_folder(number: int) -> str:
     return f"run={number:06d}"
 

@@ -23,7 +23,7 @@ class StreamJob:
     name: str
     stream: DataFrame
     store: Store
-    apply: Callable[[Run, DataFrame], None]
+    apply: Callable[[Run, DataFrame], object]
     output_mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:

@@ -12,18 +12,10 @@ from forgelens.plans.silver import id_range, within_id_range
 from forgelens.sources.scratch import stage
 from forgelens.sources.store import Run, Store, days_of
 from forgelens.streaming.runner import StreamJob
-from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, LONG, SILVER, TIMESTAMP, Table, columns
+from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, LONG, SILVER, TIMESTAMP
 
 # Silver, with the delivery that each row came from.
-STREAMED_SILVER = Table(
-    SILVER.name,
-    columns(
-        **{field.name: field.dataType for field in SILVER.schema},
-        emitted_at=TIMESTAMP,
-        record_id=LONG,
-    ),
-    day=SILVER.day,
-)
+STREAMED_SILVER = SILVER.with_columns(emitted_at=TIMESTAMP, record_id=LONG)
 
 
 def silver_job(bronze: DataFrame, store: Store, stored_before: DataFrame | None = None) -> StreamJob:

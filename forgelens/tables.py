@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import types as T
@@ -31,7 +31,7 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's declaration. With ``day``, its files are partitioned by that expression."""
 
@@ -43,6 +43,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def with_columns(self, **types: T.DataType) -> Table:
+        """The same table with more columns. Rows that were stored without them read as null."""
+        return replace(self, schema=T.StructType([*self.schema, *columns(**types)]))
+
 
 # What the fetchers leave behind.
 FETCH_RUNS = Table("fetch_runs", columns(run_id=LONG, started_at=TIMESTAMP, http_status=INT))
