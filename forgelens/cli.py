@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -35,50 +36,36 @@ _OPTIONS = GoldOptions(incremental_summary=True)
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land waiting archives and carry them through silver and gold to the dashboard."""
     warehouse = cycle.Warehouse(spark, args.warehouse)
-    done = cycle.run_cycle(
+    cycle.run_cycle(
         warehouse, args.landing, args.run_time, _OPTIONS, args.keep_copies, args.rebuild
     )
-    print(f"bronze: {done.landed} records landed")
-    if done.load:
-        print(f"silver: {done.load.appended} rows appended, {done.load.quarantined} quarantined")
-        if done.load.appended:
-            done.load.preview().show(truncate=40)
-    if done.refresh:
-        print(f"gold: events added {done.refresh.added}, latest {done.refresh.latest_event}")
-    print(f"dashboard: {len(done.panels)} panels delivered")
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Recount gold from all of silver, which recovers late events; compact silver first if asked."""
+    """Recount gold from all of silver, which recovers late events."""
     warehouse = cycle.Warehouse(spark, args.warehouse)
     if args.compact:
         compact_silver(warehouse.silver)
-    refresh = cycle.update_gold(warehouse, args.run_time, _OPTIONS, rebuild=True)
+    cycle.update_gold(warehouse, args.run_time, _OPTIONS, rebuild=True)
     cycle.deliver_dashboard(warehouse)
-    print(f"gold: events counted {refresh.totals}")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute reports on a warehouse and store them in it."""
-    for name, rows in refresh_reports(cycle.Warehouse(spark, args.warehouse), args.names).items():
-        print(f"{name}: {rows} rows")
+    refresh_reports(cycle.Warehouse(spark, args.warehouse), args.names)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow a warehouse's silver table with a streaming job."""
-    warehouse = cycle.Warehouse(spark, args.warehouse)
-    events = stream_files(spark, warehouse.silver.file_pattern(SILVER), SILVER)
-    store = Store(spark, f"{warehouse.root}/live_{args.name}")
-    STREAMS[args.name](events, store).start(args.every).awaitTermination()
+    """Follow a warehouse's silver table with a streaming job that keeps its tables in a store."""
+    files = cycle.Warehouse(spark, args.warehouse).silver.file_pattern(SILVER)
+    job = STREAMS[args.name](stream_files(spark, files, SILVER), Store(spark, args.store))
+    job.start(args.every).awaitTermination()
 
 
-def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the first rows of the tables of a store, such as a warehouse's dashboard."""
-    store = Store(spark, args.store)
-    for table in store.tables():
-        if not args.tables or table.name in args.tables:
-            print(table.name)
-            store.read(table).show(args.rows, truncate=40)
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on a warehouse's tables and print the first rows."""
+    cycle.Warehouse(spark, args.warehouse).create_views()
+    spark.sql(args.statement).show(args.rows, truncate=40)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,12 +109,12 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_report, "warehouse")
     sub.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
 
-    sub = command(_stream, "warehouse")
+    sub = command(_stream, "warehouse", "store")
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("--every", help='an interval such as "1 minute"; by default, until caught up')
 
-    sub = command(_show, "store")
-    sub.add_argument("tables", nargs="*", metavar="TABLE")
+    sub = command(_sql, "warehouse")
+    sub.add_argument("statement", nargs="?", default="SHOW VIEWS")
     sub.add_argument("--rows", type=int, default=20)
 
     command(_unused, "store")
@@ -142,4 +129,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("forgelens").setLevel(logging.INFO)
     args.action(build_session(), args)

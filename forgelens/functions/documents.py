@@ -21,7 +21,8 @@ _JSON_KINDS = {
 
 def whole_number(text: Column | str) -> Column:
     """A decimal integer within 64 bits; fractions and overflows are null."""
-    return (F.col(text) if isinstance(text, str) else text).try_cast("long")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(r"^-?\d+\z"), text).try_cast("long")
 
 
 def iso_time(text: Column | str) -> Column:

@@ -55,6 +55,12 @@ def period_start(number: Column, seconds: int) -> Column:
     return F.timestamp_seconds(number.cast("long") * seconds)
 
 
+def within_hours(time: str, low: int, high: int) -> Column:
+    """The time lies from hour number ``low`` up to, not including, hour number ``high``."""
+    begin, end = (period_start(F.lit(hour), HOUR) for hour in (low, high))
+    return (F.col(time) >= begin) & (F.col(time) < end)
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The distance between two instants in whole seconds, rounded down."""
     return F.unix_seconds(F.timestamp_micros(F.unix_micros(later) - F.unix_micros(earlier)))

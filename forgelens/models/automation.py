@@ -111,7 +111,8 @@ def classify_accounts(events: DataFrame, labels: DataFrame) -> Classification:
         numeric = [name for name in features.columns if name not in ("actor_id", "suffix")]
         score = _fitted_score(accounts.frame.where(trains), numeric)
 
-    scores = accounts.frame.select("actor_id", "role", "automated", F.round(score, 6).alias("score"))
+    score = F.round(score, 6).alias("score")
+    scores = accounts.frame.select("actor_id", "role", "automated", score)
     scores = scores.withColumn("predicted", F.col("score") >= THRESHOLD)
     return Classification(scores.drop("automated"), _quality(scores.where(F.col("role") == "test")))
 

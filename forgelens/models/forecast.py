@@ -14,6 +14,7 @@ from forgelens.functions.times import (
     is_weekend,
     period_start,
     to_hour_number,
+    within_hours,
 )
 from forgelens.reports.timeline import hourly_counts
 from forgelens.sources.scratch import stage
@@ -24,10 +25,10 @@ def forecast_week(
 ) -> DataFrame:
     """The ``forecast`` and the ``actual`` count for each of the 168 hours from ``start``.
 
-    The forecast is a rhythm times a level, both from before ``start``. The rhythm is an hour's usual
-    share of its week, apart for working days and weekends, and the level is what the last
-    ``level_weeks`` come to once the rhythm is divided out. Both are medians, which lost archives
-    and spam waves do not move.
+    The forecast is a rhythm times a level, both from before ``start``. The rhythm is how an hour
+    of the day usually compares with its week, apart for working days and weekends, and the level is
+    what the last ``level_weeks`` come to once the rhythm is divided out. Both are medians, which
+    lost archives and spam waves do not move.
     """
     first = to_hour_number(start)
     hours = _hour_grid(events, first - history_weeks * HOURS_PER_WEEK, first + HOURS_PER_WEEK)
@@ -63,8 +64,7 @@ def forecast_week(
 
 def _hour_grid(events: DataFrame, low: int, high: int) -> DataFrame:
     """The ``event_count``, zero included, of every hour from ``low`` up to ``high``."""
-    begin, end = (period_start(F.lit(hour), HOUR) for hour in (low, high))
-    counts = hourly_counts(events.where((F.col("created_at") >= begin) & (F.col("created_at") < end)))
+    counts = hourly_counts(events.where(within_hours("created_at", low, high)))
     every_hour = events.sparkSession.range(low, high, numPartitions=1).toDF("hour")
     grid = (
         counts.unionByName(every_hour, allowMissingColumns=True)

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.events import latest_name
 from forgelens.functions.times import instant
-from forgelens.operators.joins import join_lookup
+from forgelens.operators.joins import hot_key_rows, join_lookup
 from forgelens.operators.people import by_people
 from forgelens.operators.ranking import rank_all, top_per_group
-from forgelens.sources.scratch import stage
+from forgelens.session import concurrently
+from forgelens.sources.scratch import Staged, stage
 
 # An owner's name ends before the slash, so no owner's shelf can be called this.
 _SITE = "/"
@@ -36,40 +37,59 @@ def recommend(events: DataFrame, before: datetime, size: int = 10) -> DataFrame:
     """For each person active ``before`` then, ``size`` repositories new to them, best first."""
     past = by_people(events.where(F.col("created_at") < instant(before)), events)
     owner = F.substring_index("repo_name", "/", 1).alias("owner")
-    visits = stage(past.groupBy("actor_id", "repo_id", owner).agg(F.max("created_at").alias("last")))
-    known = visits.frame.select("actor_id", "repo_id").distinct()
+    visits = past.groupBy("actor_id", "repo_id", owner).agg(F.max("created_at").alias("last"))
+    visits = stage(visits).frame
+    known = visits.select("actor_id", "repo_id").distinct()
     repos = stage(
-        visits.frame.groupBy("repo_id").agg(
+        visits.groupBy("repo_id").agg(
             latest_name("owner", "last").alias("owner"),
             F.count_distinct("actor_id").alias("audience"),
         )
     )
 
-    # All shelves end to end, so that each is a range of ranks.
-    order = [F.asc("shelf"), F.desc("audience"), F.asc("repo_id")]
-    shelved = rank_all(repos.frame.select("repo_id", "audience", _shelves()), order, "audience")
-    places = stage(shelved.select("rank", "shelf", "repo_id", "audience"))
-    ranges = stage(
-        places.frame.groupBy("shelf").agg(
-            F.min("rank").alias("first"),
-            F.max("rank").alias("last"),
-            F.sum("audience").alias("shelf_audience"),
-        )
-    )
+    def count_known() -> Staged:
+        familiar = join_lookup(known, repos, ["repo_id"]).select("actor_id", _shelves())
+        counts = familiar.groupBy("actor_id", "shelf").agg(F.count(F.lit(1)).alias("known"))
+        return stage(counts, most=F.max("known"))
 
-    familiar = join_lookup(known, repos, ["repo_id"]).select("actor_id", _shelves())
-    interests = stage(familiar.groupBy("actor_id", "shelf").agg(F.count(F.lit(1)).alias("known")))
-    far_enough = F.least("last", F.col("first") + F.col("known") + size - 1)
-    wanted = join_lookup(interests.frame, ranges, ["shelf"]).select(
-        "actor_id",
-        (F.col("known") / F.col("shelf_audience")).alias("weight"),
-        F.explode(F.sequence("first", far_enough)).alias("rank"),
-    )
+    interests, (places, ranges) = concurrently(repos.spark, count_known, lambda: _shelve(repos))
     scores = (
-        join_lookup(wanted, places, ["rank"])
+        join_lookup(_wanted(interests, ranges, size), places, ["rank"])
         .groupBy("actor_id", "repo_id")
         .agg(F.max(F.col("weight") * F.col("audience")).alias("score"))
         .join(known, ["actor_id", "repo_id"], "left_anti")
     )
     best = top_per_group(scores, ["actor_id"], [F.desc("score"), F.asc("repo_id")], size)
     return best.select("actor_id", F.col("rank").cast("int"), "repo_id")
+
+
+def _shelve(repos: Staged) -> tuple[Staged, Staged]:
+    """All shelves end to end: the repository at each ``rank``, and each shelf's range of ranks."""
+    order = [F.asc("shelf"), F.desc("audience"), F.asc("repo_id")]
+    shelved = rank_all(repos.frame.select("repo_id", "audience", _shelves()), order, "audience")
+    places = stage(shelved.select("rank", "shelf", "repo_id", "audience"))
+    ranges = places.frame.groupBy("shelf").agg(
+        F.min("rank").alias("first"),
+        F.max("rank").alias("last"),
+        F.sum("audience").alias("shelf_audience"),
+    )
+    return places.without("shelf"), stage(ranges)
+
+
+def _wanted(interests: Staged, ranges: Staged, size: int) -> DataFrame:
+    """The ranks to read for each person, with the ``weight`` of the shelf that they are on."""
+    stretches = join_lookup(interests.frame, ranges, ["shelf"]).selectExpr(
+        "actor_id",
+        "known / shelf_audience AS weight",
+        "first",
+        f"least(last, first + known + {size} - 1) AS last",
+    )
+    step = hot_key_rows(interests.spark)
+    if (interests.metrics["most"] or 0) > step:
+        # Someone knows too many repositories for one task, so long stretches are dealt out.
+        stretches = (
+            stretches.withColumn("first", F.explode(F.sequence("first", "last", F.lit(step))))
+            .withColumn("last", F.least("last", F.col("first") + step - 1))
+            .repartition(interests.spark.sparkContext.defaultParallelism, "actor_id", "first")
+        )
+    return stretches.selectExpr("actor_id", "weight", "explode(sequence(first, last)) AS rank")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import join_lookup
-from forgelens.sources.scratch import stage
+from forgelens.sources.scratch import Staged, stage
 from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS
 
 
@@ -29,6 +29,12 @@ def first_deliveries(records: DataFrame, by: Sequence[str] = ("event_id",)) -> D
     return counted.select(*by, "first.*", "copies")
 
 
+def repeated_ids(silver: DataFrame) -> Staged:
+    """The event ids that occur more than once. Finding them shuffles nothing but ids."""
+    counts = silver.dropna(subset=["event_id"]).groupBy("event_id").count()
+    return stage(counts.where(F.col("count") > 1).select("event_id"))
+
+
 def one_row_per_event(silver: DataFrame) -> DataFrame:
     """Reduce silver rows with an id to the one loaded first; ties go by the event's own columns.
 
@@ -36,7 +42,7 @@ def one_row_per_event(silver: DataFrame) -> DataFrame:
     occur once, so the repeated ones are found first and only their rows are compared.
     """
     rows = silver.where(F.col("event_id").isNotNull()).drop(DAY_COLUMN, "copies", "versions")
-    repeated = stage(rows.groupBy("event_id").count().where(F.col("count") > 1).select("event_id"))
+    repeated = repeated_ids(rows)
     one = F.lit(1).cast("long")
     single = join_lookup(rows, repeated, ["event_id"], "left_anti")
     chosen = _first_version(join_lookup(rows, repeated, ["event_id"], "left_semi"))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import percent, total
 from forgelens.functions.times import day_of_week_index, day_of_week_name, hour_of_day, instant
+from forgelens.operators.joins import join_lookup, matching
 from forgelens.operators.ranking import by_count, top
+from forgelens.sources.scratch import stage
 
 BOARD_SIZE = 10
 TIME_CELL = ("hour_of_day", "day_of_week_index")
@@ -49,16 +51,16 @@ def add_to_keys(
     labels = _labels(new, keys)
     old_rows = stored.select(*keys, *labels, "event_count", "last_updated")
     new_rows = new.withColumn("added", F.col("event_count"))
-    gained = F.sum("added").isNotNull()
     return (
         old_rows.unionByName(new_rows, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            *[F.min_by(name, F.col("added").isNotNull()).alias(name) for name in labels],
+            *[F.min_by(name, F.isnotnull("added")).alias(name) for name in labels],
             F.sum("event_count").alias("event_count"),
             total("added").alias("added"),
-            F.when(gained, instant(run_time)).otherwise(F.max("last_updated")).alias("last_updated"),
+            F.max("last_updated").alias("last_updated"),
         )
+        .withColumn("last_updated", _restamped(run_time))
     )
 
 
@@ -69,24 +71,24 @@ def add_to_rows(
 
     Null equals nothing, so stored null rows stay as they are and new nulls form one more row.
     """
-    labels = _labels(new, keys)
-    gains = new.withColumnsRenamed({"event_count": "added", **{n: f"new_{n}" for n in labels}})
-    added = F.coalesce("added", F.lit(0))
+    keys, labels = list(keys), _labels(new, keys)
+    gains = stage(new.withColumnRenamed("event_count", "added"))
+    old_rows = stored.select(*keys, *labels, "event_count", "last_updated")
+    updated = join_lookup(old_rows, gains.without(*labels), keys, "left")
+    inserted = gains.frame.join(matching(stored.select(*keys), gains, keys), keys, "left_anti")
     return (
-        stored.select(*keys, *labels, "event_count", "last_updated")
-        .join(gains, list(keys), "full_outer")
-        .select(
-            *keys,
-            *[F.coalesce(name, f"new_{name}").alias(name) for name in labels],
-            (F.coalesce("event_count", F.lit(0)) + added).alias("event_count"),
-            added.alias("added"),
-            F.when(added > 0, instant(run_time))
-            .otherwise(F.col("last_updated"))
-            .alias("last_updated"),
+        updated.unionByName(inserted, allowMissingColumns=True)
+        .fillna(0, ["event_count", "added"])
+        .withColumns(
+            {"event_count": F.expr("event_count + added"), "last_updated": _restamped(run_time)}
         )
     )
 
 
+def _restamped(run_time: datetime) -> Column:
+    return F.when(F.col("added") > 0, instant(run_time)).otherwise(F.col("last_updated"))
+
+
 def _labels(new: DataFrame, keys: Sequence[str]) -> list[str]:
     """Columns that describe a key, such as a weekday's name. A stored label never changes."""
     return [name for name in new.columns if name not in (*keys, "event_count")]

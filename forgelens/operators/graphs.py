@@ -28,9 +28,8 @@ _STEPS_PER_STAGE = 5
 
 def _both_ways(links: DataFrame) -> DataFrame:
     """Each link ``(a, b)`` as seen from either end: ``node`` and ``neighbour``."""
-    ends = as_rows(
-        [{"node": F.col("a"), "neighbour": F.col("b")}, {"node": F.col("b"), "neighbour": F.col("a")}]
-    )
+    a, b = F.col("a"), F.col("b")
+    ends = as_rows([{"node": a, "neighbour": b}, {"node": b, "neighbour": a}])
     return links.select(ends, *[name for name in links.columns if name not in ("a", "b")])
 
 
@@ -82,7 +81,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def modularity_communities(
     nodes: DataFrame, links: DataFrame, tolerance: float = 1e-3, max_levels: int = 20
 ) -> DataFrame:
-    """The ``group`` of each ``member`` of ``nodes``, chosen to give weighted links a high modularity.
+    """A ``group`` for each ``member`` of ``nodes``, chosen to give the links a high modularity.
 
     ``links`` are ``(a, b, weight)``. On each level a group picks the neighbour whose union with it
     raises modularity most, and joins it if that one is larger and stays put. Groups only merge
@@ -90,8 +89,9 @@ def modularity_communities(
     """
     levels = []
     for _ in range(max_levels):
-        current = stage(links.groupBy("a", "b").agg(F.sum("weight").alias("weight")), sum=total("weight"))
-        whole = current.metrics["sum"]
+        merged = links.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+        current = stage(merged, whole=total("weight"))
+        whole = current.metrics["whole"]
         if not whole:
             break
         wishes = stage(_best_merges(current.frame, whole), gain=F.sum("gain"))

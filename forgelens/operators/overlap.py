@@ -22,8 +22,8 @@ from forgelens.sources.scratch import stage
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     """All pairs of sets with at least ``min_shared`` members in common.
 
-    ``memberships`` are distinct ``(set_id, member)`` rows. The result has ``set_a`` below ``set_b``,
-    the members ``shared`` and the members in ``either``.
+    ``memberships`` are distinct ``(set_id, member)`` rows. The result has ``set_a`` below
+    ``set_b``, the members ``shared`` and the members in ``either``.
     """
     members = _possible_members(stage(memberships).frame, min_shared)
     proposed = _proposed_pairs(_leading_members(members, min_shared))
@@ -48,7 +48,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _possible_members(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """The rows that could be part of an overlap, with their set's ``size`` and member's ``reach``."""
+    """The rows that could be part of an overlap, with set ``size`` and member ``reach``."""
     sizes = memberships.groupBy("set_id").agg(F.count(F.lit(1)).alias("size"))
     sized = join_lookup(memberships, stage(sizes.where(F.col("size") >= min_shared)), ["set_id"])
     reach = sized.groupBy("member").agg(F.count(F.lit(1)).alias("reach"))

@@ -10,7 +10,7 @@ from forgelens.sources.scratch import stage
 
 
 def by_people(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """The ``rows`` with an account and a repository, except for accounts that are bots in ``events``."""
+    """The ``rows`` with a repository and an account that has no bot login in all ``events``."""
     bots = stage(events.where(has_bot_login()).select("actor_id").dropna().distinct())
     candidates = rows.dropna(subset=["actor_id", "repo_id"]).where(~has_bot_login())
     return join_lookup(candidates, bots, ["actor_id"], "left_anti")

@@ -34,7 +34,8 @@ def top_per_group(
     Spark applies a filter on a row number before the shuffle too, so a huge group is cut down
     where it lies.
     """
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    in_group = Window.partitionBy(*groups).orderBy(*order)
+    ranked = rows.withColumn("rank", F.row_number().over(in_group))
     return ranked.where(F.col("rank") <= size).withColumn("rank", F.col("rank").cast("long"))
 
 
@@ -64,7 +65,7 @@ def with_latest_before(rows: DataFrame, order: Sequence[Column], time: str, name
 
 
 def _cut_into_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number consecutive ranges of similar size. Staging fixes the boundaries that Spark samples."""
+    """Number consecutive ranges of similar size. Staging fixes their sampled boundaries."""
     return stage(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())).frame
 
 

@@ -43,7 +43,8 @@ def number_sessions(spans: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     pause = F.unix_micros("started_at") - F.unix_micros(reached)
     opens = F.coalesce(pause > max_pause * MICROS_PER_SECOND, F.lit(True))
     opened = F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return spans.withColumn("opens", opens.cast("long")).withColumn("session_no", opened).drop("opens")
+    flagged = spans.withColumn("opens", opens.cast("long"))
+    return flagged.withColumn("session_no", opened).drop("opens")
 
 
 def merge_spans(spans: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:

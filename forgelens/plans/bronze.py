@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime
 
@@ -16,6 +17,8 @@ from forgelens.sources.store import Run, Store
 from forgelens.streaming.runner import StreamJob
 from forgelens.tables import BRONZE, LONG, STRING, Table, columns
 
+log = logging.getLogger(__name__)
+
 UNPACKED_LINES = Table(
     "unpacked_lines", columns(download_id=LONG, file_name=STRING, line_no=LONG, line=STRING)
 )
@@ -35,12 +38,13 @@ def unpack_downloads(store: Store, downloads: DataFrame) -> int:
     """
     blocks = stage(unpack_blocks(downloads)).frame
     run = store.begin()
-    _, unsound = concurrently(
+    lines, unsound = concurrently(
         store.spark,
         lambda: run.append(UNPACKED_LINES, unpacked_lines(blocks)),
         lambda: run.append(UNSOUND_DOWNLOADS, unsound_downloads(blocks)),
     )
     run.publish()
+    log.info("unpacked %d lines and set %d downloads aside", lines.rows, unsound.rows)
     return unsound.rows
 
 
@@ -52,6 +56,7 @@ def load_staged_csv(bronze: Store, folder: str) -> int:
         return 0
     written = run.append(BRONZE, read_staged_csv(bronze.spark, folder, BRONZE.schema))
     run.publish(staged_folders=[*loaded, folder])
+    log.info("loaded %d staged records into bronze", written.rows)
     return written.rows
 
 
@@ -77,4 +82,5 @@ def land_archives(
 
     lines = stream_archives(bronze.spark, landing, archives_per_batch)
     StreamJob("archives", lines, bronze, land).catch_up()
+    log.info("landed %d records in bronze", sum(landed))
     return sum(landed)

@@ -6,6 +6,7 @@ stopped is resumed by running it again: finished stages find nothing to do.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -21,6 +22,8 @@ from forgelens.sources.scratch import temporary_staging
 from forgelens.sources.store import Store
 from forgelens.tables import BRONZE, SILVER, Table
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The stores of all layers, under one root folder."""
@@ -35,6 +38,21 @@ class Warehouse:
         self.dashboard = Store(spark, f"{self.root}/dashboard")
         self.reports = Store(spark, f"{self.root}/reports")
 
+    def create_views(self) -> list[str]:
+        """Make every table available to SQL as a temporary view; return the views' names.
+
+        Panels are prefixed with ``panel_`` and stored reports with ``report_``.
+        """
+        stores = [(self.bronze, ""), (self.silver, ""), (self.gold, "")]
+        stores += [(self.dashboard, "panel_"), (self.reports, "report_")]
+        names = []
+        for store, prefix in stores:
+            state = store.begin()
+            for table in store.tables():
+                names.append(prefix + table.name)
+                state.read(table).createOrReplaceTempView(names[-1])
+        return names
+
 
 @dataclass(frozen=True)
 class Cycle:
@@ -113,4 +131,5 @@ def deliver_dashboard(warehouse: Warehouse) -> list[str]:
     writes = [partial(run.replace, Table(name, rows.schema), rows) for name, rows in panels.items()]
     concurrently(warehouse.spark, *writes)
     run.publish(gold_run=gold.previous)
+    log.info("delivered %d dashboard panels", len(panels))
     return list(panels)

@@ -6,6 +6,7 @@ nothing has changed, and the next refresh counts the same events once.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -36,6 +37,8 @@ from forgelens.tables import (
     Table,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class GoldOptions:
@@ -175,12 +178,14 @@ def _refresh(
         steps.append(partial(_replace_summary, run, silver, run_time, options))
     latest, *written = concurrently(run.spark, *steps)
     run.publish(**progress)
-    return GoldRefresh(
+    refresh = GoldRefresh(
         added={name: counts.metrics["added"] for name, counts in zip(before, written)},
         totals={name: counts.metrics["total"] for name, counts in zip(before, written)},
         cursors=cursors.advanced(before, latest),
         latest_event=latest,
     )
+    log.info("added %s events to gold; the latest is of %s", refresh.added, latest)
+    return refresh
 
 
 def _update_counter(

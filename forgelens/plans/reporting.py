@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from forgelens.reports import (
 from forgelens.sources.scratch import temporary_staging
 from forgelens.tables import BRONZE, SILVER, Table
 
+log = logging.getLogger(__name__)
+
 # The table that each report is stored as, how it is computed, and from what.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
     "activity_cube": (timeline.filter_cube, (SILVER,)),
@@ -35,6 +38,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
     "contributor_sessions": (sessions, (SILVER,)),
     "daily_summary": (timeline.daily_metrics, (SILVER,)),
     "daily_top_repositories": (repositories.daily_leaderboards, (SILVER,)),
+    "event_id_conflicts": (quality.conflicting_copies, (SILVER,)),
     "fork_lineage": (payloads.fork_trees, (BRONZE,)),
     "hourly_volume_anomalies": (timeline.volume_anomalies, (SILVER,)),
     "late_event_audit": (quality.late_events, (SILVER,)),
@@ -47,6 +51,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
     "repository_activity": (repositories.repository_profiles, (SILVER,)),
     "repository_influence": (network.influence, (SILVER,)),
     "repository_overlap": (network.shared_audiences, (SILVER,)),
+    "reused_names": (quality.shared_names, (SILVER,)),
     "rolling_active_contributors": (contributors.rolling_active, (SILVER,)),
     "silver_quality_report": (quality.silver_checks, (SILVER,)),
     "top_contributors_per_repository": (repositories.leading_contributors, (SILVER,)),
@@ -66,4 +71,5 @@ def refresh_reports(warehouse: Warehouse, names: Sequence[str]) -> dict[str, int
             rows = compute(*[inputs[table] for table in tables])
             written[name] = run.replace(Table(name, rows.schema), rows).rows
     run.publish()
+    log.info("stored reports with these row counts: %s", written)
     return written

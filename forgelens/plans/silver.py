@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -28,6 +29,8 @@ from forgelens.tables import (
     Table,
 )
 
+log = logging.getLogger(__name__)
+
 # Silver with what its jobs add: how many records a row stands for, and the payload's action.
 WITH_COPIES = SILVER.with_columns(copies=LONG)
 WITH_ACTION = SILVER.with_columns(matched=BOOLEAN, action=STRING)
@@ -89,7 +92,12 @@ def load_silver(
         silver.spark, append_events, lambda: 0 if keep_copies else _quarantine(run, batch)
     )
     run.publish(**progress)
-    return SilverLoad(appended, quarantined, silver.read(WITH_COPIES, since=run.previous))
+    load = SilverLoad(appended, quarantined, silver.read(WITH_COPIES, since=run.previous))
+    log.info("appended %d rows to silver and quarantined %d records", appended, quarantined)
+    if appended and log.isEnabledFor(logging.INFO):
+        for (row,) in load.preview().select(F.to_json(F.struct(*EVENT_COLUMNS))).collect():
+            log.info("  %s", row)
+    return load
 
 
 def _load_stamp(run: Run, run_time: datetime) -> Column:

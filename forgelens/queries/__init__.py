@@ -2,5 +2,5 @@
 
 A query reads the tables of the folder, never changes them, and returns its result. One that
 maintains tables does so in a new store in the shared scratch folder, which starts from the folder's
-tables without copying them. ``sql/`` states the same results for DuckDB, and the tests compare both.
+tables without copying them. ``sql/`` states the same results for DuckDB; the tests compare both.
 """

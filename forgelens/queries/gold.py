@@ -31,7 +31,7 @@ MERGE_ROWS = gold.GoldOptions(one_row_per_key=False)
 
 
 def _refreshed(
-    spark: SparkSession, data_dir: str, counter: gold.Counter, options: gold.GoldOptions = MERGE_ROWS
+    spark: SparkSession, data_dir: str, counter: gold.Counter, options: gold.GoldOptions
 ) -> Store:
     store = adopt_gold(new_store(spark, "gold"), data_dir, [counter])
     gold.refresh_gold(store, silver_events(spark, data_dir), RUN_TIME, options, only=[counter])
@@ -40,7 +40,7 @@ def _refreshed(
 
 def _result_of(spark: SparkSession, data_dir: str, counter: gold.Counter) -> DataFrame:
     table = counter.result
-    return _refreshed(spark, data_dir, counter).read(table).select(*table.columns)
+    return _refreshed(spark, data_dir, counter, MERGE_ROWS).read(table).select(*table.columns)
 
 
 def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,8 @@ def truncated_leaderboard_runs(
         refresh = partial(gold.refresh_gold, silver=seen, run_time=RUN_TIME, only=[gold.REPOS])
         concurrently(spark, partial(refresh, truncated, options=keep_ten), partial(refresh, exact))
         board = truncated.read(TOP_REPOS).drop("last_updated")
-        true_counts = exact.read(REPO_COUNTS).select("repo_name", "event_count").toDF("name", "true_count")
-        compared = true_counts.join(F.broadcast(board), F.col("name").eqNullSafe(F.col("repo_name")))
+        truth = exact.read(REPO_COUNTS).selectExpr("repo_name AS name", "event_count AS true_count")
+        compared = truth.join(F.broadcast(board), F.expr("name <=> repo_name"))
         boards.append(compared.select(F.lit(run_no).alias("run_no"), *board.columns, "true_count"))
     return reduce(DataFrame.unionByName, boards)
 

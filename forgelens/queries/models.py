@@ -32,7 +32,7 @@ def _stored_with_report(name: str, result: DataFrame, report: DataFrame) -> Data
 
 
 def automated_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each account is automated; the quality on held-out accounts is stored beside it."""
+    """How likely each account is automated; the held-out quality is stored beside it."""
     labels = read_table(spark, data_dir, ACTOR_LABELS)
     found = classify_accounts(silver_events(spark, data_dir), labels)
     return _stored_with_report("automation_scores", found.scores, found.quality)

@@ -24,7 +24,7 @@ def repository_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repository_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of repositories with three or more people in common, and how alike their audiences are."""
+    """Pairs of repositories that share three or more people, and how alike their audiences are."""
     return network.shared_audiences(silver_events(spark, data_dir))
 
 

@@ -34,6 +34,16 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored("silver_quality", quality.silver_checks(silver_events(spark, data_dir)))
 
 
+def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which the copies of an event id disagree, and for how many ids."""
+    return quality.conflicting_copies(silver_events(spark, data_dir))
+
+
+def reused_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard entries that mix several ids because a name was taken over."""
+    return quality.shared_names(silver_events(spark, data_dir))
+
+
 def cursor_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows that each counter's next refresh will take, and those it will pass over."""
     cursors = cursor_times(read_table(spark, data_dir, CURSORS), COUNTER_NAMES)

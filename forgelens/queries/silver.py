@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgelens.plans.silver import add_action, compact_silver, load_silver
 from forgelens.queries.common import RUN_TIME, adopt_silver, bronze_events, new_store
@@ -34,6 +35,15 @@ def silver_load_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.rows.select(*EVENT_COLUMNS, "copies")
 
 
+def silver_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five lowest new event ids of such a load, with how many rows it stored and set aside."""
+    load = load_silver(_existing_silver(spark, data_dir), bronze_events(spark, data_dir), RUN_TIME)
+    counts = {"appended": load.appended, "quarantined": load.quarantined}
+    return load.preview().select(
+        *EVENT_COLUMNS, *[F.lit(rows).cast("long").alias(name) for name, rows in counts.items()]
+    )
+
+
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rewritten by event date with one row per id, and how many rows each one replaces."""
     compacted = compact_silver(_existing_silver(spark, data_dir))

@@ -14,6 +14,6 @@ _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def statement(name: str, folder: Path = SQL_FOLDER) -> str:
-    """The text of ``<name>.sql``, with each ``{{part}}`` replaced by that file of ``sql/shared``."""
+    """The text of ``<name>.sql``, with each ``{{part}}`` filled in from ``sql/shared``."""
     text = (folder / f"{name}.sql").read_text(encoding="utf-8").strip()
     return _INCLUDE.sub(lambda part: statement(part[1], SQL_FOLDER / "shared"), text)

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.archives import archive_name, lagged_hour
-from forgelens.functions.times import HOUR, period_number, period_start, to_hour_number, utc_date
+from forgelens.functions.times import (
+    HOUR,
+    period_number,
+    period_start,
+    to_hour_number,
+    utc_date,
+    within_hours,
+)
 from forgelens.operators.counters import TIME_CELL, count_by, time_cell
 from forgelens.operators.cursors import events_after
 from forgelens.tables import PAYLOAD
@@ -54,11 +61,10 @@ def coverage(fetch_runs: DataFrame, lag_months: int = 1) -> DataFrame:
 
 
 def missing_hours(events: DataFrame, first: datetime, last: datetime) -> DataFrame:
-    """The hours from ``first`` to ``last`` without any event, each with the gap that it is part of."""
+    """The hours from ``first`` to ``last`` without any event, each with the gap it is part of."""
     low, high = to_hour_number(first), to_hour_number(last)
-    start, end = (period_start(F.lit(hour), HOUR) for hour in (low, high + 1))
     filled = (
-        events.where((F.col("created_at") >= start) & (F.col("created_at") < end))
+        events.where(within_hours("created_at", low, high + 1))
         .select(period_number("created_at", HOUR).alias("hour"))
         .distinct()
         # At most one value per hour of the period.
@@ -92,6 +98,6 @@ def landed_archives(bronze: DataFrame) -> DataFrame:
 
 def recovered_events(time_counts: DataFrame, backfilled: DataFrame) -> DataFrame:
     """Each heatmap cell's count after a backfill, and how much of it the backfill ``added``."""
-    added = count_by(events_after(backfilled), *time_cell()).withColumnRenamed("event_count", "added")
+    added = count_by(events_after(backfilled), *time_cell()).toDF(*TIME_CELL, "added")
     cells = time_counts.select(*TIME_CELL, "event_count")
     return cells.join(added, list(TIME_CELL), "left").fillna(0, ["added"])

@@ -94,7 +94,8 @@ def rolling_active(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> Da
     """
     next_day = F.lead("day").over(Window.partitionBy("actor_id").orderBy("day"))
     stretch = F.least(F.datediff(next_day, "day"), F.lit(max(windows)))
-    stretches = _active_on(events).distinct().withColumn("days", stretch).groupBy("day", "days").count()
+    active_days = _active_on(events).distinct()
+    stretches = active_days.withColumn("days", stretch).groupBy("day", "days").count()
     covered = stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
     return (
         covered.groupBy(F.date_add("day", "age").alias("event_date"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.events import has_bot_login, has_org
 from forgelens.functions.times import utc_date, week_start
 from forgelens.operators.summary import METRICS
-from forgelens.sources.literals import as_rows
+from forgelens.sources.literals import as_rows, labelled
 
 # HyperLogLog registers, as powers of two. The standard errors are 0.4% and 0.8%.
 SUMMARY_REGISTERS = 16
@@ -45,10 +45,8 @@ def distinct_estimates(events: DataFrame) -> DataFrame:
         .agg(*[F.hll_sketch_agg(name, SUMMARY_REGISTERS).alias(name) for name in sets])
     )
     estimates = sketches.agg(*[_distinct_estimate(name).alias(name) for name in sets])
-    labelled = ((label, name) for label, (name, _) in METRICS.items() if name in sets)
-    return estimates.select(
-        as_rows({"metric_name": label, "estimate": F.col(name)} for label, name in labelled)
-    )
+    metrics = {label: F.col(name) for label, (name, _) in METRICS.items() if name in sets}
+    return estimates.select(labelled("metric_name", "estimate", metrics))
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:
@@ -81,27 +79,25 @@ def heavy_hitters(events: DataFrame, share: float = 0.005, error: float = 0.0005
     """
     tracked = int(2 * _FREQUENT_ITEMS_ERROR / error)
     most = int(1 / (share - 2 * error))
-    boards = as_rows(
-        [{"board": "actors", "name": F.col("actor_login")}, {"board": "repos", "name": F.col("repo_name")}]
-    )
+    boards = {"actors": F.col("actor_login"), "repos": F.col("repo_name")}
     sketches = (
-        events.select(boards)
+        events.select(labelled("board", "name", boards))
         .dropna()
         .select("*", _merge_group())
         .groupBy("board", "merge_group")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.call_function("approx_top_k_accumulate", F.col("name"), F.lit(tracked)).alias("sketch"),
+            F.expr(f"approx_top_k_accumulate(name, {tracked}) AS sketch"),
         )
         .groupBy("board")
         .agg(
             F.sum("events").alias("events"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
         )
     )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})"))
     return (
-        sketches.select("board", "events", F.inline(frequent).alias("name", "estimate"))
+        sketches.select("board", "events", frequent.alias("name", "estimate"))
         .where(F.col("estimate") >= F.col("events") * (share - error))
         .drop("events")
     )

@@ -20,7 +20,7 @@ _REPO = "repo struct<id: string>"
 
 def merge_times(bronze: DataFrame) -> DataFrame:
     """Each opened pull request, with its first merge at or after the opening, if any."""
-    payload = "payload struct<action: string, number: string, pull_request: struct<merged: boolean>>"
+    payload = "payload struct<action string, number string, pull_request struct<merged boolean>>"
     action = F.col("doc.payload.action")
     is_merge = (action == "closed") & F.col("doc.payload.pull_request.merged")
     key = ["repo_id", "pr_number"]

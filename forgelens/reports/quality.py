@@ -14,13 +14,15 @@ from forgelens.functions.documents import iso_time, json_kind, json_string, whol
 from forgelens.functions.events import bot_rules
 from forgelens.functions.numbers import percent, total_if
 from forgelens.functions.times import instant, seconds_between, utc_date
+from forgelens.operators.copies import repeated_ids
+from forgelens.operators.counters import count_by
 from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import whole_documents, with_document
 from forgelens.operators.ranking import with_latest_before
 from forgelens.session import settings
-from forgelens.sources.literals import as_rows
+from forgelens.sources.literals import as_rows, labelled
 from forgelens.sources.scratch import stage
-from forgelens.tables import PAYLOAD
+from forgelens.tables import EVENT_COLUMNS, PAYLOAD
 
 # Text fields are read as variants, which tell a string from a number that was put in its place.
 _VALIDATED_FIELDS = """
@@ -128,19 +130,55 @@ def silver_checks(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         *[failed.alias(name) for name, failed in failures.items()],
     )
-    rows = as_rows({"check_name": name, "failed_rows": F.col(name)} for name in failures)
+    rows = labelled("check_name", "failed_rows", {name: F.col(name) for name in failures})
     return counts.select(rows, "total_rows").withColumn(
         "percentage", percent("failed_rows", "total_rows")
     )
 
 
+def conflicting_copies(silver: DataFrame) -> DataFrame:
+    """For each event column, how many of the repeated event ids have copies that disagree in it.
+
+    A null disagrees with a value. This shows what is at stake in the choice of a copy.
+    """
+    values = [name for name in EVENT_COLUMNS if name != "event_id"]
+    copies = join_lookup(silver, repeated_ids(silver), ["event_id"], "left_semi")
+    disagree = copies.groupBy("event_id").agg(
+        *[(F.min(F.struct(name)) != F.max(F.struct(name))).alias(name) for name in values]
+    )
+    counts = disagree.agg(
+        F.count(F.lit(1)).alias("repeated_ids"), *[F.count_if(name).alias(name) for name in values]
+    )
+    rows = labelled("column_name", "conflicting_ids", {name: F.col(name) for name in values})
+    return counts.select(rows, "repeated_ids")
+
+
+def shared_names(silver: DataFrame) -> DataFrame:
+    """The logins and repository names that more than one id has carried.
+
+    Leaderboards count by name, so each of these is one entry that mixes several accounts or
+    repositories. ``main_percentage`` is the share of its events that its busiest id has.
+    """
+    holders = [
+        {"board": "actors", "name": F.col("actor_login"), "id": F.col("actor_id")},
+        {"board": "repos", "name": F.col("repo_name"), "id": F.col("repo_id")},
+    ]
+    per_id = count_by(silver.select(as_rows(holders)).dropna(), "board", "name", "id")
+    names = per_id.groupBy("board", "name").agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.sum("event_count").alias("event_count"),
+        percent(F.max("event_count"), F.sum("event_count")).alias("main_percentage"),
+    )
+    return names.where(F.col("ids") > 1)
+
+
 def _against_cursor(cursor: Column) -> dict[str, Column]:
     time = F.col("created_at")
     return {"after": time > cursor, "at": time == cursor, "before": time < cursor}
 
 
 def backlog(silver: DataFrame, cursors: Mapping[str, datetime | None]) -> DataFrame:
-    """For each cursor, the silver rows that the next refresh will take and those it will pass over."""
+    """For each cursor, the silver rows that the next refresh will take or pass over."""
     rows = []
     for name, moment in cursors.items():
         is_ = _against_cursor(instant(moment))
@@ -195,4 +233,5 @@ def audit_bot_rules(events: DataFrame, labels: DataFrame) -> DataFrame:
         )
         for name in rules
     ]
-    return accounts.join(labels, "actor_id").agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    judged = accounts.join(labels, "actor_id")
+    return judged.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.events import FORK, ISSUE, PULL_REQUEST, PUSH, STAR, has_type, is_bot_event
@@ -42,20 +42,25 @@ def full_ranking(events: DataFrame) -> DataFrame:
     )
 
 
+def _days_before(value: str, days: int, day: str, key: str) -> Column:
+    """The value that a key had exactly so many days earlier; null if it has no row then."""
+    by_day = Window.partitionBy(key).orderBy(F.unix_date(day))
+    return F.max(value).over(by_day.rangeBetween(-days, -days))
+
+
 def daily_leaderboards(events: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """Each day's most active repository names, with their rank on the day before."""
     named = events.dropna(subset=["created_at", "repo_name"])
     counts = count_by(named, utc_date("created_at").alias("event_date"), "repo_name")
     days = counts.groupBy("event_date").agg(F.sum("event_count").alias("day_count"))
     boards = top_per_group(counts, ["event_date"], by_count("repo_name"), size)
-    day_before = Window.partitionBy("repo_name").orderBy(F.unix_date("event_date")).rangeBetween(-1, -1)
     return boards.join(days, "event_date").select(
         "event_date",
         "rank",
         "repo_name",
         "event_count",
         percent("event_count", "day_count").alias("percentage_of_day"),
-        F.max("rank").over(day_before).alias("previous_rank"),
+        _days_before("rank", 1, "event_date", "repo_name").alias("previous_rank"),
     )
 
 
@@ -82,10 +87,10 @@ def weekly_trending(events: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     weekly = stars.groupBy(week_start(utc_date("created_at")).alias("week_start"), "repo_id").agg(
         F.count_distinct("actor_id").alias("stargazers")
     )
-    week_before = Window.partitionBy("repo_id").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    gains = weekly.withColumn(
-        "previous_stargazers", F.coalesce(F.max("stargazers").over(week_before), F.lit(0))
-    ).withColumn("gain", F.col("stargazers") - F.col("previous_stargazers"))
+    previous = F.coalesce(_days_before("stargazers", 7, "week_start", "repo_id"), F.lit(0))
+    gains = weekly.withColumn("previous_stargazers", previous).withColumn(
+        "gain", F.col("stargazers") - F.col("previous_stargazers")
+    )
     rising = gains.where(F.col("gain") > 0)
     return top_per_group(rising, ["week_start"], by_count("repo_id", "gain"), size).select(
         "week_start", "rank", "repo_id", "stargazers", "previous_stargazers", "gain"
@@ -146,7 +151,7 @@ def _hour_links(pieces: DataFrame) -> DataFrame:
         F.min("next_in_hour").alias("second_start"),
     )
     forward = Window.partitionBy("repo_id").orderBy("hour")
-    later = Window.partitionBy("repo_id").orderBy(F.desc("hour"))
+    later = forward.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.withColumn(
         "continues", F.lag("last_name").over(forward).eqNullSafe(F.col("first_name"))
     )
@@ -157,5 +162,5 @@ def _hour_links(pieces: DataFrame) -> DataFrame:
         "hour",
         "continues",
         (versions_so_far - F.col("pieces")).alias("version_offset"),
-        F.min(new_start).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("next_after_hour"),
+        F.min(new_start).over(later).alias("next_after_hour"),
     )

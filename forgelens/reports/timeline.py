@@ -50,9 +50,9 @@ def daily_metrics(events: DataFrame) -> DataFrame:
     per_actor = dated.groupBy("event_date", "actor_id").agg(
         *[F.count_if(counts).alias(name) for name, counts in tallies.items()]
     )
-    first_date = F.min("event_date").over(Window.partitionBy("actor_id"))
+    is_first = F.col("event_date") == F.min("event_date").over(Window.partitionBy("actor_id"))
     days = (
-        per_actor.withColumn("new_actor", F.when(F.col("event_date") == first_date, F.col("actor_id")))
+        per_actor.withColumn("new_actor", F.when(is_first, F.col("actor_id")))
         .groupBy("event_date")
         .agg(
             F.count("actor_id").alias("distinct_actors"),
@@ -134,12 +134,14 @@ def local_heatmaps(events: DataFrame, time_zones: Sequence[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("event_count"), F.count_if(is_bot_event()).alias("bot_events"))
     )
     zones = F.explode(F.lit(list(time_zones)))
-    local_time = F.from_utc_timestamp(period_start(F.col("quarter"), _QUARTER_HOUR), F.col("time_zone"))
+    start = period_start(F.col("quarter"), _QUARTER_HOUR)
+    local_time = F.from_utc_timestamp(start, F.col("time_zone"))
     counted = quarters.withColumn("time_zone", zones).select(
         "time_zone", *time_cell(local_time), "event_count", "bot_events"
     )
     one_week = events.sparkSession.range(HOURS_PER_WEEK, numPartitions=1)
-    empty_cells = one_week.select(zones.alias("time_zone"), *time_cell(period_start(F.col("id"), HOUR)))
+    every_cell = time_cell(period_start(F.col("id"), HOUR))
+    empty_cells = one_week.select(zones.alias("time_zone"), *every_cell)
     return (
         counted.unionByName(empty_cells, allowMissingColumns=True)
         .groupBy("time_zone", "day_of_week_index", "hour_of_day")

@@ -15,6 +15,11 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*[F.named_struct(*fields) for fields in structs]))
 
 
+def labelled(label: str, value: str, values: Mapping[str, object]) -> Column:
+    """A generator that turns each input row into one ``(label, value)`` row per entry."""
+    return as_rows({label: key, value: entry} for key, entry in values.items())
+
+
 def constant_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """One row per mapping of column names to literals."""
     return spark.range(1, numPartitions=1).select(as_rows(rows))

@@ -54,6 +54,10 @@ class Staged(Written):
         extra = sum(self.metrics.get(f"bytes of {name}") or 0 for name in names)
         return self.rows * _WORD * (len(names) + 1) + extra
 
+    def without(self, *columns: str) -> Staged:
+        """The same rows, less some columns."""
+        return replace(self, schema=T.StructType([f for f in self.schema if f.name not in columns]))
+
     def in_session(self, spark: SparkSession) -> Staged:
         """The same rows, to be read with another session's settings."""
         return replace(self, spark=spark)

@@ -70,7 +70,8 @@ class Store:
     def tables(self) -> list[Table]:
         """The tables published last, with their stored columns."""
         stored = self._latest()["tables"]
-        return [Table(name, T.StructType.fromJson(stored[name]["schema"])) for name in sorted(stored)]
+        schemas = {name: T.StructType.fromJson(entry["schema"]) for name, entry in stored.items()}
+        return [Table(name, schemas[name]) for name in sorted(schemas)]
 
     def unused_folders(self) -> list[str]:
         """The runs that no current table draws on, and what unfinished attempts left.
@@ -84,7 +85,7 @@ class Store:
         return [f"{self.root}/{folder}" for folder in runs + attempts]
 
     def file_pattern(self, table: Table) -> str:
-        """A glob over all files that runs have published for a table, for a stream to follow."""
+        """A glob over a table's published files, for a stream to follow while it only grows."""
         return f"{self.root}/run=*/table={table.name}" + ("/*" if table.day else "")
 
     def _numbers(self) -> list[int]:
@@ -102,7 +103,10 @@ class Store:
 
 
 class Run:
-    """One change to a store. Reads show the state it began with; writes appear on ``publish``."""
+    """One change to a store. Reads show the state it began with; writes appear on ``publish``.
+
+    Each table can be written once, and different tables from different threads.
+    """
 
     def __init__(self, store: Store, number: int, contents: dict[str, Any]) -> None:
         self.spark = store.spark
@@ -160,8 +164,9 @@ class Run:
 
     def publish(self, **progress: Any) -> None:
         """Make all writes and the job's new progress visible at once; without any, do nothing."""
-        progress = {**self.progress, **progress}
+        files, progress = self._store.files, {**self.progress, **progress}
         if self._tables == self._before["tables"] and progress == self._before["progress"]:
+            files.remove_folder(self._folder)
             return
         contents = {
             "run": self.number,
@@ -169,7 +174,6 @@ class Run:
             "tables": self._tables,
             "progress": progress,
         }
-        files = self._store.files
         files.write_text(f"{self._folder}/{_CONTENTS}", json.dumps(contents))
         files.rename(self._folder, f"{self._store.root}/{_run_folder(self.number)}")
 

@@ -84,7 +84,7 @@ def bursts_job(
     length: str = "1 hour",
     slide: str = "15 minutes",
 ) -> StreamJob:
-    """Keep the sliding windows in which a repository got at least ``min_events`` stars and forks."""
+    """Keep the sliding windows in which a repository's stars and forks reach ``min_events``."""
 
     def add_windows(run: Run, attention: DataFrame) -> None:
         windows = attention.groupBy("repo_id", F.window("created_at", length, slide)).agg(
@@ -118,7 +118,7 @@ def sessions_job(events: DataFrame, store: Store) -> StreamJob:
         spans = stage(slot_spans(batch).drop("slot")).in_session(run.spark).frame
         # An event is near only sessions that began from two days before to one after, or long ones.
         near = spans.select(utc_date("started_at").alias("day")).distinct()
-        near = near.select(F.explode(F.sequence(F.date_sub("day", 2), F.date_add("day", 1))).alias("day"))
+        near = near.selectExpr("explode(sequence(day - 2, day + 1)) AS day")
         days = [*days_of(near, F.col("day")), None]
         stored = run.read(SESSIONS, days=days).drop(DAY_COLUMN)
         run.append(SESSIONS, merge_spans(stored.unionByName(spans)), replacing=days)

@@ -13,7 +13,7 @@ from forgelens.functions.times import time_cell_label
 from forgelens.operators.counters import BOARD_SIZE, count_by, time_cell, with_day_name, with_share
 from forgelens.operators.ranking import by_count, top_per_group
 from forgelens.plans.arrivals import add_to_totals
-from forgelens.sources.literals import as_rows
+from forgelens.sources.literals import labelled
 from forgelens.sources.scratch import stage
 from forgelens.sources.store import Run, Store
 from forgelens.streaming.runner import StreamJob
@@ -38,22 +38,20 @@ def counters_job(events: DataFrame, store: Store) -> StreamJob:
 
     def publish(run: Run, cells: DataFrame) -> None:
         counts = stage(cells, events=total("event_count")).in_session(run.spark)
-        items = as_rows(
-            [
-                {"counter": "event_type", "item": F.col("event_type")},
-                {"counter": "time_cell", "item": time_cell_label("day_of_week_name", "hour_of_day")},
-            ]
-        )
+        cell = time_cell_label("day_of_week_name", "hour_of_day")
+        items = {"event_type": F.col("event_type"), "time_cell": cell}
         per_item = (
             with_day_name(counts.frame)
-            .select(items, "event_count")
+            .select(labelled("counter", "item", items), "event_count")
             .groupBy("counter", "item")
             .agg(F.sum("event_count").alias("event_count"))
         )
         run.replace(LIVE_COUNTERS, with_share(per_item, counts.metrics["events"]))
 
     cells = count_by(events, "event_type", *time_cell())
-    return StreamJob("counters", cells, store, publish, output_mode="complete")
+    # Every state partition writes files on every batch, and this state is a few thousand rows.
+    few_partitions = {"spark.sql.shuffle.partitions": "4"}
+    return StreamJob("counters", cells, store, publish, "complete", few_partitions)
 
 
 def leaderboards_job(events: DataFrame, store: Store, size: int = BOARD_SIZE) -> StreamJob:
@@ -81,8 +79,7 @@ def leaderboards_job(events: DataFrame, store: Store, size: int = BOARD_SIZE) ->
         run.replace(LIVE_LEADERBOARDS, leaders(contenders).withColumn("percentage_of_total", share))
 
     names = {"actors": F.col("actor_login"), "repos": F.col("repo_name"), _ALL_EVENTS: None}
-    entries = events.select(as_rows({"board": board, "name": name} for board, name in names.items()))
-    counts = count_by(entries, "board", "name")
+    counts = count_by(events.select(labelled("board", "name", names)), "board", "name")
     return StreamJob("leaderboards", counts, store, publish, output_mode="update")
 
 

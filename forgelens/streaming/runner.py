@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from forgelens.session import settings
 from forgelens.sources.scratch import temporary_staging
 from forgelens.sources.store import Run, Store
 
@@ -25,17 +26,19 @@ class StreamJob:
     store: Store
     apply: Callable[[Run, DataFrame], object]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress: at an interval such as ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
             .trigger(**trigger)
-            .start()
         )
+        with settings(self.stream.sparkSession, self.settings):
+            return writer.start()
 
     def catch_up(self) -> Store:
         """Take everything that is waiting, then stop."""

@@ -18,7 +18,9 @@ from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, LONG, SILVER, TIMESTAMP
 STREAMED_SILVER = SILVER.with_columns(emitted_at=TIMESTAMP, record_id=LONG)
 
 
-def silver_job(bronze: DataFrame, store: Store, stored_before: DataFrame | None = None) -> StreamJob:
+def silver_job(
+    bronze: DataFrame, store: Store, stored_before: DataFrame | None = None
+) -> StreamJob:
     """Keep one row for each event id in a stream of bronze records, from its first delivery.
 
     Ids in ``stored_before`` are left out. The table itself is the memory of which ids were seen, so

@@ -20,11 +20,13 @@ TYPES = [
     *["PushEvent", "WatchEvent", "PullRequestEvent"] * 3,
     *["CreateEvent", "ForkEvent", "IssuesEvent", "IssueCommentEvent", "createevent", "", None],
 ]
-NAMES = ["", " ", "/", "a", "A", "é", "é", "￮", "😀", "null", 'x,"y"\\', "z" * 120, None]
+NAMES = ["", " ", "/", "a", "A", "é", "e\u0301", "\uffee", "😀", "null", 'x,"y"\\', "z" * 120, None]
 BOT_NAMES = ["ci[bot]", "abbott", "ShipBot", "x[BOT]"]
-ANCHORS = ["2024-01-01", "2024-01-28 23:30", "2024-02-04", "2024-02-11 23:59:59", "2024-02-18 23:00"]
+ANCHORS = ["2024-01-01", "2024-01-28 23:30", "2024-02-04", "2024-02-11 23:59:59"]
+ANCHORS += ["2024-02-18 23:00"]
 STRAY_TIMES = [None, "1970-01-01", "1969-12-31 23:59:59.5", "2021-03-14 10:00", "2024-03-31 01:00"]
-LOADS = ["2024-02-01", "2024-02-14 23:59:59", "2024-02-15", "2024-03-01", "2024-03-10", "2024-03-20"]
+LOADS = ["2024-02-01", "2024-02-14 23:59:59", "2024-02-15", "2024-03-01", "2024-03-10"]
+LOADS += ["2024-03-20"]
 
 MALFORMED = ["", "  ", "not json", "[]", '[{"id":1}]', "42", "null", '{"id":"5","type":"Pu', "{}"]
 MALFORMED += ['{"id":7}{"id":8}', '{"id":7}}', "{'id':7}", "\t"]
@@ -42,7 +44,7 @@ ODD_FIELDS = [
     {"created_at": "2024-02-12T01:00:00.250+05:30"},
     {"created_at": "2024-03-10T02:30:00"},
     {"created_at": "10:00:00"},
-    {"note": "line break, \"quotes\" and \\", "a.b": None, "Type": 1.5},
+    {"note": "line\u2028break, \"quotes\" and \\", "a.b": None, "Type": 1.5},
 ]
 
 
@@ -78,8 +80,12 @@ def _events(pick: random.Random, count: int) -> list[dict]:
 def _payload(pick: random.Random, kind: str | None) -> object:
     if kind == "PushEvent":
         authors = [{"author": {"email": name}} for name in ("a@x.invalid", "A@x.invalid", None, 5)]
-        commits = pick.choices([*authors, {"author": "nobody"}, {}, "sha", None], k=pick.randrange(4))
-        return {"size": pick.choice([1, 3, 1.5, "many", None]), "commits": pick.choice([commits] * 5 + [None, "x"])}
+        entries = [*authors, {"author": "nobody"}, {}, "sha", None]
+        commits = pick.choices(entries, k=pick.randrange(4))
+        return {
+            "size": pick.choice([1, 3, 1.5, "many", None]),
+            "commits": pick.choice([commits] * 5 + [None, "x"]),
+        }
     if kind == "PullRequestEvent":
         return {
             "action": pick.choice(["opened", "closed", "closed", "reopened", "Opened", 1]),
@@ -127,7 +133,7 @@ def awkward_tables(seed: int = 1) -> dict[str, tuple[tables.Table, list]]:
             for number, piece in enumerate([body, body + body, body[:-1], None])
         ],
         tables.FETCH_RUNS: [
-            (number, utc(pick.choice(starts)), pick.choice([200, 404, None])) for number in range(12)
+            (run, utc(pick.choice(starts)), pick.choice([200, 404, None])) for run in range(12)
         ],
         tables.CURSORS: [
             ("event_distribution", utc("2024-02-04 00:15"), utc("2024-03-01")),

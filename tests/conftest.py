@@ -18,6 +18,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .appName("forgelens-tests")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.maxMetadataStringLength", "1000")

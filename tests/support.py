@@ -53,7 +53,7 @@ def write_parquet(path: Path, schema: T.StructType, values: Iterable) -> str:
 
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return tuple(value) if isinstance(value, list) else value
 
 

@@ -25,18 +25,20 @@ from forgelens.sources.store import Run
 from forgelens.tables import BRONZE, DOWNLOADS, PAYLOAD
 from tests.support import RUN_TIME, bag, frame, lookup, utc, write_archive
 
-PIECES = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "\0", "#", "﻿", " ", "é😀"]
+PIECES = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "\0", "#"]
+PIECES += ["\ufeff", "\u2028", "é😀"]
 
 
 def land(store, tmp_path, **options):
-    return land_archives(store, str(tmp_path / "landing"), str(tmp_path / "staging"), RUN_TIME, **options)
+    return land_archives(store, f"{tmp_path}/landing", f"{tmp_path}/staging", RUN_TIME, **options)
 
 
 def test_any_text_survives_staged_csv(spark, tmp_path):
     pick = random.Random(0)
     texts = [None, "", "null", "\\N", '"' * 200_000, *PIECES]
     texts += ["".join(pick.choices([*PIECES, "a"], k=pick.randrange(1, 9))) for _ in range(3000)]
-    rows = [(n, utc("2024-03-10 02:30") + timedelta(microseconds=n), t) for n, t in enumerate(texts)]
+    start = utc("2024-03-10 02:30")
+    rows = [(n, start + timedelta(microseconds=n), text) for n, text in enumerate(texts)]
     write_staged_csv(frame(spark, BRONZE.schema, rows).repartition(3), str(tmp_path / "csv"))
     assert bag(read_staged_csv(spark, str(tmp_path / "csv"), BRONZE.schema)) == bag(rows)
 
@@ -58,9 +60,9 @@ def test_staged_files_with_other_columns_are_refused(store, tmp_path):
 
 
 def test_only_hourly_archives_are_read_and_only_line_feeds_end_lines(spark, tmp_path):
-    write_archive(tmp_path, "2024-03-01-5.json.gz", ["a\rb", "c d"])
+    write_archive(tmp_path, "2024-03-01-5.json.gz", ["a\rb", "c\u2028d"])
     write_archive(tmp_path, "unfinished.json.gz", ["x"])
-    assert bag(read_archives(spark, str(tmp_path)), "line") == bag([("a\rb",), ("c d",)])
+    assert bag(read_archives(spark, str(tmp_path)), "line") == bag([("a\rb",), ("c\u2028d",)])
 
 
 def test_records_land_unchanged_and_numbered_in_archive_order(store, tmp_path):
@@ -127,8 +129,8 @@ def test_unsound_downloads_are_listed_and_yield_no_lines(spark, store):
         sound + bytes(8),
         b"<html>503</html>",
     ]
-    downloads = frame(spark, DOWNLOADS.schema, [(n, "f", RUN_TIME, b) for n, b in enumerate(bodies)])
-    assert unpack_downloads(store, downloads) == 6
+    downloads = [(number, "f", RUN_TIME, body) for number, body in enumerate(bodies)]
+    assert unpack_downloads(store, frame(spark, DOWNLOADS.schema, downloads)) == 6
     assert bag(store.read(UNPACKED_LINES), "download_id", "line_no", "line") == bag(
         [(0, 1, "a"), (0, 2, ""), (0, 3, "b\r"), (1, 1, "é"), (1, 2, "last"), (3, 1, "")]
     )
@@ -148,7 +150,11 @@ def test_a_large_download_is_unpacked_in_bounded_blocks(monkeypatch):
     body = gzip.compress("\n".join(lines).encode())
     batch = pa.record_batch({"download_id": [1], "file_name": ["f"], "body": [body]})
     blocks = pa.Table.from_batches(list(inflate.inflate_downloads(iter([batch])))).to_pylist()
-    numbered = [pair for b in blocks for pair in enumerate(b["text"].split("\n"), b["first_line_no"])]
+    numbered = [
+        pair
+        for block in blocks
+        for pair in enumerate(block["text"].split("\n"), block["first_line_no"])
+    ]
     assert numbered == list(enumerate(lines, 1))
     assert max(len(block["text"].encode()) for block in blocks) < 200
 

@@ -40,9 +40,12 @@ def test_archives_reach_all_nine_panels_and_a_stopped_cycle_resumes(spark, tmp_p
     assert bag(panel(warehouse, "total_events")) == {(2,): 1}
     assert bag(panel(warehouse, "total_contributors")) == {(2,): 1}
     assert bag(panel(warehouse, "total_repositories")) == {(1,): 1}
-    assert lookup(panel(warehouse, "event_types"), "position", "event_type") == {1: "PushEvent", 2: "WatchEvent"}
-    assert lookup(panel(warehouse, "activity_heatmap"), "day_of_week_index", "h00") == {1: 2} | dict.fromkeys(range(2, 8), 0)
-    assert lookup(panel(warehouse, "top_contributors"), "rank", "actor_login") == {1: "alice", 2: "ci[bot]"}
+    types = lookup(panel(warehouse, "event_types"), "position", "event_type")
+    assert types == {1: "PushEvent", 2: "WatchEvent"}
+    midnights = lookup(panel(warehouse, "activity_heatmap"), "day_of_week_index", "h00")
+    assert midnights == {1: 2} | dict.fromkeys(range(2, 8), 0)
+    leaders = lookup(panel(warehouse, "top_contributors"), "rank", "actor_login")
+    assert leaders == {1: "alice", 2: "ci[bot]"}
     assert bag(panel(warehouse, "top_repositories")) == {(1, "acme/api", 2, 100.0): 1}
     for name in ("bot_org_actors", "bot_org_events"):
         assert bag(panel(warehouse, name), "value", "percentage") == bag([(1, 50.0), (0, 0.0)])
@@ -50,7 +53,7 @@ def test_archives_reach_all_nine_panels_and_a_stopped_cycle_resumes(spark, tmp_p
     assert run_cycle(warehouse, str(landing), RUN_TIME) == cycle.Cycle(0, None, None, [])
 
 
-def test_the_command_line_runs_a_warehouse(spark, tmp_path, capsys, monkeypatch):
+def test_the_command_line_runs_a_warehouse(spark, tmp_path, capsys, caplog, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
 
@@ -59,23 +62,25 @@ def test_the_command_line_runs_a_warehouse(spark, tmp_path, capsys, monkeypatch)
         return capsys.readouterr().out
 
     deliver(landing, "2024-01-07-0", event(1), event(1))
-    assert "2 rows appended" in run("cycle", "--landing", str(landing), "--keep-copies")
+    run("cycle", "--landing", str(landing), "--keep-copies")
+    assert "appended 2 rows" in caplog.text and '"actor_login":"alice"' in caplog.text
     deliver(landing, "2024-01-01-0", event(2, "WatchEvent", "2024-01-01"), event(1))
-    assert "1 rows appended" in run("cycle", "--landing", str(landing))
+    run("cycle", "--landing", str(landing))
     assert type_counts(warehouse) == {"PushEvent": 2}
     assert bag(panel(warehouse, "total_events")) == {(3,): 1}
 
-    run("stream", "leaderboards")
-    boards = Store(spark, f"{warehouse.root}/live_leaderboards").read(LIVE_LEADERBOARDS)
-    assert lookup(boards, "name", "event_count") == {"alice": 3, "acme/api": 3}
+    live = Store(spark, str(tmp_path / "live"))
+    run("stream", "leaderboards", "--store", live.root)
+    boards = lookup(live.read(LIVE_LEADERBOARDS), "name", "event_count")
+    assert boards == {"alice": 3, "acme/api": 3}
 
     run("rebuild", "--compact")
     assert type_counts(warehouse) == {"PushEvent": 1, "WatchEvent": 1}
     assert warehouse.silver.read(SILVER).count() == 2
 
-    assert run("report", "daily_summary", "load_reconciliation").startswith("daily_summary: 2 rows")
-    cli.main(["show", "--store", warehouse.dashboard.root, "top_contributors"])
-    assert "alice" in capsys.readouterr().out
+    run("report", "daily_summary", "load_reconciliation")
+    assert "2024-01-07" in run("sql", "SELECT max(event_date) FROM report_daily_summary")
+    assert "alice" in run("sql", "SELECT * FROM panel_top_contributors")
     cli.main(["unused", "--store", warehouse.silver.root])
     assert capsys.readouterr().out.count("run=") == 2
 

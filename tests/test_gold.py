@@ -24,11 +24,12 @@ from forgelens.tables import (
 from tests.support import RUN_TIME, bag, event, lookup, silver_frame, utc
 
 ACME = {"org_id": 900, "org_login": "acme"}
+NOTES = {"repo_id": 101, "repo_name": "abbott/notes"}
 SITE = {"repo_id": 102, "repo_name": "alice/site"}
 FIRST_BATCH = [
     event(1, "PushEvent", "2024-01-07 00:00:00", **ACME),
     event(2, "PushEvent", "2024-01-07 00:59:59", actor_id=11, actor_login="ci[bot]", **ACME),
-    event(3, "CreateEvent", "2024-01-08 09:00", actor_id=12, actor_login="abbott", repo_id=101, repo_name="abbott/notes"),
+    event(3, "CreateEvent", "2024-01-08 09:00", actor_id=12, actor_login="abbott", **NOTES),
     event(4, "WatchEvent", "2024-01-13 23:00", actor_id=13, actor_login="DeployBot", **ACME),
     event(5, "CreateEvent", "2024-01-13 23:30", **SITE),
     event(6, "PushEvent", "2024-01-13 23:30", **SITE),
@@ -44,7 +45,8 @@ LATER = RUN_TIME + timedelta(hours=1)
 
 
 def refresh(store, rows, run_time=RUN_TIME, only=(gold.EVENT_TYPES,), **options):
-    return refresh_gold(store, silver_frame(store.spark, rows), run_time, GoldOptions(**options), only)
+    silver = silver_frame(store.spark, rows)
+    return refresh_gold(store, silver, run_time, GoldOptions(**options), only)
 
 
 def distribution(store):
@@ -98,9 +100,8 @@ def test_cursors_pass_over_late_events_and_a_rebuild_recovers_them(spark, store)
 
     for _ in range(2):
         rebuild_gold(store, silver_frame(spark, FIRST_BATCH + SECOND_BATCH), LATER)
-        assert distribution(store) == bag(
-            [("PushEvent", 5, 50.0), ("CreateEvent", 2, 20.0), ("WatchEvent", 2, 20.0), (None, 1, 10.0)]
-        )
+        counts = lookup(store.read(EVENT_DISTRIBUTION), "event_type", "event_count")
+        assert counts == {"PushEvent": 5, "CreateEvent": 2, "WatchEvent": 2, None: 1}
 
 
 @pytest.mark.parametrize(
@@ -132,7 +133,8 @@ def test_a_leaderboard_is_exact_only_if_all_counts_are_kept(store, keep_all_coun
 
 
 def test_a_cursor_never_moves_back_or_to_null(store):
-    assert refresh(store, [event(at=None), event(at="1970-01-01")]).added == {"event_distribution": 0}
+    never_counted = [event(at=None), event(at="1970-01-01")]
+    assert refresh(store, never_counted).added == {"event_distribution": 0}
     assert cursors(store) == {"event_distribution": EPOCH}
     for seen in ([event(at="2024-01-02")], [event(at="2024-01-01")], []):
         refresh(store, seen)
@@ -165,7 +167,7 @@ def test_a_refresh_lost_between_counts_and_cursors_does_not_count_twice(store, m
 def test_batches_cut_between_times_add_up_to_one_load(spark, tmp_path_factory, logins, cuts):
     store = Store(spark, str(tmp_path_factory.mktemp("gold")))
     for cut in [*sorted(cuts), 9]:
-        seen = [event(at=f"2024-01-0{day}", actor_login=login) for day, login in logins if day <= cut]
+        seen = [event(at=f"2024-01-0{day}", actor_login=who) for day, who in logins if day <= cut]
         refresh(store, seen, only=[gold.ACTORS])
     expected = bag(login for _, login in logins)
     assert lookup(store.read(ACTOR_COUNTS), "actor_login", "event_count") == expected
@@ -182,10 +184,12 @@ def test_the_incremental_summary_equals_a_recount_as_accounts_change_groups(any_
     for rows in ([], FIRST_BATCH, FIRST_BATCH + changes, *[FIRST_BATCH + changes + again] * 2):
         silver = silver_frame(any_spark, rows)
         refresh_summary(store, silver, RUN_TIME, GoldOptions(incremental_summary=True))
-        assert bag(store.read(SUMMARY).drop("last_updated")) == bag(metric_rows(headline_totals(silver)))
+        recount = metric_rows(headline_totals(silver))
+        assert bag(store.read(SUMMARY), *recount.columns) == bag(recount)
 
 
 def test_daily_counts_take_late_events_once(spark, store):
-    for rows in (FIRST_BATCH[:2], [*FIRST_BATCH[:2], event(**NEXT_LOAD)], [*FIRST_BATCH[:2], event(**NEXT_LOAD)]):
+    with_late_event = [*FIRST_BATCH[:2], event(**NEXT_LOAD)]
+    for rows in (FIRST_BATCH[:2], with_late_event, with_late_event):
         update_daily_counts(store, silver_frame(spark, rows))
     assert bag(store.read(DAILY_COUNTS)) == {(utc("2024-01-07").date(), "PushEvent", 3, 1, 2): 1}

@@ -85,11 +85,12 @@ def test_communities_recover_teams_that_are_one_component(spark):
     bridges = [(100 * team, 100 * (team + 1) + 5) for team in range(5)]
     assert len(set(lowest_connected((-a - 1, r) for a, r in pairs + bridges).values())) == 1
 
-    found = list(bag(network.communities(silver_frame(spark, work(pairs * 2 + bridges + [(999, 999)])))))
+    events = silver_frame(spark, work(pairs * 2 + bridges + [(900, 900)]))
+    found = list(bag(network.communities(events)))
     assert {(kind, node) for kind, node, *_ in found} == {
-        entry for a, r in [*pairs, (999, 999)] for entry in (("actor", a), ("repository", r))
+        entry for a, r in [*pairs, (900, 900)] for entry in (("actor", a), ("repository", r))
     }
-    assert all(community == (999 if node == 999 else node // 100 * 100) for _, node, community, _ in found)
+    assert all(community == node // 100 * 100 for _, node, community, _ in found)
     sizes = Counter(community for _, _, community, _ in found)
     assert all(size == sizes[community] for _, _, community, size in found)
 
@@ -98,10 +99,11 @@ def test_sample_communities_nest_in_components_with_higher_modularity(spark, sam
     events = spark.read.parquet(f"{sample_dir}/silver_events.parquet")
     component = lookup(network.components(events), "repo_id", "component_id")
     community = {row[:2]: row[2] for row in bag(network.communities(events))}
-    assert all(component[name] == component[node] for (kind, node), name in community.items() if kind == "repository")
+    assert all(component[community["repository", repo]] == component[repo] for repo in component)
 
     coding = events.where("event_type IN ('PushEvent', 'PullRequestEvent')")
-    links = [(a, r) for a, r in bag(coding, "actor_id", "repo_id") if ("actor", a) in community and r]
+    pairs = bag(coding.dropna(subset=["repo_id"]), "actor_id", "repo_id")
+    links = [(actor, repo) for actor, repo in pairs if ("actor", actor) in community]
 
     def modularity(ends):
         degrees = Counter(group for pair in ends for group in pair)
@@ -123,7 +125,7 @@ def test_influence_is_pagerank(any_spark, iterations):
     score = dict.fromkeys(neighbours, 1 / count)
     for _ in range(iterations):
         score = {
-            node: 0.15 / count + 0.85 * sum(score[other] / len(neighbours[other]) for other in others)
+            node: 0.15 / count + 0.85 * sum(score[n] / len(neighbours[n]) for n in others)
             for node, others in neighbours.items()
         }
     found = network.influence(silver_frame(any_spark, AWKWARD_EVENTS), iterations)
@@ -146,7 +148,8 @@ def test_roots_of_long_chains_and_cycles(spark):
 def test_overlaps_are_exact(large_spark, min_shared):
     pick = random.Random(min_shared)
     members = {
-        name: {member for member in range(40) if pick.random() < 1.5 / (1 + member)} for name in range(60)
+        name: {member for member in range(40) if pick.random() < 1.5 / (1 + member)}
+        for name in range(60)
     }
     rows = [(name, member) for name, inside in members.items() for member in inside]
     expected = [

@@ -34,11 +34,12 @@ def roc_area(scored):
     return np.mean((positives > negatives) + (positives == negatives) / 2)
 
 
-def test_the_classifier_beats_the_login_rule_without_seeing_test_labels(spark, sample, large_sample_dir):
+def test_the_classifier_beats_the_login_rule_on_held_out_accounts(spark, sample, large_sample_dir):
     labels = read_table(spark, large_sample_dir, ACTOR_LABELS)
     found = classify_accounts(sample, labels)
     accounts = lookup(found.scores, "actor_id", "role", "score", "predicted")
-    assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted in accounts.values())
+    for _, score, predicted in accounts.values():
+        assert 0 <= score <= 1 and predicted == (score >= 0.5)
 
     truth = lookup(labels, "actor_id", "automated")
     tested = [actor for actor, (role, _, _) in accounts.items() if role == "test"]
@@ -48,14 +49,34 @@ def test_the_classifier_beats_the_login_rule_without_seeing_test_labels(spark, s
     assert area > max(0.9, roc_area([((actor,) in by_login, truth[actor]) for actor in tested]))
     assert found.quality.first().roc_area == pytest.approx(area)
 
-    flipped = labels.withColumn("automated", F.col("automated") != (F.col("actor_id") % 5 == 0))
-    again = lookup(classify_accounts(sample, flipped).scores, "actor_id", "score")
-    assert again == {actor: pytest.approx(row[1], abs=2e-6) for actor, row in accounts.items()}
+
+def test_the_classifier_learns_rhythm_from_the_training_labels_alone(spark):
+    pick = random.Random(0)
+    automated = {actor: actor % 3 == 0 for actor in range(-30, 90)}
+    rows = [event(actor_id=500, actor_login=None, kind=None, at=None), event(actor_id=None)]
+    for actor, is_automated in automated.items():
+        for _ in range(4):
+            start = WEEK + timedelta(hours=pick.randrange(500), seconds=pick.randrange(1500))
+            start, pause = (start.replace(minute=0), 2) if is_automated else (start, 120)
+            times = [start + timedelta(seconds=pause * step) for step in range(3)]
+            rows += [event(actor_id=actor, created_at=time) for time in times]
+
+    def scores(labels):
+        labels = frame(spark, ACTOR_LABELS.schema, labels.items())
+        found = classify_accounts(silver_frame(spark, rows), labels)
+        return lookup(found.scores, "actor_id", "score")
+
+    found = scores(automated)
+    assert set(found) == {500, *automated} and 0 <= found[500] <= 1
+    assert all((found[actor] >= 0.5) == automated[actor] for actor in automated if actor % 5 == 0)
+    flipped = {actor: label != (actor % 5 == 0) for actor, label in automated.items()}
+    assert scores(flipped) == pytest.approx(found, abs=2e-6)
 
 
 def test_the_login_rule_stands_in_until_both_classes_are_labelled(spark):
     rows = [event(actor_id=1, actor_login="ci[bot]"), event(actor_id=2, actor_login=None, at=None)]
-    found = classify_accounts(silver_frame(spark, rows), frame(spark, ACTOR_LABELS.schema, [(1, True)]))
+    labels = frame(spark, ACTOR_LABELS.schema, [(1, True)])
+    found = classify_accounts(silver_frame(spark, rows), labels)
     assert bag(found.scores) == bag([(1, "train", 1.0, True), (2, "unlabelled", 0.0, False)])
     assert found.quality.first().roc_area is None
 
@@ -66,9 +87,11 @@ def test_segments_explain_most_of_the_variance(sample):
     counts = defaultdict(Counter)
     for (actor, kind), count in bag(sample, "actor_id", "event_type").items():
         counts[actor][kind] += count
-    assert set(segment_of) == {a for a, kinds in counts.items() if a is not None and kinds.total() >= 5}
+    assert set(segment_of) == {a for a, kinds in counts.items() if kinds.total() >= 5} - {None}
 
-    profiles = np.array([[counts[a][kind] / counts[a].total() for kind in PROFILE.values()] for a in segment_of])
+    profiles = np.array(
+        [[counts[a][kind] / counts[a].total() for kind in PROFILE.values()] for a in segment_of]
+    )
     segments = np.array(list(segment_of.values()))
     centres = np.array([profiles[segments == number].mean(axis=0) for number in range(5)])
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
@@ -82,7 +105,7 @@ def test_segments_explain_most_of_the_variance(sample):
 
 def test_equal_profiles_share_a_segment_even_if_there_are_few(spark):
     kinds = {1: "PushEvent", 2: "PushEvent", 3: None}
-    rows = [event(actor_id=actor, kind=kind) for actor, kind in kinds.items() for _ in range(4 + actor)]
+    rows = [event(actor_id=a, kind=kind) for a, kind in kinds.items() for _ in range(4 + a)]
     found = lookup(segment_contributors(silver_frame(spark, rows)).members, "actor_id", "segment")
     assert found[1] == found[2] != found[3]
 
@@ -115,8 +138,9 @@ def test_a_sparse_history_still_gives_a_finite_forecast(spark):
     assert all(math.isfinite(value) and value >= 0 for (value,) in found)
 
 
-def histories(rows):
+def histories(events):
     """Each person's repositories before the held-out week, and those from then on."""
+    rows = bag(events, "actor_id", "actor_login", "repo_id", "created_at")
     bots = {actor for actor, login, _, _ in rows if "bot" in (login or "")}
     before, after = defaultdict(set), defaultdict(set)
     for actor, _, repo, time in rows:
@@ -127,11 +151,14 @@ def histories(rows):
 
 def test_recommendations_are_the_exact_best_of_all_repositories(any_spark):
     pick = random.Random(0)
-    pairs = [(actor, int(60 * pick.random() ** 2)) for actor in range(40) for _ in range(1 + actor % 9)]
+    pairs = [(a, int(60 * pick.random() ** 2)) for a in range(40) for _ in range(1 + a % 9)]
     pairs += [(99, repo) for repo in range(57)]
-    rows = [event(actor_id=a, repo_id=r, repo_name=f"owner{r % 7}/x" if r % 11 else None) for a, r in pairs]
-    rows += [event(actor_id=1, repo_id=500, at="2024-02-19"), event(actor_id=2, actor_login="bot", at=None)]
-    known, _ = histories([(r["actor_id"], r["actor_login"], r["repo_id"], r["created_at"]) for r in rows])
+    names = {repo: f"owner{repo % 7}/x" if repo % 11 else None for repo in range(60)}
+    rows = [event(actor_id=actor, repo_id=repo, repo_name=names[repo]) for actor, repo in pairs]
+    rows.append(event(actor_id=1, repo_id=500, at="2024-02-19"))
+    rows.append(event(actor_id=2, actor_login="bot", at=None))
+    events = silver_frame(any_spark, rows)
+    known, _ = histories(events)
     audience = Counter(repo for repos in known.values() for repo in repos)
 
     def score(actor, repo):
@@ -150,11 +177,11 @@ def test_recommendations_are_the_exact_best_of_all_repositories(any_spark):
             sorted(set(audience) - known[actor], key=lambda r: (-score(actor, r), r))[:10], 1
         )
     ]
-    assert bag(recommend(silver_frame(any_spark, rows), WEEK)) == bag(expected)
+    assert bag(recommend(events, WEEK)) == bag(expected)
 
 
 def test_recommendations_hit_more_often_than_the_most_popular(sample):
-    known, later = histories(bag(sample, "actor_id", "actor_login", "repo_id", "created_at"))
+    known, later = histories(sample)
     audience = Counter(repo for repos in known.values() for repo in repos)
     popular = sorted(audience, key=lambda repo: (-audience[repo], repo))
     advice = defaultdict(set)
@@ -167,4 +194,5 @@ def test_recommendations_hit_more_often_than_the_most_popular(sample):
 
     returning = set(known) & set(later)
     hits = sum(bool(advice[actor] & later[actor]) for actor in returning)
-    assert hits > 2 * sum(bool(later[actor].intersection(most_popular(actor))) for actor in returning)
+    popular_hits = sum(bool(later[actor].intersection(most_popular(actor))) for actor in returning)
+    assert hits > 2 * popular_hits

@@ -34,8 +34,8 @@ def test_a_small_batch_is_checked_against_silver_without_shuffling_it(spark, sam
 
 
 def test_a_record_is_parsed_once_despite_later_filters(spark, sample_dir):
-    events = parse_events(bronze_events(spark, sample_dir)).dropna(subset=["event_id", "created_at"])
-    assert plan_of(events).count("from_json") == 1
+    events = parse_events(bronze_events(spark, sample_dir))
+    assert plan_of(events.dropna(subset=["event_id", "created_at"])).count("from_json") == 1
 
 
 def test_the_summary_scans_silver_once(spark, sample_dir):

@@ -35,7 +35,8 @@ def test_each_new_id_is_stored_once_and_records_without_one_are_quarantined(silv
     load = load_silver(silver, bronze, RUN_TIME)
     assert (load.appended, load.quarantined) == (1, 1)
     assert bag(load.preview(), "event_id", "actor_login", "copies") == {(3, "first", 2): 1}
-    assert lookup(silver.read(SILVER), "event_id", "actor_login") == {1: "alice", 2: "alice", 3: "first"}
+    logins = lookup(silver.read(SILVER), "event_id", "actor_login")
+    assert logins == {1: "alice", 2: "alice", 3: "first"}
     assert bag(silver.read(QUARANTINE), PAYLOAD) == {("not json",): 1}
 
     published = silver.begin().previous
@@ -56,7 +57,7 @@ def test_an_empty_load_still_creates_the_table(spark, store):
     assert [table.schema for table in store.tables()] == [SILVER.schema]
 
 
-def test_a_load_that_stops_leaves_nothing_and_its_retry_stores_each_id_once(spark, store, monkeypatch):
+def test_a_stopped_load_leaves_nothing_and_its_retry_stores_each_id_once(spark, store, monkeypatch):
     bronze = bronze_frame(spark, SECOND_BATCH)
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(Run, "publish", lambda run, **progress: 1 / 0)

@@ -44,7 +44,7 @@ def test_tables_and_progress_become_visible_together(spark, store):
 
 def test_a_write_that_fails_in_one_task_changes_nothing(spark, store):
     append(store, NUMBERS, spark.range(2))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
         append(store, NUMBERS, failing)
     assert ids(store.read(NUMBERS)) == [0, 1]
@@ -89,7 +89,7 @@ def test_a_half_renamed_run_is_passed_over(spark, store):
 def test_a_run_without_changes_is_not_published(spark, store):
     append(store, NUMBERS, spark.range(1))
     append(store, NUMBERS, spark.range(0))
-    assert store.begin().previous == 1
+    assert store.begin().previous == 1 and store.unused_folders() == []
 
 
 def test_days_can_be_read_and_replaced_one_by_one(spark, store):
@@ -97,7 +97,8 @@ def test_days_can_be_read_and_replaced_one_by_one(spark, store):
     append(store, SILVER, silver_frame(spark, rows))
     assert ids(store.begin().read(SILVER, days=["2024-01-01", None]), "event_id") == [1, 3]
 
-    append(store, SILVER, silver_frame(spark, [event(4, at="2024-01-02")]), replacing=["2024-01-02", None])
+    new_rows = silver_frame(spark, [event(4, at="2024-01-02")])
+    append(store, SILVER, new_rows, replacing=["2024-01-02", None])
     assert ids(store.read(SILVER), "event_id") == [1, 4]
 
 
@@ -114,7 +115,8 @@ def test_adopted_files_are_read_in_place_and_never_touched(spark, store, tmp_pat
 
 def test_a_new_column_is_null_in_older_rows(spark, store):
     append(store, NUMBERS, spark.range(1))
-    append(store, NUMBERS.with_columns(note=STRING), frame(spark, "id long, note string", [(1, "x")]))
+    wider = NUMBERS.with_columns(note=STRING)
+    append(store, wider, frame(spark, wider.schema, [(1, "x")]))
     assert bag(Store(spark, store.root).read(NUMBERS)) == bag([(0, None), (1, "x")])
 
 

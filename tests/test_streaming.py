@@ -1,29 +1,36 @@
-"""Streams fed in shuffled pieces, with a stop and a replayed batch, must end at the batch result."""
+"""Streams fed in shuffled pieces, with a stop and a replayed batch, end at the batch result."""
 
 from __future__ import annotations
 
 import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from forgelens.plans.arrivals import RUNNING_TOTALS
 from forgelens.queries.statements import statement
+from forgelens.queries.streams import stream_summary
 from forgelens.sources.datasets import read_table, stream_files
 from forgelens.sources.store import Store
 from forgelens.streaming import activity, gold
 from forgelens.streaming.silver import STREAMED_SILVER, silver_job
 from forgelens.tables import ARCHIVE_LINES, BRONZE, SILVER
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, bag, event, run_sql, utc, write_parquet
+from tests.support import assert_same_table, bag, event, lookup, run_sql, utc, write_parquet
 
 JOBS = {
     "stream_bronze_to_silver": (BRONZE, silver_job, STREAMED_SILVER),
     "stream_gold_counters": (SILVER, gold.counters_job, gold.LIVE_COUNTERS),
     "stream_leaderboards": (SILVER, gold.leaderboards_job, gold.LIVE_LEADERBOARDS),
     "stream_summary": (SILVER, gold.totals_job, RUNNING_TOTALS),
-    "stream_hourly_activity": (ARCHIVE_LINES, activity.hourly_activity_job, activity.HOURLY_ACTIVITY),
+    "stream_hourly_activity": (
+        ARCHIVE_LINES,
+        activity.hourly_activity_job,
+        activity.HOURLY_ACTIVITY,
+    ),
     "stream_repository_bursts": (SILVER, activity.bursts_job, activity.BURSTS),
     "stream_actor_sessions": (SILVER, activity.sessions_job, activity.SESSIONS),
 }
@@ -62,57 +69,60 @@ def feed_in_pieces(spark, name, folder, data_dir):
 
 @pytest.fixture(scope="module")
 def final_tables(spark, tmp_path_factory, awkward_dir):
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
     with ThreadPoolExecutor(4) as pool:
         yield {
-            name: pool.submit(feed_in_pieces, spark, name, tmp_path_factory.mktemp(name), awkward_dir)
-            for name in JOBS
+            name: pool.submit(feed_in_pieces, spark, name, folder, awkward_dir)
+            for name, folder in folders.items()
         }
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_order_batches_and_restarts_do_not_change_the_result(name, final_tables, awkward_dir):
     expected = run_sql(statement(name), awkward_dir)
-    assert_same_table(final_tables[name].result().select(*expected.column_names).toArrow(), expected)
+    final = final_tables[name].result().select(*expected.column_names)
+    assert_same_table(final.toArrow(), expected)
 
 
-def stream_batches(store, folder, make_job, batches):
+def after_each_batch(store, folder, make_job, table, batches):
     for number, rows in enumerate(batches):
         write_parquet(folder / "in" / f"{number}.parquet", SILVER.schema, rows)
         make_job(stream_files(store.spark, str(folder / "in"), SILVER), store).catch_up()
-        yield store
+        yield store.read(table).select(*table.columns)
 
 
-def test_late_events_bridge_sessions_of_any_length_and_other_days_are_not_rewritten(store, tmp_path):
-    def every_half_hour(day):
-        return [event(at=f"2024-01-{day:02d} {half // 2:02d}:{half % 2 * 30:02d}") for half in range(48)]
-
-    five_days = [row for day in range(1, 6) for row in every_half_hour(day)]
+def test_a_late_event_bridges_long_sessions_and_leaves_other_days_alone(store, tmp_path):
+    start = utc("2024-01-01")
+    five_days = [event(created_at=start + timedelta(minutes=30 * step)) for step in range(240)]
     batches = [
         [*five_days, event(at="2024-01-06 00:30"), event(at="2023-06-01")],
         [event(at="2024-01-06 00:00")],
     ]
-    first, second = (
-        (bag(state.read(activity.SESSIONS), *activity.SESSIONS.columns), state.read(activity.SESSIONS).inputFiles())
-        for state in stream_batches(store, tmp_path, activity.sessions_job, batches)
-    )
-    assert len(first[0]) == 3
-    assert second[0] == bag(
-        [
-            (10, utc("2023-06-01"), utc("2023-06-01"), 1),
-            (10, utc("2024-01-01"), utc("2024-01-06 00:30"), 242),
-        ]
+    job, table = activity.sessions_job, activity.SESSIONS
+    first, second = after_each_batch(store, tmp_path, job, table, batches)
+    assert first.count() == 3
+    assert bag(second) == bag(
+        [(10, utc("2023-06-01"), utc("2023-06-01"), 1), (10, start, utc("2024-01-06 00:30"), 242)]
     )
-    assert ["2023-06-01" in path for path in set(first[1]) & set(second[1])] == [True]
+    (kept,) = set(first.inputFiles()) & set(second.inputFiles())
+    assert "2023-06-01" in kept
 
 
 def test_a_name_that_was_off_the_board_returns_with_its_whole_count(store, tmp_path):
     batches = [[event(actor_login=login) for login in logins] for logins in ("aaabbc", "cc", "b")]
+    job = partial(gold.leaderboards_job, size=2)
     boards = [
-        bag(state.read(gold.LIVE_LEADERBOARDS).where("board = 'actors'"), "rank", "name", "event_count")
-        for state in stream_batches(store, tmp_path, lambda *given: gold.leaderboards_job(*given, 2), batches)
+        lookup(boards.where("board = 'actors'"), "rank", "name", "event_count")
+        for boards in after_each_batch(store, tmp_path, job, gold.LIVE_LEADERBOARDS, batches)
     ]
     assert boards == [
-        bag([(1, "a", 3), (2, "b", 2)]),
-        bag([(1, "a", 3), (2, "c", 3)]),
-        bag([(1, "a", 3), (2, "b", 3)]),
+        {1: ("a", 3), 2: ("b", 2)},
+        {1: ("a", 3), 2: ("c", 3)},
+        {1: ("a", 3), 2: ("b", 3)},
     ]
+
+
+def test_a_table_that_is_a_folder_of_files_can_be_streamed(spark, tmp_path):
+    for part in range(2):
+        write_parquet(tmp_path / f"{SILVER.name}.parquet/{part}.parquet", SILVER.schema, [event()])
+    assert stream_summary(spark, str(tmp_path)).first().total_events == 2
