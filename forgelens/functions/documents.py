@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 _FULL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ANY_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 
-# Spark's names for the types of a variant, as JSON kinds. All other types are numbers.
-_JSON_KINDS = {
-    "ARRAY": "array",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "STRING": "string",
-    "VOID": "null",
-}
+# Spark's names for the types of a scalar variant, as JSON kinds. All other types are numbers.
+_SCALAR_KINDS = {"BOOLEAN": "boolean", "STRING": "string", "VOID": "null"}
 
 
 def whole_number(text: Column | str) -> Column:
@@ -46,10 +40,17 @@ def iso_time(text: Column | str) -> Column:
 
 
 def json_kind(value: Column) -> Column:
-    """Which of JSON's six kinds a variant holds."""
-    kinds = F.create_map(*[F.lit(word) for entry in _JSON_KINDS.items() for word in entry])
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number"))
+    """Which of JSON's six kinds a variant holds.
+
+    Asking Spark for the type of an object or array would walk all of it; a shallow cast does not.
+    """
+    kinds = F.create_map(*[F.lit(word) for entry in _SCALAR_KINDS.items() for word in entry])
+    scalar = F.coalesce(F.try_element_at(kinds, F.schema_of_variant(value)), F.lit("number"))
+    return (
+        F.when(value.try_cast("struct<any_field: variant>").isNotNull(), "object")
+        .when(value.try_cast("array<variant>").isNotNull(), "array")
+        .otherwise(scalar)
+    )
 
 
 def json_string(value: Column) -> Column:

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import percent, total
 from forgelens.functions.times import day_of_week_index, day_of_week_name, hour_of_day, instant
-from forgelens.operators.joins import join_lookup, matching
 from forgelens.operators.ranking import by_count, top
-from forgelens.sources.scratch import stage
 
 BOARD_SIZE = 10
 TIME_CELL = ("hour_of_day", "day_of_week_index")
@@ -69,19 +67,19 @@ def add_to_rows(
 ) -> DataFrame:
     """Add ``new`` counts the way SQL's MERGE does: to every stored row with an equal key.
 
-    Null equals nothing, so stored null rows stay as they are and new nulls form one more row.
+    Null equals nothing, so stored null rows stay as they are and new nulls form one more row. Both
+    sides hold counts, not events, so the busiest key weighs no more in the join than any other.
     """
-    keys, labels = list(keys), _labels(new, keys)
-    gains = stage(new.withColumnRenamed("event_count", "added"))
+    labels = {name: f"new_{name}" for name in _labels(new, keys)}
+    gains = new.withColumnsRenamed({"event_count": "added", **labels})
     old_rows = stored.select(*keys, *labels, "event_count", "last_updated")
-    updated = join_lookup(old_rows, gains.without(*labels), keys, "left")
-    inserted = gains.frame.join(matching(stored.select(*keys), gains, keys), keys, "left_anti")
-    return (
-        updated.unionByName(inserted, allowMissingColumns=True)
-        .fillna(0, ["event_count", "added"])
-        .withColumns(
-            {"event_count": F.expr("event_count + added"), "last_updated": _restamped(run_time)}
-        )
+    merged = old_rows.join(gains, list(keys), "full").fillna(0, ["event_count", "added"])
+    return merged.select(
+        *keys,
+        *[F.coalesce(name, new_name).alias(name) for name, new_name in labels.items()],
+        F.expr("event_count + added AS event_count"),
+        "added",
+        _restamped(run_time).alias("last_updated"),
     )
 
 

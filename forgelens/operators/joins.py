@@ -69,15 +69,21 @@ def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
     return [row.key for row in heaviest.collect()]
 
 
+def measured_side(table: Staged, *columns: str) -> DataFrame:
+    """Some columns of a table as one side of a join: broadcast if they fit, else shuffled."""
+    side = table.frame.select(*columns)
+    return F.broadcast(side) if fits_broadcast(table, *columns) else side
+
+
 def matching(stored: DataFrame, batch: Staged, on: Sequence[str]) -> DataFrame:
     """The distinct rows of ``stored`` whose key occurs in ``batch``.
 
     The usual batch is small, and then the stored table is scanned but never shuffled.
     """
     on = list(on)
-    keys = batch.frame.select(*on)
+    keys = measured_side(batch, *on)
     if fits_broadcast(batch, *on):
-        return stored.join(F.broadcast(keys), on, "left_semi").distinct()
+        return stored.join(keys, on, "left_semi").distinct()
     return stored.distinct().join(keys.distinct(), on, "left_semi")
 
 

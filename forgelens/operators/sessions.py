@@ -7,7 +7,7 @@ and day however many events that account has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import MICROS_PER_SECOND, MINUTE, period_number
@@ -15,25 +15,30 @@ from forgelens.functions.times import MICROS_PER_SECOND, MINUTE, period_number
 MAX_PAUSE = 30 * MINUTE
 
 
-def _extent(spans: DataFrame, *keys: str) -> DataFrame:
-    return spans.groupBy(*keys).agg(
+def _extent() -> list[Column]:
+    return [
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("event_count").alias("event_count"),
-    )
+    ]
+
 
+def _in_slots(events: DataFrame, max_pause: int) -> DataFrame:
+    timed = events.dropna(subset=["actor_id", "created_at"])
+    return timed.withColumn("slot", period_number("created_at", max_pause))
 
-def slot_spans(events: DataFrame, *details: str, max_pause: int = MAX_PAUSE) -> DataFrame:
-    """The first time, last time and number of events per account, slot and ``details``."""
-    moments = events.dropna(subset=["actor_id", "created_at"]).select(
-        "actor_id",
-        *details,
-        period_number("created_at", max_pause).alias("slot"),
-        F.col("created_at").alias("started_at"),
-        F.col("created_at").alias("ended_at"),
-        F.lit(1).alias("event_count"),
+
+def slot_spans(events: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
+    """The first time, last time and number of events per account and slot."""
+    return (
+        _in_slots(events, max_pause)
+        .groupBy("actor_id", "slot")
+        .agg(
+            F.min("created_at").alias("started_at"),
+            F.max("created_at").alias("ended_at"),
+            F.count(F.lit(1)).alias("event_count"),
+        )
     )
-    return _extent(moments, "actor_id", "slot", *details)
 
 
 def number_sessions(spans: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
@@ -49,17 +54,22 @@ def number_sessions(spans: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
 
 def merge_spans(spans: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """Join an account's spans, or earlier sessions, wherever the pause between them is short."""
-    return _extent(number_sessions(spans, max_pause), "actor_id", "session_no").drop("session_no")
+    numbered = number_sessions(spans, max_pause)
+    return numbered.groupBy("actor_id", "session_no").agg(*_extent()).drop("session_no")
 
 
 def sessions(events: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
-    """One row per session, with its extent, its events and its distinct repositories."""
-    per_repo = slot_spans(events, "repo_id", max_pause=max_pause)
-    numbers = number_sessions(_extent(per_repo, "actor_id", "slot"), max_pause)
-    numbered = per_repo.join(numbers.select("actor_id", "slot", "session_no"), ["actor_id", "slot"])
-    return numbered.groupBy("actor_id", "session_no").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("event_count").alias("event_count"),
-        F.count_distinct("repo_id").alias("repositories"),
+    """One row per session, with its extent, its events and its distinct repositories.
+
+    Repositories meet their session by slot, so those of a long session are counted by many tasks.
+    """
+    slot = ["actor_id", "slot"]
+    spans = number_sessions(slot_spans(events, max_pause), max_pause)
+    visits = _in_slots(events, max_pause).groupBy(*slot, "repo_id").agg(
+        F.count(F.lit(1)).alias("event_count")
+    )
+    return (
+        visits.join(spans.drop("event_count"), slot)
+        .groupBy("actor_id", "session_no")
+        .agg(*_extent(), F.count_distinct("repo_id").alias("repositories"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.events import BOT_MARKER, has_bot_login, has_org
 from forgelens.functions.numbers import total_if
 from forgelens.functions.times import from_micros, instant, utc_date
-from forgelens.operators.joins import matching
+from forgelens.operators.joins import measured_side
 from forgelens.operators.summary import TOTALS, event_tallies
 from forgelens.sources.literals import constant_frame
 from forgelens.sources.scratch import stage, temporary_staging
@@ -76,6 +76,11 @@ def update_daily_counts(store: Store, silver: DataFrame) -> None:
     run.publish(daily_counts_runs=run_no)
 
 
+def keeps_totals(run: Run) -> bool:
+    """Whether a store has headline totals to add to."""
+    return "totals" in run.progress
+
+
 def totals_from_new_loads(run: Run, silver: DataFrame, bot_marker: str = BOT_MARKER) -> DataFrame:
     """Bring the headline totals up to date from the rows loaded since the last such run."""
     return add_to_totals(run, _loaded_after(silver, run.progress.get("totals_cursor")), bot_marker)
@@ -97,7 +102,8 @@ def add_to_totals(run: Run, events: DataFrame, bot_marker: str = BOT_MARKER) ->
 
     key = ["is_actor", "id"]
     known = (
-        matching(run.read(COUNTED_IDS), batch, key)
+        run.read(COUNTED_IDS)
+        .join(measured_side(batch, *key), key, "left_semi")
         .groupBy(*key)
         .agg(F.bool_or("bot").alias("was_bot"), F.bool_or("org").alias("was_org"))
     )
@@ -126,7 +132,9 @@ def add_to_totals(run: Run, events: DataFrame, bot_marker: str = BOT_MARKER) ->
     run.progress["totals"] = {name: before.get(name, 0) + gains[name] for name in TOTALS}
     if batch.rows:
         run.progress["totals_cursor"] = batch.metrics["last_load"]
-    return run.replace(RUNNING_TOTALS, constant_frame(run.spark, [run.progress["totals"]])).frame
+    totals = constant_frame(run.spark, [run.progress["totals"]]).to(RUNNING_TOTALS.schema)
+    run.replace(RUNNING_TOTALS, totals)
+    return totals
 
 
 def _per_id(events: DataFrame, tallies: dict[str, Column], bot_marker: str) -> DataFrame:

@@ -61,7 +61,7 @@ def load_silver(
     bronze: DataFrame,
     run_time: datetime,
     keep_copies: bool = False,
-    **progress: int,
+    **progress: int | None,
 ) -> SilverLoad:
     """Parse bronze records and append those whose event id silver does not hold yet.
 
@@ -73,24 +73,8 @@ def load_silver(
     """
     run = silver.begin()
     run.create(SILVER)
-    parsed = parse_events(bronze)
-    batch = stage(
-        parsed.select(*EVENT_COLUMNS) if keep_copies else _events_and_rejects(parsed),
-        **id_range(),
-        without_id=F.count_if(F.col("event_id").isNull()),
-    )
-
-    def append_events() -> int:
-        new = unseen(batch, within_id_range(run.read(SILVER), batch), ["event_id"])
-        if not keep_copies:
-            new = new.where(F.col("event_id").isNotNull()).select(*EVENT_COLUMNS, "copies")
-        if new.isEmpty():
-            return 0
-        return run.append(SILVER, new.withColumn("loaded_at", _load_stamp(run, run_time))).rows
-
-    appended, quarantined = concurrently(
-        silver.spark, append_events, lambda: 0 if keep_copies else _quarantine(run, batch)
-    )
+    take = _take_every_copy if keep_copies else _take_first_copies
+    appended, quarantined = take(run, parse_events(bronze), run_time)
     run.publish(**progress)
     load = SilverLoad(appended, quarantined, silver.read(WITH_COPIES, since=run.previous))
     log.info("appended %d rows to silver and quarantined %d records", appended, quarantined)
@@ -100,6 +84,50 @@ def load_silver(
     return load
 
 
+def load_new_deliveries(silver: Store, bronze: DataFrame, run_time: datetime) -> SilverLoad:
+    """Like :func:`load_silver`, but parse only what a growing bronze table has gained.
+
+    For a connector whose records appear in the order of ``emitted_at``. The last instant that the
+    load before saw is read again, as it may have been incomplete; stored ids are not stored twice.
+    """
+    cursor = silver.begin().progress.get("last_delivery")
+    if cursor is not None:
+        bronze = bronze.where(F.col("emitted_at") >= instant(from_micros(cursor)))
+    latest = bronze.agg(F.unix_micros(F.max("emitted_at"))).first()[0]
+    return load_silver(silver, bronze, run_time, last_delivery=cursor if latest is None else latest)
+
+
+def _take_every_copy(run: Run, parsed: DataFrame, run_time: datetime) -> tuple[int, int]:
+    events = parsed.select(*EVENT_COLUMNS)
+    if run.has_files(SILVER):
+        events = _not_stored(run, stage(events, **id_range()))
+    return _append_events(run, events, run_time), 0
+
+
+def _take_first_copies(run: Run, parsed: DataFrame, run_time: datetime) -> tuple[int, int]:
+    has_id = F.col("event_id").isNotNull()
+    batch = stage(_events_and_rejects(parsed), **id_range(), without_id=F.count_if(~has_id))
+
+    def append() -> int:
+        events = _not_stored(run, batch).where(has_id).select(*EVENT_COLUMNS, "copies")
+        return _append_events(run, events, run_time)
+
+    appended, quarantined = concurrently(run.spark, append, lambda: _quarantine(run, batch))
+    return appended, quarantined
+
+
+def _not_stored(run: Run, batch: Staged) -> DataFrame:
+    if not run.has_files(SILVER):
+        return batch.frame
+    return unseen(batch, within_id_range(run.read(SILVER), batch), ["event_id"])
+
+
+def _append_events(run: Run, events: DataFrame, run_time: datetime) -> int:
+    if events.isEmpty():
+        return 0
+    return run.append(SILVER, events.withColumn("loaded_at", _load_stamp(run, run_time))).rows
+
+
 def _load_stamp(run: Run, run_time: datetime) -> Column:
     """The run time, moved past the last load's if need be: jobs follow silver by this stamp."""
     stamp = max(to_micros(run_time), run.progress.get("last_load", -1) + 1)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import total_if
 from forgelens.functions.times import time_cell_label
 from forgelens.operators.counters import with_day_name
-from forgelens.operators.ranking import by_count, rank_all
+from forgelens.operators.ranking import by_count
 from forgelens.operators.summary import labels_of
 from forgelens.tables import (
     EVENT_DISTRIBUTION,
@@ -49,9 +50,8 @@ def shares(summary: DataFrame, labels: list[str]) -> DataFrame:
 
 def event_types(distribution: DataFrame) -> DataFrame:
     """The count and share of each event type, numbered in display order."""
-    return rank_all(distribution, by_count("event_type")).select(
-        F.col("rank").cast("int").alias("position"), "event_type", "event_count", "percentage"
-    )
+    position = F.row_number().over(Window.orderBy(*by_count("event_type"))).alias("position")
+    return distribution.select(position, "event_type", "event_count", "percentage")
 
 
 def activity_heatmap(time_counts: DataFrame) -> DataFrame:
@@ -60,10 +60,7 @@ def activity_heatmap(time_counts: DataFrame) -> DataFrame:
         F.col("id").cast("int").alias("day_of_week_index")
     )
     cells = with_day_name(time_counts.unionByName(weekdays, allowMissingColumns=True))
-    hours = [
-        total_if(F.col("hour_of_day") == hour, "event_count").alias(f"h{hour:02d}")
-        for hour in range(24)
-    ]
+    hours = [F.expr(f"sum(if(hour_of_day = {h}, event_count, 0)) AS h{h:02d}") for h in range(24)]
     return cells.groupBy("day_of_week_index", "day_of_week_name").agg(*hours)
 
 
@@ -91,7 +88,7 @@ def gold_overview(read: Callable[[Table], DataFrame]) -> DataFrame:
         ("top_repos", TOP_REPOS, F.col("repo_name"), F.col("percentage_of_total")),
         ("temporal_patterns", TIME_COUNTS, cell, F.lit(None).cast("double")),
     ]
-    first, *others = [
+    tables = [
         read(table).select(
             F.lit(name).alias("gold_table"),
             item.alias("item"),
@@ -100,6 +97,4 @@ def gold_overview(read: Callable[[Table], DataFrame]) -> DataFrame:
         )
         for name, table, item, share in parts
     ]
-    for part in others:
-        first = first.unionByName(part)
-    return first
+    return reduce(DataFrame.unionByName, tables)

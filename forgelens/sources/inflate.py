@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import zlib
 from collections.abc import Iterator
 
@@ -9,6 +10,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
 
+# zlib copies the input that it leaves over, so it is given little at a time.
+_READ_BYTES = 256 << 10
 _GZIP_ONLY = 16 + zlib.MAX_WBITS
 _BLOCKS = pa.schema(
     [
@@ -23,15 +26,17 @@ _BLOCKS = pa.schema(
 
 def _inflate(body: bytes) -> Iterator[bytes]:
     """The contents of all gzip members in a body, a bounded piece at a time."""
-    while body:
+    source = io.BytesIO(body)
+    packed = source.read(_READ_BYTES)
+    while packed:
         member = zlib.decompressobj(_GZIP_ONLY)
         while not member.eof:
-            piece = member.decompress(body, BLOCK_BYTES)
-            body = member.unconsumed_tail
-            if not (piece or body or member.eof):
+            piece = member.decompress(packed, BLOCK_BYTES)
+            left_over = member.unused_data if member.eof else member.unconsumed_tail
+            packed = left_over or source.read(_READ_BYTES)
+            if not (piece or packed or member.eof):
                 raise EOFError
             yield piece
-        body = member.unused_data
 
 
 def _problem(body: bytes | None) -> str | None:

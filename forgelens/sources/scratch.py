@@ -23,6 +23,9 @@ from forgelens.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads a folder before its write has returned, so it needs no _SUCCESS file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _WORD = 8
 _staged_in_block: ContextVar[list[Staged] | None] = ContextVar("staged", default=None)
 
@@ -82,7 +85,7 @@ def write_observed(
     observation = Observation()
     aggregates = [value.alias(name) for name, value in metrics.items()]
     observed = rows.observe(observation, F.expr("count(1) AS rows"), *aggregates)
-    observed.write.parquet(path, partitionBy=partition_by)
+    observed.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
     return observation.get
 
 

@@ -139,6 +139,10 @@ class Run:
             frames.append(reader.parquet(*own).select(*schema.fieldNames()))
         return reduce(DataFrame.unionByName, frames) if frames else empty_frame(self.spark, schema)
 
+    def has_files(self, table: Table) -> bool:
+        """Whether there is anything to read of a table; if not, it has no rows."""
+        return bool(self._stored(table)[1])
+
     def create(self, table: Table) -> None:
         """Add an empty table with its declared columns unless it exists."""
         if table.name not in self._tables:

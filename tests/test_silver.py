@@ -8,11 +8,22 @@ from forgelens.plans.silver import (
     WITH_ACTION,
     add_action,
     compact_silver,
+    load_new_deliveries,
     load_silver,
 )
 from forgelens.sources.store import Run, Store
-from forgelens.tables import PAYLOAD, SILVER
-from tests.support import RUN_TIME, bag, bronze_frame, document, event, lookup, silver_frame, utc
+from forgelens.tables import BRONZE, PAYLOAD, SILVER
+from tests.support import (
+    RUN_TIME,
+    bag,
+    bronze_frame,
+    document,
+    event,
+    frame,
+    lookup,
+    silver_frame,
+    utc,
+)
 
 FIRST_BATCH = [document(event(1)), document(event(2)), None]
 SECOND_BATCH = [
@@ -67,6 +78,18 @@ def test_a_stopped_load_leaves_nothing_and_its_retry_stores_each_id_once(spark,
     assert store.read(SILVER).count() == 2
 
 
+def test_a_growing_bronze_table_is_parsed_from_its_last_delivery_on(spark, store):
+    def load(*deliveries):
+        records = [(n, utc(time), document(event(n))) for n, time in deliveries]
+        return load_new_deliveries(store, frame(spark, BRONZE.schema, records), RUN_TIME).appended
+
+    seen = [(1, "2024-03-01"), (2, "2024-03-02")]
+    assert [load(*seen), load(), load(*seen)] == [2, 0, 0]
+    behind_the_cursor, at_the_cursor = (3, "2024-03-01"), (4, "2024-03-02")
+    load(*seen, behind_the_cursor, at_the_cursor, (5, "2024-03-03"))
+    assert bag(store.read(SILVER), "event_id") == bag([(1,), (2,), (4,), (5,)])
+
+
 def test_load_stamps_rise_even_if_the_clock_does_not(spark, store):
     for event_id in (1, 2):
         load_silver(store, bronze_frame(spark, [document(event(event_id))]), RUN_TIME)
