@@ -11,15 +11,17 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from forgelens.plans import cycle
+from forgelens.plans.arrivals import update_daily_counts
+from forgelens.plans.bronze import load_staged_csv, unpack_downloads
 from forgelens.plans.gold import GoldOptions
 from forgelens.plans.reporting import REPORTS, refresh_reports
-from forgelens.plans.silver import compact_silver
+from forgelens.plans.silver import add_action, compact_silver
 from forgelens.queries.catalog import QUERIES
 from forgelens.session import build_session
 from forgelens.sources.datasets import stream_files
 from forgelens.sources.store import Store
 from forgelens.streaming import activity, gold
-from forgelens.tables import SILVER
+from forgelens.tables import BRONZE, DOWNLOADS, SILVER
 
 STREAMS = {
     "bursts": activity.bursts_job,
@@ -29,27 +31,56 @@ STREAMS = {
     "totals": gold.totals_job,
 }
 
-# A warehouse that is refreshed every hour should not read all of silver each time.
-_OPTIONS = GoldOptions(incremental_summary=True)
+
+def _gold_options(args: argparse.Namespace) -> GoldOptions:
+    """A warehouse that is refreshed every hour should not read all of silver each time."""
+    return GoldOptions(incremental_summary=True, count_late_events=args.count_late_events)
 
 
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land waiting archives and carry them through silver and gold to the dashboard."""
     warehouse = cycle.Warehouse(spark, args.warehouse)
     cycle.run_cycle(
-        warehouse, args.landing, args.run_time, _OPTIONS, args.keep_copies, args.rebuild
+        warehouse, args.landing, args.run_time, _gold_options(args), args.keep_copies, args.rebuild
     )
 
 
+def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a connector's staged CSV files and carry them through to the dashboard."""
+    warehouse = cycle.Warehouse(spark, args.warehouse)
+    load_staged_csv(warehouse.bronze, args.staged)
+    cycle.load_new_records(warehouse, args.run_time, args.keep_copies)
+    cycle.update_gold(warehouse, args.run_time, _gold_options(args), args.rebuild)
+    cycle.deliver_dashboard(warehouse)
+
+
+def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Unpack a Parquet table of gzip downloads into lines, and list the unsound downloads."""
+    downloads = spark.read.schema(DOWNLOADS.schema).parquet(args.downloads)
+    unpack_downloads(Store(spark, args.store), downloads)
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recount gold from all of silver, which recovers late events."""
     warehouse = cycle.Warehouse(spark, args.warehouse)
     if args.compact:
         compact_silver(warehouse.silver)
-    cycle.update_gold(warehouse, args.run_time, _OPTIONS, rebuild=True)
+    cycle.update_gold(warehouse, args.run_time, _gold_options(args), rebuild=True)
     cycle.deliver_dashboard(warehouse)
 
 
+def _add_action(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Widen silver with each event's action, such as "opened", filled in from bronze."""
+    warehouse = cycle.Warehouse(spark, args.warehouse)
+    add_action(warehouse.silver, warehouse.bronze.read(BRONZE))
+
+
+def _daily_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add newly loaded events to the stored report of counts per date and event type."""
+    warehouse = cycle.Warehouse(spark, args.warehouse)
+    update_daily_counts(warehouse.reports, warehouse.silver.read(SILVER))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute reports on a warehouse and store them in it."""
     refresh_reports(cycle.Warehouse(spark, args.warehouse), args.names)
@@ -88,23 +119,36 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable[..., None], *folders: str) -> argparse.ArgumentParser:
-        text = inspect.getdoc(action)
-        sub = commands.add_parser(action.__name__.lstrip("_"), help=text, description=text)
+        name, text = action.__name__.strip("_").replace("_", "-"), inspect.getdoc(action)
+        sub = commands.add_parser(name, help=text, description=text)
         sub.set_defaults(action=action)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return sub
 
-    run_time = {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc)}
-
-    sub = command(_cycle, "warehouse", "landing")
-    sub.add_argument("--run-time", **run_time, help="the stamp on new rows; by default now")
-    sub.add_argument("--keep-copies", action="store_true", help="append repeats of a new event too")
-    sub.add_argument("--rebuild", action="store_true", help="recount gold, as a backfill needs")
-
-    sub = command(_rebuild, "warehouse")
-    sub.add_argument("--run-time", **run_time, help="the stamp on new rows; by default now")
-    sub.add_argument("--compact", action="store_true", help="first keep one row per event id")
+    def switch(sub: argparse.ArgumentParser, name: str, text: str) -> None:
+        sub.add_argument(f"--{name}", action="store_true", help=text)
+
+    loads = [command(_cycle, "warehouse", "landing"), command(_load_csv, "warehouse", "staged")]
+    for sub in loads:
+        switch(sub, "keep-copies", "append repeats of a new event too")
+        switch(sub, "rebuild", "recount gold, as a backfill needs")
+
+    rebuild = command(_rebuild, "warehouse")
+    switch(rebuild, "compact", "first keep one row per event id")
+
+    for sub in (*loads, rebuild):
+        switch(sub, "count-late-events", "let gold's cursors follow load time, not event time")
+        sub.add_argument(
+            "--run-time",
+            type=datetime.fromisoformat,
+            default=datetime.now(timezone.utc),
+            help="the stamp on new rows; by default now",
+        )
+
+    command(_unpack, "downloads", "store")
+    command(_add_action, "warehouse")
+    command(_daily_counts, "warehouse")
 
     sub = command(_report, "warehouse")
     sub.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))

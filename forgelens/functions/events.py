@@ -23,6 +23,11 @@ def has_type(event_type: str) -> Column:
     return F.col("event_type").eqNullSafe(event_type)
 
 
+def changes_code() -> Column:
+    """The event is a push or concerns a pull request."""
+    return F.col("event_type").isin(PUSH, PULL_REQUEST)
+
+
 def has_bot_login(marker: str = BOT_MARKER) -> Column:
     """The login contains the marker, so ``x-robot`` matches and ``ShipBot`` does not."""
     return F.coalesce(F.col("actor_login").contains(marker), F.lit(False))

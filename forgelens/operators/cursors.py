@@ -1,7 +1,8 @@
-"""Event-time cursors: how far each gold counter has read silver.
+"""Cursors: how far each gold counter has read silver.
 
-A counter takes the events strictly after its cursor. That makes a refresh cheap, but an event that
-arrives with a time at or before the cursor is passed over until gold is rebuilt.
+A counter takes the events strictly after its cursor, which makes a refresh cheap. A cursor on event
+time passes over an event that arrives with a time at or before it, until gold is rebuilt. A cursor
+on load time misses nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from forgelens.tables import DAY_COLUMN
 
 Cursors = Mapping[str, datetime | None]
 
+# The columns of silver that a cursor can follow.
+EVENT_TIME = "created_at"
+LOAD_TIME = "loaded_at"
+
 _CURSOR = "last_processed_timestamp"
 
 
@@ -28,25 +33,35 @@ def cursor_times(cursors: DataFrame, names: Sequence[str]) -> dict[str, datetime
     return {name: from_micros(stored[name]) if name in stored else EPOCH for name in names}
 
 
-def events_after(events: DataFrame, cursor: datetime | None = EPOCH) -> DataFrame:
-    """The events strictly after a cursor. A null cursor or a null time selects nothing."""
-    later = F.col("created_at") > instant(cursor)
-    if cursor is not None and DAY_COLUMN in events.columns:
+def _after(events: DataFrame, cursor: datetime | None, clock: str) -> DataFrame:
+    later = F.col(clock) > instant(cursor)
+    if clock == EVENT_TIME and cursor is not None and DAY_COLUMN in events.columns:
         later &= F.col(DAY_COLUMN) >= utc_date(instant(cursor))
     return events.where(later)
 
 
-def latest_event_time(events: DataFrame, cursors: Cursors) -> datetime | None:
-    """The greatest event time. Older partitions are read only if nothing is past the cursors."""
+def events_after(
+    events: DataFrame, cursor: datetime | None = EPOCH, clock: str = EVENT_TIME
+) -> DataFrame:
+    """The events strictly after a cursor. A null cursor or a null event time selects nothing.
+
+    From the start, both clocks select the same events: those that happened after the epoch.
+    """
+    later = _after(events, cursor, clock)
+    return later if clock == EVENT_TIME else _after(later, EPOCH, EVENT_TIME)
+
+
+def latest_time(events: DataFrame, cursors: Cursors, clock: str = EVENT_TIME) -> datetime | None:
+    """The greatest time on a clock. Older files are read only if nothing is past the cursors."""
 
     def latest(rows: DataFrame) -> datetime | None:
-        return from_micros(rows.agg(F.unix_micros(F.max("created_at"))).first()[0])
+        return from_micros(rows.agg(F.unix_micros(F.max(clock))).first()[0])
 
     known = [cursor for cursor in cursors.values() if cursor is not None]
     if not known:
         return latest(events)
     just_before = from_micros(to_micros(max(known)) - 1)
-    return latest(events_after(events, just_before)) or latest(events)
+    return latest(_after(events, just_before, clock)) or latest(events)
 
 
 def advanced(cursors: Cursors, latest: datetime | None, rewind: bool = False) -> Cursors:

@@ -13,6 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelens.plans.arrivals import keeps_totals
 from forgelens.plans.bronze import land_archives
 from forgelens.plans.gold import GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
 from forgelens.plans.silver import SilverLoad, load_silver
@@ -74,7 +75,7 @@ def run_cycle(
 ) -> Cycle:
     """Land waiting archives, load them into silver, update gold and deliver the dashboard.
 
-    After a backfill of old hours pass ``rebuild``, or the cursors will pass over those events.
+    Cursors on event time pass over a backfill of old hours, so pass ``rebuild`` after one.
     """
     landed = land_archives(warehouse.bronze, landing, warehouse.staging, run_time)
     load = load_new_records(warehouse, run_time, keep_copies)
@@ -100,12 +101,18 @@ def update_gold(
     options: GoldOptions = GoldOptions(),
     rebuild: bool = False,
 ) -> GoldRefresh | None:
-    """Refresh gold if silver has changed since the last time, or ``rebuild`` it regardless."""
-    silver = warehouse.silver.begin()
-    if not rebuild and warehouse.gold.begin().progress.get("silver_run") == silver.previous:
+    """Refresh gold if silver has changed since the last time, or ``rebuild`` it regardless.
+
+    With an incremental summary nothing needs the older files of silver, so they are not even listed.
+    """
+    silver, gold = warehouse.silver.begin(), warehouse.gold.begin()
+    done = gold.progress.get("silver_run")
+    if not rebuild and done == silver.previous:
         return None
+    only_new = options.incremental_summary and keeps_totals(gold) and not rebuild
+    rows = silver.read(SILVER, since=(done or 0) if only_new else 0)
     job = rebuild_gold if rebuild else refresh_gold
-    return job(warehouse.gold, silver.read(SILVER), run_time, options, silver_run=silver.previous)
+    return job(warehouse.gold, rows, run_time, options, silver_run=silver.previous)
 
 
 def backfill(

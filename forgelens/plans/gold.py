@@ -49,14 +49,21 @@ class GoldOptions:
     keep_all_counts: keep the count of every login and repository name. Otherwise only those on
         the leaderboard are kept and all others restart from zero: little state, but wrong counts.
     incremental_summary: update the summary from newly loaded rows instead of reading all silver.
+    count_late_events: let the cursors follow load time, so that the counters always equal a
+        recount. Otherwise they follow event time and pass over whatever arrives behind them.
     """
 
     one_row_per_key: bool = True
     keep_all_counts: bool = True
     incremental_summary: bool = False
+    count_late_events: bool = False
     board_size: int = counters.BOARD_SIZE
     bot_marker: str = BOT_MARKER
 
+    @property
+    def clock(self) -> str:
+        return cursors.LOAD_TIME if self.count_late_events else cursors.EVENT_TIME
+
 
 @dataclass(frozen=True)
 class Counter:
@@ -92,7 +99,7 @@ class GoldRefresh:
     added: dict[str, int]
     totals: dict[str, int]
     cursors: cursors.Cursors
-    latest_event: datetime | None
+    latest: datetime | None
 
 
 def refresh_gold(
@@ -136,14 +143,15 @@ def refresh_summary(
 
 
 def reset_cursors(gold: Store, silver: DataFrame, run_time: datetime) -> cursors.Cursors:
-    """Set all four cursors to silver's latest event time without counting; return the old ones.
+    """Set all four cursors to silver's latest time without counting; return the old ones.
 
     Missing cursors are added and rows with other names are left alone.
     """
     run = gold.begin()
     table = run.read(CURSORS)
     before = cursors.cursor_times(table, COUNTER_NAMES)
-    after = cursors.advanced(before, cursors.latest_event_time(silver, before), rewind=True)
+    latest = cursors.latest_time(silver, before, _clock_of(run))
+    after = cursors.advanced(before, latest, rewind=True)
     run.replace(CURSORS, cursors.with_cursors(table, after, run_time))
     run.publish()
     return before
@@ -158,16 +166,18 @@ def _refresh(
     only: Sequence[Counter] | None,
     progress: dict[str, int],
 ) -> GoldRefresh:
+    if run.has_files(CURSORS) and _clock_of(run) != options.clock:
+        raise ValueError(f"the cursors follow {_clock_of(run)}; rebuild gold to change that")
     chosen = COUNTERS if only is None else only
     cursor_table = run.read(CURSORS)
     before = cursors.cursor_times(cursor_table, [counter.name for counter in chosen])
 
     def update(counter: Counter) -> Written:
-        new_events = cursors.events_after(silver, before[counter.name])
+        new_events = cursors.events_after(silver, before[counter.name], options.clock)
         return _update_counter(run, counter, new_events, run_time, options)
 
     def move_cursors() -> datetime | None:
-        latest = cursors.latest_event_time(silver, before)
+        latest = cursors.latest_time(silver, before, options.clock)
         moved = cursors.advanced(before, latest)
         run.replace(CURSORS, cursors.with_cursors(cursor_table, moved, run_time))
         return latest
@@ -177,17 +187,22 @@ def _refresh(
     if only is None:
         steps.append(partial(_replace_summary, run, silver, run_time, options))
     latest, *written = concurrently(run.spark, *steps)
-    run.publish(**progress)
+    run.publish(clock=options.clock, **progress)
     refresh = GoldRefresh(
         added={name: counts.metrics["added"] for name, counts in zip(before, written)},
         totals={name: counts.metrics["total"] for name, counts in zip(before, written)},
         cursors=cursors.advanced(before, latest),
-        latest_event=latest,
+        latest=latest,
     )
-    log.info("added %s events to gold; the latest is of %s", refresh.added, latest)
+    log.info("added %s events to gold, which has read up to %s", refresh.added, latest)
     return refresh
 
 
+def _clock_of(run: Run) -> str:
+    """What the stored cursors follow. Adopted ones follow event time."""
+    return run.progress.get("clock", cursors.EVENT_TIME)
+
+
 def _update_counter(
     run: Run, counter: Counter, new_events: DataFrame, run_time: datetime, options: GoldOptions
 ) -> Written:

@@ -36,11 +36,13 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
     "contributor_activity": (contributors.contributor_profiles, (SILVER,)),
     "contributor_retention": (contributors.weekly_retention, (SILVER,)),
     "contributor_sessions": (sessions, (SILVER,)),
+    "contributor_streaks": (contributors.longest_streaks, (SILVER,)),
     "daily_summary": (timeline.daily_metrics, (SILVER,)),
     "daily_top_repositories": (repositories.daily_leaderboards, (SILVER,)),
     "event_id_conflicts": (quality.conflicting_copies, (SILVER,)),
     "fork_lineage": (payloads.fork_trees, (BRONZE,)),
     "hourly_volume_anomalies": (timeline.volume_anomalies, (SILVER,)),
+    "issue_resolution_times": (payloads.resolution_times, (BRONZE,)),
     "late_event_audit": (quality.late_events, (SILVER,)),
     "load_reconciliation": (quality.reconcile_deliveries, (BRONZE, SILVER)),
     "organization_activity": (contributors.organization_profiles, (SILVER,)),
@@ -49,6 +51,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
     "repo_full_ranking": (repositories.full_ranking, (SILVER,)),
     "repo_name_history": (repositories.name_history, (SILVER,)),
     "repository_activity": (repositories.repository_profiles, (SILVER,)),
+    "repository_bus_factor": (repositories.bus_factors, (SILVER,)),
     "repository_influence": (network.influence, (SILVER,)),
     "repository_overlap": (network.shared_audiences, (SILVER,)),
     "reused_names": (quality.shared_names, (SILVER,)),
@@ -57,6 +60,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
     "top_contributors_per_repository": (repositories.leading_contributors, (SILVER,)),
     "top_people_by_id": (contributors.top_people, (SILVER,)),
     "trending_repositories": (repositories.weekly_trending, (SILVER,)),
+    "weekly_contributor_growth": (contributors.weekly_growth, (SILVER,)),
 }
 
 

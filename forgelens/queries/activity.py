@@ -45,6 +45,16 @@ def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return contributors.weekly_retention(silver_events(spark, data_dir))
 
 
+def weekly_contributor_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's contributors as new, retained or returning, and how many lapsed."""
+    return contributors.weekly_growth(silver_events(spark, data_dir))
+
+
+def contributor_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's longest run of consecutive active days."""
+    return contributors.longest_streaks(silver_events(spark, data_dir))
+
+
 def contributor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's working sessions, which end at a pause of over 30 minutes."""
     return sessions(silver_events(spark, data_dir))
@@ -65,6 +75,11 @@ def top_contributors_per_repository(spark: SparkSession, data_dir: str) -> DataF
     return repositories.leading_contributors(silver_events(spark, data_dir))
 
 
+def repository_bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how few people half of each repository's pushes and pull requests rest."""
+    return repositories.bus_factors(silver_events(spark, data_dir))
+
+
 def trending_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten repositories with the largest gain in stargazers."""
     return repositories.weekly_trending(silver_events(spark, data_dir))
@@ -107,6 +122,11 @@ def pull_request_merge_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.merge_times(bronze_events(spark, data_dir))
 
 
+def issue_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time from the opening of each issue to its closing."""
+    return payloads.resolution_times(bronze_events(spark, data_dir))
+
+
 def push_commit_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pushes, commits and commit authors per repository."""
     return payloads.commit_volume(bronze_events(spark, data_dir))

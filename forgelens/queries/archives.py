@@ -45,6 +45,11 @@ def archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(UNPACKED_LINES)
 
 
+def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archive's failed or damaged downloads, to tell which hours to fetch again."""
+    return archives.audit_downloads(read_table(spark, data_dir, DOWNLOADS))
+
+
 def staged_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after every record has been staged as CSV and loaded from there, unchanged."""
     folder = scratch_folder(spark, "staging")

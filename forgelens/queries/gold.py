@@ -80,7 +80,18 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four counters after one refresh of every gold table, with the time the cursors reach."""
     store = adopt_gold(new_store(spark, "gold"), data_dir)
     refresh = gold.refresh_gold(store, silver_events(spark, data_dir), RUN_TIME, MERGE_ROWS)
-    return gold_overview(store.begin().read).withColumn("new_cursor", instant(refresh.latest_event))
+    return gold_overview(store.begin().read).withColumn("new_cursor", instant(refresh.latest))
+
+
+def gold_refresh_by_arrival(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = REPLAY_CUTOFFS
+) -> DataFrame:
+    """Replay gold with cursors on load time; it ends where a recount does, late events and all."""
+    store = new_store(spark, "gold")
+    options = gold.GoldOptions(incremental_summary=True, count_late_events=True)
+    for _, seen in as_it_grew(silver_events(spark, data_dir), "loaded_at", cutoffs):
+        gold.refresh_gold(store, seen, RUN_TIME, options)
+    return gold_overview(store.begin().read)
 
 
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

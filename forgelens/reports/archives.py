@@ -18,6 +18,7 @@ from forgelens.functions.times import (
 )
 from forgelens.operators.counters import TIME_CELL, count_by, time_cell
 from forgelens.operators.cursors import events_after
+from forgelens.sources.downloads import unpack_blocks
 from forgelens.tables import PAYLOAD
 
 HTTP_OK = 200
@@ -89,6 +90,25 @@ def missing_hours(events: DataFrame, first: datetime, last: datetime) -> DataFra
     )
 
 
+def audit_downloads(downloads: DataFrame) -> DataFrame:
+    """For each archive, how many of its downloads are unsound and why, and the lines of the rest."""
+    pieces = downloads.groupBy("file_name").agg(F.count(F.lit(1)).alias("downloads"))
+    outcomes = (
+        unpack_blocks(downloads)
+        .groupBy("file_name")
+        .agg(
+            F.count("problem").alias("unsound"),
+            F.sort_array(F.collect_set("problem")).alias("problems"),
+            F.sum(F.array_size(F.split("text", "\n"))).alias("lines"),
+        )
+    )
+    return (
+        pieces.join(outcomes, "file_name", "left")
+        .fillna(0)
+        .withColumn("problems", F.coalesce("problems", F.array()))
+    )
+
+
 def landed_archives(bronze: DataFrame) -> DataFrame:
     """When each archive was landed, and the records and characters that it brought."""
     return bronze.groupBy("file_name", "emitted_at").agg(

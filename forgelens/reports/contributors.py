@@ -86,6 +86,48 @@ def _active_on(events: DataFrame) -> DataFrame:
     )
 
 
+def _active_weeks(events: DataFrame) -> DataFrame:
+    return _active_on(events).select("actor_id", week_start(F.col("day")).alias("week")).distinct()
+
+
+def longest_streaks(events: DataFrame) -> DataFrame:
+    """Each account's longest run of consecutive active dates; of equal ones, the earliest."""
+    position = F.row_number().over(Window.partitionBy("actor_id").orderBy("day"))
+    # The dates of one streak rise in step with their positions.
+    days = _active_on(events).distinct().withColumn("streak", F.date_sub("day", position))
+    streaks = days.groupBy("actor_id", "streak").agg(
+        F.count(F.lit(1)).alias("days"), F.min("day").alias("first_day")
+    )
+    return streaks.groupBy("actor_id").agg(
+        F.count(F.lit(1)).alias("streaks"),
+        F.max("days").alias("longest_days"),
+        F.min_by("first_day", F.struct(-F.col("days"), "first_day")).alias("longest_start"),
+    )
+
+
+def weekly_growth(events: DataFrame) -> DataFrame:
+    """Each week's active accounts as new, retained or returning, and those that it lost.
+
+    An account is retained if it was active the week before, and lapsed if it was only then.
+    """
+    previous = F.lag("week").over(Window.partitionBy("actor_id").orderBy("week"))
+    pause = F.col("pause")
+    weeks = (
+        _active_weeks(events)
+        .withColumn("pause", F.datediff("week", previous))
+        .groupBy(F.col("week").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("active_actors"),
+            F.count_if(pause.isNull()).alias("new_actors"),
+            F.count_if(pause == 7).alias("retained_actors"),
+            F.count_if(pause > 7).alias("returning_actors"),
+        )
+    )
+    week_before = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    active_before = F.coalesce(F.max("active_actors").over(week_before), F.lit(0))
+    return weeks.withColumn("lapsed_actors", active_before - F.col("retained_actors"))
+
+
 def rolling_active(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For each day with activity, the exact number of accounts active in the last so many days.
 
@@ -110,8 +152,8 @@ def rolling_active(events: DataFrame, windows: Sequence[int] = (1, 7, 28)) -> Da
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """How many of each week's first-time contributors are active in that and each later week."""
-    weeks = _active_on(events).select("actor_id", week_start(F.col("day")).alias("week")).distinct()
-    cohorts = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("actor_id")))
+    first_week = F.min("week").over(Window.partitionBy("actor_id"))
+    cohorts = _active_weeks(events).withColumn("cohort_week", first_week)
     offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     active = cohorts.groupBy("cohort_week", offset).agg(F.count(F.lit(1)).alias("active_actors"))
     # Everyone in a cohort is active in its first week, so no week has more.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.events import PULL_REQUEST, PUSH
+from forgelens.functions.events import changes_code
 from forgelens.operators.counters import count_by
 from forgelens.operators.graphs import (
     bipartite_pagerank,
@@ -24,7 +24,7 @@ def _coding_network(events: DataFrame) -> tuple[DataFrame, Staged, DataFrame]:
     A person's home is where they are most active. Linking it to each of their repositories connects
     them all with one link apiece, rather than one for every pair.
     """
-    coding = by_people(events.where(F.col("event_type").isin(PUSH, PULL_REQUEST)), events)
+    coding = by_people(events.where(changes_code()), events)
     work = stage(count_by(coding, "actor_id", "repo_id")).frame
     busiest = F.min_by("repo_id", F.struct(-F.col("event_count"), "repo_id"))
     homes = stage(work.groupBy("actor_id").agg(busiest.alias("home")))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import iso_time, json_string, whole_number
-from forgelens.functions.events import FORK, PULL_REQUEST, PUSH
+from forgelens.functions.events import FORK, ISSUE, PULL_REQUEST, PUSH
 from forgelens.functions.numbers import total_if
 from forgelens.functions.times import seconds_between
 from forgelens.operators.copies import first_deliveries
@@ -21,29 +21,48 @@ _REPO = "repo struct<id: string>"
 def merge_times(bronze: DataFrame) -> DataFrame:
     """Each opened pull request, with its first merge at or after the opening, if any."""
     payload = "payload struct<action string, number string, pull_request struct<merged boolean>>"
-    action = F.col("doc.payload.action")
-    is_merge = (action == "closed") & F.col("doc.payload.pull_request.merged")
-    key = ["repo_id", "pr_number"]
+    records = records_of_type(bronze, PULL_REQUEST, f"created_at string, {_REPO}, {payload}")
+    is_merge = _has_action("closed") & F.col("doc.payload.pull_request.merged")
+    return _lifetimes(records, "doc.payload.number", is_merge).toDF(
+        "repo_id", "pr_number", "opened_at", "merged_at", "seconds_to_merge"
+    )
+
+
+def resolution_times(bronze: DataFrame) -> DataFrame:
+    """Each opened issue, with its first closing at or after the opening, if any."""
+    payload = "payload struct<action string, issue struct<number string>>"
+    records = records_of_type(bronze, ISSUE, f"created_at string, {_REPO}, {payload}")
+    return _lifetimes(records, "doc.payload.issue.number", _has_action("closed")).toDF(
+        "repo_id", "issue_number", "opened_at", "closed_at", "seconds_to_close"
+    )
+
+
+def _has_action(action: str) -> Column:
+    return F.col("doc.payload.action") == action
+
+
+def _lifetimes(records: DataFrame, number: str, ends: Column) -> DataFrame:
+    """Per repository and number: the first opening, the first end from then on, and the wait."""
+    key = ["repo_id", "number"]
     steps = stage(
-        records_of_type(bronze, PULL_REQUEST, f"created_at string, {_REPO}, {payload}")
-        .where((action == "opened") | is_merge)
+        records.where(_has_action("opened") | ends)
         .select(
             whole_number("doc.repo.id").alias("repo_id"),
-            whole_number("doc.payload.number").alias("pr_number"),
-            (action == "opened").alias("opens"),
+            whole_number(number).alias("number"),
+            _has_action("opened").alias("opens"),
             iso_time("doc.created_at").alias("time"),
         )
         .dropna()
     ).frame
     openings = stage(steps.where("opens").groupBy(*key).agg(F.min("time").alias("opened_at")))
-    merges = (
+    endings = (
         join_lookup(steps.where(~F.col("opens")), openings, key)
         .where(F.col("time") >= F.col("opened_at"))
         .groupBy(*key)
-        .agg(F.min("time").alias("merged_at"))
+        .agg(F.min("time").alias("ended_at"))
     )
-    return openings.frame.join(merges, key, "left").withColumn(
-        "seconds_to_merge", seconds_between("opened_at", "merged_at")
+    return openings.frame.join(endings, key, "left").withColumn(
+        "seconds", seconds_between("opened_at", "ended_at")
     )
 
 

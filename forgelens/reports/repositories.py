@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.functions.events import FORK, ISSUE, PULL_REQUEST, PUSH, STAR, has_type, is_bot_event
+from forgelens.functions.events import (
+    FORK,
+    ISSUE,
+    PULL_REQUEST,
+    PUSH,
+    STAR,
+    changes_code,
+    has_type,
+    is_bot_event,
+)
 from forgelens.functions.numbers import percent
 from forgelens.functions.times import HOUR, period_number, utc_date, week_start
 from forgelens.operators.counters import BOARD_SIZE, count_by
 from forgelens.operators.joins import join_lookup
+from forgelens.operators.people import by_people
 from forgelens.operators.profiles import profile
 from forgelens.operators.ranking import by_count, rank_all, top_per_group
 from forgelens.sources.scratch import stage
@@ -81,6 +91,31 @@ def leading_contributors(events: DataFrame, size: int = 3) -> DataFrame:
     )
 
 
+def bus_factors(events: DataFrame) -> DataFrame:
+    """For each repository, the fewest people who made half of its pushes and pull request events.
+
+    People with equal counts are taken together. A repository with ``n`` events has fewer than
+    ``sqrt(2n)`` different counts, so even the busiest one leaves little to put in order.
+    """
+    work = count_by(by_people(events.where(changes_code()), events), "repo_id", "actor_id")
+    tiers = work.groupBy("repo_id", F.col("event_count").alias("each")).agg(
+        F.count(F.lit(1)).alias("people"), F.sum("event_count").alias("events")
+    )
+    repo = Window.partitionBy("repo_id")
+    busier = repo.orderBy(F.desc("each")).rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.sum("events").over(repo) / 2 - F.coalesce(F.sum("events").over(busier), F.lit(0))
+    needed = F.greatest(F.lit(0), F.least("people", F.ceil(missing / F.col("each"))))
+    return (
+        tiers.withColumn("needed", needed)
+        .groupBy("repo_id")
+        .agg(
+            F.sum("people").alias("people"),
+            F.sum("events").alias("event_count"),
+            F.sum("needed").alias("bus_factor"),
+        )
+    )
+
+
 def weekly_trending(events: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """Each week's repositories that gained the most stargazers over the week before."""
     stars = events.where(has_type(STAR)).dropna(subset=["repo_id", "actor_id", "created_at"])

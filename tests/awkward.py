@@ -92,6 +92,11 @@ def _payload(pick: random.Random, kind: str | None) -> object:
             "number": pick.choice([1, "1", 2, None]),
             "pull_request": pick.choice([{"merged": True}] * 3 + [{"merged": "true"}, {}, 0]),
         }
+    if kind == "IssuesEvent":
+        return {
+            "action": pick.choice(["opened", "opened", "closed", "closed", "reopened", None]),
+            "issue": pick.choice([{"number": 1}] * 3 + [{"number": "1"}, {"number": 1.5}, 1]),
+        }
     if kind == "ForkEvent":
         return {"forkee": {"id": pick.choice([pick.randrange(45), str(pick.randrange(45)), "x"])}}
     return pick.choice([{"action": "started", "id": 1, "type": "User"}, {"action": None}, [], None])

@@ -18,6 +18,7 @@ from forgelens.plans.bronze import (
     unpack_downloads,
 )
 from forgelens.queries.archives import archive_unpack
+from forgelens.reports.archives import audit_downloads
 from forgelens.sources import inflate
 from forgelens.sources.archives import read_archives
 from forgelens.sources.staged_csv import read_staged_csv, write_staged_csv
@@ -144,10 +145,25 @@ def test_unsound_downloads_are_listed_and_yield_no_lines(spark, store):
     }
 
 
-def test_a_large_download_is_unpacked_in_bounded_blocks(monkeypatch):
+def test_the_audit_counts_each_archives_downloads_problems_and_lines(spark):
+    # The damage is made up for the test.
+    sound = gzip.compress(b"a\n\nb")
+    bodies = {"mixed": [sound, sound, None, None, sound[:-1]], "empty": [gzip.compress(b"")]}
+    downloads = [(0, name, RUN_TIME, body) for name in bodies for body in bodies[name]]
+    assert bag(audit_downloads(frame(spark, DOWNLOADS.schema, downloads))) == bag(
+        [("mixed", 5, 3, ("cut_short", "not_fetched"), 6), ("empty", 1, 0, (), 0)]
+    )
+
+
+@pytest.mark.parametrize("read_bytes", [1, 7, 1 << 20])
+@pytest.mark.parametrize("members", [1, 3])
+def test_a_large_download_is_unpacked_in_bounded_blocks(monkeypatch, read_bytes, members):
     monkeypatch.setattr(inflate, "BLOCK_BYTES", 64)
+    monkeypatch.setattr(inflate, "_READ_BYTES", read_bytes)
     lines = ["é" * (number % 50) for number in range(400)]
-    body = gzip.compress("\n".join(lines).encode())
+    text = "\n".join(lines).encode()
+    step = len(text) // members + 1
+    body = b"".join(gzip.compress(text[start : start + step]) for start in range(0, len(text), step))
     batch = pa.record_batch({"download_id": [1], "file_name": ["f"], "body": [body]})
     blocks = pa.Table.from_batches(list(inflate.inflate_downloads(iter([batch])))).to_pylist()
     numbered = [

@@ -1,16 +1,31 @@
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
 from forgelens import cli
 from forgelens.plans import cycle
+from forgelens.plans.arrivals import DAILY_COUNTS
+from forgelens.plans.bronze import UNPACKED_LINES
 from forgelens.plans.cycle import Warehouse, run_cycle
+from forgelens.plans.gold import GoldOptions
 from forgelens.plans.reporting import REPORTS
 from forgelens.queries.catalog import QUERIES
+from forgelens.sources.staged_csv import write_staged_csv
 from forgelens.sources.store import Store
 from forgelens.streaming.gold import LIVE_LEADERBOARDS
-from forgelens.tables import EVENT_DISTRIBUTION, SILVER
-from tests.support import RUN_TIME, bag, document, event, lookup, write_archive
+from forgelens.tables import DOWNLOADS, EVENT_DISTRIBUTION, SILVER
+from tests.support import (
+    RUN_TIME,
+    bag,
+    bronze_frame,
+    document,
+    event,
+    lookup,
+    write_archive,
+    write_parquet,
+)
 
 
 def deliver(landing, name, *rows):
@@ -85,6 +100,46 @@ def test_the_command_line_runs_a_warehouse(spark, tmp_path, capsys, caplog, monk
     assert capsys.readouterr().out.count("run=") == 2
 
 
+def test_a_cycle_that_counts_late_events_reads_only_new_silver_files(spark, tmp_path, monkeypatch):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
+    options = GoldOptions(incremental_summary=True, count_late_events=True)
+    refresh, files_read = cycle.refresh_gold, []
+
+    def watched(gold, silver, *args, **progress):
+        files_read.append(set(silver.inputFiles()))
+        return refresh(gold, silver, *args, **progress)
+
+    monkeypatch.setattr(cycle, "refresh_gold", watched)
+    deliver(landing, "2024-01-07-0", event(1), event(2, at="2031-01-01"))
+    run_cycle(warehouse, str(landing), RUN_TIME, options)
+    deliver(landing, "2024-01-01-0", event(3, "WatchEvent", "2024-01-01"), event(1))
+    run_cycle(warehouse, str(landing), RUN_TIME, options)
+
+    assert type_counts(warehouse) == {"PushEvent": 2, "WatchEvent": 1}
+    assert bag(panel(warehouse, "total_events")) == {(3,): 1}
+    first, second = files_read
+    assert second and not first & second
+
+
+def test_the_command_line_takes_staged_csv_and_downloads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    text = document(event(1), payload={"action": "opened"})
+    write_staged_csv(bronze_frame(spark, [text]), str(tmp_path / "csv"))
+    cli.main(["load-csv", "--warehouse", warehouse.root, "--staged", str(tmp_path / "csv")])
+    assert type_counts(warehouse) == {"PushEvent": 1}
+
+    for command in ("add-action", "daily-counts"):
+        cli.main([command, "--warehouse", warehouse.root])
+    assert bag(warehouse.silver.read(SILVER), "event_id", "action") == {(1, "opened"): 1}
+    assert bag(warehouse.reports.read(DAILY_COUNTS), "event_count") == {(1,): 1}
+
+    fetched = [(1, "2024-01-07-0.json.gz", RUN_TIME, gzip.compress(text.encode()))]
+    downloads = write_parquet(tmp_path / "downloads.parquet", DOWNLOADS.schema, fetched)
+    cli.main(["unpack", "--downloads", downloads, "--store", str(tmp_path / "lines")])
+    assert bag(Store(spark, str(tmp_path / "lines")).read(UNPACKED_LINES), "line") == {(text,): 1}
+
+
 def test_the_command_line_writes_a_query_result(spark, tmp_path, sample_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["query", "panel_top_contributors", "--data", sample_dir, "--out", f"{tmp_path}/out"])

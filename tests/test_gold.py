@@ -104,6 +104,16 @@ def test_cursors_pass_over_late_events_and_a_rebuild_recovers_them(spark, store)
         assert counts == {"PushEvent": 5, "CreateEvent": 2, "WatchEvent": 2, None: 1}
 
 
+def test_cursors_on_load_time_count_late_events_once(store):
+    for rows in (FIRST_BATCH, FIRST_BATCH + SECOND_BATCH, FIRST_BATCH + SECOND_BATCH):
+        refresh(store, rows, count_late_events=True)
+    counts = lookup(store.read(EVENT_DISTRIBUTION), "event_type", "event_count")
+    assert counts == {"PushEvent": 5, "CreateEvent": 2, "WatchEvent": 2, None: 1}
+    assert cursors(store) == {"event_distribution": NEXT_LOAD["loaded_at"]}
+    with pytest.raises(ValueError, match="rebuild gold"):
+        refresh(store, FIRST_BATCH)
+
+
 @pytest.mark.parametrize(
     ("one_row_per_key", "expected"),
     [(True, {(None, 2, 100.0): 1}), (False, {(None, 1, None): 2})],
