@@ -10,6 +10,18 @@ from forgelens.sources.store import Store
 from tests.awkward import write_data_folder
 from tests.support import AS_IF_LARGE
 
+# The tests run thousands of tiny jobs, so their time goes into planning and compiling. The quick
+# JIT compiler suits that, but by default it gets so little room that it soon switches itself off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms3g"
+MANY_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,8 +29,8 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .appName("forgelens-tests")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config(map=MANY_SMALL_JOBS)
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.maxMetadataStringLength", "1000")

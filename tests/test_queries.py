@@ -34,7 +34,7 @@ def results(request):
     def run(name, case):
         return QUERIES[name](*inputs[case]).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {key: pool.submit(run, *key) for key in chosen}
     pool.shutdown(cancel_futures=True)
 

@@ -70,7 +70,7 @@ def feed_in_pieces(spark, name, folder, data_dir):
 @pytest.fixture(scope="module")
 def final_tables(spark, tmp_path_factory, awkward_dir):
     folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(len(JOBS)) as pool:
         yield {
             name: pool.submit(feed_in_pieces, spark, name, folder, awkward_dir)
             for name, folder in folders.items()
