@@ -7,11 +7,12 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from forgelens.plans import cycle
-from forgelens.plans.arrivals import update_daily_counts
+from forgelens.plans import cycle, learning
+from forgelens.plans.arrivals import update_daily_counts, update_daily_sketches
 from forgelens.plans.bronze import load_staged_csv, unpack_downloads
 from forgelens.plans.gold import GoldOptions
 from forgelens.plans.reporting import REPORTS, refresh_reports
@@ -21,14 +22,18 @@ from forgelens.session import build_session
 from forgelens.sources.datasets import stream_files
 from forgelens.sources.store import Store
 from forgelens.streaming import activity, gold
-from forgelens.tables import BRONZE, DOWNLOADS, SILVER
+from forgelens.streaming.silver import silver_job
+from forgelens.tables import ACTOR_LABELS, BRONZE, DOWNLOADS, PAYLOAD, SILVER
 
+# Each streaming job, and the table that it follows.
 STREAMS = {
-    "bursts": activity.bursts_job,
-    "counters": gold.counters_job,
-    "leaderboards": gold.leaderboards_job,
-    "sessions": activity.sessions_job,
-    "totals": gold.totals_job,
+    "bursts": (activity.bursts_job, SILVER),
+    "counters": (gold.counters_job, SILVER),
+    "hourly": (partial(activity.hourly_activity_job, text=PAYLOAD), BRONZE),
+    "leaderboards": (gold.leaderboards_job, SILVER),
+    "sessions": (activity.sessions_job, SILVER),
+    "silver": (silver_job, BRONZE),
+    "totals": (gold.totals_job, SILVER),
 }
 
 
@@ -75,10 +80,27 @@ def _add_action(spark: SparkSession, args: argparse.Namespace) -> None:
     add_action(warehouse.silver, warehouse.bronze.read(BRONZE))
 
 
-def _daily_counts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add newly loaded events to the stored report of counts per date and event type."""
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add newly loaded events to the stored counts and sketches per date and event type."""
     warehouse = cycle.Warehouse(spark, args.warehouse)
-    update_daily_counts(warehouse.reports, warehouse.silver.read(SILVER))
+    silver = warehouse.silver.read(SILVER)
+    update_daily_counts(warehouse.reports, silver)
+    update_daily_sketches(warehouse.reports, silver)
+
+
+def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a model on a warehouse's events and store what it finds among the reports."""
+    warehouse = cycle.Warehouse(spark, args.warehouse)
+    store, silver = warehouse.reports, warehouse.silver.read(SILVER)
+    if args.model == "automation":
+        labels = spark.read.schema(ACTOR_LABELS.schema).parquet(args.labels)
+        learning.store_automation_scores(store, silver, labels)
+    elif args.model == "segments":
+        learning.store_segments(store, silver)
+    elif args.model == "forecast":
+        learning.store_forecast(store, silver, args.as_of)
+    else:
+        learning.store_recommendations(store, silver, args.as_of)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,10 +109,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow a warehouse's silver table with a streaming job that keeps its tables in a store."""
-    files = cycle.Warehouse(spark, args.warehouse).silver.file_pattern(SILVER)
-    job = STREAMS[args.name](stream_files(spark, files, SILVER), Store(spark, args.store))
-    job.start(args.every).awaitTermination()
+    """Follow a warehouse's bronze or silver with a streaming job that has a store of its own."""
+    warehouse = cycle.Warehouse(spark, args.warehouse)
+    job, table = STREAMS[args.name]
+    files = (warehouse.bronze if table is BRONZE else warehouse.silver).file_pattern(table)
+    running = job(stream_files(spark, files, table), Store(spark, args.store)).start(args.every)
+    running.awaitTermination()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,6 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     def switch(sub: argparse.ArgumentParser, name: str, text: str) -> None:
         sub.add_argument(f"--{name}", action="store_true", help=text)
 
+    time = {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc)}
+
     loads = [command(_cycle, "warehouse", "landing"), command(_load_csv, "warehouse", "staged")]
     for sub in loads:
         switch(sub, "keep-copies", "append repeats of a new event too")
@@ -139,16 +165,17 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (*loads, rebuild):
         switch(sub, "count-late-events", "let gold's cursors follow load time, not event time")
-        sub.add_argument(
-            "--run-time",
-            type=datetime.fromisoformat,
-            default=datetime.now(timezone.utc),
-            help="the stamp on new rows; by default now",
-        )
+        sub.add_argument("--run-time", **time, help="the stamp on new rows; by default now")
 
     command(_unpack, "downloads", "store")
     command(_add_action, "warehouse")
-    command(_daily_counts, "warehouse")
+    command(_daily, "warehouse")
+
+    models = command(_learn, "warehouse").add_subparsers(dest="model", required=True)
+    models.add_parser("automation").add_argument("--labels", required=True, metavar="FOLDER")
+    models.add_parser("segments")
+    for model in ("forecast", "recommendations"):
+        models.add_parser(model).add_argument("--as-of", **time, help="learn from before then")
 
     sub = command(_report, "warehouse")
     sub.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))

@@ -14,16 +14,29 @@ from forgelens.functions.numbers import total_if
 from forgelens.functions.times import from_micros, instant, utc_date
 from forgelens.operators.joins import measured_side
 from forgelens.operators.summary import TOTALS, event_tallies
+from forgelens.reports.estimates import daily_sketches, merge_sketches
 from forgelens.sources.literals import constant_frame
 from forgelens.sources.scratch import stage, temporary_staging
 from forgelens.sources.store import Run, Store
-from forgelens.tables import BOOLEAN, DATE, INT, LONG, STRING, Table, columns
+from forgelens.tables import BINARY, BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, Table, columns
 
 DAILY_COUNTS = Table(
     "daily_counts",
     columns(event_date=DATE, event_type=STRING, event_count=LONG, first_run=INT, last_run=INT),
 )
 
+DAILY_SKETCHES = Table(
+    "daily_sketches",
+    columns(
+        event_date=DATE,
+        event_type=STRING,
+        event_count=LONG,
+        actors=BINARY,
+        repositories=BINARY,
+        loaded_at=TIMESTAMP,
+    ),
+)
+
 RUNNING_TOTALS = Table("running_totals", columns(**dict.fromkeys(TOTALS, LONG)))
 
 # The accounts and repositories counted so far. An account gets another row when it first turns
@@ -76,6 +89,15 @@ def update_daily_counts(store: Store, silver: DataFrame) -> None:
     run.publish(daily_counts_runs=run_no)
 
 
+def update_daily_sketches(store: Store, silver: DataFrame) -> None:
+    """Merge newly loaded rows into the sketches of their own date and type."""
+    run = store.begin()
+    new = daily_sketches(_loaded_after(silver, run.progress.get("daily_sketches_cursor")))
+    merged = merge_sketches(run.read(DAILY_SKETCHES).unionByName(new))
+    written = run.replace(DAILY_SKETCHES, merged, last_load=_last_load())
+    run.publish(daily_sketches_cursor=written.metrics["last_load"])
+
+
 def keeps_totals(run: Run) -> bool:
     """Whether a store has headline totals to add to."""
     return "totals" in run.progress

@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +17,8 @@ from forgelens.plans.bronze import land_archives
 from forgelens.plans.gold import GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
 from forgelens.plans.silver import SilverLoad, load_silver
 from forgelens.reports.panels import dashboard_panels
-from forgelens.session import concurrently
-from forgelens.sources.scratch import temporary_staging
 from forgelens.sources.store import Store
-from forgelens.tables import BRONZE, SILVER, Table
+from forgelens.tables import BRONZE, SILVER
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +100,7 @@ def update_gold(
 ) -> GoldRefresh | None:
     """Refresh gold if silver has changed since the last time, or ``rebuild`` it regardless.
 
-    With an incremental summary nothing needs the older files of silver, so they are not even listed.
+    With an incremental summary nothing needs the older files of silver, so they are not listed.
     """
     silver, gold = warehouse.silver.begin(), warehouse.gold.begin()
     done = gold.progress.get("silver_run")
@@ -127,16 +124,12 @@ def backfill(
     return load
 
 
-@temporary_staging()
 def deliver_dashboard(warehouse: Warehouse) -> list[str]:
     """Store one table per panel if gold has changed; return the names of those written."""
     gold = warehouse.gold.begin()
-    run = warehouse.dashboard.begin()
-    if run.progress.get("gold_run") == gold.previous:
+    if warehouse.dashboard.begin().progress.get("gold_run") == gold.previous:
         return []
     panels = dashboard_panels(gold.read)
-    writes = [partial(run.replace, Table(name, rows.schema), rows) for name, rows in panels.items()]
-    concurrently(warehouse.spark, *writes)
-    run.publish(gold_run=gold.previous)
+    warehouse.dashboard.replace_results(panels, gold_run=gold.previous)
     log.info("delivered %d dashboard panels", len(panels))
     return list(panels)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.queries.common import silver_events, stored
+from forgelens.plans.arrivals import DAILY_SKETCHES, update_daily_sketches
+from forgelens.queries.common import new_store, silver_events
 from forgelens.reports import estimates
 
 
@@ -15,8 +16,9 @@ def approx_summary_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly distinct accounts and repositories per event type, from stored daily sketches."""
-    sketches = stored("daily_sketches", estimates.daily_sketches(silver_events(spark, data_dir)))
-    return estimates.weekly_reach(sketches)
+    store = new_store(spark, "sketches")
+    update_daily_sketches(store, silver_events(spark, data_dir))
+    return estimates.weekly_reach(store.read(DAILY_SKETCHES))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,45 +3,29 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.models.automation import classify_accounts
 from forgelens.models.forecast import forecast_week
 from forgelens.models.recommendations import recommend
-from forgelens.models.segments import segment_contributors
+from forgelens.plans import learning
 from forgelens.queries.common import HELD_OUT_WEEK, new_store, silver_events
-from forgelens.session import concurrently
 from forgelens.sources.datasets import read_table
-from forgelens.tables import ACTOR_LABELS, Table
-
-
-def _stored_with_report(name: str, result: DataFrame, report: DataFrame) -> DataFrame:
-    """Write a model's result and the report on it together, and read the result back."""
-    store = new_store(result.sparkSession, name)
-    table = Table(name, result.schema)
-    run = store.begin()
-    concurrently(
-        store.spark,
-        partial(run.replace, table, result),
-        partial(run.replace, Table(f"{name}_report", report.schema), report),
-    )
-    run.publish()
-    return store.read(table)
+from forgelens.tables import ACTOR_LABELS
 
 
 def automated_account_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each account is automated; the held-out quality is stored beside it."""
-    labels = read_table(spark, data_dir, ACTOR_LABELS)
-    found = classify_accounts(silver_events(spark, data_dir), labels)
-    return _stored_with_report("automation_scores", found.scores, found.quality)
+    store, labels = new_store(spark, "automation"), read_table(spark, data_dir, ACTOR_LABELS)
+    learning.store_automation_scores(store, silver_events(spark, data_dir), labels)
+    return store.table(learning.AUTOMATION_SCORES)
 
 
 def contributor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regular contributor's segment; the segments' centres and sizes are stored beside it."""
-    found = segment_contributors(silver_events(spark, data_dir))
-    return _stored_with_report("contributor_segments", found.members, found.segments)
+    store = new_store(spark, "segments")
+    learning.store_segments(store, silver_events(spark, data_dir))
+    return store.table(learning.SEGMENT_MEMBERS)
 
 
 def hourly_volume_forecast(

@@ -50,7 +50,7 @@ def distinct_estimates(events: DataFrame) -> DataFrame:
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:
-    """Per date and event type, the exact ``event_count`` and sketches of the ids that occur."""
+    """Per date and event type: the exact ``event_count``, sketches of the ids and the last load."""
     return (
         events.where(F.col("created_at").isNotNull())
         .groupBy(utc_date("created_at").alias("event_date"), "event_type")
@@ -58,10 +58,20 @@ def daily_sketches(events: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("event_count"),
             F.hll_sketch_agg("actor_id", DAILY_REGISTERS).alias("actors"),
             F.hll_sketch_agg("repo_id", DAILY_REGISTERS).alias("repositories"),
+            F.max("loaded_at").alias("loaded_at"),
         )
     )
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """Reduce the :func:`daily_sketches` of several loads to one row per date and event type."""
+    return sketches.groupBy("event_date", "event_type").agg(
+        F.sum("event_count").alias("event_count"),
+        *[F.hll_union_agg(ids, True).alias(ids) for ids in ("actors", "repositories")],
+        F.max("loaded_at").alias("loaded_at"),
+    )
+
+
 def weekly_reach(sketches: DataFrame) -> DataFrame:
     """Weekly events and distinct accounts and repositories, from :func:`daily_sketches` alone."""
     return sketches.groupBy(week_start(F.col("event_date")).alias("week_start"), "event_type").agg(

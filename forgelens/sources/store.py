@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from forgelens.session import concurrently
 from forgelens.sources.files import Files
 from forgelens.sources.literals import empty_frame
 from forgelens.sources.scratch import Written, write_observed
@@ -67,6 +68,17 @@ class Store:
         run.publish()
         return self.read(table)
 
+    def replace_results(self, results: Mapping[str, DataFrame], **progress: Any) -> None:
+        """Publish a run that replaces some tables by name, written side by side."""
+        run = self.begin()
+        tables = [(Table(name, rows.schema), rows) for name, rows in results.items()]
+        concurrently(self.spark, *[partial(run.replace, *entry) for entry in tables])
+        run.publish(**progress)
+
+    def table(self, name: str) -> DataFrame:
+        """A table as published last, by name and with its stored columns."""
+        return self.read({table.name: table for table in self.tables()}[name])
+
     def tables(self) -> list[Table]:
         """The tables published last, with their stored columns."""
         stored = self._latest()["tables"]

@@ -52,8 +52,8 @@ SESSIONS = Table(
 )
 
 
-def hourly_activity_job(lines: DataFrame, store: Store) -> StreamJob:
-    """Keep the number of distinct events per hour and type, from raw archive lines."""
+def hourly_activity_job(lines: DataFrame, store: Store, text: str = "line") -> StreamJob:
+    """Keep the number of distinct events per hour and type, from the raw JSON in ``text``."""
 
     def count_new(run: Run, events: DataFrame) -> None:
         batch = stage(events.distinct()).in_session(run.spark)
@@ -71,7 +71,7 @@ def hourly_activity_job(lines: DataFrame, store: Store) -> StreamJob:
             lambda: run.replace(HOURLY_ACTIVITY, counts),
         )
 
-    events = parse_events(lines.select("line"), "line").select(
+    events = parse_events(lines.select(text), text).select(
         "event_id", utc_hour("created_at").alias("hour_start"), F.struct("event_type").alias("type")
     )
     return StreamJob("hourly_activity", events.dropna(), store, count_new)

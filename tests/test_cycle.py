@@ -15,7 +15,7 @@ from forgelens.queries.catalog import QUERIES
 from forgelens.sources.staged_csv import write_staged_csv
 from forgelens.sources.store import Store
 from forgelens.streaming.gold import LIVE_LEADERBOARDS
-from forgelens.tables import DOWNLOADS, EVENT_DISTRIBUTION, SILVER
+from forgelens.tables import ACTOR_LABELS, DOWNLOADS, EVENT_DISTRIBUTION, SILVER
 from tests.support import (
     RUN_TIME,
     bag,
@@ -33,8 +33,7 @@ def deliver(landing, name, *rows):
 
 
 def panel(warehouse, name):
-    (table,) = [table for table in warehouse.dashboard.tables() if table.name == name]
-    return warehouse.dashboard.read(table)
+    return warehouse.dashboard.table(name)
 
 
 def type_counts(warehouse):
@@ -129,10 +128,16 @@ def test_the_command_line_takes_staged_csv_and_downloads(spark, tmp_path, monkey
     cli.main(["load-csv", "--warehouse", warehouse.root, "--staged", str(tmp_path / "csv")])
     assert type_counts(warehouse) == {"PushEvent": 1}
 
-    for command in ("add-action", "daily-counts"):
+    for command in ("add-action", "daily"):
         cli.main([command, "--warehouse", warehouse.root])
     assert bag(warehouse.silver.read(SILVER), "event_id", "action") == {(1, "opened"): 1}
     assert bag(warehouse.reports.read(DAILY_COUNTS), "event_count") == {(1,): 1}
+    assert bag(warehouse.reports.table("daily_sketches"), "event_count") == {(1,): 1}
+
+    for name, table in (("silver", "silver_events"), ("hourly", "hourly_activity")):
+        live = Store(spark, str(tmp_path / name))
+        cli.main(["stream", name, "--warehouse", warehouse.root, "--store", live.root])
+        assert bag(live.table(table), "event_type") == {("PushEvent",): 1}
 
     fetched = [(1, "2024-01-07-0.json.gz", RUN_TIME, gzip.compress(text.encode()))]
     downloads = write_parquet(tmp_path / "downloads.parquet", DOWNLOADS.schema, fetched)
@@ -140,6 +145,30 @@ def test_the_command_line_takes_staged_csv_and_downloads(spark, tmp_path, monkey
     assert bag(Store(spark, str(tmp_path / "lines")).read(UNPACKED_LINES), "line") == {(text,): 1}
 
 
+def test_the_command_line_stores_what_the_models_find(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    rows = [event()] * 5 + [event(actor_id=11, repo_id=101)]
+    warehouse.silver.adopt({SILVER: write_parquet(tmp_path / "old.parquet", SILVER.schema, rows)})
+    labels = write_parquet(tmp_path / "labels.parquet", ACTOR_LABELS.schema, [(11, False)])
+    for model in (
+        ["automation", "--labels", labels],
+        ["segments"],
+        ["forecast", "--as-of", "2024-01-08"],
+        ["recommendations"],
+    ):
+        cli.main(["learn", "--warehouse", warehouse.root, *model])
+    reports = warehouse.reports
+    assert {table.name: reports.read(table).count() for table in reports.tables()} == {
+        "automation_quality": 1,
+        "automation_scores": 2,
+        "hourly_volume_forecast": 168,
+        "repository_recommendations": 2,
+        "segment_centres": 1,
+        "segment_members": 1,
+    }
+
+
 def test_the_command_line_writes_a_query_result(spark, tmp_path, sample_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["query", "panel_top_contributors", "--data", sample_dir, "--out", f"{tmp_path}/out"])

@@ -9,8 +9,14 @@ from hypothesis import strategies as st
 from forgelens.functions.times import EPOCH
 from forgelens.operators.summary import headline_totals, metric_rows
 from forgelens.plans import gold
-from forgelens.plans.arrivals import DAILY_COUNTS, update_daily_counts
+from forgelens.plans.arrivals import (
+    DAILY_COUNTS,
+    DAILY_SKETCHES,
+    update_daily_counts,
+    update_daily_sketches,
+)
 from forgelens.plans.gold import GoldOptions, rebuild_gold, refresh_gold, refresh_summary
+from forgelens.reports.estimates import weekly_reach
 from forgelens.sources.store import Run, Store
 from forgelens.tables import (
     ACTOR_COUNTS,
@@ -203,3 +209,11 @@ def test_daily_counts_take_late_events_once(spark, store):
     for rows in (FIRST_BATCH[:2], with_late_event, with_late_event):
         update_daily_counts(store, silver_frame(spark, rows))
     assert bag(store.read(DAILY_COUNTS)) == {(utc("2024-01-07").date(), "PushEvent", 3, 1, 2): 1}
+
+
+def test_daily_sketches_take_each_load_once_and_each_id_once(spark, store):
+    both_loads = [event(), event(**NEXT_LOAD), event(actor_id=11, repo_id=None, **NEXT_LOAD)]
+    for rows in ([], both_loads[:1], both_loads, both_loads):
+        update_daily_sketches(store, silver_frame(spark, rows))
+    reach = weekly_reach(store.read(DAILY_SKETCHES))
+    assert bag(reach) == {(utc("2024-01-01").date(), "PushEvent", 3, 2, 1): 1}
