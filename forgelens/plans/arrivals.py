@@ -92,8 +92,10 @@ def update_daily_counts(store: Store, silver: DataFrame) -> None:
 def update_daily_sketches(store: Store, silver: DataFrame) -> None:
     """Merge newly loaded rows into the sketches of their own date and type."""
     run = store.begin()
-    new = daily_sketches(_loaded_after(silver, run.progress.get("daily_sketches_cursor")))
-    merged = merge_sketches(run.read(DAILY_SKETCHES).unionByName(new))
+    events = _loaded_after(silver, run.progress.get("daily_sketches_cursor"))
+    last_added = F.max("loaded_at").alias("loaded_at")
+    sketches = run.read(DAILY_SKETCHES).unionByName(daily_sketches(events, last_added))
+    merged = merge_sketches(sketches, last_added)
     written = run.replace(DAILY_SKETCHES, merged, last_load=_last_load())
     run.publish(daily_sketches_cursor=written.metrics["last_load"])
 

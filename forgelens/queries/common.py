@@ -24,7 +24,7 @@ from forgelens.tables import (
     Table,
 )
 
-# Queries take fixed dates by default, so that their results can be reproduced.
+# Queries use fixed dates, so that their results can be reproduced. The jobs take any.
 RUN_TIME = datetime(2024, 4, 2, tzinfo=timezone.utc)
 REPLAY_CUTOFFS = (
     datetime(2024, 2, 15, tzinfo=timezone.utc),

@@ -91,7 +91,7 @@ def missing_hours(events: DataFrame, first: datetime, last: datetime) -> DataFra
 
 
 def audit_downloads(downloads: DataFrame) -> DataFrame:
-    """For each archive, how many of its downloads are unsound and why, and the lines of the rest."""
+    """For each archive, how many downloads are unsound and why, and the lines of the others."""
     pieces = downloads.groupBy("file_name").agg(F.count(F.lit(1)).alias("downloads"))
     outcomes = (
         unpack_blocks(downloads)

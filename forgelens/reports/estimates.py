@@ -49,8 +49,8 @@ def distinct_estimates(events: DataFrame) -> DataFrame:
     return estimates.select(labelled("metric_name", "estimate", metrics))
 
 
-def daily_sketches(events: DataFrame) -> DataFrame:
-    """Per date and event type: the exact ``event_count``, sketches of the ids and the last load."""
+def daily_sketches(events: DataFrame, *further: Column) -> DataFrame:
+    """Per date and event type: ``event_count``, sketches of the ids and ``further`` aggregates."""
     return (
         events.where(F.col("created_at").isNotNull())
         .groupBy(utc_date("created_at").alias("event_date"), "event_type")
@@ -58,17 +58,17 @@ def daily_sketches(events: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("event_count"),
             F.hll_sketch_agg("actor_id", DAILY_REGISTERS).alias("actors"),
             F.hll_sketch_agg("repo_id", DAILY_REGISTERS).alias("repositories"),
-            F.max("loaded_at").alias("loaded_at"),
+            *further,
         )
     )
 
 
-def merge_sketches(sketches: DataFrame) -> DataFrame:
+def merge_sketches(sketches: DataFrame, *further: Column) -> DataFrame:
     """Reduce the :func:`daily_sketches` of several loads to one row per date and event type."""
     return sketches.groupBy("event_date", "event_type").agg(
         F.sum("event_count").alias("event_count"),
         *[F.hll_union_agg(ids, True).alias(ids) for ids in ("actors", "repositories")],
-        F.max("loaded_at").alias("loaded_at"),
+        *further,
     )
 
 

@@ -163,7 +163,7 @@ def test_a_large_download_is_unpacked_in_bounded_blocks(monkeypatch, read_bytes,
     lines = ["é" * (number % 50) for number in range(400)]
     text = "\n".join(lines).encode()
     step = len(text) // members + 1
-    body = b"".join(gzip.compress(text[start : start + step]) for start in range(0, len(text), step))
+    body = b"".join(gzip.compress(text[at : at + step]) for at in range(0, len(text), step))
     batch = pa.record_batch({"download_id": [1], "file_name": ["f"], "body": [body]})
     blocks = pa.Table.from_batches(list(inflate.inflate_downloads(iter([batch])))).to_pylist()
     numbered = [

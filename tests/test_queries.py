@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -58,3 +60,8 @@ def test_query_without_a_statement_copes(name, case, results):
 def test_every_statement_belongs_to_a_documented_query():
     assert set(STATED) <= set(QUERIES)
     assert all(query.__doc__ for query in QUERIES.values())
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)
