@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.events import BOT_MARKER
 from forgelens.functions.numbers import total
-from forgelens.functions.times import instant
+from forgelens.functions.times import instant, to_micros
 from forgelens.operators import counters, cursors
 from forgelens.operators.summary import headline_totals, metric_rows
 from forgelens.plans.arrivals import totals_from_new_loads
@@ -195,6 +195,8 @@ def _refresh(
         latest=latest,
     )
     log.info("added %s events to gold, which has read up to %s", refresh.added, latest)
+    if not options.count_late_events and latest and to_micros(latest) > to_micros(run_time):
+        log.warning("an event dated %s makes the cursors pass over all events up to then", latest)
     return refresh
 
 

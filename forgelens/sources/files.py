@@ -23,7 +23,11 @@ class Files:
         """The sorted names in a folder that start with ``prefix``; none if it is missing."""
         if not self.exists(folder):
             return []
-        found = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        # Fetched as one string: a call into the JVM for each of a year's runs would take seconds.
+        entries = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        found = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in found if name.startswith(prefix))
 
     def make_folder(self, path: str) -> None:

@@ -157,6 +157,12 @@ def test_a_cursor_never_moves_back_or_to_null(store):
         assert cursors(store) == {"event_distribution": utc("2024-01-02")}
 
 
+def test_an_event_from_the_future_is_warned_of_because_it_hides_later_loads(store, caplog):
+    rows = [event(at="2031-01-01"), event(at="2024-02-02", **NEXT_LOAD)]
+    added = [refresh(store, seen).added["event_distribution"] for seen in (rows[:1], rows)]
+    assert added == [1, 0] and "an event dated 2031-01-01" in caplog.text
+
+
 def test_a_refresh_lost_between_counts_and_cursors_does_not_count_twice(store, monkeypatch):
     refresh(store, FIRST_BATCH)
     replace, written = Run.replace, []

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.session import concurrently
+from forgelens.sources.files import Files
 from forgelens.sources.scratch import scratch_folder, stage, temporary_staging
 from forgelens.sources.store import Store
 from forgelens.tables import LONG, SILVER, STRING, Table, columns
@@ -120,6 +121,17 @@ def test_a_new_column_is_null_in_older_rows(spark, store):
     assert bag(Store(spark, store.root).read(NUMBERS)) == bag([(0, None), (1, "x")])
 
 
+def test_names_are_listed_whatever_the_folder_is_called(spark, tmp_path):
+    folder = tmp_path / "a, b é"
+    files = Files(spark, str(folder))
+    assert files.names(str(folder)) == []
+    folder.mkdir()
+    assert files.names(str(folder)) == []
+    for name in ("run=2", "run=1, x", "other"):
+        (folder / name).mkdir()
+    assert files.names(str(folder), "run=") == ["run=1, x", "run=2"]
+
+
 def test_staging_measures_uncompressed_bytes(spark):
     staged = stage(spark.range(100).withColumn("text", F.lit("é" * 500)), top=F.max("id"))
     assert (staged.rows, staged.metrics["top"]) == (100, 99)
