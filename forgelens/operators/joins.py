@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.sources.scratch import Staged, stage
@@ -45,20 +45,27 @@ def join_lookup(
     on = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.frame), on, how)
-    hot_keys = _hot_key_hashes(rows, on)
+    key_hash = _key_hash(rows, lookup.frame, on)
+    hot_keys = _hot_key_hashes(rows, key_hash)
     if not hot_keys:
         return rows.join(lookup.frame, on, how)
-    is_hot = F.xxhash64(*on).isin(hot_keys)
+    is_hot = key_hash.isin(hot_keys)
     hot = rows.where(is_hot).join(F.broadcast(lookup.frame.where(is_hot)), on, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup.frame.where(~is_hot), on, how))
 
 
-def _hot_key_hashes(rows: DataFrame, on: list[str]) -> list[int]:
+def _key_hash(rows: DataFrame, lookup: DataFrame, on: list[str]) -> Column:
+    """A hash that both sides agree on: that of the key in the type that the join compares."""
+    compared = rows.select(*on).union(lookup.select(*on)).schema
+    return F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in compared])
+
+
+def _hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The hashes of the heaviest keys, null included. The sample only chooses a row's route."""
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     heaviest = (
-        rows.select(F.xxhash64(*on).alias("key"))
+        rows.select(key_hash.alias("key"))
         .sample(fraction, seed=0)
         .groupBy("key")
         .count()

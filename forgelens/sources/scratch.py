@@ -79,13 +79,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_observed(
-    rows: DataFrame, path: str, metrics: dict[str, Column], partition_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    metrics: dict[str, Column],
+    partition_by: str | None = None,
+    codec: str | None = None,
 ) -> dict[str, Any]:
     """Write Parquet to a new folder and return the row count and ``metrics``, in one pass."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in metrics.items()]
     observed = rows.observe(observation, F.expr("count(1) AS rows"), *aggregates)
-    observed.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
+    writer = observed.write.options(**_WRITE_OPTIONS)
+    writer.parquet(path, partitionBy=partition_by, compression=codec)
     return observation.get
 
 
@@ -96,20 +101,27 @@ def _variable_bytes(value: str, kind: T.DataType) -> str | None:
     if isinstance(kind, T.StructType):
         parts = [_variable_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
         return " + ".join([f"{_WORD * len(kind)}L", *filter(None, parts)])
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"coalesce(array_size({value}), 0L) * {_WORD}"
+    if isinstance(kind, T.ArrayType):
+        slots = f"coalesce(array_size({value}), 0L) * {_WORD}"
+        if each := _variable_bytes("item", kind.elementType):
+            return f"{slots} + coalesce(aggregate({value}, 0L, (n, item) -> n + {each}), 0L)"
+        return slots
     if isinstance(kind, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)):
         return None
     raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
 
 
-def stage(rows: DataFrame, **metrics: Column) -> Staged:
-    """Compute ``rows`` now and keep them in the shared folder, observing ``metrics`` as well."""
+def stage(rows: DataFrame, *, codec: str | None = None, **metrics: Column) -> Staged:
+    """Compute ``rows`` now and keep them in the shared folder, observing ``metrics`` as well.
+
+    ``codec`` names a Parquet compression other than the session's, such as zstd for much text.
+    """
     for field in rows.schema:
         if size := _variable_bytes(f"`{field.name}`", field.dataType):
             metrics[f"bytes of {field.name}"] = F.expr(f"sum({size})")
     path = scratch_folder(rows.sparkSession, "staged")
-    staged = Staged(rows.sparkSession, path, rows.schema, write_observed(rows, path, metrics))
+    observed = write_observed(rows, path, metrics, codec=codec)
+    staged = Staged(rows.sparkSession, path, rows.schema, observed)
     if (in_block := _staged_in_block.get()) is not None:
         in_block.append(staged)
     return staged
