@@ -2,8 +2,9 @@
 
 Every window of the minimum length has an anchor: the short string in it with the lowest hash.
 Neighbouring windows with the same anchor form a segment. Equal windows have equal anchors, so a
-segment whose anchor occurs nowhere else repeats nothing. If all segments of an anchor are alike,
-the suffix at their start speaks for all their windows. Only the others need a suffix per window.
+segment whose anchor occurs nowhere else repeats nothing. Among equal segments, the suffix at their
+start speaks for all their windows. Single windows matter only where an anchor has different
+segments, and then only those of each segment's first document.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from forgelens.llm.suffix_runs import MAX_SUFFIX_BYTES
-from forgelens.llm.tasks import bounded_slices, count_up, group_starts, utf8_values
+from forgelens.llm.tasks import group_starts, utf8_values
 
 _SCAN_BITS = 16
 _SCAN_BYTES = 1 << 15
@@ -116,14 +117,27 @@ class Block:
             hashes += words[offset : offset + len(hashes)]
         return hashes
 
-    def runs(self, segments: Segments, shared: np.ndarray, varied: np.ndarray) -> Iterator[Run]:
-        """Sort the suffixes of the ``shared`` segments, with one per window of the ``varied``."""
-        starts, windows = segments.starts[shared], segments.windows[shared].astype(np.int64)
-        counts = np.where(varied[shared], windows, 1)
-        lengths = (self.min_bytes + windows - counts).astype(np.uint8)
-        for part in bounded_slices(counts, _RUN_SUFFIXES):
-            own = counts[part]
-            yield self._sorted(count_up(starts[part], own), np.repeat(lengths[part], own))
+    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
+        """A hash of the ``min_bytes`` bytes at some positions."""
+        words = np.ndarray(len(self.bytes) - 7, "<u8", self.bytes, 0, (1,))
+        hashes = np.zeros(len(starts), np.uint64)
+        for first in range(0, len(starts), _SCAN_BYTES):
+            part = slice(first, first + _SCAN_BYTES)
+            for offset in range(0, self.min_bytes, 8):
+                unused = np.uint64(8 * max(offset + 8 - self.min_bytes, 0))
+                hashes[part] = _mixed(hashes[part] + (words[starts[part] + offset] << unused))
+        return hashes
+
+    def documents_at(self, starts: np.ndarray) -> np.ndarray:
+        """The id of the document that holds each position."""
+        return self.ids[self.bounds.searchsorted(starts, "right") - 1]
+
+    def runs(self, starts: np.ndarray, lengths: np.ndarray) -> Iterator[Run]:
+        """Sort some suffixes, each cut off at its length, in runs of bounded size."""
+        order = np.argsort(starts, kind="stable")
+        for first in range(0, len(order), _RUN_SUFFIXES):
+            part = order[first : first + _RUN_SUFFIXES]
+            yield self._sorted(starts[part], lengths[part])
 
     def _sorted(self, starts: np.ndarray, lengths: np.ndarray) -> Run:
         width = self.max_bytes + 1
@@ -133,7 +147,7 @@ class Block:
         _, first, ranks = np.unique(
             rows.view(f"S{width}").ravel(), return_index=True, return_inverse=True
         )
-        documents = self.ids[self.bounds.searchsorted(starts, "right") - 1]
+        documents = self.documents_at(starts)
         return Run(starts, lengths, ranks, documents, rows[first], documents[first])
 
     def without(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:

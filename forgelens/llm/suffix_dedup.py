@@ -1,20 +1,21 @@
 """Removing repeated passages with a distributed, common-prefix-aware merge sort of suffixes.
 
-1. Documents are dealt into blocks. The blocks exchange hashes of their anchors, to learn which
-   suffixes may repeat at all; see ``suffix_blocks``.
+1. Documents are cut into blocks by id. The blocks exchange hashes to learn which suffixes may
+   repeat at all: first of whole segments, then of single windows; see ``suffix_blocks``.
 2. Each block sorts those suffixes, cuts the runs at sampled splitters and sends them front-coded.
 3. Each range merges its runs with a loser tree. Equal suffixes come out side by side, and all but
    those of the first document are reported back.
 4. Each block cuts out what was reported.
 
-Equal anchors and suffixes are gathered within a block first, so a passage that a third of all
-documents share is sent once per run. The texts are shuffled once, and that shuffle is read thrice.
+Equal suffixes are gathered within a run first, so a passage that a third of all documents share is
+sent once per run. The texts are shuffled once, compressed. Every step reads that shuffle and
+repeats the block's earlier steps, which is cheaper than storing what they found.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, repeat
 from math import ceil
@@ -22,64 +23,53 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from forgelens.llm.suffix_blocks import Block, Run, Segments
+from forgelens.llm.suffix_filter import ANSWERS, QUESTIONS, Census, answer
 from forgelens.llm.suffix_runs import entries, front_code, merge_runs
-from forgelens.llm.tasks import group_starts
+from forgelens.llm.tasks import count_up, group_slices, group_starts
+from forgelens.operators.ranking import rank_all
 
 MAX_MIN_BYTES = 128
 
 _MAX_SPLITTERS = 4096
 _SAMPLES_PER_SPLITTER = 32
-_BLOCKS_PER_BUCKET = 2
-_RANGES_PER_BLOCK = 2
-_HALF = np.uint64(32)
-
-
-def _schema(**columns: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
-
-
-_LONG, _BYTES = T.LongType(), T.BinaryType()
-_ANCHORS = _schema(bucket=_LONG, block=_LONG, anchors=_BYTES, contents=_BYTES)
-_MARKS = _schema(block=_LONG, shared=_BYTES, varied=_BYTES)
-_RUNS = _schema(
-    range=_LONG,
-    block=_LONG,
-    run=_LONG,
-    first_rank=_LONG,
-    shared=_BYTES,
-    rest_lengths=_BYTES,
-    rests=_BYTES,
-    documents=_BYTES,
-)
-_REPEATS = _schema(block=_LONG, run=_LONG, ranks=_BYTES)
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
-
+_BLOCKS_PER_BUCKET = 4
+# What a row weighs in a block beyond its text.
+_ROW_BYTES = 32
 
-def _table(rows: list[tuple], schema: T.StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema))
+_PARCELS = "block long, docs binary"
+_RUNS = "range long, block long, run long, first_rank long, size long, coded binary"
+_REPEATS = "block long, run long, ranks binary"
+_RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 
 
-def _numbers(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The packed numbers of all rows of a column."""
-    return np.frombuffer(b"".join(column.drop_null().to_pylist()), dtype)
+def _table(rows: Iterable[dict], columns: str) -> pa.Table:
+    types = {"long": pa.int64(), "binary": pa.binary()}
+    fields = [(name, types[kind]) for name, kind in map(str.split, columns.split(","))]
+    return pa.Table.from_pylist(list(rows), pa.schema(fields))
 
 
-def _groups(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    starts = group_starts(keys).tolist()
-    return zip(keys[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
+def _of_step(replies: pa.Table, step: str) -> pa.Table:
+    return replies.filter(pc.equal(replies["step"], step))
 
 
-def _found(values: np.ndarray, in_order: np.ndarray) -> np.ndarray:
-    """Which values a sorted array holds."""
-    if not len(in_order):
-        return np.zeros(len(values), bool)
-    return in_order.take(in_order.searchsorted(values), mode="clip") == values
+def _parcels(batches: Iterator[pa.RecordBatch], first_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A batch's documents by block, compressed. Those without an id are dealt out in turn."""
+    for batch in batches:
+        blocks = first_ids.searchsorted(batch["doc_id"].fill_null(0).to_numpy(), "right")
+        unnamed = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+        blocks[unnamed] = np.arange(unnamed.sum()) % (len(first_ids) + 1)
+        order = np.argsort(blocks, kind="stable")
+        for block, own in group_slices(blocks[order]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch.take(order[own]))
+            parcel = {"block": block, "docs": zstandard.compress(sink.getvalue(), 1)}
+            yield from _table([parcel], _PARCELS).to_batches()
 
 
 @dataclass(frozen=True)
@@ -89,74 +79,63 @@ class _Job:
     min_bytes: int
     buckets: int
     splitters: np.ndarray
-    # Beyond the most splitters that are broadcast, each range is divided further by a hash.
+    # Beyond the most splitters that tasks are sent, each range is divided further by a hash.
     parts_per_range: int
 
-    def _keys(self, segments: Segments) -> np.ndarray:
-        """Each anchor's bucket in the upper half of a number, and a hash in the lower."""
-        return segments.anchors % np.uint64(self.buckets << 32)
-
-    def send_anchors(self, docs: pa.Table) -> pa.Table:
-        """Each anchor with a hash of its segment; with two, the extremes, if it occurs again."""
-        segments = Block(docs, self.min_bytes).segments()
-        keys = self._keys(segments)
-        order = np.argsort(keys)
-        keys, contents = keys[order], segments.contents[order]
-        if not len(keys):
-            return _table([], _ANCHORS)
-        starts = group_starts(keys)
-        again = starts[np.diff(starts, append=len(keys)) > 1]
-        highest = np.maximum.reduceat(contents, starts)[starts.searchsorted(again)]
-        contents[starts], contents[again + 1] = np.minimum.reduceat(contents, starts), highest
-        sent = np.sort(np.append(starts, again + 1))
-        keys, contents = keys[sent], contents[sent]
-        block = docs["block"][0].as_py()
-        rows = [
-            (bucket, block, keys[own].astype(np.uint32).tobytes(), contents[own].tobytes())
-            for bucket, own in _groups(keys >> _HALF)
-        ]
-        return _table(rows, _ANCHORS)
-
-    def mark_anchors(self, sent: pa.Table) -> pa.Table:
-        """Tell each block which of its anchors are shared, and which have varied segments."""
-        records = _numbers(sent["anchors"], np.uint32).astype(np.uint64) << _HALF
-        records = np.sort(records | _numbers(sent["contents"], np.uint32))
-        anchors = records >> _HALF
-        again = anchors[1:] == anchors[:-1]
-        bucket = np.uint64(sent["bucket"][0].as_py() << 32)
-        shared = np.unique(anchors[1:][again]) | bucket
-        varied = np.unique(anchors[1:][again & (records[1:] != records[:-1])]) | bucket
-        rows = []
-        for block, packed in zip(sent["block"].to_pylist(), sent["anchors"]):
-            own = np.frombuffer(packed.as_py(), np.uint32) | bucket
-            own = own[group_starts(own)]
-            own = own[_found(own, shared)]
-            if len(own):
-                rows.append((block, own.tobytes(), own[_found(own, varied)].tobytes()))
-        return _table(rows, _MARKS)
-
-    def _runs(self, block: Block, marks: pa.Table) -> Iterator[Run]:
-        if not len(marks):
-            return iter(())
-        segments = block.segments()
-        keys = self._keys(segments)
-        shared = _found(keys, np.sort(_numbers(marks["shared"], np.uint64)))
-        varied = np.zeros_like(shared)
-        varied[shared] = _found(keys[shared], np.sort(_numbers(marks["varied"], np.uint64)))
-        return block.runs(segments, shared, varied)
+    def _block(self, parcels: pa.Table) -> Block:
+        streams = map(zstandard.decompress, parcels["docs"].to_pylist())
+        docs = pa.concat_tables(pa.ipc.open_stream(stream).read_all() for stream in streams)
+        return Block(docs, self.min_bytes)
 
-    def send_runs(self, docs: pa.Table, marks: pa.Table) -> pa.Table:
+    def _segment_census(self, block: Block) -> tuple[Segments, Census]:
+        segments = block.segments()
+        documents = block.documents_at(segments.starts)
+        return segments, Census(segments.anchors, segments.contents, documents, self.buckets)
+
+    def _window_census(self, block: Block, replies: pa.Table) -> tuple[tuple, np.ndarray, Census]:
+        """The starts and lengths of the segments to send whole, and the windows still in doubt."""
+        segments, census = self._segment_census(block)
+        whole, varied = census.verdicts(_of_step(replies, "segments"))
+        starts = count_up(segments.starts[varied], segments.windows[varied].astype(np.int64))
+        hashes, documents = block.window_hashes(starts), block.documents_at(starts)
+        wholes = segments.starts[whole], segments.windows[whole] + np.uint8(self.min_bytes - 1)
+        return wholes, starts, Census(hashes, np.uint64(0), documents, self.buckets)
+
+    def _runs(self, block: Block, replies: pa.Table) -> Iterator[Run]:
+        (starts, lengths), windows, census = self._window_census(block, replies)
+        windows = windows[census.verdicts(_of_step(replies, "windows"))[0]]
+        lengths = np.append(lengths, np.full(len(windows), self.min_bytes, np.uint8))
+        return block.runs(np.append(starts, windows), lengths)
+
+    def ask_about_segments(self, parcels: pa.Table) -> pa.Table:
+        _, census = self._segment_census(self._block(parcels))
+        return _table(census.questions(parcels["block"][0].as_py()), QUESTIONS)
+
+    def ask_about_windows(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        *_, census = self._window_census(self._block(parcels), replies)
+        return _table(census.questions(parcels["block"][0].as_py()), QUESTIONS)
+
+    def send_runs(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
         """Cut each sorted run at the splitters, and front-code the pieces."""
-        rows, block = [], docs["block"][0].as_py()
-        for number, run in enumerate(self._runs(Block(docs, self.min_bytes), marks)):
+        rows, block = [], parcels["block"][0].as_py()
+        for number, run in enumerate(self._runs(self._block(parcels), replies)):
             ranges, order = self._routes(run)
-            suffixes, documents = run.rows[order], run.first_documents[order]
-            shared, lengths, rests = front_code(suffixes, group_starts(ranges))
+            shared, lengths, rests = front_code(run.rows[order], group_starts(ranges))
             ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
-            for target, own in _groups(ranges):
-                own_rests = rests[ends[own.start] : ends[own.stop]]
-                packed = [a.tobytes() for a in (shared[own], lengths[own], own_rests, documents[own])]
-                rows.append((target, block, number, own.start, *packed))
+            documents = run.first_documents[order]
+            for target, own in group_slices(ranges):
+                parts = documents[own], shared[own], lengths[own]
+                coded = b"".join([*parts, rests[ends[own.start] : ends[own.stop]]])
+                rows.append(
+                    {
+                        "range": target,
+                        "block": block,
+                        "run": number,
+                        "first_rank": own.start,
+                        "size": own.stop - own.start,
+                        "coded": zstandard.compress(coded, 1),
+                    }
+                )
         return _table(rows, _RUNS)
 
     def _routes(self, run: Run) -> tuple[np.ndarray, np.ndarray]:
@@ -169,45 +148,54 @@ class _Job:
         order = np.argsort(ranges, kind="stable")
         return ranges[order], order
 
-    def merge(self, pieces: pa.Table) -> pa.Table:
-        """Report the suffixes of a range that a document with a smaller id has as well."""
-        rows = pieces.to_pylist()
-        runs = []
-        for number, row in enumerate(rows):
-            documents = np.frombuffer(row["documents"], np.int64).tolist()
-            origins = zip(documents, repeat(number), count(row["first_rank"]))
-            runs.append(entries(row["shared"], row["rest_lengths"], row["rests"], origins))
-        repeats = defaultdict(list)
-        firsts: list[tuple[int, int, int]] = []
-        for shared, suffix, origin in merge_runs(runs):
-            if shared < len(suffix):
-                firsts = [origin]
-            elif origin[0] == firsts[0][0]:
-                firsts.append(origin)
-            else:
-                later, firsts = ([origin], firsts) if origin > firsts[0] else (firsts, [origin])
-                for _, number, rank in later:
-                    repeats[number].append(rank)
-        found = [
-            (rows[number]["block"], rows[number]["run"], np.array(ranks, np.int32).tobytes())
-            for number, ranks in repeats.items()
-        ]
-        return _table(found, _REPEATS)
-
-    def cut(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
-        """Sort the block's runs again, which is cheaper than keeping them, and cut the repeats."""
-        block = Block(docs, self.min_bytes)
+    def cut(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        """Remove the suffixes that an earlier document of this block or another one has."""
+        block, repeats = self._block(parcels), _of_step(replies, "merge")
         starts, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
         for number, run in enumerate(self._runs(block, replies)):
-            reported = replies["ranks"].filter(pc.equal(replies["run"], number))
+            ranks = b"".join(repeats["ranks"].filter(pc.equal(repeats["run"], number)).to_pylist())
             seen_earlier = np.zeros(len(run.rows), bool)
-            seen_earlier[self._routes(run)[1][_numbers(reported, np.int32)]] = True
+            seen_earlier[self._routes(run)[1][np.frombuffer(ranks, np.int32)]] = True
             repeated = seen_earlier[run.ranks] | (run.documents > run.first_documents[run.ranks])
             starts.append(run.starts[repeated])
             lengths.append(run.lengths[repeated])
         return block.without(np.concatenate(starts), np.concatenate(lengths))
 
 
+def _merge_range(pieces: pa.Table) -> pa.Table:
+    """Report the suffixes of a range that a document with a smaller id has as well."""
+    rows, runs = pieces.to_pylist(), []
+    for number, row in enumerate(rows):
+        coded, size = zstandard.decompress(row.pop("coded")), row["size"]
+        documents = memoryview(coded)[: 8 * size].cast("q")
+        origins = zip(documents, repeat(number), count(row["first_rank"]))
+        shared, lengths = coded[8 * size : 9 * size], coded[9 * size : 10 * size]
+        runs.append(entries(shared, lengths, coded[10 * size :], origins))
+    repeats = defaultdict(list)
+    firsts: list[tuple[int, int, int]] = []
+    for shared, suffix, origin in merge_runs(runs):
+        if shared < len(suffix):
+            firsts = [origin]
+        elif origin[0] == firsts[0][0]:
+            firsts.append(origin)
+        else:
+            later, firsts = ([origin], firsts) if origin > firsts[0] else (firsts, [origin])
+            for _, number, rank in later:
+                repeats[number].append(rank)
+    found = [{**rows[n], "ranks": np.array(own, np.int32).tobytes()} for n, own in repeats.items()]
+    return _table(found, _REPEATS)
+
+
+def _layout(texts: DataFrame, block_bytes: int) -> tuple[np.ndarray, int]:
+    """The first id of each block after the first, and the number of rows."""
+    weight = (F.coalesce(F.length("text"), F.lit(0)) + _ROW_BYTES).alias("bytes")
+    placed = rank_all(texts.select("doc_id", weight), [F.col("doc_id")], "bytes")
+    blocks = placed.groupBy(F.expr(f"(running_count - bytes) div {block_bytes}"))
+    found = blocks.agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")).collect()
+    first_ids = np.array(sorted(row.first or 0 for row in found)[1:], np.int64)
+    return first_ids, sum(row.rows for row in found)
+
+
 def _splitters(texts: DataFrame, rows: int, ranges: int, min_bytes: int) -> np.ndarray:
     """Suffixes that cut a bounded sample into equal parts. They only decide who merges what."""
     wanted = ranges * _SAMPLES_PER_SPLITTER
@@ -223,41 +211,48 @@ def _splitters(texts: DataFrame, rows: int, ranges: int, min_bytes: int) -> np.n
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 8 << 20
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20
 ) -> DataFrame:
     """Remove every byte inside a string of ``min_bytes`` that a smaller ``doc_id`` has as well.
 
     Texts are UTF-8 bytes, strings never cross documents, and all are judged on the input. Returns
     each row's ``doc_id``, its ``n_bytes``, the maximal removed ``spans`` with exclusive ends, and
     the ``kept`` bytes, which may begin or end inside a character. A task holds about
-    ``block_bytes`` of text at a time, and longer documents whole.
+    ``block_bytes`` of text at a time, and longer documents whole; the driver holds an id per block.
 
     Bytes are removed only after comparing them. Hashes merely choose what to compare, and could
-    overlook a passage only if all differing segments of an anchor had the same 32-bit hash.
+    overlook a passage only if two segments of one anchor differed but had the same 32-bit hash.
 
     A null text is empty. Repeats within a document, or among rows with the same id, stay. A row
     without an id is left alone, other columns are ignored, and no rows give no rows.
     """
     if not 1 <= min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must be between 1 and {MAX_MIN_BYTES}")
-    context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    rows, size = texts.agg(F.count(F.lit(1)), F.sum(F.length("text"))).first()
-    blocks = max(ceil((size or 0) / block_bytes), min(context.defaultParallelism, rows // 64), 1)
-    ranges = min(blocks * _RANGES_PER_BLOCK, _MAX_SPLITTERS)
+    first_ids, rows = _layout(texts, block_bytes)
+    blocks = len(first_ids) + 1
+    ranges = min(blocks, _MAX_SPLITTERS)
     job = _Job(
         min_bytes,
         buckets=ceil(blocks / _BLOCKS_PER_BUCKET),
         splitters=_splitters(texts, rows, ranges, min_bytes),
-        parts_per_range=ceil(blocks * _RANGES_PER_BLOCK / ranges),
-    )
-    home = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(blocks))
-    by_block = texts.withColumn("block", home).repartition("block").groupBy("block")
-    anchors = by_block.applyInArrow(lambda own: job.send_anchors(own), _ANCHORS)
-    marks = anchors.groupBy("bucket").applyInArrow(lambda sent: job.mark_anchors(sent), _MARKS)
-    runs = by_block.cogroup(marks.groupBy("block")).applyInArrow(
-        lambda own, marked: job.send_runs(own, marked), _RUNS
+        parts_per_range=ceil(blocks / ranges),
     )
-    repeats = runs.groupBy("range").applyInArrow(lambda pieces: job.merge(pieces), _REPEATS)
-    replies = repeats.unionByName(marks, allowMissingColumns=True).groupBy("block")
-    return by_block.cogroup(replies).applyInArrow(lambda own, told: job.cut(own, told), _RESULT)
+    parcels = texts.mapInArrow(lambda batches: _parcels(batches, first_ids), _PARCELS)
+    by_block = parcels.repartition("block").groupBy("block")
+
+    def answered(questions: DataFrame, step: str) -> DataFrame:
+        answers = questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
+        return answers.withColumn("step", F.lit(step))
+
+    def in_blocks(step, replies: DataFrame, columns: str) -> DataFrame:
+        told = by_block.cogroup(replies.groupBy("block"))
+        return told.applyInArrow(lambda own, messages: step(own, messages), columns)
+
+    segments = by_block.applyInArrow(lambda own: job.ask_about_segments(own), QUESTIONS)
+    replies = answered(segments, "segments")
+    replies = replies.union(answered(in_blocks(job.ask_about_windows, replies, QUESTIONS), "windows"))
+    runs = in_blocks(job.send_runs, replies, _RUNS)
+    repeats = runs.groupBy("range").applyInArrow(_merge_range, _REPEATS)
+    replies = replies.unionByName(repeats.withColumn("step", F.lit("merge")), True)
+    return in_blocks(job.cut, replies, _RESULT)

@@ -56,6 +56,12 @@ def group_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def group_slices(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal keys: the key, and where it lies."""
+    starts = group_starts(keys).tolist()
+    return zip(keys[starts].tolist(), map(slice, starts, [*starts[1:], len(keys)]))
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -82,5 +88,4 @@ def count_up(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose weights add up to less than ``limit`` plus that of the last one."""
-    starts = group_starts((np.cumsum(weights) - weights) // limit).tolist()
-    return map(slice, starts, [*starts[1:], len(weights)])
+    return (own for _, own in group_slices((np.cumsum(weights) - weights) // limit))
