@@ -6,15 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions import events as kinds
 from forgelens.functions.times import MINUTE, hour_of_day, is_weekend
-from forgelens.operators.counters import count_by
 from forgelens.operators.profiles import profile
-from forgelens.operators.ranking import by_count
 from forgelens.operators.sessions import slot_spans
 from forgelens.sources.literals import constant_frame
 from forgelens.sources.scratch import stage
@@ -23,8 +22,8 @@ from forgelens.sources.scratch import stage
 HOLD_OUT = 5
 THRESHOLD = 0.5
 
-# The commonest endings of the training logins, such as "ci" in "build-ci", become features.
-_SUFFIX_FEATURES = 16
+# Every ending of a login, such as "ci" in "build-ci", is hashed to one of this many features.
+_SUFFIX_SLOTS = 1 << 12
 
 _TYPE_SHARES = {
     "pushes": kinds.PUSH,
@@ -106,31 +105,25 @@ def classify_accounts(events: DataFrame, labels: DataFrame) -> Classification:
         positives=F.count_if(trains & automated),
         negatives=F.count_if(trains & ~automated),
     )
-    score = F.col("contains")
+    scored = accounts.frame.withColumn("probability", F.col("contains"))
     if accounts.metrics["positives"] and accounts.metrics["negatives"]:
         numeric = [name for name in features.columns if name not in ("actor_id", "suffix")]
-        score = _fitted_score(accounts.frame.where(trains), numeric)
+        scored = _with_probability(accounts.frame, trains, numeric)
 
-    score = F.round(score, 6).alias("score")
-    scores = accounts.frame.select("actor_id", "role", "automated", score)
+    score = F.round("probability", 6).alias("score")
+    scores = scored.select("actor_id", "role", "automated", score)
     scores = scores.withColumn("predicted", F.col("score") >= THRESHOLD)
     return Classification(scores.drop("automated"), _quality(scores.where(F.col("role") == "test")))
 
 
-def _fitted_score(examples: DataFrame, numeric: list[str]) -> Column:
-    """The fitted model as a plain expression, so that scoring stays in generated code."""
-    suffixes = count_by(examples.where(F.col("suffix") != ""), "suffix")
-    common = suffixes.orderBy(*by_count("suffix")).limit(_SUFFIX_FEATURES).collect()
-    inputs = {name: F.col(name) for name in numeric}
-    for row in common:
-        inputs[f"ends_in_{row.suffix}"] = F.col("suffix").eqNullSafe(row.suffix).cast("double")
-
-    training = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(
-        examples.withColumns({**inputs, "label": F.col("automated").cast("double")})
-    )
+def _with_probability(accounts: DataFrame, trains: Column, numeric: list[str]) -> DataFrame:
+    """Fit the model to the training accounts and add every account's ``probability``."""
+    endings = FeatureHasher(inputCols=["suffix"], outputCol="ending", numFeatures=_SUFFIX_SLOTS)
+    assembler = VectorAssembler(inputCols=[*numeric, "ending"], outputCol="features")
+    examples = assembler.transform(endings.transform(accounts))
+    training = examples.where(trains).withColumn("label", F.col("automated").cast("double"))
     model = LogisticRegression(regParam=0.02, maxIter=50, tol=1e-5).fit(training)
-    terms = (value * float(weight) for value, weight in zip(inputs.values(), model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
 
 
 def _quality(held_out: DataFrame) -> DataFrame:

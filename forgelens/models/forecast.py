@@ -8,36 +8,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import total
-from forgelens.functions.times import (
-    HOUR,
-    HOURS_PER_WEEK,
-    is_weekend,
-    period_start,
-    to_hour_number,
-    within_hours,
-)
+from forgelens.functions.times import HOUR, HOURS_PER_WEEK, is_weekend, period_start, to_hour_number
 from forgelens.reports.timeline import hourly_counts
 from forgelens.sources.scratch import stage
 
 
-def forecast_week(
-    events: DataFrame, start: datetime, history_weeks: int = 8, level_weeks: int = 2
-) -> DataFrame:
+def forecast_week(events: DataFrame, start: datetime, level_weeks: int = 2) -> DataFrame:
     """The ``forecast`` and the ``actual`` count for each of the 168 hours from ``start``.
 
-    The forecast is a rhythm times a level, both from before ``start``. The rhythm is how an hour
-    of the day usually compares with its week, apart for working days and weekends, and the level is
-    what the last ``level_weeks`` come to once the rhythm is divided out. Both are medians, which
-    lost archives and spam waves do not move.
+    The forecast is a rhythm times a level, from all hours before ``start``. The rhythm is how an
+    hour of the day usually compares with its week, apart for working days and weekends, and the
+    level is what the last ``level_weeks`` come to once the rhythm is divided out. Both are medians,
+    which lost archives and spam waves do not move.
     """
-    first = to_hour_number(start)
-    hours = _hour_grid(events, first - history_weeks * HOURS_PER_WEEK, first + HOURS_PER_WEEK)
-    hours = hours.withColumns(
-        {
-            "weeks_ago": F.ceil((first - F.col("hour")) / HOURS_PER_WEEK),
-            "hour_of_day": F.pmod("hour", F.lit(24)),
-            "is_weekend": is_weekend("hour_start"),
-        }
+    hours = _hour_grid(events, to_hour_number(start), level_weeks).withColumns(
+        {"hour_of_day": F.pmod("hour", F.lit(24)), "is_weekend": is_weekend("hour_start")}
     )
     slot = ["hour_of_day", "is_weekend"]
     history = hours.where(F.col("weeks_ago") > 0)
@@ -62,13 +47,21 @@ def forecast_week(
     )
 
 
-def _hour_grid(events: DataFrame, low: int, high: int) -> DataFrame:
-    """The ``event_count``, zero included, of every hour from ``low`` up to ``high``."""
-    counts = hourly_counts(events.where(within_hours("created_at", low, high)))
-    every_hour = events.sparkSession.range(low, high, numPartitions=1).toDF("hour")
+def _hour_grid(events: DataFrame, first: int, level_weeks: int) -> DataFrame:
+    """The ``event_count``, zero included, of each hour up to the end of the week from ``first``.
+
+    Weeks before the last ``level_weeks`` that have no event at all say nothing and are left out.
+    """
+    end = period_start(F.lit(first + HOURS_PER_WEEK), HOUR)
+    weeks_ago = F.ceil((first - F.col("hour")) / HOURS_PER_WEEK)
+    counts = stage(hourly_counts(events.where(F.col("created_at") < end))).frame
+    weeks = counts.select(weeks_ago.alias("id")).union(events.sparkSession.range(level_weeks + 1))
+    begin = first - F.col("id") * HOURS_PER_WEEK
+    every_hour = F.explode(F.sequence(begin, begin + HOURS_PER_WEEK - 1)).alias("hour")
     grid = (
-        counts.unionByName(every_hour, allowMissingColumns=True)
+        counts.unionByName(weeks.distinct().select(every_hour), allowMissingColumns=True)
         .groupBy("hour")
         .agg(total("event_count").alias("event_count"))
     )
-    return stage(grid.withColumn("hour_start", period_start(F.col("hour"), HOUR))).frame
+    labels = {"hour_start": period_start(F.col("hour"), HOUR), "weeks_ago": weeks_ago}
+    return stage(grid.withColumns(labels)).frame

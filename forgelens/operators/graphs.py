@@ -78,36 +78,51 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return _groups(nodes, levels)
 
 
-def modularity_communities(
-    nodes: DataFrame, links: DataFrame, tolerance: float = 1e-3, max_levels: int = 20
-) -> DataFrame:
+def modularity_communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """A ``group`` for each ``member`` of ``nodes``, chosen to give the links a high modularity.
 
     ``links`` are ``(a, b, weight)``. On each level a group picks the neighbour whose union with it
     raises modularity most, and joins it if that one is larger and stays put. Groups only merge
-    along links, so each is connected. It ends when a level gains less than ``tolerance``.
+    along links, so each is connected. It ends when no two groups would gain by merging.
     """
     levels = []
-    for _ in range(max_levels):
+    for level in count():
         merged = links.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
         current = stage(merged, whole=total("weight"))
         whole = current.metrics["whole"]
         if not whole:
             break
-        wishes = stage(_best_merges(current.frame, whole), gain=F.sum("gain"))
+        wishes = stage(_best_merges(current.frame, whole))
         if not wishes.rows:
             break
-        asking = wishes.frame.select(F.col("node").alias("mover"), F.col("target").alias("node"))
-        granted = join_lookup(asking, wishes, ["node"], "left_anti")
-        levels.append(stage(granted.select("mover", "node").toDF("node", "target")))
-        if wishes.metrics["gain"] < tolerance:
-            break
+        levels.append(stage(_granted(wishes, level)))
         links = _contracted(current.frame, levels[-1])
     return _groups(nodes, levels)
 
 
+def _granted(wishes: Staged, level: int) -> DataFrame:
+    """The wishes whose ``target`` stays put.
+
+    A target without a wish stays anyway. Along a chain of wishes a seeded coin picks the movers
+    and the stayers, so the chain shrinks by a constant share on each level.
+    """
+
+    def heads(column: str) -> Column:
+        return F.xxhash64(F.lit(level), column) < 0
+
+    def onward(rows: DataFrame, name: str) -> DataFrame:
+        asking = rows.withColumn("node", F.coalesce(*reversed(rows.columns[1:])))
+        return join_lookup(asking, wishes, ["node"], "left").withColumnRenamed("target", name)
+
+    first = onward(wishes.frame.toDF("mover", "host"), "second").drop("node")
+    chains = onward(first if fits_broadcast(wishes) else stage(first).frame, "third")
+    by_coin = F.col("third").isNotNull() & heads("mover") & ~heads("host")
+    granted = chains.where(F.col("second").isNull() | by_coin)
+    return granted.select(F.col("mover").alias("node"), F.col("host").alias("target"))
+
+
 def _best_merges(links: DataFrame, whole: int) -> DataFrame:
-    """Each node's best ``target`` and the modularity ``gain``, if that is a larger neighbour."""
+    """Each node's best ``target`` for a gain in modularity, if that is a larger neighbour."""
     degrees = stage(_both_ways(links).groupBy("node").agg(F.sum("weight").alias("degree")))
     pairs = links.where(F.col("a") != F.col("b"))
     for end in ("a", "b"):
@@ -122,7 +137,7 @@ def _best_merges(links: DataFrame, whole: int) -> DataFrame:
         .agg(F.max(F.struct(gain, "neighbour")).alias("best"))
     )
     return best.where(F.col("best.neighbour") > F.col("node")).select(
-        "node.node", F.col("best.neighbour.node").alias("target"), "best.gain"
+        "node.node", F.col("best.neighbour.node").alias("target")
     )
 
 
@@ -205,7 +220,7 @@ def _pass_on(scores: DataFrame, lists: Staged, damping: float) -> DataFrame:
         shares, key = shares.withColumn("shard", F.explode(shards)), ["node", "shard"]
     return (
         lists.frame.drop("degree")
-        .join(shares.hint("shuffle_hash"), key)
+        .join(shares, key)
         .selectExpr("explode(neighbours) AS node", "share")
         .groupBy("node")
         .agg(F.expr("count(1) AS degree"), (1 - damping + damping * F.sum("share")).alias("score"))

@@ -33,9 +33,9 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     probes = proposed.select(
         "earlier", "set_id", "sizes", "leading", F.explode_outer("tail").alias("member")
     )
-    present = members.select("set_id", "member", F.lit(True).alias("present"))
+    present = stage(members.select("set_id", "member", F.lit(True).alias("present")))
     counted = (
-        probes.join(present, ["set_id", "member"], "left")
+        join_lookup(stage(probes).frame, present, ["set_id", "member"], "left")
         .groupBy("earlier", "set_id", "sizes", "leading")
         .agg((F.col("leading") + F.count("present")).alias("shared"))
     )

@@ -9,7 +9,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from forgelens.operators import islands
+from forgelens.operators import graphs, islands
 from forgelens.operators.graphs import connected_components, roots
 from forgelens.operators.overlap import _leading_members, _possible_members, overlapping_sets
 from forgelens.reports import network
@@ -165,3 +165,19 @@ def test_members_of_every_set_propose_no_pairs(spark):
     rows = [(name, member) for name in range(100) for member in (-1, -2, name // 2)]
     members = _possible_members(frame(spark, "set_id long, member long", rows), 3)
     assert min(bag(_leading_members(members, 3), "member")) == (0,)
+
+
+def test_a_long_weighted_chain_merges_until_nothing_gains_in_few_levels(spark, monkeypatch):
+    levels, granted = [], graphs._granted
+    monkeypatch.setattr(graphs, "_granted", lambda *given: levels.append(1) or granted(*given))
+    links = [(node, node + 1, node + 1) for node in range(999)]
+    found = graphs.modularity_communities(
+        spark.range(1000), frame(spark, "a long, b long, weight long", links)
+    )
+    group, degree = lookup(found, "member", "group"), Counter()
+    for a, b, weight in links:
+        degree[group[a]] += weight
+        degree[group[b]] += weight
+    between = [(group[a], group[b], weight) for a, b, weight in links if group[a] != group[b]]
+    assert all(weight * degree.total() <= degree[a] * degree[b] for a, b, weight in between)
+    assert len(between) > 10 and len(levels) < 25
