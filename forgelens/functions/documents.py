@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 as nearly every event spells it, and with its optional parts: clock, seconds and zone.
+# ISO-8601 as nearly every event spells it, and with every part optional that may be left out.
 _FULL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_ANY_TIME = r"^(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_ANY_TIME = (
+    r"^(\d{4})(-?)(\d\d)\2(\d\d)"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
 
 # Spark's names for the types of a scalar variant, as JSON kinds. All other types are numbers.
 _SCALAR_KINDS = {"BOOLEAN": "boolean", "STRING": "string", "VOID": "null"}
@@ -29,13 +32,9 @@ def iso_time(text: Column | str) -> Column:
         return F.nullif(F.regexp_extract(text, _ANY_TIME, group), F.lit(""))
 
     text = F.col(text) if isinstance(text, str) else text
-    spelled_out = F.concat(
-        part(1),
-        F.lit("T"),
-        F.coalesce(part(2), F.lit("00:00")),
-        F.coalesce(part(3), F.lit(":00")),
-        F.coalesce(part(4), F.lit("Z")),
-    )
+    clock = [F.coalesce(part(group), F.lit("00")) for group in (5, 6, 7, 8)]
+    parts = [part(1), part(3), part(4), *clock, F.coalesce(part(9), F.lit("Z"))]
+    spelled_out = F.when(text.rlike(_ANY_TIME), F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts))
     return F.when(text.rlike(_FULL_TIME), text).otherwise(spelled_out).try_cast("timestamp")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,17 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
+# A field name that no text can know.
+_MARK = f"m{uuid.uuid4().hex[:16]}"
+
 
 def _envelope(text: str) -> Column:
-    """A text as the field ``doc`` of an object that ends with a mark.
+    """A text as the start of an array that ends with a mark.
 
-    Spark stops reading after the first JSON value. In the envelope, whatever follows that value
-    becomes a syntax error or keeps the parser from reaching the mark.
+    Spark stops reading after the first JSON value. In the envelope the mark is the second element
+    only if the text is exactly one value, whatever the text does to the brackets around it.
     """
-    return F.concat(F.lit('{"doc":'), text, F.lit(',"closed":true}'))
+    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
 
 
 def _with_parsed(rows: DataFrame, parse: Column) -> DataFrame:
@@ -43,12 +48,13 @@ def with_document(rows: DataFrame, fields: str, text: str = PAYLOAD) -> DataFram
     shape, such as a string in place of an object, is null and leaves the others alone.
     """
     envelope = _envelope(text)
-    schema = f"doc struct<{fields}>, closed boolean, flawed string"
+    schema = f"{_MARK} array<struct<{fields}, {_MARK} boolean>>, flawed string"
+    document, closing = (F.get(f"_parsed.{_MARK}", place) for place in (0, 1))
     # Spark flags wrong shapes and syntax errors alike, so the few flagged rows are checked again.
     well_formed = F.isnull("_parsed.flawed") | F.isnotnull(F.json_object_keys(envelope))
     return (
         _with_parsed(rows, F.from_json(envelope, schema, _STRICT_JSON))
-        .withColumn("doc", F.when(F.col("_parsed.closed") & well_formed, F.col("_parsed.doc")))
+        .withColumn("doc", F.when(closing[_MARK] & well_formed, document))
         .drop("_parsed")
     )
 
@@ -56,8 +62,8 @@ def with_document(rows: DataFrame, fields: str, text: str = PAYLOAD) -> DataFram
 def whole_documents(rows: DataFrame, text: str = PAYLOAD) -> DataFrame:
     """Each text that is one JSON value as the variant ``doc``, for fields not known in advance."""
     parsed = _with_parsed(rows, F.try_parse_json(_envelope(text)))
-    complete = parsed.where(F.try_variant_get("_parsed", "$.closed", "boolean"))
-    return complete.select(F.try_variant_get("_parsed", "$.doc", "variant").alias("doc"))
+    complete = parsed.where(F.try_variant_get("_parsed", f"$.{_MARK}[1].{_MARK}", "boolean"))
+    return complete.select(F.try_variant_get("_parsed", f"$.{_MARK}[0]", "variant").alias("doc"))
 
 
 def records_of_type(bronze: DataFrame, event_type: str, fields: str) -> DataFrame:

@@ -6,10 +6,10 @@ from datetime import timezone
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forgelens.operators.parsing import parse_events, records_of_type
+from forgelens.operators.parsing import parse_events, whole_documents, with_document
 from forgelens.reports.quality import field_inventory, invalid_records
 from forgelens.tables import EVENT_COLUMNS
-from tests.support import bag, bronze_frame, document, event, lookup
+from tests.support import bag, bronze_frame, document, event, lookup, utc
 
 NOTHING = (None,) * len(EVENT_COLUMNS)
 
@@ -103,3 +103,34 @@ def test_inventory_counts_a_repeated_key_once(spark):
         ]
     )
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_text_that_continues_an_outer_value_is_malformed(spark):
+    # The texts are made up, and damaged on purpose.
+    text = document(event())
+    broken = [text + ',"x":1', text + ',"closed":true} junk', '42,"doc":{"id":77}']
+    broken += ['{"id":10,"login":"alice"},"repo":{"id":100,"name":"a/b"}', text + '],"x":[1']
+    assert parsed(spark, broken) == {NOTHING: len(broken)}
+    assert not whole_documents(bronze_frame(spark, broken)).count()
+
+
+def test_a_slice_of_an_event_is_a_document_only_if_python_agrees(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    text = document(event(), payload={"commits": [{"id": 1}, {"id": 2}]})
+    slices = [text[start:end] for end in range(len(text) + 1) for start in range(end)]
+    accepted = with_document(bronze_frame(spark, slices), "id string").where("doc IS NOT NULL")
+    assert bag(accepted, "_airbyte_data") == bag((own,) for own in slices if is_object(own))
+
+
+def test_times_in_the_basic_format_and_with_a_decimal_comma(spark):
+    times = ["20240212T010000Z", "2024-02-12T01Z", "20240212T0300+0200", "2024-02-12T01:00:00,5Z"]
+    events = parse_events(bronze_frame(spark, [json.dumps({"created_at": t}) for t in times]))
+    assert bag(events, "created_at") == {
+        (utc("2024-02-12 01:00"),): 3,
+        (utc("2024-02-12 01:00:00.500"),): 1,
+    }
