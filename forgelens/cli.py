@@ -39,7 +39,7 @@ STREAMS = {
 
 def _gold_options(args: argparse.Namespace) -> GoldOptions:
     """A warehouse that is refreshed every hour should not read all of silver each time."""
-    return GoldOptions(incremental_summary=True, count_late_events=args.count_late_events)
+    return GoldOptions(incremental_summary=True, count_late_events=not args.event_time_cursors)
 
 
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     switch(rebuild, "compact", "first keep one row per event id")
 
     for sub in (*loads, rebuild):
-        switch(sub, "count-late-events", "let gold's cursors follow load time, not event time")
+        switch(sub, "event-time-cursors", "follow event time, and so pass over late events")
         sub.add_argument("--run-time", **time, help="the stamp on new rows; by default now")
 
     command(_unpack, "downloads", "store")

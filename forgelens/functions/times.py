@@ -30,19 +30,15 @@ def to_micros(moment: datetime) -> int:
     return (moment - EPOCH) // timedelta(microseconds=1)
 
 
-def from_micros(micros: int | None) -> datetime | None:
-    """The UTC datetime of a ``unix_micros`` value."""
-    return None if micros is None else EPOCH + timedelta(microseconds=micros)
-
-
 def to_hour_number(moment: datetime) -> int:
     """Whole hours since the epoch."""
     return to_micros(moment) // (HOUR * MICROS_PER_SECOND)
 
 
-def instant(moment: datetime | None) -> Column:
-    """A timestamp literal."""
-    return F.timestamp_micros(F.lit(None if moment is None else to_micros(moment)).cast("long"))
+def instant(moment: datetime | int | None) -> Column:
+    """A timestamp literal. Microseconds since the epoch also reach years that a datetime lacks."""
+    micros = to_micros(moment) if isinstance(moment, datetime) else moment
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 def period_number(time: Column | str, seconds: int) -> Column:

@@ -13,11 +13,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import EPOCH, from_micros, instant, to_micros, utc_date
+from forgelens.functions.times import EPOCH, instant, utc_date
 from forgelens.sources.literals import constant_frame
 from forgelens.tables import DAY_COLUMN
 
-Cursors = Mapping[str, datetime | None]
+# Microseconds since the epoch, as an event may be dated beyond the years that a datetime holds.
+Cursors = Mapping[str, int | None]
 
 # The columns of silver that a cursor can follow.
 EVENT_TIME = "created_at"
@@ -26,14 +27,14 @@ LOAD_TIME = "loaded_at"
 _CURSOR = "last_processed_timestamp"
 
 
-def cursor_times(cursors: DataFrame, names: Sequence[str]) -> dict[str, datetime | None]:
+def cursor_times(cursors: DataFrame, names: Sequence[str]) -> Cursors:
     """The cursor of each named counter; one that has no row yet stands at the epoch."""
     named = cursors.where(F.col("table_name").isin(list(names)))
     stored = dict(named.select("table_name", F.unix_micros(_CURSOR)).collect())
-    return {name: from_micros(stored[name]) if name in stored else EPOCH for name in names}
+    return {name: stored.get(name, 0) for name in names}
 
 
-def _after(events: DataFrame, cursor: datetime | None, clock: str) -> DataFrame:
+def _after(events: DataFrame, cursor: datetime | int | None, clock: str) -> DataFrame:
     later = F.col(clock) > instant(cursor)
     if clock == EVENT_TIME and cursor is not None and DAY_COLUMN in events.columns:
         later &= F.col(DAY_COLUMN) >= utc_date(instant(cursor))
@@ -41,7 +42,7 @@ def _after(events: DataFrame, cursor: datetime | None, clock: str) -> DataFrame:
 
 
 def events_after(
-    events: DataFrame, cursor: datetime | None = EPOCH, clock: str = EVENT_TIME
+    events: DataFrame, cursor: datetime | int | None = EPOCH, clock: str = EVENT_TIME
 ) -> DataFrame:
     """The events strictly after a cursor. A null cursor or a null event time selects nothing.
 
@@ -51,20 +52,20 @@ def events_after(
     return later if clock == EVENT_TIME else _after(later, EPOCH, EVENT_TIME)
 
 
-def latest_time(events: DataFrame, cursors: Cursors, clock: str = EVENT_TIME) -> datetime | None:
+def latest_time(events: DataFrame, cursors: Cursors, clock: str = EVENT_TIME) -> int | None:
     """The greatest time on a clock. Older files are read only if nothing is past the cursors."""
 
-    def latest(rows: DataFrame) -> datetime | None:
-        return from_micros(rows.agg(F.unix_micros(F.max(clock))).first()[0])
+    def latest(rows: DataFrame) -> int | None:
+        return rows.agg(F.unix_micros(F.max(clock))).first()[0]
 
     known = [cursor for cursor in cursors.values() if cursor is not None]
     if not known:
         return latest(events)
-    just_before = from_micros(to_micros(max(known)) - 1)
-    return latest(_after(events, just_before, clock)) or latest(events)
+    recent = latest(_after(events, max(known) - 1, clock))
+    return latest(events) if recent is None else recent
 
 
-def advanced(cursors: Cursors, latest: datetime | None, rewind: bool = False) -> Cursors:
+def advanced(cursors: Cursors, latest: int | None, rewind: bool = False) -> Cursors:
     """The cursors moved to ``latest``: never to null, and backwards only with ``rewind``."""
     if latest is None:
         return cursors

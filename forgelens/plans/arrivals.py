@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.events import BOT_MARKER, has_bot_login, has_org
 from forgelens.functions.numbers import total_if
-from forgelens.functions.times import from_micros, instant, utc_date
+from forgelens.functions.times import instant, utc_date
 from forgelens.operators.joins import measured_side
 from forgelens.operators.summary import TOTALS, event_tallies
 from forgelens.reports.estimates import daily_sketches, merge_sketches
@@ -49,7 +49,7 @@ COUNTED_IDS = Table(
 def _loaded_after(silver: DataFrame, cursor: int | None) -> DataFrame:
     if cursor is None:
         return silver
-    return silver.where(F.col("loaded_at") > instant(from_micros(cursor)))
+    return silver.where(F.col("loaded_at") > instant(cursor))
 
 
 def _last_load() -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -99,7 +99,7 @@ class GoldRefresh:
     added: dict[str, int]
     totals: dict[str, int]
     cursors: cursors.Cursors
-    latest: datetime | None
+    latest: int | None
 
 
 def refresh_gold(
@@ -176,7 +176,7 @@ def _refresh(
         new_events = cursors.events_after(silver, before[counter.name], options.clock)
         return _update_counter(run, counter, new_events, run_time, options)
 
-    def move_cursors() -> datetime | None:
+    def move_cursors() -> int | None:
         latest = cursors.latest_time(silver, before, options.clock)
         moved = cursors.advanced(before, latest)
         run.replace(CURSORS, cursors.with_cursors(cursor_table, moved, run_time))
@@ -194,9 +194,10 @@ def _refresh(
         cursors=cursors.advanced(before, latest),
         latest=latest,
     )
-    log.info("added %s events to gold, which has read up to %s", refresh.added, latest)
-    if not options.count_late_events and latest and to_micros(latest) > to_micros(run_time):
-        log.warning("an event dated %s makes the cursors pass over all events up to then", latest)
+    log.info("added %s events to gold", refresh.added)
+    if not options.count_late_events and latest and latest > to_micros(run_time):
+        ahead = timedelta(microseconds=latest - to_micros(run_time))
+        log.warning("an event dated %s ahead makes the cursors pass over all up to then", ahead)
     return refresh
 
 

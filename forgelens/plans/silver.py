@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import json_string, whole_number
-from forgelens.functions.times import from_micros, instant, to_micros
+from forgelens.functions.times import instant, to_micros
 from forgelens.operators.copies import delivery_order, first_deliveries, one_row_per_event
 from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import parse_events, with_document
@@ -69,12 +69,13 @@ def load_silver(
     quarantine, so loading the same records again changes nothing. With ``keep_copies`` only stored
     ids block a record: every copy of a new id is appended, and so is every record without one.
 
-    Rows, quarantine and ``progress`` are published together. With nothing new, no table is written.
+    Rows, quarantine and ``progress`` are published together. With nothing new, no table changes.
+    ``bronze`` needs no column but the payload.
     """
     run = silver.begin()
     run.create(SILVER)
     take = _take_every_copy if keep_copies else _take_first_copies
-    appended, quarantined = take(run, parse_events(bronze), run_time)
+    appended, quarantined = take(run, parse_events(_as_deliveries(bronze)), run_time)
     run.publish(**progress)
     load = SilverLoad(appended, quarantined, silver.read(WITH_COPIES, since=run.previous))
     log.info("appended %d rows to silver and quarantined %d records", appended, quarantined)
@@ -92,7 +93,7 @@ def load_new_deliveries(silver: Store, bronze: DataFrame, run_time: datetime) ->
     """
     cursor = silver.begin().progress.get("last_delivery")
     if cursor is not None:
-        bronze = bronze.where(F.col("emitted_at") >= instant(from_micros(cursor)))
+        bronze = bronze.where(F.col("emitted_at") >= instant(cursor))
     latest = bronze.agg(F.unix_micros(F.max("emitted_at"))).first()[0]
     return load_silver(silver, bronze, run_time, last_delivery=cursor if latest is None else latest)
 
@@ -123,16 +124,18 @@ def _not_stored(run: Run, batch: Staged) -> DataFrame:
 
 
 def _append_events(run: Run, events: DataFrame, run_time: datetime) -> int:
-    if events.isEmpty():
-        return 0
-    return run.append(SILVER, events.withColumn("loaded_at", _load_stamp(run, run_time))).rows
+    """Stamp with the run time, or just past the last load's: jobs follow silver by this stamp."""
+    stamp = max(to_micros(run_time), run.progress.get("last_load", -1) + 1)
+    appended = run.append(SILVER, events.withColumn("loaded_at", instant(stamp))).rows
+    if appended:
+        run.progress["last_load"] = stamp
+    return appended
 
 
-def _load_stamp(run: Run, run_time: datetime) -> Column:
-    """The run time, moved past the last load's if need be: jobs follow silver by this stamp."""
-    stamp = max(to_micros(run_time), run.progress.get("last_load", -1) + 1)
-    run.progress["last_load"] = stamp
-    return instant(from_micros(stamp))
+def _as_deliveries(bronze: DataFrame) -> DataFrame:
+    """Give a table of bare payloads the columns that tell deliveries apart, from their text."""
+    defaults = {"record_id": F.xxhash64(PAYLOAD), "emitted_at": instant(None)}
+    return bronze.withColumns({k: v for k, v in defaults.items() if k not in bronze.columns})
 
 
 def id_range() -> dict[str, Column]:
@@ -167,7 +170,7 @@ def _quarantine(run: Run, batch: Staged) -> int:
         return 0
     rejects = batch.frame.where(F.col("event_id").isNull()).select(*QUARANTINE.columns)
     new = rejects.join(run.read(QUARANTINE), "record_id", "left_anti")
-    return 0 if new.isEmpty() else run.append(QUARANTINE, new).rows
+    return run.append(QUARANTINE, new).rows
 
 
 @temporary_staging()

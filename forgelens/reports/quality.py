@@ -19,7 +19,7 @@ from forgelens.operators.counters import count_by
 from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import whole_documents, with_document
 from forgelens.operators.ranking import with_latest_before
-from forgelens.session import settings
+from forgelens.session import with_settings
 from forgelens.sources.literals import as_rows, labelled
 from forgelens.sources.scratch import stage
 from forgelens.tables import EVENT_COLUMNS, PAYLOAD
@@ -64,15 +64,16 @@ def field_inventory(bronze: DataFrame) -> DataFrame:
     event_type = json_string(F.try_variant_get("doc", "$.type", "variant")).alias("event_type")
     field, kind = F.concat("prefix", "key").alias("field"), json_kind(F.col("value")).alias("kind")
     # Without this, a key that one object repeats would make Spark reject the whole record.
-    with settings(bronze.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return stage(
-            whole_documents(bronze)
-            .select(event_type, "doc")
-            .select("event_type", as_rows(levels))
-            .select("event_type", "prefix", F.explode("fields"))
-            .groupBy("event_type", field, kind)
-            .agg(F.count(F.lit(1)).alias("records"))
-        ).frame
+    lenient = with_settings(bronze, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    counts = stage(
+        whole_documents(lenient)
+        .select(event_type, "doc")
+        .select("event_type", as_rows(levels))
+        .select("event_type", "prefix", F.explode("fields"))
+        .groupBy("event_type", field, kind)
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    return counts.in_session(bronze.sparkSession).frame
 
 
 def reconcile_deliveries(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -32,20 +32,18 @@ def build_session(app_name: str = "forgelens") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def with_settings(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own with some other settings, which no other job sees."""
+    spark, own = rows.sparkSession, rows.sparkSession.newSession()
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if own.conf.isModifiable(key) or key.startswith("spark.forgelens."):
+            own.conf.set(key, value)
+    view = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -8,7 +8,7 @@ visible and can simply be started again. Nothing is ever overwritten or removed:
     <root>/run=000007/_contents.json                 the folders of every table as of run 7,
                                                      and how far the job has read its input
 
-A store takes one writer at a time. A second one fails when it publishes.
+A store takes one writer at a time, which its scheduler must ensure.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ Days = Collection[str | None]
 
 _CONTENTS = "_contents.json"
 _PENDING = "_pending"
+# Ends the folder name of rows that take the place of others.
+_REWRITTEN = ".rewritten"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -97,7 +99,7 @@ class Store:
         return [f"{self.root}/{folder}" for folder in runs + attempts]
 
     def file_pattern(self, table: Table) -> str:
-        """A glob over a table's published files, for a stream to follow while it only grows."""
+        """A glob over the files appended to a table, for a stream. It matches no rewritten row."""
         return f"{self.root}/run=*/table={table.name}" + ("/*" if table.day else "")
 
     def _numbers(self) -> list[int]:
@@ -166,7 +168,7 @@ class Run:
 
     def replace(self, table: Table, rows: DataFrame, **metrics: Column) -> Written:
         """Replace a table's rows. They may be computed from the table itself."""
-        return self._write(table, rows, table.schema, [], metrics)
+        return self._write(table, rows, table.schema, [], metrics, _REWRITTEN)
 
     def append(
         self, table: Table, rows: DataFrame, replacing: Days = (), **metrics: Column
@@ -176,7 +178,7 @@ class Run:
         if replacing:
             dropped = _day_names(replacing, parts)
             parts = [part for part in parts if part["day"] not in dropped]
-        return self._write(table, rows, schema, parts, metrics)
+        return self._write(table, rows, schema, parts, metrics, _REWRITTEN if replacing else "")
 
     def publish(self, **progress: Any) -> None:
         """Make all writes and the job's new progress visible at once; without any, do nothing."""
@@ -209,6 +211,7 @@ class Run:
         schema: T.StructType,
         kept: list[dict[str, Any]],
         metrics: dict[str, Column],
+        suffix: str,
     ) -> Written:
         """Write the declared columns and any further ones, which older rows then read as null."""
         fields = [field for field in rows.schema if not (table.day and field.name == DAY_COLUMN)]
@@ -219,11 +222,13 @@ class Run:
         if table.day:
             # Gathers each day into few files, yet lets Spark split a day that is too large.
             rows = _with_day(table, rows).hint("rebalance", DAY_COLUMN)
+            # The first column is the key, whose statistics then let a lookup skip row groups.
+            rows = rows.sortWithinPartitions(DAY_COLUMN, table.columns[0])
 
-        path = f"{self._folder}/table={table.name}"
+        path = f"{self._folder}/table={table.name}{suffix}"
         observed = write_observed(rows, path, metrics, DAY_COLUMN if table.day else None)
 
-        published = f"{_run_folder(self.number)}/table={table.name}"
+        published = f"{_run_folder(self.number)}/table={table.name}{suffix}"
         if table.day:
             added = [
                 {"run": self.number, "path": f"{published}/{name}", "day": name.partition("=")[2]}
@@ -231,7 +236,8 @@ class Run:
             ]
         else:
             added = [{"run": self.number, "path": published}] if observed["rows"] else []
-        self._record(table, _widened(schema, written), kept + added)
+        if added or suffix or table.name not in self._tables:
+            self._record(table, _widened(schema, written), kept + added)
         return Written(self.spark, path, written, observed)
 
 

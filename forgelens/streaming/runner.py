@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from forgelens.session import settings
+from forgelens.session import with_settings
 from forgelens.sources.scratch import temporary_staging
 from forgelens.sources.store import Run, Store
 
@@ -31,14 +31,14 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress: at an interval such as ``"1 minute"``, or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
+        stream = with_settings(self.stream, self.settings) if self.settings else self.stream
+        return (
+            stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
             .trigger(**trigger)
+            .start()
         )
-        with settings(self.stream.sparkSession, self.settings):
-            return writer.start()
 
     def catch_up(self) -> Store:
         """Take everything that is waiting, then stop."""
