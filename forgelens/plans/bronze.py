@@ -7,15 +7,20 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forgelens.functions.numbers import total
+from forgelens.operators.joins import join_lookup, measured_side
+from forgelens.operators.ranking import rank_all
 from forgelens.session import concurrently
 from forgelens.sources.archives import archive_records, stream_archives
 from forgelens.sources.downloads import unpack_blocks, unpacked_lines, unsound_downloads
+from forgelens.sources.files import Files
 from forgelens.sources.scratch import stage, temporary_staging
 from forgelens.sources.staged_csv import read_staged_csv, write_staged_csv
 from forgelens.sources.store import Run, Store
 from forgelens.streaming.runner import StreamJob
-from forgelens.tables import BRONZE, LONG, STRING, Table, columns
+from forgelens.tables import BRONZE, LONG, PAYLOAD, STRING, Table, columns
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +34,10 @@ UNSOUND_DOWNLOADS = Table(
 # Bronze as the archives fill it: each record also names the archive that it came from.
 LANDED = BRONZE.with_columns(file_name=STRING)
 
+# Bronze as downloads fill it, and the downloads that it has taken, sound or not.
+DOWNLOADED = BRONZE.with_columns(download_id=LONG, file_name=STRING, line_no=LONG)
+TAKEN_DOWNLOADS = Table("taken_downloads", columns(download_id=LONG))
+
 
 @temporary_staging()
 def unpack_downloads(store: Store, downloads: DataFrame) -> int:
@@ -48,6 +57,51 @@ def unpack_downloads(store: Store, downloads: DataFrame) -> int:
     return unsound.rows
 
 
+def _append_by_csv(run: Run, table: Table, records: DataFrame, staging: str) -> int:
+    """Append records by way of CSV files in a new folder, which is removed afterwards."""
+    folder = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    write_staged_csv(records.select(*table.columns), folder, codec="lz4")
+    appended = run.append(table, read_staged_csv(run.spark, folder, table.schema)).rows
+    Files(run.spark, folder).remove_folder(folder)
+    return appended
+
+
+@temporary_staging()
+def land_downloads(bronze: Store, downloads: DataFrame, staging: str) -> int:
+    """Land the lines of the downloads that bronze has not seen; return the records added.
+
+    Lines of nothing but spaces are skipped, and failed or damaged downloads are listed instead.
+    Within a run ``record_id`` rises with the fetch time, the download and the line, and each run
+    continues where the one before ended.
+    """
+    run = bronze.begin()
+    fetches = downloads.select("download_id", F.col("fetched_at").alias("emitted_at"))
+    new = stage(fetches.join(run.read(TAKEN_DOWNLOADS), "download_id", "left_anti"))
+    if not new.rows:
+        return 0
+    waiting = downloads.join(measured_side(new, "download_id"), "download_id", "left_semi")
+    blocks = stage(unpack_blocks(waiting)).frame
+    lines = unpacked_lines(blocks).where(F.trim("line") != "")
+    sizes = lines.groupBy("download_id").agg(F.max("line_no").alias("lines"))
+    order = [F.col("emitted_at"), F.col("download_id")]
+    ranked = rank_all(sizes.join(new.frame, "download_id"), order, "lines")
+    before = run.progress.get("last_record", 0)
+    offset = (F.col("running_count") - F.col("lines") + before).alias("offset")
+    offsets = stage(ranked.select(*order, offset, "lines"), lines=total("lines"))
+    records = join_lookup(lines, offsets, ["download_id"]).withColumns(
+        {"record_id": F.col("offset") + F.col("line_no"), PAYLOAD: F.col("line")}
+    )
+    landed, *_ = concurrently(
+        run.spark,
+        lambda: _append_by_csv(run, DOWNLOADED, records, staging),
+        lambda: run.append(UNSOUND_DOWNLOADS, unsound_downloads(blocks)),
+        lambda: run.append(TAKEN_DOWNLOADS, new.frame.select("download_id")),
+    )
+    run.publish(last_record=before + offsets.metrics["lines"])
+    log.info("landed %d records of %d downloads in bronze", landed, new.rows)
+    return landed
+
+
 def load_staged_csv(bronze: Store, folder: str) -> int:
     """Append a connector's folder of staged CSV files to bronze, once; return the records added."""
     run = bronze.begin()
@@ -76,9 +130,7 @@ def land_archives(
     landed = []
 
     def land(run: Run, lines: DataFrame) -> None:
-        folder = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-        write_staged_csv(archive_records(lines, run_time), folder)
-        landed.append(run.append(LANDED, read_staged_csv(run.spark, folder, LANDED.schema)).rows)
+        landed.append(_append_by_csv(run, LANDED, archive_records(lines, run_time), staging))
 
     lines = stream_archives(bronze.spark, landing, archives_per_batch)
     StreamJob("archives", lines, bronze, land).catch_up()

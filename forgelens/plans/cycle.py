@@ -10,7 +10,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from forgelens.plans.arrivals import keeps_totals
 from forgelens.plans.bronze import land_archives
@@ -113,13 +113,14 @@ def update_gold(
 
 
 def backfill(
-    warehouse: Warehouse,
-    records: DataFrame,
-    run_time: datetime,
-    options: GoldOptions = GoldOptions(),
-) -> SilverLoad:
-    """Load bronze records of any age and rebuild gold, so that those behind the cursors count."""
-    load = load_silver(warehouse.silver, records, run_time)
+    warehouse: Warehouse, landing: str, run_time: datetime, options: GoldOptions = GoldOptions()
+) -> SilverLoad | None:
+    """Load archives of any age and rebuild gold, so that the events behind the cursors count.
+
+    A new id is stored from its first line in the archive of the earliest hour.
+    """
+    land_archives(warehouse.bronze, landing, warehouse.staging, run_time)
+    load = load_new_records(warehouse, run_time)
     update_gold(warehouse, run_time, options, rebuild=True)
     return load
 

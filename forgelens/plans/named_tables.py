@@ -1,0 +1,68 @@
+"""Silver, gold and the dashboard as tables of the session's catalog, for any SQL client to read."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from forgelens.operators.joins import unseen
+from forgelens.operators.parsing import parse_events
+from forgelens.plans.gold import COUNTERS, GoldOptions, refresh_gold
+from forgelens.reports.panels import ACTOR_SHARES, EVENT_SHARES
+from forgelens.sources.scratch import stage, temporary_staging
+from forgelens.sources.store import Store
+from forgelens.tables import CURSORS, EVENT_COLUMNS, PAYLOAD, SUMMARY
+
+PUBLISHED = (SUMMARY, *(counter.result for counter in COUNTERS), CURSORS)
+
+_METRIC = "SELECT value FROM {{db}}.summary_metrics WHERE metric_name = '{}'"
+_SHARES = "SELECT metric_name, value, percentage FROM {{db}}.summary_metrics WHERE metric_name IN {}"
+_HOURS = ", ".join(f"sum(if(hour_of_day = {h}, event_count, 0)) AS h{h:02d}" for h in range(24))
+
+# What each panel of the dashboard reads; ``db`` is the database.
+PANEL_SQL = {
+    "total_events": _METRIC.format("Total Events"),
+    "total_contributors": _METRIC.format("Distinct Actors"),
+    "total_repositories": _METRIC.format("Distinct Repositories"),
+    "event_types": "SELECT event_type, event_count, percentage FROM {db}.event_distribution",
+    "activity_heatmap": (
+        f"SELECT day_of_week_index, day_of_week_name, {_HOURS} FROM {{db}}.time_counts GROUP BY ALL"
+    ),
+    "top_contributors": "SELECT * EXCEPT (last_updated) FROM {db}.top_actors",
+    "top_repositories": "SELECT * EXCEPT (last_updated) FROM {db}.top_repos",
+    "bot_org_actors": _SHARES.format(tuple(ACTOR_SHARES)),
+    "bot_org_events": _SHARES.format(tuple(EVENT_SHARES)),
+}
+
+
+@temporary_staging()
+def load_named_silver(spark: SparkSession, bronze: str, silver: str) -> None:
+    """Append to the table ``silver`` each record of the table ``bronze`` whose id it lacks.
+
+    Bronze needs only the payload column. Repeats of a new id and records without one are appended.
+    """
+    batch = stage(parse_events(spark.table(bronze).select(PAYLOAD)).select(*EVENT_COLUMNS))
+    new = unseen(batch, spark.table(silver), ["event_id"])
+    new.write.saveAsTable(silver, mode="append")
+
+
+def refresh_named_gold(
+    gold: Store, silver: str, database: str, run_time: datetime, options: GoldOptions = GoldOptions()
+) -> None:
+    """Refresh gold from the table ``silver``, and show it in a database under the tables' names.
+
+    The full counts stay in the store, which keeps a refresh atomic. Its small results are copied,
+    each from a session view, so a copy that was interrupted is mended by the next refresh. Each
+    panel is a view named ``panel_<name>``.
+    """
+    spark = gold.spark
+    refresh_gold(gold, spark.table(silver), run_time, options)
+    state = gold.begin()
+    for table in PUBLISHED:
+        name, view = f"{database}.{table.name}", f"{database}_latest_{table.name}"
+        state.read(table).select(*table.columns).createOrReplaceTempView(view)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet")
+        spark.sql(f"INSERT OVERWRITE {name} BY NAME SELECT * FROM {view}")
+    for panel, sql in PANEL_SQL.items():
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.panel_{panel} AS {sql.format(db=database)}")

@@ -6,7 +6,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.plans.bronze import UNPACKED_LINES, load_staged_csv, unpack_downloads
+from forgelens.plans.bronze import (
+    DOWNLOADED,
+    UNPACKED_LINES,
+    land_downloads,
+    load_staged_csv,
+    unpack_downloads,
+)
 from forgelens.queries.common import bronze_events, new_store, silver_events
 from forgelens.reports import archives
 from forgelens.sources.datasets import read_table
@@ -45,6 +51,13 @@ def archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(UNPACKED_LINES)
 
 
+def downloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after the lines of all sound downloads have landed in it by way of staged CSV."""
+    bronze = new_store(spark, "bronze")
+    land_downloads(bronze, read_table(spark, data_dir, DOWNLOADS), scratch_folder(spark, "staging"))
+    return bronze.read(DOWNLOADED)
+
+
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive's failed or damaged downloads, to tell which hours to fetch again."""
     return archives.audit_downloads(read_table(spark, data_dir, DOWNLOADS))

@@ -12,6 +12,7 @@ from forgelens.queries import (
     archives,
     estimates,
     gold,
+    governance,
     models,
     network,
     panels,
@@ -20,7 +21,8 @@ from forgelens.queries import (
     streams,
 )
 
-_MODULES = (archives, silver, gold, panels, quality, activity, network, estimates, models, streams)
+_JOBS = (archives, silver, gold, governance, streams)
+_MODULES = (*_JOBS, panels, quality, activity, network, estimates, models)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

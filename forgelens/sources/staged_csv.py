@@ -25,13 +25,13 @@ _DIALECT = {
 }
 
 
-def write_staged_csv(records: DataFrame, folder: str) -> None:
+def write_staged_csv(records: DataFrame, folder: str, codec: str | None = None) -> None:
     """Stage records in a folder that does not exist yet."""
     records.write.options(
         **_DIALECT,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
         maxRecordsPerFile=RECORDS_PER_FILE,
-    ).csv(folder)
+    ).csv(folder, compression=codec)
 
 
 def read_staged_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

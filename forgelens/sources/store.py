@@ -184,7 +184,7 @@ class Run:
         """Make all writes and the job's new progress visible at once; without any, do nothing."""
         files, progress = self._store.files, {**self.progress, **progress}
         if self._tables == self._before["tables"] and progress == self._before["progress"]:
-            files.remove_folder(self._folder)
+            self.discard()
             return
         contents = {
             "run": self.number,
@@ -195,6 +195,10 @@ class Run:
         files.write_text(f"{self._folder}/{_CONTENTS}", json.dumps(contents))
         files.rename(self._folder, f"{self._store.root}/{_run_folder(self.number)}")
 
+    def discard(self) -> None:
+        """Remove what this run has written instead of publishing it."""
+        self._store.files.remove_folder(self._folder)
+
     def _stored(self, table: Table) -> tuple[T.StructType, list[dict[str, Any]]]:
         entry = self._before["tables"].get(table.name)
         if entry is None:

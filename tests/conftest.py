@@ -24,7 +24,7 @@ MANY_SMALL_JOBS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, so that any reliance on UTC shows."""
     session = (
         SparkSession.builder.master("local[*]")
@@ -35,6 +35,7 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

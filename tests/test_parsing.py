@@ -6,7 +6,7 @@ from datetime import timezone
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forgelens.operators.parsing import parse_events, whole_documents, with_document
+from forgelens.operators.parsing import parse_events, records_of_type, whole_documents, with_document
 from forgelens.reports.quality import field_inventory, invalid_records
 from forgelens.tables import EVENT_COLUMNS
 from tests.support import bag, bronze_frame, document, event, lookup, utc

@@ -52,7 +52,7 @@ def test_query_matches_its_statement(name, case, results, request):
 @pytest.mark.parametrize("name", UNSTATED)
 @pytest.mark.parametrize("case", ["awkward", "empty"])
 def test_query_without_a_statement_copes(name, case, results):
-    always = {"approx_summary_distincts": 4, "hourly_volume_forecast": 168}
+    always = {"approx_summary_distincts": 4, "hourly_volume_forecast": 168, "account_purge": 2}
     rows = results[name, case].result().num_rows
     assert rows == always.get(name, 0) if case == "empty" else rows > 0
 
