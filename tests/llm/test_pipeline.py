@@ -6,17 +6,17 @@ import corpus_pipeline
 from tests.llm.corpus import documents, prose
 from tests.support import bag, write_parquet
 
-DOCUMENTS = T.StructType.fromDDL("doc_id long, text string, source string, n_chars long")
+DOCUMENTS = "doc_id long, text string, source string, n_chars long"
 
 
 def data_folder(path, rows, labels=(), items=()) -> str:
     tables = {
         "documents": (DOCUMENTS, rows),
-        "labels": (T.StructType.fromDDL("doc_id long, quality int"), labels),
-        "benchmark": (T.StructType.fromDDL("item_id long, text string"), items),
+        "labels": ("doc_id long, quality int", labels),
+        "benchmark": ("item_id long, text string", items),
     }
     for name, (schema, values) in tables.items():
-        write_parquet(path / f"{name}.parquet", schema, values)
+        write_parquet(path / f"{name}.parquet", T.StructType.fromDDL(schema), values)
     return str(path)
 
 
