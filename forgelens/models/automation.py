@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,25 +105,30 @@ def classify_accounts(events: DataFrame, labels: DataFrame) -> Classification:
         positives=F.count_if(trains & automated),
         negatives=F.count_if(trains & ~automated),
     )
-    scored = accounts.frame.withColumn("probability", F.col("contains"))
+    score = F.col("contains")
     if accounts.metrics["positives"] and accounts.metrics["negatives"]:
         numeric = [name for name in features.columns if name not in ("actor_id", "suffix")]
-        scored = _with_probability(accounts.frame, trains, numeric)
+        score = _fitted_score(accounts.frame.where(trains), numeric)
 
-    score = F.round("probability", 6).alias("score")
-    scores = scored.select("actor_id", "role", "automated", score)
+    score = F.round(score, 6).alias("score")
+    scores = accounts.frame.select("actor_id", "role", "automated", score)
     scores = scores.withColumn("predicted", F.col("score") >= THRESHOLD)
     return Classification(scores.drop("automated"), _quality(scores.where(F.col("role") == "test")))
 
 
-def _with_probability(accounts: DataFrame, trains: Column, numeric: list[str]) -> DataFrame:
-    """Fit the model to the training accounts and add every account's ``probability``."""
-    endings = FeatureHasher(inputCols=["suffix"], outputCol="ending", numFeatures=_SUFFIX_SLOTS)
+def _fitted_score(examples: DataFrame, numeric: list[str]) -> Column:
+    """The fitted model as a plain expression, so that scoring stays in generated code."""
+    slot = F.pmod(F.xxhash64("suffix"), F.lit(_SUFFIX_SLOTS)).cast("int")
+    examples = examples.withColumns({"slot": slot, "label": F.col("automated").cast("double")})
+    endings = OneHotEncoder(inputCol="slot", outputCol="ending", dropLast=False).fit(examples)
     assembler = VectorAssembler(inputCols=[*numeric, "ending"], outputCol="features")
-    examples = assembler.transform(endings.transform(accounts))
-    training = examples.where(trains).withColumn("label", F.col("automated").cast("double"))
+    training = assembler.transform(endings.transform(examples))
     model = LogisticRegression(regParam=0.02, maxIter=50, tol=1e-5).fit(training)
-    return model.transform(examples).withColumn("probability", vector_to_array("probability")[1])
+    weights = model.coefficients.toArray().tolist()
+    by_slot = F.from_json(F.lit(json.dumps(weights[len(numeric) :])), "array<double>")
+    start = model.intercept + F.coalesce(F.get(by_slot, slot), F.lit(0.0))
+    terms = (F.col(name) * weight for name, weight in zip(numeric, weights))
+    return 1 / (1 + F.exp(-sum(terms, start)))
 
 
 def _quality(held_out: DataFrame) -> DataFrame:
