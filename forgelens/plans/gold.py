@@ -9,9 +9,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -196,8 +197,8 @@ def _refresh(
     )
     log.info("added %s events to gold", refresh.added)
     if not options.count_late_events and latest and latest > to_micros(run_time):
-        ahead = timedelta(microseconds=latest - to_micros(run_time))
-        log.warning("an event dated %s ahead makes the cursors pass over all up to then", ahead)
+        dated = np.datetime64(latest, "us")
+        log.warning("an event dated %s makes the cursors pass over all events up to then", dated)
     return refresh
 
 
