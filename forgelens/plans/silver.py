@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import json_string, whole_number
@@ -14,6 +14,7 @@ from forgelens.functions.times import instant, to_micros
 from forgelens.operators.copies import delivery_order, first_deliveries, one_row_per_event
 from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import parse_events, with_document
+from forgelens.plans.stored_ids import id_bounds, list_id_ranges, stored_near
 from forgelens.session import concurrently
 from forgelens.sources.scratch import Staged, stage, temporary_staging
 from forgelens.sources.store import Run, Store
@@ -101,13 +102,13 @@ def load_new_deliveries(silver: Store, bronze: DataFrame, run_time: datetime) ->
 def _take_every_copy(run: Run, parsed: DataFrame, run_time: datetime) -> tuple[int, int]:
     events = parsed.select(*EVENT_COLUMNS)
     if run.has_files(SILVER):
-        events = _not_stored(run, stage(events, **id_range()))
+        events = _not_stored(run, stage(events, **id_bounds()))
     return _append_events(run, events, run_time), 0
 
 
 def _take_first_copies(run: Run, parsed: DataFrame, run_time: datetime) -> tuple[int, int]:
     has_id = F.col("event_id").isNotNull()
-    batch = stage(_events_and_rejects(parsed), **id_range(), without_id=F.count_if(~has_id))
+    batch = stage(_events_and_rejects(parsed), **id_bounds(), without_id=F.count_if(~has_id))
 
     def append() -> int:
         events = _not_stored(run, batch).where(has_id).select(*EVENT_COLUMNS, "copies")
@@ -120,16 +121,17 @@ def _take_first_copies(run: Run, parsed: DataFrame, run_time: datetime) -> tuple
 def _not_stored(run: Run, batch: Staged) -> DataFrame:
     if not run.has_files(SILVER):
         return batch.frame
-    return unseen(batch, within_id_range(run.read(SILVER), batch), ["event_id"])
+    return unseen(batch, stored_near(run, batch), ["event_id"])
 
 
 def _append_events(run: Run, events: DataFrame, run_time: datetime) -> int:
     """Stamp with the run time, or just past the last load's: jobs follow silver by this stamp."""
     stamp = max(to_micros(run_time), run.progress.get("last_load", -1) + 1)
-    appended = run.append(SILVER, events.withColumn("loaded_at", instant(stamp))).rows
-    if appended:
+    appended = run.append(SILVER, events.withColumn("loaded_at", instant(stamp)))
+    list_id_ranges(run, appended)
+    if appended.rows:
         run.progress["last_load"] = stamp
-    return appended
+    return appended.rows
 
 
 def _as_deliveries(bronze: DataFrame) -> DataFrame:
@@ -138,20 +140,6 @@ def _as_deliveries(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns({k: v for k, v in defaults.items() if k not in bronze.columns})
 
 
-def id_range() -> dict[str, Column]:
-    """The metrics that :func:`within_id_range` needs of a staged batch."""
-    return {"lowest_id": F.min("event_id"), "highest_id": F.max("event_id")}
-
-
-def within_id_range(stored: DataFrame, batch: Staged) -> DataFrame:
-    """The stored rows that could share an id with a batch.
-
-    Ids rise with time, so Parquet's statistics let this skip nearly all files of a long history.
-    """
-    bounds = [F.lit(batch.metrics[name]).cast("long") for name in ("lowest_id", "highest_id")]
-    return stored.where(F.col("event_id").between(*bounds))
-
-
 def _events_and_rejects(parsed: DataFrame) -> DataFrame:
     """The first delivery of each id, and with its raw text every record that has no id."""
     rejected = F.col("event_id").isNull()

@@ -1,0 +1,60 @@
+"""Finding the stored events that a batch could repeat, without opening all of silver.
+
+Event ids rise with time, so each load holds only a few ranges of them. A small table lists these
+per load, and the next load passes over the earlier ones that share no range with its batch. What
+no load listed, such as adopted or compacted files, is always opened, so no stored id is missed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forgelens.sources.scratch import Staged, Written
+from forgelens.sources.store import Run
+from forgelens.tables import INT, LONG, SILVER, Table, columns
+
+# A range is the ids that agree in all but this many low bits: a few hours of a busy site.
+RANGE_BITS = 22
+
+ID_RANGES = Table("loaded_id_ranges", columns(load_run=INT, id_range=LONG))
+
+
+def id_bounds() -> dict[str, Column]:
+    """The metrics that :func:`within_id_bounds` needs of a staged batch."""
+    return {"lowest_id": F.min("event_id"), "highest_id": F.max("event_id")}
+
+
+def within_id_bounds(stored: DataFrame, batch: Staged) -> DataFrame:
+    """The stored rows between a batch's lowest and highest id; Parquet skips most others."""
+    bounds = [F.lit(batch.metrics[name]).cast("long") for name in ("lowest_id", "highest_id")]
+    return stored.where(F.col("event_id").between(*bounds))
+
+
+def stored_near(run: Run, batch: Staged, table: Table = SILVER) -> DataFrame:
+    """The rows of silver that could share an id with a batch staged with :func:`id_bounds`."""
+    return within_id_bounds(run.read(table, skip=_unrelated_loads(run, batch)), batch)
+
+
+def list_id_ranges(run: Run, appended: Written) -> None:
+    """List the ranges of the rows that a run adds to silver, to be published along with them.
+
+    The first load is left out: it often brings a whole history, which every batch would match.
+    """
+    if appended.rows and run.has_files(SILVER):
+        own = _ranges(appended.frame).withColumn("load_run", F.lit(run.number))
+        run.replace(ID_RANGES, run.read(ID_RANGES).unionByName(own).hint("rebalance"))
+
+
+def _ranges(events: DataFrame) -> DataFrame:
+    return events.select(F.shiftright("event_id", RANGE_BITS).alias("id_range")).distinct()
+
+
+def _unrelated_loads(run: Run, batch: Staged) -> set[int]:
+    """The listed loads that hold none of a batch's ranges: at most one number per load."""
+    if not run.has_files(ID_RANGES):
+        return set()
+    wanted = _ranges(batch.frame).withColumn("wanted", F.lit(True))
+    listed = run.read(ID_RANGES).join(wanted, "id_range", "left")
+    loads = listed.groupBy("load_run").agg(F.count("wanted").alias("shared"))
+    return {row.load_run for row in loads.where("shared = 0").collect()}

@@ -133,13 +133,16 @@ class Run:
         self._attempt = uuid.uuid4().hex
         self._folder = f"{store.root}/{_PENDING}/{self._attempt}"
 
-    def read(self, table: Table, since: int = 0, days: Days | None = None) -> DataFrame:
+    def read(
+        self, table: Table, since: int = 0, days: Days | None = None, skip: Collection[int] = ()
+    ) -> DataFrame:
         """A table's rows, none if it is missing.
 
-        ``since`` keeps what runs after that number added, and ``days`` some partitions only.
+        ``since`` keeps what runs after that number added, ``skip`` leaves out what some runs
+        added, and ``days`` keeps some partitions only.
         """
         schema, parts = self._stored(table)
-        parts = [part for part in parts if part["run"] > since]
+        parts = [part for part in parts if part["run"] > since and part["run"] not in skip]
         if days is not None:
             wanted = _day_names(days, parts)
             parts = [part for part in parts if part["day"] in wanted]

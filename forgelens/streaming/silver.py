@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.operators.copies import delivery_order, first_deliveries
 from forgelens.operators.joins import join_lookup, matching, unseen
 from forgelens.operators.parsing import parse_events
-from forgelens.plans.silver import id_range, within_id_range
+from forgelens.plans.stored_ids import id_bounds, list_id_ranges, stored_near, within_id_bounds
 from forgelens.sources.scratch import stage
 from forgelens.sources.store import Run, Store, days_of
 from forgelens.streaming.runner import StreamJob
@@ -29,12 +29,12 @@ def silver_job(
     """
 
     def load(run: Run, events: DataFrame) -> None:
-        batch = stage(first_deliveries(events).drop("copies"), **id_range()).in_session(run.spark)
+        batch = stage(first_deliveries(events).drop("copies"), **id_bounds()).in_session(run.spark)
         candidates = batch.frame
         if stored_before is not None:
-            candidates = unseen(batch, within_id_range(stored_before, batch), ["event_id"])
+            candidates = unseen(batch, within_id_bounds(stored_before, batch), ["event_id"])
 
-        own = within_id_range(run.read(STREAMED_SILVER), batch).select(
+        own = stored_near(run, batch, STREAMED_SILVER).select(
             "event_id", delivery_order().alias("stored"), F.col(DAY_COLUMN).alias("stored_day")
         )
         known = stage(matching(own, batch, ["event_id"]))
@@ -47,7 +47,7 @@ def silver_job(
         if days:
             untouched = run.read(STREAMED_SILVER, days=days).join(rows, "event_id", "left_anti")
             rows = rows.unionByName(untouched.drop(DAY_COLUMN))
-        run.append(STREAMED_SILVER, rows, replacing=days)
+        list_id_ranges(run, run.append(STREAMED_SILVER, rows, replacing=days))
 
     events = parse_events(bronze).select(*EVENT_COLUMNS, "emitted_at", "record_id")
     return StreamJob("silver", events.where(F.col("event_id").isNotNull()), store, load)

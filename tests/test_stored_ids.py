@@ -1,0 +1,39 @@
+from __future__ import annotations
+
+from forgelens.plans.silver import compact_silver, load_silver
+from forgelens.plans.stored_ids import RANGE_BITS, id_bounds, stored_near
+from forgelens.sources.scratch import stage
+from forgelens.tables import SILVER
+from tests.support import RUN_TIME, bag, bronze_frame, document, event, frame
+
+
+def in_range(number, offset=0):
+    return (number << RANGE_BITS) + offset
+
+
+def load(store, *ids, **options):
+    bronze = bronze_frame(store.spark, [document(event(event_id)) for event_id in ids])
+    return load_silver(store, bronze, RUN_TIME, **options).appended
+
+
+def files_opened(store, *ids):
+    batch = stage(frame(store.spark, "event_id long", [(n,) for n in ids]), **id_bounds())
+    return len(stored_near(store.begin(), batch).inputFiles())
+
+
+def test_a_load_opens_no_more_files_as_history_grows_even_with_stray_ids(store):
+    opened = []
+    for hour in range(1, 7):
+        load(store, in_range(hour), keep_copies=True)
+        if hour in (3, 6):
+            opened.append(files_opened(store, in_range(hour, 1), in_range(2, 1), -5, 2**62, None))
+    # The first load, the latest one, and the one whose range a stray id falls into.
+    assert opened == [3, 3] and len(store.read(SILVER).inputFiles()) == 6
+
+
+def test_stored_ids_are_found_in_listed_loads_and_in_rewritten_files(store):
+    ids = [in_range(1), -7, in_range(2), in_range(3)]
+    assert [load(store, ids[0]), load(store, *ids[1:3]), load(store, -7, ids[3])] == [1, 2, 1]
+    compact_silver(store)
+    assert load(store, *ids, in_range(2, 1)) == 1
+    assert bag(store.read(SILVER), "event_id") == bag([(n,) for n in [*ids, in_range(2, 1)]])
