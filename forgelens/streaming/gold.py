@@ -8,12 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.functions.events import has_bot_login, has_org
 from forgelens.functions.numbers import percent, total, total_if
 from forgelens.functions.times import time_cell_label
 from forgelens.operators.counters import BOARD_SIZE, count_by, time_cell, with_day_name, with_share
 from forgelens.operators.ranking import by_count, top_per_group
-from forgelens.plans.arrivals import add_to_totals
-from forgelens.sources.literals import labelled
+from forgelens.operators.summary import TOTALS, event_tallies
+from forgelens.plans.arrivals import RUNNING_TOTALS
+from forgelens.sources.literals import constant_frame, labelled
 from forgelens.sources.scratch import stage
 from forgelens.sources.store import Run, Store
 from forgelens.streaming.runner import StreamJob
@@ -84,5 +86,34 @@ def leaderboards_job(events: DataFrame, store: Store, size: int = BOARD_SIZE) ->
 
 
 def totals_job(events: DataFrame, store: Store) -> StreamJob:
-    """Keep the headline totals, with exact distinct counts, in ``RUNNING_TOTALS``."""
-    return StreamJob("totals", events, store, add_to_totals)
+    """Keep the headline totals, with exact distinct counts, in ``RUNNING_TOTALS``.
+
+    Spark's state holds every id that a total has counted, and passes on those that a batch names.
+    An id is new if no other batch has named it, so a batch costs what it holds. Unlike dropping
+    duplicates, this aggregates before the shuffle, and a busy account weighs on no single task.
+    """
+    actor = F.col("actor_id")
+    distinct = {
+        "distinct_actors": actor,
+        "distinct_repos": F.col("repo_id"),
+        "bot_actors": F.when(has_bot_login(), actor),
+        "org_actors": F.when(has_org(), actor),
+    }
+    # The totals that count rows keep their running count under one id.
+    tallies = {name: F.when(counts, 0).cast("long") for name, counts in event_tallies().items()}
+
+    def publish(run: Run, named: DataFrame) -> None:
+        totals = {name: 0 for name in TOTALS} | run.progress.get("streamed_totals", {})
+        changes = named.groupBy("total").agg(F.count_if("is_new"), F.max("rows"))
+        for name, new_ids, rows in changes.collect():
+            totals[name] = totals[name] + new_ids if name in distinct else rows
+        run.progress["streamed_totals"] = totals
+        run.replace(RUNNING_TOTALS, constant_frame(run.spark, [totals]))
+
+    # In a stream this is the time of the micro-batch, which a replay after a stop keeps.
+    batch_time = F.current_timestamp().alias("batch")
+    ids = events.select(labelled("total", "id", distinct | tallies), batch_time).dropna()
+    named = ids.groupBy("total", "id").agg(
+        F.count(F.lit(1)).alias("rows"), (F.min("batch") == F.max("batch")).alias("is_new")
+    )
+    return StreamJob("headline_totals", named, store, publish, output_mode="update")
