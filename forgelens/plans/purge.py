@@ -11,6 +11,7 @@ from forgelens.operators.joins import join_lookup
 from forgelens.operators.parsing import with_document
 from forgelens.plans.cycle import Warehouse
 from forgelens.plans.gold import GoldOptions, rebuild_gold
+from forgelens.plans.stored_ids import forget_id_ranges
 from forgelens.sources.scratch import Staged, stage, temporary_staging
 from forgelens.sources.store import Store
 from forgelens.tables import BRONZE, SILVER, Table
@@ -23,6 +24,7 @@ def _delete(store: Store, table: Table, rows: DataFrame, accounts: Staged) -> in
     kept = join_lookup(rows, accounts, ["actor_id"], "left_anti").select(*stored.columns)
     removed = stored.count() - run.replace(table, kept).rows
     if removed:
+        forget_id_ranges(run)
         run.publish()
     else:
         run.discard()

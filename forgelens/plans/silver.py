@@ -14,7 +14,7 @@ from forgelens.functions.times import instant, to_micros
 from forgelens.operators.copies import delivery_order, first_deliveries, one_row_per_event
 from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import parse_events, with_document
-from forgelens.plans.stored_ids import id_bounds, list_id_ranges, stored_near
+from forgelens.plans.stored_ids import forget_id_ranges, id_bounds, list_id_ranges, stored_near
 from forgelens.session import concurrently
 from forgelens.sources.scratch import Staged, stage, temporary_staging
 from forgelens.sources.store import Run, Store
@@ -175,6 +175,7 @@ def compact_silver(silver: Store) -> DataFrame:
         lambda: run.replace(SILVER, one_row_per_event(stored)),
         lambda: run.append(UNIDENTIFIED, stored.where(F.col("event_id").isNull()).drop(DAY_COLUMN)),
     )
+    forget_id_ranges(run)
     run.publish()
     return silver.read(SILVER)
 
@@ -193,7 +194,8 @@ def add_action(silver: Store, bronze: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(action.alias("action")), delivery_order()).alias("found"))
         .where(F.col("event_id").isNotNull())
     )
-    stored = silver.read(WITH_ACTION)
+    run = silver.begin()
+    stored = run.read(WITH_ACTION)
     found = F.col("found").isNotNull()
     widened = join_lookup(stored, stage(actions), ["event_id"], "left").withColumns(
         {
@@ -201,4 +203,7 @@ def add_action(silver: Store, bronze: DataFrame) -> DataFrame:
             "action": F.when(found, F.col("found.action")).otherwise(F.col("action")),
         }
     )
-    return silver.replace(WITH_ACTION, widened.drop("found"))
+    run.replace(WITH_ACTION, widened.drop("found"))
+    forget_id_ranges(run)
+    run.publish()
+    return silver.read(WITH_ACTION)

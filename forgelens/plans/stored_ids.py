@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.sources.literals import empty_frame
 from forgelens.sources.scratch import Staged, Written
 from forgelens.sources.store import Run
 from forgelens.tables import INT, LONG, SILVER, Table, columns
@@ -46,6 +47,12 @@ def list_id_ranges(run: Run, appended: Written) -> None:
         run.replace(ID_RANGES, run.read(ID_RANGES).unionByName(own).hint("rebalance"))
 
 
+def forget_id_ranges(run: Run) -> None:
+    """Empty the list as silver is rewritten, so that it keeps no superseded run from expiring."""
+    if run.has_files(ID_RANGES):
+        run.replace(ID_RANGES, empty_frame(run.spark, ID_RANGES.schema))
+
+
 def _ranges(events: DataFrame) -> DataFrame:
     return events.select(F.shiftright("event_id", RANGE_BITS).alias("id_range")).distinct()
 

@@ -35,5 +35,6 @@ def test_stored_ids_are_found_in_listed_loads_and_in_rewritten_files(store):
     ids = [in_range(1), -7, in_range(2), in_range(3)]
     assert [load(store, ids[0]), load(store, *ids[1:3]), load(store, -7, ids[3])] == [1, 2, 1]
     compact_silver(store)
+    assert len(store.unused_folders()) == 3
     assert load(store, *ids, in_range(2, 1)) == 1
     assert bag(store.read(SILVER), "event_id") == bag([(n,) for n in [*ids, in_range(2, 1)]])
