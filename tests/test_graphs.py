@@ -9,12 +9,14 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from forgelens.operators import graphs, islands
+from forgelens.operators import graphs, islands, overlap
 from forgelens.operators.graphs import connected_components, roots
+from forgelens.operators.joins import join_lookup
 from forgelens.operators.overlap import _leading_members, _possible_members, overlapping_sets
 from forgelens.reports import network
+from forgelens.sources.scratch import stage
 from tests.awkward import awkward_tables
-from tests.support import bag, event, frame, lookup, silver_frame
+from tests.support import AS_IF_LARGE, bag, event, frame, lookup, silver_frame
 
 AWKWARD_EVENTS = awkward_tables()["silver_events"][1]
 
@@ -181,3 +183,50 @@ def test_a_long_weighted_chain_merges_until_nothing_gains_in_few_levels(spark, m
     between = [(group[a], group[b], weight) for a, b, weight in links if group[a] != group[b]]
     assert all(weight * degree.total() <= degree[a] * degree[b] for a, b, weight in between)
     assert len(between) > 10 and len(levels) < 25
+
+
+def skewed_links(count):
+    """Distinct ``(set_id, member)`` links, a third of them of one set and a third of one member."""
+    third = range(1, count // 3 + 1)
+    return [(0, n) for n in third] + [(n, 0) for n in third] + [(n, n) for n in third]
+
+
+@pytest.fixture
+def spread_spark(large_spark):
+    """A session with enough tasks that one holding a whole hub stands out."""
+    session = large_spark.newSession()
+    more = {"spark.sql.shuffle.partitions": "16", "spark.forgelens.hotKeyRows": "50"}
+    for key, value in {**AS_IF_LARGE, **more}.items():
+        session.conf.set(key, value)
+    return session
+
+
+def largest_task(rows):
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return max(lookup(tasks, "task", "count").values())
+
+
+@pytest.mark.parametrize("side, other", [("set_id", "member"), ("member", "set_id")])
+def test_no_neighbour_list_holds_a_whole_hub(spread_spark, side, other):
+    links = frame(spread_spark, "set_id long, member long", skewed_links(3000))
+    lists = graphs._neighbour_lists(links, side, other).frame
+    sizes = list(bag(lists.selectExpr("size(neighbours) AS size")).elements())
+    assert sum(size for (size,) in sizes) == 3000 and max(sizes) <= (100,)
+
+
+def test_no_task_of_an_overlap_looks_up_a_whole_hub(spread_spark, monkeypatch):
+    loads = []
+
+    def measured(rows, *arguments):
+        # Rows that are not shuffled stay in the tasks that read them, so those must be small too.
+        rows = stage(rows.repartition(16)).frame
+        joined = join_lookup(rows, *arguments)
+        loads.append(largest_task(joined))
+        return joined
+
+    monkeypatch.setattr(overlap, "join_lookup", measured)
+    # Set 0 and member 0 are in all 1,000 overlaps, so they are looked up together for each.
+    links = frame(spread_spark, "set_id long, member long", [*skewed_links(3000), (0, 0)])
+    found = bag(overlapping_sets(links, 2), "set_a", "set_b", "shared")
+    assert found == bag([(0, n, 2) for n in range(1, 1001)])
+    assert max(loads) < 500
