@@ -16,7 +16,7 @@ from forgelens.plans.arrivals import update_daily_counts, update_daily_sketches
 from forgelens.plans.bronze import load_staged_csv, unpack_downloads
 from forgelens.plans.gold import GoldOptions
 from forgelens.plans.reporting import REPORTS, refresh_reports
-from forgelens.plans.silver import add_action, compact_silver
+from forgelens.plans.silver import add_action, compact_silver, merge_split_days
 from forgelens.queries.catalog import QUERIES
 from forgelens.session import build_session
 from forgelens.sources.datasets import stream_files
@@ -53,8 +53,9 @@ def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a connector's staged CSV files and carry them through to the dashboard."""
     warehouse = cycle.Warehouse(spark, args.warehouse)
-    load_staged_csv(warehouse.bronze, args.staged)
+    load_staged_csv(warehouse.bronze, args.staged, args.header)
     cycle.load_new_records(warehouse, args.run_time, args.keep_copies)
+    merge_split_days(warehouse.silver)
     cycle.update_gold(warehouse, args.run_time, _gold_options(args), args.rebuild)
     cycle.deliver_dashboard(warehouse)
 
@@ -155,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
 
     time = {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc)}
 
-    loads = [command(_cycle, "warehouse", "landing"), command(_load_csv, "warehouse", "staged")]
+    load_csv = command(_load_csv, "warehouse", "staged")
+    load_csv.add_argument("--header", nargs="+", default=BRONZE.columns, help="the files' columns")
+    loads = [command(_cycle, "warehouse", "landing"), load_csv]
     for sub in loads:
         switch(sub, "keep-copies", "append repeats of a new event too")
         switch(sub, "rebuild", "recount gold, as a backfill needs")

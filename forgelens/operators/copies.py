@@ -11,9 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.functions.times import instant
 from forgelens.operators.joins import join_lookup
 from forgelens.sources.scratch import Staged, stage
-from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS
+from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, PAYLOAD
+
+
+def as_deliveries(bronze: DataFrame) -> DataFrame:
+    """Give a table of bare payloads the columns that tell deliveries apart, from their text."""
+    defaults = {"record_id": F.xxhash64(PAYLOAD), "emitted_at": instant(None)}
+    return bronze.withColumns({k: v for k, v in defaults.items() if k not in bronze.columns})
 
 
 def delivery_order(emitted_at: str = "emitted_at", record_id: str = "record_id") -> Column:

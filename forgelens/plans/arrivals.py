@@ -40,11 +40,14 @@ DAILY_SKETCHES = Table(
 RUNNING_TOTALS = Table("running_totals", columns(**dict.fromkeys(TOTALS, LONG)))
 
 # The accounts and repositories counted so far. An account gets another row when it first turns
-# out to be a bot or to work for an organization, so the table is only ever appended to.
+# out to be a bot or to work for an organization, so no row is ever changed.
 COUNTED_IDS = Table(
     "counted_ids", columns(is_actor=BOOLEAN, id=LONG, bot=BOOLEAN, org=BOOLEAN, first=BOOLEAN)
 )
 
+# Each run adds a folder of ids; from this many on the next run merges them into one.
+MAX_ID_FOLDERS = 64
+
 
 def _loaded_after(silver: DataFrame, cursor: int | None) -> DataFrame:
     if cursor is None:
@@ -114,7 +117,8 @@ def add_to_totals(run: Run, events: DataFrame, bot_marker: str = BOT_MARKER) ->
     """Add events that no earlier run saw to the headline totals; return their one row.
 
     Distinct counts do not add up, so the ids counted so far are kept, and a total grows by the ids
-    that are not among them. Old events are never read again and old ids never rewritten.
+    that are not among them. Old events are never read again, and old ids are rewritten only when
+    their folders are merged.
     """
     tallies = event_tallies(bot_marker)
     is_actor = F.col("is_actor")
@@ -143,16 +147,7 @@ def add_to_totals(run: Run, events: DataFrame, bot_marker: str = BOT_MARKER) ->
         )
         .where("first OR bot OR org")
     )
-    counted = run.append(
-        COUNTED_IDS,
-        news,
-        distinct_actors=F.count_if(F.col("first") & is_actor),
-        distinct_repos=F.count_if(F.col("first") & ~is_actor),
-        bot_actors=F.count_if("bot"),
-        org_actors=F.count_if("org"),
-    )
-
-    gains, before = {**batch.metrics, **counted.metrics}, run.progress.get("totals", {})
+    gains, before = {**batch.metrics, **_store_ids(run, news)}, run.progress.get("totals", {})
     run.progress["totals"] = {name: before.get(name, 0) + gains[name] for name in TOTALS}
     if batch.rows:
         run.progress["totals_cursor"] = batch.metrics["last_load"]
@@ -161,6 +156,21 @@ def add_to_totals(run: Run, events: DataFrame, bot_marker: str = BOT_MARKER) ->
     return totals
 
 
+def _store_ids(run: Run, news: DataFrame) -> dict[str, int]:
+    """Add rows to the counted ids, and return what each distinct total gains by them."""
+    counts = {
+        "distinct_actors": F.expr("count_if(first AND is_actor)"),
+        "distinct_repos": F.expr("count_if(first AND NOT is_actor)"),
+        "bot_actors": F.count_if("bot"),
+        "org_actors": F.count_if("org"),
+    }
+    if len(run.folders(COUNTED_IDS)) < MAX_ID_FOLDERS:
+        return run.append(COUNTED_IDS, news, **counts).metrics
+    everything = run.read(COUNTED_IDS).unionByName(news).hint("rebalance")
+    merged = run.replace(COUNTED_IDS, everything, **counts).metrics
+    return {name: merged[name] - run.progress["totals"][name] for name in counts}
+
+
 def _per_id(events: DataFrame, tallies: dict[str, Column], bot_marker: str) -> DataFrame:
     """One row per account and one per repository, null ids included, from a single scan."""
     grouped = events.groupingSets([["actor_id"], ["repo_id"]], "actor_id", "repo_id")

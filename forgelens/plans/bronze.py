@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.numbers import total
+from forgelens.operators.copies import as_deliveries
 from forgelens.operators.joins import join_lookup, measured_side
 from forgelens.operators.ranking import rank_all
 from forgelens.session import concurrently
@@ -102,13 +104,22 @@ def land_downloads(bronze: Store, downloads: DataFrame, staging: str) -> int:
     return landed
 
 
-def load_staged_csv(bronze: Store, folder: str) -> int:
-    """Append a connector's folder of staged CSV files to bronze, once; return the records added."""
+def load_staged_csv(bronze: Store, folder: str, header: Sequence[str] = BRONZE.columns) -> int:
+    """Append a connector's folder of staged CSV files to bronze, once; return the records added.
+
+    ``header`` names the files' columns in order, and must include the payload. Without an id a
+    record is known by a hash of its text, and without a time it has none. Columns that bronze does
+    not declare are kept as text.
+    """
+    if PAYLOAD not in header:
+        raise ValueError(f"staged files need the column {PAYLOAD}")
     run = bronze.begin()
     loaded = run.progress.get("staged_folders", [])
     if folder in loaded:
         return 0
-    written = run.append(BRONZE, read_staged_csv(bronze.spark, folder, BRONZE.schema))
+    known = {field.name: field.dataType for field in BRONZE.schema}
+    schema = columns(**{name: known.get(name, STRING) for name in header})
+    written = run.append(BRONZE, as_deliveries(read_staged_csv(bronze.spark, folder, schema)))
     run.publish(staged_folders=[*loaded, folder])
     log.info("loaded %d staged records into bronze", written.rows)
     return written.rows

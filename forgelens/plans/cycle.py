@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from forgelens.plans.arrivals import keeps_totals
 from forgelens.plans.bronze import land_archives
 from forgelens.plans.gold import GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
-from forgelens.plans.silver import SilverLoad, load_silver
+from forgelens.plans.silver import SPARE_FOLDERS, SilverLoad, load_silver, merge_split_days
 from forgelens.reports.panels import dashboard_panels
 from forgelens.sources.store import Store
 from forgelens.tables import BRONZE, SILVER
@@ -69,13 +69,16 @@ def run_cycle(
     options: GoldOptions = GoldOptions(),
     keep_copies: bool = False,
     rebuild: bool = False,
+    spare_folders: int = SPARE_FOLDERS,
 ) -> Cycle:
     """Land waiting archives, load them into silver, update gold and deliver the dashboard.
 
-    Cursors on event time pass over a backfill of old hours, so pass ``rebuild`` after one.
+    Cursors on event time pass over a backfill of old hours, so pass ``rebuild`` after one. Silver's
+    small folders are merged whenever it has more than ``spare_folders`` beyond one per day.
     """
     landed = land_archives(warehouse.bronze, landing, warehouse.staging, run_time)
     load = load_new_records(warehouse, run_time, keep_copies)
+    merge_split_days(warehouse.silver, spare_folders)
     refresh = update_gold(warehouse, run_time, options, rebuild)
     return Cycle(landed, load, refresh, deliver_dashboard(warehouse))
 

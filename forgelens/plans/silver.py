@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,7 +12,12 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.documents import json_string, whole_number
 from forgelens.functions.times import instant, to_micros
-from forgelens.operators.copies import delivery_order, first_deliveries, one_row_per_event
+from forgelens.operators.copies import (
+    as_deliveries,
+    delivery_order,
+    first_deliveries,
+    one_row_per_event,
+)
 from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import parse_events, with_document
 from forgelens.plans.stored_ids import forget_id_ranges, id_bounds, list_id_ranges, stored_near
@@ -42,6 +48,9 @@ QUARANTINE = Table("quarantined_records", BRONZE.schema)
 # Silver rows without an id, which compaction sets aside.
 UNIDENTIFIED = Table("unidentified_events", SILVER.schema)
 
+# How many folders silver may have beyond one per day: what about five days of hourly loads add.
+SPARE_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class SilverLoad:
@@ -76,7 +85,7 @@ def load_silver(
     run = silver.begin()
     run.create(SILVER)
     take = _take_every_copy if keep_copies else _take_first_copies
-    appended, quarantined = take(run, parse_events(_as_deliveries(bronze)), run_time)
+    appended, quarantined = take(run, parse_events(as_deliveries(bronze)), run_time)
     run.publish(**progress)
     load = SilverLoad(appended, quarantined, silver.read(WITH_COPIES, since=run.previous))
     log.info("appended %d rows to silver and quarantined %d records", appended, quarantined)
@@ -134,12 +143,6 @@ def _append_events(run: Run, events: DataFrame, run_time: datetime) -> int:
     return appended.rows
 
 
-def _as_deliveries(bronze: DataFrame) -> DataFrame:
-    """Give a table of bare payloads the columns that tell deliveries apart, from their text."""
-    defaults = {"record_id": F.xxhash64(PAYLOAD), "emitted_at": instant(None)}
-    return bronze.withColumns({k: v for k, v in defaults.items() if k not in bronze.columns})
-
-
 def _events_and_rejects(parsed: DataFrame) -> DataFrame:
     """The first delivery of each id, and with its raw text every record that has no id."""
     rejected = F.col("event_id").isNull()
@@ -161,6 +164,24 @@ def _quarantine(run: Run, batch: Staged) -> int:
     return run.append(QUARANTINE, new).rows
 
 
+def merge_split_days(silver: Store, spare_folders: int = SPARE_FOLDERS) -> int:
+    """Gather the days that several loads wrote to in one folder each; return how many those are.
+
+    Nothing happens until silver has more than ``spare_folders`` beyond one per day, so the cost of
+    opening it follows the calendar and not the number of loads. Rows and their load times stay as
+    they are, and no other day is read. Adopted files have no days until they are compacted.
+    """
+    run = silver.begin()
+    folders = Counter(day for _, day in run.folders(SILVER))
+    if None in folders or sum(folders.values()) - len(folders) <= spare_folders:
+        return 0
+    days = [day for day, count in folders.items() if count > 1]
+    list_id_ranges(run, run.append(SILVER, run.read(SILVER, days=days), replacing=days))
+    run.publish()
+    log.info("merged the folders of %d days of silver", len(days))
+    return len(days)
+
+
 @temporary_staging()
 def compact_silver(silver: Store) -> DataFrame:
     """Rewrite silver with one row per event id and few files per day; return the new table.

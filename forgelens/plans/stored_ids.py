@@ -41,10 +41,13 @@ def list_id_ranges(run: Run, appended: Written) -> None:
     """List the ranges of the rows that a run adds to silver, to be published along with them.
 
     The first load is left out: it often brings a whole history, which every batch would match.
+    Loads whose folders have all been merged into others leave the list.
     """
     if appended.rows and run.has_files(SILVER):
+        in_use = ", ".join({str(number) for number, _ in run.folders(SILVER)})
+        listed = run.read(ID_RANGES).where(f"load_run IN ({in_use})")
         own = _ranges(appended.frame).withColumn("load_run", F.lit(run.number))
-        run.replace(ID_RANGES, run.read(ID_RANGES).unionByName(own).hint("rebalance"))
+        run.replace(ID_RANGES, listed.unionByName(own).hint("rebalance"))
 
 
 def forget_id_ranges(run: Run) -> None:

@@ -160,6 +160,10 @@ class Run:
         """Whether there is anything to read of a table; if not, it has no rows."""
         return bool(self._stored(table)[1])
 
+    def folders(self, table: Table) -> list[tuple[int, str | None]]:
+        """The run that wrote each folder of a table, and its day if it is laid out by day."""
+        return [(part["run"], part.get("day")) for part in self._stored(table)[1]]
+
     def create(self, table: Table) -> None:
         """Add an empty table with its declared columns unless it exists."""
         if table.name not in self._tables:

@@ -53,6 +53,20 @@ def test_a_connectors_folder_is_loaded_once(store, tmp_path):
     assert bag(store.read(BRONZE)) == bag([(1, utc("2024-03-01"), '{"id":1}')])
 
 
+@pytest.mark.parametrize("others", [[], ["stream"]])
+def test_staged_files_need_only_the_payload(store, tmp_path, others):
+    (tmp_path / "csv").mkdir()
+    header = [*others, PAYLOAD]
+    lines = [header, *(["events"] * len(others) + [text] for text in ('"{""id"":1}"', "cut"))]
+    (tmp_path / "csv" / "1.csv").write_text("".join(",".join(line) + "\n" for line in lines))
+    assert load_staged_csv(store, str(tmp_path / "csv"), header) == 2
+    stored = store.read(BRONZE)
+    assert stored.columns == [*BRONZE.columns, *others]
+    assert sorted(lookup(stored, "record_id", PAYLOAD).values()) == ["cut", '{"id":1}']
+    with pytest.raises(ValueError, match=PAYLOAD):
+        load_staged_csv(store, str(tmp_path / "csv"), others)
+
+
 def test_staged_files_with_other_columns_are_refused(store, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "1.csv").write_text("emitted_at,record_id,text\n1,2024-03-01T00:00:00Z,x\n")

@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from forgelens import cli
-from forgelens.plans import cycle
+from forgelens.plans import arrivals, cycle
 from forgelens.plans.arrivals import DAILY_COUNTS
 from forgelens.plans.bronze import UNPACKED_LINES
 from forgelens.plans.cycle import Warehouse, run_cycle
@@ -67,6 +67,22 @@ def test_archives_reach_all_nine_panels_and_a_stopped_cycle_resumes(spark, tmp_p
     assert run_cycle(warehouse, str(landing), RUN_TIME) == cycle.Cycle(0, None, None, [])
 
 
+def test_merging_folders_counts_no_event_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "MAX_ID_FOLDERS", 2)
+    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
+    options = GoldOptions(incremental_summary=True, count_late_events=True)
+    for hour in range(1, 5):
+        newcomer = event(hour, at=f"2024-01-07 0{hour}:00", actor_id=hour)
+        deliver(landing, f"2024-01-07-{hour}", newcomer, event(1, actor_id=1))
+        run_cycle(warehouse, str(landing), RUN_TIME, options, spare_folders=1)
+        totals = warehouse.gold.begin().progress["totals"]
+        assert (totals["distinct_actors"], totals["distinct_repos"]) == (hour, 1)
+        assert type_counts(warehouse) == {"PushEvent": hour}
+        assert bag(panel(warehouse, "total_events")) == {(hour,): 1}
+    assert len(warehouse.silver.begin().folders(SILVER)) == 2
+    assert len(warehouse.gold.begin().folders(arrivals.COUNTED_IDS)) == 2
+
+
 def test_the_command_line_runs_a_warehouse(spark, tmp_path, capsys, caplog, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"

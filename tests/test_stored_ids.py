@@ -1,10 +1,10 @@
 from __future__ import annotations
 
-from forgelens.plans.silver import compact_silver, load_silver
-from forgelens.plans.stored_ids import RANGE_BITS, id_bounds, stored_near
+from forgelens.plans.silver import compact_silver, load_silver, merge_split_days
+from forgelens.plans.stored_ids import ID_RANGES, RANGE_BITS, id_bounds, stored_near
 from forgelens.sources.scratch import stage
 from forgelens.tables import SILVER
-from tests.support import RUN_TIME, bag, bronze_frame, document, event, frame
+from tests.support import RUN_TIME, bag, bronze_frame, document, event, frame, write_parquet
 
 
 def in_range(number, offset=0):
@@ -38,3 +38,24 @@ def test_stored_ids_are_found_in_listed_loads_and_in_rewritten_files(store):
     assert len(store.unused_folders()) == 3
     assert load(store, *ids, in_range(2, 1)) == 1
     assert bag(store.read(SILVER), "event_id") == bag([(n,) for n in [*ids, in_range(2, 1)]])
+
+
+def test_split_days_are_merged_without_changing_a_row_or_losing_an_id(store):
+    times = [["2024-01-05 00:00"], ["2024-01-06 00:00", None], ["2024-01-06 01:00", None]]
+    for number, batch in enumerate(times, start=1):
+        rows = [event(in_range(number, offset), at=at) for offset, at in enumerate(batch)]
+        load_silver(store, bronze_frame(store.spark, map(document, rows)), RUN_TIME)
+    before = bag(store.read(SILVER))
+
+    assert [merge_split_days(store, spare) for spare in (2, 1, 0)] == [0, 2, 0]
+    assert sorted(run for run, _ in store.begin().folders(SILVER)) == [1, 4, 4]
+    assert bag(store.read(SILVER)) == before
+    assert files_opened(store, in_range(9)) == 1
+
+    assert load(store, in_range(1), in_range(2, 1), in_range(3), in_range(9)) == 1
+    assert set(bag(store.read(ID_RANGES), "load_run")) == {(4,), (5,)}
+
+
+def test_adopted_files_are_not_merged(store, tmp_path):
+    store.adopt({SILVER: write_parquet(tmp_path / "old.parquet", SILVER.schema, [event(1)])})
+    assert [load(store, 2), load(store, 3), merge_split_days(store, 0)] == [1, 1, 0]
