@@ -9,7 +9,7 @@ from forgelens.operators.cursors import events_after
 from forgelens.operators.joins import matching
 from forgelens.operators.parsing import parse_events
 from forgelens.operators.summary import headline_totals, metric_rows
-from forgelens.plans.silver import id_range, within_id_range
+from forgelens.plans.stored_ids import id_bounds, within_id_bounds
 from forgelens.queries.catalog import QUERIES
 from forgelens.queries.common import bronze_events, silver_events
 from forgelens.sources.scratch import stage
@@ -26,8 +26,8 @@ def test_a_cursor_prunes_partitions_rows_and_columns(spark, store):
 
 
 def test_a_small_batch_is_checked_against_silver_without_shuffling_it(spark, sample_dir):
-    batch = stage(silver_frame(spark, [event(5), event(9)]), **id_range())
-    stored = within_id_range(silver_events(spark, sample_dir), batch).select("event_id")
+    batch = stage(silver_frame(spark, [event(5), event(9)]), **id_bounds())
+    stored = within_id_bounds(silver_events(spark, sample_dir), batch).select("event_id")
     plan = plan_of(matching(stored, batch, ["event_id"]))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "GreaterThanOrEqual(event_id,5), LessThanOrEqual(event_id,9)" in plan
