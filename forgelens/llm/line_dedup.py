@@ -1,4 +1,4 @@
-"""Line deduplication by pairwise alignment of documents that share rare lines.
+"""Line deduplication by pairwise alignment of documents that share lines or runs of lines.
 
 Only the lines' hashes and lengths are shuffled. Texts are read to hash them, and once more to cut
 out the lines that the alignments found.
@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm.documents import document_key, join_findings, unpack
+from forgelens.llm.line_runs import minimal_runs, run_hashes
 from forgelens.llm.patience import align, common_blocks
 from forgelens.operators.joins import join_lookup
 from forgelens.sources.scratch import stage
@@ -36,7 +37,8 @@ class LaterDocument:
         """Remove the long enough blocks in common with an earlier document.
 
         One alignment keeps to one order, so the lines it leaves are aligned again. That finds
-        blocks which were moved or are repeated.
+        blocks which were moved or are repeated. A block whose lines were aligned apart, each with
+        another copy of it, is found by its runs.
         """
         theirs = [place for place, line in enumerate(earlier) if line in self.places]
         their_lines = [earlier[place] for place in theirs]
@@ -51,6 +53,30 @@ class LaterDocument:
                         self.removed.update(copy)
                     done.update(copy)
             ours = [place for place in ours if place not in done]
+        if any(not self.removed.issuperset(self.places[line]) for line in set(their_lines)):
+            self._remove_common_runs(earlier)
+
+    @cached_property
+    def _runs_left(self) -> dict[int, list[tuple[int, int]]]:
+        """Where the minimal runs lie that no earlier document has matched yet, by their hash."""
+        runs = defaultdict(list)
+        found = minimal_runs(self.hashes, self.lengths, self.min_block_chars)
+        for start, stop, run in zip(*[column.tolist() for column in found]):
+            runs[run].append((start, stop))
+        return runs
+
+    def _remove_common_runs(self, earlier: Sequence[int]) -> None:
+        # A line that this document lacks is in no common run, so any length will do for it.
+        lengths = [
+            self.lengths[self.places[line][0]] if line in self.places else self.min_block_chars
+            for line in earlier
+        ]
+        _, _, theirs = minimal_runs(earlier, lengths, self.min_block_chars)
+        common = [span for run in theirs.tolist() for span in self._runs_left.pop(run, ())]
+        end = 0
+        for start, stop in sorted(common):
+            self.removed.update(range(max(start, end), stop))
+            end = max(end, stop)
 
     def _copies(
         self, block: range, shift: int, earlier: Sequence[int], done: set[int]
@@ -103,8 +129,12 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """The ``hashes`` and ``lengths`` of each distinct document's trimmed lines."""
+def _hashed_lines(docs: DataFrame, min_block_chars: int) -> DataFrame:
+    """The ``hashes``, ``lengths`` and hashed ``runs`` of each distinct document's trimmed lines."""
+
+    def runs(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+        return run_hashes(hashes, lengths, min_block_chars)
+
     trimmed = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     lines = docs.dropna(subset=["doc_id", "text"]).select(document_key(), trimmed.alias("lines"))
     hashed = lines.selectExpr(
@@ -112,12 +142,16 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
         "transform(lines, line -> xxhash64(line)) AS hashes",
         "transform(lines, line -> length(line)) AS lengths",
     )
-    return hashed.dropDuplicates(["key"])
+    distinct = hashed.dropDuplicates(["key"])
+    return distinct.withColumn("runs", F.arrow_udf(runs, "array<long>")("hashes", "lengths"))
 
 
 def _overlapping_pairs(lines: DataFrame, rare_documents: int) -> DataFrame:
-    """Each document's ``key`` with the id of each ``earlier`` one to align it with."""
-    holders = lines.select("key", F.explode(F.array_distinct("hashes")).alias("line"))
+    """Each document's ``key`` with the id of each ``earlier`` one to align it with.
+
+    A run counts as one more line, since the first holders of its lines need not have the run.
+    """
+    holders = lines.select("key", F.explode(F.array_union("hashes", "runs")).alias("line"))
     holders = holders.where(F.col("line") != F.xxhash64(F.lit("")))
     counted = holders.groupBy("line").agg(
         F.count(F.lit(1)).alias("documents"), F.min("key.doc_id").alias("first")
@@ -143,21 +177,22 @@ def remove_shared_lines(
 
     A line in at most ``rare_documents`` documents pairs each of them with the earlier ones. A
     commoner line is not dropped: it pairs each holder with the first, so that a group of any size
-    costs one alignment per member. An aligned block goes if its lines have ``min_block_chars``
-    characters together. So a line of that length goes wherever an earlier document has it, while a
-    short or blank one goes only with its neighbours. Documents are judged on the input, and lines
-    are compared by a 64-bit hash without the white space at their ends.
+    costs one alignment per member. The shortest runs of lines that have ``min_block_chars``
+    characters together pair documents in the same way. So a block of that length goes wherever an
+    earlier document has it, however common its lines are, and a short or blank line goes only as
+    part of one. Documents are judged on the input, and lines and runs are compared by a 64-bit
+    hash, without the white space at the lines' ends.
 
     Adds ``removed_lines``, numbered from 0. A null text stays null, and a text that loses all its
     lines is empty. Rows with the same id are not earlier than each other, so repeated rows get the
     same result. A row without an id is left alone, and no rows give no rows.
     """
-    lines = stage(_hashed_lines(docs))
+    lines = stage(_hashed_lines(docs, min_block_chars))
     pairs = stage(_overlapping_pairs(lines.frame, rare_documents)).frame
     earlier = lines.frame.select(F.col("key.doc_id").alias("earlier"), "hashes")
     needed = stage(earlier.join(pairs.select("earlier").distinct(), "earlier", "left_semi"))
     partners = join_lookup(pairs, needed, ["earlier"]).drop("earlier")
-    later = lines.frame.join(pairs.select("key"), "key", "left_semi")
+    later = lines.frame.drop("runs").join(pairs.select("key"), "key", "left_semi")
     found = (
         later.unionByName(partners, allowMissingColumns=True)
         .repartition("key")

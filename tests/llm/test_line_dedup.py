@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from forgelens.llm.line_dedup import LaterDocument, remove_shared_lines
@@ -42,6 +42,48 @@ def test_long_lines_always_go_and_short_ones_only_in_a_common_block(later, earli
     assert long <= document.removed <= in_block
 
 
+def in_common_blocks(later, lengths, earlier) -> set[int]:
+    """By brute force, the places of every run of 50 characters that ``earlier`` has too."""
+    return {
+        place
+        for start in range(len(later))
+        for stop in range(start + 1, len(later) + 1)
+        if sum(lengths[start:stop]) >= 50 and bytes(later[start:stop]) in bytes(earlier)
+        for place in range(start, stop)
+    }
+
+
+@given(LINES, LINES)
+@example([2, 3, 4], [2, 5, 3, 5, 4, 2, 3, 4, 5, 4])
+def test_a_common_block_goes_even_if_its_lines_also_align_apart(later, earlier):
+    lengths = [(0, 50, 20, 20, 20, 5, 45)[line] for line in later]
+    document = LaterDocument(later, lengths, 50)
+    document.align_with(earlier)
+    assert document.removed == in_common_blocks(later, lengths, earlier)
+
+
+def test_a_block_of_common_short_lines_goes_although_they_first_occur_apart(any_spark):
+    footer = [letter * 20 for letter in "xyz"]
+    texts = [f"{prose(n, 20)}\n{line}" for n, line in enumerate(footer)]
+    texts += ["\n".join([prose(n, 20), *footer]) for n in range(3, 15)]
+    result = remove_shared_lines(documents(any_spark, enumerate(texts)))
+    expected = {n: text if n <= 3 else prose(n, 20) for n, text in enumerate(texts)}
+    assert by_id(result, "text") == expected
+
+
+def test_exactly_the_blocks_of_earlier_documents_go(spark):
+    pick, widths = random.Random(0), (0, 50, 20, 20, 20, 5, 45, 60, 12)
+    lines = [str(number) * width for number, width in enumerate(widths)]
+    texts = [pick.choices(range(len(lines)), k=pick.randint(1, 12)) for _ in range(120)]
+    expected = {}
+    for doc_id, own in enumerate(texts):
+        lengths = [widths[line] for line in own]
+        found = [in_common_blocks(own, lengths, earlier) for earlier in texts[:doc_id]]
+        expected[doc_id] = sorted(set().union(*found))
+    docs = documents(spark, enumerate("\n".join(lines[n] for n in own) for own in texts))
+    assert by_id(remove_shared_lines(docs), "removed_lines") == expected
+
+
 def test_blocks_go_from_the_later_document(any_spark):
     verse = "a short line of verse\nand another after it\nand a third to end"
     rows = [
