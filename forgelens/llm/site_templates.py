@@ -1,8 +1,8 @@
 """Main text of web pages, by removing the subtrees that recur across the pages of their host.
 
-Each page is parsed once. Spark counts the subtrees' hashes per host, and those that many pages
-share are the site's template. Of what is left, blocks go that the markup itself declares to be
-something else, as comments and rotating adverts do not recur.
+Each page is parsed once, which rules out the blocks that the markup itself declares to be
+something else, as comments and rotating adverts do not recur. Then Spark counts all subtrees'
+hashes per host, and those that many pages share go as the site's template.
 """
 
 from __future__ import annotations
