@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm.decontamination import find_contamination
 from forgelens.llm.embedding_dedup import embedding_components
+from forgelens.llm.lexical_search import search
 from forgelens.llm.line_dedup import remove_shared_lines
 from forgelens.llm.mixing import cyclic_weights, plan_mix
 from forgelens.llm.quality import QualityModel, fit_quality, score_quality
@@ -15,11 +16,17 @@ from forgelens.llm.simhash import simhash_components
 from forgelens.llm.site_templates import extract_main_text
 from forgelens.llm.suffix_dedup import remove_repeated_passages
 from forgelens.llm.surrogates import replace_personal_data
+from forgelens.llm.toxicity import fit_toxicity, score_toxicity
+from forgelens.llm.whitening import fit_whitening, is_finite_vector, whiten
 from forgelens.sources.datasets import table_path
 
 MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# Embeddings are whitened on a grid of whole numbers, on which their sums are exact.
+GRID_STEPS, GRID_ORIGIN = 64, 1_000_000
+
 # Spark hides the value of a setting with "secret" in its name from logs.
 SURROGATE_SECRET_SETTING = "spark.forgelens.surrogateSecret"
 # Made up and public, for trying the query out. Real data needs the setting.
@@ -124,3 +131,51 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_list(by_pattern), 256).alias("base_sha256"),
         span_list(secrets).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 16 leading components of the distinct ones, scaled to variance one.
+
+    ``deviation`` is the squared distance from the mean times the squared count, or null where that
+    exceeds 64 bits.
+    """
+    vectors = read(spark, data_dir, "embeddings").where(is_finite_vector("embedding"))
+    on_grid = F.transform(
+        "embedding", lambda c: F.try_add(F.floor(c.cast("double") * GRID_STEPS), F.lit(GRID_ORIGIN))
+    )
+    points = vectors.select("vec_id", on_grid.alias("embedding"))
+    model = fit_whitening(points.select("embedding").distinct(), components=16)
+    count, sums = F.lit(model.count).cast("long"), F.lit(model.sums.tolist())
+    gaps = F.zip_with(
+        "embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(count, x), s.try_cast("long"))
+    )
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda sum_, gap: F.try_add(sum_, F.try_multiply(gap, gap))
+    )
+    rows = whiten(points.withColumn("deviation", deviation), model)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    # An inner explode would have Spark filter on the projection first, and so compute it twice.
+    entries = rows.select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return entries.dropna(subset="pos").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic and its verdict, learned without the held-out labels."""
+    docs = read(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

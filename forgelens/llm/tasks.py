@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -89,3 +89,18 @@ def count_up(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose weights add up to less than ``limit`` plus that of the last one."""
     return (own for _, own in group_slices((np.cumsum(weights) - weights) // limit))
+
+
+def text_shards(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """Deal rows into tables of about ``limit`` bytes of ``text``. No text is ever cut."""
+    held, size = [], 0
+    for batch in batches:
+        weights = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + 8
+        for own in bounded_slices(weights, max(limit // 8, 1)):
+            held.append(batch[own])
+            size += weights[own].sum()
+            if size >= limit:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

@@ -4,15 +4,32 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tests.support import frame
+from tests.support import frame, write_parquet
 
 # Columns named like results of the operators or like their intermediate values.
 CLASHING = ("key", "document", "count", "score", "matches", "removed", "first", "size", "a.b")
 
+TABLES = {
+    "documents": "doc_id long, text string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
+    "pages": "page_id long, url string, html string",
+}
+
+
+def data_folder(path: Path, **rows: Iterable[tuple]) -> str:
+    """A folder with all tables. Those not given are empty, and a short row ends in nulls."""
+    for name, schema in TABLES.items():
+        write_parquet(path / f"{name}.parquet", T.StructType.fromDDL(schema), rows.get(name, ()))
+    return str(path)
+
 
 def prose(seed: int, words: int) -> str:
     pick = random.Random(seed)
