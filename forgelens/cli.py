@@ -14,15 +14,18 @@ from pyspark.sql import SparkSession
 from forgelens.plans import cycle, learning
 from forgelens.plans.arrivals import update_daily_counts, update_daily_sketches
 from forgelens.plans.bronze import load_staged_csv, unpack_downloads
-from forgelens.plans.gold import GoldOptions
+from forgelens.plans.gold import GoldOptions, refresh_gold
+from forgelens.plans.named_silver import load_named_silver
+from forgelens.plans.purge import purge_accounts
 from forgelens.plans.reporting import REPORTS, refresh_reports
-from forgelens.plans.silver import add_action, compact_silver, merge_split_days
+from forgelens.plans.retention import expire_silver
+from forgelens.plans.silver import add_action, compact_silver
 from forgelens.queries.catalog import QUERIES
 from forgelens.session import build_session
 from forgelens.sources.datasets import stream_files
 from forgelens.sources.store import Store
 from forgelens.streaming import activity, gold
-from forgelens.streaming.silver import silver_job
+from forgelens.streaming.silver import STREAMED_SILVER, silver_job
 from forgelens.tables import ACTOR_LABELS, BRONZE, DOWNLOADS, PAYLOAD, SILVER
 
 # Each streaming job, and the table that it follows.
@@ -35,6 +38,11 @@ STREAMS = {
     "silver": (silver_job, BRONZE),
     "totals": (gold.totals_job, SILVER),
 }
+STREAM_TABLES = (*activity.DAY_TABLES, STREAMED_SILVER)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> cycle.Warehouse:
+    return cycle.Warehouse(spark, args.warehouse, args.database)
 
 
 def _gold_options(args: argparse.Namespace) -> GoldOptions:
@@ -44,22 +52,28 @@ def _gold_options(args: argparse.Namespace) -> GoldOptions:
 
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land waiting archives and carry them through silver and gold to the dashboard."""
-    warehouse = cycle.Warehouse(spark, args.warehouse)
-    cycle.run_cycle(
-        warehouse, args.landing, args.run_time, _gold_options(args), args.keep_copies, args.rebuild
-    )
+    choices = (_gold_options(args), args.keep_copies, args.rebuild, args.archive_to)
+    cycle.run_cycle(_warehouse(spark, args), args.landing, args.run_time, *choices)
 
 
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load a connector's staged CSV files and carry them through to the dashboard."""
-    warehouse = cycle.Warehouse(spark, args.warehouse)
-    load_staged_csv(warehouse.bronze, args.staged, args.header)
+    """Load a connector's new CSV files and carry them through to the dashboard."""
+    warehouse = _warehouse(spark, args)
+    load_staged_csv(
+        warehouse.bronze, args.staged, args.run_time, args.header, archive_to=args.archive_to
+    )
     cycle.load_new_records(warehouse, args.run_time, args.keep_copies)
-    merge_split_days(warehouse.silver)
     cycle.update_gold(warehouse, args.run_time, _gold_options(args), args.rebuild)
     cycle.deliver_dashboard(warehouse)
 
 
+def _load_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one catalog table of payloads into another, and refresh a warehouse's gold from that."""
+    store = _warehouse(spark, args).gold
+    load_named_silver(spark, args.bronze, args.silver, args.run_time)
+    refresh_gold(store, spark.table(args.silver), args.run_time)
+
+
 def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
     """Unpack a Parquet table of gzip downloads into lines, and list the unsound downloads."""
     downloads = spark.read.schema(DOWNLOADS.schema).parquet(args.downloads)
@@ -68,31 +82,45 @@ def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recount gold from all of silver, which recovers late events."""
-    warehouse = cycle.Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     if args.compact:
         compact_silver(warehouse.silver)
     cycle.update_gold(warehouse, args.run_time, _gold_options(args), rebuild=True)
     cycle.deliver_dashboard(warehouse)
 
 
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old events out of silver. They stay counted, and are not loaded again."""
+    warehouse = _warehouse(spark, args)
+    warehouse.silver.finish()
+    cycle.update_gold(warehouse, args.run_time, _gold_options(args))
+    expire_silver(warehouse.silver, args.before, args.run_time)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the accounts that a Parquet table lists in its column actor_id."""
+    listed = spark.read.parquet(args.accounts)
+    print(purge_accounts(_warehouse(spark, args), listed, args.run_time, _gold_options(args)))
+
+
 def _add_action(spark: SparkSession, args: argparse.Namespace) -> None:
     """Widen silver with each event's action, such as "opened", filled in from bronze."""
-    warehouse = cycle.Warehouse(spark, args.warehouse)
-    add_action(warehouse.silver, warehouse.bronze.read(BRONZE))
+    warehouse = _warehouse(spark, args)
+    add_action(warehouse.silver, warehouse.bronze.read())
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add newly loaded events to the stored counts and sketches per date and event type."""
-    warehouse = cycle.Warehouse(spark, args.warehouse)
-    silver = warehouse.silver.read(SILVER)
+    warehouse = _warehouse(spark, args)
+    silver = warehouse.silver.read()
     update_daily_counts(warehouse.reports, silver)
     update_daily_sketches(warehouse.reports, silver)
 
 
 def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model on a warehouse's events and store what it finds among the reports."""
-    warehouse = cycle.Warehouse(spark, args.warehouse)
-    store, silver = warehouse.reports, warehouse.silver.read(SILVER)
+    warehouse = _warehouse(spark, args)
+    store, silver = warehouse.reports, warehouse.silver.read()
     if args.model == "automation":
         labels = spark.read.schema(ACTOR_LABELS.schema).parquet(args.labels)
         learning.store_automation_scores(store, silver, labels)
@@ -106,28 +134,39 @@ def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute reports on a warehouse and store them in it."""
-    refresh_reports(cycle.Warehouse(spark, args.warehouse), args.names)
+    refresh_reports(_warehouse(spark, args), args.names)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a warehouse's bronze or silver with a streaming job that has a store of its own."""
-    warehouse = cycle.Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     job, table = STREAMS[args.name]
-    files = (warehouse.bronze if table is BRONZE else warehouse.silver).file_pattern(table)
+    files = (warehouse.bronze if table is BRONZE else warehouse.silver.events).appended_files()
     running = job(stream_files(spark, files, table), Store(spark, args.store)).start(args.every)
     running.awaitTermination()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement on a warehouse's tables and print the first rows."""
-    cycle.Warehouse(spark, args.warehouse).create_views()
-    spark.sql(args.statement).show(args.rows, truncate=40)
+    warehouse, current = _warehouse(spark, args), spark.catalog.currentDatabase()
+    warehouse.register()
+    spark.catalog.setCurrentDatabase(warehouse.database.name)
+    try:
+        spark.sql(args.statement).show(args.rows, truncate=40)
+    finally:
+        spark.catalog.setCurrentDatabase(current)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of a store that its current tables do not use, for a retention job."""
-    for folder in Store(spark, args.store).unused_folders():
-        print(folder)
+    """List the folders that no current table uses, for a retention job."""
+    holders = [_warehouse(spark, args)]
+    if args.store:
+        store = Store(spark, args.store)
+        kept = [t for t in STREAM_TABLES if store.files.exists(f"{store.root}/{t.name}")]
+        holders += [store, *(activity.day_table(store, table) for table in kept)]
+    for holder in holders:
+        for folder in holder.unused_folders():
+            print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,6 +188,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(action=action)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+        if "warehouse" in folders:
+            sub.add_argument("--database", help="its name in the catalog; by default, a hash")
         return sub
 
     def switch(sub: argparse.ArgumentParser, name: str, text: str) -> None:
@@ -162,11 +203,20 @@ def _parser() -> argparse.ArgumentParser:
     for sub in loads:
         switch(sub, "keep-copies", "append repeats of a new event too")
         switch(sub, "rebuild", "recount gold, as a backfill needs")
+        sub.add_argument("--archive-to", metavar="FOLDER", help="move landed files there")
+
+    sub = command(_load_table, "warehouse")
+    sub.add_argument("--run-time", **time, help="the stamp on new rows; by default now")
+    for layer in ("bronze", "silver"):
+        sub.add_argument(f"--{layer}", required=True, metavar="TABLE")
+
+    expire = command(_expire, "warehouse")
+    expire.add_argument("--before", required=True, type=datetime.fromisoformat, metavar="TIME")
 
     rebuild = command(_rebuild, "warehouse")
     switch(rebuild, "compact", "first keep one row per event id")
 
-    for sub in (*loads, rebuild):
+    for sub in (*loads, rebuild, expire, command(_purge, "warehouse", "accounts")):
         switch(sub, "event-time-cursors", "follow event time, and so pass over late events")
         sub.add_argument("--run-time", **time, help="the stamp on new rows; by default now")
 
@@ -188,10 +238,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help='an interval such as "1 minute"; by default, until caught up')
 
     sub = command(_sql, "warehouse")
-    sub.add_argument("statement", nargs="?", default="SHOW VIEWS")
+    sub.add_argument("statement", nargs="?", default="SHOW TABLES")
     sub.add_argument("--rows", type=int, default=20)
 
-    command(_unused, "store")
+    sub = command(_unused, "warehouse")
+    sub.add_argument("--store", metavar="FOLDER", help="that of a stream, to list as well")
 
     sub = command(_query, "data")
     sub.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

@@ -83,6 +83,22 @@ def add_to_rows(
     )
 
 
+def add_to_bucketed_keys(
+    stored: DataFrame, new: DataFrame, keys: Sequence[str], run_time: datetime
+) -> DataFrame:
+    """:func:`add_to_keys` for counts that are bucketed by their one key, and stay where they are.
+
+    A union would lose the buckets and so would a null-safe join, so the null key is added apart.
+    """
+    (key,) = keys
+    named = F.col(key).isNotNull()
+    collapsed = stored.where(named).groupBy(key).agg(
+        F.sum("event_count").alias("event_count"), F.max("last_updated").alias("last_updated")
+    )
+    unnamed = add_to_keys(stored.where(~named), new.where(~named), keys, run_time)
+    return add_to_rows(collapsed, new.where(named), keys, run_time).unionByName(unnamed)
+
+
 def _restamped(run_time: datetime) -> Column:
     return F.when(F.col("added") > 0, instant(run_time)).otherwise(F.col("last_updated"))
 

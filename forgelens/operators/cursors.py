@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import EPOCH, instant, utc_date
 from forgelens.sources.literals import constant_frame
-from forgelens.tables import DAY_COLUMN
+from forgelens.tables import DAY_COLUMN, LOAD_COLUMN
 
 # Microseconds since the epoch, as an event may be dated beyond the years that a datetime holds.
 Cursors = Mapping[str, int | None]
@@ -34,10 +34,13 @@ def cursor_times(cursors: DataFrame, names: Sequence[str]) -> Cursors:
     return {name: stored.get(name, 0) for name in names}
 
 
-def _after(events: DataFrame, cursor: datetime | int | None, clock: str) -> DataFrame:
+def rows_after(events: DataFrame, cursor: datetime | int | None, clock: str) -> DataFrame:
+    """The rows past a cursor on one clock, from only the partitions that can hold any."""
     later = F.col(clock) > instant(cursor)
     if clock == EVENT_TIME and cursor is not None and DAY_COLUMN in events.columns:
         later &= F.col(DAY_COLUMN) >= utc_date(instant(cursor))
+    if clock == LOAD_TIME and cursor is not None and LOAD_COLUMN in events.columns:
+        later &= F.col(LOAD_COLUMN) > F.unix_micros(instant(cursor))
     return events.where(later)
 
 
@@ -48,8 +51,8 @@ def events_after(
 
     From the start, both clocks select the same events: those that happened after the epoch.
     """
-    later = _after(events, cursor, clock)
-    return later if clock == EVENT_TIME else _after(later, EPOCH, EVENT_TIME)
+    later = rows_after(events, cursor, clock)
+    return later if clock == EVENT_TIME else rows_after(later, EPOCH, EVENT_TIME)
 
 
 def latest_time(events: DataFrame, cursors: Cursors, clock: str = EVENT_TIME) -> int | None:
@@ -61,7 +64,7 @@ def latest_time(events: DataFrame, cursors: Cursors, clock: str = EVENT_TIME) ->
     known = [cursor for cursor in cursors.values() if cursor is not None]
     if not known:
         return latest(events)
-    recent = latest(_after(events, max(known) - 1, clock))
+    recent = latest(rows_after(events, max(known) - 1, clock))
     return latest(events) if recent is None else recent
 
 

@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.events import BOT_MARKER, has_bot_login, has_org
-from forgelens.functions.numbers import total_if
-from forgelens.functions.times import instant, utc_date
-from forgelens.operators.joins import measured_side
-from forgelens.operators.summary import TOTALS, event_tallies
+from forgelens.functions.events import BOT_MARKER
+from forgelens.functions.times import utc_date
+from forgelens.operators.cursors import LOAD_TIME, rows_after
+from forgelens.operators.id_sets import ID_SETS, as_id_sets, merge_id_sets, per_id, totals_of_sets
+from forgelens.operators.summary import TOTALS
 from forgelens.reports.estimates import daily_sketches, merge_sketches
 from forgelens.sources.literals import constant_frame
 from forgelens.sources.scratch import stage, temporary_staging
 from forgelens.sources.store import Run, Store
-from forgelens.tables import BINARY, BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, Table, columns
+from forgelens.tables import BINARY, DATE, INT, LONG, STRING, TIMESTAMP, Table, columns
 
 DAILY_COUNTS = Table(
     "daily_counts",
@@ -39,20 +39,9 @@ DAILY_SKETCHES = Table(
 
 RUNNING_TOTALS = Table("running_totals", columns(**dict.fromkeys(TOTALS, LONG)))
 
-# The accounts and repositories counted so far. An account gets another row when it first turns
-# out to be a bot or to work for an organization, so no row is ever changed.
-COUNTED_IDS = Table(
-    "counted_ids", columns(is_actor=BOOLEAN, id=LONG, bot=BOOLEAN, org=BOOLEAN, first=BOOLEAN)
-)
-
-# Each run adds a folder of ids; from this many on the next run merges them into one.
-MAX_ID_FOLDERS = 64
-
 
 def _loaded_after(silver: DataFrame, cursor: int | None) -> DataFrame:
-    if cursor is None:
-        return silver
-    return silver.where(F.col("loaded_at") > instant(cursor))
+    return silver if cursor is None else rows_after(silver, cursor, LOAD_TIME)
 
 
 def _last_load() -> Column:
@@ -103,82 +92,20 @@ def update_daily_sketches(store: Store, silver: DataFrame) -> None:
     run.publish(daily_sketches_cursor=written.metrics["last_load"])
 
 
-def keeps_totals(run: Run) -> bool:
-    """Whether a store has headline totals to add to."""
-    return "totals" in run.progress
-
-
-def totals_from_new_loads(run: Run, silver: DataFrame, bot_marker: str = BOT_MARKER) -> DataFrame:
-    """Bring the headline totals up to date from the rows loaded since the last such run."""
-    return add_to_totals(run, _loaded_after(silver, run.progress.get("totals_cursor")), bot_marker)
-
+def totals_from_new_loads(
+    run: Run, silver: DataFrame, bot_marker: str = BOT_MARKER, expired: DataFrame | None = None
+) -> DataFrame:
+    """Bring the headline totals up to date from the rows loaded since; return their one row.
 
-def add_to_totals(run: Run, events: DataFrame, bot_marker: str = BOT_MARKER) -> DataFrame:
-    """Add events that no earlier run saw to the headline totals; return their one row.
-
-    Distinct counts do not add up, so the ids counted so far are kept, and a total grows by the ids
-    that are not among them. Old events are never read again, and old ids are rewritten only when
-    their folders are merged.
+    Distinct counts do not add up, so the ids counted so far are kept as bitmaps. A run reads one
+    row for every 32,768 ids and no old event. The first run starts from the ``expired`` sets.
     """
-    tallies = event_tallies(bot_marker)
-    is_actor = F.col("is_actor")
-    batch = stage(
-        _per_id(events, tallies, bot_marker),
-        last_load=_last_load(),
-        **{name: total_if(is_actor, name) for name in tallies},
-    ).in_session(run.spark)
-
-    key = ["is_actor", "id"]
-    known = (
-        run.read(COUNTED_IDS)
-        .join(measured_side(batch, *key), key, "left_semi")
-        .groupBy(*key)
-        .agg(F.bool_or("bot").alias("was_bot"), F.bool_or("org").alias("was_org"))
-    )
-    # A row holds only what is news, so counting the rows as they are written gives the gains.
-    news = (
-        batch.frame.dropna(subset=["id"])
-        .join(known, key, "left")
-        .selectExpr(
-            *key,
-            "is_actor AND bot AND was_bot IS NOT TRUE AS bot",
-            "is_actor AND org AND was_org IS NOT TRUE AS org",
-            "was_bot IS NULL AS first",
-        )
-        .where("first OR bot OR org")
-    )
-    gains, before = {**batch.metrics, **_store_ids(run, news)}, run.progress.get("totals", {})
-    run.progress["totals"] = {name: before.get(name, 0) + gains[name] for name in TOTALS}
-    if batch.rows:
-        run.progress["totals_cursor"] = batch.metrics["last_load"]
-    totals = constant_frame(run.spark, [run.progress["totals"]]).to(RUNNING_TOTALS.schema)
+    new = _loaded_after(silver, run.progress.get("totals_cursor"))
+    sets = as_id_sets(per_id(new, bot_marker))
+    if (earlier := run.read(ID_SETS) if run.has(ID_SETS) else expired) is not None:
+        sets = merge_id_sets(earlier, sets)
+    found = run.replace(ID_SETS, sets, last_load=_last_load(), **totals_of_sets()).metrics
+    run.progress["totals_cursor"] = found["last_load"]
+    totals = constant_frame(run.spark, [{name: found[name] for name in TOTALS}])
     run.replace(RUNNING_TOTALS, totals)
-    return totals
-
-
-def _store_ids(run: Run, news: DataFrame) -> dict[str, int]:
-    """Add rows to the counted ids, and return what each distinct total gains by them."""
-    counts = {
-        "distinct_actors": F.expr("count_if(first AND is_actor)"),
-        "distinct_repos": F.expr("count_if(first AND NOT is_actor)"),
-        "bot_actors": F.count_if("bot"),
-        "org_actors": F.count_if("org"),
-    }
-    if len(run.folders(COUNTED_IDS)) < MAX_ID_FOLDERS:
-        return run.append(COUNTED_IDS, news, **counts).metrics
-    everything = run.read(COUNTED_IDS).unionByName(news).hint("rebalance")
-    merged = run.replace(COUNTED_IDS, everything, **counts).metrics
-    return {name: merged[name] - run.progress["totals"][name] for name in counts}
-
-
-def _per_id(events: DataFrame, tallies: dict[str, Column], bot_marker: str) -> DataFrame:
-    """One row per account and one per repository, null ids included, from a single scan."""
-    grouped = events.groupingSets([["actor_id"], ["repo_id"]], "actor_id", "repo_id")
-    flags = {"bot": has_bot_login(bot_marker), "org": has_org()}
-    return grouped.agg(
-        (F.grouping("actor_id") == 0).alias("is_actor"),
-        F.coalesce("actor_id", "repo_id").alias("id"),
-        F.max("loaded_at").alias("loaded_at"),
-        *[F.bool_or(condition).alias(name) for name, condition in flags.items()],
-        *[F.count_if(condition).alias(name) for name, condition in tallies.items()],
-    ).drop("actor_id", "repo_id")
+    return RUNNING_TOTALS.conformed(totals)

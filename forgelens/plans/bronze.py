@@ -1,28 +1,46 @@
-"""Getting raw records into bronze, unchanged."""
+"""Getting raw records into bronze, unchanged.
+
+Bronze is a catalog table with one partition for each batch of each feed. Spark's file streams
+remember which files a batch took, and a batch that bronze has is never added again, so every file
+lands once. A run lists no file of bronze.
+"""
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forgelens.functions.numbers import total
+from forgelens.functions.times import instant
 from forgelens.operators.copies import as_deliveries
 from forgelens.operators.joins import join_lookup, measured_side
 from forgelens.operators.ranking import rank_all
 from forgelens.session import concurrently
 from forgelens.sources.archives import archive_records, stream_archives
+from forgelens.sources.catalog import CatalogTable, folder_digest, values_of
 from forgelens.sources.downloads import unpack_blocks, unpacked_lines, unsound_downloads
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import stage, temporary_staging
-from forgelens.sources.staged_csv import read_staged_csv, write_staged_csv
-from forgelens.sources.store import Run, Store
-from forgelens.streaming.runner import StreamJob
-from forgelens.tables import BRONZE, LONG, PAYLOAD, STRING, Table, columns
+from forgelens.sources.staged_csv import read_staged_csv, stream_staged_csv, write_staged_csv
+from forgelens.sources.store import Store
+from forgelens.streaming.runner import start_stream
+from forgelens.tables import (
+    BRONZE,
+    BY_BATCH,
+    LONG,
+    PAYLOAD,
+    STRING,
+    TIMESTAMP,
+    Table,
+    columns,
+    quoted,
+)
 
 log = logging.getLogger(__name__)
 
@@ -33,17 +51,122 @@ UNSOUND_DOWNLOADS = Table(
     "unsound_downloads", columns(download_id=LONG, file_name=STRING, problem=STRING)
 )
 
-# Bronze as the archives fill it: each record also names the archive that it came from.
-LANDED = BRONZE.with_columns(file_name=STRING)
+# Bronze as it is stored: each record with whatever its feed knows of where it came from.
+_ORIGIN = {"landed_at": TIMESTAMP, "file_name": STRING, "download_id": LONG, "line_no": LONG}
+LANDED = Table(
+    BRONZE.name,
+    BRONZE.with_columns(**_ORIGIN, attributes=T.MapType(STRING, STRING)).schema,
+    partitions=columns(feed=STRING, batch_no=LONG),
+)
+
+# The downloads that bronze has taken, with the problem of each unsound one.
+TAKEN_DOWNLOADS = Table(
+    "downloads", UNSOUND_DOWNLOADS.with_columns(last_record=LONG).schema, BY_BATCH
+)
+
+ARCHIVE_FEED, DOWNLOAD_FEED = "archives", "downloads"
+
+
+def last_batches(bronze: CatalogTable) -> dict[str, int]:
+    """The latest batch of each feed, which says how far bronze has grown."""
+    return dict(sorted((feed, int(number)) for feed, number in map(values_of, bronze.partitions())))
+
+
+def records_between(
+    bronze: CatalogTable, before: Mapping[str, int], after: Mapping[str, int]
+) -> DataFrame:
+    """What bronze gained from one result of :func:`last_batches` to another."""
+    gained, number = F.lit(False), F.col("batch_no")
+    for feed, last in after.items():
+        gained |= (F.col("feed") == feed) & number.between(before.get(feed, -1) + 1, last)
+    return bronze.read().where(gained)
+
+
+def _follow(
+    bronze: CatalogTable, feed: str, files: DataFrame, land: Callable[[DataFrame, int], int]
+) -> int:
+    """Hand each waiting batch of a file stream to ``land`` once; return the records added."""
+    landed = []
+
+    def handle(batch: DataFrame, number: int) -> None:
+        last = last_batches(bronze).get(feed, -1)
+        if number < last:
+            raise RuntimeError(f"the checkpoint of the feed {feed} is older than bronze")
+        if number > last:
+            landed.append(land(batch, number))
+
+    start_stream(files, f"{bronze.location}_feeds/{feed}", handle).awaitTermination()
+    log.info("landed %d records in bronze", sum(landed))
+    return sum(landed)
+
+
+def _append_by_csv(
+    bronze: CatalogTable, records: DataFrame, staging: str, feed: str, number: int
+) -> int:
+    """Append records by way of CSV files in a new folder, which is removed afterwards."""
+    folder = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
+    try:
+        write_staged_csv(records, folder, codec="lz4")
+        return bronze.append(read_staged_csv(bronze.spark, folder, records.schema), feed, number)
+    finally:
+        Files(bronze.spark, folder).remove_folder(folder)
+
+
+def land_archives(
+    bronze: CatalogTable,
+    landing: str,
+    staging: str,
+    run_time: datetime,
+    archives_per_batch: int | None = None,
+    archive_to: str | None = None,
+) -> int:
+    """Take the archives in ``landing`` that bronze has not seen; return the records added.
+
+    Records pass through CSV files in ``staging``. Those files are small, so from there on even one
+    huge archive is worked on by many tasks. The job ends when no archive is waiting, and after a
+    stop it resumes without losing or repeating one. With ``archive_to``, landed archives are moved
+    there, so a run lists as little after years as on its first day.
+    """
+
+    def land(lines: DataFrame, number: int) -> int:
+        records = archive_records(lines, run_time).withColumn("landed_at", instant(run_time))
+        return _append_by_csv(bronze, records, staging, ARCHIVE_FEED, number)
+
+    lines = stream_archives(bronze.spark, landing, archives_per_batch, archive_to)
+    return _follow(bronze, ARCHIVE_FEED, lines, land)
+
 
-# Bronze as downloads fill it, and the downloads that it has taken, sound or not.
-DOWNLOADED = BRONZE.with_columns(download_id=LONG, file_name=STRING, line_no=LONG)
-TAKEN_DOWNLOADS = Table("taken_downloads", columns(download_id=LONG))
+def load_staged_csv(
+    bronze: CatalogTable,
+    folder: str,
+    run_time: datetime,
+    header: Sequence[str] = BRONZE.columns,
+    files_per_batch: int | None = None,
+    archive_to: str | None = None,
+) -> int:
+    """Append the CSV files that a connector has added to its folder; return the records added.
+
+    Each file lands exactly once, whatever its name or age and however often a run stops. ``header``
+    names the files' columns in order, and must include the payload. Without an id a record is known
+    by a hash of its text, and without a time it has none. Other columns go into ``attributes``.
+    """
+    if PAYLOAD not in header:
+        raise ValueError(f"staged files need the column {PAYLOAD}")
+    known = {field.name: field.dataType for field in BRONZE.schema}
+    schema = columns(**{name: known.get(name, STRING) for name in header})
+    files = stream_staged_csv(bronze.spark, folder, schema, files_per_batch, archive_to)
+    origin = [instant(run_time).alias("landed_at"), F.col("_metadata.file_name")]
+    if others := [name for name in header if name not in known]:
+        values = F.array(*map(quoted, others))
+        origin.append(F.map_from_arrays(F.lit(others), values).alias("attributes"))
+    records = as_deliveries(files.select(*[name for name in header if name in known], *origin))
+    feed = f"csv_{folder_digest(bronze.spark, folder)}"
+    return _follow(bronze, feed, records, lambda batch, number: bronze.append(batch, feed, number))
 
 
 @temporary_staging()
 def unpack_downloads(store: Store, downloads: DataFrame) -> int:
-    """Append the lines of the sound downloads, list the others, and return how many those are.
+    """Store the lines of the sound downloads, list the others, and return how many those are.
 
     A download is checked to its last byte first, so no line of a damaged one is ever published.
     """
@@ -51,34 +174,35 @@ def unpack_downloads(store: Store, downloads: DataFrame) -> int:
     run = store.begin()
     lines, unsound = concurrently(
         store.spark,
-        lambda: run.append(UNPACKED_LINES, unpacked_lines(blocks)),
-        lambda: run.append(UNSOUND_DOWNLOADS, unsound_downloads(blocks)),
+        lambda: run.replace(UNPACKED_LINES, unpacked_lines(blocks)),
+        lambda: run.replace(UNSOUND_DOWNLOADS, unsound_downloads(blocks)),
     )
     run.publish()
     log.info("unpacked %d lines and set %d downloads aside", lines.rows, unsound.rows)
     return unsound.rows
 
 
-def _append_by_csv(run: Run, table: Table, records: DataFrame, staging: str) -> int:
-    """Append records by way of CSV files in a new folder, which is removed afterwards."""
-    folder = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    write_staged_csv(records.select(*table.columns), folder, codec="lz4")
-    appended = run.append(table, read_staged_csv(run.spark, folder, table.schema)).rows
-    Files(run.spark, folder).remove_folder(folder)
-    return appended
+def _taken_downloads(bronze: CatalogTable) -> CatalogTable:
+    """The list of taken downloads, completed from bronze if a run stopped between the two."""
+    taken, landed = bronze.beside(TAKEN_DOWNLOADS), last_batches(bronze).get(DOWNLOAD_FEED, 0)
+    if landed > (taken.last_batch() or 0):
+        records = records_between(bronze, {DOWNLOAD_FEED: landed - 1}, {DOWNLOAD_FEED: landed})
+        last_record = F.max("record_id").alias("last_record")
+        taken.append(records.groupBy("download_id", "file_name").agg(last_record), landed)
+    return taken
 
 
 @temporary_staging()
-def land_downloads(bronze: Store, downloads: DataFrame, staging: str) -> int:
+def land_downloads(bronze: CatalogTable, downloads: DataFrame, staging: str) -> int:
     """Land the lines of the downloads that bronze has not seen; return the records added.
 
     Lines of nothing but spaces are skipped, and failed or damaged downloads are listed instead.
     Within a run ``record_id`` rises with the fetch time, the download and the line, and each run
     continues where the one before ended.
     """
-    run = bronze.begin()
-    fetches = downloads.select("download_id", F.col("fetched_at").alias("emitted_at"))
-    new = stage(fetches.join(run.read(TAKEN_DOWNLOADS), "download_id", "left_anti"))
+    taken = _taken_downloads(bronze)
+    fetches = downloads.select("download_id", "file_name", F.col("fetched_at").alias("emitted_at"))
+    new = stage(fetches.join(taken.read(), "download_id", "left_anti"))
     if not new.rows:
         return 0
     waiting = downloads.join(measured_side(new, "download_id"), "download_id", "left_semi")
@@ -87,63 +211,15 @@ def land_downloads(bronze: Store, downloads: DataFrame, staging: str) -> int:
     sizes = lines.groupBy("download_id").agg(F.max("line_no").alias("lines"))
     order = [F.col("emitted_at"), F.col("download_id")]
     ranked = rank_all(sizes.join(new.frame, "download_id"), order, "lines")
-    before = run.progress.get("last_record", 0)
+    before = taken.read().agg(F.max("last_record")).first()[0] or 0
     offset = (F.col("running_count") - F.col("lines") + before).alias("offset")
     offsets = stage(ranked.select(*order, offset, "lines"), lines=total("lines"))
-    records = join_lookup(lines, offsets, ["download_id"]).withColumns(
-        {"record_id": F.col("offset") + F.col("line_no"), PAYLOAD: F.col("line")}
-    )
-    landed, *_ = concurrently(
-        run.spark,
-        lambda: _append_by_csv(run, DOWNLOADED, records, staging),
-        lambda: run.append(UNSOUND_DOWNLOADS, unsound_downloads(blocks)),
-        lambda: run.append(TAKEN_DOWNLOADS, new.frame.select("download_id")),
-    )
-    run.publish(last_record=before + offsets.metrics["lines"])
+    records = join_lookup(lines, offsets, ["download_id"]).withColumnRenamed("line", PAYLOAD)
+    records = records.withColumn("record_id", F.expr("offset + line_no")).drop("offset", "lines")
+    number = (taken.last_batch() or 0) + 1
+    landed = _append_by_csv(bronze, records, staging, DOWNLOAD_FEED, number)
+    problems = unsound_downloads(blocks).drop("file_name")
+    last_record = F.lit(before + offsets.metrics["lines"]).alias("last_record")
+    taken.append(new.frame.join(problems, "download_id", "left").select("*", last_record), number)
     log.info("landed %d records of %d downloads in bronze", landed, new.rows)
     return landed
-
-
-def load_staged_csv(bronze: Store, folder: str, header: Sequence[str] = BRONZE.columns) -> int:
-    """Append a connector's folder of staged CSV files to bronze, once; return the records added.
-
-    ``header`` names the files' columns in order, and must include the payload. Without an id a
-    record is known by a hash of its text, and without a time it has none. Columns that bronze does
-    not declare are kept as text.
-    """
-    if PAYLOAD not in header:
-        raise ValueError(f"staged files need the column {PAYLOAD}")
-    run = bronze.begin()
-    loaded = run.progress.get("staged_folders", [])
-    if folder in loaded:
-        return 0
-    known = {field.name: field.dataType for field in BRONZE.schema}
-    schema = columns(**{name: known.get(name, STRING) for name in header})
-    written = run.append(BRONZE, as_deliveries(read_staged_csv(bronze.spark, folder, schema)))
-    run.publish(staged_folders=[*loaded, folder])
-    log.info("loaded %d staged records into bronze", written.rows)
-    return written.rows
-
-
-def land_archives(
-    bronze: Store,
-    landing: str,
-    staging: str,
-    run_time: datetime,
-    archives_per_batch: int | None = None,
-) -> int:
-    """Take the archives in ``landing`` that bronze has not seen; return the records added.
-
-    Records pass through CSV files in ``staging``. Those files are small, so from there on even one
-    huge archive is worked on by many tasks. The job ends when no archive is waiting, and after a
-    stop it resumes without losing or repeating one.
-    """
-    landed = []
-
-    def land(run: Run, lines: DataFrame) -> None:
-        landed.append(_append_by_csv(run, LANDED, archive_records(lines, run_time), staging))
-
-    lines = stream_archives(bronze.spark, landing, archives_per_batch)
-    StreamJob("archives", lines, bronze, land).catch_up()
-    log.info("landed %d records in bronze", sum(landed))
-    return sum(landed)

@@ -1,7 +1,7 @@
 """The recurring run from a folder of archives to the dashboard's data.
 
-Each layer records how far it has read the one before, in the same run as its rows. A cycle that
-stopped is resumed by running it again: finished stages find nothing to do.
+Each layer records how far it has read the one before. A cycle that stopped is resumed by running it
+again: finished stages find nothing to do.
 """
 
 from __future__ import annotations
@@ -9,47 +9,57 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from forgelens.plans.arrivals import keeps_totals
-from forgelens.plans.bronze import land_archives
-from forgelens.plans.gold import GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
-from forgelens.plans.silver import SPARE_FOLDERS, SilverLoad, load_silver, merge_split_days
+from forgelens.operators.cursors import cursor_times
+from forgelens.plans.bronze import LANDED, land_archives, last_batches, records_between
+from forgelens.plans.gold import COUNTER_NAMES, GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
+from forgelens.plans.named_gold import NamedGold
+from forgelens.plans.retention import read_history
+from forgelens.plans.silver import WITH_COPIES, SilverLoad, load_silver
 from forgelens.reports.panels import dashboard_panels
+from forgelens.sources.catalog import CatalogTable, Database
+from forgelens.sources.silver_table import Silver
 from forgelens.sources.store import Store
-from forgelens.tables import BRONZE, SILVER
+from forgelens.tables import BRONZE, CURSORS
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """The stores of all layers, under one root folder."""
+    """All layers under one root folder, with bronze, silver and gold in one catalog database."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = Database(spark, root, database)
         self.staging = f"{self.root}/staging"
-        self.bronze = Store(spark, f"{self.root}/bronze")
-        self.silver = Store(spark, f"{self.root}/silver")
-        self.gold = Store(spark, f"{self.root}/gold")
+        self.gold = NamedGold(spark, f"{self.root}/gold", self.database.name)
         self.dashboard = Store(spark, f"{self.root}/dashboard")
         self.reports = Store(spark, f"{self.root}/reports")
 
-    def create_views(self) -> list[str]:
-        """Make every table available to SQL as a temporary view; return the views' names.
+    @cached_property
+    def bronze(self) -> CatalogTable:
+        return self.database.open(LANDED)
 
-        Panels are prefixed with ``panel_`` and stored reports with ``report_``.
-        """
-        stores = [(self.bronze, ""), (self.silver, ""), (self.gold, "")]
-        stores += [(self.dashboard, "panel_"), (self.reports, "report_")]
-        names = []
-        for store, prefix in stores:
-            state = store.begin()
-            for table in store.tables():
-                names.append(prefix + table.name)
-                state.read(table).createOrReplaceTempView(names[-1])
-        return names
+    @cached_property
+    def silver(self) -> Silver:
+        return Silver(self.database.open(WITH_COPIES))
+
+    def register(self) -> list[CatalogTable]:
+        """Make every table known to the catalog, and each report as a view ``report_<name>``."""
+        self.gold.switch()
+        for name in self.reports.names():
+            self.reports.table(name).createOrReplaceTempView(f"report_{name}")
+        silver = self.silver
+        return [self.bronze, silver.events, silver.ids, silver.quarantine, silver.unidentified]
+
+    def unused_folders(self) -> list[str]:
+        """What may be removed once no job is running and no reader of an older state is left."""
+        layers = (self.bronze, self.silver, self.gold, self.dashboard, self.reports)
+        return [folder for layer in layers for folder in layer.unused_folders()]
 
 
 @dataclass(frozen=True)
@@ -69,16 +79,16 @@ def run_cycle(
     options: GoldOptions = GoldOptions(),
     keep_copies: bool = False,
     rebuild: bool = False,
-    spare_folders: int = SPARE_FOLDERS,
+    archive_to: str | None = None,
 ) -> Cycle:
     """Land waiting archives, load them into silver, update gold and deliver the dashboard.
 
-    Cursors on event time pass over a backfill of old hours, so pass ``rebuild`` after one. Silver's
-    small folders are merged whenever it has more than ``spare_folders`` beyond one per day.
+    Cursors on event time pass over a backfill of old hours, so pass ``rebuild`` after one. With
+    ``archive_to``, landed archives are moved there.
     """
-    landed = land_archives(warehouse.bronze, landing, warehouse.staging, run_time)
+    bronze, staging = warehouse.bronze, warehouse.staging
+    landed = land_archives(bronze, landing, staging, run_time, archive_to=archive_to)
     load = load_new_records(warehouse, run_time, keep_copies)
-    merge_split_days(warehouse.silver, spare_folders)
     refresh = update_gold(warehouse, run_time, options, rebuild)
     return Cycle(landed, load, refresh, deliver_dashboard(warehouse))
 
@@ -87,12 +97,13 @@ def load_new_records(
     warehouse: Warehouse, run_time: datetime, keep_copies: bool = False
 ) -> SilverLoad | None:
     """Load the bronze records that arrived since the last load; older ones are not read again."""
-    bronze = warehouse.bronze.begin()
-    done = warehouse.silver.begin().progress.get("bronze_run")
-    if done == bronze.previous:
+    done = warehouse.silver.loads.progress.get("bronze_batches")
+    # A purge can empty a feed's last batch, which must not take the cursor back.
+    batches = dict(sorted([*(done or {}).items(), *last_batches(warehouse.bronze).items()]))
+    if done == batches:
         return None
-    records = bronze.read(BRONZE, since=done or 0)
-    return load_silver(warehouse.silver, records, run_time, keep_copies, bronze_run=bronze.previous)
+    records = records_between(warehouse.bronze, done or {}, batches).select(*BRONZE.columns)
+    return load_silver(warehouse.silver, records, run_time, keep_copies, bronze_batches=batches)
 
 
 def update_gold(
@@ -101,18 +112,14 @@ def update_gold(
     options: GoldOptions = GoldOptions(),
     rebuild: bool = False,
 ) -> GoldRefresh | None:
-    """Refresh gold if silver has changed since the last time, or ``rebuild`` it regardless.
-
-    With an incremental summary nothing needs the older files of silver, so they are not listed.
-    """
-    silver, gold = warehouse.silver.begin(), warehouse.gold.begin()
-    done = gold.progress.get("silver_run")
-    if not rebuild and done == silver.previous:
+    """Refresh gold if silver has grown or a cursor was set by hand, or ``rebuild`` it regardless."""
+    silver, gold = warehouse.silver, warehouse.gold.begin()
+    load, rows = silver.last_finished(), silver.read()
+    state = {"silver_load": load, "cursors": cursor_times(gold.read(CURSORS), COUNTER_NAMES)}
+    if not rebuild and all(gold.progress.get(key) == value for key, value in state.items()):
         return None
-    only_new = options.incremental_summary and keeps_totals(gold) and not rebuild
-    rows = silver.read(SILVER, since=(done or 0) if only_new else 0)
-    job = rebuild_gold if rebuild else refresh_gold
-    return job(warehouse.gold, rows, run_time, options, silver_run=silver.previous)
+    job, history = rebuild_gold if rebuild else refresh_gold, read_history(silver)
+    return job(warehouse.gold, rows, run_time, options, history=history, silver_load=load)
 
 
 def backfill(

@@ -7,7 +7,7 @@ nothing has changed, and the next refresh counts the same events once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -20,6 +20,7 @@ from forgelens.functions.events import BOT_MARKER
 from forgelens.functions.numbers import total
 from forgelens.functions.times import instant, to_micros
 from forgelens.operators import counters, cursors
+from forgelens.operators.id_sets import all_time_totals
 from forgelens.operators.summary import headline_totals, metric_rows
 from forgelens.plans.arrivals import totals_from_new_loads
 from forgelens.session import concurrently
@@ -99,24 +100,34 @@ class GoldRefresh:
 
     added: dict[str, int]
     totals: dict[str, int]
+    counted_from: cursors.Cursors
     cursors: cursors.Cursors
     latest: int | None
 
 
+@dataclass(frozen=True)
+class History:
+    """What is left of the events that have expired from silver: their counts and their id sets."""
+
+    counts: Mapping[Counter, DataFrame]
+    id_sets: DataFrame
+
+
 def refresh_gold(
     gold: Store,
     silver: DataFrame,
     run_time: datetime,
     options: GoldOptions = GoldOptions(),
     only: Sequence[Counter] | None = None,
-    **progress: int,
+    history: History | None = None,
+    **progress: int | None,
 ) -> GoldRefresh:
     """Add the events past each cursor to its counter, replace the summary and move the cursors.
 
     Missing tables and cursors are created. With ``only``, just those counters and their cursors
-    are refreshed.
+    are refreshed. The summary, and any counter that is missing, starts from the ``history``.
     """
-    return _refresh(gold.begin(), silver, run_time, options, only, progress)
+    return _refresh(gold.begin(), silver, run_time, options, only, history, progress)
 
 
 def rebuild_gold(
@@ -124,13 +135,16 @@ def rebuild_gold(
     silver: DataFrame,
     run_time: datetime,
     options: GoldOptions = GoldOptions(),
-    **progress: int,
+    history: History | None = None,
+    **progress: int | None,
 ) -> GoldRefresh:
-    """Recount all of silver from empty state, which recovers the events that cursors passed over.
+    """Recount all of silver, which recovers the events that cursors passed over.
 
-    Readers see the old tables until the new ones are complete.
+    It starts from the ``history``, or else from nothing. Readers see the old tables until the new
+    ones are complete.
     """
-    return _refresh(gold.begin(from_empty=True), silver, run_time, options, None, progress)
+    run = gold.begin(from_empty=True)
+    return _refresh(run, silver, run_time, options, None, history, progress)
 
 
 @temporary_staging()
@@ -139,7 +153,7 @@ def refresh_summary(
 ) -> None:
     """Replace the summary table alone."""
     run = gold.begin()
-    _replace_summary(run, silver, run_time, options)
+    _replace_summary(run, silver, run_time, options, None)
     run.publish()
 
 
@@ -165,9 +179,10 @@ def _refresh(
     run_time: datetime,
     options: GoldOptions,
     only: Sequence[Counter] | None,
-    progress: dict[str, int],
+    history: History | None,
+    progress: dict[str, int | None],
 ) -> GoldRefresh:
-    if run.has_files(CURSORS) and _clock_of(run) != options.clock:
+    if run.has(CURSORS) and _clock_of(run) != options.clock:
         raise ValueError(f"the cursors follow {_clock_of(run)}; rebuild gold to change that")
     chosen = COUNTERS if only is None else only
     cursor_table = run.read(CURSORS)
@@ -175,7 +190,7 @@ def _refresh(
 
     def update(counter: Counter) -> Written:
         new_events = cursors.events_after(silver, before[counter.name], options.clock)
-        return _update_counter(run, counter, new_events, run_time, options)
+        return _update_counter(run, counter, new_events, run_time, options, history)
 
     def move_cursors() -> int | None:
         latest = cursors.latest_time(silver, before, options.clock)
@@ -186,15 +201,16 @@ def _refresh(
     steps: list[Callable[[], object]] = [move_cursors]
     steps += [partial(update, counter) for counter in chosen]
     if only is None:
-        steps.append(partial(_replace_summary, run, silver, run_time, options))
+        steps.append(partial(_replace_summary, run, silver, run_time, options, history))
     latest, *written = concurrently(run.spark, *steps)
-    run.publish(clock=options.clock, **progress)
     refresh = GoldRefresh(
         added={name: counts.metrics["added"] for name, counts in zip(before, written)},
         totals={name: counts.metrics["total"] for name, counts in zip(before, written)},
+        counted_from=before,
         cursors=cursors.advanced(before, latest),
         latest=latest,
     )
+    run.publish(clock=options.clock, cursors=refresh.cursors, **progress)
     log.info("added %s events to gold", refresh.added)
     if not options.count_late_events and latest and latest > to_micros(run_time):
         dated = np.datetime64(latest, "us")
@@ -207,15 +223,45 @@ def _clock_of(run: Run) -> str:
     return run.progress.get("clock", cursors.EVENT_TIME)
 
 
+def merged_counts(
+    run: Run,
+    counter: Counter,
+    new_events: DataFrame,
+    run_time: datetime,
+    options: GoldOptions = GoldOptions(),
+    history: History | None = None,
+) -> tuple[DataFrame, bool]:
+    """A counter's stored counts with new events added, and whether they lie in its buckets.
+
+    The new counts are hashed like the stored buckets, so each task merges one bucket where it is
+    read and no stored row is shuffled.
+    """
+    stored, buckets = run.read_buckets(counter.counts)
+    if history and not run.has(counter.counts):
+        stored = history.counts[counter]
+    new, add_to_keys = counter.count(new_events), counters.add_to_keys
+    if buckets:
+        new, add_to_keys = new.repartition(buckets, *counter.keys), counters.add_to_bucketed_keys
+    add = add_to_keys if options.one_row_per_key else counters.add_to_rows
+    return add(stored, new, counter.keys, run_time), bool(buckets)
+
+
 def _update_counter(
-    run: Run, counter: Counter, new_events: DataFrame, run_time: datetime, options: GoldOptions
+    run: Run,
+    counter: Counter,
+    new_events: DataFrame,
+    run_time: datetime,
+    options: GoldOptions,
+    history: History | None,
 ) -> Written:
     """Merge new events into a counter's state and derive its result table from that."""
-    add = counters.add_to_keys if options.one_row_per_key else counters.add_to_rows
-    merged = add(run.read(counter.counts), counter.count(new_events), counter.keys, run_time)
+    merged, in_buckets = merged_counts(run, counter, new_events, run_time, options, history)
     sums = {"total": total("event_count"), "added": total("added")}
     cut_state = counter.is_leaderboard and not options.keep_all_counts
-    counts = stage(merged, **sums) if cut_state else run.replace(counter.counts, merged, **sums)
+    if cut_state:
+        counts = stage(merged, **sums)
+    else:
+        counts = run.replace(counter.counts, merged, in_buckets=in_buckets, **sums)
     key, whole = counter.keys[0], counts.metrics["total"]
 
     if counter.is_leaderboard:
@@ -232,9 +278,13 @@ def _update_counter(
     return counts
 
 
-def _replace_summary(run: Run, silver: DataFrame, run_time: datetime, options: GoldOptions) -> None:
+def _replace_summary(
+    run: Run, silver: DataFrame, run_time: datetime, options: GoldOptions, history: History | None
+) -> None:
     if options.incremental_summary:
-        totals = totals_from_new_loads(run, silver, options.bot_marker)
+        totals = totals_from_new_loads(run, silver, options.bot_marker, history and history.id_sets)
+    elif history:
+        totals = all_time_totals(history.id_sets, silver, options.bot_marker)
     else:
         totals = headline_totals(silver, options.bot_marker)
     run.replace(SUMMARY, metric_rows(totals).withColumn("last_updated", instant(run_time)))

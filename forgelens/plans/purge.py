@@ -1,4 +1,4 @@
-"""Removing accounts from every layer of a warehouse."""
+"""Removing accounts from every table of a warehouse."""
 
 from __future__ import annotations
 
@@ -7,47 +7,79 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from forgelens.functions.documents import whole_number
+from forgelens.functions.numbers import total
 from forgelens.operators.joins import join_lookup
 from forgelens.operators.parsing import with_document
-from forgelens.plans.cycle import Warehouse
-from forgelens.plans.gold import GoldOptions, rebuild_gold
-from forgelens.plans.stored_ids import forget_id_ranges
+from forgelens.plans.cycle import Warehouse, deliver_dashboard, update_gold
+from forgelens.plans.gold import GoldOptions
+from forgelens.plans.reporting import REPORTS, refresh_reports
+from forgelens.plans.retention import forget_accounts
+from forgelens.sources.catalog import CatalogTable
 from forgelens.sources.scratch import Staged, stage, temporary_staging
-from forgelens.sources.store import Store
-from forgelens.tables import BRONZE, SILVER, Table
-
-
-def _delete(store: Store, table: Table, rows: DataFrame, accounts: Staged) -> int:
-    """Replace a table by its ``rows`` whose ``actor_id`` is not listed; return how many went."""
-    run = store.begin()
-    stored = run.read(table)
-    kept = join_lookup(rows, accounts, ["actor_id"], "left_anti").select(*stored.columns)
-    removed = stored.count() - run.replace(table, kept).rows
-    if removed:
-        forget_id_ranges(run)
-        run.publish()
-    else:
-        run.discard()
-    return removed
+from forgelens.tables import PAYLOAD
+
+
+def _with_account(rows: DataFrame) -> DataFrame:
+    """Give raw records the ``actor_id`` that typed events have."""
+    if PAYLOAD not in rows.columns:
+        return rows
+    documents = with_document(rows, "actor struct<id: string>")
+    return documents.withColumn("actor_id", whole_number("doc.actor.id"))
+
+
+def _delete(table: CatalogTable, accounts: Staged) -> int:
+    """Rewrite only the partitions that hold a listed account; return how many rows went."""
+    found = join_lookup(_with_account(table.read()), accounts, ["actor_id"], "left_semi")
+    hits = stage(found.groupBy(*table.table.partitions.names).count(), removed=total("count"))
+    if hits.rows:
+        partitions = table.partitions_of(hits.frame)
+        stored = table.read(partitions)
+        kept = join_lookup(_with_account(stored), accounts, ["actor_id"], "left_anti")
+        table.rewrite(kept.select(*stored.columns), partitions)
+    return hits.metrics["removed"]
+
+
+def _purge_reports(warehouse: Warehouse, accounts: Staged) -> None:
+    """Compute the stored reports again, and drop the accounts from what the models found."""
+    store, names = warehouse.reports, warehouse.reports.names()
+    refresh_reports(warehouse, [name for name in names if name in REPORTS])
+    others = {name: store.table(name) for name in names if name not in REPORTS}
+    store.replace_results(
+        {
+            name: join_lookup(rows, accounts, ["actor_id"], "left_anti").select(*rows.columns)
+            for name, rows in others.items()
+            if "actor_id" in rows.columns
+        }
+    )
 
 
 @temporary_staging()
 def purge_accounts(
-    warehouse: Warehouse, listed: DataFrame, run_time: datetime, options: GoldOptions = GoldOptions()
+    warehouse: Warehouse,
+    listed: DataFrame,
+    run_time: datetime,
+    options: GoldOptions = GoldOptions(),
 ) -> dict[str, int]:
-    """Delete the records and events of each ``listed`` ``actor_id``; return how many per layer.
+    """Delete the records and events of each ``listed`` ``actor_id``; return how many per table.
+
+    Bronze goes first, so that no later load brings an account back. Gold, the panels and the stored
+    reports are then made anew from what is left. A purge that stopped is finished by running it
+    again. Superseded files hold the rows until the warehouse's unused folders are expired.
 
-    Bronze goes first, so that no later load brings an account back, and gold is then recounted
-    from what silver has left. A purge that stopped is finished by running it again. The superseded
-    files still hold the rows until the folders that the stores list as unused are expired.
+    A raw record is an account's if it is one JSON object with that ``actor.id``; text that does not
+    parse belongs to none. Input folders and the stores of streams are not part of the warehouse.
     """
-    accounts = stage(listed.select("actor_id").distinct())
-    documents = with_document(warehouse.bronze.read(BRONZE), "actor struct<id: string>")
-    records = documents.withColumn("actor_id", whole_number("doc.actor.id"))
-    removed = {
-        "bronze": _delete(warehouse.bronze, BRONZE, records, accounts),
-        "silver": _delete(warehouse.silver, SILVER, warehouse.silver.read(SILVER), accounts),
+    accounts, silver = stage(listed.select("actor_id").distinct()), warehouse.silver
+    silver.finish()
+    tables = {
+        "bronze": warehouse.bronze,
+        "quarantine": silver.quarantine,
+        "silver": silver.events,
+        "unidentified": silver.unidentified,
     }
-    silver = warehouse.silver.begin()
-    rebuild_gold(warehouse.gold, silver.read(SILVER), run_time, options, silver_run=silver.previous)
+    removed = {name: _delete(table, accounts) for name, table in tables.items()}
+    forget_accounts(silver, accounts)
+    update_gold(warehouse, run_time, options, rebuild=True)
+    deliver_dashboard(warehouse)
+    _purge_reports(warehouse, accounts)
     return removed

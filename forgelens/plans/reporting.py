@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from forgelens.operators.sessions import sessions
+from forgelens.plans.bronze import last_batches, records_between
 from forgelens.plans.cycle import Warehouse
 from forgelens.reports import (
     contributors,
     estimates,
+    funnel,
     network,
     payloads,
     quality,
@@ -33,6 +35,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
     "bronze_validation": (quality.invalid_records, (BRONZE,)),
     "collaboration_communities": (network.communities, (SILVER,)),
     "collaboration_components": (network.components, (SILVER,)),
+    "contribution_funnel": (funnel.contribution_funnel, (SILVER,)),
     "contributor_activity": (contributors.contributor_profiles, (SILVER,)),
     "contributor_retention": (contributors.weekly_retention, (SILVER,)),
     "contributor_sessions": (sessions, (SILVER,)),
@@ -66,7 +69,9 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
 
 def refresh_reports(warehouse: Warehouse, names: Sequence[str]) -> dict[str, int]:
     """Replace some reports together, all from one view of the tables; return their row counts."""
-    inputs = {BRONZE: warehouse.bronze.read(BRONZE), SILVER: warehouse.silver.read(SILVER)}
+    bronze = records_between(warehouse.bronze, {}, last_batches(warehouse.bronze))
+    layers = {BRONZE: bronze, SILVER: warehouse.silver.read()}
+    inputs = {table: rows.select(*table.columns) for table, rows in layers.items()}
     run = warehouse.reports.begin()
     written = {}
     for name in names:

@@ -3,53 +3,33 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import json_string, whole_number
-from forgelens.functions.times import instant, to_micros
+from forgelens.functions.times import instant
 from forgelens.operators.copies import (
     as_deliveries,
     delivery_order,
     first_deliveries,
     one_row_per_event,
 )
-from forgelens.operators.joins import join_lookup, unseen
+from forgelens.operators.joins import join_lookup
 from forgelens.operators.parsing import parse_events, with_document
-from forgelens.plans.stored_ids import forget_id_ranges, id_bounds, list_id_ranges, stored_near
 from forgelens.session import concurrently
 from forgelens.sources.scratch import Staged, stage, temporary_staging
-from forgelens.sources.store import Run, Store
-from forgelens.tables import (
-    BOOLEAN,
-    BRONZE,
-    DAY_COLUMN,
-    EVENT_COLUMNS,
-    LONG,
-    PAYLOAD,
-    SILVER,
-    STRING,
-    Table,
-)
+from forgelens.sources.silver_table import QUARANTINE, UNIDENTIFIED, Silver, stage_batch
+from forgelens.tables import EVENT_COLUMNS, LOAD_COLUMN, LONG, PAYLOAD, SILVER
 
 log = logging.getLogger(__name__)
 
-# Silver with what its jobs add: how many records a row stands for, and the payload's action.
+# Silver with how many records each row stands for, which a load fills in if the table has it.
 WITH_COPIES = SILVER.with_columns(copies=LONG)
-WITH_ACTION = SILVER.with_columns(matched=BOOLEAN, action=STRING)
-
-# Bronze records without a usable id, with their raw text.
-QUARANTINE = Table("quarantined_records", BRONZE.schema)
-
-# Silver rows without an id, which compaction sets aside.
-UNIDENTIFIED = Table("unidentified_events", SILVER.schema)
-
-# How many folders silver may have beyond one per day: what about five days of hourly loads add.
-SPARE_FOLDERS = 256
 
 
 @dataclass(frozen=True)
@@ -59,88 +39,94 @@ class SilverLoad:
     appended: int
     quarantined: int
     rows: DataFrame
+    created_table: bool = False
 
     def preview(self, size: int = 5) -> DataFrame:
         """A few of the appended rows."""
         return self.rows.orderBy(F.asc_nulls_last("event_id")).limit(size)
 
+    def logged(self) -> SilverLoad:
+        """Report the counts and the preview."""
+        log.info("appended %d rows to silver and quarantined %d", self.appended, self.quarantined)
+        if self.appended and log.isEnabledFor(logging.INFO):
+            for (row,) in self.preview().select(F.to_json(F.struct(*EVENT_COLUMNS))).collect():
+                log.info("  %s", row)
+        return self
+
 
 @temporary_staging()
 def load_silver(
-    silver: Store,
+    silver: Silver,
     bronze: DataFrame,
     run_time: datetime,
     keep_copies: bool = False,
-    **progress: int | None,
+    earlier: DataFrame | None = None,
+    **progress: Any,
 ) -> SilverLoad:
-    """Parse bronze records and append those whose event id silver does not hold yet.
+    """Parse bronze records and append those whose event id silver has never held.
 
     By default each new id is stored once, from its first delivery, and records without an id go to
     quarantine, so loading the same records again changes nothing. With ``keep_copies`` only stored
     ids block a record: every copy of a new id is appended, and so is every record without one.
 
-    Rows, quarantine and ``progress`` are published together. With nothing new, no table changes.
-    ``bronze`` needs no column but the payload.
+    A load that stopped is completed by the next, which appends no row twice. With nothing new,
+    nothing is written. ``bronze`` needs no column but the payload. A silver that was never loaded
+    first takes over the ``earlier`` events, while the records are being parsed.
     """
-    run = silver.begin()
-    run.create(SILVER)
-    take = _take_every_copy if keep_copies else _take_first_copies
-    appended, quarantined = take(run, parse_events(as_deliveries(bronze)), run_time)
-    run.publish(**progress)
-    load = SilverLoad(appended, quarantined, silver.read(WITH_COPIES, since=run.previous))
-    log.info("appended %d rows to silver and quarantined %d records", appended, quarantined)
-    if appended and log.isEnabledFor(logging.INFO):
-        for (row,) in load.preview().select(F.to_json(F.struct(*EVENT_COLUMNS))).collect():
-            log.info("  %s", row)
-    return load
-
-
-def load_new_deliveries(silver: Store, bronze: DataFrame, run_time: datetime) -> SilverLoad:
+    parsed, batch = parse_events(as_deliveries(bronze)), None
+    events = parsed.select(*EVENT_COLUMNS) if keep_copies else _events_and_rejects(parsed)
+    parse = partial(stage_batch, events, without_id=F.count_if(F.isnull("event_id")))
+    if earlier is not None:
+        batch, _ = concurrently(silver.spark, parse, partial(silver.start_from, earlier))
+    stopped, before = silver.unfinished_rows(), silver.last_load()
+    # Only a first load that keeps everything has nothing to look up, and goes straight to silver.
+    if batch is None and not (keep_copies and before is None):
+        batch = parse()
+
+    def append() -> int:
+        new = _not_stored(silver, batch, keep_copies) if batch else events
+        if new is not None and stopped is not None:
+            new = _beyond(new, stopped, keep_copies)
+        return 0 if new is None else silver.append(new, run_time)
+
+    def quarantine() -> int:
+        return 0 if keep_copies else _quarantine(silver, batch)
+
+    appended, quarantined = concurrently(silver.spark, append, quarantine)
+    silver.finish(**progress)
+    return SilverLoad(appended, quarantined, silver.read(since=before)).logged()
+
+
+def load_new_deliveries(silver: Silver, bronze: DataFrame, run_time: datetime) -> SilverLoad:
     """Like :func:`load_silver`, but parse only what a growing bronze table has gained.
 
     For a connector whose records appear in the order of ``emitted_at``. The last instant that the
     load before saw is read again, as it may have been incomplete; stored ids are not stored twice.
     """
-    cursor = silver.begin().progress.get("last_delivery")
+    cursor = silver.loads.progress.get("last_delivery")
     if cursor is not None:
         bronze = bronze.where(F.col("emitted_at") >= instant(cursor))
     latest = bronze.agg(F.unix_micros(F.max("emitted_at"))).first()[0]
     return load_silver(silver, bronze, run_time, last_delivery=cursor if latest is None else latest)
 
 
-def _take_every_copy(run: Run, parsed: DataFrame, run_time: datetime) -> tuple[int, int]:
-    events = parsed.select(*EVENT_COLUMNS)
-    if run.has_files(SILVER):
-        events = _not_stored(run, stage(events, **id_bounds()))
-    return _append_events(run, events, run_time), 0
-
+def _not_stored(silver: Silver, batch: Staged, keep_copies: bool) -> DataFrame | None:
+    """The events of a batch whose id no finished load has stored; None if there are none."""
+    events, count = batch.frame, batch.rows
+    if not keep_copies:
+        events = events.dropna(subset="event_id").select(*EVENT_COLUMNS, "copies")
+        count -= batch.metrics["without_id"]
+    if count and silver.last_finished() is not None and (known := silver.known_ids(batch)).rows:
+        events = join_lookup(events, known, ["event_id"], "left_anti")
+        count -= known.metrics["records"]
+    return events if count else None
 
-def _take_first_copies(run: Run, parsed: DataFrame, run_time: datetime) -> tuple[int, int]:
-    has_id = F.col("event_id").isNotNull()
-    batch = stage(_events_and_rejects(parsed), **id_bounds(), without_id=F.count_if(~has_id))
 
-    def append() -> int:
-        events = _not_stored(run, batch).where(has_id).select(*EVENT_COLUMNS, "copies")
-        return _append_events(run, events, run_time)
-
-    appended, quarantined = concurrently(run.spark, append, lambda: _quarantine(run, batch))
-    return appended, quarantined
-
-
-def _not_stored(run: Run, batch: Staged) -> DataFrame:
-    if not run.has_files(SILVER):
-        return batch.frame
-    return unseen(batch, stored_near(run, batch), ["event_id"])
-
-
-def _append_events(run: Run, events: DataFrame, run_time: datetime) -> int:
-    """Stamp with the run time, or just past the last load's: jobs follow silver by this stamp."""
-    stamp = max(to_micros(run_time), run.progress.get("last_load", -1) + 1)
-    appended = run.append(SILVER, events.withColumn("loaded_at", instant(stamp)))
-    list_id_ranges(run, appended)
-    if appended.rows:
-        run.progress["last_load"] = stamp
-    return appended.rows
+def _beyond(events: DataFrame, stopped: DataFrame, keep_copies: bool) -> DataFrame:
+    """The events that a stopped load did not append. Ids cannot tell that of copies or of nulls."""
+    if keep_copies:
+        return events.exceptAll(stopped.select(*events.columns))
+    return events.join(stopped.select("event_id").distinct(), "event_id", "left_anti")
 
 
 def _events_and_rejects(parsed: DataFrame) -> DataFrame:
@@ -156,53 +142,34 @@ def _events_and_rejects(parsed: DataFrame) -> DataFrame:
     return first_deliveries(records, by=["event_id", "reject_id"]).drop("reject_id")
 
 
-def _quarantine(run: Run, batch: Staged) -> int:
+def _quarantine(silver: Silver, batch: Staged) -> int:
     if not batch.metrics["without_id"]:
         return 0
     rejects = batch.frame.where(F.col("event_id").isNull()).select(*QUARANTINE.columns)
-    new = rejects.join(run.read(QUARANTINE), "record_id", "left_anti")
-    return run.append(QUARANTINE, new).rows
-
-
-def merge_split_days(silver: Store, spare_folders: int = SPARE_FOLDERS) -> int:
-    """Gather the days that several loads wrote to in one folder each; return how many those are.
-
-    Nothing happens until silver has more than ``spare_folders`` beyond one per day, so the cost of
-    opening it follows the calendar and not the number of loads. Rows and their load times stay as
-    they are, and no other day is read. Adopted files have no days until they are compacted.
-    """
-    run = silver.begin()
-    folders = Counter(day for _, day in run.folders(SILVER))
-    if None in folders or sum(folders.values()) - len(folders) <= spare_folders:
-        return 0
-    days = [day for day, count in folders.items() if count > 1]
-    list_id_ranges(run, run.append(SILVER, run.read(SILVER, days=days), replacing=days))
-    run.publish()
-    log.info("merged the folders of %d days of silver", len(days))
-    return len(days)
+    new = rejects.join(silver.quarantine.read(), "record_id", "left_anti")
+    return silver.quarantine.append(new, (silver.quarantine.last_batch() or 0) + 1)
 
 
 @temporary_staging()
-def compact_silver(silver: Store) -> DataFrame:
-    """Rewrite silver with one row per event id and few files per day; return the new table.
+def compact_silver(silver: Silver) -> DataFrame:
+    """Rewrite silver with one row per event id and one partition per day; return the new table.
 
     Rows without an id move to a table of their own. The old files stay as they are, and readers
     see them until the new table is complete. Gold has counted the repeats, so rebuild it next.
     """
-    run = silver.begin()
-    stored = run.read(SILVER)
-    concurrently(
-        silver.spark,
-        lambda: run.replace(SILVER, one_row_per_event(stored)),
-        lambda: run.append(UNIDENTIFIED, stored.where(F.col("event_id").isNull()).drop(DAY_COLUMN)),
-    )
-    forget_id_ranges(run)
-    run.publish()
-    return silver.read(SILVER)
+    silver.finish()
+    stored, last_load = silver.read(), silver.last_load() or 0
+    # What a compaction that stopped has set aside already is filed under its last load.
+    unmoved = silver.read(since=silver.unidentified.last_batch()).where(F.isnull("event_id"))
+    silver.unidentified.append(unmoved.select(*UNIDENTIFIED.columns), last_load)
+    compacted = one_row_per_event(stored.drop(LOAD_COLUMN))
+    in_one_load = compacted.withColumn(LOAD_COLUMN, F.lit(last_load).cast("long"))
+    silver.events.rewrite(in_one_load, silver.events.partitions())
+    return silver.read()
 
 
 @temporary_staging()
-def add_action(silver: Store, bronze: DataFrame) -> DataFrame:
+def add_action(silver: Silver, bronze: DataFrame) -> DataFrame:
     """Widen silver with the ``action`` of each event's latest bronze record; return the new table.
 
     ``matched`` tells an event without an action from one whose record bronze no longer has. What
@@ -215,8 +182,9 @@ def add_action(silver: Store, bronze: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(action.alias("action")), delivery_order()).alias("found"))
         .where(F.col("event_id").isNotNull())
     )
-    run = silver.begin()
-    stored = run.read(WITH_ACTION)
+    stored = silver.read()
+    if "action" not in stored.columns:
+        stored = stored.withColumns({"matched": F.lit(False), "action": F.lit(None).cast("string")})
     found = F.col("found").isNotNull()
     widened = join_lookup(stored, stage(actions), ["event_id"], "left").withColumns(
         {
@@ -224,7 +192,5 @@ def add_action(silver: Store, bronze: DataFrame) -> DataFrame:
             "action": F.when(found, F.col("found.action")).otherwise(F.col("action")),
         }
     )
-    run.replace(WITH_ACTION, widened.drop("found"))
-    forget_id_ranges(run)
-    run.publish()
-    return silver.read(WITH_ACTION)
+    silver.events.rewrite(widened.drop("found"), partitions=())
+    return silver.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.operators.sessions import sessions
 from forgelens.queries.common import bronze_events, silver_events, stored
-from forgelens.reports import contributors, payloads, repositories, timeline
+from forgelens.reports import contributors, funnel, payloads, repositories, timeline
 
 VIEWER_TIME_ZONES = ("America/Los_Angeles", "Europe/Berlin", "Asia/Kolkata")
 
@@ -25,6 +25,11 @@ def repository_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored("repository_activity", profiles)
 
 
+def contribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each repository's stargazers go on to fork it and to contribute, and how fast."""
+    return funnel.contribution_funnel(silver_events(spark, data_dir))
+
+
 def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's events, reach and bot share."""
     return contributors.organization_profiles(silver_events(spark, data_dir))

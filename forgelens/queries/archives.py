@@ -6,14 +6,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.plans.bronze import (
-    DOWNLOADED,
-    UNPACKED_LINES,
-    land_downloads,
-    load_staged_csv,
-    unpack_downloads,
+from forgelens.plans.bronze import UNPACKED_LINES, land_downloads, load_staged_csv, unpack_downloads
+from forgelens.queries.common import (
+    RUN_TIME,
+    bronze_events,
+    new_store,
+    new_warehouse,
+    silver_events,
 )
-from forgelens.queries.common import bronze_events, new_store, silver_events
 from forgelens.reports import archives
 from forgelens.sources.datasets import read_table
 from forgelens.sources.scratch import scratch_folder
@@ -53,9 +53,9 @@ def archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downloads_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after the lines of all sound downloads have landed in it by way of staged CSV."""
-    bronze = new_store(spark, "bronze")
+    bronze = new_warehouse(spark).bronze
     land_downloads(bronze, read_table(spark, data_dir, DOWNLOADS), scratch_folder(spark, "staging"))
-    return bronze.read(DOWNLOADED)
+    return bronze.read().select(*BRONZE.columns, "download_id", "file_name", "line_no")
 
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,6 @@ def staged_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after every record has been staged as CSV and loaded from there, unchanged."""
     folder = scratch_folder(spark, "staging")
     write_staged_csv(bronze_events(spark, data_dir), folder)
-    bronze = new_store(spark, "bronze")
-    load_staged_csv(bronze, folder)
-    return bronze.read(BRONZE)
+    bronze = new_warehouse(spark).bronze
+    load_staged_csv(bronze, folder, RUN_TIME)
+    return bronze.read().select(*BRONZE.columns)

@@ -1,4 +1,4 @@
-"""What the queries share: their default dates, and stores that start from a data folder."""
+"""What the queries share: their default dates, and tables that start from a data folder."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import instant
+from forgelens.plans.cycle import Warehouse
 from forgelens.plans.gold import COUNTERS, Counter
 from forgelens.sources.datasets import read_table, table_path
 from forgelens.sources.scratch import scratch_folder
@@ -61,9 +62,9 @@ def stored(name: str, rows: DataFrame) -> DataFrame:
     return new_store(rows.sparkSession, name).replace(Table(name, rows.schema), rows)
 
 
-def adopt_silver(store: Store, data_dir: str) -> Store:
-    """Start a silver store from the events of a data folder."""
-    return store.adopt({SILVER: table_path(data_dir, SILVER.name)})
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared scratch folder, with a database of its own."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def adopt_gold(store: Store, data_dir: str, counters: Sequence[Counter] = COUNTERS) -> Store:

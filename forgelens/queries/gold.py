@@ -24,7 +24,7 @@ from forgelens.queries.common import (
 from forgelens.reports.panels import gold_overview
 from forgelens.session import concurrently
 from forgelens.sources.store import Store
-from forgelens.tables import ACTOR_COUNTS, CURSORS, REPO_COUNTS, SUMMARY, TOP_REPOS
+from forgelens.tables import ACTOR_COUNTS, CURSORS, LONG, REPO_COUNTS, SUMMARY, TOP_REPOS
 
 # Carried counts come from SQL merges, and go on being merged the same way.
 MERGE_ROWS = gold.GoldOptions(one_row_per_key=False)
@@ -72,7 +72,8 @@ def temporal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actor_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every login, one row each, and what the latest refresh added to it."""
-    counts = _refreshed(spark, data_dir, gold.ACTORS, gold.GoldOptions()).read(ACTOR_COUNTS)
+    store = _refreshed(spark, data_dir, gold.ACTORS, gold.GoldOptions())
+    counts = store.read(ACTOR_COUNTS.with_columns(added=LONG))
     return counts.select("actor_login", "event_count", "added", "last_updated")
 
 

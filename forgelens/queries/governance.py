@@ -1,8 +1,9 @@
-"""Sharing, guarding and purging the tables."""
+"""Sharing, guarding, expiring and purging the tables."""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Mapping
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,31 @@ from forgelens.functions.numbers import total
 from forgelens.functions.times import instant
 from forgelens.operators.counters import count_by
 from forgelens.plans import gate, gold
-from forgelens.plans.cycle import Warehouse
-from forgelens.plans.named_tables import load_named_silver, refresh_named_gold
+from forgelens.plans.cycle import update_gold
+from forgelens.plans.named_silver import load_named_silver
 from forgelens.plans.purge import purge_accounts
-from forgelens.queries.common import RUN_TIME, adopt_silver, bronze_events, new_store, silver_events
+from forgelens.plans.retention import expire_silver, read_history
+from forgelens.plans.silver import load_silver
+from forgelens.queries.common import (
+    RUN_TIME,
+    bronze_events,
+    new_store,
+    new_warehouse,
+    silver_events,
+)
+from forgelens.session import concurrently
 from forgelens.sources.datasets import read_table, table_path
-from forgelens.sources.scratch import scratch_folder
-from forgelens.tables import ACTOR_LABELS, BRONZE, EVENT_COLUMNS, EVENT_DISTRIBUTION, PAYLOAD, SILVER
+from forgelens.sources.store import Store
+from forgelens.tables import (
+    ACTOR_LABELS,
+    BRONZE,
+    EVENT_COLUMNS,
+    EVENT_DISTRIBUTION,
+    PAYLOAD,
+    SILVER,
+)
+
+RETAINED_FROM = datetime(2024, 2, 24, tzinfo=timezone.utc)
 
 _LEADERBOARDS = """
     SELECT 'top_actors' AS gold_table, rank, actor_login AS item, event_count, percentage_of_total
@@ -30,13 +49,13 @@ _LEADERBOARDS = """
 
 def catalog_bronze_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both leaderboards, read by name after a run from bare payloads on catalog tables."""
-    db = f"forgelens_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch_folder(spark, 'database')}'")
+    warehouse = new_warehouse(spark)
+    db = warehouse.database.name
     bronze, silver = f"{db}.{BRONZE.name}", f"{db}.{SILVER.name}"
     bronze_events(spark, data_dir).select(PAYLOAD).write.saveAsTable(bronze)
     silver_events(spark, data_dir).select(*EVENT_COLUMNS).write.saveAsTable(silver)
-    load_named_silver(spark, bronze, silver)
-    refresh_named_gold(new_store(spark, "gold"), silver, db, RUN_TIME)
+    load_named_silver(spark, bronze, silver, RUN_TIME)
+    gold.refresh_gold(warehouse.gold, spark.table(silver), RUN_TIME)
     return spark.sql(_LEADERBOARDS.format(db=db))
 
 
@@ -63,30 +82,56 @@ def gated_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stored_counts(warehouse: Warehouse) -> DataFrame:
-    """The rows of bronze and silver, and the count of each type, login and repository name."""
-    layers = {"bronze": warehouse.bronze.read(BRONZE), "silver": warehouse.silver.read(SILVER)}
-    parts = [
-        rows.selectExpr(f"'{name}' AS target", "CAST(NULL AS string) AS item", "count(1) AS n")
-        for name, rows in layers.items()
-    ]
-    for counter in (gold.EVENT_TYPES, gold.ACTORS, gold.REPOS):
-        (key,) = counter.keys
-        parts.append(warehouse.gold.read(counter.counts).select(F.lit(key), key, "event_count"))
-    return reduce(DataFrame.union, parts)
+def _items(counts: Mapping[gold.Counter, DataFrame], name: str) -> DataFrame:
+    """The count of each type, login and repository name, as ``counter``, ``item`` and ``name``."""
+    keys = {own.keys[0]: counts[own] for own in (gold.EVENT_TYPES, gold.ACTORS, gold.REPOS)}
+    parts = [rows.select(F.lit(key), key, "event_count") for key, rows in keys.items()]
+    return reduce(DataFrame.union, parts).toDF("counter", "item", name)
+
+
+def _stored_items(store: Store, name: str) -> DataFrame:
+    run = store.begin()
+    return _items({counter: run.read(counter.counts) for counter in gold.COUNTERS}, name)
+
+
+def _side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two results of :func:`_items` in one; a count that one of them lacks is 0."""
+    both = first.unionByName(second, allowMissingColumns=True)
+    return both.groupBy("counter", "item").agg(*[total(n).alias(n) for n in both.columns[2:]])
 
 
 def account_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What bronze, silver and the counters hold after the automated accounts were removed."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.bronze.adopt({BRONZE: table_path(data_dir, BRONZE.name)})
-    adopt_silver(warehouse.silver, data_dir)
-    gold.rebuild_gold(warehouse.gold, warehouse.silver.read(SILVER), RUN_TIME)
-    before = _stored_counts(warehouse).withColumnRenamed("n", "before")
-    purge_accounts(warehouse, read_table(spark, data_dir, ACTOR_LABELS).where("automated"), RUN_TIME)
-    return (
-        before.unionByName(_stored_counts(warehouse), allowMissingColumns=True)
-        .groupBy("target", "item")
-        .agg(F.sum("n").alias("remaining"), (F.sum("before") - F.sum("n")).alias("removed"))
-        .dropna(subset="remaining")
+    warehouse = new_warehouse(spark)
+    concurrently(
+        spark,
+        lambda: warehouse.bronze.append(bronze_events(spark, data_dir), "export", 0),
+        lambda: warehouse.silver.start_from(silver_events(spark, data_dir)),
+    )
+    update_gold(warehouse, RUN_TIME)
+    before = _stored_items(warehouse.gold, "before")
+    listed = read_table(spark, data_dir, ACTOR_LABELS).where("automated")
+    removed = purge_accounts(warehouse, listed, RUN_TIME)
+    counters = _side_by_side(before, _stored_items(warehouse.gold, "remaining"))
+    result = counters.where("remaining > 0").selectExpr(
+        "counter AS target", "item", "remaining", "before - remaining AS removed"
     )
+    for name, layer in {"bronze": warehouse.bronze, "silver": warehouse.silver}.items():
+        row = (f"'{name}'", "CAST(NULL AS string)", "count(1)", f"{removed[name]}L")
+        result = result.union(layer.read().selectExpr(*row))
+    return result
+
+
+def silver_retention(
+    spark: SparkSession, data_dir: str, before: datetime = RETAINED_FROM
+) -> DataFrame:
+    """The all-time counters and their expired part, after old events left and bronze was loaded."""
+    warehouse = new_warehouse(spark)
+    silver = warehouse.silver.start_from(silver_events(spark, data_dir))
+    expire_silver(silver, before, RUN_TIME)
+    load_silver(silver, bronze_events(spark, data_dir), RUN_TIME, keep_copies=True)
+    update_gold(warehouse, RUN_TIME, rebuild=True)
+    counts, history = _stored_items(warehouse.gold, "event_count"), read_history(silver)
+    if history is None:
+        return counts.withColumn("expired", F.lit(0).cast("long"))
+    return _side_by_side(counts, _items(history.counts, "expired"))

@@ -5,39 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.plans.silver import add_action, compact_silver, load_silver
-from forgelens.queries.common import RUN_TIME, adopt_silver, bronze_events, new_store
-from forgelens.sources.store import Store
+from forgelens.plans.silver import SilverLoad, add_action, compact_silver, load_silver
+from forgelens.queries.common import RUN_TIME, bronze_events, new_warehouse, silver_events
+from forgelens.sources.silver_table import Silver
 from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, SILVER
 
 
-def _existing_silver(spark: SparkSession, data_dir: str) -> Store:
-    return adopt_silver(new_store(spark, "silver"), data_dir)
+def _existing_silver(spark: SparkSession, data_dir: str) -> Silver:
+    return new_warehouse(spark).silver.start_from(silver_events(spark, data_dir))
+
+
+def _load(spark: SparkSession, data_dir: str, keep_copies: bool = False) -> SilverLoad:
+    bronze, earlier = bronze_events(spark, data_dir), silver_events(spark, data_dir)
+    return load_silver(new_warehouse(spark).silver, bronze, RUN_TIME, keep_copies, earlier)
 
 
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new silver table with one typed row for every bronze record that has a payload."""
-    silver = new_store(spark, "silver")
+    silver = new_warehouse(spark).silver
     load_silver(silver, bronze_events(spark, data_dir), RUN_TIME, keep_copies=True)
-    return silver.read(SILVER).select(*EVENT_COLUMNS)
+    return silver.read().select(*EVENT_COLUMNS)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load appends: every record whose id is not stored, copies and all."""
-    silver = _existing_silver(spark, data_dir)
-    load = load_silver(silver, bronze_events(spark, data_dir), RUN_TIME, keep_copies=True)
-    return load.rows.select(*EVENT_COLUMNS)
+    return _load(spark, data_dir, keep_copies=True).rows.select(*EVENT_COLUMNS)
 
 
 def silver_load_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load appends when each new id is stored once, with its number of copies."""
-    load = load_silver(_existing_silver(spark, data_dir), bronze_events(spark, data_dir), RUN_TIME)
-    return load.rows.select(*EVENT_COLUMNS, "copies")
+    return _load(spark, data_dir).rows.select(*EVENT_COLUMNS, "copies")
 
 
 def silver_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lowest new event ids of such a load, with how many rows it stored and set aside."""
-    load = load_silver(_existing_silver(spark, data_dir), bronze_events(spark, data_dir), RUN_TIME)
+    load = _load(spark, data_dir)
     counts = {"appended": load.appended, "quarantined": load.quarantined}
     return load.preview().select(
         *EVENT_COLUMNS, *[F.lit(rows).cast("long").alias(name) for name, rows in counts.items()]

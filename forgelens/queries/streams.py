@@ -8,15 +8,15 @@ from forgelens.plans.arrivals import RUNNING_TOTALS
 from forgelens.queries.common import new_store, silver_events
 from forgelens.sources.datasets import stream_table
 from forgelens.streaming import activity, gold
-from forgelens.streaming.silver import STREAMED_SILVER, silver_job
-from forgelens.tables import ARCHIVE_LINES, BRONZE, EVENT_COLUMNS, SILVER
+from forgelens.streaming.silver import silver_job, streamed_silver
+from forgelens.tables import ARCHIVE_LINES, BRONZE, DAY_COLUMN, EVENT_COLUMNS, SILVER
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that streaming bronze adds to silver, each exactly once."""
     bronze = stream_table(spark, data_dir, BRONZE)
     job = silver_job(bronze, new_store(spark, "silver"), silver_events(spark, data_dir))
-    return job.catch_up().read(STREAMED_SILVER).select(*EVENT_COLUMNS)
+    return streamed_silver(job.catch_up()).read().select(*EVENT_COLUMNS)
 
 
 def stream_gold_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +55,10 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_repository_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a repository got three or more stars and forks."""
     job = activity.bursts_job(stream_table(spark, data_dir, SILVER), new_store(spark, "bursts"))
-    return job.catch_up().read(activity.BURSTS).select(*activity.BURSTS.columns)
+    return activity.day_table(job.catch_up(), activity.BURSTS).read().drop(DAY_COLUMN)
 
 
 def stream_actor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working sessions in a stream of silver rows, with late events merged in."""
     job = activity.sessions_job(stream_table(spark, data_dir, SILVER), new_store(spark, "sessions"))
-    return job.catch_up().read(activity.SESSIONS).select(*activity.SESSIONS.columns)
+    return activity.day_table(job.catch_up(), activity.SESSIONS).read().drop(DAY_COLUMN)

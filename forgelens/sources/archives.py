@@ -32,10 +32,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_archives(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    archive_to: str | None = None,
 ) -> DataFrame:
     """Like :func:`read_archives`, as a stream. Each archive must arrive complete."""
-    options = {**_OPTIONS, **every_file_once(files_per_batch)}
+    options = {**_OPTIONS, **every_file_once(files_per_batch, archive_to)}
     return _lines(spark.readStream.options(**options).text(folder))
 
 

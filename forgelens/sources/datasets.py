@@ -31,7 +31,17 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return stream_files(spark, f"{data_dir.rstrip('/')}/{{{table.name}.parquet}}", table)
 
 
-def every_file_once(files_per_batch: int | None = None) -> dict[str, str]:
-    """File stream options. By default Spark ignores files a week older than the newest it saw."""
-    limit = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
-    return {"maxFileAge": "36500d", **limit}
+def every_file_once(
+    files_per_batch: int | None = None, archive_to: str | None = None
+) -> dict[str, str]:
+    """File stream options. By default Spark ignores files a week older than the newest it saw.
+
+    With ``archive_to`` Spark moves the files of finished batches there, so that the folder which
+    it lists holds only the last few. That must lie outside the folder, on the same file system.
+    """
+    options = {"maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = str(files_per_batch)
+    if archive_to:
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive_to}
+    return options

@@ -16,6 +16,10 @@ class Files:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._system: Any = self._path(location).getFileSystem(configuration)
 
+    def qualified(self, path: str) -> str:
+        """A path with its scheme, from the root and without a final slash."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

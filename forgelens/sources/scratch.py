@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -78,19 +78,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/forgelens/{label}-{uuid.uuid4().hex}"
 
 
+def observing(rows: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """The same rows, and what holds their number and ``metrics`` once they have been written."""
+    observation = Observation()
+    aggregates = [value.alias(name) for name, value in metrics.items()]
+    return rows.observe(observation, F.expr("count(1) AS rows"), *aggregates), observation
+
+
 def write_observed(
     rows: DataFrame,
     path: str,
     metrics: dict[str, Column],
-    partition_by: str | None = None,
+    partition_by: Sequence[str] = (),
+    bucket_by: tuple[int, str] | None = None,
     codec: str | None = None,
 ) -> dict[str, Any]:
     """Write Parquet to a new folder and return the row count and ``metrics``, in one pass."""
-    observation = Observation()
-    aggregates = [value.alias(name) for name, value in metrics.items()]
-    observed = rows.observe(observation, F.expr("count(1) AS rows"), *aggregates)
+    observed, observation = observing(rows, metrics)
     writer = observed.write.options(**_WRITE_OPTIONS)
-    writer.parquet(path, partitionBy=partition_by, compression=codec)
+    if bucket_by:
+        # Spark writes buckets only for a catalog table. An external one leaves its files behind.
+        name = f"forgelens_{uuid.uuid4().hex}"
+        folder = Files(rows.sparkSession, path).qualified(path)
+        writer.bucketBy(*bucket_by).sortBy(bucket_by[1]).saveAsTable(name, "parquet", path=folder)
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+    else:
+        writer.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
     return observation.get
 
 

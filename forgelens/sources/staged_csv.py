@@ -11,6 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from forgelens.sources.datasets import every_file_once
+
 # A file whose fields may hold line breaks is read by one task, so none may grow without bound.
 RECORDS_PER_FILE = 100_000
 
@@ -34,17 +36,29 @@ def write_staged_csv(records: DataFrame, folder: str, codec: str | None = None)
     ).csv(folder, compression=codec)
 
 
+def _strictly() -> dict[str, str]:
+    return {
+        **_DIALECT,
+        "multiLine": "true",
+        "enforceSchema": "false",
+        "mode": "FAILFAST",
+        # Spark nulls every field equal to this value, which by default is the empty string.
+        "nullValue": uuid.uuid4().hex,
+    }
+
+
 def read_staged_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read staged files. A header or a row that does not fit ``schema`` fails the job."""
-    return (
-        spark.read.schema(schema)
-        .options(
-            **_DIALECT,
-            multiLine=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-            # Spark nulls every field equal to this value, which by default is the empty string.
-            nullValue=uuid.uuid4().hex,
-        )
-        .csv(folder)
-    )
+    return spark.read.schema(schema).options(**_strictly()).csv(folder)
+
+
+def stream_staged_csv(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    files_per_batch: int | None = None,
+    archive_to: str | None = None,
+) -> DataFrame:
+    """The present and future files in a folder or below it. Each must arrive complete."""
+    options = {**_strictly(), **every_file_once(files_per_batch, archive_to)}
+    return spark.readStream.schema(schema).options(**options, recursiveFileLookup=True).csv(folder)

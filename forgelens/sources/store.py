@@ -1,45 +1,47 @@
-"""Parquet tables that change together, one numbered run at a time.
+"""Tables that a job replaces as a whole: it writes a new folder, then publishes it by a rename.
 
-A job writes into a hidden folder and publishes by renaming it, so a job that stops leaves nothing
-visible and can simply be started again. Nothing is ever overwritten or removed::
+A job that stops leaves nothing visible and can simply be started again. Nothing is overwritten::
 
-    <root>/_pending/<attempt>/                       unfinished work
-    <root>/run=000007/table=silver_events/...        the files that run 7 added
-    <root>/run=000007/_contents.json                 the folders of every table as of run 7,
-                                                     and how far the job has read its input
+    <root>/_pending/<attempt>/      unfinished work
+    <root>/run=000007/<table>/      a table as run 7 wrote it
+    <root>/run=000007/_run.json     how far the job has read its input, and each table's folder
 
-A store takes one writer at a time, which its scheduler must ensure.
+A store takes one writer at a time, which its scheduler must ensure. Tables that grow are not kept
+here but in the catalog; see ``forgelens.sources.catalog``.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from functools import partial, reduce
+from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from forgelens.session import concurrently
 from forgelens.sources.files import Files
 from forgelens.sources.literals import empty_frame
 from forgelens.sources.scratch import Written, write_observed
-from forgelens.tables import DATE, DAY_COLUMN, Table
+from forgelens.tables import Table
 
-# Partitions of a table, as ISO dates; None stands for the rows without a day.
-Days = Collection[str | None]
+# Into how many buckets a new table is hashed. It is also how many tasks can merge into it at once.
+BUCKETS_SETTING = "spark.forgelens.buckets"
 
-_CONTENTS = "_contents.json"
+_RECORD = "_run.json"
 _PENDING = "_pending"
-# Ends the folder name of rows that take the place of others.
-_REWRITTEN = ".rewritten"
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_RUN = "run="
+_NO_RUN = {"run": 0, "folders": {}, "buckets": {}, "progress": {}}
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """The buckets of a new table: as many as the cluster has cores, unless a setting names them."""
+    return int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
 
 
 class Store:
-    """The tables under one root folder."""
+    """The runs under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -48,15 +50,27 @@ class Store:
 
     def begin(self, from_empty: bool = False) -> Run:
         """Start a run from the state published last, or one that will replace all of it."""
-        numbers = self._numbers()
-        return Run(self, max(numbers, default=0) + 1, self._latest([] if from_empty else numbers))
+        return Run(self, from_empty)
+
+    @property
+    def progress(self) -> dict[str, Any]:
+        """What the job has recorded of how far it got."""
+        return self.begin().progress
+
+    def read(self, table: Table) -> DataFrame:
+        """A table as published last; it has no rows if it is missing."""
+        return self.begin().read(table)
 
-    def read(self, table: Table, since: int = 0) -> DataFrame:
-        """A table as published last; see :meth:`Run.read`."""
-        return self.begin().read(table, since=since)
+    def table(self, name: str) -> DataFrame:
+        """A table as published last, by name and with its stored columns."""
+        return self.spark.read.parquet(self.begin().folder(name))
 
-    def adopt(self, paths: dict[Table, str]) -> Store:
-        """Take existing Parquet files as the rows of some tables, without copying them."""
+    def names(self) -> list[str]:
+        """The names of the tables published last."""
+        return self.begin().names()
+
+    def adopt(self, paths: Mapping[Table, str]) -> Store:
+        """Start some tables from existing Parquet files, which are never changed."""
         run = self.begin()
         for table, path in paths.items():
             run.adopt(table, path)
@@ -77,43 +91,39 @@ class Store:
         concurrently(self.spark, *[partial(run.replace, *entry) for entry in tables])
         run.publish(**progress)
 
-    def table(self, name: str) -> DataFrame:
-        """A table as published last, by name and with its stored columns."""
-        return self.read({table.name: table for table in self.tables()}[name])
-
-    def tables(self) -> list[Table]:
-        """The tables published last, with their stored columns."""
-        stored = self._latest()["tables"]
-        schemas = {name: T.StructType.fromJson(entry["schema"]) for name, entry in stored.items()}
-        return [Table(name, schemas[name]) for name in sorted(schemas)]
-
     def unused_folders(self) -> list[str]:
-        """The runs that no current table draws on, and what unfinished attempts left.
+        """The superseded tables and runs, and what unfinished attempts left.
 
         They may be removed once no job is running and no reader of an older state is left.
         """
-        latest = self._latest()
-        used = {part["run"] for table in latest["tables"].values() for part in table["parts"]}
-        runs = [_run_folder(n) for n in self._numbers() if n not in used and n != latest["run"]]
-        attempts = [f"{_PENDING}/{name}" for name in self.files.names(f"{self.root}/{_PENDING}")]
-        return [f"{self.root}/{folder}" for folder in runs + attempts]
-
-    def file_pattern(self, table: Table) -> str:
-        """A glob over the files appended to a table, for a stream. It matches no rewritten row."""
-        return f"{self.root}/run=*/table={table.name}" + ("/*" if table.day else "")
-
-    def _numbers(self) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self.files.names(self.root, "run="))
-
-    def _latest(self, numbers: list[int] | None = None) -> dict[str, Any]:
-        """The contents of the last run that arrived whole; object stores rename file by file."""
-        for number in reversed(self._numbers() if numbers is None else numbers):
-            path = f"{self.root}/{_run_folder(number)}/{_CONTENTS}"
+        latest, unused = self.begin(), []
+        used = {latest.folder(name) for name in latest.names()}
+        needed = {self.run_folder(latest.previous), *(path.rpartition("/")[0] for path in used)}
+        for run in map(self.run_folder, self.numbers()):
+            if run in needed:
+                unused += [f"{run}/{name}" for name in self.files.names(run) if name != _RECORD]
+            else:
+                unused.append(run)
+        return [path for path in unused if path not in used] + self.unfinished_folders()
+
+    def unfinished_folders(self) -> list[str]:
+        pending = f"{self.root}/{_PENDING}"
+        return [f"{pending}/{name}" for name in self.files.names(pending)]
+
+    def run_folder(self, number: int) -> str:
+        return f"{self.root}/{_RUN}{number:06d}"
+
+    def numbers(self) -> list[int]:
+        return sorted(int(name.removeprefix(_RUN)) for name in self.files.names(self.root, _RUN))
+
+    def published(self, numbers: list[int]) -> Iterator[dict[str, Any]]:
+        """The records of the runs that arrived whole; object stores rename file by file."""
+        for number in numbers:
+            path = f"{self.run_folder(number)}/{_RECORD}"
             if self.files.exists(path):
-                contents = json.loads(self.files.read_text(path))
-                if not self.files.exists(f"{self.root}/{_PENDING}/{contents['attempt']}"):
-                    return contents
-        return {"run": 0, "tables": {}, "progress": {}}
+                record = json.loads(self.files.read_text(path))
+                if not self.files.exists(f"{self.root}/{_PENDING}/{record['attempt']}"):
+                    yield record
 
 
 class Run:
@@ -122,154 +132,83 @@ class Run:
     Each table can be written once, and different tables from different threads.
     """
 
-    def __init__(self, store: Store, number: int, contents: dict[str, Any]) -> None:
+    def __init__(self, store: Store, from_empty: bool = False) -> None:
+        numbers = store.numbers()
+        before = next(store.published([] if from_empty else numbers[::-1]), _NO_RUN)
         self.spark = store.spark
-        self.number = number
-        self.previous: int = contents["run"]
-        self.progress: dict[str, Any] = dict(contents["progress"])
+        self.number = max(numbers, default=0) + 1
+        self.previous: int = before["run"]
+        self.progress: dict[str, Any] = dict(before["progress"])
+        self.written: dict[str, Written] = {}
         self._store = store
-        self._before = contents
-        self._tables: dict[str, Any] = dict(contents["tables"])
+        self._before = before
+        self._folders: dict[str, int | str] = dict(before["folders"])
+        self._buckets: dict[str, int | None] = dict(before["buckets"])
         self._attempt = uuid.uuid4().hex
-        self._folder = f"{store.root}/{_PENDING}/{self._attempt}"
-
-    def read(
-        self, table: Table, since: int = 0, days: Days | None = None, skip: Collection[int] = ()
-    ) -> DataFrame:
-        """A table's rows, none if it is missing.
-
-        ``since`` keeps what runs after that number added, ``skip`` leaves out what some runs
-        added, and ``days`` keeps some partitions only.
-        """
-        schema, parts = self._stored(table)
-        parts = [part for part in parts if part["run"] > since and part["run"] not in skip]
-        if days is not None:
-            wanted = _day_names(days, parts)
-            parts = [part for part in parts if part["day"] in wanted]
-        reader = self.spark.read.schema(schema)
-        frames = [_with_day(table, reader.parquet(p["path"])) for p in parts if p.get("adopted")]
-        own = [f"{self._store.root}/{part['path']}" for part in parts if not part.get("adopted")]
-        if table.day:
-            schema = T.StructType([*schema, T.StructField(DAY_COLUMN, DATE)])
-        if own:
-            reader = self.spark.read.schema(schema).option("basePath", self._store.root)
-            frames.append(reader.parquet(*own).select(*schema.fieldNames()))
-        return reduce(DataFrame.unionByName, frames) if frames else empty_frame(self.spark, schema)
-
-    def has_files(self, table: Table) -> bool:
-        """Whether there is anything to read of a table; if not, it has no rows."""
-        return bool(self._stored(table)[1])
-
-    def folders(self, table: Table) -> list[tuple[int, str | None]]:
-        """The run that wrote each folder of a table, and its day if it is laid out by day."""
-        return [(part["run"], part.get("day")) for part in self._stored(table)[1]]
-
-    def create(self, table: Table) -> None:
-        """Add an empty table with its declared columns unless it exists."""
-        if table.name not in self._tables:
-            self._record(table, table.schema, [])
+        self.pending = f"{store.root}/{_PENDING}/{self._attempt}"
+
+    def names(self) -> list[str]:
+        return sorted(self._before["folders"])
+
+    def has(self, table: Table) -> bool:
+        return table.name in self._before["folders"]
+
+    def folder(self, name: str) -> str:
+        """Where a table lies: in the run that wrote it, or where it was adopted from."""
+        run = self._before["folders"][name]
+        return run if isinstance(run, str) else f"{self._store.run_folder(run)}/{name}"
+
+    def read(self, table: Table) -> DataFrame:
+        """A table's declared columns; it has no rows if it is missing."""
+        if not self.has(table):
+            return empty_frame(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(self.folder(table.name))
+
+    def read_buckets(self, table: Table) -> tuple[DataFrame, int | None]:
+        """Like :meth:`read`, but so that Spark knows of the buckets; also returns their number."""
+        buckets = self._before["buckets"].get(table.name)
+        if not buckets:
+            return self.read(table), None
+        # Only a catalog entry can tell Spark of buckets, and a plan that has it needs it no more.
+        name = f"forgelens_{uuid.uuid4().hex}"
+        folder = self._store.files.qualified(self.folder(table.name))
+        self.spark.sql(table.ddl(name, buckets, folder))
+        try:
+            return self.spark.table(name), buckets
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def buckets(self, table: Table) -> int | None:
+        """Into how many buckets a table is written, if into any: as many as it has."""
+        if table.bucket_key is None:
+            return None
+        return self._buckets.get(table.name) or default_buckets(self.spark)
 
     def adopt(self, table: Table, path: str) -> None:
-        """Replace a table's rows by Parquet files that stay where they are and never change."""
-        self._record(table, table.schema, [{"run": self.number, "path": path, "adopted": True}])
-
-    def replace(self, table: Table, rows: DataFrame, **metrics: Column) -> Written:
-        """Replace a table's rows. They may be computed from the table itself."""
-        return self._write(table, rows, table.schema, [], metrics, _REWRITTEN)
+        """Replace a table by Parquet files that stay where they are and never change."""
+        self._folders[table.name], self._buckets[table.name] = path, None
 
-    def append(
-        self, table: Table, rows: DataFrame, replacing: Days = (), **metrics: Column
+    def replace(
+        self, table: Table, rows: DataFrame, in_buckets: bool = False, **metrics: Column
     ) -> Written:
-        """Add rows to a table, dropping what it held for the days in ``replacing``."""
-        schema, parts = self._stored(table)
-        if replacing:
-            dropped = _day_names(replacing, parts)
-            parts = [part for part in parts if part["day"] not in dropped]
-        return self._write(table, rows, schema, parts, metrics, _REWRITTEN if replacing else "")
+        """Replace a table by rows that may be computed from it, and observe ``metrics`` of them.
+
+        ``in_buckets`` says that each task holds one bucket already, which saves the shuffle.
+        """
+        rows, buckets = table.conformed(rows), self.buckets(table)
+        if buckets and not in_buckets:
+            rows = rows.repartition(buckets, table.bucket_key)
+        path = f"{self.pending}/{table.name}"
+        bucket_by = (buckets, table.bucket_key) if buckets else None
+        observed = write_observed(rows, path, metrics, table.partitions.names, bucket_by)
+        self._folders[table.name], self._buckets[table.name] = self.number, buckets
+        self.written[table.name] = Written(self.spark, path, rows.schema, observed)
+        return self.written[table.name]
 
     def publish(self, **progress: Any) -> None:
         """Make all writes and the job's new progress visible at once; without any, do nothing."""
-        files, progress = self._store.files, {**self.progress, **progress}
-        if self._tables == self._before["tables"] and progress == self._before["progress"]:
-            self.discard()
-            return
-        contents = {
-            "run": self.number,
-            "attempt": self._attempt,
-            "tables": self._tables,
-            "progress": progress,
-        }
-        files.write_text(f"{self._folder}/{_CONTENTS}", json.dumps(contents))
-        files.rename(self._folder, f"{self._store.root}/{_run_folder(self.number)}")
-
-    def discard(self) -> None:
-        """Remove what this run has written instead of publishing it."""
-        self._store.files.remove_folder(self._folder)
-
-    def _stored(self, table: Table) -> tuple[T.StructType, list[dict[str, Any]]]:
-        entry = self._before["tables"].get(table.name)
-        if entry is None:
-            return table.schema, []
-        return _widened(table.schema, T.StructType.fromJson(entry["schema"])), entry["parts"]
-
-    def _record(self, table: Table, schema: T.StructType, parts: list[dict[str, Any]]) -> None:
-        self._tables[table.name] = {"schema": schema.jsonValue(), "parts": parts}
-
-    def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        schema: T.StructType,
-        kept: list[dict[str, Any]],
-        metrics: dict[str, Column],
-        suffix: str,
-    ) -> Written:
-        """Write the declared columns and any further ones, which older rows then read as null."""
-        fields = [field for field in rows.schema if not (table.day and field.name == DAY_COLUMN)]
-        written = _widened(table.schema, fields)
-        rows = rows.selectExpr(
-            *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in written]
-        )
-        if table.day:
-            # Gathers each day into few files, yet lets Spark split a day that is too large.
-            rows = _with_day(table, rows).hint("rebalance", DAY_COLUMN)
-            # The first column is the key, whose statistics then let a lookup skip row groups.
-            rows = rows.sortWithinPartitions(DAY_COLUMN, table.columns[0])
-
-        path = f"{self._folder}/table={table.name}{suffix}"
-        observed = write_observed(rows, path, metrics, DAY_COLUMN if table.day else None)
-
-        published = f"{_run_folder(self.number)}/table={table.name}{suffix}"
-        if table.day:
-            added = [
-                {"run": self.number, "path": f"{published}/{name}", "day": name.partition("=")[2]}
-                for name in self._store.files.names(path, f"{DAY_COLUMN}=")
-            ]
-        else:
-            added = [{"run": self.number, "path": published}] if observed["rows"] else []
-        if added or suffix or table.name not in self._tables:
-            self._record(table, _widened(schema, written), kept + added)
-        return Written(self.spark, path, written, observed)
-
-
-def days_of(rows: DataFrame, day: Column) -> list[str | None]:
-    """The distinct days of some rows, a list that the calendar keeps short."""
-    return [row[0] for row in rows.select(day.cast("string")).distinct().collect()]
-
-
-def _widened(schema: T.StructType, fields: Iterable[T.StructField]) -> T.StructType:
-    return T.StructType([*schema, *(f for f in fields if f.name not in schema.fieldNames())])
-
-
-def _run_folder(number: int) -> str:
-    return f"run={number:06d}"
-
-
-def _with_day(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn(DAY_COLUMN, table.day()) if table.day else rows
-
-
-def _day_names(days: Days, parts: list[dict[str, Any]]) -> set[str]:
-    if any("day" not in part for part in parts):
-        raise ValueError("only a table that the store has laid out by day can be addressed by day")
-    return {day or _NULL_DAY for day in days}
+        state = {"folders": self._folders, "progress": {**self.progress, **progress}}
+        if any(value != self._before[key] for key, value in state.items()):
+            record = {"run": self.number, "attempt": self._attempt, "buckets": self._buckets}
+            self._store.files.write_text(f"{self.pending}/{_RECORD}", json.dumps(record | state))
+            self._store.files.rename(self.pending, self._store.run_folder(self.number))

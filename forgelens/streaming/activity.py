@@ -1,8 +1,8 @@
 """Time-bound activity from streams in which events may be late by any amount.
 
 A watermark would have to drop late events, and without one Spark's state store would hold all of
-history. These jobs keep their state in tables laid out by day instead, and each batch reads and
-writes only the days that it touches.
+history. These jobs keep their state in catalog tables laid out by day instead, and each batch
+reads and writes only the days that it touches.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from forgelens.operators.joins import unseen
 from forgelens.operators.parsing import parse_events
 from forgelens.operators.sessions import merge_spans, slot_spans
 from forgelens.session import concurrently
+from forgelens.sources.catalog import NO_DAY, CatalogTable, Database
 from forgelens.sources.scratch import stage
-from forgelens.sources.store import Run, Store, days_of
-from forgelens.streaming.runner import StreamJob
-from forgelens.tables import DAY_COLUMN, LONG, STRING, TIMESTAMP, Table, columns
+from forgelens.sources.store import Run, Store
+from forgelens.streaming.runner import StreamJob, batch_number
+from forgelens.tables import BY_BATCH, BY_DAY, DAY_COLUMN, LONG, STRING, TIMESTAMP, Table, columns
 
 HOURLY_ACTIVITY = Table(
     "hourly_activity", columns(hour_start=TIMESTAMP, event_type=STRING, event_count=LONG)
@@ -31,12 +32,13 @@ _TYPE = T.StructType([T.StructField("event_type", STRING)])
 COUNTED_EVENTS = Table(
     "counted_events",
     columns(event_id=LONG, hour_start=TIMESTAMP, type=_TYPE),
+    partitions=T.StructType([*BY_BATCH, *BY_DAY]),
     day=lambda: utc_date("hour_start"),
 )
 
 _WINDOW_COLUMNS = columns(repo_id=LONG, window_start=TIMESTAMP, stars=LONG, forks=LONG)
-ATTENTION = Table("attention_windows", _WINDOW_COLUMNS, day=lambda: utc_date("window_start"))
-BURSTS = Table("repository_bursts", _WINDOW_COLUMNS, day=ATTENTION.day)
+ATTENTION = Table("attention_windows", _WINDOW_COLUMNS, BY_DAY, lambda: utc_date("window_start"))
+BURSTS = Table("repository_bursts", _WINDOW_COLUMNS, BY_DAY, ATTENTION.day)
 
 
 def _session_day() -> Column:
@@ -48,16 +50,33 @@ def _session_day() -> Column:
 SESSIONS = Table(
     "actor_sessions",
     columns(actor_id=LONG, started_at=TIMESTAMP, ended_at=TIMESTAMP, event_count=LONG),
+    partitions=BY_DAY,
     day=_session_day,
 )
 
+DAY_TABLES = (COUNTED_EVENTS, ATTENTION, BURSTS, SESSIONS)
+
+
+def day_table(store: Store, table: Table) -> CatalogTable:
+    """A table by day that a job keeps in the folder of its store."""
+    return Database(store.spark, store.root).open(table)
+
+
+def _rewrite_once(run: Run, table: CatalogTable, rows: DataFrame, days: list[str]) -> None:
+    """Replace some days, unless an attempt at the same batch did so before it stopped."""
+    if days and table.progress.get("batch") != batch_number(run):
+        table.rewrite(rows, days, batch=batch_number(run))
+
 
 def hourly_activity_job(lines: DataFrame, store: Store, text: str = "line") -> StreamJob:
     """Keep the number of distinct events per hour and type, from the raw JSON in ``text``."""
 
     def count_new(run: Run, events: DataFrame) -> None:
         batch = stage(events.distinct()).in_session(run.spark)
-        counted = run.read(COUNTED_EVENTS, days=days_of(batch.frame, COUNTED_EVENTS.day()))
+        table, number = day_table(store, COUNTED_EVENTS), batch_number(run)
+        days = batch.frame.select(F.unix_date(COUNTED_EVENTS.day())).distinct().collect()
+        on_those_days = F.unix_date(DAY_COLUMN).isin([day for (day,) in days])
+        counted = table.read().where(on_those_days & (F.col("batch_no") < number))
         new = unseen(batch, counted, COUNTED_EVENTS.columns)
         counts = (
             run.read(HOURLY_ACTIVITY)
@@ -67,7 +86,7 @@ def hourly_activity_job(lines: DataFrame, store: Store, text: str = "line") -> S
         )
         concurrently(
             run.spark,
-            lambda: run.append(COUNTED_EVENTS, new),
+            lambda: table.append(new, number),
             lambda: run.replace(HOURLY_ACTIVITY, counts),
         )
 
@@ -92,20 +111,18 @@ def bursts_job(
         )
         new = windows.withColumn("window_start", F.col("window.start")).drop("window")
         new = stage(new).in_session(run.spark).frame
-        days = days_of(new, ATTENTION.day())
+        table = day_table(store, ATTENTION)
+        days = table.partitions_of(new)
         merged = (
-            run.read(ATTENTION, days=days)
+            table.read(days)
             .drop(DAY_COLUMN)
             .unionByName(new)
             .groupBy("repo_id", "window_start")
             .agg(F.sum("stars").alias("stars"), F.sum("forks").alias("forks"))
         )
-        bursts = merged.where(F.col("stars") + F.col("forks") >= min_events)
-        concurrently(
-            run.spark,
-            lambda: run.append(ATTENTION, merged, replacing=days),
-            lambda: run.append(BURSTS, bursts, replacing=days),
-        )
+        _rewrite_once(run, table, merged, days)
+        bursts = table.read(days).where(F.col("stars") + F.col("forks") >= min_events)
+        _rewrite_once(run, day_table(store, BURSTS), bursts, days)
 
     attention = events.select("repo_id", "created_at", "event_type").dropna()
     return StreamJob("bursts", attention.where(has_type(STAR) | has_type(FORK)), store, add_windows)
@@ -118,9 +135,10 @@ def sessions_job(events: DataFrame, store: Store) -> StreamJob:
         spans = stage(slot_spans(batch).drop("slot")).in_session(run.spark).frame
         # An event is near only sessions that began from two days before to one after, or long ones.
         near = spans.select(utc_date("started_at").alias("day")).distinct()
-        near = near.selectExpr("explode(sequence(day - 2, day + 1)) AS day")
-        days = [*days_of(near, F.col("day")), None]
-        stored = run.read(SESSIONS, days=days).drop(DAY_COLUMN)
-        run.append(SESSIONS, merge_spans(stored.unionByName(spans)), replacing=days)
+        near = near.selectExpr("explode(sequence(day - 2, day + 1))").toDF(DAY_COLUMN)
+        table = day_table(store, SESSIONS)
+        days = [*table.partitions_of(near), NO_DAY]
+        stored = table.read(days).drop(DAY_COLUMN)
+        _rewrite_once(run, table, merge_spans(stored.unionByName(spans)), days)
 
     return StreamJob("sessions", events.select("actor_id", "created_at"), store, merge)

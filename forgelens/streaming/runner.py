@@ -13,12 +13,33 @@ from forgelens.sources.scratch import temporary_staging
 from forgelens.sources.store import Run, Store
 
 
+def start_stream(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Resume from a checkpoint: at an interval such as ``"1 minute"``, or until caught up.
+
+    After a stop Spark hands the last batch over again, with the same rows and number.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def batch_number(run: Run) -> int:
+    """The number of the micro-batch that a run of a :class:`StreamJob` applies."""
+    return run.progress["batch"]
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and what each of its micro-batches does to the tables of a store.
 
-    The batch number is published with the tables. Spark replays the last batch after a stop, and a
-    batch that the store already has is then skipped.
+    The batch number is published with the tables, so a batch that the store has is skipped. What a
+    batch does to catalog tables must bear being done again.
     """
 
     name: str
@@ -30,15 +51,9 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress: at an interval such as ``"1 minute"``, or until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         stream = with_settings(self.stream, self.settings) if self.settings else self.stream
-        return (
-            stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._handle)
-            .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
-            .trigger(**trigger)
-            .start()
-        )
+        checkpoint = f"{self.store.root}/_streams/{self.name}"
+        return start_stream(stream, checkpoint, self._handle, every, self.output_mode)
 
     def catch_up(self) -> Store:
         """Take everything that is waiting, then stop."""
@@ -52,6 +67,7 @@ class StreamJob:
             # A stateful stream saves its own state only for batches that are read to the end.
             batch.write.format("noop").mode("append").save()
             return
+        run.progress["batch"] = number
         with temporary_staging():
             self.apply(run, batch)
         run.publish(**{progress_key: number})

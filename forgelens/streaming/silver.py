@@ -2,52 +2,78 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.functions.times import instant
 from forgelens.operators.copies import delivery_order, first_deliveries
-from forgelens.operators.joins import join_lookup, matching, unseen
+from forgelens.operators.joins import join_lookup
 from forgelens.operators.parsing import parse_events
-from forgelens.plans.stored_ids import id_bounds, list_id_ranges, stored_near, within_id_bounds
+from forgelens.sources.catalog import Database
 from forgelens.sources.scratch import stage
-from forgelens.sources.store import Run, Store, days_of
+from forgelens.sources.silver_table import Silver, stage_batch
+from forgelens.sources.store import Run, Store
 from forgelens.streaming.runner import StreamJob
-from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, LONG, SILVER, TIMESTAMP
+from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, LOAD_COLUMN, LONG, SILVER, TIMESTAMP
 
 # Silver, with the delivery that each row came from.
 STREAMED_SILVER = SILVER.with_columns(emitted_at=TIMESTAMP, record_id=LONG)
 
 
+def streamed_silver(store: Store) -> Silver:
+    """The silver that :func:`silver_job` keeps in the folder of its store."""
+    return Silver(Database(store.spark, store.root).open(STREAMED_SILVER))
+
+
 def silver_job(
     bronze: DataFrame, store: Store, stored_before: DataFrame | None = None
 ) -> StreamJob:
     """Keep one row for each event id in a stream of bronze records, from its first delivery.
 
-    Ids in ``stored_before`` are left out. The table itself is the memory of which ids were seen, so
-    a redelivery is recognized however late it comes. Should files arrive out of order, so that an
-    earlier delivery follows a later one, it takes that one's place and only its day is rewritten.
+    Silver's id table is the memory of which ids were seen, so a redelivery is recognized however
+    late it comes. It starts with the ids in ``stored_before``. Should files arrive out of order, so
+    that an earlier delivery follows a later one, it takes that one's place.
     """
 
     def load(run: Run, events: DataFrame) -> None:
-        batch = stage(first_deliveries(events).drop("copies"), **id_bounds()).in_session(run.spark)
-        candidates = batch.frame
-        if stored_before is not None:
-            candidates = unseen(batch, within_id_bounds(stored_before, batch), ["event_id"])
-
-        own = stored_near(run, batch, STREAMED_SILVER).select(
-            "event_id", delivery_order().alias("stored"), F.col(DAY_COLUMN).alias("stored_day")
-        )
-        known = stage(matching(own, batch, ["event_id"]))
-        compared = join_lookup(candidates, known, ["event_id"], "left")
-        is_earlier = delivery_order() < F.col("stored")
-        rows = compared.where(F.col("stored").isNull() | is_earlier).select(
-            *batch.frame.columns, F.current_timestamp().alias("loaded_at")
-        )
-        days = days_of(compared.where(is_earlier), F.col("stored_day")) if known.rows else []
-        if days:
-            untouched = run.read(STREAMED_SILVER, days=days).join(rows, "event_id", "left_anti")
-            rows = rows.unionByName(untouched.drop(DAY_COLUMN))
-        list_id_ranges(run, run.append(STREAMED_SILVER, rows, replacing=days))
+        silver, latest = streamed_silver(store), F.unix_micros(F.max("emitted_at"))
+        if stored_before is not None and not run.previous:
+            silver.list_ids(stored_before)
+        silver.finish()
+        batch = stage_batch(first_deliveries(events).drop("copies"), latest=latest)
+        batch = batch.in_session(run.spark)
+        new, seen = batch.frame, run.progress.get("last_delivery")
+        if (known := silver.known_ids(batch)).rows:
+            if silver.last_load() is not None:
+                in_order = F.coalesce(F.col("emitted_at") > instant(seen), F.lit(False))
+                repeats = join_lookup(new.where(~in_order), known, ["event_id"], "left_semi")
+                _prefer_earlier(silver, repeats)
+            new = join_lookup(new, known, ["event_id"], "left_anti")
+        silver.append(new, datetime.now(timezone.utc))
+        silver.finish()
+        times = [time for time in (seen, batch.metrics["latest"]) if time is not None]
+        run.progress["last_delivery"] = max(times, default=None)
 
     events = parse_events(bronze).select(*EVENT_COLUMNS, "emitted_at", "record_id")
     return StreamJob("silver", events.where(F.col("event_id").isNotNull()), store, load)
+
+
+def _prefer_earlier(silver: Silver, repeats: DataFrame) -> None:
+    """Put each repeat that was delivered before its stored row in that row's load instead."""
+    doubtful = stage(repeats, low=F.min("event_id"), high=F.max("event_id"))
+    if not doubtful.rows:
+        return
+    table, bounds = silver.events, (doubtful.metrics["low"], doubtful.metrics["high"])
+    stored = table.read().where(F.col("event_id").between(*bounds))
+    places = stored.select(
+        "event_id", "loaded_at", LOAD_COLUMN, DAY_COLUMN, delivery_order().alias("stored")
+    )
+    compared = join_lookup(places, doubtful, ["event_id"])
+    winners = stage(compared.where(delivery_order() < F.col("stored")).drop("stored"))
+    if winners.rows:
+        moved = STREAMED_SILVER.with_day(winners.frame.drop(DAY_COLUMN))
+        partitions = table.partitions_of(winners.frame.unionByName(moved))
+        others = join_lookup(table.read(partitions), winners, ["event_id"], "left_anti")
+        table.rewrite(others.unionByName(moved), partitions)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import types as T
@@ -24,6 +24,8 @@ PAYLOAD = "_airbyte_data"
 
 # The partition column of every table that is laid out by day.
 DAY_COLUMN = "event_date"
+# Silver's other partition column: the time of a load in microseconds. No row in it is later.
+LOAD_COLUMN = "load_id"
 
 
 def columns(**types: T.DataType) -> T.StructType:
@@ -31,22 +33,76 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
+def quoted(name: str) -> str:
+    """Any name as an identifier in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """Any text as a literal in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's declaration. With ``day``, its files are partitioned by that expression."""
+    """A table's declaration: its own columns, and how its files are laid out.
+
+    ``partitions`` are further columns, one of which ``day`` computes. With a ``bucket_key`` the
+    rows are hashed into files by that column, so that a join on it need not shuffle them.
+    """
 
     name: str
     schema: T.StructType
+    partitions: T.StructType = field(default_factory=T.StructType)
     day: Callable[[], Column] | None = None
+    bucket_key: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
     def with_columns(self, **types: T.DataType) -> Table:
-        """The same table with more columns. Rows that were stored without them read as null."""
+        """The same table with more columns."""
         return replace(self, schema=T.StructType([*self.schema, *columns(**types)]))
 
+    def with_day(self, rows: DataFrame) -> DataFrame:
+        """Give rows the day that they belong under, unless they have it."""
+        lacking = self.day and DAY_COLUMN not in rows.columns
+        return rows.withColumn(DAY_COLUMN, self.day()) if lacking else rows
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The declared columns in their declared types, followed by any others."""
+        kinds = {quoted(own.name): own.dataType.simpleString() for own in self.schema}
+        others = [name for name in map(quoted, rows.columns) if name not in kinds]
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in kinds.items()]
+        return rows.selectExpr(*casts, *others)
+
+    def ddl(
+        self,
+        name: str,
+        buckets: int | None = None,
+        location: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> str:
+        """The statement that creates this table under a name."""
+        typed = T.StructType([*self.schema, *self.partitions]).toDDL()
+        clauses = [f"CREATE TABLE {name} ({typed}) USING parquet"]
+        if options:
+            pairs = [f"{option} {sql_text(value)}" for option, value in options.items()]
+            clauses.append(f"OPTIONS ({', '.join(pairs)})")
+        if self.partitions:
+            clauses.append(f"PARTITIONED BY ({', '.join(self.partitions.names)})")
+        if buckets:
+            key = self.bucket_key
+            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS")
+        if location:
+            clauses.append(f"LOCATION {sql_text(location)}")
+        return " ".join(clauses)
+
+
+# The partitions of a table that grows by numbered batches, and of one that is kept by day.
+BY_BATCH = columns(batch_no=LONG)
+BY_DAY = columns(**{DAY_COLUMN: DATE})
 
 # What the fetchers leave behind.
 FETCH_RUNS = Table("fetch_runs", columns(run_id=LONG, started_at=TIMESTAMP, http_status=INT))
@@ -75,6 +131,7 @@ EVENT_COLUMNS = list(_EVENT_TYPES)
 SILVER = Table(
     "silver_events",
     columns(**_EVENT_TYPES, loaded_at=TIMESTAMP),
+    partitions=columns(**{LOAD_COLUMN: LONG, DAY_COLUMN: DATE}),
     day=lambda: utc_date("created_at"),
 )
 
@@ -85,8 +142,12 @@ CURSORS = Table(
 )
 _COUNT_TYPES = {"event_count": LONG, "last_updated": TIMESTAMP}
 TYPE_COUNTS = Table("type_counts", columns(event_type=STRING, **_COUNT_TYPES))
-ACTOR_COUNTS = Table("actor_counts", columns(actor_login=STRING, **_COUNT_TYPES))
-REPO_COUNTS = Table("repo_counts", columns(repo_name=STRING, **_COUNT_TYPES))
+ACTOR_COUNTS = Table(
+    "actor_counts", columns(actor_login=STRING, **_COUNT_TYPES), bucket_key="actor_login"
+)
+REPO_COUNTS = Table(
+    "repo_counts", columns(repo_name=STRING, **_COUNT_TYPES), bucket_key="repo_name"
+)
 TIME_COUNTS = Table(
     "time_counts",
     columns(hour_of_day=INT, day_of_week_index=INT, day_of_week_name=STRING, **_COUNT_TYPES),

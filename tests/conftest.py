@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from forgelens.plans.cycle import Warehouse
 from forgelens.sources.store import Store
 from tests.awkward import write_data_folder
 from tests.support import AS_IF_LARGE
@@ -32,6 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config(map=MANY_SMALL_JOBS)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.forgelens.buckets", "3")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -63,6 +65,11 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
 def _sample(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

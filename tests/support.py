@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import gzip
 import json
+import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from forgelens.plans.cycle import Warehouse
 from forgelens.tables import BRONZE, SILVER
 
 # Settings under which even a few rows count as too large to broadcast and their keys as hot.
@@ -139,3 +143,40 @@ def write_archive(folder: Path, name: str, lines: Iterable[str]) -> None:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_scans(plan: str) -> list[str]:
+    """The lines of a plan's file scans that have an exchange above them, but for those of nulls."""
+    above: list[tuple[int, str]] = []
+    scans = []
+    for line in plan.splitlines():
+        depth = re.search(r"[A-Za-z*]|$", line).start()
+        above = [entry for entry in above if entry[0] < depth]
+        if "FileScan" in line and "[IsNull(" not in line and any("Exchange" in p for _, p in above):
+            scans.append(line)
+        above.append((depth, line))
+    return scans
+
+
+@contextmanager
+def stopped_at(owner: object, method: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to be lost when it calls a method, or just ``after`` that returns."""
+    real = getattr(owner, method)
+
+    def stop(*arguments, **options):
+        if after:
+            real(*arguments, **options)
+        raise RuntimeError("stopped")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(owner, method, stop)
+        yield
+
+
+def in_new_catalog(warehouse: Warehouse) -> Warehouse:
+    """The same folders under a database that knows nothing of them, as a new session finds them."""
+    return Warehouse(warehouse.spark, warehouse.root, f"{warehouse.database.name}_again")
+
+
+def files_under(root: str | Path) -> set[Path]:
+    return {path for path in Path(root).rglob("*") if path.is_file()}

@@ -3,6 +3,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pyarrow as pa
@@ -10,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from forgelens.plans.bronze import (
-    LANDED,
+    TAKEN_DOWNLOADS,
     UNPACKED_LINES,
     UNSOUND_DOWNLOADS,
     land_archives,
+    land_downloads,
     load_staged_csv,
     unpack_downloads,
 )
@@ -21,17 +23,36 @@ from forgelens.queries.archives import archive_unpack
 from forgelens.reports.archives import audit_downloads
 from forgelens.sources import inflate
 from forgelens.sources.archives import read_archives
+from forgelens.sources.catalog import CatalogTable
 from forgelens.sources.staged_csv import read_staged_csv, write_staged_csv
-from forgelens.sources.store import Run
 from forgelens.tables import BRONZE, DOWNLOADS, PAYLOAD
-from tests.support import RUN_TIME, bag, frame, lookup, utc, write_archive
+from tests.support import (
+    RUN_TIME,
+    bag,
+    frame,
+    in_new_catalog,
+    lookup,
+    stopped_at,
+    utc,
+    write_archive,
+)
 
 PIECES = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "\0", "#"]
 PIECES += ["\ufeff", "\u2028", "é😀"]
 
 
-def land(store, tmp_path, **options):
-    return land_archives(store, f"{tmp_path}/landing", f"{tmp_path}/staging", RUN_TIME, **options)
+@pytest.fixture
+def bronze(warehouse):
+    return warehouse.bronze
+
+
+def land(bronze, tmp_path, **options):
+    return land_archives(bronze, f"{tmp_path}/landing", f"{tmp_path}/staging", RUN_TIME, **options)
+
+
+def stage_file(path, number):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(f'record_id,emitted_at,{PAYLOAD}\n{number},2024-03-01T00:00:00Z,"{{""id"":1}}"\n')
 
 
 def test_any_text_survives_staged_csv(spark, tmp_path):
@@ -44,34 +65,53 @@ def test_any_text_survives_staged_csv(spark, tmp_path):
     assert bag(read_staged_csv(spark, str(tmp_path / "csv"), BRONZE.schema)) == bag(rows)
 
 
-def test_a_connectors_folder_is_loaded_once(store, tmp_path):
-    (tmp_path / "csv").mkdir()
-    (tmp_path / "csv" / "1.csv").write_text(
-        f'record_id,emitted_at,{PAYLOAD}\n1,2024-03-01T00:00:00Z,"{{""id"":1}}"\n'
-    )
-    assert [load_staged_csv(store, str(tmp_path / "csv")) for _ in range(2)] == [1, 0]
-    assert bag(store.read(BRONZE)) == bag([(1, utc("2024-03-01"), '{"id":1}')])
+def test_a_file_added_later_lands_once_whatever_its_name_and_age(warehouse, bronze, tmp_path):
+    folder = tmp_path / "csv"
+    stage_file(folder / "m.csv", 1)
+    assert [load_staged_csv(bronze, str(folder), RUN_TIME) for _ in range(2)] == [1, 0]
+    assert bag(bronze.read(), *BRONZE.columns) == bag([(1, utc("2024-03-01"), '{"id":1}')])
+    stage_file(folder / "a.csv", 2)
+    stage_file(folder / "day=2" / "m.csv", 3)
+    os.utime(folder / "a.csv", (1e9, 1e9))
+    restarted = in_new_catalog(warehouse).bronze
+    assert [load_staged_csv(restarted, f"file:{folder}/", RUN_TIME) for _ in range(2)] == [2, 0]
+    assert lookup(restarted.read(), "record_id", "file_name") == {1: "m.csv", 2: "a.csv", 3: "m.csv"}
+
 
+@pytest.mark.parametrize("appended", [False, True])
+def test_a_stopped_csv_run_is_resumed_although_more_files_have_come(bronze, tmp_path, appended):
+    for number in range(3):
+        stage_file(tmp_path / "csv" / f"{number}.csv", number)
+        with stopped_at(CatalogTable, "append", appended) if number == 1 else nullcontext():
+            load_staged_csv(bronze, str(tmp_path / "csv"), RUN_TIME)
+    assert bag(bronze.read(), "record_id") == bag([(0,), (1,), (2,)])
 
-@pytest.mark.parametrize("others", [[], ["stream"]])
-def test_staged_files_need_only_the_payload(store, tmp_path, others):
+
+def test_a_checkpoint_older_than_bronze_is_refused_rather_than_skipping_files(bronze, tmp_path):
+    bronze.append(frame(bronze.spark, BRONZE.schema, [(1, None, "a")]), "archives", 5)
+    write_archive(tmp_path / "landing", "2024-03-01-0.json.gz", ["b"])
+    with pytest.raises(Exception, match="older than bronze"):
+        land(bronze, tmp_path)
+
+
+@pytest.mark.parametrize("others", [[], ["stream.name"]])
+def test_staged_files_need_only_the_payload(bronze, tmp_path, others):
     (tmp_path / "csv").mkdir()
     header = [*others, PAYLOAD]
     lines = [header, *(["events"] * len(others) + [text] for text in ('"{""id"":1}"', "cut"))]
     (tmp_path / "csv" / "1.csv").write_text("".join(",".join(line) + "\n" for line in lines))
-    assert load_staged_csv(store, str(tmp_path / "csv"), header) == 2
-    stored = store.read(BRONZE)
-    assert stored.columns == [*BRONZE.columns, *others]
-    assert sorted(lookup(stored, "record_id", PAYLOAD).values()) == ["cut", '{"id":1}']
+    assert load_staged_csv(bronze, str(tmp_path / "csv"), RUN_TIME, header) == 2
+    assert bronze.read().first().attributes == (dict.fromkeys(others, "events") or None)
+    assert sorted(lookup(bronze.read(), "record_id", PAYLOAD).values()) == ["cut", '{"id":1}']
     with pytest.raises(ValueError, match=PAYLOAD):
-        load_staged_csv(store, str(tmp_path / "csv"), others)
+        load_staged_csv(bronze, str(tmp_path / "csv"), RUN_TIME, others)
 
 
-def test_staged_files_with_other_columns_are_refused(store, tmp_path):
+def test_staged_files_with_other_columns_are_refused(bronze, tmp_path):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "1.csv").write_text("emitted_at,record_id,text\n1,2024-03-01T00:00:00Z,x\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load_staged_csv(store, str(tmp_path / "csv"))
+        load_staged_csv(bronze, str(tmp_path / "csv"), RUN_TIME)
 
 
 def test_only_hourly_archives_are_read_and_only_line_feeds_end_lines(spark, tmp_path):
@@ -80,52 +120,81 @@ def test_only_hourly_archives_are_read_and_only_line_feeds_end_lines(spark, tmp_
     assert bag(read_archives(spark, str(tmp_path)), "line") == bag([("a\rb",), ("c\u2028d",)])
 
 
-def test_records_land_unchanged_and_numbered_in_archive_order(store, tmp_path):
+def test_records_land_unchanged_and_numbered_in_archive_order(bronze, tmp_path):
     write_archive(tmp_path / "landing", "2024-03-01-10.json.gz", ["c", "", "c"])
     write_archive(tmp_path / "landing", "2024-03-01-9.json.gz", [' "b", ', "   ", "\t"])
-    assert land(store, tmp_path) == 4
-    records = lookup(store.read(LANDED), "record_id", PAYLOAD)
+    assert land(bronze, tmp_path) == 4
+    records = lookup(bronze.read(), "record_id", PAYLOAD)
     assert [records[number] for number in sorted(records)] == [' "b", ', "\t", "c", "c"]
 
 
-def test_each_archive_lands_once_however_old_its_file_is(store, tmp_path):
+def test_each_archive_lands_once_however_old_its_file_is(bronze, tmp_path):
     write_archive(tmp_path / "landing", "2024-03-01-0.json.gz", ["a"])
-    assert land(store, tmp_path) == 1
+    assert land(bronze, tmp_path) == 1
     write_archive(tmp_path / "landing", "2024-01-01-0.json.gz", ["b"])
     os.utime(tmp_path / "landing" / "2024-01-01-0.json.gz", (1e9, 1e9))
-    assert [land(store, tmp_path), land(store, tmp_path)] == [1, 0]
-    assert bag(store.read(LANDED), PAYLOAD) == bag([("a",), ("b",)])
+    assert [land(bronze, tmp_path), land(bronze, tmp_path)] == [1, 0]
+    assert bag(bronze.read(), PAYLOAD) == bag([("a",), ("b",)])
 
 
-@pytest.mark.parametrize("published", [False, True])
-def test_landing_resumes_after_a_stop(store, tmp_path, monkeypatch, published):
-    for hour in range(3):
+@pytest.mark.parametrize("appended", [False, True])
+def test_landing_resumes_after_a_stop(bronze, tmp_path, appended):
+    write_archive(tmp_path / "landing", "2024-03-01-0.json.gz", ["0"])
+    land(bronze, tmp_path)
+    for hour in (1, 2):
         write_archive(tmp_path / "landing", f"2024-03-01-{hour}.json.gz", [str(hour)])
-    publish = Run.publish
+    with stopped_at(CatalogTable, "append", appended):
+        land(bronze, tmp_path, archives_per_batch=1)
+    land(bronze, tmp_path, archives_per_batch=1)
+    assert bag(bronze.read(), PAYLOAD) == bag([("0",), ("1",), ("2",)])
+    assert not list((tmp_path / "staging").iterdir())
 
-    def stop_in_second_batch(run, **progress):
-        if published or run.number != 2:
-            publish(run, **progress)
-        if run.number == 2:
-            raise RuntimeError("stopped")
 
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
-        patched.setattr(Run, "publish", stop_in_second_batch)
-        land(store, tmp_path, archives_per_batch=1)
-    land(store, tmp_path, archives_per_batch=1)
-    assert bag(store.read(LANDED), PAYLOAD) == bag([("0",), ("1",), ("2",)])
+def test_a_late_run_lists_no_more_files_than_an_early_one(spark, bronze, tmp_path):
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    listed = []
+    for hour in range(8):
+        write_archive(tmp_path / "landing", f"2024-03-01-{hour}.json.gz", [str(hour)])
+        waiting, before = len(os.listdir(tmp_path / "landing")), metrics.METRIC_FILES_DISCOVERED().getCount()
+        assert land(bronze, tmp_path, archive_to=f"{tmp_path}/landed") == 1
+        listed.append((waiting, metrics.METRIC_FILES_DISCOVERED().getCount() - before))
+    assert len(set(listed[2:])) == 1 and listed[-1][0] <= 2
+    assert len(list(tmp_path.rglob("*.json.gz"))) == bronze.read().count() == 8
 
 
-def test_a_cut_archive_lands_nothing_until_it_is_replaced(store, tmp_path):
+def test_a_cut_archive_lands_nothing_until_it_is_replaced(bronze, tmp_path):
     lines = [str(number) for number in range(5000)]
     write_archive(tmp_path / "landing", "2024-03-01-0.json.gz", lines)
     archive = tmp_path / "landing" / "2024-03-01-0.json.gz"
     archive.write_bytes(archive.read_bytes()[:4000])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        land(store, tmp_path)
-    assert store.read(LANDED).isEmpty()
+        land(bronze, tmp_path)
+    assert bronze.read().isEmpty()
     write_archive(tmp_path / "landing", archive.name, lines)
-    assert land(store, tmp_path) == len(lines)
+    assert land(bronze, tmp_path) == len(lines)
+
+
+@pytest.mark.parametrize("stops", [False, True])
+def test_downloads_land_once_with_rising_ids(spark, bronze, tmp_path, stops):
+    def run(given):
+        return land_downloads(bronze, frame(spark, DOWNLOADS.schema, given), f"{tmp_path}/csv")
+
+    # The downloads are made up, and one is cut on purpose.
+    rows = [
+        (1, "a", utc("2024-03-02"), gzip.compress(b'late\n  \n"x",\r\nlast')),
+        (2, "a", utc("2024-03-01"), gzip.compress(b"early\n")),
+        (3, "b", utc("2024-03-01"), gzip.compress(b"cut\n")[:-3]),
+        (4, "b", utc("2024-03-03"), gzip.compress(b"next run")),
+    ]
+    with stopped_at(CatalogTable, "append", after=True) if stops else nullcontext():
+        assert run(rows[:3]) == 4
+    assert [run(rows), run(rows)] == [1, 0]
+    landed = sorted(lookup(bronze.read(), "record_id", "line_no", PAYLOAD).items())
+    expected = [(1, "early"), (1, "late"), (3, '"x",\r'), (4, "last"), (1, "next run")]
+    assert [row for _, row in landed] == expected
+    problems = lookup(bronze.beside(TAKEN_DOWNLOADS).read(), "download_id", "problem")
+    assert problems == {1: None, 2: None, 3: "cut_short", 4: None}
+    assert not list((tmp_path / "csv").iterdir())
 
 
 def test_unsound_downloads_are_listed_and_yield_no_lines(spark, store):

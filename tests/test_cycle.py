@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import gzip
+from pathlib import Path
 
 import pytest
 
 from forgelens import cli
-from forgelens.plans import arrivals, cycle
+from forgelens.plans import cycle
 from forgelens.plans.arrivals import DAILY_COUNTS
 from forgelens.plans.bronze import UNPACKED_LINES
 from forgelens.plans.cycle import Warehouse, run_cycle
@@ -15,14 +16,18 @@ from forgelens.queries.catalog import QUERIES
 from forgelens.sources.staged_csv import write_staged_csv
 from forgelens.sources.store import Store
 from forgelens.streaming.gold import LIVE_LEADERBOARDS
-from forgelens.tables import ACTOR_LABELS, DOWNLOADS, EVENT_DISTRIBUTION, SILVER
+from forgelens.streaming.silver import streamed_silver
+from forgelens.tables import ACTOR_LABELS, DOWNLOADS, EVENT_DISTRIBUTION, PAYLOAD, TYPE_COUNTS
 from tests.support import (
     RUN_TIME,
     bag,
     bronze_frame,
     document,
     event,
+    files_under,
+    in_new_catalog,
     lookup,
+    silver_frame,
     write_archive,
     write_parquet,
 )
@@ -64,23 +69,26 @@ def test_archives_reach_all_nine_panels_and_a_stopped_cycle_resumes(spark, tmp_p
     for name in ("bot_org_actors", "bot_org_events"):
         assert bag(panel(warehouse, name), "value", "percentage") == bag([(1, 50.0), (0, 0.0)])
 
-    assert run_cycle(warehouse, str(landing), RUN_TIME) == cycle.Cycle(0, None, None, [])
+    files = files_under(warehouse.root)
+    for same in (warehouse, in_new_catalog(warehouse)):
+        assert run_cycle(same, str(landing), RUN_TIME) == cycle.Cycle(0, None, None, [])
+    assert files_under(warehouse.root) == files
 
 
-def test_merging_folders_counts_no_event_twice(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(arrivals, "MAX_ID_FOLDERS", 2)
-    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
-    options = GoldOptions(incremental_summary=True, count_late_events=True)
-    for hour in range(1, 5):
-        newcomer = event(hour, at=f"2024-01-07 0{hour}:00", actor_id=hour)
-        deliver(landing, f"2024-01-07-{hour}", newcomer, event(1, actor_id=1))
-        run_cycle(warehouse, str(landing), RUN_TIME, options, spare_folders=1)
-        totals = warehouse.gold.begin().progress["totals"]
-        assert (totals["distinct_actors"], totals["distinct_repos"]) == (hour, 1)
+def test_hourly_cycles_count_each_event_once_without_opening_old_files(warehouse, tmp_path):
+    options, loads = GoldOptions(incremental_summary=True, count_late_events=True), []
+    for hour, time in enumerate(["2031-01-01", "2024-01-07", "2024-01-01", "2024-01-07"], start=1):
+        newcomer = event(hour, at=time, actor_id=hour)
+        deliver(tmp_path / "landing", f"2024-01-07-{hour}", newcomer, event(1, actor_id=1))
+        warehouse = in_new_catalog(warehouse) if hour == 3 else warehouse
+        run_cycle(warehouse, f"{tmp_path}/landing", RUN_TIME, options)
         assert type_counts(warehouse) == {"PushEvent": hour}
-        assert bag(panel(warehouse, "total_events")) == {(hour,): 1}
-    assert len(warehouse.silver.begin().folders(SILVER)) == 2
-    assert len(warehouse.gold.begin().folders(arrivals.COUNTED_IDS)) == 2
+        totals = {"total_events": hour, "total_contributors": hour, "total_repositories": 1}
+        assert {name: panel(warehouse, name).first()[0] for name in totals} == totals
+        # Whatever opens a file from before the last load fails from now on.
+        loads.append(list(Path(warehouse.root).glob("*_events/*/*/*.parquet")))
+        for path in loads[-2] if hour > 1 else ():
+            path.write_bytes(b"damaged on purpose")
 
 
 def test_the_command_line_runs_a_warehouse(spark, tmp_path, capsys, caplog, monkeypatch):
@@ -106,34 +114,31 @@ def test_the_command_line_runs_a_warehouse(spark, tmp_path, capsys, caplog, monk
 
     run("rebuild", "--compact")
     assert type_counts(warehouse) == {"PushEvent": 1, "WatchEvent": 1}
-    assert warehouse.silver.read(SILVER).count() == 2
+    assert warehouse.silver.read().count() == 2
 
     run("report", "daily_summary", "load_reconciliation")
     assert "2024-01-07" in run("sql", "SELECT max(event_date) FROM report_daily_summary")
     assert "alice" in run("sql", "SELECT * FROM panel_top_contributors")
-    cli.main(["unused", "--store", warehouse.silver.root])
-    assert capsys.readouterr().out.count("run=") == 2
-
-
-def test_a_cycle_that_counts_late_events_reads_only_new_silver_files(spark, tmp_path, monkeypatch):
-    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
-    options = GoldOptions(incremental_summary=True, count_late_events=True)
-    refresh, files_read = cycle.refresh_gold, []
+    assert run("unused", "--store", live.root).count("/load_id=") == 2
 
-    def watched(gold, silver, *args, **progress):
-        files_read.append(set(silver.inputFiles()))
-        return refresh(gold, silver, *args, **progress)
+    run("sql", "TRUNCATE TABLE type_counts")
+    others = "SELECT * FROM counted_until WHERE table_name != 'event_distribution'"
+    run("sql", f"INSERT OVERWRITE gold_cursors {others}")
+    assert type_counts(warehouse) == {"PushEvent": 1, "WatchEvent": 1}
+    run("expire", "--before", "2024-01-02")
+    assert warehouse.gold.read(TYPE_COUNTS).count() == 2 and warehouse.silver.read().count() == 1
+    accounts = write_parquet(tmp_path / "accounts.parquet", ACTOR_LABELS.schema, [(10, True)])
+    assert "'silver': 1" in run("purge", "--accounts", accounts)
+    assert "alice" not in run("sql", "SELECT * FROM panel_top_contributors")
 
-    monkeypatch.setattr(cycle, "refresh_gold", watched)
-    deliver(landing, "2024-01-07-0", event(1), event(2, at="2031-01-01"))
-    run_cycle(warehouse, str(landing), RUN_TIME, options)
-    deliver(landing, "2024-01-01-0", event(3, "WatchEvent", "2024-01-01"), event(1))
-    run_cycle(warehouse, str(landing), RUN_TIME, options)
 
-    assert type_counts(warehouse) == {"PushEvent": 2, "WatchEvent": 1}
-    assert bag(panel(warehouse, "total_events")) == {(3,): 1}
-    first, second = files_read
-    assert second and not first & second
+def test_the_command_line_loads_tables_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    Warehouse(spark, str(tmp_path), "by_name")
+    bronze_frame(spark, [document(event())]).select(PAYLOAD).write.saveAsTable("by_name.raw")
+    names = ["--database", "by_name", "--bronze", "by_name.raw", "--silver", "by_name.typed"]
+    cli.main(["load-table", "--warehouse", str(tmp_path), *names])
+    assert bag(spark.table("by_name.panel_total_events")) == {(1,): 1}
 
 
 def test_the_command_line_takes_staged_csv_and_downloads(spark, tmp_path, monkeypatch):
@@ -146,14 +151,15 @@ def test_the_command_line_takes_staged_csv_and_downloads(spark, tmp_path, monkey
 
     for command in ("add-action", "daily"):
         cli.main([command, "--warehouse", warehouse.root])
-    assert bag(warehouse.silver.read(SILVER), "event_id", "action") == {(1, "opened"): 1}
+    assert bag(warehouse.silver.read(), "event_id", "action") == {(1, "opened"): 1}
     assert bag(warehouse.reports.read(DAILY_COUNTS), "event_count") == {(1,): 1}
     assert bag(warehouse.reports.table("daily_sketches"), "event_count") == {(1,): 1}
 
-    for name, table in (("silver", "silver_events"), ("hourly", "hourly_activity")):
-        live = Store(spark, str(tmp_path / name))
-        cli.main(["stream", name, "--warehouse", warehouse.root, "--store", live.root])
-        assert bag(live.table(table), "event_type") == {("PushEvent",): 1}
+    live = {name: Store(spark, str(tmp_path / name)) for name in ("silver", "hourly")}
+    for name, store in live.items():
+        cli.main(["stream", name, "--warehouse", warehouse.root, "--store", store.root])
+    for rows in (streamed_silver(live["silver"]).read(), live["hourly"].table("hourly_activity")):
+        assert bag(rows, "event_type") == {("PushEvent",): 1}
 
     fetched = [(1, "2024-01-07-0.json.gz", RUN_TIME, gzip.compress(text.encode()))]
     downloads = write_parquet(tmp_path / "downloads.parquet", DOWNLOADS.schema, fetched)
@@ -165,7 +171,7 @@ def test_the_command_line_stores_what_the_models_find(spark, tmp_path, monkeypat
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     rows = [event()] * 5 + [event(actor_id=11, repo_id=101)]
-    warehouse.silver.adopt({SILVER: write_parquet(tmp_path / "old.parquet", SILVER.schema, rows)})
+    warehouse.silver.start_from(silver_frame(spark, rows))
     labels = write_parquet(tmp_path / "labels.parquet", ACTOR_LABELS.schema, [(11, False)])
     for model in (
         ["automation", "--labels", labels],
@@ -175,7 +181,7 @@ def test_the_command_line_stores_what_the_models_find(spark, tmp_path, monkeypat
     ):
         cli.main(["learn", "--warehouse", warehouse.root, *model])
     reports = warehouse.reports
-    assert {table.name: reports.read(table).count() for table in reports.tables()} == {
+    assert {name: reports.table(name).count() for name in reports.names()} == {
         "automation_quality": 1,
         "automation_scores": 2,
         "hourly_volume_forecast": 168,

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from forgelens.functions.times import EPOCH
+from forgelens.operators.id_sets import ID_SETS
 from forgelens.operators.summary import headline_totals, metric_rows
 from forgelens.plans import gold
 from forgelens.plans.arrivals import (
@@ -27,7 +28,7 @@ from forgelens.tables import (
     TOP_ACTORS,
     TOP_REPOS,
 )
-from tests.support import RUN_TIME, bag, event, lookup, silver_frame, utc
+from tests.support import RUN_TIME, bag, event, lookup, plan_of, shuffled_scans, silver_frame, utc
 
 ACME = {"org_id": 900, "org_login": "acme"}
 NOTES = {"repo_id": 101, "repo_name": "abbott/notes"}
@@ -210,6 +211,37 @@ def test_the_incremental_summary_equals_a_recount_as_accounts_change_groups(any_
         assert bag(store.read(SUMMARY), *recount.columns) == bag(recount)
 
 
+def test_id_sets_are_exact_for_any_id_and_take_one_row_per_range(spark, store):
+    edges = [-(2**63), -32769, -32768, -32767, -1, 0, 1, 32767, 32768, 32769, 2**63 - 1]
+    first = [event(actor_id=own, repo_id=own, actor_login="bot") for own in edges[::2]]
+    second = [event(actor_id=own, repo_id=~own, **ACME, **NEXT_LOAD) for own in edges]
+    second += [event(actor_id=own, repo_id=own, **NEXT_LOAD) for own in range(2, 3000)]
+    for rows in (first, first + second):
+        silver = silver_frame(spark, rows)
+        refresh_summary(store, silver, RUN_TIME, GoldOptions(incremental_summary=True))
+        recount = metric_rows(headline_totals(silver))
+        assert bag(store.read(SUMMARY), *recount.columns) == bag(recount)
+    assert bag(store.read(ID_SETS), "is_actor") == {(True,): 6, (False,): 5}
+
+
+@pytest.mark.parametrize("one_row_per_key", [True, False])
+def test_a_merge_shuffles_only_the_new_counts(any_spark, tmp_path, one_row_per_key):
+    store, options = Store(any_spark, str(tmp_path)), {"one_row_per_key": one_row_per_key}
+    logins = [None, *(f"user{number}" for number in range(40))]
+    rows = [event(actor_login=login, at=f"2024-01-0{day}") for day in (1, 2) for login in logins]
+    for seen in (rows[:41], rows):
+        refresh(store, seen, only=[gold.ACTORS], **options)
+        # One file for each of the three buckets, and perhaps one for the null key.
+        assert len(store.read(ACTOR_COUNTS).inputFiles()) in (3, 4)
+    nulls = [(None, 2)] if one_row_per_key else [(None, 1)] * 2
+    expected = bag([*nulls, *((login, 2) for login in logins[1:])])
+    assert bag(store.read(ACTOR_COUNTS), "actor_login", "event_count") == expected
+
+    new = silver_frame(any_spark, rows)
+    merged, _ = gold.merged_counts(store.begin(), gold.ACTORS, new, RUN_TIME, GoldOptions(**options))
+    assert "Bucketed: true" in plan_of(merged) and not shuffled_scans(plan_of(merged))
+
+
 def test_daily_counts_take_late_events_once(spark, store):
     with_late_event = [*FIRST_BATCH[:2], event(**NEXT_LOAD)]
     for rows in (FIRST_BATCH[:2], with_late_event, with_late_event):

@@ -1,24 +1,25 @@
-"""Named tables, the quality gate, purges and landed downloads, on hand-written rows."""
+"""The quality gate, purges and far-off times, on hand-written rows."""
 
 from __future__ import annotations
 
-import gzip
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from forgelens.plans import gate
-from forgelens.plans.bronze import DOWNLOADED, UNSOUND_DOWNLOADS, land_downloads
-from forgelens.plans.cycle import Warehouse
+from forgelens.plans import gate, purge
+from forgelens.plans.cycle import deliver_dashboard, load_new_records, update_gold
 from forgelens.plans.gold import rebuild_gold, refresh_gold, reset_cursors
-from forgelens.plans.named_tables import PANEL_SQL, load_named_silver, refresh_named_gold
 from forgelens.plans.purge import purge_accounts
+from forgelens.plans.reporting import refresh_reports
+from forgelens.plans.retention import expire_silver
 from forgelens.plans.silver import add_action, compact_silver, load_silver
 from forgelens.queries.governance import gated_gold_refresh
 from forgelens.sources.datasets import stream_files
 from forgelens.sources.store import Store
 from forgelens.streaming.gold import LIVE_COUNTERS, counters_job
-from forgelens.tables import ACTOR_COUNTS, BRONZE, DOWNLOADS, PAYLOAD, SILVER, TYPE_COUNTS
+from forgelens.tables import ACTOR_COUNTS, PAYLOAD, SILVER, TYPE_COUNTS
 from tests.support import (
     RUN_TIME,
     bag,
@@ -26,45 +27,15 @@ from tests.support import (
     document,
     event,
     frame,
+    in_new_catalog,
     lookup,
     silver_frame,
+    stopped_at,
     utc,
     write_parquet,
 )
 
 
-def test_downloads_land_once_with_rising_ids(spark, store, tmp_path):
-    # The downloads are made up, and one is cut on purpose.
-    rows = [
-        (1, "a", utc("2024-03-02"), gzip.compress(b'late\n  \n"x",\r\nlast')),
-        (2, "a", utc("2024-03-01"), gzip.compress(b"early\n")),
-        (3, "b", utc("2024-03-01"), gzip.compress(b"cut\n")[:-3]),
-        (4, "b", utc("2024-03-03"), gzip.compress(b"next run")),
-    ]
-    for given, added in ((rows[:3], 4), (rows, 1), (rows, 0)):
-        assert land_downloads(store, frame(spark, DOWNLOADS.schema, given), f"{tmp_path}/csv") == added
-    landed = sorted(lookup(store.read(DOWNLOADED), "record_id", "line_no", PAYLOAD).items())
-    expected = [(1, "early"), (1, "late"), (3, '"x",\r'), (4, "last"), (1, "next run")]
-    assert [row for _, row in landed] == expected
-    assert bag(store.read(UNSOUND_DOWNLOADS), "download_id") == {(3,): 1}
-    assert not list((tmp_path / "csv").iterdir())
-
-
-def test_a_later_refresh_shows_under_the_same_names(spark, store, tmp_path):
-    spark.sql(f"CREATE DATABASE shared LOCATION '{tmp_path}/shared'")
-    silver_frame(spark, [event(1)]).drop("loaded_at").write.saveAsTable("shared.silver")
-    later = event(3, at="2024-01-08", actor_login="bob")
-    for rows, board in (([event(1), event(2)], {"alice": 2}), ([later], {"alice": 2, "bob": 1})):
-        payloads = bronze_frame(spark, map(document, rows)).select(PAYLOAD)
-        payloads.write.saveAsTable("shared.bronze", mode="append")
-        load_named_silver(spark, "shared.bronze", "shared.silver")
-        refresh_named_gold(store, "shared.silver", "shared", RUN_TIME)
-        top = spark.table("shared.panel_top_contributors")
-        assert lookup(top, "actor_login", "event_count") == board
-    assert all(spark.table(f"shared.panel_{name}").count() for name in PANEL_SQL)
-    assert bag(spark.table("shared.panel_total_events")) == {(3,): 1}
-
-
 def test_the_gate_publishes_holds_and_quarantines(spark, store, tmp_path):
     passing = [event(n) for n in range(19)] + [event(None)]
     failing = [event(30, "ForkEvent"), event(31, None), event(32, at="2031-01-01")]
@@ -78,38 +49,66 @@ def test_the_gate_publishes_holds_and_quarantines(spark, store, tmp_path):
         gate.rebuild_gated_gold(store, store, silver_frame(spark, rows).drop("repo_id"), RUN_TIME)
 
 
-def test_a_purged_account_is_gone_and_stays_gone(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    rows = [event(1), event(2, actor_id=11), event(3, actor_id=11, actor_login="bob")]
-    texts = [*map(document, rows), document(rows[2])[:-1], None]
-    warehouse.bronze.replace(BRONZE, bronze_frame(spark, texts))
-    load_silver(warehouse.silver, warehouse.bronze.read(BRONZE), RUN_TIME)
-    listed = frame(spark, "actor_id long", [(11,), (99,)])
-    assert purge_accounts(warehouse, listed, RUN_TIME) == {"bronze": 2, "silver": 2}
-    assert not load_silver(warehouse.silver, warehouse.bronze.read(BRONZE), RUN_TIME).appended
-    assert purge_accounts(warehouse, listed, RUN_TIME) == {"bronze": 0, "silver": 0}
-    assert lookup(warehouse.gold.read(ACTOR_COUNTS), "actor_login", "event_count") == {"alice": 1}
-
-
-def test_an_event_in_the_year_10000_does_not_stop_gold(spark, store, tmp_path):
+def files_naming(warehouse, *traces):
+    """The Parquet files that would survive expiry and have some text in a value."""
+    unused = tuple(folder.removeprefix("file:") + "/" for folder in warehouse.unused_folders())
+    kept = [path for path in Path(warehouse.root).rglob("*.parquet") if not str(path).startswith(unused)]
+    texts = {path: str(pq.ParquetFile(path).read().to_pylist()) for path in kept}
+    return [path for path, text in texts.items() if any(trace in text for trace in traces)]
+
+
+def test_a_purged_account_is_in_no_table_panel_or_surviving_file(spark, warehouse):
+    mallory = {"actor_id": 987654321, "actor_login": "mallory"}
+    earlier = [event(None, **mallory), event(7, at="2023-01-01", **mallory), event(8, at="2024-01-02")]
+    silver = warehouse.silver.start_from(silver_frame(spark, earlier))
+    rows = [event(1), event(2, actor_id=987654321), event(3, **mallory), event(None, **mallory)]
+    warehouse.bronze.append(bronze_frame(spark, [*map(document, rows), "not json", None]), "feed", 0)
+    warehouse.bronze.append(bronze_frame(spark, [document(event(4))]), "feed", 1)
+    load_new_records(warehouse, RUN_TIME)
+    compact_silver(silver)
+    update_gold(warehouse, RUN_TIME)
+    expire_silver(silver, utc("2024-01-01"), RUN_TIME)
+    deliver_dashboard(warehouse)
+    refresh_reports(warehouse, ["contributor_activity"])
+    listed = frame(spark, "actor_id long", [(987654321,), (99,)])
+    warehouse.reports.replace_results({"automation_scores": listed})
+    assert len(files_naming(warehouse, "mallory", "987654321")) > 10
+
+    with stopped_at(purge, "update_gold"):
+        purge_accounts(warehouse, listed, RUN_TIME)
+    rewritten = set(Path(warehouse.root).glob("*/_rewrites/**/*.parquet"))
+    assert {path.parent.name for path in rewritten} >= {"batch_no=0", "event_date=2024-01-07"}
+    assert "feed=feed/batch_no=1" not in " ".join(map(str, rewritten))
+    warehouse = in_new_catalog(warehouse)
+    assert not any(purge_accounts(warehouse, listed, RUN_TIME).values())
+    assert set(Path(warehouse.root).glob("*/_rewrites/**/*.parquet")) == rewritten
+
+    assert not files_naming(warehouse, "mallory", "987654321")
+    assert not load_silver(warehouse.silver, warehouse.bronze.read(), RUN_TIME).appended
+    assert warehouse.bronze.read().count() == 4
+    assert lookup(warehouse.gold.read(ACTOR_COUNTS), "actor_login", "event_count") == {"alice": 3}
+    assert bag(warehouse.dashboard.table("total_contributors")) == {(1,): 1}
+
+
+def test_an_event_in_the_year_10000_does_not_stop_gold(spark, warehouse):
     far = json.dumps({"id": 2, "type": "PushEvent", "created_at": "9999-12-31T23:59:59-05:00"})
     payloads = bronze_frame(spark, [document(event(1)), far]).select(PAYLOAD)
-    load_silver(store, payloads, RUN_TIME)
-    gold, silver = Store(spark, f"{tmp_path}/gold"), store.read(SILVER)
+    load_silver(warehouse.silver, payloads, RUN_TIME)
+    gold, silver = warehouse.gold, compact_silver(warehouse.silver)
     for job in (refresh_gold, refresh_gold, reset_cursors, rebuild_gold):
         job(gold, silver, RUN_TIME)
         assert lookup(gold.read(TYPE_COUNTS), "event_type", "event_count") == {"PushEvent": 2}
 
 
-def test_streams_do_not_count_rewritten_silver(spark, store, tmp_path):
+def test_streams_do_not_count_rewritten_silver(spark, warehouse, tmp_path):
     def pushes(name):
-        events = stream_files(spark, store.file_pattern(SILVER), SILVER)
+        events = stream_files(spark, warehouse.silver.events.appended_files(), SILVER)
         counted = counters_job(events, Store(spark, f"{tmp_path}/{name}")).catch_up()
         return lookup(counted.read(LIVE_COUNTERS), "item", "event_count")["PushEvent"]
 
     bronze = bronze_frame(spark, [document(event(n)) for n in range(3)])
-    load_silver(store, bronze, RUN_TIME)
+    load_silver(warehouse.silver, bronze, RUN_TIME)
     assert pushes("running") == 3
-    add_action(store, bronze)
-    compact_silver(store)
+    add_action(warehouse.silver, bronze)
+    compact_silver(warehouse.silver)
     assert pushes("running") == pushes("new") == 3

@@ -5,32 +5,32 @@ from __future__ import annotations
 import pytest
 
 from forgelens.operators.counters import count_by
-from forgelens.operators.cursors import events_after
+from forgelens.operators.cursors import LOAD_TIME, events_after
 from forgelens.operators.joins import matching
 from forgelens.operators.parsing import parse_events
 from forgelens.operators.summary import headline_totals, metric_rows
-from forgelens.plans.stored_ids import id_bounds, within_id_bounds
 from forgelens.queries.catalog import QUERIES
 from forgelens.queries.common import bronze_events, silver_events
 from forgelens.sources.scratch import stage
-from forgelens.tables import SILVER
 from tests.support import event, plan_of, silver_frame, utc
 
 
-def test_a_cursor_prunes_partitions_rows_and_columns(spark, store):
-    silver = store.replace(SILVER, silver_frame(spark, [event(at="2024-01-01"), event()]))
+def test_a_cursor_prunes_partitions_rows_and_columns(spark, warehouse):
+    rows = silver_frame(spark, [event(at="2024-01-01"), event()])
+    silver = warehouse.silver.start_from(rows).read()
+    by_load = plan_of(events_after(silver, 12345, LOAD_TIME))
+    assert "> 12345)" in by_load.partition("PartitionFilters")[2]
     plan = plan_of(count_by(events_after(silver, utc("2024-01-05 12:00")), "event_type"))
-    assert ">= 2024-01-05)]" in plan.partition("PartitionFilters")[2]
+    assert ">= 2024-01-05)" in plan.partition("PartitionFilters")[2]
     assert "GreaterThan(created_at" in plan.partition("PushedFilters")[2]
     assert "ReadSchema: struct<event_type:string,created_at:timestamp>" in plan
 
 
-def test_a_small_batch_is_checked_against_silver_without_shuffling_it(spark, sample_dir):
-    batch = stage(silver_frame(spark, [event(5), event(9)]), **id_bounds())
-    stored = within_id_bounds(silver_events(spark, sample_dir), batch).select("event_id")
+def test_a_small_batch_is_checked_against_a_plain_table_without_shuffling_it(spark, sample_dir):
+    batch = stage(silver_frame(spark, [event(5), event(9)]))
+    stored = silver_events(spark, sample_dir).select("event_id")
     plan = plan_of(matching(stored, batch, ["event_id"]))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert "GreaterThanOrEqual(event_id,5), LessThanOrEqual(event_id,9)" in plan
 
 
 def test_a_record_is_parsed_once_despite_later_filters(spark, sample_dir):

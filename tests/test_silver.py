@@ -1,17 +1,15 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
-from forgelens.plans.silver import (
-    QUARANTINE,
-    UNIDENTIFIED,
-    WITH_ACTION,
-    add_action,
-    compact_silver,
-    load_new_deliveries,
-    load_silver,
-)
-from forgelens.sources.store import Run, Store
+from forgelens.plans.cycle import Warehouse
+from forgelens.plans.silver import add_action, compact_silver, load_new_deliveries, load_silver
+from forgelens.sources.catalog import CatalogTable
+from forgelens.sources.scratch import stage
+from forgelens.sources.silver_table import RANGE_BITS, RANGES, Silver, stage_batch
 from forgelens.tables import BRONZE, PAYLOAD, SILVER
 from tests.support import (
     RUN_TIME,
@@ -19,9 +17,14 @@ from tests.support import (
     bronze_frame,
     document,
     event,
+    files_under,
     frame,
+    in_new_catalog,
     lookup,
+    plan_of,
+    shuffled_scans,
     silver_frame,
+    stopped_at,
     utc,
 )
 
@@ -36,68 +39,121 @@ SECOND_BATCH = [
 
 @pytest.fixture
 def silver(any_spark, tmp_path):
-    store = Store(any_spark, str(tmp_path / "silver"))
-    load_silver(store, bronze_frame(any_spark, FIRST_BATCH), RUN_TIME)
-    return store
+    silver = Warehouse(any_spark, str(tmp_path)).silver
+    load_silver(silver, bronze_frame(any_spark, FIRST_BATCH), RUN_TIME)
+    return silver
+
+
+@pytest.fixture
+def empty(warehouse):
+    return warehouse.silver
 
 
-def test_each_new_id_is_stored_once_and_records_without_one_are_quarantined(silver):
+def load_ids(silver, *ids):
+    bronze = bronze_frame(silver.spark, [document(event(own)) for own in ids])
+    return load_silver(silver, bronze, RUN_TIME).appended
+
+
+def test_each_new_id_is_stored_once_and_records_without_one_are_quarantined(silver, tmp_path):
     bronze = bronze_frame(silver.spark, SECOND_BATCH)
     load = load_silver(silver, bronze, RUN_TIME)
     assert (load.appended, load.quarantined) == (1, 1)
     assert bag(load.preview(), "event_id", "actor_login", "copies") == {(3, "first", 2): 1}
-    logins = lookup(silver.read(SILVER), "event_id", "actor_login")
+    logins = lookup(silver.read(), "event_id", "actor_login")
     assert logins == {1: "alice", 2: "alice", 3: "first"}
-    assert bag(silver.read(QUARANTINE), PAYLOAD) == {("not json",): 1}
+    assert bag(silver.quarantine.read(), PAYLOAD) == {("not json",): 1}
 
-    published = silver.begin().previous
+    files = files_under(tmp_path)
     again = load_silver(silver, bronze, RUN_TIME)
     assert (again.appended, again.quarantined) == (0, 0) and again.rows.isEmpty()
-    assert silver.begin().previous == published
+    assert files_under(tmp_path) == files
 
 
 def test_keeping_copies_appends_repeats_and_records_without_an_id_every_time(silver):
     bronze = bronze_frame(silver.spark, SECOND_BATCH)
     appended = [load_silver(silver, bronze, RUN_TIME, keep_copies=True).appended for _ in range(2)]
     assert appended == [3, 1]
-    assert bag(silver.read(SILVER), "event_id") == {(1,): 1, (2,): 1, (3,): 2, (None,): 2}
-
+    assert bag(silver.read(), "event_id") == {(1,): 1, (2,): 1, (3,): 2, (None,): 2}
 
-def test_an_empty_load_still_creates_the_table(spark, store):
-    assert load_silver(store, bronze_frame(spark, [None]), RUN_TIME).appended == 0
-    assert [table.schema for table in store.tables()] == [SILVER.schema]
 
+def test_an_empty_load_still_creates_the_table(spark, empty):
+    assert load_silver(empty, bronze_frame(spark, [None]), RUN_TIME).appended == 0
+    assert spark.table(empty.events.name).schema[:10] == SILVER.schema
 
-def test_a_stopped_load_leaves_nothing_and_its_retry_stores_each_id_once(spark, store, monkeypatch):
-    bronze = bronze_frame(spark, SECOND_BATCH)
-    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(Run, "publish", lambda run, **progress: 1 / 0)
-        load_silver(store, bronze, RUN_TIME)
-    assert store.tables() == []
-    assert load_silver(store, bronze, RUN_TIME).appended == 2
-    assert store.read(SILVER).count() == 2
 
-
-def test_a_growing_bronze_table_is_parsed_from_its_last_delivery_on(spark, store):
+@pytest.mark.parametrize("keep_copies", [False, True])
+@pytest.mark.parametrize(
+    "stop", [(CatalogTable, "append"), (CatalogTable, "append", True), (Silver, "list_ids", True)]
+)
+def test_the_retry_of_a_stopped_load_stores_each_row_once(spark, warehouse, stop, keep_copies):
+    load_ids(warehouse.silver, 2)
+    with stopped_at(*stop):
+        load_silver(warehouse.silver, bronze_frame(spark, SECOND_BATCH), RUN_TIME, keep_copies)
+    silver, grown = in_new_catalog(warehouse).silver, [*SECOND_BATCH, document(event(4))]
+    assert silver.read().count() == 1
+    load_silver(silver, bronze_frame(spark, grown), RUN_TIME, keep_copies)
+    expected = [2, 3, 4, 3, None] if keep_copies else [2, 3, 4]
+    assert bag(silver.read(), "event_id") == bag((own,) for own in expected)
+    assert silver.quarantine.read().count() == (not keep_copies) and not load_ids(silver, 2, 3, 4)
+
+
+def test_a_write_that_fails_in_one_task_leaves_no_row(spark, empty):
+    rows = silver_frame(spark, [event(n, at=f"2024-01-0{n}") for n in range(1, 9)]).repartition(4)
+    failing = rows.withColumn("org_id", F.expr("if(event_id < 8, 1, raise_error('lost'))"))
+    with pytest.raises(Exception, match="lost"):
+        empty.append(failing, RUN_TIME)
+    assert empty.unfinished_rows() is None and spark.table(empty.events.name).isEmpty()
+
+
+def test_partitions_that_the_catalog_missed_are_found_by_the_next_load(spark, warehouse):
+    load_ids(warehouse.silver, 1)
+    in_new_catalog(warehouse).silver.append(silver_frame(spark, [event(2, at=None)]), RUN_TIME)
+    assert load_ids(warehouse.silver, 2, 3) == 1
+    assert bag(warehouse.silver.read(), "event_id") == bag([(1,), (2,), (3,)])
+
+
+def test_a_lookup_opens_only_its_ranges_of_ids_and_shuffles_none_of_them(silver):
+    ids = [number << RANGE_BITS for number in (5, 6, 7, 5 + RANGES)] + [-7, -(2**63)]
+    assert [load_ids(silver, *ids[:3]), load_ids(silver, *ids), load_ids(silver, *ids)] == [3, 3, 0]
+    for path in Path(silver.ids.location.removeprefix("file:")).glob("id_range=[06]/*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+    wanted = [(ids[0],), (ids[0],), (ids[2] + 1,), (-7,), (None,)]
+    found = silver.stored_ids(stage_batch(frame(silver.spark, "event_id long", wanted)))
+    plan = plan_of(found)
+    (scan,) = [line for line in plan.splitlines() if "silver_events_ids" in line]
+    assert "Bucketed: true" in scan and "id_range" in scan.partition("PartitionFilters")[2]
+    assert len(shuffled_scans(plan)) == 1 and scan not in shuffled_scans(plan)
+    assert lookup(found, "event_id", "records") == {ids[0]: 2, -7: 1}
+
+
+def test_earlier_events_are_taken_over_once_even_after_a_stop(spark, empty):
+    earlier, bronze = silver_frame(spark, [event(1), event(9, at=None)]), bronze_frame(spark, FIRST_BATCH)
+    with stopped_at(Silver, "list_ids"):
+        load_silver(empty, bronze, RUN_TIME, earlier=earlier)
+    assert [load_silver(empty, bronze, RUN_TIME, earlier=earlier).appended for _ in range(2)] == [1, 0]
+    assert bag(empty.read(), "event_id") == bag([(1,), (2,), (9,)])
+
+
+def test_a_growing_bronze_table_is_parsed_from_its_last_delivery_on(spark, empty):
     def load(*deliveries):
         records = [(n, utc(time), document(event(n))) for n, time in deliveries]
-        return load_new_deliveries(store, frame(spark, BRONZE.schema, records), RUN_TIME).appended
+        return load_new_deliveries(empty, frame(spark, BRONZE.schema, records), RUN_TIME).appended
 
     seen = [(1, "2024-03-01"), (2, "2024-03-02")]
     assert [load(*seen), load(), load(*seen)] == [2, 0, 0]
     behind_the_cursor, at_the_cursor = (3, "2024-03-01"), (4, "2024-03-02")
     load(*seen, behind_the_cursor, at_the_cursor, (5, "2024-03-03"))
-    assert bag(store.read(SILVER), "event_id") == bag([(1,), (2,), (4,), (5,)])
+    assert bag(empty.read(), "event_id") == bag([(1,), (2,), (4,), (5,)])
 
 
-def test_load_stamps_rise_even_if_the_clock_does_not(spark, store):
+def test_load_stamps_rise_even_if_the_clock_does_not(spark, empty):
     for event_id in (1, 2):
-        load_silver(store, bronze_frame(spark, [document(event(event_id))]), RUN_TIME)
-    stamps = lookup(store.read(SILVER), "event_id", "loaded_at")
+        load_silver(empty, bronze_frame(spark, [document(event(event_id))]), RUN_TIME)
+    stamps = lookup(empty.read(), "event_id", "loaded_at")
     assert RUN_TIME == stamps[1] < stamps[2]
 
 
-def test_compaction_keeps_the_first_loaded_version_and_sets_aside_rows_without_id(spark, store):
+def test_compaction_keeps_the_first_loaded_version_and_sets_aside_rows_without_id(spark, empty):
     later = utc("2024-02-02")
     rows = [
         event(1, kind=None),
@@ -107,18 +163,20 @@ def test_compaction_keeps_the_first_loaded_version_and_sets_aside_rows_without_i
         event(2, at=None),
         event(None),
     ]
-    old = store.replace(SILVER, silver_frame(spark, rows))
-    compacted = compact_silver(store)
+    old = spark.read.parquet(empty.start_from(silver_frame(spark, rows)).events.location)
+    with stopped_at(CatalogTable, "rewrite"):
+        compact_silver(empty)
+    compacted = stage(compact_silver(empty)).frame
     assert lookup(compacted, "event_id", "event_type", "copies", "versions") == {
         1: ("WatchEvent", 4, 3),
         2: ("PushEvent", 1, 1),
     }
-    assert store.read(UNIDENTIFIED).count() == 1 and old.count() == len(rows)
-    assert bag(compact_silver(store), *SILVER.columns) == bag(compacted, *SILVER.columns)
-    assert store.read(UNIDENTIFIED).count() == 1
+    assert empty.unidentified.read().count() == 1 and old.count() == len(rows)
+    assert bag(compact_silver(empty), *SILVER.columns) == bag(compacted, *SILVER.columns)
+    assert empty.unidentified.read().count() == 1
 
 
-def test_actions_come_from_the_latest_record_and_outlive_it(silver):
+def test_actions_come_from_the_latest_record_and_outlive_it(silver, tmp_path):
     texts = [document(event(1), payload={"action": action}) for action in ("opened", "closed")]
     texts.append(document(event(9), payload={"action": "unknown to silver"}))
     expected = {1: (True, "closed"), 2: (False, None)}
@@ -126,4 +184,5 @@ def test_actions_come_from_the_latest_record_and_outlive_it(silver):
         widened = add_action(silver, bronze_frame(silver.spark, bronze))
         assert lookup(widened, "event_id", "matched", "action") == expected
     compact_silver(silver)
-    assert lookup(silver.read(WITH_ACTION), "event_id", "matched", "action") == expected
+    silver = in_new_catalog(Warehouse(silver.spark, str(tmp_path))).silver
+    assert lookup(silver.read(), "event_id", "matched", "action") == expected

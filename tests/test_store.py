@@ -11,8 +11,8 @@ from forgelens.session import concurrently
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import scratch_folder, stage, temporary_staging
 from forgelens.sources.store import Store
-from forgelens.tables import LONG, SILVER, STRING, Table, columns
-from tests.support import bag, event, frame, silver_frame, write_parquet
+from forgelens.tables import LONG, Table, columns
+from tests.support import bag, write_parquet
 
 NUMBERS = Table("numbers", columns(id=LONG))
 OTHERS = Table("others", columns(id=LONG))
@@ -22,12 +22,6 @@ def ids(rows, column="id"):
     return sorted(row[0] for row in bag(rows, column).elements())
 
 
-def append(store, table, rows, **options):
-    run = store.begin()
-    run.append(table, rows, **options)
-    run.publish()
-
-
 def test_a_missing_table_reads_as_empty_with_its_columns(store):
     assert store.read(NUMBERS).dtypes == [("id", "bigint")]
     assert store.read(NUMBERS).isEmpty()
@@ -36,18 +30,18 @@ def test_a_missing_table_reads_as_empty_with_its_columns(store):
 def test_tables_and_progress_become_visible_together(spark, store):
     run = store.begin()
     run.replace(NUMBERS, spark.range(2))
-    run.append(OTHERS, spark.range(3))
-    assert store.tables() == [] and store.begin().progress == {}
+    run.replace(OTHERS, spark.range(3))
+    assert store.names() == [] and store.begin().progress == {}
     run.publish(position=7)
     assert ids(store.read(NUMBERS)) == [0, 1] and ids(store.read(OTHERS)) == [0, 1, 2]
     assert store.begin().progress == {"position": 7}
 
 
 def test_a_write_that_fails_in_one_task_changes_nothing(spark, store):
-    append(store, NUMBERS, spark.range(2))
+    store.replace(NUMBERS, spark.range(2))
     failing = spark.range(100).selectExpr("if(id < 99, id, raise_error('lost')) AS id")
     with pytest.raises(Exception, match="lost"):
-        append(store, NUMBERS, failing)
+        store.replace(NUMBERS, failing)
     assert ids(store.read(NUMBERS)) == [0, 1]
 
 
@@ -57,16 +51,10 @@ def test_a_table_can_be_replaced_from_itself_while_a_reader_keeps_its_view(spark
     assert ids(before) == [0, 1] and ids(after) == [10, 11]
 
 
-def test_reading_since_a_run_gives_only_later_appends(spark, store):
-    for start in (0, 10, 20):
-        append(store, NUMBERS, spark.range(start, start + 1))
-    assert ids(store.read(NUMBERS, since=1)) == [10, 20]
-
-
 def test_a_second_writer_fails_instead_of_losing_rows(spark, store):
     first, second = store.begin(), store.begin()
-    first.append(NUMBERS, spark.range(1))
-    second.append(NUMBERS, spark.range(5))
+    first.replace(NUMBERS, spark.range(1))
+    second.replace(NUMBERS, spark.range(5))
     first.publish()
     with pytest.raises(FileExistsError):
         second.publish()
@@ -74,51 +62,38 @@ def test_a_second_writer_fails_instead_of_losing_rows(spark, store):
 
 
 def test_a_half_renamed_run_is_passed_over(spark, store):
-    append(store, NUMBERS, spark.range(1))
+    store.replace(NUMBERS, spark.range(1))
     run = store.begin()
-    run.append(NUMBERS, spark.range(5, 6))
+    run.replace(NUMBERS, spark.range(5, 6))
     (attempt,) = Path(store.root, "_pending").iterdir()
     run.publish()
     attempt.mkdir()
 
     assert ids(store.read(NUMBERS)) == [0]
-    append(store, NUMBERS, spark.range(9, 10))
-    assert ids(store.read(NUMBERS)) == [0, 9]
+    store.replace(NUMBERS, spark.range(9, 10))
+    assert ids(store.read(NUMBERS)) == [9]
     assert store.unused_folders() == [f"{store.root}/run=000002", str(attempt)]
 
 
-def test_a_run_without_changes_is_not_published(spark, store):
-    append(store, NUMBERS, spark.range(1))
-    append(store, NUMBERS, spark.range(0))
+def test_a_run_without_changes_is_not_published(store):
+    for _ in range(2):
+        store.begin().publish(position=7)
     assert store.begin().previous == 1 and store.unused_folders() == []
 
 
-def test_days_can_be_read_and_replaced_one_by_one(spark, store):
-    rows = [event(1, at="2024-01-01 23:59"), event(2, at="2024-01-02"), event(3, at=None)]
-    append(store, SILVER, silver_frame(spark, rows))
-    assert ids(store.begin().read(SILVER, days=["2024-01-01", None]), "event_id") == [1, 3]
-
-    new_rows = silver_frame(spark, [event(4, at="2024-01-02")])
-    append(store, SILVER, new_rows, replacing=["2024-01-02", None])
-    assert ids(store.read(SILVER), "event_id") == [1, 4]
+def test_a_superseded_table_is_unused_even_if_its_run_is_not(spark, store):
+    store.replace_results({"numbers": spark.range(1), "others": spark.range(2)})
+    store.replace(NUMBERS, spark.range(3))
+    assert store.unused_folders() == [f"{store.root}/run=000001/numbers"]
+    assert ids(store.table("others")) == [0, 1]
 
 
 def test_adopted_files_are_read_in_place_and_never_touched(spark, store, tmp_path):
-    path = write_parquet(tmp_path / "old.parquet", SILVER.schema, [event(1)])
+    path = write_parquet(tmp_path / "old.parquet", NUMBERS.schema, [(1,)])
     before = Path(path).read_bytes()
-    append(store.adopt({SILVER: path}), SILVER, silver_frame(spark, [event(2)]))
-    assert ids(store.read(SILVER), "event_id") == [1, 2]
-    with pytest.raises(ValueError, match="by day"):
-        store.begin().read(SILVER, days=[None])
-    store.replace(SILVER, silver_frame(spark, []))
-    assert Path(path).read_bytes() == before
-
-
-def test_a_new_column_is_null_in_older_rows(spark, store):
-    append(store, NUMBERS, spark.range(1))
-    wider = NUMBERS.with_columns(note=STRING)
-    append(store, wider, frame(spark, wider.schema, [(1, "x")]))
-    assert bag(Store(spark, store.root).read(NUMBERS)) == bag([(0, None), (1, "x")])
+    assert ids(store.adopt({NUMBERS: path}).read(NUMBERS)) == [1]
+    store.replace(NUMBERS, spark.range(0))
+    assert Path(path).read_bytes() == before and path not in store.unused_folders()
 
 
 def test_names_are_listed_whatever_the_folder_is_called(spark, tmp_path):

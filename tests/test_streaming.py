@@ -9,6 +9,7 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgelens.plans.arrivals import RUNNING_TOTALS
 from forgelens.queries.statements import statement
@@ -36,6 +37,10 @@ JOBS = {
 }
 
 
+def read(store, table):
+    return activity.day_table(store, table).read() if table.day else store.read(table)
+
+
 def feed_in_pieces(spark, name, folder, data_dir):
     table, make_job, result = JOBS[name]
     rows = list(awkward_tables()[table.name][1])
@@ -64,7 +69,7 @@ def feed_in_pieces(spark, name, folder, data_dir):
     with pytest.raises(Exception, match="stopped"):
         replace(job(), apply=lose_batch).catch_up()
     deliver(3)
-    return job().catch_up().read(result)
+    return read(job().catch_up(), result)
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +93,7 @@ def after_each_batch(store, folder, make_job, table, batches):
     for number, rows in enumerate(batches):
         write_parquet(folder / "in" / f"{number}.parquet", SILVER.schema, rows)
         make_job(stream_files(store.spark, str(folder / "in"), SILVER), store).catch_up()
-        yield store.read(table).select(*table.columns)
+        yield read(store, table).select(*table.columns)
 
 
 def test_a_late_event_bridges_long_sessions_and_leaves_other_days_alone(store, tmp_path):
@@ -99,13 +104,16 @@ def test_a_late_event_bridges_long_sessions_and_leaves_other_days_alone(store, t
         [event(at="2024-01-06 00:00")],
     ]
     job, table = activity.sessions_job, activity.SESSIONS
-    first, second = after_each_batch(store, tmp_path, job, table, batches)
-    assert first.count() == 3
-    assert bag(second) == bag(
+    first, second = (
+        bag(rows.withColumn("file", F.input_file_name()))
+        for rows in after_each_batch(store, tmp_path, job, table, batches)
+    )
+    assert len(first) == 3
+    assert bag(row[:-1] for row in second) == bag(
         [(10, utc("2023-06-01"), utc("2023-06-01"), 1), (10, start, utc("2024-01-06 00:30"), 242)]
     )
-    (kept,) = set(first.inputFiles()) & set(second.inputFiles())
-    assert "2023-06-01" in kept
+    (kept,) = first & second
+    assert "2023-06-01" in kept[-1]
 
 
 def test_a_name_that_was_off_the_board_returns_with_its_whole_count(store, tmp_path):
