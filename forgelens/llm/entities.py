@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
-from forgelens.llm.names import GIVEN_NAMES, KNOWN_NAMES, TITLES, UNKNOWN
+from forgelens.llm.names import COMMON_WORDS, GIVEN_NAMES, KNOWN_NAMES, TITLES, UNKNOWN
 
 
 class Mention(NamedTuple):
@@ -43,18 +43,20 @@ _NUMBER = re.compile(
 _DIGITS = re.compile(r"[0-9](?:[^0-9]{0,40}[0-9])*")
 _NUMBER_MARGIN = 40
 
-_MAILBOX = re.compile(r"[\w][\w.%+'-]*$")
-_MAX_MAILBOX = 64
 _DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
+_MAILBOX_SIGNS = ".%+'-"
 
 _WORD = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_GIVEN = "|".join(f"{name}|{name.upper()}" for names in GIVEN_NAMES.values() for name in names)
 _NAME_START = rf"(?:{'|'.join(TITLES)})\.?|{_GIVEN}"
-_NAME = re.compile(rf"\b(?=({_NAME_START}) (?:([^\W\d_])\. )?({_WORD})(?: ({_WORD}))?)")
+_INITIAL = r"(?:[^\W\d_]\. )?"
+_NAME = re.compile(rf"\b(?=({_NAME_START}) {_INITIAL}({_WORD})(?: {_INITIAL}({_WORD}))?)")
+_TWO_WORDS = re.compile(rf"(?<![\w'’-])(?![a-z])(?=({_WORD}) {_INITIAL}({_WORD}))")
 _ANY_WORD = re.compile(r"[^\W\d_]+")
 
-# Any text with a mention matches this RE2 pattern.
+# Any text with a mention matches the first RE2 pattern, and any with a full name the second.
 MAY_HOLD_ENTITY = rf"[0-9@]|(?:{_NAME_START}) \p{{Lu}}"
+MAY_HOLD_FULL_NAME = r"\p{Lu}[\p{L}'’-]+ \p{Lu}"
 
 
 def iban_remainder(value: str) -> int:
@@ -84,45 +86,101 @@ def _numbers(text: str) -> Iterator[Mention]:
                 yield Mention(*match.span(), match.lastgroup, value)
 
 
+def _is_caseless(character: str) -> bool:
+    """A letter of a script like Chinese or Thai, whose words run up to an address without a space."""
+    return character.isalpha() and character.upper() == character.lower()
+
+
 def _emails(text: str) -> Iterator[Mention]:
     for domain in _DOMAIN.finditer(text):
-        if mailbox := _MAILBOX.search(text, max(domain.start() - _MAX_MAILBOX, 0), domain.start()):
-            start, end = mailbox.start(), domain.end()
+        at = start = domain.start()
+        caseless = _is_caseless(text[at - 1 : at])
+        while start and (text[start - 1].isalnum() or text[start - 1] in _MAILBOX_SIGNS + "_"):
+            if text[start - 1].isalpha() and _is_caseless(text[start - 1]) != caseless:
+                break
+            start -= 1
+        start = at - len(text[start:at].lstrip(_MAILBOX_SIGNS))
+        foreign = next((n for n in range(*domain.span()) if _is_caseless(text[n])), domain.end())
+        end = (_DOMAIN.match(text, at, foreign) or domain).end()
+        if start < at:
             yield Mention(start, end, "email", text[start:end].lower())
 
 
-def _is_name(word: str | None) -> bool:
-    return bool(word) and len(word) > 1 and word[0].isupper() and not word.isupper()
+def _is_name(word: str | None, in_capitals: bool = False) -> bool:
+    if not word or word in TITLES or word.lower() in COMMON_WORDS:
+        return False
+    return len(word) > 1 and word[0].isupper() and word.isupper() == in_capitals
+
+
+def _parts(match: re.Match, group: int) -> list[re.Match]:
+    """The capitalised parts of a word such as ``Marie-Claire`` or ``Quill's``."""
+    parts = _ANY_WORD.finditer(match.string, *match.span(group))
+    return [part for part in parts if len(part[0]) > 1 and part[0][0].isupper()]
+
+
+def _person(match: re.Match, groups: list[int], gender: str = UNKNOWN) -> list[Mention]:
+    """The mentions in some words of a match, of which the last is the surname."""
+    found = []
+    for group in groups:
+        for part in _parts(match, group):
+            name = part[0].lower()
+            given = "given_name", f"{KNOWN_NAMES.get(name, (None, gender))[1]}:{name}"
+            found.append(Mention(*part.span(), *(("surname", name) if group == groups[-1] else given)))
+    return found
+
+
+def bare_value(kind: str, value: str) -> str:
+    """An entity's value without the gender that a given name was seen with."""
+    return value.partition(":")[2] if kind == "given_name" else value
+
+
+def full_name(person: list[Mention]) -> str:
+    """What a person is recognised by in other texts."""
+    return " ".join(bare_value(part.kind, part.value) for part in person)
 
 
-def _people(text: str) -> Iterator[Mention]:
-    """Names after a title or a known given name, and every other use of them in the text."""
-    people: dict[str, tuple[str, str]] = {}
+def introduced_people(text: str) -> Iterator[list[Mention]]:
+    """The names that follow a title or start with a known given name. One word alone is a surname."""
+    end = 0
     for match in _NAME.finditer(text):
-        opening, _, first, second = match.groups()
-        if not _is_name(first) or first.rstrip(".") in TITLES:
+        opening, first, second = match.groups()
+        gender, in_capitals = TITLES.get(opening.rstrip(".")), opening.isupper()
+        if match.start() < end or not _is_name(first, in_capitals):
             continue
-        gender = TITLES.get(opening.rstrip("."))
-        words = [first] if gender else [opening, first]
-        if _is_name(second) and (gender or first.lower() in KNOWN_NAMES):
-            words.append(second)
-        for word in words:
-            for part in _ANY_WORD.findall(word):
-                if word is words[-1] and part.lower() not in KNOWN_NAMES:
-                    people.setdefault(part.lower(), ("surname", part.lower()))
-                else:
-                    known = KNOWN_NAMES.get(part.lower(), (None, gender or UNKNOWN))[1]
-                    people.setdefault(part.lower(), ("given_name", f"{known}:{part.lower()}"))
-    if people:
-        for word in _ANY_WORD.finditer(text):
-            if word[0][0].isupper() and len(word[0]) > 1 and word[0].lower() in people:
-                yield Mention(*word.span(), *people[word[0].lower()])
-
-
-def mentions_in(text: str) -> list[Mention]:
+        groups = [2] if gender else [1, 2]
+        if _is_name(second, in_capitals) and (gender or first.lower() in KNOWN_NAMES):
+            groups.append(3)
+        end = match.end(groups[-1])
+        yield _person(match, groups, gender or UNKNOWN)
+
+
+def possible_people(text: str) -> Iterator[list[Mention]]:
+    """Every two capitalised words, which are a name only if some text introduces them as one."""
+    for match in _TWO_WORDS.finditer(text):
+        if all(_is_name(word, match[1].isupper()) for word in match.groups()):
+            yield _person(match, [1, 2])
+
+
+def _people(text: str, known: Collection[str]) -> Iterator[Mention]:
+    """The introduced and the ``known`` full names, and every other use of their parts."""
+    people = list(introduced_people(text))
+    people += [own for own in possible_people(text) if full_name(own) in known] if known else []
+    parts = [part for person in people for part in person]
+    # A bare word means what it was first introduced as, and a gender once shown holds throughout.
+    placed = {part.start: part.kind for part in reversed(parts)}
+    kinds = {bare_value(part.kind, part.value): part.kind for part in reversed(parts)}
+    shown_last = sorted(reversed(parts), key=lambda part: not part.value.startswith(f"{UNKNOWN}:"))
+    values = {(part.kind, bare_value(part.kind, part.value)): part.value for part in shown_last}
+    for word in _ANY_WORD.finditer(text) if parts else ():
+        if word[0][0].isupper() and (name := word[0].lower()) in kinds:
+            kind = placed.get(word.start(), kinds[name])
+            yield Mention(*word.span(), kind, values[kind, name])
+
+
+def mentions_in(text: str, known: Collection[str] = ()) -> list[Mention]:
     """The mentions in order. Of overlapping ones the first, and then the longest, is kept."""
     found: list[Mention] = []
-    every = [*_emails(text), *_numbers(text), *_people(text)]
+    every = [*_emails(text), *_numbers(text), *_people(text, known)]
     for mention in sorted(every, key=lambda mention: (mention.start, -mention.end)):
         if not found or mention.start >= found[-1].end:
             found.append(mention)

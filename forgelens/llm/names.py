@@ -15,8 +15,8 @@ GIVEN_NAMES = {
     ).split(),
     ("LATIN", MALE): (
         "Ahmed Andrew Antonio Carlos Charles Daniel David François George Giovanni Henry Jacques "
-        "James Javier John Joseph Juan Klaus Luis Marco Matthew Michael Miguel Mohammed Paul Peter "
-        "Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang"
+        "James Javier John Joseph Juan Kevin Klaus Luis Marco Matthew Michael Miguel Mohammed "
+        "Paul Peter Pierre Rahul Richard Robert Stefan Steven Thomas William Wolfgang"
     ).split(),
     ("CYRILLIC", FEMALE): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("CYRILLIC", MALE): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
@@ -31,6 +31,20 @@ TITLES = {
     **dict.fromkeys("Dr Prof".split(), UNKNOWN),
 }
 
+# Words of English, German, French and Spanish that often start a sentence right after a name, or
+# follow one in text that is all capitals.
+COMMON_WORDS = frozenset(
+    """
+    about after all also and are as at before best but by dear did for from had has have he hello
+    her here his how however if in is it its my no not now of on or our please regards said says
+    she so thank thanks that the their then there these they this to was we were what when where
+    which who why with yes you your
+    aber auf bitte das dem den der die ein eine er es für hat ich ihr im ist mit nicht sie und wir
+    avec ce dans elle est et il je la le les mais merci nous pour un une vous
+    con el ella en las los para pero por que una
+    """.split()
+)
+
 # The consonants and vowels that invented names alternate between.
 SOUNDS = {
     "LATIN": ("bdfgklmnprstv", "aeiou"),

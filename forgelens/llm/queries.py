@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from forgelens.llm.toxicity import fit_toxicity, score_toxicity
 from forgelens.llm.whitening import fit_whitening, is_finite_vector, whiten
 from forgelens.sources.datasets import table_path
 
+log = logging.getLogger(__name__)
+
 MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.5
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -51,6 +55,8 @@ def trained_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates, and where they stand."""
     secret = spark.conf.get(SURROGATE_SECRET_SETTING, SAMPLE_SURROGATE_SECRET)
+    if secret == SAMPLE_SURROGATE_SECRET:
+        log.warning("%s is not set, so anyone can undo these surrogates", SURROGATE_SECRET_SETTING)
     replaced = replace_personal_data(read(spark, data_dir, "documents"), secret.encode())
     count = F.size("surrogates").cast("long").alias("n_replaced")
     return replaced.select("doc_id", "text", count, "surrogates")

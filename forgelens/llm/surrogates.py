@@ -2,7 +2,8 @@
 
 A surrogate follows from the key and the entity alone, so all tasks agree on it without a table.
 Spark checks every one against the others and against the real entities, and draws again for the
-few that collide. Only those exceptions are joined back to the documents.
+few that collide. It also settles each given name's gender, and finds the full names that one text
+introduces in all others. Only what a text cannot tell by itself is joined back to it.
 """
 
 from __future__ import annotations
@@ -10,25 +11,81 @@ from __future__ import annotations
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.llm.documents import document_key, join_findings, unpack
-from forgelens.llm.entities import MAY_HOLD_ENTITY, mentions_in
+from forgelens.llm.entities import (
+    MAY_HOLD_ENTITY,
+    MAY_HOLD_FULL_NAME,
+    bare_value,
+    full_name,
+    introduced_people,
+    mentions_in,
+    possible_people,
+)
 from forgelens.llm.lookalikes import Lookalikes, is_listed, written_like
+from forgelens.llm.names import FEMALE, MALE, UNKNOWN
 from forgelens.llm.tasks import per_text
 from forgelens.operators.joins import join_lookup
 from forgelens.sources.scratch import Staged, stage
 
 _ENTITIES = "array<struct<kind string, value string>>"
 _SPANS = "array<struct<kind string, start long, end long>>"
+_CANDIDATES = "array<struct<person string, kind string, value string>>"
+
+# Stands among the entities for a whole name, which gets no surrogate of its own.
+_PERSON = "person"
 
 
 def _unlisted_entities(text: str) -> list[tuple[str, str]]:
     entities = {(mention.kind, mention.value) for mention in mentions_in(text)}
+    if any(kind == "given_name" for kind, _ in entities):
+        whole = (own for own in introduced_people(text) if own and own[0].kind == "given_name")
+        entities |= {(_PERSON, full_name(person)) for person in whole}
     return [entity for entity in entities if not is_listed(*entity)]
 
 
+def _candidates(text: str) -> list[tuple[str, str, str]]:
+    """The entities that a text holds if its capitalised pairs of words are people."""
+    found = set()
+    for person in possible_people(text):
+        entities = [(_PERSON, full_name(person)), *(part[2:] for part in person)]
+        found |= {(entities[0][1], *entity) for entity in entities if not is_listed(*entity)}
+    return list(found)
+
+
+def _mentions(docs: DataFrame) -> DataFrame:
+    """The entities of each document, including the people whom only other texts introduce."""
+
+    def listed(entities: Column) -> DataFrame:
+        rows = docs.select(document_key(), entities.alias("entities"))
+        return rows.select("key", F.inline_outer("entities")).dropna(subset="kind")
+
+    is_person = F.col("kind") == _PERSON
+    found = per_text(_unlisted_entities, _ENTITIES, only_if=MAY_HOLD_ENTITY)("text")
+    own = stage(listed(found), people=F.count_if(is_person))
+    if not own.metrics["people"]:
+        return own.frame
+    people = stage(own.frame.where(is_person).select(F.col("value").alias("person")).distinct())
+    possible = stage(listed(per_text(_candidates, _CANDIDATES, only_if=MAY_HOLD_FULL_NAME)("text")))
+    spread = stage(join_lookup(possible.frame, people, ["person"], "left_semi").drop("person"))
+    return own.frame.unionByName(spread.frame)
+
+
+def _settled(mentions: DataFrame) -> DataFrame:
+    """The ``settled`` value of each entity: a given name has the gender that most texts show."""
+    seen = mentions.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("texts"))
+    is_given = F.col("kind") == "given_name"
+    name = F.when(is_given, F.substring_index("value", ":", -1)).otherwise(F.col("value"))
+    shown = F.substring_index("value", ":", 1)
+    vote = F.when(shown == FEMALE, F.col("texts")).when(shown == MALE, -F.col("texts"))
+    lead = F.sum(vote).over(Window.partitionBy("kind", name))
+    gender = F.when(lead > 0, FEMALE).when(lead < 0, MALE).otherwise(UNKNOWN)
+    settled = F.when(is_given, F.concat_ws(":", gender, name)).otherwise(name)
+    return stage(seen.select("kind", "value", settled.alias("settled"))).frame
+
+
 def _proposal(lookalikes: Lookalikes, attempt: int) -> Column:
     @F.arrow_udf("string")
     def propose(kinds: pa.Array, values: pa.Array) -> pa.Array:
@@ -61,12 +118,16 @@ def settle_collisions(entities: DataFrame, lookalikes: Lookalikes) -> Staged:
     return stage(retried.groupBy("kind", "value").agg(F.max("attempt").alias("attempt")))
 
 
-def rewrite(text: str, lookalikes: Lookalikes, retries: list[dict] | None = None) -> dict | None:
-    """A text with its mentions replaced, and where the surrogates stand; None if it has none."""
-    attempts = {(retry["kind"], retry["value"]): retry["attempt"] for retry in retries or ()}
+def rewrite(text: str, lookalikes: Lookalikes, rulings: list[dict] | None = None) -> dict | None:
+    """A text with its mentions replaced, and where the surrogates stand; None if it has none.
+
+    ``rulings`` give the ``kind``, ``value`` and ``attempt`` that the corpus has settled on.
+    """
+    ruled = {(own["kind"], bare_value(own["kind"], own["value"])): own for own in rulings or ()}
     pieces, spans, read, written = [], [], 0, 0
-    for start, end, kind, value in mentions_in(text):
-        surrogate = lookalikes.propose(kind, value, attempts.get((kind, value), 0))
+    for start, end, kind, value in mentions_in(text, {n for kind, n in ruled if kind == _PERSON}):
+        as_seen = {"kind": kind, "value": value}
+        surrogate = lookalikes.propose(**ruled.get((kind, bare_value(kind, value)), as_seen))
         pieces += [text[read:start], written_like(text[start:end], kind, surrogate)]
         written += start - read + len(pieces[-1])
         spans.append((kind, written - len(pieces[-1]), written))
@@ -79,31 +140,38 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     Finds e-mail and IP addresses, phone, card, bank account and social security numbers, and names
     that follow a title or start with a common given name, with their other uses in that text. A
-    surrogate has the kind, script, case and separators of the mention, and a name's gender; check
-    digits stay valid. One entity gets the same surrogate throughout the corpus however it is
-    written, and two entities never get the same. No surrogate is a real value of the corpus,
-    except that common given names are exchanged among themselves. ``key`` must stay secret.
+    full name found that way is replaced in every text. A surrogate has the kind, script, case and
+    separators of the mention, and check digits stay valid. A given name keeps the gender that most
+    of its titles show, or none on a tie. One entity gets the same surrogate throughout the corpus
+    however it is written, and two entities never get the same. No surrogate is a real value of the
+    corpus, except that common given names are exchanged among themselves. ``key`` must stay secret.
 
     A text without personal data, or a null one, is unchanged, and long ones are read whole.
-    Repeated rows get the same result, ids may be null, and no rows give no rows.
+    Repeated rows get the same result, ids may be null, a column named ``surrogates`` is replaced,
+    and no rows give no rows.
     """
     if not key:
         raise ValueError("key must not be empty")
     lookalikes = Lookalikes(key)
-    found = per_text(_unlisted_entities, _ENTITIES, only_if=MAY_HOLD_ENTITY)("text")
-    listed = docs.select(document_key(), found.alias("entities"))
-    mentions = stage(listed.select("key", F.inline_outer("entities")).dropna(subset="kind")).frame
-    retried = settle_collisions(stage(mentions.drop("key").distinct()).frame, lookalikes)
-    retries = F.collect_set(F.struct("kind", "value", "attempt")).alias("retries")
-    by_document = join_lookup(mentions, retried, ["kind", "value"]).groupBy("key").agg(retries)
+    mentions = _mentions(docs)
+    settled = _settled(mentions)
+    entities = settled.where(F.col("kind") != _PERSON).selectExpr("kind", "settled AS value")
+    retried = settle_collisions(stage(entities.distinct()).frame, lookalikes).frame
+    exceptions = stage(
+        settled.join(retried.withColumnRenamed("value", "settled"), ["kind", "settled"], "left")
+        .fillna(0, "attempt")
+        .where(f"attempt > 0 OR value != settled OR kind = '{_PERSON}'")
+    )
+    ruling = F.struct("kind", F.col("settled").alias("value"), "attempt")
+    ruled = join_lookup(mentions, exceptions, ["kind", "value"]).groupBy("key")
+    joined = join_findings(docs, stage(ruled.agg(F.collect_set(ruling).alias("rulings"))))
     rewritten = per_text(
         lambda text, own: rewrite(text, lookalikes, own),
         f"struct<text string, spans {_SPANS}>",
         only_if=MAY_HOLD_ENTITY,
     )
-    joined = join_findings(docs, stage(by_document))
     return unpack(
-        joined.withColumn("new", rewritten("document.text", "retries")),
+        joined.withColumn("new", rewritten("document.text", "rulings")),
         text=F.coalesce("new.text", "document.text"),
         surrogates=F.coalesce("new.spans", F.array().cast(_SPANS)),
     )

@@ -30,7 +30,7 @@ def per_text(
     """A column function that applies ``function`` to the texts of each Arrow batch.
 
     A null text is passed as an empty one, followed by the row's values of any further columns.
-    Texts without a match of the RE2 pattern ``only_if`` give null and never reach Python code.
+    A text without a match of the RE2 pattern ``only_if`` gives null, unless it has such a value.
     """
     spark_type = T.DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -39,7 +39,9 @@ def per_text(
         wanted = pc.match_substring_regex(texts, only_if).to_pylist() if only_if else None
         rows = zip(utf8_values(texts), *[column.to_pylist() for column in others])
         results = (
-            function(text.decode(errors="replace"), *rest) if not wanted or wanted[row] else None
+            function(text.decode(errors="replace"), *rest)
+            if not wanted or wanted[row] or any(rest)
+            else None
             for row, (text, *rest) in enumerate(rows)
         )
         return pa.array(results, arrow_type, size=len(texts))

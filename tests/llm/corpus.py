@@ -14,6 +14,7 @@ from tests.support import frame, write_parquet
 
 # Columns named like results of the operators or like their intermediate values.
 CLASHING = ("key", "document", "count", "score", "matches", "removed", "first", "size", "a.b")
+CLASHING += ("surrogates", "removed_lines", "secrets", "epoch")
 
 TABLES = {
     "documents": "doc_id long, text string, source string, n_chars long",

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from collections import Counter
 
 import pytest
 
-from forgelens.llm.entities import iban_remainder, mentions_in
+from forgelens.llm.entities import full_name, iban_remainder, introduced_people, mentions_in
 from forgelens.llm.lookalikes import Lookalikes, luhn_remainder
 from forgelens.llm.names import KNOWN_NAMES, script_of
 from forgelens.llm.surrogates import replace_personal_data, rewrite
@@ -62,6 +63,45 @@ def test_names_keep_gender_script_and_coreference():
     assert surrogates("Mrs. Zadie Quill")[0].endswith("lina")
 
 
+def spans(text: str) -> list[tuple[str, str]]:
+    return [(mention.kind, text[mention.start : mention.end]) for mention in mentions_in(text)]
+
+
+@pytest.mark.parametrize(
+    "text,expected",
+    [
+        ("Mrs. James left.", [("surname", "James")]),
+        ("Dear Mr. Quill The parcel came. The end.", [("surname", "Quill")]),
+        ("JOHN SMITH SAID SO", [("given_name", "JOHN"), ("surname", "SMITH")]),
+        ("James Quill, Mrs. James", [("given_name", "James"), ("surname", "Quill"), ("surname", "James")]),
+        ("如有问题请发送邮件到jo@example.com谢谢.再见", [("email", "jo@example.com")]),
+        ("到12345@example.com, 用户@例子.测试", [("email", "12345@example.com"), ("email", "用户@例子.测试")]),
+        (f"to...{'josé.' * 40}x@example.com", [("email", f"to...{'josé.' * 40}x@example.com")]),
+    ],
+    ids=range(7),
+)
+def test_a_mention_is_all_of_the_entity_and_no_more(text, expected):
+    assert spans(text) == expected
+
+
+def test_a_person_has_one_surrogate_under_any_title_or_none(any_spark):
+    texts = ["Mrs. Zadie Quill", "Dr. Zadie Quill", "Ms. Zadie Okoro", "Mr. Zadie Quill", "Zadie Quill"]
+    texts += ["so ZADIE QUILL wrote, said Quill", "Quill Pens", "Mr. Kim Roe", "Mrs. Kim Roe", "Mary Roe"]
+    found = by_id(replace_personal_data(documents(any_spark, enumerate(texts)), KEY), "text")
+    assert len({found[n].split(". ")[-1] for n in (0, 1, 3, 4)}) == 1 and "lina " in found[4]
+    assert found[4].upper() in found[5] and "Quill" not in found[5] and found[6] == texts[6]
+
+    # The same in one process: count each name's genders, and tell every text of every person.
+    votes = Counter(m.value for text in texts for m in mentions_in(text) if m.kind == "given_name")
+    rulings = [("person", full_name(own)) for text in texts for own in introduced_people(text)]
+    for name in ("zadie", "kim"):
+        lead = votes[f"female:{name}"] - votes[f"male:{name}"]
+        rulings.append(("given_name", f"{'female' if lead > 0 else 'unknown'}:{name}"))
+    rulings = [{"kind": kind, "value": value} for kind, value in rulings]
+    plain = [rewrite(text, Lookalikes(KEY), rulings) or {"text": text} for text in texts]
+    assert found == {n: own["text"] for n, own in enumerate(plain)}
+
+
 def test_spellings_of_one_entity_share_a_surrogate():
     a, b, c, d = surrogates("+1 (202) 555-0143, 202-555-0143, jo@example.com, JO@EXAMPLE.COM")
     assert re.sub(r"\D", "", a) == "1" + re.sub(r"\D", "", b) and c.upper() == d
@@ -91,7 +131,7 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, long), (None, f"{long} Mr. Quill"), *[(4, "jo@example.com")] * 2]
     docs = documents(spark, rows)
     result = replace_personal_data(docs, KEY)
-    assert result.columns == [*docs.columns, "surrogates"] and result.count() == 6
+    assert result.columns == docs.columns and result.count() == 6
     (name,), (address,) = surrogates("Mr. Quill"), surrogates("jo@example.com")
     assert by_id(result, "text") == dict(rows) | {None: f"{long} Mr. {name}", 4: address}
     assert not replace_personal_data(documents(spark, []), KEY).count()
