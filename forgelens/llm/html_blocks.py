@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate, compress
 
 from xxhash import xxh3_64, xxh3_64_intdigest
 
@@ -20,7 +21,8 @@ _UNSEEN = _tags(
     "audio button canvas datalist iframe noscript object script select style svg template "
     "textarea title video"
 )
-_PARAGRAPHS = _tags("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th")
+_HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
+_PARAGRAPHS = _HEADINGS | _tags("blockquote caption dd dt figcaption li p pre td th")
 _FURNITURE = _tags("aside dialog footer form header menu nav")
 _BLOCKS = (
     _PARAGRAPHS
@@ -40,15 +42,24 @@ _ENDS = {
     "tr": _tags("td th tr"),
 }
 
-# Words in a class, id or role that name something other than the article.
+# Words that name readers' comments and adverts, which never hold a page's own article.
+_FOREIGN_WORDS = _tags(
+    "ad ads adsbygoogle advert advertisement adverts comment comments disqus replies reply "
+    "sponsor sponsored"
+)
+# Words that name the other parts of a page around its article.
 _FURNITURE_WORDS = _tags(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "dialog disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar topbar widget"
+    "advertising alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies dialog footer gdpr header masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related share sharing sidebar social "
+    "subscribe toolbar topbar widget"
+)
+# Words that only say where such a part is, whose it is or what it is made of.
+_QUALIFIERS = _tags(
+    "area articles bar block body bottom box button buttons container content form global icons "
+    "inner item left links list main mobile outer page post posts primary reader right secondary "
+    "section signup site slot stories thread top unit user wrap wrapper"
 )
-_HEADER_WORDS = _tags("header")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -59,14 +70,17 @@ _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.8
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An element that holds the blocks from ``first`` to before ``end``."""
 
     tag: str
     first: int
+    parent: Element | None = None
     label: str = ""
     furniture: bool = False
+    # It is, or lies in, furniture of a kind that cannot be wrapped around the article.
+    foreign: bool = False
     is_main: bool = False
     unseen: bool = False
     end: int = 0
@@ -75,7 +89,18 @@ class Element:
     link_characters: int = 0
     links: int = 0
     has_headline: bool = False
-    has_main: bool = False
+    # The characters outside links of its own blocks and of its children that are one block.
+    prose: int = 0
+
+
+def _furniture_named(label: str) -> set[str]:
+    """The furniture words of the tokens that say nothing else: ``top-ad``, but not ``no-sidebar``."""
+    found = set()
+    for token in label.split():
+        words = {part.lower() for part in _NAME_PARTS.findall(token)} - _QUALIFIERS
+        if words <= _FOREIGN_WORDS | _FURNITURE_WORDS:
+            found |= words
+    return found
 
 
 class _Reader(HTMLParser):
@@ -85,7 +110,8 @@ class _Reader(HTMLParser):
         super().__init__()
         self.blocks: list[str] = []
         self.elements: list[Element] = []
-        self._open = [Element("", 0)]
+        self.page = Element("", 0)
+        self._open = [self.page]
         self._containers = self._open[:]
         self._depths: Counter[str] = Counter()
         self._hashes = [xxh3_64()]
@@ -102,8 +128,9 @@ class _Reader(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        element = Element(tag, len(self.blocks), unseen=tag in _UNSEEN)
+        element = Element(tag, len(self.blocks), self._containers[-1], unseen=tag in _UNSEEN)
         element.furniture = tag in _FURNITURE and not (tag == "header" and self._depths["article"])
+        element.foreign = element.parent.foreign or element.furniture and tag != "form"
         element.is_main = tag in ("article", "main")
         if attrs:
             self._read_attributes(element, dict(attrs))
@@ -124,14 +151,18 @@ class _Reader(HTMLParser):
         if element.tag in ("html", "body"):
             return
         element.label = " ".join(filter(None, map(values.get, ("class", "id", "role"))))
-        if element.label and element.tag != "main":
-            words = {part.lower() for part in _NAME_PARTS.findall(element.label)}
-            element.furniture |= not words.isdisjoint(_FURNITURE_WORDS)
-            element.furniture |= not (words.isdisjoint(_HEADER_WORDS) or self._depths["article"])
+        in_text = element.tag in _HEADINGS or self._depths["pre"] or self._depths["code"]
+        if element.label and element.tag in _BLOCKS and not in_text:
+            words = _furniture_named(element.label)
+            if self._depths["article"]:
+                # Here an id is mostly the title of a section, and a header is the article's own.
+                named = _furniture_named(f"{values.get('class') or ''} {values.get('role') or ''}")
+                words &= _FOREIGN_WORDS | named - {"header"}
+            element.furniture |= bool(words)
+            element.foreign |= bool(words & _FOREIGN_WORDS)
         element.is_main |= values.get("role") == "main" or values.get("itemprop") == "articleBody"
         element.unseen |= "hidden" in values or values.get("aria-hidden") == "true"
         element.unseen |= "style" in values and bool(_HIDDEN_STYLE.search(values["style"] or ""))
-        element.unseen |= element.furniture and element.tag not in _BLOCKS and element.tag != "code"
 
     def handle_endtag(self, tag: str) -> None:
         if not self._depths[tag]:
@@ -153,6 +184,8 @@ class _Reader(HTMLParser):
             self._pieces.append(data)
             if self._depths["a"]:
                 self._containers[-1].link_characters += len(data.strip())
+            else:
+                self._containers[-1].prose += len(data.strip())
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -180,13 +213,13 @@ class _Reader(HTMLParser):
         self.elements.append(element)
         self._hashes[-1].update(digest)
         element.has_headline |= element.tag == "h1"
-        element.has_main |= element.tag == "main"
         parent = self._containers[-1]
         parent.characters += element.characters
         parent.link_characters += element.link_characters
         parent.links += element.links
         parent.has_headline |= element.has_headline
-        parent.has_main |= element.has_main
+        if element.end == element.first + 1 and not element.furniture:
+            parent.prose += element.prose
 
     def read(self, html: str) -> None:
         self.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
@@ -196,6 +229,7 @@ class _Reader(HTMLParser):
         while len(self._open) > 1:
             self._close()
         self._end_block()
+        self.page.end = len(self.blocks)
 
 
 def _outermost(elements: list[Element]) -> list[Element]:
@@ -214,56 +248,87 @@ def _covered(elements: list[Element], size: int) -> list[bool]:
     return covered
 
 
-def _article(blocks: list[str], elements: list[Element]) -> tuple[list[bool], bool]:
-    """Which blocks the markup allows to be the article's, and whether it marks them as such."""
-    total = sum(map(len, blocks))
-    furniture = [
-        element
-        for element in elements
-        if element.furniture
-        and not (element.has_main or element.has_headline and 3 * element.characters > total)
-    ]
-    allowed = [not taken for taken in _covered(furniture, len(blocks))]
-    left = sum(len(text) for text, free in zip(blocks, allowed) if free)
-    regions = [e for e in elements if e.is_main and any(allowed[e.first : e.end])]
+def _with_ancestors(elements: list[Element]) -> set[Element]:
+    found: set[Element] = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _furniture(elements: list[Element]) -> list[Element]:
+    """The elements that the markup names as something else, unless the article lies in them."""
+    own = [element for element in elements if not element.foreign]
+    articles = [e for e in own if e.tag == "article"]
+    anchors = [e for e in articles if e.has_headline]
+    anchors += [e for e in elements if e.is_main and e.tag != "article"]
+    if not any(e.has_headline and e.tag == "article" for e in anchors):
+        # Without one that has the headline, the longest is the likeliest to be the article.
+        anchors += sorted(articles, key=lambda e: e.characters)[-1:]
+    anchors = anchors or [e for e in own if e.tag == "h1"]
+    anchors = anchors or [e for e in elements if e.tag == "article" and e.has_headline]
+    holders = _with_ancestors(anchors)
+    return [element for element in elements if element.furniture and element not in holders]
+
+
+def _longest_prose(elements: list[Element], allowed: list[bool]) -> Element | None:
+    """The element whose own paragraphs have the most text; the innermost of equals."""
+    before = [0, *accumulate(allowed)]
+    free = [element for element in elements if before[element.end] > before[element.first]]
+    return max(free, key=lambda element: element.prose, default=None)
+
+
+def _article(reader: _Reader) -> tuple[list[bool], list[Element]]:
+    """Which blocks the markup allows to be the article's, and the elements that make it up."""
+    elements, size = reader.elements, len(reader.blocks)
+    allowed = [not taken for taken in _covered(_furniture(elements), size)]
+    before = [0, *accumulate(allowed)]
+    regions = [e for e in elements if e.is_main and before[e.end] > before[e.first]]
     articles = _outermost([e for e in regions if e.tag == "article"])
     headed = [e for e in articles if e.has_headline]
-    for chosen in (headed, articles, _outermost(regions)):
-        if headed or chosen and 3 * sum(e.characters for e in chosen) >= left:
-            inside = _covered(chosen, len(blocks))
-            if not any(e.has_headline for e in chosen):
-                before = [e for e in elements if e.tag == "h1" and e.end <= chosen[0].first]
-                inside = list(map(max, inside, _covered(before[-1:], len(blocks))))
-            # HTML nests articles to mark comments on the outer one.
-            nested = [e for e in regions if headed and e.tag == "article" and not e.has_headline]
-            comments = _covered(nested, len(blocks))
-            return [a and b and not c for a, b, c in zip(allowed, inside, comments)], True
-    menus = [
-        element
-        for element in elements
-        if element.links >= _MENU_LINKS
-        and element.link_characters >= _MENU_LINK_SHARE * element.characters
-    ]
-    return [a and not b for a, b in zip(allowed, _covered(menus, len(blocks)))], False
+    if _with_ancestors([_longest_prose(elements, allowed)]).isdisjoint(articles):
+        articles = []
+    if chosen := headed or articles or _outermost([e for e in regions if e.tag != "article"]):
+        inside = _covered(chosen, size)
+        if not any(e.has_headline for e in chosen):
+            headlines = [e for e in elements if e.tag == "h1" and e.end <= chosen[0].first]
+            inside = list(map(max, inside, _covered(headlines[-1:], size)))
+        # HTML nests articles to mark comments on the outer one.
+        nested = [e for e in regions if headed and e.tag == "article" and not e.has_headline]
+        allowed = [a and b and not c for a, b, c in zip(allowed, inside, _covered(nested, size))]
+    if headed or articles:
+        return allowed, chosen
+    longest = _longest_prose([*elements, reader.page], allowed)
+    article = [longest] if longest and longest.tag not in ("", "html", "body") else []
+    if not chosen:
+        in_article = _covered(article, size)
+        menus = [
+            e
+            for e in elements
+            if e.links >= _MENU_LINKS
+            and e.link_characters >= _MENU_LINK_SHARE * e.characters
+            and not (in_article[e.first] or article and e.first <= longest.first < e.end)
+        ]
+        allowed = [a and not b for a, b in zip(allowed, _covered(menus, size))]
+    return allowed, article
 
 
 def outline(html: str) -> dict:
-    """A page's ``blocks``, null where the markup rules one out, and its hashed ``subtrees``.
+    """A page's visible ``blocks``, its hashed ``subtrees``, and the blocks ``marked`` as no article.
 
-    A subtree is ``prose`` if it may well be part of the article. ``content`` is the same for pages
-    that differ only in what the markup rules out.
+    A subtree is ``prose`` if it lies in the article or holds it. Where no markup names the article,
+    that is the element with the longest run of paragraphs. ``content`` is the same for pages that
+    differ only in marked blocks.
     """
     reader = _Reader()
     reader.read(html)
-    allowed, marked = _article(reader.blocks, reader.elements)
-    blocks = [text if free else None for text, free in zip(reader.blocks, allowed)]
-    before = [0]
-    for text in blocks:
-        before.append(before[-1] + len(text or ""))
-    subtrees = []
-    for element in reader.elements:
-        own = before[element.end] - before[element.first]
-        prose = own > 0 and (marked or element.tag in _PARAGRAPHS or 2 * own > before[-1])
-        subtrees.append((element.hash, element.first, element.end, prose))
-    content = xxh3_64_intdigest("\0".join(filter(None, blocks)).encode()) >> 1
-    return {"blocks": blocks, "subtrees": subtrees, "content": content}
+    allowed, article = _article(reader)
+    before = [0, *accumulate(map(min, allowed, _covered(article, len(allowed))))]
+    subtrees = [(e.hash, e.first, e.end, before[e.end] > before[e.first]) for e in reader.elements]
+    return {
+        "blocks": reader.blocks,
+        "subtrees": subtrees,
+        "marked": [number for number, free in enumerate(allowed) if not free],
+        "content": xxh3_64_intdigest("\0".join(compress(reader.blocks, allowed)).encode()) >> 1,
+    }

@@ -1,8 +1,8 @@
 """Main text of web pages, by removing the subtrees that recur across the pages of their host.
 
-Each page is parsed once, which rules out the blocks that the markup itself declares to be
-something else, as comments and rotating adverts do not recur. Then Spark counts all subtrees'
-hashes per host, and those that many pages share go as the site's template.
+Each page is parsed once, and every element's subtree is hashed. Spark counts the hashes per host,
+and the subtrees that recur go as the site's template. Comments and rotating adverts do not recur,
+so of what is left, the blocks that the markup names as such go too.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from forgelens.operators.joins import join_lookup
 from forgelens.sources.scratch import Staged, stage
 
 _OUTLINE = (
-    "struct<blocks array<string>, "
+    "struct<blocks array<string>, marked array<int>, "
     "subtrees array<struct<subtree long, first int, end int, prose boolean>>, content long>"
 )
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:]*)"
@@ -27,8 +27,8 @@ def host_of(url: str = "url") -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
-def _template(pages: DataFrame, min_pages: int, min_share: float) -> Staged:
-    """The recurring subtrees of each site, with the ``share`` of its pages that have them."""
+def recurring_subtrees(pages: DataFrame, min_pages: int) -> Staged:
+    """The subtrees on ``min_pages`` or more distinct ``pages`` of a site, of its ``site_pages``."""
     sites = pages.groupBy("site").agg(F.count_distinct("content").alias("site_pages"))
     recurring = (
         pages.select("site", "content", F.explode("subtrees.subtree").alias("subtree"))
@@ -36,23 +36,21 @@ def _template(pages: DataFrame, min_pages: int, min_share: float) -> Staged:
         .agg(F.count_distinct("content").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    sized = join_lookup(stage(recurring).frame, stage(sites), ["site"])
-    shares = sized.selectExpr("site", "subtree", "pages / site_pages AS share")
-    return stage(shares.where(F.col("share") >= min_share))
+    return stage(join_lookup(stage(recurring).frame, stage(sites), ["site"]))
 
 
-def extract_main_text(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.01, prose_share: float = 0.8
-) -> DataFrame:
-    """Each page's ``page_id``, ``url``, main ``text`` and number of ``template_blocks`` removed.
+def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+    """Each page's ``page_id``, ``url`` and main ``text``, with how many blocks went and why.
 
-    A subtree is template if at least ``min_pages`` pages of the host have it, and ``min_share`` of
-    them. What may be part of the article needs ``prose_share``, so that a sentence which many
-    articles quote stays. Copies of a page count once and so do not erase each other. Character
-    references are decoded, white space becomes one space, and blocks are joined by one space.
+    A subtree is template if at least ``min_pages`` pages of the host have it, however many pages
+    the host has. Articles quote each other, so within the article it must also be on most of them.
+    Copies of a page count once and so do not erase each other. ``template_blocks`` went that way,
+    and ``marked_blocks`` only because their tag or a whole class name says that they are no part of
+    the article. No name removes an element that holds the article, or any text within a block.
 
-    Null, empty or textless HTML gives an empty text, and broken or very long HTML is read as far
-    as it goes. A page without a host has no template. Repeated rows come back repeated, other
+    Character references are decoded, white space becomes one space, and blocks are joined by one
+    space. Null, empty or textless HTML gives an empty text, and broken or very long HTML is read as
+    far as it goes. A page without a host has no template. Repeated rows come back repeated, other
     columns are ignored, and no rows give no rows.
     """
     site = F.when(host_of().isNotNull(), F.xxhash64(host_of())).alias("site")
@@ -60,15 +58,21 @@ def extract_main_text(
     numbered = parsed.select("*", "page.*", F.monotonically_increasing_id().alias("row"))
     outlines = stage(numbered.drop("page"), codec="zstd").frame
     hosted = outlines.dropna(subset="site")
-    template = _template(hosted, min_pages, min_share)
+    subtrees = hosted.select("row", "site", F.inline("subtrees"))
     ranges = (
-        join_lookup(hosted.select("row", "site", F.inline("subtrees")), template, ["site", "subtree"])
-        .where(~F.col("prose") | (F.col("share") >= prose_share))
+        join_lookup(subtrees, recurring_subtrees(hosted, min_pages), ["site", "subtree"])
+        .where("NOT prose OR 2 * pages > site_pages")
         .select("row", F.explode(F.sequence("first", F.col("end") - 1)).alias("block"))
     )
     removed = stage(ranges.groupBy("row").agg(F.collect_set("block").alias("removed")))
-    joined = join_lookup(outlines.select("row", "page_id", "url", "blocks"), removed, ["row"], "left")
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.array_except(F.transform("blocks", lambda _, number: number), gone)
-    text = F.array_join(F.transform(kept, lambda number: F.col("blocks")[number]), " ")
-    return joined.select("page_id", "url", text.alias("text"), F.size(gone).alias("template_blocks"))
+    joined = join_lookup(outlines.drop("subtrees"), removed, ["row"], "left")
+    template = F.coalesce("removed", F.array().cast("array<int>"))
+    numbers = F.transform("blocks", lambda _, number: number)
+    kept = F.array_except(F.array_except(numbers, template), "marked")
+    return joined.select(
+        "page_id",
+        "url",
+        F.array_join(F.transform(kept, lambda number: F.col("blocks")[number]), " ").alias("text"),
+        F.size(template).alias("template_blocks"),
+        F.size(F.array_except("marked", template)).alias("marked_blocks"),
+    )

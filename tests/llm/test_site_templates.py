@@ -1,10 +1,16 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
+from html import unescape
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from forgelens.llm.html_blocks import outline
+from forgelens.llm.queries import page_main_text
 from forgelens.llm.site_templates import extract_main_text
 from tests.llm.corpus import by_id, prose
 from tests.support import bag, frame
@@ -13,6 +19,11 @@ PAGES = "page_id long, url string, html string, text string, row string, site st
 LINKS = "<ul>" + "<li><a href=/>link</a>" * 4 + "</ul>"
 
 
+def unmarked_text(html: str) -> str:
+    page = outline(html)
+    return " ".join(text for n, text in enumerate(page["blocks"]) if n not in page["marked"])
+
+
 @pytest.mark.parametrize(
     "html,text",
     [
@@ -23,7 +34,7 @@ LINKS = "<ul>" + "<li><a href=/>link</a>" * 4 + "</ul>"
         ("<main><p>a</p><section id=userComments><article>reply</article></section></main>", "a"),
         ("<h1>h</h1><div>by</div><article><p>the long body</article>", "h the long body"),
         ("<form><div class=has-sidebar><h1>h</h1><p>body</div></form><form>Search</form>", "h body"),
-        ("<p>a<span hidden>x</span><span class=ad>x</span><div style='display: none'>x</div>", "a"),
+        ("<p>a<span hidden>x</span><p class=ad>x</p><div style='display: none'>x</div>", "a"),
         (f"{LINKS}<p>a <a href=/>link</a>", "a link"),
         (f"<article><h1>h</h1>{LINKS}</article>", "h link link link link"),
         ("<b><p>a</b>b</p></div><table><tr><td>c<td>d<tr><td>e</table><!-- x", "ab c d e"),
@@ -32,7 +43,30 @@ LINKS = "<ul>" + "<li><a href=/>link</a>" * 4 + "</ul>"
     ids=range(12),
 )
 def test_markup_that_is_not_the_article_is_ruled_out(html, text):
-    assert " ".join(filter(None, outline(html)["blocks"])) == text
+    assert unmarked_text(html) == text
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<div class="content no-sidebar"><article><h2>a</h2><p>b c</article></div>',
+        '<h1>a</h1><main><article class="post tag-cookies"><p>b c</article></main>',
+        '<div class="sidebar-left"><article class="post cookies"><h2>a</h2><p>b c</article></div>',
+        '<article class="sponsored"><h1>a</h1><p>b c</article>',
+        '<article><h1>a</h1><section id="social-impact"><h2 id="related-work">b</h2>c</section>',
+        '<article><h1>a</h1><section id="cookies"><h2 id="comments">b</h2>c</section><div id=comments>x',
+        '<article><p>a <a class="share-price">b</a> <span class="share">c</span></article>',
+        '<article><pre><code>a <span class="hljs-comment">b</span><div class="comment">c</div></code>',
+        *(
+            "<div class=has-sidebar><article><h1>a</h1><p>b c</article></div>"
+            + f"<div class=comment>{prose(0, 40)}</div>" * comments
+            for comments in (1, 9, 900)
+        ),
+    ],
+    ids=range(11),
+)
+def test_no_name_and_no_amount_of_other_text_takes_from_the_article(html):
+    assert unmarked_text(html) == "a b c"
 
 
 TOKENS = "<p> </p> <div> </div> <a> </a> <b> </b> <li> <nav> <svg> </svg> <article> <h1> <![ <! x &"
@@ -63,6 +97,49 @@ def test_what_recurs_on_a_host_goes_but_quotes_and_copies_stay(any_spark):
     assert texts == dict(enumerate(map(" ".join, articles))) | elsewhere
 
 
+def test_the_size_of_a_host_does_not_decide_what_its_template_is(spark):
+    rows, expected = [], {}
+    for size in (100, 3000):
+        for n in range(size):
+            notice, box = "<p>We use cookies.</p>" * (n < 70), "<div>Our offer</div>" * (n < 3)
+            inner = "<p>Sign up!</p>" * (n < 0.7 * size) + "<p>A quote.</p>" * (n < 0.5 * size)
+            tag = "article" if n % 2 else "div"
+            html = f"{box}{notice}<{tag}><p>{size} {prose(n, 20)}</p>{inner}</{tag}>"
+            rows.append((len(rows), f"//host{size}/", html + "<div>Seen twice</div>" * (n in (0, 2))))
+            tail = " A quote." * (n < 0.5 * size) + " Seen twice" * (n in (0, 2))
+            expected[rows[-1][0]] = f"{size} {prose(n, 20)}{tail}"
+    assert by_id(extract_main_text(frame(spark, PAGES, rows)), "text", "page_id") == expected
+
+
+def visible(html: str) -> str:
+    return " ".join(unescape(re.sub("<[^>]*>", " ", re.sub("</?b>", "", html))).split())
+
+
+def test_the_sample_pages_give_their_articles(spark, sample_dir):
+    pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    texts = [visible(re.search("<article>(.*)</article>", page["html"], re.S)[1]) for page in pages]
+    expected = [(page["page_id"], page["url"], text, len(text)) for page, text in zip(pages, texts)]
+    assert bag(page_main_text(spark, sample_dir), "page_id", "url", "text", "n_chars") == bag(expected)
+
+
+def test_without_any_telling_markup_the_count_removes_what_a_plain_count_does(spark, large_sample_dir):
+    pages = pq.read_table(f"{large_sample_dir}/pages.parquet").to_pylist()
+    layout = r'<nav>(.*)</nav>.*<div class="ad">(.*)</div><article>(.*)</article><footer>(.*)</footer>'
+    parts = [[visible(own) for own in re.search(layout, page["html"], re.S).groups()] for page in pages]
+    hosts = [page["url"].split("/")[2].lower() for page in pages]
+    counts = Counter((host, own) for host, (a, b, _, c) in zip(hosts, parts) for own in {a, b, c})
+    rows, expected = [], {}
+    for number, (host, (menu, advert, article, footer)) in enumerate(zip(hosts, parts)):
+        body = [prose(number, 60), article]
+        html = f"<div>{menu}</div><div>{advert}</div><div><div>{body[0]}</div><div>{body[1]}</div></div>"
+        rows.append((number, f"//{host}/", f"{html}<div>{footer}</div>"))
+        kept = [text for text in (menu, advert, *body, footer) if text in body or counts[host, text] < 3]
+        expected[number] = visible(" ".join(kept))
+    result = extract_main_text(frame(spark, PAGES, rows))
+    assert by_id(result, "text", "page_id") == expected
+    assert result.where("marked_blocks > 0").isEmpty() and result.where("template_blocks > 0").count() > 500
+
+
 def test_odd_rows(spark):
     long = prose(0, 100000)
     rows = [(1, None, None), (2, "", ""), (None, "no host", f"<p>{long}"), *[(3, "//h/", "<p>a")] * 4]
