@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.functions.numbers import total_if
 from forgelens.llm.documents import document_key, join_findings, unpack
 from forgelens.operators.joins import join_lookup
 from forgelens.operators.ranking import rank_all
@@ -14,6 +16,9 @@ from forgelens.sources.scratch import Staged, stage
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# From a gap of this many words down, a source's draw is finished in one step.
+_SHORT_GAP = 4096
+
 
 def word_count(text: str = "text") -> Column:
     """The number of runs between ASCII white space; 0 for null."""
@@ -50,21 +55,74 @@ def water_fill(sources: Staged, budget: float, max_epochs: float) -> Column:
         level, clamped_before = max(level, (budget - (spent or 0)) / open_weight), clamped
 
 
-def _words_before(sized: Staged, seed: int) -> DataFrame:
-    """Add the words of the documents that come ``before`` each in its source's seeded order.
+def _binned(rows: Staged) -> DataFrame:
+    """Cut the seeded order into about as many bins as a bin has rows, to keep windows small."""
+    bits = max(1, rows.rows.bit_length() // 2)
+    return rows.frame.withColumn("bin", F.shiftright("draw", 64 - bits))
 
-    The order is cut into about as many bins as a bin has rows, so no window holds a whole source.
-    """
-    draw = F.xxhash64(F.lit(seed), "key")
-    bin_bits = max(1, sized.rows.bit_length() // 2)
-    binned = sized.frame.withColumns({"draw": draw, "bin": F.shiftright(draw, 64 - bin_bits)})
+
+def _fitting_in_turn(waiting: Staged) -> DataFrame:
+    """Add whether each document ``fits`` its source's ``gap`` along with all that come before it."""
     earlier_bins = F.sum("words").over(Window.partitionBy("pool").orderBy("bin")) - F.col("words")
-    bins = binned.groupBy("pool", "bin").agg(F.sum("words").alias("words"))
+    bins = _binned(waiting).groupBy("pool", "bin").agg(F.sum("words").alias("words"))
     offsets = stage(bins.select("pool", "bin", earlier_bins.alias("offset")))
     in_bin = Window.partitionBy("pool", "bin").orderBy("draw", "key")
     so_far = F.sum("words").over(in_bin.rowsBetween(Window.unboundedPreceding, 0))
-    before = F.col("offset") + so_far - F.col("words")
-    return join_lookup(binned, offsets, ["pool", "bin"]).withColumn("before", before)
+    fits = (F.col("offset") + so_far <= F.col("gap")).alias("fits")
+    return join_lookup(_binned(waiting), offsets, ["pool", "bin"]).select(*waiting.schema.names, fits)
+
+
+def _closing_gaps(waiting: Staged) -> DataFrame:
+    """The documents that fit short gaps in turn. Only the first few of each size can be among them."""
+    few = _binned(waiting)
+    for group in (["pool", "words", "bin"], ["pool", "words"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw", "key"))
+        few = few.withColumn("place", place).where("place * words <= gap")
+    turns = F.array_sort(F.collect_list(F.struct("draw", "key", "words"))).alias("turns")
+
+    def take_if_it_fits(state: Column, turn: Column) -> Column:
+        taken = F.array_append(state.taken, turn).alias("taken")
+        after = F.struct((state.gap - turn.words).alias("gap"), taken)
+        return F.when(turn.words <= state.gap, after).otherwise(state)
+
+    start = F.struct("gap", F.slice("turns", 1, 0).alias("taken"))
+    taken = F.aggregate("turns", start, take_if_it_fits).taken.key
+    return few.groupBy("pool", "gap").agg(turns).select(F.explode(taken).alias("key"), "pool")
+
+
+def _drawn(sized: DataFrame, gaps: Staged, seed: int) -> DataFrame:
+    """Go through each source in a seeded order, and take every document that still fits its gap.
+
+    A pass takes documents up to the first that is too long, and leaves a gap shorter than that one.
+    """
+    rest = sized.select("key", "pool", "words", F.xxhash64(F.lit(seed), "key").alias("draw"))
+    taken = []
+    while True:
+        fitting = join_lookup(rest, gaps, ["pool"]).where("words BETWEEN 1 AND gap")
+        waiting = stage(fitting, widest=F.max("gap"))
+        if (waiting.metrics["widest"] or 0) <= _SHORT_GAP:
+            return reduce(DataFrame.union, taken, _closing_gaps(waiting))
+        placed = stage(_fitting_in_turn(waiting)).frame
+        gap = F.col("gap") - total_if(F.col("fits"), "words")
+        gaps = stage(placed.groupBy("pool", "gap").agg(gap).drop("gap").toDF("pool", "gap"))
+        taken.append(placed.where("fits").select("key", "pool"))
+        rest = placed.where("NOT fits").drop("fits", "gap")
+
+
+def _with_nearest_end(drawn: DataFrame, sources: Staged) -> DataFrame:
+    """Let a source overshoot with its shortest document left, if that comes nearer its ``gap``.
+
+    Where that one is too long for the whole gap, it takes the place of all that were drawn.
+    """
+    left = F.when(~F.col("drawn") & (F.col("words") > 0), F.struct("words", "key"))
+    ends = drawn.groupBy("pool").agg(
+        total_if(F.col("drawn"), "words").alias("filled"), F.min(left).alias("next")
+    )
+    excess = F.expr("next.words + if(next.words > gap, 0, filled) - gap")
+    nearer = F.when(excess < F.expr("gap - filled"), F.col("next"))
+    ended = stage(sources.frame.join(ends, "pool").withColumn("next", nearer))
+    chosen = F.expr("key <=> next.key OR drawn AND (next.words > gap) IS NOT TRUE")
+    return join_lookup(drawn, ended, ["pool"]).withColumn("drawn", chosen)
 
 
 def _plan(
@@ -86,10 +144,13 @@ def _plan(
     )
     target = water_fill(sources, share * (sized.metrics["total"] or 0), max_epochs)
     whole = F.coalesce(F.floor(F.try_divide(target, F.col("source_size"))), F.lit(0))
-    remainder = target - whole * F.col("source_size")
-    once_more = (F.col("before") + F.col("words") / 2 < remainder) & (whole + 1 <= max_epochs)
-    placed = join_lookup(stage(_words_before(sized, seed)).frame, sources, ["pool"])
-    return placed.withColumns({"target": target, "repeats": whole + once_more.cast("long")})
+    remainder = F.round(target - whole * F.col("source_size")).cast("long")
+    gap = F.when(whole + 1 <= max_epochs, remainder).otherwise(0)
+    sources = stage(sources.frame.withColumns({"target": target, "whole": whole, "gap": gap}))
+    taken = _drawn(sized.frame, sources.without("source_size", "weight", "target", "whole"), seed)
+    marked = sized.frame.join(taken.withColumn("drawn", F.lit(True)), ["key", "pool"], "left")
+    placed = _with_nearest_end(stage(marked.fillna(False, "drawn")).frame, sources)
+    return placed.withColumn("repeats", F.col("whole") + F.col("drawn").cast("long"))
 
 
 def plan_mix(
@@ -99,8 +160,9 @@ def plan_mix(
 
     The mix has ``share`` times the corpus's words, or as many as ``max_epochs`` allows. A source's
     documents are all taken once per whole epoch of its target; for the fraction that is left they
-    are taken in a seeded order, until the target is met to within half a document. None is taken
-    more than ``max_epochs`` times, and reruns agree however the rows are partitioned.
+    come up in a seeded order, and one that is too long for what remains is passed over. The
+    shortest of those is taken after all if that comes nearer the target, but not on a tie. None is
+    cut or taken more than ``max_epochs`` times, and reruns agree however the rows are partitioned.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``repeats`` and
     ``source`` for each row. A null text has size 0 and null is a source like any other. A source
@@ -119,7 +181,11 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
 ) -> DataFrame:
-    """The mix of ``plan_mix`` itself: each document once per ``epoch`` that takes it, from 1."""
+    """The mix of ``plan_mix`` itself: each document once per ``epoch`` that takes it, from 1.
+
+    Documents keep their columns, of which one named ``epoch`` is replaced. Texts without words
+    take part in whole epochs only, repeated rows are repeated alike, and no rows give no rows.
+    """
     plan = _plan(docs, weights, share, max_epochs, seed).where("repeats > 0")
     by_source = F.collect_list(F.struct("pool", "repeats")).alias("by_source")
     joined = join_findings(docs, stage(plan.groupBy("key").agg(by_source)))

@@ -4,8 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from forgelens.llm import mixing
+from forgelens.llm.documents import document_key
 from forgelens.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from forgelens.llm.queries import source_mix
 from tests.llm.corpus import by_id, documents
 from tests.support import bag, frame
 
@@ -52,11 +56,46 @@ def test_the_seed_alone_decides_the_draw_and_the_mix_follows_the_plan(spark):
     plan = by_id(plan_mix(docs, weights), "repeats")
     assert plan != by_id(plan_mix(docs, weights, seed=1), "repeats")
     mixed = mix_sources(docs.repartition(7), weights)
-    assert mixed.columns == [*docs.columns, "epoch"]
+    assert mixed.columns == docs.columns
     expected = [(own, epoch + 1) for own, repeats in plan.items() for epoch in range(repeats)]
     assert bag(mixed, "doc_id", "epoch") == bag(expected)
 
 
+@pytest.mark.parametrize("short_gap", [8, 4096])
+def test_the_draw_passes_over_what_is_too_long_as_one_loop_would(spark, monkeypatch, short_gap):
+    monkeypatch.setattr(mixing, "_SHORT_GAP", short_gap)
+    pick = random.Random(1)
+    sizes = [pick.choice([0, 3, 3, 7, 20, 45, 2500]) for _ in range(150)]
+    docs = documents(spark, [(n, "w " * size, "one") for n, size in enumerate(sizes)], SOURCE)
+    draws = by_id(docs.withColumn("draw", F.xxhash64(F.lit(0), document_key())), "draw")
+    gap, expected = round(0.3 * sum(sizes)), dict.fromkeys(draws, 0)
+    for own in sorted(draws, key=draws.get):
+        if 0 < sizes[own] <= gap:
+            gap, expected[own] = gap - sizes[own], 1
+    found = by_id(plan_mix(docs, weighted(spark, one=1.0), share=0.3), "repeats")
+    shortest = min(size for own, size in enumerate(sizes) if size and not expected[own])
+    added = [sizes[own] for own in draws if found[own] != expected[own]]
+    assert added == [shortest] * (shortest - gap < gap)
+
+
+@pytest.mark.parametrize(
+    "sizes,target,taken",
+    [([4, 20], 14, 20), ([4, 20], 12, 4), ([10, 10, 10], 16, 20), ([10, 10, 10], 15, 10)],
+)
+def test_few_documents_come_as_near_as_they_can_and_stay_below_on_a_tie(spark, sizes, target, taken):
+    docs = documents(spark, [(n, "w " * size, "one") for n, size in enumerate(sizes)], SOURCE)
+    plan = plan_mix(docs, weighted(spark, one=1.0), share=target / sum(sizes))
+    assert sum(by_id(plan, "taken").values()) == taken
+
+
+def test_every_sample_source_comes_near_its_target(spark, sample_dir):
+    sources = source_mix(spark, sample_dir).groupBy("source", "source_size", "target")
+    rows = sources.agg(F.sum("size"), F.sum("taken"), F.max("repeats")).collect()
+    assert sum(row.target for row in rows) == pytest.approx(sum(row.source_size for row in rows))
+    for _, source_size, target, size, taken, repeats in rows:
+        assert taken == pytest.approx(target, rel=0.02) and size == source_size and repeats <= 3
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "empty"), (2, " \n", "empty"), (3, "a b c", "kept"), (3, "a b c", "kept")]
     rows += [(None, "x " * 100000, "unweighted")]
