@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import binascii
 import json
+import re
 
 # ASN.1 tags.
 _INTEGER, _BITS, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x03, 0x04, 0x06, 0x30
@@ -35,6 +36,14 @@ _SIGNATURE_BYTES = {
     **{f"{scheme}{bits}": _RSA_SIZES for scheme in ("RS", "PS") for bits in (256, 384, 512)},
 }
 
+# Where a key may begin: a sequence that opens with a version or another sequence, OpenSSH's mark,
+# or the header and version of an OpenPGP secret key packet.
+KEY_START = re.compile(
+    rb"(?=\x30(?:[\x00-\x7f]|\x81.|\x82..|\x83...)(?:\x02\x01[\x00\x01]|\x30)|openssh-key-v1"
+    rb"|[\x94-\x96\x9c-\x9e\xc5\xc7].{1,5}[\x04-\x06])",
+    re.DOTALL,
+)
+
 Element = tuple[int, bytes]
 
 
@@ -95,8 +104,8 @@ def _der_key_format(fields: list[Element]) -> str | None:
     return None
 
 
-def _der_key(data: bytes) -> tuple[str | None, int]:
-    tag, start, end = _der_element(data, 0)
+def _der_key(data: bytes, at: int) -> tuple[str | None, int]:
+    tag, start, end = _der_element(data, at)
     return (_der_key_format(_der_children(data[start:end])) if tag == _SEQUENCE else None), end
 
 
@@ -107,8 +116,8 @@ def _ssh_string(data: bytes, at: int) -> tuple[bytes, int]:
     return data[at + 4 : end], end
 
 
-def _openssh_key(data: bytes) -> tuple[str | None, int]:
-    cipher, at = _ssh_string(data, len(_OPENSSH_MAGIC))
+def _openssh_key(data: bytes, at: int) -> tuple[str | None, int]:
+    cipher, at = _ssh_string(data, at + len(_OPENSSH_MAGIC))
     for _ in ("key derivation", "its options"):
         _, at = _ssh_string(data, at)
     keys = int.from_bytes(data[at : at + 4], "big")
@@ -137,8 +146,8 @@ def _pgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
     return tag, at + 1 + size, at + 1 + size + length
 
 
-def _pgp_key(data: bytes) -> tuple[str | None, int]:
-    tag, start, end = _pgp_packet(data, 0)
+def _pgp_key(data: bytes, at: int) -> tuple[str | None, int]:
+    tag, start, end = _pgp_packet(data, at)
     if tag not in _PGP_SECRET_TAGS or end - start < 40:
         return None, 0
     sound = data[start] in (4, 5, 6) and data[start + 5] in _PGP_ALGORITHMS
@@ -147,18 +156,18 @@ def _pgp_key(data: bytes) -> tuple[str | None, int]:
     return ("openpgp" if sound else None), end
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
-    """The format and length of the private key that ``data`` starts with, if any.
+def private_key(data: bytes, at: int = 0) -> tuple[str, int] | None:
+    """The format and end of the private key that starts at a position, if one does.
 
     Every nested length must fit what holds it. Certificates and public keys are no secrets.
     """
-    for parse in (_openssh_key,) if data.startswith(_OPENSSH_MAGIC) else (_der_key, _pgp_key):
+    for parse in (_openssh_key,) if data.startswith(_OPENSSH_MAGIC, at) else (_der_key, _pgp_key):
         try:
-            name, length = parse(data)
+            name, end = parse(data, at)
         except ValueError:
             continue
         if name:
-            return name, length
+            return name, end
     return None
 
 

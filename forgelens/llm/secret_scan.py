@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.key_formats import from_base64, private_key, signed_token
+from forgelens.llm.key_formats import KEY_START, from_base64, private_key, signed_token
 from forgelens.llm.tasks import per_text
 
 # Found by pattern alone: an assigned value, an access key id and a long hexadecimal number.
@@ -28,9 +30,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _BREAK = r"(?:[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*)"
 _BASE64 = r"[A-Za-z0-9+/_-]"
 _BASE64_BLOCK = re.compile(rf"(?<!{_BASE64}){_BASE64}{{40,}}(?:{_BREAK}(?!-----){_BASE64}+)*={{0,2}}")
-_HEX_BLOCK = re.compile(rf"[0-9A-Fa-f]{{2}}(?:(?:[: ]|:?{_BREAK})?[0-9A-Fa-f]{{2}}){{31,}}")
-_NOT_BASE64 = re.compile(r"\\[rn]|[^A-Za-z0-9+/_-]")
-_NOT_HEX = re.compile(r"\\[rn]|[^0-9A-Fa-f]")
+_HEX_BLOCK = re.compile(rf"[0-9A-Fa-f]{{2}}(?:(?:[: ]|:?{_BREAK})?[0-9A-Fa-f]){{62,}}")
+_BASE64_DIGITS = re.compile(rf"\\[rn]|({_BASE64}+)")
+_HEX_DIGITS = re.compile(r"([0-9A-Fa-f]+)")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{10,})\.[\w-]*\.([\w-]{40,})", re.ASCII)
 
 # Any text with a secret matches this, so the others are skipped at the speed of RE2.
@@ -51,37 +53,57 @@ def _by_pattern(text: str) -> Iterator[Secret]:
             yield kind, *match.span(), None
 
 
-def _end_of_digits(block: re.Match, skipped: re.Pattern, digits: int) -> int:
-    """Where a block's first ``digits`` digits end, as words after a key may look like more."""
-    end = block.start() + digits
-    for gap in skipped.finditer(block.string, block.start(), block.end()):
-        if gap.start() >= end:
-            break
-        end += len(gap[0])
-    return end
+class _Run:
+    """The digits of a candidate without what separates them, and where in the text each stands."""
 
+    def __init__(self, block: re.Match, pieces: re.Pattern) -> None:
+        found = [piece for piece in pieces.finditer(block.string, *block.span()) if piece[1]]
+        self.digits = "".join(piece[1] for piece in found)
+        self._starts = [piece.start() for piece in found]
+        self._before = [0, *accumulate(len(piece[1]) for piece in found)]
 
-def _unwrapped_key(data: bytes) -> str | None:
-    """The format of a key in a decoded file, as configuration stores hold them."""
-    if b"PRIVATE KEY" not in data:
-        return None
-    return next((name for *_, name in _keys(data.decode("latin-1"), nested=True)), None)
+    def place(self, digit: int) -> int:
+        piece = bisect_right(self._before, digit) - 1
+        return self._starts[piece] + digit - self._before[piece]
+
+    def keys(self, decode: Callable[[str], bytes], digits: int, size: int) -> Iterator[Secret]:
+        """The keys that begin at any digit, where so many ``digits`` stand for ``size`` bytes.
+
+        A word or line before a key joins its run, so the run is decoded in every alignment.
+        """
+        for shift in range(digits):
+            data, end = decode(self.digits[shift:]), 0
+            for at in map(re.Match.start, KEY_START.finditer(data)):
+                if at >= end and at % size == 0 and (key := private_key(data, at)):
+                    name, end = key
+                    first, last = shift + at * digits // size, shift + ceil(end * digits / size) - 1
+                    yield "private_key", self.place(first), self.place(last) + 1, name
+
+
+def _base64_bytes(digits: str) -> bytes:
+    return from_base64(digits[:-1] if len(digits) % 4 == 1 else digits)
+
+
+def _hex_bytes(digits: str) -> bytes:
+    return bytes.fromhex(digits[: len(digits) // 2 * 2])
+
+
+def _wrapped_key(digits: str) -> str | None:
+    """The format of a key in a file that was encoded whole, as configuration stores hold them."""
+    files = (_base64_bytes(digits[shift:]) for shift in range(4))
+    texts = (data.decode("latin-1") for data in files if b"PRIVATE KEY" in data)
+    return next((name for text in texts for *_, name in _keys(text, nested=True)), None)
 
 
 def _keys(text: str, nested: bool = False) -> Iterator[Secret]:
-    at = 0
-    while block := _BASE64_BLOCK.search(text, at):
-        digits = _NOT_BASE64.sub("", block[0])
-        data, at = from_base64(digits[:-1] if len(digits) % 4 == 1 else digits), block.end()
-        if key := private_key(data):
-            at = _end_of_digits(block, _NOT_BASE64, ceil(key[1] * 4 / 3))
-            at += len(text[at : at + 2]) - len(text[at : at + 2].lstrip("="))
-            yield "private_key", block.start(), at, key[0]
-        elif not nested and (name := _unwrapped_key(data)):
+    for block in _BASE64_BLOCK.finditer(text):
+        run, name = _Run(block, _BASE64_DIGITS), None
+        for kind, start, end, name in run.keys(_base64_bytes, 4, 3):
+            yield kind, start, block.end() if text.startswith("=", end) else end, name
+        if not (name or nested) and (name := _wrapped_key(run.digits)):
             yield "private_key", *block.span(), name
     for block in _HEX_BLOCK.finditer(text):
-        if key := private_key(bytes.fromhex(_NOT_HEX.sub("", block[0]))):
-            yield "private_key", block.start(), _end_of_digits(block, _NOT_HEX, 2 * key[1]), key[0]
+        yield from _Run(block, _HEX_DIGITS).keys(_hex_bytes, 2, 1)
 
 
 def _tokens(text: str) -> Iterator[Secret]:
@@ -101,11 +123,12 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     Positions are code points with exclusive ends, and the secrets themselves are not copied. The
     ``PATTERN_KINDS`` are leftmost matches that do not overlap within a kind; an ``assign`` span is
     the assigned value. The ``CONFIRMED_KINDS`` are base64 or hexadecimal runs, on one line or
-    wrapped, that decode to a PKCS #1, PKCS #8, SEC 1, DSA, OpenSSH or OpenPGP private key, and
-    JSON Web Signatures whose header and signature agree. Spans of different kinds may overlap.
+    wrapped and after whatever text, that decode to a PKCS #1, PKCS #8, SEC 1, DSA, OpenSSH or
+    OpenPGP private key, and JSON Web Signatures whose header and signature agree. Spans of
+    different kinds may overlap.
 
     Nothing is shuffled. Texts of any length are read whole, a null or empty one has no secrets,
-    repeated rows stay repeated, and no rows give no rows.
+    repeated rows stay repeated, a column named ``secrets`` is replaced, and no rows give no rows.
     """
     found = per_text(secrets_in, SECRETS, only_if=_MAY_HOLD_SECRET)("text")
     return docs.withColumn("secrets", F.coalesce(found, F.array().cast(SECRETS)))

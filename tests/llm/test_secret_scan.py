@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import json
+import random
 import re
 import textwrap
 
@@ -60,6 +61,27 @@ def test_keys_are_found_in_every_encoding_with_exact_spans(name):
     assert confirmed(f"tls.key: {stored}") == [(name, stored)]
 
 
+@pytest.mark.parametrize("name", KEYS)
+def test_a_key_is_confirmed_after_any_word_or_line(name):
+    plain = base64.b64encode(KEYS[name]).decode()
+    before = ["-" * 44 + "\n", "encoded ", "key_", "f", "0x", "abc\n"]
+    before += ["Zq" * 20 + "x" * extra + "\n" for extra in range(4)]
+    for written in (plain, "\n".join(textwrap.wrap(plain, 64)), KEYS[name].hex()):
+        assert all(confirmed(text + written) == [(name, written)] for text in before)
+
+
+def test_every_key_of_a_run_is_confirmed():
+    names = ["pkcs8", "sec1", "pkcs1"]
+    for encode in (bytes.hex, lambda key: base64.b64encode(key).decode().rstrip("=")):
+        written = [encode(KEYS[name]) for name in names]
+        assert confirmed("\n".join(written)) == list(zip(names, written))
+
+
+def test_a_long_run_of_random_digits_holds_no_key():
+    noise = random.Random(0).randbytes(1 << 20)
+    assert not confirmed(f"{base64.b64encode(noise).decode()} {noise.hex().upper()}")
+
+
 @pytest.mark.parametrize("name", KEYS)
 def test_a_cut_key_is_not_confirmed(name):
     assert not any(private_key(KEYS[name][:length]) for length in range(len(KEYS[name])))
