@@ -1,22 +1,22 @@
 """Line deduplication by pairwise alignment of documents that share lines or runs of lines.
 
-Only the lines' hashes and lengths are shuffled. Texts are read to hash them, and once more to cut
-out the lines that the alignments found.
+Only hashes and lengths are shuffled, and a document learns of an earlier one only where that has
+the lines which they share. Texts are read to hash them, and once more to cut out what was aligned.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cached_property, partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm.documents import document_key, join_findings, unpack
-from forgelens.llm.line_runs import minimal_runs, run_hashes
-from forgelens.llm.patience import align, common_blocks
+from forgelens.llm.line_runs import first_runs, minimal_runs
+from forgelens.llm.patience import align_with_moves, common_blocks
 from forgelens.operators.joins import join_lookup
 from forgelens.sources.scratch import stage
 
@@ -29,75 +29,48 @@ class LaterDocument:
     def __init__(self, hashes: Sequence[int], lengths: Sequence[int], min_block_chars: int) -> None:
         self.hashes, self.lengths, self.min_block_chars = hashes, lengths, min_block_chars
         self.removed: set[int] = set()
-        self.places = defaultdict(list)
-        for place, line in enumerate(hashes):
-            self.places[line].append(place)
+        self._spans = defaultdict(list)
+        self._settled: set[int] = set()
+        runs = minimal_runs(hashes, lengths, min_block_chars)
+        for start, stop, run in zip(*[column.tolist() for column in runs]):
+            self._spans[run].append((start, stop))
 
-    def align_with(self, earlier: Sequence[int]) -> None:
+    def align_with(self, shared: Iterable[tuple[int, int]]) -> None:
         """Remove the long enough blocks in common with an earlier document.
 
-        One alignment keeps to one order, so the lines it leaves are aligned again. That finds
-        blocks which were moved or are repeated. A block whose lines were aligned apart, each with
-        another copy of it, is found by its runs.
+        ``shared`` has the place there and the hash of each run that both have. An alignment pairs
+        a line once. So a block that repeats here, or whose lines were paired apart with other
+        copies of them, is aligned again on its own.
         """
-        theirs = [place for place, line in enumerate(earlier) if line in self.places]
-        their_lines = [earlier[place] for place in theirs]
-        ours = sorted(place for line in set(their_lines) for place in self.places[line])
-        while ours:
-            aligned = align([self.hashes[place] for place in ours], their_lines)
-            pairs = [(ours[i], theirs[j]) for i, j in aligned]
-            partner, done = dict(pairs), set()
-            for block in common_blocks(pairs):
-                for copy in self._copies(block, partner[block.start] - block.start, earlier, done):
-                    if sum(self.lengths[copy.start : copy.stop]) >= self.min_block_chars:
-                        self.removed.update(copy)
-                    done.update(copy)
-            ours = [place for place in ours if place not in done]
-        if any(not self.removed.issuperset(self.places[line]) for line in set(their_lines)):
-            self._remove_common_runs(earlier)
-
-    @cached_property
-    def _runs_left(self) -> dict[int, list[tuple[int, int]]]:
-        """Where the minimal runs lie that no earlier document has matched yet, by their hash."""
-        runs = defaultdict(list)
-        found = minimal_runs(self.hashes, self.lengths, self.min_block_chars)
-        for start, stop, run in zip(*[column.tolist() for column in found]):
-            runs[run].append((start, stop))
-        return runs
-
-    def _remove_common_runs(self, earlier: Sequence[int]) -> None:
-        # A line that this document lacks is in no common run, so any length will do for it.
-        lengths = [
-            self.lengths[self.places[line][0]] if line in self.places else self.min_block_chars
-            for line in earlier
-        ]
-        _, _, theirs = minimal_runs(earlier, lengths, self.min_block_chars)
-        common = [span for run in theirs.tolist() for span in self._runs_left.pop(run, ())]
-        end = 0
-        for start, stop in sorted(common):
-            self.removed.update(range(max(start, end), stop))
-            end = max(end, stop)
-
-    def _copies(
-        self, block: range, shift: int, earlier: Sequence[int], done: set[int]
-    ) -> Iterator[range]:
-        """An aligned block and its repeats in this document, each grown as far as it matches."""
-        lines = self.hashes[block.start : block.stop]
-        anchor = min(range(len(lines)), key=lambda offset: len(self.places[lines[offset]]))
-        for place in self.places[lines[anchor]]:
-            start, stop = place - anchor, place - anchor + len(lines)
-            if place in done and start != block.start or start < 0:
-                continue
-            if self.hashes[start:stop] == lines:
-                offset = shift + block.start - start
-                while min(start, start + offset) > 0 and self._same(start - 1, offset, earlier):
-                    start -= 1
-                while stop < len(self.hashes) and self._same(stop, offset, earlier):
-                    stop += 1
-                yield range(start, stop)
-
-    def _same(self, place: int, offset: int, earlier: Sequence[int]) -> bool:
-        return place + offset < len(earlier) and self.hashes[place] == earlier[place + offset]
+        theirs: dict[int, int] = {}
+        firsts, by_shift, end = [], defaultdict(list), None
+        for place, run in sorted(shared):
+            start, stop = self._spans[run][0]
+            known = 0 if end is None else max(end - place, 0)
+            theirs.update(enumerate(self.hashes[start + known : stop], place + known))
+            firsts.append((start, stop))
+            end = place + max(known, stop - start)
+            for span in self._spans[run] if run not in self._settled else ():
+                by_shift[place - span[0]].append(span)
+            self._settled.add(run)
+        self._remove_blocks(_covered(firsts), list(theirs), theirs)
+        for shift, spans in by_shift.items():
+            if not self.removed.issuperset(ours := _covered(spans)):
+                self._remove_blocks(ours, [place + shift for place in ours], theirs)
+
+    def _remove_blocks(self, ours: list[int], places: list[int], theirs: dict[int, int]) -> None:
+        aligned = align_with_moves([self.hashes[n] for n in ours], [theirs[n] for n in places])
+        for block in common_blocks([(ours[i], places[j]) for i, j in aligned]):
+            if sum(self.lengths[block.start : block.stop]) >= self.min_block_chars:
+                self.removed.update(block)
+
+
+def _covered(spans: Iterable[tuple[int, int]]) -> list[int]:
+    """The places in some spans, each once and in order, however much the spans overlap."""
+    places: list[int] = []
+    for start, stop in sorted(spans):
+        places += range(max(start, places[-1] + 1) if places else start, stop)
+    return places
 
 
 def _aligned_lines(
@@ -114,7 +87,7 @@ def _aligned_lines(
                     row["hashes"].as_py(), row["lengths"].as_py(), min_block_chars
                 )
                 continue
-            document.align_with(row["hashes"].as_py())
+            document.align_with(zip(row["places"].as_py(), row["hashes"].as_py()))
             if document.removed:
                 keys.append(key)
                 removed.append(list(document.removed))
@@ -129,11 +102,11 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _hashed_lines(docs: DataFrame, min_block_chars: int) -> DataFrame:
+def hashed_lines(docs: DataFrame, min_block_chars: int) -> DataFrame:
     """The ``hashes``, ``lengths`` and hashed ``runs`` of each distinct document's trimmed lines."""
 
     def runs(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
-        return run_hashes(hashes, lengths, min_block_chars)
+        return first_runs(hashes, lengths, min_block_chars)
 
     trimmed = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     lines = docs.dropna(subset=["doc_id", "text"]).select(document_key(), trimmed.alias("lines"))
@@ -143,31 +116,34 @@ def _hashed_lines(docs: DataFrame, min_block_chars: int) -> DataFrame:
         "transform(lines, line -> length(line)) AS lengths",
     )
     distinct = hashed.dropDuplicates(["key"])
-    return distinct.withColumn("runs", F.arrow_udf(runs, "array<long>")("hashes", "lengths"))
-
-
-def _overlapping_pairs(lines: DataFrame, rare_documents: int) -> DataFrame:
-    """Each document's ``key`` with the id of each ``earlier`` one to align it with.
-
-    A run counts as one more line, since the first holders of its lines need not have the run.
-    """
-    holders = lines.select("key", F.explode(F.array_union("hashes", "runs")).alias("line"))
-    holders = holders.where(F.col("line") != F.xxhash64(F.lit("")))
-    counted = holders.groupBy("line").agg(
-        F.count(F.lit(1)).alias("documents"), F.min("key.doc_id").alias("first")
+    found = F.arrow_udf(runs, "array<struct<run long, start long>>")("hashes", "lengths")
+    return distinct.withColumn("runs", found)
+
+
+def overlapping_pairs(lines: DataFrame, rare_documents: int) -> DataFrame:
+    """Each document's ``key`` with the ``hashes`` and ``places`` of the runs of an earlier one."""
+    # Different texts under one id are set far apart, so that their lines never seem to adjoin.
+    place = F.shiftleft(F.shiftright("key.digest", 33), 32) + F.col("start")
+    holders = lines.select("key", F.inline("runs")).select("key", "run", place.alias("place"))
+    counted = holders.groupBy("run").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.min("key.doc_id").alias("earlier"),
+        F.min_by("place", "key.doc_id").alias("there"),
     )
-    shared = stage(counted.where("documents > 1"))
-    sharing = stage(join_lookup(holders, shared, ["line"])).frame
+    sharing = stage(join_lookup(holders, stage(counted.where("documents > 1")), ["run"])).frame
     is_rare = F.col("documents") <= rare_documents
-    by_rare_line = (
+    by_rare_run = (
         sharing.where(is_rare)
-        .groupBy("line")
-        .agg(F.collect_list("key").alias("keys"))
-        .select(F.explode("keys").alias("key"), F.col("keys.doc_id").alias("ids"))
-        .select("key", F.explode("ids").alias("earlier"))
+        .groupBy("run")
+        .agg(F.collect_list(F.struct("key", "place")).alias("holders"))
+        .select("run", "holders", F.explode("holders.key").alias("key"))
+        .select("run", "key", F.explode("holders").alias("other"))
+        .select("key", "run", "other.key.doc_id", "other.place")
     )
-    by_common_line = sharing.where(~is_rare).select("key", F.col("first").alias("earlier"))
-    return by_rare_line.union(by_common_line).where("earlier < key.doc_id").distinct()
+    by_common_run = sharing.where(~is_rare).select("key", "run", "earlier", "there")
+    pairs = by_common_run.union(by_rare_run).where("earlier < key.doc_id").groupBy("key", "earlier")
+    shared = pairs.agg(F.collect_list(F.struct("run", "there")).alias("shared"))
+    return shared.selectExpr("key", "shared.run AS hashes", "shared.there AS places")
 
 
 def remove_shared_lines(
@@ -175,24 +151,24 @@ def remove_shared_lines(
 ) -> DataFrame:
     """Cut from ``text`` the blocks of lines that align with a document of smaller ``doc_id``.
 
-    A line in at most ``rare_documents`` documents pairs each of them with the earlier ones. A
-    commoner line is not dropped: it pairs each holder with the first, so that a group of any size
-    costs one alignment per member. The shortest runs of lines that have ``min_block_chars``
-    characters together pair documents in the same way. So a block of that length goes wherever an
-    earlier document has it, however common its lines are, and a short or blank line goes only as
-    part of one. Documents are judged on the input, and lines and runs are compared by a 64-bit
-    hash, without the white space at the lines' ends.
-
-    Adds ``removed_lines``, numbered from 0. A null text stays null, and a text that loses all its
-    lines is empty. Rows with the same id are not earlier than each other, so repeated rows get the
-    same result. A row without an id is left alone, and no rows give no rows.
+    Documents are paired by their lines of ``min_block_chars`` characters, and by the shortest runs
+    of lines that have as many together. One in at most ``rare_documents`` documents pairs each of
+    them with the earlier ones. A commoner one is not dropped: it pairs each holder with the first,
+    so that a group of any size costs one alignment per member. So a block of that length goes
+    wherever an earlier document has it, and a short or blank line goes only as part of one.
+    Documents are judged on the input, and lines and runs are compared by a 64-bit hash, without
+    the white space at the lines' ends.
+
+    Adds or replaces ``removed_lines``, numbered from 0. A null text stays null, one that loses all
+    its lines is empty, and a long one is aligned whole, in whatever order its lines stand. Rows
+    with the same id are not earlier than each other, so repeated rows get the same result. A row
+    without an id is left alone, and no rows give no rows.
     """
-    lines = stage(_hashed_lines(docs, min_block_chars))
-    pairs = stage(_overlapping_pairs(lines.frame, rare_documents)).frame
-    earlier = lines.frame.select(F.col("key.doc_id").alias("earlier"), "hashes")
-    needed = stage(earlier.join(pairs.select("earlier").distinct(), "earlier", "left_semi"))
-    partners = join_lookup(pairs, needed, ["earlier"]).drop("earlier")
-    later = lines.frame.drop("runs").join(pairs.select("key"), "key", "left_semi")
+    if min_block_chars < 1:
+        raise ValueError("min_block_chars must be positive")
+    lines = stage(hashed_lines(docs, min_block_chars))
+    partners = stage(overlapping_pairs(lines.frame, rare_documents)).frame
+    later = lines.frame.drop("runs").join(partners.select("key"), "key", "left_semi")
     found = (
         later.unionByName(partners, allowMissingColumns=True)
         .repartition("key")

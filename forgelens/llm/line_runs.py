@@ -7,6 +7,8 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
+from forgelens.llm.tasks import group_starts
+
 # Odd, so that it has an inverse modulo 2 ** 64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -22,15 +24,15 @@ def minimal_runs(
     """The starts, stops and hashes of the shortest runs of ``min_chars`` from and up to each line.
 
     Every line of a block of that length is in such a run within the block: the one from the
-    block's first line, or else the one up to the line itself. Runs of one line are left out, as
-    the line's own hash stands for them. A run costs the same however many blank lines it has.
+    block's first line, or else the one up to the line itself. A line that is long enough is a run
+    by itself. A run costs the same however many blank lines it has.
     """
     lengths = np.asarray(lengths, np.int64)
     before = np.concatenate([[0], np.cumsum(lengths)])
     short = np.flatnonzero(lengths < min_chars)
-    ahead = np.searchsorted(before, before[short] + min_chars)
+    ahead = np.searchsorted(before, before[:-1] + min_chars)
     back = np.searchsorted(before, before[short + 1] - min_chars, "right") - 1
-    starts, stops = np.concatenate([short, back]), np.concatenate([ahead, short + 1])
+    starts, stops = np.append(np.arange(len(lengths)), back), np.append(ahead, short + 1)
     inside = (starts >= 0) & (stops <= len(lengths))
     starts, stops = starts[inside], stops[inside]
     terms = np.asarray(hashes, np.int64).view(np.uint64) * _powers(_BASE, len(lengths))
@@ -39,15 +41,19 @@ def minimal_runs(
     return starts, stops, (runs * np.uint64(_BASE)).view(np.int64) + (stops - starts)
 
 
-def run_hashes(hashes: pa.Array, lengths: pa.Array, min_chars: int) -> pa.Array:
-    """The hashes of each document's minimal runs, found for a whole batch at once."""
+def first_runs(hashes: pa.Array, lengths: pa.Array, min_chars: int) -> pa.Array:
+    """Each document's distinct minimal runs and where they first start, for a batch at once."""
     sizes = hashes.value_lengths().to_numpy()
     owner = np.repeat(np.arange(len(sizes)), sizes)
     starts, stops, runs = minimal_runs(
         hashes.flatten().to_numpy(), lengths.flatten().to_numpy(), min_chars
     )
     whole = owner[starts] == owner[stops - 1]
-    owners, runs = owner[starts[whole]], runs[whole]
-    order = np.argsort(owners, kind="stable")
-    offsets = np.searchsorted(owners[order], np.arange(len(sizes) + 1))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs[order])
+    starts, runs = starts[whole], runs[whole]
+    order = np.lexsort((starts, runs, owner[starts]))
+    first = order[group_starts(owner[starts[order]], runs[order])]
+    owners = owner[starts[first]]
+    places = starts[first] - (np.cumsum(sizes) - sizes)[owners]
+    offsets = pa.array(np.searchsorted(owners, np.arange(len(sizes) + 1)), pa.int32())
+    found = pa.StructArray.from_arrays([runs[first], places], ["run", "start"])
+    return pa.ListArray.from_arrays(offsets, found)

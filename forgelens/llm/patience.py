@@ -15,6 +15,11 @@ def _unique_places(items: Sequence[Hashable], start: int, end: int) -> dict[Hash
     return {item: place for item, place in places.items() if place >= 0}
 
 
+def _unique_pairs(a: Sequence, b: Sequence, a0: int, a1: int, b0: int, b1: int) -> list[Pair]:
+    in_a, in_b = _unique_places(a, a0, a1), _unique_places(b, b0, b1)
+    return [(place, in_b[item]) for item, place in in_a.items() if item in in_b]
+
+
 def _longest_rising(pairs: list[Pair]) -> list[Pair]:
     """The longest subsequence in which the second places rise, found by patience sorting."""
     tops: list[int] = []
@@ -50,8 +55,7 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Pair]:
             aligned.append((a1, b1))
         if a0 == a1 or b0 == b1:
             continue
-        in_a, in_b = _unique_places(a, a0, a1), _unique_places(b, b0, b1)
-        unique = [(place, in_b[item]) for item, place in in_a.items() if item in in_b]
+        unique = _unique_pairs(a, b, a0, a1, b0, b1)
         anchors = _longest_rising(unique or _first_places(a, b, a0, a1, b0, b1))
         for i, j in anchors:
             gaps.append((a0, i, b0, j))
@@ -62,6 +66,11 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Pair]:
     return sorted(aligned)
 
 
+def align_with_moves(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Pair]:
+    """:func:`align`, and the unique items on patience sorting's other chains, which were moved."""
+    return sorted((dict(_unique_pairs(a, b, 0, len(a), 0, len(b))) | dict(align(a, b))).items())
+
+
 def common_blocks(pairs: Sequence[Pair]) -> Iterator[range]:
     """The first places of each run of aligned pairs that is unbroken on both sides."""
     start = 0

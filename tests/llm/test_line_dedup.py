@@ -1,11 +1,18 @@
 from __future__ import annotations
 
 import random
+import time
 
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from forgelens.llm.line_dedup import LaterDocument, remove_shared_lines
+from forgelens.llm.line_dedup import (
+    LaterDocument,
+    hashed_lines,
+    overlapping_pairs,
+    remove_shared_lines,
+)
+from forgelens.llm.line_runs import minimal_runs
 from forgelens.llm.patience import align
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import bag
@@ -14,6 +21,31 @@ A, B, C, D = (prose(seed, 20) for seed in range(4))
 LINES = st.lists(st.integers(0, 6), max_size=25)
 
 
+def aligned(later, lengths, earlier) -> LaterDocument:
+    """A document after it has been told where an earlier one first has each of its runs."""
+    widths = dict(zip(later, lengths))
+    starts, _, runs = minimal_runs(earlier, [widths.get(line, 50) for line in earlier], 50)
+    first = dict(sorted(zip(runs.tolist(), starts.tolist()), reverse=True))
+    document = LaterDocument(later, lengths, 50)
+    shared = first.keys() & minimal_runs(later, lengths, 50)[2].tolist()
+    document.align_with((first[run], run) for run in shared)
+    return document
+
+
+def test_reversed_lines_and_long_blank_stretches_cost_no_square():
+    lines, blanks, started = list(range(20_000)), [1, *[0] * 20_000, 2], time.process_time()
+    assert len(aligned(lines[::-1], [50] * 20_000, lines).removed) == 20_000
+    assert len(aligned(blanks, [50 * bool(line) for line in blanks], blanks).removed) == 20_002
+    assert time.process_time() - started < 5
+
+
+def test_a_pair_gets_only_what_it_shares_and_a_short_line_forms_none(spark):
+    rows = [(0, "\n".join(["Home", *(prose(n, 20) for n in range(2000))])), (1, f"Home\nown\n{B}")]
+    rows += [(n, f"Home\npage {n}") for n in range(2, 100)]
+    pairs = overlapping_pairs(hashed_lines(documents(spark, rows), 50), 8)
+    assert bag(pairs.selectExpr("key.doc_id", "size(hashes)")) == {(1, 1): 1}
+
+
 def test_patience_anchors_on_unique_items_rather_than_on_the_most():
     assert align("..X", "X..") == [(2, 0)]
     assert align("aXbYc", "XbZYc") == [(1, 0), (2, 1), (3, 3), (4, 4)]
@@ -29,8 +61,7 @@ def test_an_alignment_pairs_equal_items_in_order(a, b):
 @given(LINES, LINES)
 def test_long_lines_always_go_and_short_ones_only_in_a_common_block(later, earlier):
     lengths = [50 if line < 2 else 20 for line in later]
-    document = LaterDocument(later, lengths, 50)
-    document.align_with(earlier)
+    document = aligned(later, lengths, earlier)
     in_block = {
         place
         for start in range(len(later))
@@ -57,8 +88,7 @@ def in_common_blocks(later, lengths, earlier) -> set[int]:
 @example([2, 3, 4], [2, 5, 3, 5, 4, 2, 3, 4, 5, 4])
 def test_a_common_block_goes_even_if_its_lines_also_align_apart(later, earlier):
     lengths = [(0, 50, 20, 20, 20, 5, 45)[line] for line in later]
-    document = LaterDocument(later, lengths, 50)
-    document.align_with(earlier)
+    document = aligned(later, lengths, earlier)
     assert document.removed == in_common_blocks(later, lengths, earlier)
 
 
@@ -116,7 +146,7 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "\n\n"), (4, A), (4, A), (5, A), (5, A), (5, B), (None, A)]
     docs = documents(spark, rows)
     result = remove_shared_lines(docs)
-    assert result.columns == [*docs.columns, "removed_lines"]
+    assert result.columns == docs.columns
     expected = [(own, "" if (own, text) == (5, A) else text, "removed") for own, text in rows]
     assert bag(result, "doc_id", "text", "removed") == bag(expected)
     assert not remove_shared_lines(documents(spark, [])).count()
