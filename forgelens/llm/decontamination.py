@@ -5,6 +5,9 @@ is what MinHash measures. So documents and items are partitioned by size, the co
 becomes a Jaccard threshold for each pair of partitions, and signatures are as long as that one
 needs (Zhu et al., LSH Ensemble). They come from one permutation that is cut into bins, so their
 length costs no further hashing (Li et al., One Permutation Hashing).
+
+A question stem that many items share would make them all candidates. So an item's signature leaves
+out its common shingles, as far as a text that contains the item must still have one of the others.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, expm1
 
 import numpy as np
@@ -20,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from forgelens.llm.documents import document_key, join_findings, unpack
 from forgelens.llm.tasks import count_up, per_text
 from forgelens.operators.ranking import rank_all
 from forgelens.sources.scratch import stage
@@ -30,6 +35,8 @@ _FOREIGN_PUNCTUATION = re.compile(r"[^\w\x00-\x7f]")
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MARK_BITS = 22
+# A shingle in more items than this is a common one.
+_COMMON_ITEMS = 8
 
 
 def plain_words(text: str) -> list[bytes]:
@@ -73,12 +80,13 @@ class Search:
     shingle_words: int
     miss_rate: float
 
-    def bin_width(self, document_class: int, item_class: int) -> int:
+    def bin_width(self, document_class: int, item_class: int, shared: int | None = None) -> int:
         """The widest bins, and so the shortest signature, that two size classes can do with.
 
-        Class ``c`` holds the sizes from ``2 ** (c - 1)`` to below ``2 ** c``.
+        Class ``c`` holds the sizes from ``2 ** (c - 1)`` to below ``2 ** c``. ``shared`` is the
+        least number of signed shingles that a match has, if some of the item's are not signed.
         """
-        shared = ceil(self.threshold * 2 ** (item_class - 1))
+        shared = shared or ceil(self.threshold * 2 ** (item_class - 1))
         union = 2**document_class + 2**item_class
         for bits in range(1, 64):
             load = union / 2**bits
@@ -87,20 +95,31 @@ class Search:
         return 1
 
 
+def _signed(hashes: np.ndarray, holders: np.ndarray, threshold: float) -> tuple[np.ndarray, tuple]:
+    """The shingles that an item signs, with its size class and how many of them a match has."""
+    needed = max(ceil(threshold * len(hashes) - 1e-9), 1)
+    left_out = min(int(np.count_nonzero(holders > _COMMON_ITEMS)), needed - 1)
+    signed = np.delete(hashes, np.argsort(-holders)[:left_out]) if left_out else hashes
+    return signed, (len(hashes).bit_length(), 1 << (needed - left_out).bit_length() - 1)
+
+
 class ItemIndex:
     """The signatures of benchmark items whose shingles all have ``width`` words."""
 
     def __init__(self, items: list[tuple[int | None, bytes]], width: int, search: Search) -> None:
         self.items, self.width, self.search = items, width, search
         hashes = [np.unique(_permuted(text.split(), width)) for _, text in items]
-        sizes = [len(own) for own in hashes]
+        _, places, holders = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        spread = np.split(holders[places], np.cumsum([len(own) for own in hashes])[:-1])
+        hashes, kinds = zip(*[_signed(own, n, search.threshold) for own, n in zip(hashes, spread)])
         order = np.argsort(np.concatenate(hashes))
         self.hashes = np.concatenate(hashes)[order]
         self.gaps = np.concatenate([_gaps(own) for own in hashes])[order]
-        self.owners = np.repeat(np.arange(len(items), dtype=np.int32), sizes)[order]
-        classes, self.partitions = np.unique([n.bit_length() for n in sizes], return_inverse=True)
+        self.owners = np.repeat(np.arange(len(items), dtype=np.int32), [*map(len, hashes)])[order]
+        classes, self.partitions = np.unique(kinds, axis=0, return_inverse=True)
         self.bin_widths = np.array(
-            [[search.bin_width(own, int(item)) for item in classes] for own in range(33)], np.uint64
+            [[search.bin_width(own, *item) for item in classes.tolist()] for own in range(33)],
+            np.uint64,
         )
         # Spares most of a document's signature the binary search.
         self.marks = np.zeros(1 << _MARK_BITS, bool)
@@ -140,22 +159,23 @@ def _indexes(items: Iterable[tuple[int | None, str]], search: Search) -> list[It
     return [ItemIndex(own, width, search) for width, own in by_width.items()]
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The distinct items, in lists of at most ``block_bytes`` of text and one item more."""
+def _item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, in blocks of at most ``block_bytes`` of text and one item more."""
     distinct = items.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     staged = stage(distinct)
     if staged.size() <= block_bytes:
-        yield staged.frame.collect()
-        return
+        return [staged.frame]
     sized = staged.frame.withColumn("bytes", F.octet_length("text") + 16)
     ranked = rank_all(sized, [F.xxhash64("item_id", "text")], "bytes")
     block = F.expr(f"(running_count - bytes) div {block_bytes}").alias("block")
     blocks = stage(ranked.select("item_id", "text", block), last=F.max("block"))
-    for number in range(blocks.metrics["last"] + 1):
-        yield blocks.frame.where(F.col("block") == number).drop("block").collect()
+    numbers = range(blocks.metrics["last"] + 1)
+    return [blocks.frame.where(F.col("block") == number).drop("block") for number in numbers]
 
 
-def _matches(indexes: list[ItemIndex]) -> Column:
+def _matches(block: DataFrame, search: Search) -> Column:
+    indexes = _indexes(block.collect(), search)
+
     def look_up(text: str) -> list[tuple[int | None, float]]:
         words = plain_words(text)
         return [match for index in indexes for match in index.matches(words)]
@@ -175,18 +195,28 @@ def find_contamination(
 
     Containment is the share of an item's distinct shingles that the text has, ignoring case and
     punctuation; one equal to ``threshold`` counts. An item at the threshold is missed with a
-    chance of at most about ``miss_rate``, and none below it is reported. Documents are not
-    shuffled: the items are indexed in blocks of ``block_bytes``, which all go to every executor.
+    chance of at most about ``miss_rate``, and none below it is reported. The items are indexed in
+    blocks of ``block_bytes``, and the driver and the executors hold one block at a time.
 
     An item shorter than a shingle must occur as a whole. Null or wordless texts and items match
-    nothing, repeated items count once, repeated documents stay repeated, and without items every
-    list is empty.
+    nothing, and long ones are read whole. Repeated items count once, repeated documents stay
+    repeated, and a column named ``matches`` is replaced. Without items every list is empty, and no
+    documents give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     search = Search(threshold, shingle_words, miss_rate)
-    found = [_matches(_indexes(block, search)) for block in _item_blocks(items, block_bytes)]
-    return docs.withColumn("matches", F.array_sort(F.concat(*found)))
+    blocks = _item_blocks(items, block_bytes)
+    if len(blocks) == 1:
+        return docs.withColumn("matches", F.array_sort(_matches(blocks[0], search)))
+
+    def stored_matches(block: DataFrame) -> DataFrame:
+        found = docs.select(document_key(), F.explode_outer(_matches(block, search)).alias("match"))
+        return stage(found.dropna(subset="match")).frame
+
+    by_document = reduce(DataFrame.union, map(stored_matches, blocks)).groupBy("key")
+    found = stage(by_document.agg(F.array_sort(F.collect_set("match")).alias("found")))
+    return unpack(join_findings(docs, found), matches=F.coalesce("found", F.array().cast(MATCHES)))
 
 
 def drop_contaminated(

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from forgelens.llm.decontamination import (
+    ItemIndex,
     Search,
     drop_contaminated,
     find_contamination,
@@ -43,6 +44,18 @@ def test_signatures_grow_with_the_document_and_shrink_with_the_item():
     assert width(15, 4) < width(10, 4) < width(10, 8)
 
 
+def test_a_stem_that_all_items_share_makes_none_a_candidate_and_hides_none():
+    stem = "which of the following statements about this passage is true"
+    texts = [f"{stem} {n} {prose(n, n % 30)}" for n in range(2000)]
+    index = ItemIndex([(0, text.encode()) for text in texts], 5, Search(0.8, 5, 1e-4))
+    wanted = [set(shingles(plain_words(text), 5)) for text in texts]
+    for quoted in (stem, texts[31], texts[59]):
+        words = plain_words(f"{prose(9000, 500)} {quoted}")
+        present = set(shingles(words, 5))
+        contained = {n for n, own in enumerate(wanted) if len(own & present) / len(own) >= 0.8}
+        assert set(index.candidates(words)) == contained
+
+
 def test_odd_texts_and_items(spark):
     question = "What is the “capital” of São Tomé, and why?"
     items = [(1, question), (1, question), (2, None), (3, " ?! "), (None, "two words")]
