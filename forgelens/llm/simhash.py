@@ -165,10 +165,19 @@ def link_fingerprints(
     return join_lookup(fingerprints, found, ["fingerprint"])
 
 
-def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    hashed = per_text(partial(fingerprint, shingle_words=shingle_words), "long")
-    prints = stage(docs.select(document_key(), hashed("text").alias("fingerprint")))
-    return link_fingerprints(prints.frame.withColumn("doc_id", F.col("key.doc_id")), max_distance)
+def _components(
+    docs: DataFrame, shingle_words: int, max_distance: int, originals: DataFrame | None = None
+) -> DataFrame:
+    """A row for each document, and one that is not its ``own`` for any other original text."""
+    hashed = per_text(partial(fingerprint, shingle_words=shingle_words), "long")("text")
+    own = stage(docs.select(document_key(), hashed.alias("fingerprint"))).frame
+    prints = own.withColumns({"doc_id": F.col("key.doc_id"), "own": F.lit(True)})
+    if originals is not None:
+        before = stage(originals.select("doc_id", hashed.alias("original"))).frame.distinct()
+        changed = prints.distinct().join(before, "doc_id").where("original != fingerprint")
+        further = changed.select("key", "original", "doc_id", F.lit(False))
+        prints = prints.union(stage(further.toDF(*prints.columns)).frame)
+    return link_fingerprints(prints, max_distance)
 
 
 def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -176,21 +185,33 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: in
 
     Words are separated by ASCII white space, and A to Z count as a to z. A text of fewer words
     than a shingle is one shingle. A null or blank text has fingerprint zero and links like any
-    other, and a bit with tied votes is zero. Repeated rows come back repeated, a null id never
-    names a component that has another, other columns are ignored, and no rows give no rows.
+    other, a long one is read whole, and a bit with tied votes is zero. Repeated rows come back
+    repeated, a null id never names a component that has another, other columns are ignored, and no
+    rows give no rows.
     """
     components = _components(docs, shingle_words, max_distance)
     return components.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """The document with the smallest id of each SimHash component, once, with all its columns."""
+    """The document with the smallest id of each SimHash component, once, with all its columns.
+
+    Cutting shared lines leaves of a near copy just the lines in which it differs. So where
+    ``originals`` has the text that a document had before, it is compared by both of its texts.
+
+    Texts are treated as in ``simhash_components``, so null and blank ones form one group. Of
+    repeated rows one stays, different texts that tie on the smallest id all stay, and no rows give
+    no rows.
+    """
     verdicts = (
-        _components(docs, shingle_words, max_distance)
-        .groupBy("key", F.expr("doc_id <=> component_id").alias("first"))
-        .count()
+        _components(docs, shingle_words, max_distance, originals)
+        .groupBy("key")
+        .agg(F.expr("bool_and(doc_id <=> component_id) AS first"), F.count_if("own").alias("count"))
         .where("NOT first OR count > 1")
     )
     exceptions = stage(verdicts.drop("count"), repeated=F.count_if("first"))
