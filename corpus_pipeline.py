@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that its predecessor kept, and the data folder with the
 ``labels`` and the ``benchmark``. All but the last return the columns that they were given. Each
-accepts null texts and sources, repeated rows, further columns and an empty table.
+accepts null texts and sources, repeated rows, further columns and an empty table, and reads a text
+of any length whole. A score, length, distance or containment equal to its limit counts as within it.
 """
 
 from __future__ import annotations
@@ -40,8 +41,12 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group. Null and blank texts form one group."""
-    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    """Keep the first document of each SimHash group. Null and blank texts form one group.
+
+    A document that has lost lines is also compared by the text with which it entered the pipeline.
+    """
+    originals = read(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, shingle_words=4, max_distance=4, originals=originals)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
