@@ -92,9 +92,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from all documents to which ``labels`` gives a ``quality`` of 0 or 1.
 
-    Only texts are inputs. Other label values and null ids are ignored, and a document labelled
-    both ways counts for both. With one class or none, the model gives every text the smoothed
-    share of good labels, which is one half without any.
+    Only texts are inputs. Other label values and null ids are ignored. A repeated label counts
+    once, a repeated document each time, and one labelled both ways for both. With one class or
+    none, the model gives every text the smoothed share of good labels: one half without any.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be in [0, 1] and shrinkage in (0, 1]")

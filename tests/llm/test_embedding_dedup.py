@@ -62,5 +62,11 @@ def test_odd_vectors(spark):
     assert bag(embedding_components(frame(spark, SCHEMA, rows))) == bag(expected)
 
 
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    given = frame(spark, SCHEMA, enumerate([[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0]]))
+    for least, links in ((0.5, 1), (0.5 + 1e-12, 0)):
+        assert bag(embedding_components(given, least), "n_links") == {(links,): 2}
+
+
 def test_no_rows(spark):
     assert not embedding_components(frame(spark, SCHEMA, [])).count()

@@ -1,23 +1,8 @@
 from __future__ import annotations
 
-from pyspark.sql import types as T
-
 import corpus_pipeline
-from tests.llm.corpus import documents, prose
-from tests.support import bag, write_parquet
-
-DOCUMENTS = "doc_id long, text string, source string, n_chars long"
-
-
-def data_folder(path, rows, labels=(), items=()) -> str:
-    tables = {
-        "documents": (DOCUMENTS, rows),
-        "labels": ("doc_id long, quality int", labels),
-        "benchmark": ("item_id long, text string", items),
-    }
-    for name, (schema, values) in tables.items():
-        write_parquet(path / f"{name}.parquet", T.StructType.fromDDL(schema), values)
-    return str(path)
+from tests.llm.corpus import by_id, data_folder, documents, prose
+from tests.support import bag
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
@@ -28,23 +13,43 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     texts[73] = f"{prose(73, 300)} {prose(99, 20)}"
     rows = [(n, text, "web", len(text)) for n, text in texts.items()]
     labels = [(n, int(n < 40)) for n in range(50)]
-    mixed = corpus_pipeline.run(spark, data_folder(tmp_path, rows, labels, [(1, prose(99, 20))]))
+    folder = data_folder(tmp_path, documents=rows, labels=labels, benchmark=[(1, prose(99, 20))])
+    mixed = corpus_pipeline.run(spark, folder)
     kept = {n: texts[n] for n in range(40)} | {70: prose(70, 300)}
     assert bag(mixed) == bag((n, text, "web", len(text), 1) for n, text in kept.items())
 
 
 def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     rows = [(1, None, None), (2, "", "a"), *[(3, prose(3, 50), None)] * 2, (None, "no id", "a")]
-    docs, folder = documents(spark, rows, ", source string"), data_folder(tmp_path, [])
+    docs, folder = documents(spark, rows, ", source string"), data_folder(tmp_path)
     kept = {}
     for name, step in corpus_pipeline.STAGES:
         result = step(spark, docs, folder)
-        assert result.columns == docs.columns + ["epoch"] * (name == "mixing")
+        assert result.columns == docs.columns
         kept[name] = bag(result, "doc_id")
     everything = bag(row[:1] for row in rows)
     assert kept["quality"] == kept["line_dedup"] == kept["decontamination"] == everything
     assert kept["near_dedup"] == bag([(1,), (3,), (None,)]) and kept["mixing"]
 
 
+def test_a_near_copy_goes_although_line_dedup_leaves_only_its_changed_line(spark, tmp_path):
+    lines = [prose(n, 30) for n in range(60)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*lines[:-1], lines[-1] + " more"]))]
+    rows.append((3, f"{lines[0]}\n{prose(99, 30)}"))
+    docs, folder = documents(spark, rows), data_folder(tmp_path, documents=rows)
+    for _, step in corpus_pipeline.STAGES[1:3]:
+        docs = step(spark, docs, folder)
+    assert by_id(docs, "text") == {1: rows[0][1], 3: prose(99, 30)}
+
+
+def test_long_texts_are_read_to_their_end_and_a_tie_is_within_a_limit(spark, tmp_path):
+    # The item has five shingles, of which the third text has four.
+    item, line = "a b c d e f g h i", "x" * 50
+    ends = [f"\n{line}\n{line[1:]}", f"\n{line[1:]}\n{line}", f" {item[:-2]}", f" {item[:-4]}"]
+    rows = [(n, prose(n, 50_000) + end, "web") for n, end in enumerate(ends)]
+    mixed = corpus_pipeline.run(spark, data_folder(tmp_path, documents=rows, benchmark=[(1, item)]))
+    assert by_id(mixed, "text") == {0: rows[0][1], 1: rows[1][1][:-51], 3: rows[3][1]}
+
+
 def test_an_empty_corpus(spark, tmp_path):
-    assert not corpus_pipeline.run(spark, data_folder(tmp_path, [])).count()
+    assert not corpus_pipeline.run(spark, data_folder(tmp_path)).count()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 
 from forgelens.llm.quality import QualityModel, drop_low_quality, fit_quality, score_quality
+from forgelens.llm.text_statistics import text_statistics
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import frame
 
@@ -53,9 +54,26 @@ def test_held_out_documents_are_told_apart(any_spark):
     assert scores[0] == scores[1] and scores[4] == scores[5]
 
 
+def test_the_distributed_fit_is_the_shrunk_estimate_with_repeated_documents_counted(spark):
+    numbers = [*range(60), 0, 0, 1]
+    labels = frame(spark, LABELS, [(n, example(n)[1]) for n in numbers])
+    model = fit_quality(documents(spark, [(n, example(n)[0]) for n in numbers]), labels)
+    rows = np.array([text_statistics(example(n)[0]) for n in numbers])
+    classes = [rows[[example(n)[1] == label for n in numbers]] for label in (0, 1)]
+    own = [np.cov(members.T, bias=True) for members in classes]
+    pooled = sum(len(members) * spread for members, spread in zip(classes, own)) / len(rows)
+    for fitted, members, spread in zip(model.classes, classes, own):
+        shrunk = 0.8 * (0.9 * spread + 0.1 * pooled) + 0.2 * np.diag(pooled.diagonal().clip(0.05**2))
+        np.testing.assert_allclose(fitted.mean, members.mean(axis=0), atol=1e-9)
+        precision = fitted.inverse_cholesky.T @ fitted.inverse_cholesky
+        np.testing.assert_allclose(precision @ shrunk, np.eye(len(shrunk)), atol=1e-8)
+
+
 def test_without_both_classes_every_text_gets_the_prior(spark):
     docs = documents(spark, [(1, "a"), (2, None)])
     for labels, prior in (([], 0.5), ([(1, 1), (2, 1)], 0.75)):
         model = fit_quality(docs, frame(spark, LABELS, labels))
         assert by_id(score_quality(docs, model), "score") == {1: prior, 2: prior}
+        kept = [drop_low_quality(docs, model, least).count() for least in (prior, prior + 1e-6)]
+        assert kept == [2, 0]
     assert not score_quality(documents(spark, []), model).count()
