@@ -73,27 +73,24 @@ def load_silver(
     nothing is written. ``bronze`` needs no column but the payload. A silver that was never loaded
     first takes over the ``earlier`` events, while the records are being parsed.
     """
-    parsed, batch = parse_events(as_deliveries(bronze)), None
-    events = parsed.select(*EVENT_COLUMNS) if keep_copies else _events_and_rejects(parsed)
-    parse = partial(stage_batch, events, without_id=F.count_if(F.isnull("event_id")))
-    if earlier is not None:
-        batch, _ = concurrently(silver.spark, parse, partial(silver.start_from, earlier))
-    stopped, before = silver.unfinished_rows(), silver.last_load()
-    # Only a first load that keeps everything has nothing to look up, and goes straight to silver.
-    if batch is None and not (keep_copies and before is None):
-        batch = parse()
-
-    def append() -> int:
-        new = _not_stored(silver, batch, keep_copies) if batch else events
-        if new is not None and stopped is not None:
-            new = _beyond(new, stopped, keep_copies)
-        return 0 if new is None else silver.append(new, run_time)
-
-    def quarantine() -> int:
-        return 0 if keep_copies else _quarantine(silver, batch)
-
-    appended, quarantined = concurrently(silver.spark, append, quarantine)
-    silver.finish(**progress)
+
+    def parse() -> Staged:
+        parsed = parse_events(as_deliveries(bronze))
+        events = parsed.select(*EVENT_COLUMNS) if keep_copies else _events_and_rejects(parsed)
+        return stage_batch(events, without_id=F.count_if(F.isnull("event_id")))
+
+    take_over = [] if earlier is None else [partial(silver.start_from, earlier)]
+    batch, *_ = concurrently(silver.spark, parse, *take_over)
+    new, quarantined = concurrently(
+        silver.spark,
+        lambda: _not_stored(silver, batch, keep_copies),
+        lambda: 0 if keep_copies else _quarantine(silver, batch),
+    )
+    before, appended = silver.last_load(), 0
+    if new is None:
+        silver.finish(**progress)
+    else:
+        appended = silver.append(_beyond(new, silver, keep_copies), run_time, **progress)
     return SilverLoad(appended, quarantined, silver.read(since=before)).logged()
 
 
@@ -122,8 +119,10 @@ def _not_stored(silver: Silver, batch: Staged, keep_copies: bool) -> DataFrame |
     return events if count else None
 
 
-def _beyond(events: DataFrame, stopped: DataFrame, keep_copies: bool) -> DataFrame:
+def _beyond(events: DataFrame, silver: Silver, keep_copies: bool) -> DataFrame:
     """The events that a stopped load did not append. Ids cannot tell that of copies or of nulls."""
+    if (stopped := silver.stopped_rows()) is None:
+        return events
     if keep_copies:
         return events.exceptAll(stopped.select(*events.columns))
     return events.join(stopped.select("event_id").distinct(), "event_id", "left_anti")

@@ -4,8 +4,9 @@ The events are partitioned by load and date, so a cursor on either clock prunes
 partitioned by range and bucketed. A load therefore opens only the ranges that its batch falls in,
 and shuffles none of the stored ids, however large the batch is.
 
-A load appends its events, then their ids, and then records that it has finished. The ids of a load
-that stopped on the way are taken from its events by the next. Ids are never removed.
+A load records that it has started, appends to both tables at once, and records that it has
+finished. If it stops in between, the ids that it wrote never count, and the next job lists those of
+whichever events it left. Ids are never removed.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ from forgelens.tables import BRONZE, BY_BATCH, INT, LOAD_COLUMN, LONG, SILVER, T
 RANGE_BITS = 24
 RANGES = 4096
 
-EVENT_IDS = Table("ids", columns(event_id=LONG), columns(id_range=INT), bucket_key="event_id")
+EVENT_IDS = Table(
+    "ids", columns(event_id=LONG, listed_by=LONG), columns(id_range=INT), bucket_key="event_id"
+)
 
 # Bronze records without a usable id, with their raw text.
 QUARANTINE = Table("quarantine", BRONZE.schema, BY_BATCH)
@@ -76,12 +79,11 @@ class Silver:
 
     def last_finished(self) -> int | None:
         """The id of the last load that ran to its end."""
-        return self.loads.progress.get("last_load")
+        return self.loads.progress.get("finished")
 
     def last_load(self) -> int | None:
         """The id of the latest load, finished or not. It never falls, even if its rows go."""
-        known = (self.events.last_batch(), self.last_finished())
-        return max((load for load in known if load is not None), default=None)
+        return self.loads.progress.get("started")
 
     def read(self, since: int | None = None) -> DataFrame:
         """The events of the loads that have finished by now, or of those after some load."""
@@ -96,20 +98,22 @@ class Silver:
         expiry = self.history.progress.get("expiry")
         return expiry if expiry and expiry != self.events.progress.get("expiry") else None
 
-    def unfinished_rows(self) -> DataFrame | None:
-        """The events that were appended since the last :meth:`finish`, if there are any."""
-        finished = self.last_finished()
-        self.events.recover(after=finished)
-        if self.last_load() == finished:
+    def stopped_rows(self) -> DataFrame | None:
+        """Whatever events loads have left since the last finished one; None if none has stopped."""
+        started, finished, load = self.last_load(), self.last_finished(), F.col(LOAD_COLUMN)
+        if started == finished:
             return None
-        rows = self.events.read()
-        return rows if finished is None else rows.where(F.col(LOAD_COLUMN) > finished)
+        self.events.recover(after=finished)
+        rows = self.events.read().where(load <= started)
+        return rows if finished is None else rows.where(load > finished)
 
     def stored_ids(self, batch: Staged) -> DataFrame:
         """The ids of a :func:`stage_batch` that finished loads stored, with their ``records``."""
         # Another session may have added files to a range since this one last listed it.
         self.spark.catalog.refreshTable(self.ids.name)
         stored = self.ids.read().where(F.col("id_range").isin(list(batch.metrics["id_ranges"])))
+        if stopped := self.loads.progress.get("stopped"):
+            stored = stored.where(F.isnull("listed_by") | ~F.col("listed_by").isin(stopped))
         wanted = batch.frame.groupBy("event_id").agg(F.count(F.lit(1)).alias("records"))
         wanted = wanted.repartition(self.ids.buckets, "event_id")
         # Spark would move a semi join to before the batch is hashed like the buckets.
@@ -119,20 +123,31 @@ class Silver:
         """:meth:`stored_ids`, staged, with the sum of their ``records``."""
         return stage(self.stored_ids(batch), records=total("records")).without("records")
 
-    def append(self, events: DataFrame, run_time: datetime) -> int:
-        """Add events as a new load, which :meth:`finish` completes; return how many they were.
+    def append(self, events: DataFrame, run_time: datetime, **progress: Any) -> int:
+        """Add events as a new load and record ``progress`` with it; return how many they were.
 
         They are stamped with the run time, or just past the last load's, as jobs follow the stamp.
+        ``events`` is read twice, so it should come straight from files.
         """
-        last = self.last_load()
+        left, last, run = self.stopped_rows(), self.last_load(), self.loads.begin()
         stamp = to_micros(run_time) if last is None else max(to_micros(run_time), last + 1)
-        return self.events.append(events.withColumn("loaded_at", instant(stamp)), stamp)
+        stopped = run.progress.get("stopped", [])
+        run.publish(started=stamp, stopped=[*stopped, stamp])
+        count, *_ = concurrently(
+            self.spark,
+            lambda: self.events.append(events.withColumn("loaded_at", instant(stamp)), stamp),
+            lambda: self.list_ids(events, stamp),
+        )
+        if left is not None:
+            self.list_ids(left)
+        self.loads.begin().publish(finished=stamp, stopped=stopped, **progress)
+        return count
 
     def finish(self, **progress: Any) -> None:
-        """List the ids of all unfinished loads, and record them as finished with ``progress``."""
-        if (rows := self.unfinished_rows()) is not None:
-            self.list_ids(rows)
-            progress["last_load"] = self.last_load()
+        """Take what stopped loads have left as loaded, and record ``progress``."""
+        if (left := self.stopped_rows()) is not None:
+            self.list_ids(left)
+            progress["finished"] = self.last_load()
         self.loads.begin().publish(**progress)
 
     def start_from(self, events: DataFrame) -> Silver:
@@ -146,7 +161,7 @@ class Silver:
             return stamp
 
         stamp, _ = concurrently(self.spark, copy, lambda: self.list_ids(events))
-        self.loads.begin().publish(last_load=stamp)
+        self.loads.begin().publish(started=stamp, finished=stamp)
         return self
 
     def unused_folders(self) -> list[str]:
@@ -154,8 +169,8 @@ class Silver:
         parts = (self.events, self.quarantine, self.unidentified, self.loads, self.history)
         return [folder for part in parts for folder in part.unused_folders()]
 
-    def list_ids(self, events: DataFrame) -> None:
-        """Add the ids of some events to the id table. Listing one twice does no harm."""
+    def list_ids(self, events: DataFrame, load: int | None = None) -> None:
+        """Add ids to the id table: for good, or if a ``load`` finishes. Repeats do no harm."""
         ids = events.select("event_id").dropna().distinct()
         in_buckets = ids.repartition(self.ids.buckets, "event_id")
-        self.ids.insert(in_buckets.withColumn("id_range", _id_range()))
+        self.ids.insert(in_buckets.withColumns({"id_range": _id_range(), "listed_by": F.lit(load)}))

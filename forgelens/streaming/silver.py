@@ -51,8 +51,8 @@ def silver_job(
                 repeats = join_lookup(new.where(~in_order), known, ["event_id"], "left_semi")
                 _prefer_earlier(silver, repeats)
             new = join_lookup(new, known, ["event_id"], "left_anti")
-        silver.append(new, datetime.now(timezone.utc))
-        silver.finish()
+        if known.rows < batch.rows:
+            silver.append(new, datetime.now(timezone.utc))
         times = [time for time in (seen, batch.metrics["latest"]) if time is not None]
         run.progress["last_delivery"] = max(times, default=None)
 

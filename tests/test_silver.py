@@ -83,7 +83,7 @@ def test_an_empty_load_still_creates_the_table(spark, empty):
 
 @pytest.mark.parametrize("keep_copies", [False, True])
 @pytest.mark.parametrize(
-    "stop", [(CatalogTable, "append"), (CatalogTable, "append", True), (Silver, "list_ids", True)]
+    "stop", [(CatalogTable, "append"), (CatalogTable, "append", True), (Silver, "list_ids")]
 )
 def test_the_retry_of_a_stopped_load_stores_each_row_once(spark, warehouse, stop, keep_copies):
     load_ids(warehouse.silver, 2)
@@ -102,12 +102,13 @@ def test_a_write_that_fails_in_one_task_leaves_no_row(spark, empty):
     failing = rows.withColumn("org_id", F.expr("if(event_id < 8, 1, raise_error('lost'))"))
     with pytest.raises(Exception, match="lost"):
         empty.append(failing, RUN_TIME)
-    assert empty.unfinished_rows() is None and spark.table(empty.events.name).isEmpty()
+    assert spark.table(empty.events.name).isEmpty() and load_ids(empty, 1, 8) == 2
 
 
 def test_partitions_that_the_catalog_missed_are_found_by_the_next_load(spark, warehouse):
     load_ids(warehouse.silver, 1)
-    in_new_catalog(warehouse).silver.append(silver_frame(spark, [event(2, at=None)]), RUN_TIME)
+    with stopped_at(CatalogTable, "append", after=True):
+        in_new_catalog(warehouse).silver.append(silver_frame(spark, [event(2, at=None)]), RUN_TIME)
     assert load_ids(warehouse.silver, 2, 3) == 1
     assert bag(warehouse.silver.read(), "event_id") == bag([(1,), (2,), (3,)])
 
