@@ -22,7 +22,6 @@ from forgelens.plans.retention import expire_silver
 from forgelens.plans.silver import add_action, compact_silver
 from forgelens.queries.catalog import QUERIES
 from forgelens.session import build_session
-from forgelens.sources.datasets import stream_files
 from forgelens.sources.store import Store
 from forgelens.streaming import activity, gold
 from forgelens.streaming.silver import STREAMED_SILVER, silver_job
@@ -141,9 +140,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a warehouse's bronze or silver with a streaming job that has a store of its own."""
     warehouse = _warehouse(spark, args)
     job, table = STREAMS[args.name]
-    files = (warehouse.bronze if table is BRONZE else warehouse.silver.events).appended_files()
-    running = job(stream_files(spark, files, table), Store(spark, args.store)).start(args.every)
-    running.awaitTermination()
+    store = Store(spark, args.store)
+    rows = (warehouse.bronze if table is BRONZE else warehouse.silver.events).stream(store)
+    job(rows.select(*table.columns), store).start(args.every).awaitTermination()
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -46,7 +46,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup.frame), on, how)
     key_hash = _key_hash(rows, lookup.frame, on)
-    hot_keys = _hot_key_hashes(rows, key_hash)
+    hot_keys = hot_key_hashes(rows, key_hash)
     if not hot_keys:
         return rows.join(lookup.frame, on, how)
     is_hot = key_hash.isin(hot_keys)
@@ -60,7 +60,7 @@ def _key_hash(rows: DataFrame, lookup: DataFrame, on: list[str]) -> Column:
     return F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in compared])
 
 
-def _hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+def hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The hashes of the heaviest keys, null included. The sample only chooses a row's route."""
     threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)

@@ -2,6 +2,7 @@
 
 The cursors and the four counters are tables, and each refresh starts from what they hold. So a
 counter is recounted by emptying or dropping it and setting back or removing its cursor, in SQL.
+Only a dropped one starts again from the counts of expired events.
 
 Everything that readers use is a view of one more view, ``gold_run``, which names a run's folder. A
 refresh writes its folder, points the five tables there, and last alters that view. Wherever it

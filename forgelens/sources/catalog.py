@@ -12,12 +12,14 @@ import hashlib
 import json
 import uuid
 from collections.abc import Collection
+from math import inf
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forgelens.sources.datasets import every_file_once
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import observing
 from forgelens.sources.store import Store, default_buckets
@@ -88,6 +90,7 @@ class CatalogTable:
             raise ValueError(f"{name} lies in {self.location}, not in {location}")
         self._rewrites = Store(spark, f"{self.location}/_rewrites")
         self._followed = int(self._entry.get("table_properties", {}).get(_REWRITE, -1))
+        self._behind = False
         if self.files.exists(self.location):
             if self._followed < 0:
                 spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -105,6 +108,8 @@ class CatalogTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, by default of all that there are when a job runs."""
+        if self._behind:
+            self._follow_rewrites()
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self._partition().isin([*partitions]))
 
@@ -165,12 +170,28 @@ class CatalogTable:
             self.files.make_folder(f"{run.pending}/{_EMPTIED}/{name}")
         declared = self.table.columns + self.table.partitions.names
         added = {f.name: f.dataType.simpleString() for f in rows.schema if f.name not in declared}
+        self._behind = True
         run.publish(columns=run.progress.get("columns", {}) | added, **progress)
         self._follow_rewrites()
 
-    def appended_files(self) -> str:
-        """A glob over the folders of all batches, for a stream. It matches no rewritten row."""
-        return "/".join([self.location, *(f"{key}=*" for key in self.table.partitions.names)])
+    def stream(self, follower: Store) -> DataFrame:
+        """The rows that the table had when a store first followed it, then all appended ones.
+
+        What later rewrites change is passed over, so no row arrives twice.
+        """
+        run = follower.begin()
+        as_of = run.progress.get(f"{self.table.name}_as_of", self._rewrites.begin().previous)
+        run.publish(**{f"{self.table.name}_as_of": as_of})
+        moves = dict(self._moves(after=0, last=as_of))
+        current = [path.removeprefix(f"{self.location}/") for path in moves.values() if path]
+        appended = "/".join(f"{key}=*" for key in self.table.partitions.names)
+        rewritten = f"_rewrites/run=*/{self.table.name}/"
+        pattern = f"((?:{rewritten})?{appended})/*$".replace("*", "[^/]*")
+        folder = F.regexp_extract("_metadata.file_path", pattern, 1)
+        wanted = folder.isin(current) | ~(folder.startswith("_") | folder.isin([*moves]))
+        reader = self.spark.readStream.schema(self.table.schema).options(**every_file_once())
+        files = f"{self.location}/{{{appended},{rewritten}{appended}}}"
+        return reader.parquet(files, recursiveFileLookup=True).where(wanted)
 
     def unused_folders(self) -> list[str]:
         """The folders that rewrites have superseded, and those that stopped writes left."""
@@ -212,10 +233,11 @@ class CatalogTable:
             names = [f"{a}/{b}" for a in names for b in self.files.names(f"{root}/{a}", f"{key}=")]
         return list(names)
 
-    def _moves(self, after: int) -> list[tuple[str, str | None]]:
+    def _moves(self, after: int, last: float = inf) -> list[tuple[str, str | None]]:
         """Each partition of the later rewrites in turn, with its folder unless it was emptied."""
         moves: list[tuple[str, str | None]] = []
-        for record in self._rewrites.published([n for n in self._rewrites.numbers() if n > after]):
+        numbers = [number for number in self._rewrites.numbers() if after < number <= last]
+        for record in self._rewrites.published(numbers):
             run = self._rewrites.run_folder(record["run"])
             rows = f"{run}/{self.table.name}"
             moves += [(name, None) for name in self._folders_in(f"{run}/{_EMPTIED}")]
@@ -228,7 +250,7 @@ class CatalogTable:
         if latest.previous == self._followed:
             return
         for column, kind in latest.progress.get("columns", {}).items():
-            if column not in self.read().columns:
+            if column not in self.spark.table(self.name).columns:
                 self.spark.sql(f"{alter} ADD COLUMN {quoted(column)} {kind}")
         moves = dict(self._moves(self._followed))
         present = set(self.partitions()) if moves else set()
@@ -240,7 +262,7 @@ class CatalogTable:
         if emptied := present & (moves.keys() - places.keys()):
             self.spark.sql(f"{alter} DROP {', '.join(map(_spec, emptied))}")
         self.spark.sql(f"{alter} SET TBLPROPERTIES ('{_REWRITE}' = '{latest.previous}')")
-        self._followed = latest.previous
+        self._followed, self._behind = latest.previous, False
 
 
 def is_laid_out(entry: dict[str, Any], table: Table) -> bool:

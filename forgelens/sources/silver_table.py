@@ -6,7 +6,7 @@ and shuffles none of the stored ids, however large the batch is.
 
 A load records that it has started, appends to both tables at once, and records that it has
 finished. If it stops in between, the ids that it wrote never count, and the next job lists those of
-whichever events it left. Ids are never removed.
+whichever events it left. Ids are never removed, and rows that SQL inserts have none listed.
 """
 
 from __future__ import annotations
@@ -152,7 +152,7 @@ class Silver:
 
     def start_from(self, events: DataFrame) -> Silver:
         """Fill a silver that was never loaded with a copy of earlier events. Repeat it if it stops."""
-        if self.last_finished() is not None:
+        if self.last_load() is not None:
             return self
 
         def copy() -> int:

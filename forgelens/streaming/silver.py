@@ -15,7 +15,7 @@ from forgelens.sources.catalog import Database
 from forgelens.sources.scratch import stage
 from forgelens.sources.silver_table import Silver, stage_batch
 from forgelens.sources.store import Run, Store
-from forgelens.streaming.runner import StreamJob
+from forgelens.streaming.runner import StreamJob, batch_number
 from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, LOAD_COLUMN, LONG, SILVER, TIMESTAMP
 
 # Silver, with the delivery that each row came from.
@@ -39,7 +39,7 @@ def silver_job(
 
     def load(run: Run, events: DataFrame) -> None:
         silver, latest = streamed_silver(store), F.unix_micros(F.max("emitted_at"))
-        if stored_before is not None and not run.previous:
+        if stored_before is not None and batch_number(run) == 0:
             silver.list_ids(stored_before)
         silver.finish()
         batch = stage_batch(first_deliveries(events).drop("copies"), latest=latest)

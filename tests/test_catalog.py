@@ -39,10 +39,10 @@ def test_a_rewrite_replaces_empties_and_adds_partitions_and_removes_no_file(
     if stops:
         with stopped_at(CatalogTable, "_follow_rewrites"):
             table.rewrite(rows, old)
-        assert table.read().count() == 3
+        assert spark.table(table.name).count() == 3
     else:
         table.rewrite(rows, old)
-    for same in (database.open(SILVER), reopened(database)):
+    for same in (reopened(database), table, database.open(SILVER)):
         assert lookup(same.read(), "event_id", "note") == {1: None, 4: "new", 5: "new"}
     assert sorted(table.unused_folders()) == sorted(f"{table.location}/{name}" for name in old)
     assert files < files_under(tmp_path)

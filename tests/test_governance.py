@@ -16,7 +16,6 @@ from forgelens.plans.reporting import refresh_reports
 from forgelens.plans.retention import expire_silver
 from forgelens.plans.silver import add_action, compact_silver, load_silver
 from forgelens.queries.governance import gated_gold_refresh
-from forgelens.sources.datasets import stream_files
 from forgelens.sources.store import Store
 from forgelens.streaming.gold import LIVE_COUNTERS, counters_job
 from forgelens.tables import ACTOR_COUNTS, PAYLOAD, SILVER, TYPE_COUNTS
@@ -100,15 +99,18 @@ def test_an_event_in_the_year_10000_does_not_stop_gold(spark, warehouse):
         assert lookup(gold.read(TYPE_COUNTS), "event_type", "event_count") == {"PushEvent": 2}
 
 
-def test_streams_do_not_count_rewritten_silver(spark, warehouse, tmp_path):
+def test_a_new_stream_sees_rewritten_silver_and_a_running_one_does_not(spark, warehouse, tmp_path):
     def pushes(name):
-        events = stream_files(spark, warehouse.silver.events.appended_files(), SILVER)
-        counted = counters_job(events, Store(spark, f"{tmp_path}/{name}")).catch_up()
+        store = Store(spark, f"{tmp_path}/{name}")
+        counted = counters_job(silver.events.stream(store), store).catch_up()
         return lookup(counted.read(LIVE_COUNTERS), "item", "event_count")["PushEvent"]
 
-    bronze = bronze_frame(spark, [document(event(n)) for n in range(3)])
-    load_silver(warehouse.silver, bronze, RUN_TIME)
+    silver, bronze = warehouse.silver, bronze_frame(spark, [document(event(n)) for n in (1, 2, 2)])
+    load_silver(silver, bronze, RUN_TIME, keep_copies=True)
     assert pushes("running") == 3
-    add_action(warehouse.silver, bronze)
-    compact_silver(warehouse.silver)
-    assert pushes("running") == pushes("new") == 3
+    add_action(silver, bronze)
+    compact_silver(silver)
+    assert (pushes("running"), pushes("new")) == (3, 2)
+    load_silver(silver, bronze_frame(spark, [document(event(3))]), RUN_TIME)
+    compact_silver(silver)
+    assert (pushes("running"), pushes("new")) == (4, 3)
