@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.operators.joins import join_lookup
+from forgelens.operators.joins import fits_broadcast, hot_key_hashes, join_lookup
 from forgelens.sources.scratch import Staged
 
 
@@ -21,6 +21,9 @@ def join_findings(docs: DataFrame, findings: Staged) -> DataFrame:
     documents' own columns from clashing with those of the findings.
     """
     packed = docs.select(F.struct("*").alias("document"), document_key())
+    # A key can be hot only if its id is, and that shows without reading the texts once more.
+    if not fits_broadcast(findings) and not hot_key_hashes(docs, F.xxhash64("doc_id")):
+        return packed.join(findings.frame, "key", "left")
     return join_lookup(packed, findings, ["key"], "left")
 
 

@@ -25,9 +25,9 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-def _pool() -> Column:
+def _pool(source: str = "source") -> Column:
     """The source as a join key. Structs compare equal even if their field is null."""
-    return F.struct(F.col("source").cast("string").alias("source")).alias("pool")
+    return F.struct(F.col(source).cast("string").alias("source")).alias("pool")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -55,6 +55,11 @@ def water_fill(sources: Staged, budget: float, max_epochs: float) -> Column:
         level, clamped_before = max(level, (budget - (spent or 0)) / open_weight), clamped
 
 
+def _draw(seed: int) -> Column:
+    """A document's place in the seeded order."""
+    return F.xxhash64(F.lit(seed), "key")
+
+
 def _binned(rows: Staged) -> DataFrame:
     """Cut the seeded order into about as many bins as a bin has rows, to keep windows small."""
     bits = max(1, rows.rows.bit_length() // 2)
@@ -95,7 +100,7 @@ def _drawn(sized: DataFrame, gaps: Staged, seed: int) -> DataFrame:
 
     A pass takes documents up to the first that is too long, and leaves a gap shorter than that one.
     """
-    rest = sized.select("key", "pool", "words", F.xxhash64(F.lit(seed), "key").alias("draw"))
+    rest = sized.select("key", "pool", "words", _draw(seed).alias("draw"))
     taken = []
     while True:
         fitting = join_lookup(rest, gaps, ["pool"]).where("words BETWEEN 1 AND gap")
@@ -186,10 +191,16 @@ def mix_sources(
     Documents keep their columns, of which one named ``epoch`` is replaced. Texts without words
     take part in whole epochs only, repeated rows are repeated alike, and no rows give no rows.
     """
-    plan = _plan(docs, weights, share, max_epochs, seed).where("repeats > 0")
-    by_source = F.collect_list(F.struct("pool", "repeats")).alias("by_source")
-    joined = join_findings(docs, stage(plan.groupBy("key").agg(by_source)))
-    pool = F.struct(F.col("document.source").cast("string").alias("source"))
-    repeats = F.try_element_at(F.map_from_entries("by_source"), pool)
-    epochs = F.explode(F.sequence(F.lit(1), repeats)).alias("epoch")
+    # Nearly all that is drawn comes before a source's first document that is not. So the texts
+    # need only that place and the few exceptions, which spares them a shuffle.
+    plan = _plan(docs, weights, share, max_epochs, seed)
+    passed_over = F.min(F.when(~F.col("drawn") & (F.col("size") > 0), _draw(seed))).alias("cut")
+    cuts = stage(plan.groupBy("pool", "whole").agg(passed_over))
+    is_early = F.coalesce(_draw(seed) < F.col("cut"), F.lit(True))
+    late = join_lookup(plan.where("drawn").select("key", "pool"), cuts, ["pool"]).where(~is_early)
+    joined = join_findings(docs, stage(late.groupBy("key").agg(F.collect_list("pool").alias("late"))))
+    joined = join_lookup(joined.select("*", _pool("document.source")), cuts, ["pool"])
+    drawn = is_early & F.col("document.text").rlike(WORD_PATTERN) | F.expr("array_contains(late, pool)")
+    repeats = F.col("whole") + F.coalesce(drawn, F.lit(False)).cast("long")
+    epochs = F.explode(F.when(repeats > 0, F.sequence(F.lit(1), repeats))).alias("epoch")
     return unpack(joined.select("document", epochs), epoch=F.col("epoch"))

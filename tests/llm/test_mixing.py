@@ -10,8 +10,9 @@ from forgelens.llm import mixing
 from forgelens.llm.documents import document_key
 from forgelens.llm.mixing import cyclic_weights, mix_sources, plan_mix
 from forgelens.llm.queries import source_mix
+from forgelens.session import with_settings
 from tests.llm.corpus import by_id, documents
-from tests.support import bag, frame
+from tests.support import AS_IF_LARGE, bag, frame, plan_of, shuffled_scans
 
 SOURCE = ", source string"
 
@@ -51,7 +52,8 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(any_spark):
     assert all(row.taken == row.size * row.repeats <= 3 * row.size for row in rows)
 
 
-def test_the_seed_alone_decides_the_draw_and_the_mix_follows_the_plan(spark):
+def test_the_seed_alone_decides_the_draw_and_the_mix_follows_the_plan(any_spark):
+    spark = any_spark
     docs, weights = documents(spark, corpus(), SOURCE), weighted(spark, big=1.0, null=1.0)
     plan = by_id(plan_mix(docs, weights), "repeats")
     assert plan != by_id(plan_mix(docs, weights, seed=1), "repeats")
@@ -88,6 +90,13 @@ def test_few_documents_come_as_near_as_they_can_and_stay_below_on_a_tie(spark, s
     assert sum(by_id(plan, "taken").values()) == taken
 
 
+def test_the_mix_shuffles_no_text_although_its_plan_is_too_large_to_broadcast(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs = with_settings(docs, {**AS_IF_LARGE, "spark.forgelens.broadcastBytes": "8000"})
+    mixed = mix_sources(docs, cyclic_weights(docs, (5, 2, 1)))
+    assert not [scan for scan in shuffled_scans(plan_of(mixed)) if "documents.parquet" in scan]
+
+
 def test_every_sample_source_comes_near_its_target(spark, sample_dir):
     sources = source_mix(spark, sample_dir).groupBy("source", "source_size", "target")
     rows = sources.agg(F.sum("size"), F.sum("taken"), F.max("repeats")).collect()
