@@ -28,7 +28,6 @@ from forgelens.llm.toxicity_features import (
     plain_word,
     toxicity_features,
 )
-from forgelens.operators.ranking import top_per_group
 from forgelens.sources.literals import as_rows
 from forgelens.sources.scratch import stage, temporary_staging
 
@@ -99,7 +98,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _learn_lexicons(examples: DataFrame, size: int) -> list[dict[str, float]]:
-    """The lexicon that each fold gets from the other folds, and last the one from all."""
+    """Each fold's lexicon from the other folds, and last the one from all: ``size`` on average."""
     cells = {f"n{fold}_{label}": (fold, label) for fold in range(FOLDS) for label in (0, 1)}
     in_cell = {name: F.expr("fold = {} AND label = {}".format(*own)) for name, own in cells.items()}
     sizes = [F.sum(F.when(own, F.size("words"))).alias(name) for name, own in in_cell.items()]
@@ -126,7 +125,7 @@ def _learn_lexicons(examples: DataFrame, size: int) -> list[dict[str, float]]:
     weights = as_rows({"fold": fold, "weight": weight(fold)} for fold in range(FOLDS + 1))
     strong = counts.select("stem", weights).where(F.col("weight") >= _MIN_WEIGHT)
     lexicons: list[dict[str, float]] = [{} for _ in range(FOLDS + 1)]
-    for row in top_per_group(strong, ["fold"], [F.desc("weight"), F.asc("stem")], size).collect():
+    for row in strong.orderBy(F.desc("weight"), "stem", "fold").take(size * len(lexicons)):
         lexicons[row.fold][row.stem] = row.weight
     return lexicons
 
