@@ -38,7 +38,7 @@ class Forest:
 
 
 def _thresholds(values: np.ndarray) -> np.ndarray:
-    """Midpoints spread over a feature's distinct values; infinity, which splits nothing, ends them."""
+    """Midpoints spread over a feature's distinct values, then infinity, which splits nothing."""
     distinct = np.unique(values)
     middles = (distinct[1:] + distinct[:-1]) / 2
     if len(middles) >= _BINS:

@@ -109,7 +109,8 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int | None, bytes]], width: int, search: Search) -> None:
         self.items, self.width, self.search = items, width, search
         hashes = [np.unique(_permuted(text.split(), width)) for _, text in items]
-        _, places, holders = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        every = np.concatenate(hashes)
+        _, places, holders = np.unique(every, return_inverse=True, return_counts=True)
         spread = np.split(holders[places], np.cumsum([len(own) for own in hashes])[:-1])
         hashes, kinds = zip(*[_signed(own, n, search.threshold) for own, n in zip(hashes, spread)])
         order = np.argsort(np.concatenate(hashes))

@@ -87,7 +87,7 @@ def _numbers(text: str) -> Iterator[Mention]:
 
 
 def _is_caseless(character: str) -> bool:
-    """A letter of a script like Chinese or Thai, whose words run up to an address without a space."""
+    """A letter of a script like Chinese or Thai, whose words may touch an address."""
     return character.isalpha() and character.upper() == character.lower()
 
 
@@ -124,8 +124,11 @@ def _person(match: re.Match, groups: list[int], gender: str = UNKNOWN) -> list[M
     for group in groups:
         for part in _parts(match, group):
             name = part[0].lower()
-            given = "given_name", f"{KNOWN_NAMES.get(name, (None, gender))[1]}:{name}"
-            found.append(Mention(*part.span(), *(("surname", name) if group == groups[-1] else given)))
+            if group == groups[-1]:
+                found.append(Mention(*part.span(), "surname", name))
+            else:
+                _, shown = KNOWN_NAMES.get(name, (None, gender))
+                found.append(Mention(*part.span(), "given_name", f"{shown}:{name}"))
     return found
 
 
@@ -140,7 +143,7 @@ def full_name(person: list[Mention]) -> str:
 
 
 def introduced_people(text: str) -> Iterator[list[Mention]]:
-    """The names that follow a title or start with a known given name. One word alone is a surname."""
+    """The names after a title or from a known given name on. One word alone is a surname."""
     end = 0
     for match in _NAME.finditer(text):
         opening, first, second = match.groups()

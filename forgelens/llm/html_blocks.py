@@ -94,7 +94,7 @@ class Element:
 
 
 def _furniture_named(label: str) -> set[str]:
-    """The furniture words of the tokens that say nothing else: ``top-ad``, but not ``no-sidebar``."""
+    """The furniture words of tokens that say nothing else: ``top-ad``, not ``no-sidebar``."""
     found = set()
     for token in label.split():
         words = {part.lower() for part in _NAME_PARTS.findall(token)} - _QUALIFIERS
@@ -315,7 +315,7 @@ def _article(reader: _Reader) -> tuple[list[bool], list[Element]]:
 
 
 def outline(html: str) -> dict:
-    """A page's visible ``blocks``, its hashed ``subtrees``, and the blocks ``marked`` as no article.
+    """A page's ``blocks``, its hashed ``subtrees``, and the blocks ``marked`` as no article.
 
     A subtree is ``prose`` if it lies in the article or holds it. Where no markup names the article,
     that is the element with the longest run of paragraphs. ``content`` is the same for pages that

@@ -67,18 +67,19 @@ def _binned(rows: Staged) -> DataFrame:
 
 
 def _fitting_in_turn(waiting: Staged) -> DataFrame:
-    """Add whether each document ``fits`` its source's ``gap`` along with all that come before it."""
+    """Add whether each document ``fits`` its source's ``gap`` along with all before it."""
     earlier_bins = F.sum("words").over(Window.partitionBy("pool").orderBy("bin")) - F.col("words")
     bins = _binned(waiting).groupBy("pool", "bin").agg(F.sum("words").alias("words"))
     offsets = stage(bins.select("pool", "bin", earlier_bins.alias("offset")))
     in_bin = Window.partitionBy("pool", "bin").orderBy("draw", "key")
     so_far = F.sum("words").over(in_bin.rowsBetween(Window.unboundedPreceding, 0))
     fits = (F.col("offset") + so_far <= F.col("gap")).alias("fits")
-    return join_lookup(_binned(waiting), offsets, ["pool", "bin"]).select(*waiting.schema.names, fits)
+    placed = join_lookup(_binned(waiting), offsets, ["pool", "bin"])
+    return placed.select(*waiting.schema.names, fits)
 
 
 def _closing_gaps(waiting: Staged) -> DataFrame:
-    """The documents that fit short gaps in turn. Only the first few of each size can be among them."""
+    """The documents that fit short gaps in turn. Only the first few of each size can."""
     few = _binned(waiting)
     for group in (["pool", "words", "bin"], ["pool", "words"]):
         place = F.row_number().over(Window.partitionBy(*group).orderBy("draw", "key"))
@@ -198,9 +199,11 @@ def mix_sources(
     cuts = stage(plan.groupBy("pool", "whole").agg(passed_over))
     is_early = F.coalesce(_draw(seed) < F.col("cut"), F.lit(True))
     late = join_lookup(plan.where("drawn").select("key", "pool"), cuts, ["pool"]).where(~is_early)
-    joined = join_findings(docs, stage(late.groupBy("key").agg(F.collect_list("pool").alias("late"))))
-    joined = join_lookup(joined.select("*", _pool("document.source")), cuts, ["pool"])
-    drawn = is_early & F.col("document.text").rlike(WORD_PATTERN) | F.expr("array_contains(late, pool)")
+    exceptions = stage(late.groupBy("key").agg(F.collect_list("pool").alias("late")))
+    pooled = join_findings(docs, exceptions).select("*", _pool("document.source"))
+    joined = join_lookup(pooled, cuts, ["pool"])
+    has_words = F.col("document.text").rlike(WORD_PATTERN)
+    drawn = is_early & has_words | F.expr("array_contains(late, pool)")
     repeats = F.col("whole") + F.coalesce(drawn, F.lit(False)).cast("long")
     epochs = F.explode(F.when(repeats > 0, F.sequence(F.lit(1), repeats))).alias("epoch")
     return unpack(joined.select("document", epochs), epoch=F.col("epoch"))

@@ -174,7 +174,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of being toxic and its verdict, learned without the held-out labels."""
+    """Every document's toxicity score and verdict, learned from four fifths of the labels."""
     docs = read(spark, data_dir, "documents")
     model = fit_toxicity(docs, read(spark, data_dir, "labels").where(~is_held_out()))
     predicted = (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted")

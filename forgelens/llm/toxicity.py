@@ -79,7 +79,8 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = np.diff(tokens.text, prepend=-1) != 0
         whole[:-4] |= same_text
         np.minimum.at(family, tokens.text[whole], shingles[whole])
-        yield from shard.append_column("words", words).append_column("family", [family]).to_batches()
+        described = shard.append_column("words", words).append_column("family", [family])
+        yield from described.to_batches()
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -149,7 +150,7 @@ def fit_toxicity(
     lexicon_size: int = 1000,
     boosting: Boosting = Boosting(),
 ) -> ToxicityModel:
-    """Learn from at most ``max_examples`` documents to which ``labels`` gives a ``toxic`` of 0 or 1.
+    """Learn from at most ``max_examples`` documents whose ``toxic`` in ``labels`` is 0 or 1.
 
     Only texts are inputs, and only the examples' features reach the driver. Other label values and
     null ids are ignored. Repeated rows, copies and most near copies count once, and a text that is

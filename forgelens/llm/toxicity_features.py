@@ -69,13 +69,13 @@ _SEPARATORS = b',;:()[]{}<>"/|='
 _BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _EDGES = string.punctuation.replace("$", "").replace("@", "") + "«»„“”‘’…¡¿"
 # Digits and signs that stand in for letters, and what is put between letters to hide a word.
-_PLAIN_LETTERS = str.maketrans("013457@$!", "oieastasi", ".*_-'’\xad​‌‍")
-_DISGUISE = re.compile(r"[^\W\d_][\d@$!*._\xad​-‍]+[^\W\d_]|^[\d$][^\W\d_]{2}")
+_PLAIN_LETTERS = str.maketrans("013457@$!", "oieastasi", ".*_-'’\xad\u200b\u200c\u200d")
+_DISGUISE = re.compile(r"[^\W\d_][\d@$!*._\xad\u200b-\u200d]+[^\W\d_]|^[\d$][^\W\d_]{2}")
 _STRETCHED = re.compile(r"([^\W\d_])\1\1+")
 
 
 def plain_word(token: str) -> tuple[str, bool]:
-    """The word that a token stands for, and whether it was disguised, as in ``1d10t`` or ``l.o.l``."""
+    """The word that a token stands for, and whether it was disguised like ``1d10t``."""
     word, disguised = token.strip(_EDGES).lower(), False
     if not word.isalpha() and not word.isdigit():
         word, disguised = word.translate(_PLAIN_LETTERS), bool(_DISGUISE.search(word))

@@ -49,7 +49,7 @@ def test_the_query_matches_its_statement_and_shuffles_no_text(spark, sample_dir)
 @pytest.mark.parametrize("ranking", [Ranking(), Ranking(shard_bytes=600, block_bytes=400)])
 def test_odd_rows_rank_alike_however_the_work_is_cut(spark, tmp_path, ranking):
     texts = [prose(n, n % 30) for n in range(150)] + ["Tied TEXT, ka"] * 60
-    texts += [None, "", "?! _", "ÉTÉ été a_b x y \x00z 😀", f"{prose(1, 60_000)} needle"]
+    texts += [None, "", "?! _", "ÉTÉ été a_b x\u00a0y \x00z 😀", f"{prose(1, 60_000)} needle"]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts, start=-5))
     items = [(n, prose(n, 8)) for n in range(12)] + [(20, "tied tied ka")] * 2

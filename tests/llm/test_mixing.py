@@ -106,7 +106,7 @@ def test_every_sample_source_comes_near_its_target(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "empty"), (2, " \n", "empty"), (3, "a b c", "kept"), (3, "a b c", "kept")]
+    rows = [(1, None, "empty"), (2, " \n", "empty"), (3, "a\u00a0b c", "kept"), (3, "a\u00a0b c", "kept")]
     rows += [(None, "x " * 100000, "unweighted")]
     weights = weighted(spark, empty=1.0, kept=1.0, absent=1.0)
     plan = plan_mix(documents(spark, rows, SOURCE), weights)

@@ -30,7 +30,7 @@ def plain_fingerprint(text: str | None) -> int:
 
 def test_fingerprints_and_components_match_brute_force(any_spark):
     long = prose(1, 900)
-    texts = [None, "", " \t\n", "One", "É TWO x\x1c y", "a b c d e", long, long.upper()]
+    texts = [None, "", " \t\n", "One", "É TWO\u00a0x\x1c y", "a b c d e", long, long.upper()]
     texts += [long + " more", "less " + long, prose(2, 70000), prose(3, 50)]
     prints = [plain_fingerprint(text) for text in texts]
     result = simhash_components(documents(any_spark, enumerate(texts)))

@@ -45,7 +45,7 @@ def model(spark):
     return fit_toxicity(docs, given, max_examples=400)
 
 
-@pytest.mark.parametrize("token", ["1d10t", "I.D.I.O.T.", "idiooot!", "id​iot"])
+@pytest.mark.parametrize("token", ["1d10t", "I.D.I.O.T.", "idiooot!", "id\u200biot"])
 def test_disguises_are_seen_through(token):
     assert plain_word(token) == ("idiot", True)
 
