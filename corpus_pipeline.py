@@ -3,7 +3,7 @@
 Every stage takes a session, the documents that its predecessor kept, and the data folder with the
 ``labels`` and the ``benchmark``. All but the last return the columns that they were given. Each
 accepts null texts and sources, repeated rows, further columns and an empty table, and reads a text
-of any length whole. A score, length, distance or containment equal to its limit counts as within it.
+of any length whole. A score, length, distance or containment equal to its limit is within it.
 """
 
 from __future__ import annotations

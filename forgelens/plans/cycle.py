@@ -112,7 +112,7 @@ def update_gold(
     options: GoldOptions = GoldOptions(),
     rebuild: bool = False,
 ) -> GoldRefresh | None:
-    """Refresh gold if silver has grown or a cursor was set by hand, or ``rebuild`` it regardless."""
+    """Refresh gold if silver has grown or a cursor was edited, or ``rebuild`` it regardless."""
     silver, gold = warehouse.silver, warehouse.gold.begin()
     load, rows = silver.last_finished(), silver.read()
     state = {"silver_load": load, "cursors": cursor_times(gold.read(CURSORS), COUNTER_NAMES)}

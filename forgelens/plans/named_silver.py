@@ -38,7 +38,7 @@ def load_named_silver(
 
 @temporary_staging()
 def _append_to_plain_table(records: DataFrame, silver: str, run_time: datetime) -> SilverLoad:
-    """Load a table that someone else made, and may write to, so its own rows tell the stored ids."""
+    """Load a table that others made and may write to, so only its rows tell the stored ids."""
     spark = records.sparkSession
     spark.catalog.refreshTable(silver)
     stored = spark.table(silver)

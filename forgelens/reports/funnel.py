@@ -46,7 +46,8 @@ def contribution_funnel(events: DataFrame) -> DataFrame:
 
 def _median_seconds(waits: DataFrame) -> DataFrame:
     """Find the median's day, then its second, so that no window holds a repository's accounts."""
-    seconds = waits.groupBy("repo_id", F.floor(F.col("seconds") / DAY).alias("day"), "seconds").count()
+    day = F.floor(F.col("seconds") / DAY).alias("day")
+    seconds = waits.groupBy("repo_id", day, "seconds").count()
     days = seconds.groupBy("repo_id", "day").agg(F.sum("count").alias("count"))
     own = Window.partitionBy("repo_id")
     middle = F.floor((F.sum("count").over(own) + 1) / 2)

@@ -149,7 +149,7 @@ class CatalogTable:
         """Register the later batches that a write moved into place just before it stopped."""
         batches = self.files.names(self.location, f"{self.table.partitions.names[0]}=")
         later = [name for name in batches if after is None or int(values_of(name)[0]) > after]
-        if later and (found := set(self._folders_in(self.location, later)) - set(self.partitions())):
+        if found := set(self._folders_in(self.location, later)) - set(self.partitions()):
             self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(map(_spec, found))}")
 
     @property

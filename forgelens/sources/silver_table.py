@@ -151,7 +151,7 @@ class Silver:
         self.loads.begin().publish(**progress)
 
     def start_from(self, events: DataFrame) -> Silver:
-        """Fill a silver that was never loaded with a copy of earlier events. Repeat it if it stops."""
+        """Fill a silver that was never loaded with earlier events. Repeat it if it stops."""
         if self.last_load() is not None:
             return self
 

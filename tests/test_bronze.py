@@ -152,12 +152,12 @@ def test_landing_resumes_after_a_stop(bronze, tmp_path, appended):
 
 def test_a_late_run_lists_no_more_files_than_an_early_one(spark, bronze, tmp_path):
     metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
-    listed = []
+    discovered, listed = metrics.METRIC_FILES_DISCOVERED(), []
     for hour in range(8):
         write_archive(tmp_path / "landing", f"2024-03-01-{hour}.json.gz", [str(hour)])
-        waiting, before = len(os.listdir(tmp_path / "landing")), metrics.METRIC_FILES_DISCOVERED().getCount()
+        waiting, before = len(os.listdir(tmp_path / "landing")), discovered.getCount()
         assert land(bronze, tmp_path, archive_to=f"{tmp_path}/landed") == 1
-        listed.append((waiting, metrics.METRIC_FILES_DISCOVERED().getCount() - before))
+        listed.append((waiting, discovered.getCount() - before))
     assert len(set(listed[2:])) == 1 and listed[-1][0] <= 2
     assert len(list(tmp_path.rglob("*.json.gz"))) == bronze.read().count() == 8
 

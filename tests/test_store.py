@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from forgelens.session import concurrently
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import scratch_folder, stage, temporary_staging
-from forgelens.sources.store import Store
 from forgelens.tables import LONG, Table, columns
 from tests.support import bag, write_parquet
 
