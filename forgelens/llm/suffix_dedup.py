@@ -252,7 +252,10 @@ def remove_repeated_passages(
     segments = by_block.applyInArrow(lambda own: job.ask_about_segments(own), QUESTIONS)
     replies = answered(segments, "segments")
     replies = replies.union(answered(in_blocks(job.ask_about_windows, replies, QUESTIONS), "windows"))
-    runs = in_blocks(job.send_runs, replies, _RUNS)
-    repeats = runs.groupBy("range").applyInArrow(_merge_range, _REPEATS)
+    runs = in_blocks(job.send_runs, replies, _RUNS).withColumn("range", F.col("range").cast("int"))
+    # Ranges are dealt to tasks in turn. Hashing them would give some tasks five and others none.
+    tasks = min(blocks, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_range = runs.repartitionById(tasks, "range").groupBy("range")
+    repeats = by_range.applyInArrow(_merge_range, _REPEATS)
     replies = replies.unionByName(repeats.withColumn("step", F.lit("merge")), True)
     return in_blocks(job.cut, replies, _RESULT)
