@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each column costs a dozen calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One cycle generates more than the hundred classes that Spark keeps, so a session that runs
+    # several would compile them all again each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Keeps the state of the streaming leaderboards off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
