@@ -11,6 +11,7 @@ stops, readers still have the old run under all names, and the next job finishes
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from typing import Any
 
@@ -55,6 +56,10 @@ PANEL_SQL = {
 _RESULTS = "gold_run"
 
 
+def _run_number(folder: str) -> int:
+    return int(re.findall(r"/run=(\d+)/", folder)[-1])
+
+
 class NamedGold(Store):
     """A gold store that any gold job can be given, whose state is the tables of a database."""
 
@@ -77,7 +82,7 @@ class NamedGold(Store):
         if view and view["view_text"] == source:
             return
         for name in sorted(STATE.keys() & run.names()):
-            if view and not run.folder(name).startswith(self.run_folder(run.previous)):
+            if view and _run_number(run.folder(name)) <= _run_number(view["view_text"]):
                 continue
             if not self.spark.catalog.tableExists(f"{db}.{name}"):
                 # Not external, so that TRUNCATE works on it.

@@ -2,8 +2,8 @@
 
 Spark's own writer adds each batch as new partitions, and readers find and prune them through the
 catalog. To change stored rows, their partitions are written to a new folder and the catalog is
-pointed there. The tables are external, so no step removes a published file. A catalog that does
-not outlive its session learns of the partitions again from their folders.
+pointed there. The tables are external, so no step removes a published file. A session without a
+metastore learns of the partitions that others wrote from their folders.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from math import inf
 from typing import Any
 
@@ -90,11 +90,11 @@ class CatalogTable:
             raise ValueError(f"{name} lies in {self.location}, not in {location}")
         self._rewrites = Store(spark, f"{self.location}/_rewrites")
         self._followed = int(self._entry.get("table_properties", {}).get(_REWRITE, -1))
-        self._behind = False
-        if self.files.exists(self.location):
-            if self._followed < 0:
-                spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-            self._follow_rewrites()
+        self._own_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        self._batches: set[str] = set()
+        if self._followed < 0 and self.files.exists(self.location):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self._catch_up()
 
     def beside(self, table: Table) -> CatalogTable:
         """A companion, whose name and folder are this table's followed by the name of ``table``."""
@@ -108,14 +108,14 @@ class CatalogTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, by default of all that there are when a job runs."""
-        if self._behind:
-            self._follow_rewrites()
+        self._catch_up()
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self._partition().isin([*partitions]))
 
     def partitions(self) -> list[str]:
-        """The partitions that the catalog has. No folder is listed."""
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        """The table's partitions. No file is listed."""
+        self._catch_up()
+        return self._registered()
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows lie in, or would be put in."""
@@ -139,6 +139,7 @@ class CatalogTable:
             rows = rows.where(~self._partition().isin(present))
         observed, observation = observing(self._gathered(rows), {})
         observed.write.insertInto(self.name, overwrite=True)
+        self._batches.add("/".join(f"{key}={value}" for key, value in values.items()))
         return observation.get["rows"]
 
     def insert(self, rows: DataFrame) -> None:
@@ -148,9 +149,7 @@ class CatalogTable:
     def recover(self, after: int | None) -> None:
         """Register the later batches that a write moved into place just before it stopped."""
         batches = self.files.names(self.location, f"{self.table.partitions.names[0]}=")
-        later = [name for name in batches if after is None or int(values_of(name)[0]) > after]
-        if found := set(self._folders_in(self.location, later)) - set(self.partitions()):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(map(_spec, found))}")
+        self._register([n for n in batches if after is None or int(values_of(n)[0]) > after])
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -170,7 +169,6 @@ class CatalogTable:
             self.files.make_folder(f"{run.pending}/{_EMPTIED}/{name}")
         declared = self.table.columns + self.table.partitions.names
         added = {f.name: f.dataType.simpleString() for f in rows.schema if f.name not in declared}
-        self._behind = True
         run.publish(columns=run.progress.get("columns", {}) | added, **progress)
         self._follow_rewrites()
 
@@ -215,7 +213,7 @@ class CatalogTable:
         return F.concat_ws("/", *[F.concat(F.lit(f"{k}="), v) for k, v in zip(keys, values)])
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
-        return fitted(self.table.with_day(rows), self.read().schema)
+        return fitted(self.table.with_day(rows), self.spark.table(self.name).schema)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Gather each day into few files, yet let Spark split a day that is too large."""
@@ -225,13 +223,38 @@ class CatalogTable:
         keys = self.table.partitions.names
         return rows.hint("rebalance", *keys).sortWithinPartitions(*keys, self.table.columns[0])
 
-    def _folders_in(self, root: str, starts: Collection[str] | None = None) -> list[str]:
-        """The partitions that have a folder under ``root``, or under some of its subfolders."""
-        first, *others = self.table.partitions.names
-        names = self.files.names(root, f"{first}=") if starts is None else starts
-        for key in others:
-            names = [f"{a}/{b}" for a in names for b in self.files.names(f"{root}/{a}", f"{key}=")]
-        return list(names)
+    def _folders_in(self, root: str, keys: Sequence[str] | None = None) -> list[str]:
+        """The folders under ``root`` for some partition columns, by default for all."""
+        names = [""]
+        for key in self.table.partitions.names if keys is None else keys:
+            names = [f"{a}/{b}" for a in names for b in self.files.names(root + a, f"{key}=")]
+        return [name[1:] for name in names]
+
+    def _registered(self) -> list[str]:
+        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def _register(self, batches: Collection[str]) -> None:
+        """Add the partitions of some batches that the catalog lacks, unless they were rewritten."""
+        days = [DAY_COLUMN] if self.table.day else []
+        found = {
+            f"{batch}/{day}".rstrip("/")
+            for batch in batches
+            for day in self._folders_in(f"{self.location}/{batch}", days)
+        }
+        if found := found and found - set(self._registered()) - dict(self._moves(after=0)).keys():
+            specs = " ".join(map(_spec, found))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {specs}")
+
+    def _catch_up(self) -> None:
+        """Finish a stopped switch, and without a metastore learn what other sessions appended."""
+        self._follow_rewrites()
+        keys = [key for key in self.table.partitions.names if key != DAY_COLUMN]
+        if self._own_catalog and keys:
+            batches = set(self._folders_in(self.location, keys))
+            if batches - self._batches:
+                known = {name.partition(f"/{DAY_COLUMN}=")[0] for name in self._registered()}
+                self._register(batches - self._batches - known)
+                self._batches = batches
 
     def _moves(self, after: int, last: float = inf) -> list[tuple[str, str | None]]:
         """Each partition of the later rewrites in turn, with its folder unless it was emptied."""
@@ -253,7 +276,7 @@ class CatalogTable:
             if column not in self.spark.table(self.name).columns:
                 self.spark.sql(f"{alter} ADD COLUMN {quoted(column)} {kind}")
         moves = dict(self._moves(self._followed))
-        present = set(self.partitions()) if moves else set()
+        present = set(self._registered()) if moves else set()
         places = {name: f"LOCATION {sql_text(folder)}" for name, folder in moves.items() if folder}
         if new := places.keys() - present:
             self.spark.sql(f"{alter} ADD {' '.join(f'{_spec(n)} {places[n]}' for n in new)}")
@@ -262,7 +285,7 @@ class CatalogTable:
         if emptied := present & (moves.keys() - places.keys()):
             self.spark.sql(f"{alter} DROP {', '.join(map(_spec, emptied))}")
         self.spark.sql(f"{alter} SET TBLPROPERTIES ('{_REWRITE}' = '{latest.previous}')")
-        self._followed, self._behind = latest.previous, False
+        self._followed = latest.previous
 
 
 def is_laid_out(entry: dict[str, Any], table: Table) -> bool:

@@ -77,10 +77,12 @@ def test_archives_reach_all_nine_panels_and_a_stopped_cycle_resumes(spark, tmp_p
 
 def test_hourly_cycles_count_each_event_once_without_opening_old_files(warehouse, tmp_path):
     options, loads = GoldOptions(incremental_summary=True, count_late_events=True), []
+    # Two catalogs take turns, as sessions without a shared metastore would.
+    sessions = [warehouse, in_new_catalog(warehouse)]
     for hour, time in enumerate(["2031-01-01", "2024-01-07", "2024-01-01", "2024-01-07"], start=1):
         newcomer = event(hour, at=time, actor_id=hour)
         deliver(tmp_path / "landing", f"2024-01-07-{hour}", newcomer, event(1, actor_id=1))
-        warehouse = in_new_catalog(warehouse) if hour == 3 else warehouse
+        warehouse = sessions[hour % 2]
         run_cycle(warehouse, f"{tmp_path}/landing", RUN_TIME, options)
         assert type_counts(warehouse) == {"PushEvent": hour}
         totals = {"total_events": hour, "total_contributors": hour, "total_repositories": 1}

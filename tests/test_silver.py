@@ -113,6 +113,15 @@ def test_partitions_that_the_catalog_missed_are_found_by_the_next_load(spark, wa
     assert bag(warehouse.silver.read(), "event_id") == bag([(1,), (2,), (3,)])
 
 
+def test_a_session_sees_what_one_with_another_catalog_loaded_in_between(warehouse):
+    first, other = warehouse.silver, in_new_catalog(warehouse).silver
+    far = 9 << RANGE_BITS
+    assert [load_ids(first, 1), load_ids(other, 1, far), load_ids(first, far, 2)] == [1, 1, 1]
+    compact_silver(other)
+    assert bag(first.read(), "event_id") == bag([(1,), (2,), (far,)])
+    assert len(first.events.partitions()) == 1
+
+
 def test_a_lookup_opens_only_its_ranges_of_ids_and_shuffles_none_of_them(silver):
     ids = [number << RANGE_BITS for number in (5, 6, 7, 5 + RANGES)] + [-7, -(2**63)]
     assert [load_ids(silver, *ids[:3]), load_ids(silver, *ids), load_ids(silver, *ids)] == [3, 3, 0]

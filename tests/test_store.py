@@ -71,7 +71,7 @@ def test_a_half_renamed_run_is_passed_over(spark, store):
     assert ids(store.read(NUMBERS)) == [0]
     store.replace(NUMBERS, spark.range(9, 10))
     assert ids(store.read(NUMBERS)) == [9]
-    assert store.unused_folders() == [f"{store.root}/run=000002", str(attempt)]
+    assert store.unused_folders() == [store.run_folder(1), store.run_folder(2), str(attempt)]
 
 
 def test_a_run_without_changes_is_not_published(store):
