@@ -17,7 +17,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from forgelens.llm.suffix_runs import MAX_SUFFIX_BYTES
-from forgelens.llm.tasks import group_starts, utf8_values
+from forgelens.llm.tasks import group_starts, roughly_sorted, utf8_values
 
 _SCAN_BITS = 16
 _SCAN_BYTES = 1 << 15
@@ -144,9 +144,13 @@ class Block:
         rows = sliding_window_view(self.bytes, width)[starts]
         rows *= np.arange(width, dtype=np.uint8) < lengths[:, None]
         rows[:, -1] = lengths
-        _, first, ranks = np.unique(
-            rows.view(f"S{width}").ravel(), return_index=True, return_inverse=True
-        )
+        beginnings = np.ndarray(len(self.bytes) - 7, ">u8", self.bytes, 0, (1,))[starts]
+        order = roughly_sorted(beginnings.astype(np.uint64))
+        suffixes = rows.view(f"S{width}").ravel()
+        order = order[np.argsort(suffixes[order], kind="stable")]
+        distinct = group_starts(suffixes[order])
+        first, ranks = np.minimum.reduceat(order, distinct), np.empty_like(order)
+        ranks[order] = np.repeat(np.arange(len(distinct)), np.diff(distinct, append=len(order)))
         documents = self.documents_at(starts)
         return Run(starts, lengths, ranks, documents, rows[first], documents[first])
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from forgelens.llm.tasks import group_slices, group_starts
+from forgelens.llm.tasks import group_slices, group_starts, roughly_sorted
 
 QUESTIONS = "bucket long, block long, records binary"
 ANSWERS = "block long, bucket long, answers binary"
@@ -41,14 +41,13 @@ class Census:
     ) -> None:
         records = hashes << _HALF | variants
         owners = ((hashes >> _HALF) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(records)
-        order = order[np.argsort(owners[order], kind="stable")]
-        starts = group_starts(owners[order], records[order])
-        self._records, self._owners = records[order[starts]], owners[order[starts]]
-        self._classes = np.empty(len(order), np.int32)
-        self._classes[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-        first = np.minimum.reduceat(documents[order], starts)
-        self._in_first_document = documents == first[self._classes]
+        order = roughly_sorted(records)
+        records, owners = records[order], owners[order]
+        exact = np.argsort(records, kind="stable")
+        exact = exact[np.argsort(owners[exact], kind="stable")]
+        self._order, records, owners = order[exact], records[exact], owners[exact]
+        self._starts = starts = group_starts(owners, records)
+        self._records, self._owners, self._documents = records[starts], owners[starts], documents
         same_hash = group_starts(self._owners, self._records >> _HALF)
         offsets = np.repeat(same_hash, np.diff(same_hash, append=len(starts)))
         self._asked = np.arange(len(starts)) - offsets < _MAX_VARIANTS
@@ -68,8 +67,16 @@ class Census:
         bits = np.frombuffer(b"".join(map(zstandard.decompress, packed)), np.uint8)
         repeated, leading = np.zeros_like(self._asked), np.ones_like(self._asked)
         repeated[self._asked], leading[self._asked] = bits & 1, bits & 2
-        repeated[self._classes[~self._in_first_document]] = True
-        return repeated[self._classes], leading[self._classes] & self._in_first_document
+        sizes = np.diff(self._starts, append=len(self._order))
+        documents = self._documents[self._order]
+        classes = np.repeat(np.arange(len(sizes)), sizes)
+        # Strings come in the order of their documents, so a stable sort leaves the first in front.
+        in_first_document = documents == documents[self._starts][classes]
+        repeated[classes[~in_first_document]] = True
+        found = np.empty((2, len(classes)), bool)
+        found[0, self._order] = repeated[classes]
+        found[1, self._order] = leading[classes] & in_first_document
+        return found[0], found[1]
 
 
 def answer(questions: pa.Table) -> pa.Table:

@@ -58,6 +58,18 @@ def group_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def roughly_sorted(values: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit numbers by their high bits.
+
+    Sorting numbers that carry their place in the low bits is several times faster than ``argsort``,
+    and a stable sort has little left to do afterwards.
+    """
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    packed = values & ~low | np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    return (packed & low).view(np.int64)
+
+
 def group_slices(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each run of equal keys: the key, and where it lies."""
     starts = group_starts(keys).tolist()
