@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from forgelens.functions.numbers import total_if
 from forgelens.llm.documents import document_key, join_findings, unpack
 from forgelens.operators.joins import join_lookup
-from forgelens.operators.ranking import rank_all
+from forgelens.operators.ranking import rank_all, top_per_group
 from forgelens.sources.scratch import Staged, stage
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # From a gap of this many words down, a source's draw is finished in one step.
 _SHORT_GAP = 4096
+# Of this many documents at the end of each source's draw, every combination is tried.
+_RECONSIDERED = 14
 
 
 def word_count(text: str = "text") -> Column:
@@ -116,18 +118,28 @@ def _drawn(sized: DataFrame, gaps: Staged, seed: int) -> DataFrame:
 
 
 def _with_nearest_end(drawn: DataFrame, sources: Staged) -> DataFrame:
-    """Let a source overshoot with its shortest document left, if that comes nearer its ``gap``.
-
-    Where that one is too long for the whole gap, it takes the place of all that were drawn.
-    """
-    left = F.when(~F.col("drawn") & (F.col("words") > 0), F.struct("words", "key"))
-    ends = drawn.groupBy("pool").agg(
-        total_if(F.col("drawn"), "words").alias("filled"), F.min(left).alias("next")
+    """Of the last few documents drawn and the first few passed over, take the set that fits best."""
+    outwards = [F.expr("if(drawn, ~draw, draw)"), F.col("key")]
+    near = top_per_group(drawn.where("words > 0"), ["pool", "drawn"], outwards, _RECONSIDERED)
+    turn = F.struct("rank", "drawn", "key", F.expr("if(drawn, -words, words) AS change"))
+    turns = F.slice(F.array_sort(F.collect_list(turn)), 1, _RECONSIDERED).alias("turns")
+    filled = drawn.groupBy("pool").agg(total_if(F.col("drawn"), "words").alias("filled"))
+
+    def with_and_without(misses: Column, one: Column) -> Column:
+        return F.concat(misses, F.transform(misses, lambda miss: miss + one.change))
+
+    # The bits of a miss's place say which turns are reversed, so on a tie the draw stands.
+    unchanged = F.expr("CAST(array(filled - gap) AS array<long>)")
+    misses = F.aggregate("turns", unchanged, with_and_without)
+    ends = (
+        sources.frame.join(filled, "pool")
+        .join(near.groupBy("pool").agg(turns), "pool", "left")
+        .withColumn("misses", F.transform(misses, lambda miss: F.abs(miss)))
+        .withColumn("best", F.expr("explode(array(array_position(misses, array_min(misses)) - 1))"))
+        .withColumn("reversed", F.expr("filter(turns.key, (key, n) -> bit_get(best, n) = 1)"))
     )
-    excess = F.expr("next.words + if(next.words > gap, 0, filled) - gap")
-    nearer = F.when(excess < F.expr("gap - filled"), F.col("next"))
-    ended = stage(sources.frame.join(ends, "pool").withColumn("next", nearer))
-    chosen = F.expr("key <=> next.key OR drawn AND (next.words > gap) IS NOT TRUE")
+    ended = stage(ends.select(*sources.schema.names, "reversed"))
+    chosen = F.expr("drawn != coalesce(array_contains(reversed, key), false)")
     return join_lookup(drawn, ended, ["pool"]).withColumn("drawn", chosen)
 
 
@@ -155,7 +167,8 @@ def _plan(
     sources = stage(sources.frame.withColumns({"target": target, "whole": whole, "gap": gap}))
     taken = _drawn(sized.frame, sources.without("source_size", "weight", "target", "whole"), seed)
     marked = sized.frame.join(taken.withColumn("drawn", F.lit(True)), ["key", "pool"], "left")
-    placed = _with_nearest_end(stage(marked.fillna(False, "drawn")).frame, sources)
+    drawn = stage(marked.fillna(False, "drawn")).frame.withColumn("draw", _draw(seed))
+    placed = _with_nearest_end(drawn, sources)
     return placed.withColumn("repeats", F.col("whole") + F.col("drawn").cast("long"))
 
 
@@ -166,8 +179,8 @@ def plan_mix(
 
     The mix has ``share`` times the corpus's words, or as many as ``max_epochs`` allows. A source's
     documents are all taken once per whole epoch of its target; for the fraction that is left they
-    come up in a seeded order, and one that is too long for what remains is passed over. The
-    shortest of those is taken after all if that comes nearer the target, but not on a tie. None is
+    come up in a seeded order, and one that is too long for what remains is passed over. The few
+    around the end are then exchanged if that comes nearer the target, but not on a tie. None is
     cut or taken more than ``max_epochs`` times, and reruns agree however the rows are partitioned.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``repeats`` and

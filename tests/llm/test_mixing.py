@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,14 +76,17 @@ def test_the_draw_passes_over_what_is_too_long_as_one_loop_would(spark, monkeypa
         if 0 < sizes[own] <= gap:
             gap, expected[own] = gap - sizes[own], 1
     found = by_id(plan_mix(docs, weighted(spark, one=1.0), share=0.3), "repeats")
-    shortest = min(size for own, size in enumerate(sizes) if size and not expected[own])
-    added = [sizes[own] for own in draws if found[own] != expected[own]]
-    assert added == [shortest] * (shortest - gap < gap)
+    in_order = [own for own in sorted(draws, key=draws.get) if sizes[own]]
+    last, passed = ([own for own in in_order if expected[own] == side] for side in (1, 0))
+    near = {own: -sizes[own] for own in last[-7:]} | {own: sizes[own] for own in passed[:7]}
+    best = min(abs(sum(choice) - gap) for choice in product(*[(0, n) for n in near.values()]))
+    assert abs(sum(near[own] for own in draws if found[own] != expected[own]) - gap) == best
 
 
 @pytest.mark.parametrize(
     "sizes,target,taken",
-    [([4, 20], 14, 20), ([4, 20], 12, 4), ([10, 10, 10], 16, 20), ([10, 10, 10], 15, 10)],
+    [([4, 20], 14, 20), ([4, 20], 12, 4), ([10, 10, 10], 16, 20), ([10, 10, 10], 15, 10)]
+    + [([1, 10, 100, 1000, 3, 30, 300], 1131, 1131)],
 )
 def test_few_documents_come_as_near_as_they_can_and_stay_below_on_a_tie(spark, sizes, target, taken):
     docs = documents(spark, [(n, "w " * size, "one") for n, size in enumerate(sizes)], SOURCE)
@@ -105,6 +109,17 @@ def test_every_sample_source_comes_near_its_target(spark, sample_dir):
         assert taken == pytest.approx(target, rel=0.02) and size == source_size and repeats <= 3
 
 
+def test_no_choice_of_a_tiny_sources_documents_comes_nearer(spark, sample_dir):
+    plan = source_mix(spark, sample_dir.replace("sf0.01", "sf0.001")).groupBy("source", "target")
+    rows = plan.agg(F.sum("taken"), F.collect_list("size")).collect()
+    for _, target, taken, sizes in rows:
+        totals = {target // sum(sizes) * sum(sizes)}
+        for size in sizes:
+            totals |= {total + size for total in totals}
+        slack = 1 if len(sizes) <= 14 else 0.02 * target
+        assert abs(taken - target) <= min(abs(total - target) for total in totals) + slack
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "empty"), (2, " \n", "empty"), (3, "a\u00a0b c", "kept"), (3, "a\u00a0b c", "kept")]
     rows += [(None, "x " * 100000, "unweighted")]
