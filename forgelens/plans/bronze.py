@@ -23,7 +23,7 @@ from forgelens.operators.joins import join_lookup, measured_side
 from forgelens.operators.ranking import rank_all
 from forgelens.session import concurrently
 from forgelens.sources.archives import archive_records, stream_archives
-from forgelens.sources.catalog import CatalogTable, folder_digest, values_of
+from forgelens.sources.catalog import CatalogTable, folder_digest
 from forgelens.sources.downloads import unpack_blocks, unpacked_lines, unsound_downloads
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import stage, temporary_staging
@@ -67,15 +67,10 @@ TAKEN_DOWNLOADS = Table(
 ARCHIVE_FEED, DOWNLOAD_FEED = "archives", "downloads"
 
 
-def last_batches(bronze: CatalogTable) -> dict[str, int]:
-    """The latest batch of each feed, which says how far bronze has grown."""
-    return dict(sorted((feed, int(number)) for feed, number in map(values_of, bronze.partitions())))
-
-
 def records_between(
     bronze: CatalogTable, before: Mapping[str, int], after: Mapping[str, int]
 ) -> DataFrame:
-    """What bronze gained from one result of :func:`last_batches` to another."""
+    """What bronze gained from one result of its ``last_batches`` to another."""
     gained, number = F.lit(False), F.col("batch_no")
     for feed, last in after.items():
         gained |= (F.col("feed") == feed) & number.between(before.get(feed, -1) + 1, last)
@@ -89,7 +84,7 @@ def _follow(
     landed = []
 
     def handle(batch: DataFrame, number: int) -> None:
-        last = last_batches(bronze).get(feed, -1)
+        last = bronze.last_batches().get(feed, -1)
         if number < last:
             raise RuntimeError(f"the checkpoint of the feed {feed} is older than bronze")
         if number > last:
@@ -184,7 +179,7 @@ def unpack_downloads(store: Store, downloads: DataFrame) -> int:
 
 def _taken_downloads(bronze: CatalogTable) -> CatalogTable:
     """The list of taken downloads, completed from bronze if a run stopped between the two."""
-    taken, landed = bronze.beside(TAKEN_DOWNLOADS), last_batches(bronze).get(DOWNLOAD_FEED, 0)
+    taken, landed = bronze.beside(TAKEN_DOWNLOADS), bronze.last_batches().get(DOWNLOAD_FEED, 0)
     if landed > (taken.last_batch() or 0):
         records = records_between(bronze, {DOWNLOAD_FEED: landed - 1}, {DOWNLOAD_FEED: landed})
         last_record = F.max("record_id").alias("last_record")

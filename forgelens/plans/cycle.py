@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from forgelens.operators.cursors import cursor_times
-from forgelens.plans.bronze import LANDED, land_archives, last_batches, records_between
+from forgelens.plans.bronze import LANDED, land_archives, records_between
 from forgelens.plans.gold import COUNTER_NAMES, GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
 from forgelens.plans.named_gold import NamedGold
 from forgelens.plans.retention import read_history
@@ -98,8 +98,7 @@ def load_new_records(
 ) -> SilverLoad | None:
     """Load the bronze records that arrived since the last load; older ones are not read again."""
     done = warehouse.silver.loads.progress.get("bronze_batches")
-    # A purge can empty a feed's last batch, which must not take the cursor back.
-    batches = dict(sorted([*(done or {}).items(), *last_batches(warehouse.bronze).items()]))
+    batches = warehouse.bronze.last_batches()
     if done == batches:
         return None
     records = records_between(warehouse.bronze, done or {}, batches).select(*BRONZE.columns)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from forgelens.operators.sessions import sessions
-from forgelens.plans.bronze import last_batches, records_between
+from forgelens.plans.bronze import records_between
 from forgelens.plans.cycle import Warehouse
 from forgelens.reports import (
     contributors,
@@ -69,7 +69,7 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[Table, ...]]] = {
 
 def refresh_reports(warehouse: Warehouse, names: Sequence[str]) -> dict[str, int]:
     """Replace some reports together, all from one view of the tables; return their row counts."""
-    bronze = records_between(warehouse.bronze, {}, last_batches(warehouse.bronze))
+    bronze = records_between(warehouse.bronze, {}, warehouse.bronze.last_batches())
     layers = {BRONZE: bronze, SILVER: warehouse.silver.read()}
     inputs = {table: rows.select(*table.columns) for table, rows in layers.items()}
     run = warehouse.reports.begin()

@@ -23,7 +23,7 @@ from forgelens.sources.datasets import every_file_once
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import observing
 from forgelens.sources.store import Store, default_buckets
-from forgelens.tables import DAY_COLUMN, Table, quoted, sql_text
+from forgelens.tables import BATCH_COLUMN, DAY_COLUMN, Table, quoted, sql_text
 
 # With this option an overwrite touches only the partitions that it has rows for. Each is staged
 # apart and moved into place whole, so a write that stops leaves no partition half filled.
@@ -112,19 +112,28 @@ class CatalogTable:
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self._partition().isin([*partitions]))
 
-    def partitions(self) -> list[str]:
-        """The table's partitions. No file is listed."""
+    def partitions(self, under: str = "") -> list[str]:
+        """The table's partitions, or those ``under`` the first parts of a name. No file is listed."""
         self._catch_up()
-        return self._registered()
+        return self._registered(under)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows lie in, or would be put in."""
         names = self.table.with_day(rows).select(self._partition())
         return [row[0] for row in names.distinct().collect()]
 
+    def last_batches(self) -> dict[str, int]:
+        """The latest batch by the partition values before its number, such as the feed.
+
+        Batches that a rewrite has emptied count, so no number is given out twice.
+        """
+        place = self.table.partitions.names.index(BATCH_COLUMN)
+        held = [("/".join(own[:place]), int(own[place])) for own in map(values_of, self.partitions())]
+        return dict(sorted([*self.progress.get("last_batches", {}).items(), *held]))
+
     def last_batch(self) -> int | None:
-        """The greatest value of the first partition column, which must be a whole number."""
-        return max((int(values_of(name)[0]) for name in self.partitions()), default=None)
+        """The latest batch of a table whose first partition column is the batch."""
+        return self.last_batches().get("")
 
     def append(self, rows: DataFrame, *batch: int | str) -> int:
         """Add rows under some values of the first partition columns; return how many were added.
@@ -134,12 +143,12 @@ class CatalogTable:
         """
         values = dict(zip(self.table.partitions.names, batch))
         rows = self._fitted(rows.withColumns({key: F.lit(value) for key, value in values.items()}))
-        own = list(map(str, batch))
-        if present := [name for name in self.partitions() if values_of(name)[: len(own)] == own]:
+        own = "/".join(f"{key}={value}" for key, value in values.items())
+        if present := self.partitions(own):
             rows = rows.where(~self._partition().isin(present))
         observed, observation = observing(self._gathered(rows), {})
         observed.write.insertInto(self.name, overwrite=True)
-        self._batches.add("/".join(f"{key}={value}" for key, value in values.items()))
+        self._batches.add(own)
         return observation.get["rows"]
 
     def insert(self, rows: DataFrame) -> None:
@@ -169,6 +178,8 @@ class CatalogTable:
             self.files.make_folder(f"{run.pending}/{_EMPTIED}/{name}")
         declared = self.table.columns + self.table.partitions.names
         added = {f.name: f.dataType.simpleString() for f in rows.schema if f.name not in declared}
+        if BATCH_COLUMN in self.table.partitions.names:
+            progress["last_batches"] = self.last_batches()
         run.publish(columns=run.progress.get("columns", {}) | added, **progress)
         self._follow_rewrites()
 
@@ -230,8 +241,9 @@ class CatalogTable:
             names = [f"{a}/{b}" for a in names for b in self.files.names(root + a, f"{key}=")]
         return [name[1:] for name in names]
 
-    def _registered(self) -> list[str]:
-        return [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+    def _registered(self, under: str = "") -> list[str]:
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.name} {under and _spec(under)}")
+        return [row[0] for row in shown.collect()]
 
     def _register(self, batches: Collection[str]) -> None:
         """Add the partitions of some batches that the catalog lacks, unless they were rewritten."""

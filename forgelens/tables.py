@@ -26,6 +26,8 @@ PAYLOAD = "_airbyte_data"
 DAY_COLUMN = "event_date"
 # Silver's other partition column: the time of a load in microseconds. No row in it is later.
 LOAD_COLUMN = "load_id"
+# The partition column of every table that grows by numbered batches.
+BATCH_COLUMN = "batch_no"
 
 
 def columns(**types: T.DataType) -> T.StructType:
@@ -101,7 +103,7 @@ class Table:
 
 
 # The partitions of a table that grows by numbered batches, and of one that is kept by day.
-BY_BATCH = columns(batch_no=LONG)
+BY_BATCH = columns(**{BATCH_COLUMN: LONG})
 BY_DAY = columns(**{DAY_COLUMN: DATE})
 
 # What the fetchers leave behind.

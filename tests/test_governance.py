@@ -114,3 +114,17 @@ def test_a_new_stream_sees_rewritten_silver_and_a_running_one_does_not(spark, wa
     load_silver(silver, bronze_frame(spark, [document(event(3))]), RUN_TIME)
     compact_silver(silver)
     assert (pushes("running"), pushes("new")) == (4, 3)
+
+
+def test_the_number_of_a_batch_that_a_purge_emptied_is_not_given_out_again(spark, warehouse):
+    warehouse.bronze.append(bronze_frame(spark, [document(event(None))]), "feed", 0)
+    load_new_records(warehouse, RUN_TIME)
+    removed = purge_accounts(warehouse, frame(spark, "actor_id long", [(10,)]), RUN_TIME)
+    assert (removed["bronze"], removed["quarantine"]) == (1, 1)
+    assert warehouse.bronze.last_batches() == {"feed": 0}
+    assert load_new_records(warehouse, RUN_TIME) is None
+
+    load_silver(warehouse.silver, bronze_frame(spark, ["a later reject"]), RUN_TIME)
+    quarantine = in_new_catalog(warehouse).silver.quarantine
+    assert bag(quarantine.read(), PAYLOAD, "batch_no") == {("a later reject", 2): 1}
+    assert files_naming(warehouse, "a later reject")
