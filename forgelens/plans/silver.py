@@ -136,7 +136,7 @@ def _events_and_rejects(parsed: DataFrame) -> DataFrame:
         "emitted_at",
         "record_id",
         F.when(rejected, F.col(PAYLOAD)).alias(PAYLOAD),
-        F.when(rejected, F.col("record_id")).alias("reject_id"),
+        F.when(rejected, F.xxhash64("record_id", PAYLOAD)).alias("reject_id"),
     )
     return first_deliveries(records, by=["event_id", "reject_id"]).drop("reject_id")
 
@@ -145,8 +145,11 @@ def _quarantine(silver: Silver, batch: Staged) -> int:
     if not batch.metrics["without_id"]:
         return 0
     rejects = batch.frame.where(F.col("event_id").isNull()).select(*QUARANTINE.columns)
-    new = rejects.join(silver.quarantine.read(), "record_id", "left_anti")
-    return silver.quarantine.append(new, (silver.quarantine.last_batch() or 0) + 1)
+    stored, last = silver.quarantine.read(), silver.quarantine.last_batch() or 0
+    # Each feed numbers its own records, so an equal id is only a reason to read the stored texts.
+    if last and not rejects.join(stored, "record_id", "left_semi").isEmpty():
+        rejects = rejects.join(stored, ["record_id", PAYLOAD], "left_anti")
+    return silver.quarantine.append(rejects, last + 1)
 
 
 @temporary_staging()

@@ -69,6 +69,15 @@ def test_each_new_id_is_stored_once_and_records_without_one_are_quarantined(silv
     assert files_under(tmp_path) == files
 
 
+def test_rejects_of_two_feeds_are_all_kept_though_their_record_ids_agree(spark, empty):
+    def quarantined(*texts):
+        records = frame(spark, BRONZE.schema, [(1, RUN_TIME, text) for text in texts])
+        return load_silver(empty, records, RUN_TIME).quarantined
+
+    assert [quarantined("first", "second"), quarantined("second", "third")] == [2, 1]
+    assert bag(empty.quarantine.read(), PAYLOAD) == bag([("first",), ("second",), ("third",)])
+
+
 def test_keeping_copies_appends_repeats_and_records_without_an_id_every_time(silver):
     bronze = bronze_frame(silver.spark, SECOND_BATCH)
     appended = [load_silver(silver, bronze, RUN_TIME, keep_copies=True).appended for _ in range(2)]
