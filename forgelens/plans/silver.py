@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -70,8 +69,8 @@ def load_silver(
     ids block a record: every copy of a new id is appended, and so is every record without one.
 
     A load that stopped is completed by the next, which appends no row twice. With nothing new,
-    nothing is written. ``bronze`` needs no column but the payload. A silver that was never loaded
-    first takes over the ``earlier`` events, while the records are being parsed.
+    nothing is written. ``bronze`` needs no column but the payload. While the records are being
+    parsed, silver takes over what SQL has inserted and, if it was never loaded, ``earlier`` events.
     """
 
     def parse() -> Staged:
@@ -79,8 +78,12 @@ def load_silver(
         events = parsed.select(*EVENT_COLUMNS) if keep_copies else _events_and_rejects(parsed)
         return stage_batch(events, without_id=F.count_if(F.isnull("event_id")))
 
-    take_over = [] if earlier is None else [partial(silver.start_from, earlier)]
-    batch, *_ = concurrently(silver.spark, parse, *take_over)
+    def take_over() -> None:
+        if earlier is not None:
+            silver.start_from(earlier)
+        silver.take_over_inserts(run_time)
+
+    batch, _ = concurrently(silver.spark, parse, take_over)
     new, quarantined = concurrently(
         silver.spark,
         lambda: _not_stored(silver, batch, keep_copies),
@@ -113,7 +116,7 @@ def _not_stored(silver: Silver, batch: Staged, keep_copies: bool) -> DataFrame |
     if not keep_copies:
         events = events.dropna(subset="event_id").select(*EVENT_COLUMNS, "copies")
         count -= batch.metrics["without_id"]
-    if count and silver.last_finished() is not None and (known := silver.known_ids(batch)).rows:
+    if count and silver.last_load() is not None and (known := silver.known_ids(batch)).rows:
         events = join_lookup(events, known, ["event_id"], "left_anti")
         count -= known.metrics["records"]
     return events if count else None
@@ -166,7 +169,7 @@ def compact_silver(silver: Silver) -> DataFrame:
     silver.unidentified.append(unmoved.select(*UNIDENTIFIED.columns), last_load)
     compacted = one_row_per_event(stored.drop(LOAD_COLUMN))
     in_one_load = compacted.withColumn(LOAD_COLUMN, F.lit(last_load).cast("long"))
-    silver.events.rewrite(in_one_load, silver.events.partitions())
+    silver.events.rewrite(in_one_load, silver.loaded_partitions())
     return silver.read()
 
 

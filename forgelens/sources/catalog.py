@@ -23,7 +23,7 @@ from forgelens.sources.datasets import every_file_once
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import observing
 from forgelens.sources.store import Store, default_buckets
-from forgelens.tables import BATCH_COLUMN, DAY_COLUMN, Table, quoted, sql_text
+from forgelens.tables import BATCH_COLUMN, DAY_COLUMN, LOAD_COLUMN, Table, quoted, sql_text
 
 # With this option an overwrite touches only the partitions that it has rows for. Each is staged
 # apart and moved into place whole, so a write that stops leaves no partition half filled.
@@ -35,6 +35,8 @@ _NULL = "__HIVE_DEFAULT_PARTITION__"
 
 # The partition of the rows without a day, in a table that has no other partition column.
 NO_DAY = f"{DAY_COLUMN}={_NULL}"
+# The first part of the partitions of the rows that belong to no load.
+NO_LOAD = f"{LOAD_COLUMN}={_NULL}"
 
 
 def describe(spark: SparkSession, name: str) -> dict[str, Any] | None:
@@ -157,7 +159,8 @@ class CatalogTable:
 
     def recover(self, after: int | None) -> None:
         """Register the later batches that a write moved into place just before it stopped."""
-        batches = self.files.names(self.location, f"{self.table.partitions.names[0]}=")
+        folders = self.files.names(self.location, f"{self.table.partitions.names[0]}=")
+        batches = set(folders) - {NO_LOAD}
         self._register([n for n in batches if after is None or int(values_of(n)[0]) > after])
 
     @property
@@ -175,7 +178,9 @@ class CatalogTable:
         run = self._rewrites.begin()
         written = run.replace(self.table, self._gathered(self.table.with_day(rows)))
         for name in set(partitions) - set(self._folders_in(written.path)):
-            self.files.make_folder(f"{run.pending}/{_EMPTIED}/{name}")
+            # One that takes inserts stays, as the next would create it again over its old files.
+            stays = name.startswith(NO_LOAD)
+            self.files.make_folder(f"{run.pending}/{self.table.name if stays else _EMPTIED}/{name}")
         declared = self.table.columns + self.table.partitions.names
         added = {f.name: f.dataType.simpleString() for f in rows.schema if f.name not in declared}
         if BATCH_COLUMN in self.table.partitions.names:

@@ -6,7 +6,8 @@ and shuffles none of the stored ids, however large the batch is.
 
 A load records that it has started, appends to both tables at once, and records that it has
 finished. If it stops in between, the ids that it wrote never count, and the next job lists those of
-whichever events it left. Ids are never removed, and rows that SQL inserts have none listed.
+whichever events it left. SQL may insert events too, with a null ``load_id``; the next load takes
+them over.
 """
 
 from __future__ import annotations
@@ -21,10 +22,20 @@ from pyspark.sql import functions as F
 from forgelens.functions.numbers import total
 from forgelens.functions.times import instant, to_micros
 from forgelens.session import concurrently
-from forgelens.sources.catalog import CatalogTable
+from forgelens.sources.catalog import NO_LOAD, CatalogTable
 from forgelens.sources.scratch import Staged, stage
 from forgelens.sources.store import Store
-from forgelens.tables import BRONZE, BY_BATCH, INT, LOAD_COLUMN, LONG, SILVER, Table, columns
+from forgelens.tables import (
+    BRONZE,
+    BY_BATCH,
+    DAY_COLUMN,
+    INT,
+    LOAD_COLUMN,
+    LONG,
+    SILVER,
+    Table,
+    columns,
+)
 
 # Ids rise with time, and a range is those that agree in all but this many low bits: a day or two
 # of a busy site. The ranges' numbers wrap around, so even random ids give few partitions.
@@ -129,8 +140,7 @@ class Silver:
         They are stamped with the run time, or just past the last load's, as jobs follow the stamp.
         ``events`` is read twice, so it should come straight from files.
         """
-        left, last, run = self.stopped_rows(), self.last_load(), self.loads.begin()
-        stamp = to_micros(run_time) if last is None else max(to_micros(run_time), last + 1)
+        left, stamp, run = self.stopped_rows(), self._next_stamp(run_time), self.loads.begin()
         stopped = run.progress.get("stopped", [])
         run.publish(started=stamp, stopped=[*stopped, stamp])
         count, *_ = concurrently(
@@ -164,6 +174,26 @@ class Silver:
         self.loads.begin().publish(started=stamp, finished=stamp)
         return self
 
+    def take_over_inserts(self, run_time: datetime) -> None:
+        """Make a load of the rows that SQL has inserted, so that they count and block their ids.
+
+        They all move to their dates in one rewrite. Repeat it if it stops.
+        """
+        partitions = self.events.partitions(NO_LOAD)
+        if not partitions or (rows := self.events.read(partitions)).isEmpty():
+            return
+        self.finish()
+        self.list_ids(rows)
+        stamp = self._next_stamp(run_time)
+        self.loads.begin().publish(started=stamp)
+        as_load = {"loaded_at": instant(stamp), LOAD_COLUMN: F.lit(stamp).cast("long")}
+        self.events.rewrite(rows.drop(DAY_COLUMN).withColumns(as_load), partitions)
+        self.loads.begin().publish(finished=stamp)
+
+    def loaded_partitions(self) -> list[str]:
+        """The partitions of all loads, without those of inserts that wait to be taken over."""
+        return [name for name in self.events.partitions() if not name.startswith(NO_LOAD)]
+
     def unused_folders(self) -> list[str]:
         """What may be removed once no job is running and no reader of an older state is left."""
         parts = (self.events, self.quarantine, self.unidentified, self.loads, self.history)
@@ -174,3 +204,7 @@ class Silver:
         ids = events.select("event_id").dropna().distinct()
         in_buckets = ids.repartition(self.ids.buckets, "event_id")
         self.ids.insert(in_buckets.withColumns({"id_range": _id_range(), "listed_by": F.lit(load)}))
+
+    def _next_stamp(self, run_time: datetime) -> int:
+        last = self.last_load()
+        return to_micros(run_time) if last is None else max(to_micros(run_time), last + 1)

@@ -73,6 +73,19 @@ def test_the_first_load_creates_a_partitioned_silver_and_each_reports_its_rows(s
     assert [(own.created_table, own.appended) for own in again] == [(True, 1), (False, 1)]
 
 
+def test_events_that_sql_inserts_block_their_ids_and_reach_gold(spark, warehouse, db):
+    assert load(spark, db).created_table
+    for ids in ((1, 2), (4, 5)):
+        rows = ", ".join(f"({own}, 'Inserted', TIMESTAMP '2024-01-0{own} 12:00:00Z')" for own in ids)
+        spark.sql(f"INSERT INTO {db}.silver (event_id, event_type, created_at) VALUES {rows}")
+        loaded = load(spark, db, event(ids[1]), event(ids[1] + 1))
+        assert loaded.appended == 1 and bag(loaded.preview(), "event_id") == {(ids[1] + 1,): 1}
+    assert bag(spark.table(f"{db}.silver"), "event_id") == bag((own,) for own in range(1, 7))
+    refresh_gold(warehouse.gold, spark.table(f"{db}.silver"), RUN_TIME)
+    counts = lookup(spark.table(f"{db}.event_distribution"), "event_type", "event_count")
+    assert counts == {"Inserted": 4, "PushEvent": 2}
+
+
 def test_a_plain_silver_is_appended_to_and_no_failure_passes_for_a_first_load(spark, db, tmp_path):
     with pytest.raises(AnalysisException):
         load_named_silver(spark, f"{db}.missing", f"{db}.silver", RUN_TIME)

@@ -153,6 +153,19 @@ def test_earlier_events_are_taken_over_once_even_after_a_stop(spark, empty):
     assert bag(empty.read(), "event_id") == bag([(1,), (2,), (9,)])
 
 
+@pytest.mark.parametrize("after", [False, True])
+def test_inserted_rows_outlive_a_compaction_and_a_stopped_take_over(spark, warehouse, after):
+    load_ids(warehouse.silver, 1)
+    spark.sql(f"INSERT INTO {warehouse.silver.events.name} (event_id) VALUES (2), (3), (NULL)")
+    compact_silver(warehouse.silver)
+    with stopped_at(CatalogTable, "rewrite", after):
+        load_ids(warehouse.silver, 3, 4)
+    silver = in_new_catalog(warehouse).silver
+    assert load_ids(silver, 3, 4) == 1
+    expected = bag((own,) for own in (1, 2, 3, 4, None))
+    assert bag(silver.read(), "event_id") == bag(silver.events.read(), "event_id") == expected
+
+
 def test_a_growing_bronze_table_is_parsed_from_its_last_delivery_on(spark, empty):
     def load(*deliveries):
         records = [(n, utc(time), document(event(n))) for n, time in deliveries]
