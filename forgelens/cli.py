@@ -88,6 +88,11 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     cycle.deliver_dashboard(warehouse)
 
 
+def _compact_ids(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that loads have added to silver's id table. No event is read."""
+    print(f"compacted {_warehouse(spark, args).silver.compact_ids()} ranges of ids")
+
+
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move old events out of silver. They stay counted, and are not loaded again."""
     warehouse = _warehouse(spark, args)
@@ -221,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_unpack, "downloads", "store")
     command(_add_action, "warehouse")
+    command(_compact_ids, "warehouse")
     command(_daily, "warehouse")
 
     models = command(_learn, "warehouse").add_subparsers(dest="model", required=True)

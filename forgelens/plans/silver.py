@@ -170,6 +170,7 @@ def compact_silver(silver: Silver) -> DataFrame:
     compacted = one_row_per_event(stored.drop(LOAD_COLUMN))
     in_one_load = compacted.withColumn(LOAD_COLUMN, F.lit(last_load).cast("long"))
     silver.events.rewrite(in_one_load, silver.loaded_partitions())
+    silver.compact_ids()
     return silver.read()
 
 

@@ -155,6 +155,7 @@ class CatalogTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Add files to whichever partitions the rows belong in. A stop may leave some added."""
+        self._follow_rewrites()
         self._fitted(rows).write.insertInto(self.name)
 
     def recover(self, after: int | None) -> None:
@@ -175,11 +176,11 @@ class CatalogTable:
         new ones are complete. The catalog is then switched partition by partition; if that stops
         half-way, the next job to open the table finishes it.
         """
-        run = self._rewrites.begin()
-        written = run.replace(self.table, self._gathered(self.table.with_day(rows)))
+        run, gathered = self._rewrites.begin(), self._gathered(self.table.with_day(rows))
+        written = run.replace(self.table, gathered, buckets=self.buckets)
         for name in set(partitions) - set(self._folders_in(written.path)):
             # One that takes inserts stays, as the next would create it again over its old files.
-            stays = name.startswith(NO_LOAD)
+            stays = self.buckets or name.startswith(NO_LOAD)
             self.files.make_folder(f"{run.pending}/{self.table.name if stays else _EMPTIED}/{name}")
         declared = self.table.columns + self.table.partitions.names
         added = {f.name: f.dataType.simpleString() for f in rows.schema if f.name not in declared}

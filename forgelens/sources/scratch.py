@@ -96,6 +96,8 @@ def write_observed(
     """Write Parquet to a new folder and return the row count and ``metrics``, in one pass."""
     observed, observation = observing(rows, metrics)
     writer = observed.write.options(**_WRITE_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if bucket_by:
         # Spark writes buckets only for a catalog table. An external one leaves its files behind.
         name = f"forgelens_{uuid.uuid4().hex}"
@@ -103,7 +105,7 @@ def write_observed(
         writer.bucketBy(*bucket_by).sortBy(bucket_by[1]).saveAsTable(name, "parquet", path=folder)
         rows.sparkSession.sql(f"DROP TABLE {name}")
     else:
-        writer.parquet(path, partitionBy=list(partition_by) or None, compression=codec)
+        writer.parquet(path, compression=codec)
     return observation.get
 
 

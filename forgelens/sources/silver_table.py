@@ -12,6 +12,7 @@ them over.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
 from typing import Any
@@ -57,6 +58,11 @@ def _id_range() -> Column:
     return F.pmod(F.shiftright("event_id", RANGE_BITS), F.lit(RANGES)).cast("int")
 
 
+def _id_rows(events: DataFrame, load: int | None = None) -> DataFrame:
+    ids = events.select("event_id").dropna().distinct()
+    return ids.withColumns({"id_range": _id_range(), "listed_by": F.lit(load)})
+
+
 def stage_batch(events: DataFrame, **metrics: Column) -> Staged:
     """Stage events for a lookup, noting the ranges that their ids fall in."""
     return stage(events, id_ranges=F.collect_set(_id_range()), **metrics)
@@ -120,15 +126,11 @@ class Silver:
 
     def stored_ids(self, batch: Staged) -> DataFrame:
         """The ids of a :func:`stage_batch` that finished loads stored, with their ``records``."""
-        # Another session may have added files to a range since this one last listed it.
-        self.spark.catalog.refreshTable(self.ids.name)
-        stored = self.ids.read().where(F.col("id_range").isin(list(batch.metrics["id_ranges"])))
-        if stopped := self.loads.progress.get("stopped"):
-            stored = stored.where(F.isnull("listed_by") | ~F.col("listed_by").isin(stopped))
+        stored = self._listed(batch.metrics["id_ranges"])
         wanted = batch.frame.groupBy("event_id").agg(F.count(F.lit(1)).alias("records"))
         wanted = wanted.repartition(self.ids.buckets, "event_id")
         # Spark would move a semi join to before the batch is hashed like the buckets.
-        return wanted.join(stored.select("event_id").hint("merge"), "event_id").distinct()
+        return wanted.join(stored.hint("merge"), "event_id").distinct()
 
     def known_ids(self, batch: Staged) -> Staged:
         """:meth:`stored_ids`, staged, with the sum of their ``records``."""
@@ -196,14 +198,40 @@ class Silver:
 
     def unused_folders(self) -> list[str]:
         """What may be removed once no job is running and no reader of an older state is left."""
-        parts = (self.events, self.quarantine, self.unidentified, self.loads, self.history)
+        parts = (self.events, self.ids, self.quarantine, self.unidentified, self.loads, self.history)
         return [folder for part in parts for folder in part.unused_folders()]
 
     def list_ids(self, events: DataFrame, load: int | None = None) -> None:
         """Add ids to the id table: for good, or if a ``load`` finishes. Repeats do no harm."""
-        ids = events.select("event_id").dropna().distinct()
-        in_buckets = ids.repartition(self.ids.buckets, "event_id")
-        self.ids.insert(in_buckets.withColumns({"id_range": _id_range(), "listed_by": F.lit(load)}))
+        self.ids.insert(_id_rows(events, load).repartition(self.ids.buckets, "event_id"))
+
+    def compact_ids(self) -> int:
+        """Leave one file per bucket in each range that has more; return how many ranges those were.
+
+        Every load adds a file to each bucket of its ranges, all of which a lookup has to open. The
+        ids of stopped loads and repeated ones go as well. No other range is rewritten.
+        """
+        files = F.count_distinct("_metadata.file_name").alias("files")
+        counts = self._all_ids().groupBy("id_range").agg(files).collect()
+        ranges = [row.id_range for row in counts if row.files > self.ids.buckets]
+        if ranges:
+            self._list_anew(ranges, self._listed(ranges))
+        return len(ranges)
+
+    def _all_ids(self) -> DataFrame:
+        # Another session may have added files to a range since this one last listed it.
+        self.spark.catalog.refreshTable(self.ids.name)
+        return self.ids.read()
+
+    def _listed(self, ranges: Collection[int]) -> DataFrame:
+        """The ids that count in some ranges."""
+        listed = self._all_ids().where(F.col("id_range").isin(list(ranges)))
+        if stopped := self.loads.progress.get("stopped"):
+            listed = listed.where(F.isnull("listed_by") | ~F.col("listed_by").isin(stopped))
+        return listed.select("event_id")
+
+    def _list_anew(self, ranges: Collection[int], ids: DataFrame) -> None:
+        self.ids.rewrite(_id_rows(ids), [f"id_range={number}" for number in ranges])
 
     def _next_stamp(self, run_time: datetime) -> int:
         last = self.last_load()

@@ -189,13 +189,19 @@ class Run:
         self._folders[table.name], self._buckets[table.name] = path, None
 
     def replace(
-        self, table: Table, rows: DataFrame, in_buckets: bool = False, **metrics: Column
+        self,
+        table: Table,
+        rows: DataFrame,
+        in_buckets: bool = False,
+        buckets: int | None = None,
+        **metrics: Column,
     ) -> Written:
         """Replace a table by rows that may be computed from it, and observe ``metrics`` of them.
 
         ``in_buckets`` says that each task holds one bucket already, which saves the shuffle.
+        ``buckets`` is their number, for a table whose catalog entry has fixed it.
         """
-        rows, buckets = table.conformed(rows), self.buckets(table)
+        rows, buckets = table.conformed(rows), buckets or self.buckets(table)
         if buckets and not in_buckets:
             rows = rows.repartition(buckets, table.bucket_key)
         path = f"{self.pending}/{table.name}"

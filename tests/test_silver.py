@@ -145,6 +145,26 @@ def test_a_lookup_opens_only_its_ranges_of_ids_and_shuffles_none_of_them(silver)
     assert lookup(found, "event_id", "records") == {ids[0]: 2, -7: 1}
 
 
+def test_compacted_ids_stay_in_their_buckets_and_take_more_loads(spark, warehouse, monkeypatch):
+    silver, far = warehouse.silver, 9 << RANGE_BITS
+    load_ids(silver, far, *range(20))
+    load_ids(silver, *range(20, 40))
+    with stopped_at(CatalogTable, "append"):
+        load_ids(silver, 99)
+    # A cluster of another size must not change the buckets of a table that exists.
+    monkeypatch.setattr("forgelens.sources.store.default_buckets", lambda spark: 5)
+    assert [silver.compact_ids(), silver.compact_ids()] == [1, 0]
+    assert bag(silver.ids.read(), "event_id") == bag((own,) for own in (far, *range(40)))
+    assert len(bag(silver.ids.read(), "_metadata.file_path")) == silver.ids.buckets + 1
+
+    unused = [folder for folder in silver.unused_folders() if "id_range" in folder]
+    assert unused == [f"{silver.ids.location}/id_range=0"]
+    for path in Path(unused[0].removeprefix("file:")).glob("*.parquet"):
+        path.write_bytes(b"damaged on purpose")
+    assert load_ids(silver, far, 99, *range(45)) == 6
+    assert load_ids(in_new_catalog(warehouse).silver, far, 99, *range(46)) == 1
+
+
 def test_earlier_events_are_taken_over_once_even_after_a_stop(spark, empty):
     earlier, bronze = silver_frame(spark, [event(1), event(9, at=None)]), bronze_frame(spark, FIRST_BATCH)
     with stopped_at(Silver, "list_ids"):
