@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from forgelens.plans import cycle, learning
 from forgelens.plans.arrivals import update_daily_counts, update_daily_sketches
@@ -88,6 +89,13 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     cycle.deliver_dashboard(warehouse)
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete the events that meet an SQL condition, and load those that bronze has again."""
+    warehouse, condition = _warehouse(spark, args), F.expr(args.where)
+    cycle.reload_events(warehouse, condition, args.run_time, _gold_options(args), args.since)
+    cycle.deliver_dashboard(warehouse)
+
+
 def _compact_ids(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that loads have added to silver's id table. No event is read."""
     print(f"compacted {_warehouse(spark, args).silver.compact_ids()} ranges of ids")
@@ -220,7 +228,11 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command(_rebuild, "warehouse")
     switch(rebuild, "compact", "first keep one row per event id")
 
-    for sub in (*loads, rebuild, expire, command(_purge, "warehouse", "accounts")):
+    reload = command(_reload, "warehouse")
+    reload.add_argument("--where", required=True, metavar="SQL", help="a condition on silver")
+    reload.add_argument("--since", type=datetime.fromisoformat, help="skip earlier deliveries")
+
+    for sub in (*loads, rebuild, reload, expire, command(_purge, "warehouse", "accounts")):
         switch(sub, "event-time-cursors", "follow event time, and so pass over late events")
         sub.add_argument("--run-time", **time, help="the stamp on new rows; by default now")
 

@@ -11,14 +11,16 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from forgelens.functions.times import instant
 from forgelens.operators.cursors import cursor_times
 from forgelens.plans.bronze import LANDED, land_archives, records_between
 from forgelens.plans.gold import COUNTER_NAMES, GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
 from forgelens.plans.named_gold import NamedGold
 from forgelens.plans.retention import read_history
-from forgelens.plans.silver import WITH_COPIES, SilverLoad, load_silver
+from forgelens.plans.silver import WITH_COPIES, SilverLoad, delete_events, load_silver
 from forgelens.reports.panels import dashboard_panels
 from forgelens.sources.catalog import CatalogTable, Database
 from forgelens.sources.silver_table import Silver
@@ -134,6 +136,28 @@ def backfill(
     return load
 
 
+def reload_events(
+    warehouse: Warehouse,
+    condition: Column,
+    run_time: datetime,
+    options: GoldOptions = GoldOptions(),
+    delivered_since: datetime | None = None,
+) -> SilverLoad:
+    """Take back the events that meet a condition, parse them anew from bronze and rebuild gold.
+
+    Each comes back once, and one that bronze has no record of stays deleted. ``delivered_since``
+    spares older records the parse. Batches that wait for their first load are left to the cycle.
+    """
+    silver = warehouse.silver
+    delete_events(silver, condition)
+    records = records_between(warehouse.bronze, {}, silver.loads.progress.get("bronze_batches", {}))
+    if delivered_since is not None:
+        records = records.where(F.col("emitted_at") >= instant(delivered_since))
+    load = load_silver(silver, records.select(*BRONZE.columns), run_time)
+    update_gold(warehouse, run_time, options, rebuild=True)
+    return load
+
+
 def deliver_dashboard(warehouse: Warehouse) -> list[str]:
     """Store one table per panel if gold has changed; return the names of those written."""
     gold = warehouse.gold.begin()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import json_string, whole_number
@@ -18,18 +18,21 @@ from forgelens.operators.copies import (
     first_deliveries,
     one_row_per_event,
 )
-from forgelens.operators.joins import join_lookup
+from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import parse_events, with_document
 from forgelens.session import concurrently
 from forgelens.sources.scratch import Staged, stage, temporary_staging
 from forgelens.sources.silver_table import QUARANTINE, UNIDENTIFIED, Silver, stage_batch
-from forgelens.tables import EVENT_COLUMNS, LOAD_COLUMN, LONG, PAYLOAD, SILVER
+from forgelens.tables import EVENT_COLUMNS, LOAD_COLUMN, LONG, PAYLOAD, SILVER, Table, columns
 
 log = logging.getLogger(__name__)
 
 # Silver with how many records each row stands for, which a load fills in if the table has it.
 WITH_COPIES = SILVER.with_columns(copies=LONG)
 
+# The ids of the rows that the last deletion set out to remove.
+DELETED_IDS = Table("deleted_ids", columns(event_id=LONG))
+
 
 @dataclass(frozen=True)
 class SilverLoad:
@@ -62,7 +65,7 @@ def load_silver(
     earlier: DataFrame | None = None,
     **progress: Any,
 ) -> SilverLoad:
-    """Parse bronze records and append those whose event id silver has never held.
+    """Parse bronze records and append those whose event id silver has not stored.
 
     By default each new id is stored once, from its first delivery, and records without an id go to
     quarantine, so loading the same records again changes nothing. With ``keep_copies`` only stored
@@ -81,6 +84,7 @@ def load_silver(
     def take_over() -> None:
         if earlier is not None:
             silver.start_from(earlier)
+        _release_ids(silver)
         silver.take_over_inserts(run_time)
 
     batch, _ = concurrently(silver.spark, parse, take_over)
@@ -155,6 +159,37 @@ def _quarantine(silver: Silver, batch: Staged) -> int:
     return silver.quarantine.append(rejects, last + 1)
 
 
+@temporary_staging()
+def delete_events(silver: Silver, condition: Column) -> int:
+    """Remove the rows that meet a condition, so that they can be loaded again; return their number.
+
+    Unlike after an expiry or a purge, an id stops blocking once its last row has gone. Only the
+    partitions with such rows and the ranges of their ids are rewritten. The ids are noted first, so
+    if it stops after the rows have gone, the next load releases them. Rebuild gold afterwards.
+    """
+    _release_ids(silver)
+    silver.finish()
+    meets = F.coalesce(condition, F.lit(False))
+    hits = stage(silver.read().where(meets).select("event_id", *SILVER.partitions.names))
+    if hits.rows:
+        run, partitions = silver.loads.begin(), silver.events.partitions_of(hits.frame)
+        run.replace(DELETED_IDS, hits.frame.select("event_id").dropna().distinct())
+        run.publish(deleting=True)
+        silver.events.rewrite(silver.events.read(partitions).where(~meets), partitions)
+        _release_ids(silver)
+    log.info("deleted %d rows of silver", hits.rows)
+    return hits.rows
+
+
+def _release_ids(silver: Silver) -> None:
+    """End a deletion, if one has begun: unlist those of its ids that no row has any more."""
+    run = silver.loads.begin()
+    if run.progress.get("deleting"):
+        gone = unseen(stage(run.read(DELETED_IDS)), silver.events.read(), ["event_id"])
+        silver.unlist_ids(stage_batch(gone))
+        run.publish(deleting=False)
+
+
 @temporary_staging()
 def compact_silver(silver: Silver) -> DataFrame:
     """Rewrite silver with one row per event id and one partition per day; return the new table.

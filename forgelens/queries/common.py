@@ -31,6 +31,7 @@ REPLAY_CUTOFFS = (
     datetime(2024, 2, 15, tzinfo=timezone.utc),
     datetime(2024, 3, 10, tzinfo=timezone.utc),
 )
+RELOAD_FROM = datetime(2024, 3, 23, tzinfo=timezone.utc)
 HELD_OUT_WEEK = datetime(2024, 2, 19, tzinfo=timezone.utc)
 
 # What a data folder calls the counts that earlier gold runs left.

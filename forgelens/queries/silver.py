@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.plans.silver import SilverLoad, add_action, compact_silver, load_silver
-from forgelens.queries.common import RUN_TIME, bronze_events, new_warehouse, silver_events
+from forgelens.functions.times import instant
+from forgelens.plans.silver import (
+    SilverLoad,
+    add_action,
+    compact_silver,
+    delete_events,
+    load_silver,
+)
+from forgelens.queries.common import (
+    RELOAD_FROM,
+    RUN_TIME,
+    bronze_events,
+    new_warehouse,
+    silver_events,
+)
 from forgelens.sources.silver_table import Silver
 from forgelens.tables import DAY_COLUMN, EVENT_COLUMNS, SILVER
 
@@ -46,6 +59,14 @@ def silver_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def silver_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of silver after the loads of its last days were taken back and bronze was loaded anew."""
+    silver = _existing_silver(spark, data_dir)
+    delete_events(silver, F.col("loaded_at") >= instant(RELOAD_FROM))
+    load_silver(silver, bronze_events(spark, data_dir), RUN_TIME)
+    return silver.read().select(*SILVER.columns)
+
+
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rewritten by event date with one row per id, and how many rows each one replaces."""
     compacted = compact_silver(_existing_silver(spark, data_dir))

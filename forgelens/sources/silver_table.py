@@ -205,6 +205,11 @@ class Silver:
         """Add ids to the id table: for good, or if a ``load`` finishes. Repeats do no harm."""
         self.ids.insert(_id_rows(events, load).repartition(self.ids.buckets, "event_id"))
 
+    def unlist_ids(self, batch: Staged) -> None:
+        """Take the ids of a :func:`stage_batch` out of the id table, by rewriting their ranges."""
+        if ranges := batch.metrics["id_ranges"]:
+            self._list_anew(ranges, self._listed(ranges).join(batch.frame, "event_id", "left_anti"))
+
     def compact_ids(self) -> int:
         """Leave one file per bucket in each range that has more; return how many ranges those were.
 

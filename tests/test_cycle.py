@@ -12,6 +12,7 @@ from forgelens.plans.bronze import UNPACKED_LINES
 from forgelens.plans.cycle import Warehouse, run_cycle
 from forgelens.plans.gold import GoldOptions
 from forgelens.plans.reporting import REPORTS
+from forgelens.plans.retention import expire_silver
 from forgelens.queries.catalog import QUERIES
 from forgelens.sources.staged_csv import write_staged_csv
 from forgelens.sources.store import Store
@@ -28,6 +29,7 @@ from tests.support import (
     in_new_catalog,
     lookup,
     silver_frame,
+    utc,
     write_archive,
     write_parquet,
 )
@@ -134,6 +136,22 @@ def test_the_command_line_runs_a_warehouse(spark, tmp_path, capsys, caplog, monk
     assert "alice" not in run("sql", "SELECT * FROM panel_top_contributors")
 
 
+def test_a_reload_repairs_events_from_bronze_and_leaves_expired_ones_out(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    old = event(3, "ForkEvent", "2023-01-01")
+    warehouse.silver.start_from(silver_frame(spark, [event(1, None), event(2, None), old]))
+    warehouse.bronze.append(bronze_frame(spark, map(document, [event(1), old])), "feed", 0)
+    cycle.load_new_records(warehouse, RUN_TIME)
+    expire_silver(warehouse.silver, utc("2024-01-01"), RUN_TIME)
+    warehouse.bronze.append(bronze_frame(spark, [document(event(4))]), "feed", 1)
+
+    faulty = ["--where", "event_type IS NULL", "--since", "2024-03-01"]
+    cli.main(["reload", "--warehouse", warehouse.root, *faulty])
+    assert lookup(warehouse.silver.read(), "event_id", "event_type") == {1: "PushEvent"}
+    assert type_counts(warehouse) == {"PushEvent": 1, "ForkEvent": 1}
+    assert cycle.load_new_records(warehouse, RUN_TIME).appended == 1
+
+
 def test_the_command_line_loads_tables_by_name(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     Warehouse(spark, str(tmp_path), "by_name")

@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.plans.cycle import Warehouse
-from forgelens.plans.silver import add_action, compact_silver, load_new_deliveries, load_silver
+from forgelens.plans.silver import (
+    add_action,
+    compact_silver,
+    delete_events,
+    load_new_deliveries,
+    load_silver,
+)
 from forgelens.sources.catalog import CatalogTable
 from forgelens.sources.scratch import stage
 from forgelens.sources.silver_table import RANGE_BITS, RANGES, Silver, stage_batch
@@ -198,6 +204,26 @@ def test_a_growing_bronze_table_is_parsed_from_its_last_delivery_on(spark, empty
     assert bag(empty.read(), "event_id") == bag([(1,), (2,), (4,), (5,)])
 
 
+@pytest.mark.parametrize("stop", [None, (CatalogTable, "rewrite"), (Silver, "unlist_ids")])
+def test_an_id_can_be_loaded_again_once_its_last_row_is_deleted(spark, warehouse, stop):
+    far, faulty = 9 << RANGE_BITS, F.col("event_type") == "Faulty"
+    rows = [event(own, "Faulty") for own in (1, 2, far, None)]
+    rows += [event(2, at="2024-01-01"), event(3, kind=None)]
+    warehouse.silver.start_from(silver_frame(spark, rows))
+    if stop:
+        with stopped_at(*stop):
+            delete_events(warehouse.silver, faulty)
+    else:
+        assert [delete_events(warehouse.silver, faulty) for _ in range(2)] == [4, 0]
+    silver = in_new_catalog(warehouse).silver
+    if stop == (CatalogTable, "rewrite"):
+        assert load_ids(silver, 1, 2, 3, far) == 0 and silver.read().count() == len(rows)
+    else:
+        assert [load_ids(own, 1, 2, 3, far) for own in (silver, warehouse.silver)] == [2, 0]
+        kinds = lookup(silver.read(), "event_id", "event_type")
+        assert kinds == {1: "PushEvent", 2: "PushEvent", 3: None, far: "PushEvent"}
+
+
 def test_load_stamps_rise_even_if_the_clock_does_not(spark, empty):
     for event_id in (1, 2):
         load_silver(empty, bronze_frame(spark, [document(event(event_id))]), RUN_TIME)
