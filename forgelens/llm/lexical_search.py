@@ -2,18 +2,20 @@
 
 No text or posting is shuffled. A first pass counts the queries' terms over the whole corpus. In a
 second, every task inverts its own documents, one shard at a time, and passes on only its best few
-for each query. So a term in every document weighs on all tasks alike.
+for each query. So a term in every document weighs on all tasks alike. For a corpus that is
+searched again and again, ``lexical_index`` stores the inverted shards.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate, pairwise
 from math import ceil, floor, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from forgelens.tables import LONG, columns
 _FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
 # Stand in the place of a term's number for the count of documents and of all their terms.
-_DOCUMENTS, _LENGTH = -1, -2
+DOCUMENTS, LENGTH = -1, -2
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ def term_weight(holders: int, documents: int) -> int:
 
 
 @dataclass(frozen=True)
-class _Block:
+class QueryBlock:
     """Some queries: their ids, their terms, and how often each query has which of those."""
 
     ids: pa.Array
@@ -75,7 +77,7 @@ class _Block:
     repeats: list[dict[int, int]]
 
     @classmethod
-    def of(cls, items: pa.Table) -> _Block:
+    def of(cls, items: pa.Table) -> QueryBlock:
         numbers: dict[bytes, int] = {}
         repeats: dict[object, Counter] = {}
         for item, text in zip(items["item_id"].to_pylist(), utf8_values(items["text"])):
@@ -85,11 +87,30 @@ class _Block:
         return cls(ids, pa.array(list(numbers), pa.large_binary()), list(repeats.values()))
 
 
-def _invert(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """Each text's length, and the term, text and count of each posting, sorted in that order."""
+class Shard(NamedTuple):
+    """Some documents' rising ids, and what :func:`invert` finds in their texts."""
+
+    ids: list[int]
+    lengths: np.ndarray
+    terms: np.ndarray
+    holders: np.ndarray
+    frequencies: np.ndarray
+
+
+def searchable(docs: DataFrame) -> DataFrame:
+    """The rows that have both an id and a text."""
+    return docs.select(F.col("doc_id").cast("long"), "text").dropna()
+
+
+def split_terms(texts: pa.Array) -> pa.Array:
+    """Each text's terms, with an empty piece between adjacent separators."""
     folded = pa.array([text.translate(_FOLD) for text in utf8_values(texts)], pa.large_binary())
-    pieces = pc.split_pattern(folded, b" ")
-    tokens, holders = pieces.flatten(), pc.list_parent_indices(pieces).to_numpy()
+    return pc.split_pattern(folded, b" ")
+
+
+def invert(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each split text's length, and the term, text and count of each posting, sorted by those."""
+    tokens, holders = texts.flatten(), pc.list_parent_indices(texts).to_numpy()
     lengths = np.bincount(holders[pc.binary_length(tokens).to_numpy() > 0], minlength=len(texts))
     terms = pc.index_in(tokens, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
     pairs, counts = np.unique((terms * len(texts) + holders)[terms >= 0], return_counts=True)
@@ -101,24 +122,21 @@ def _count_terms(
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(vocabulary) + 2, np.int64)
     for shard in text_shards(batches, shard_bytes):
-        lengths, terms, _, _ = _invert(shard["text"], vocabulary)
+        lengths, terms, _, _ = invert(split_terms(shard["text"]), vocabulary)
         counts += np.bincount(terms, minlength=len(counts))
-        counts[[_DOCUMENTS, _LENGTH]] += np.count_nonzero(lengths), lengths.sum()
-    terms = np.append(np.arange(len(vocabulary)), [_LENGTH, _DOCUMENTS])
+        counts[[DOCUMENTS, LENGTH]] += np.count_nonzero(lengths), lengths.sum()
+    terms = np.append(np.arange(len(vocabulary)), [LENGTH, DOCUMENTS])
     yield pa.record_batch({"term": terms[counts > 0], "count": counts[counts > 0]})
 
 
-def _search_shards(
-    block: _Block, counts: dict[int, int], ranking: Ranking, batches: Iterator[pa.RecordBatch]
+def best_hits(
+    block: QueryBlock, counts: dict[int, int], ranking: Ranking, shards: Iterable[Shard]
 ) -> Iterator[pa.RecordBatch]:
     """A task's best documents for each query. Earlier shards set the score to reach."""
-    documents, length = counts[_DOCUMENTS], counts[_LENGTH]
+    documents, length = counts[DOCUMENTS], counts[LENGTH]
     weights = [term_weight(counts.get(term, 0), documents) for term in range(len(block.vocabulary))]
     leaders: list[list[tuple[int, int]]] = [[] for _ in block.repeats]
-    for shard in text_shards(batches, ranking.shard_bytes):
-        shard = shard.sort_by("doc_id")
-        ids = shard["doc_id"].to_pylist()
-        lengths, terms, holders, frequencies = _invert(shard["text"], block.vocabulary)
+    for ids, lengths, terms, holders, frequencies in shards:
         impacts = ranking.impacts(frequencies, ranking.norms(lengths, documents, length)[holders])
         starts = accumulate(np.bincount(terms, minlength=len(weights)).tolist(), initial=0)
         places = [slice(*bounds) for bounds in pairwise(starts)]
@@ -137,15 +155,27 @@ def _search_shards(
     yield pa.record_batch({"item_id": block.ids.take(queries), "doc_id": doc_ids, "score": scores})
 
 
+def _search_texts(
+    block: QueryBlock, counts: dict[int, int], ranking: Ranking, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def inverted(docs: pa.Table) -> Shard:
+        docs = docs.sort_by("doc_id")
+        found = invert(split_terms(docs["text"]), block.vocabulary)
+        return Shard(docs["doc_id"].to_pylist(), *found)
+
+    shards = map(inverted, text_shards(batches, ranking.shard_bytes))
+    return best_hits(block, counts, ranking, shards)
+
+
 def _search_block(
-    corpus: DataFrame, block: _Block, ranking: Ranking, hits: T.StructType
+    corpus: DataFrame, ranking: Ranking, block: QueryBlock, hits: T.StructType
 ) -> DataFrame:
     count = partial(_count_terms, block.vocabulary, ranking.shard_bytes)
     totals = corpus.select("text").mapInArrow(count, "term long, count long").groupBy("term")
     counts = dict(totals.sum("count").collect())
     if not counts:
         return empty_frame(corpus.sparkSession, hits)
-    return corpus.mapInArrow(partial(_search_shards, block, counts, ranking), hits)
+    return corpus.mapInArrow(partial(_search_texts, block, counts, ranking), hits)
 
 
 def search(docs: DataFrame, queries: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
@@ -160,16 +190,22 @@ def search(docs: DataFrame, queries: DataFrame, ranking: Ranking = Ranking()) ->
     are ignored, and an empty table on either side gives no rows. Queries are taken in blocks of
     about ``block_bytes``, which bounds what the driver and each task hold of them.
     """
+    return rank_in_blocks(queries, ranking, partial(_search_block, searchable(docs), ranking))
+
+
+def rank_in_blocks(
+    queries: DataFrame, ranking: Ranking, find: Callable[[QueryBlock, T.StructType], DataFrame]
+) -> DataFrame:
+    """Have ``find`` give every task's hits for each block of queries, and rank the best of them."""
     if ranking.size < 1:
         raise ValueError("size must be positive")
-    corpus = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     hits = columns(item_id=queries.schema["item_id"].dataType, doc_id=LONG, score=LONG)
     items = stage(queries.select("item_id", "text").dropna(subset="text").distinct())
     blocks = max(1, ceil(items.size() / ranking.block_bytes))
     results = []
     for number in range(blocks):
         own = items.frame.where(F.pmod(F.xxhash64("item_id"), blocks) == number).toArrow()
-        found = _search_block(corpus, _Block.of(own), ranking, hits)
+        found = find(QueryBlock.of(own), hits)
         best = top_per_group(found, ["item_id"], [F.desc("score"), F.asc("doc_id")], ranking.size)
         # Storing a block's result lets go of its queries before the next block is fetched.
         results.append(best if number == blocks - 1 else stage(best).frame)

@@ -8,12 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forgelens.llm import postings
+from forgelens.llm.lexical_index import search_index, write_index
 from forgelens.llm.lexical_search import Ranking, search
 from forgelens.llm.postings import Postings, best_documents
-from forgelens.llm.queries import ranked_search
+from forgelens.llm.queries import ranked_search, read
 from forgelens.llm.statements import RANKED_SEARCH
 from tests.llm.corpus import data_folder, documents, prose
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import assert_same_table, frame, plan_of, run_sql
 
 WEIGHTED_LIST = st.tuples(st.dictionaries(st.integers(0, 29), st.integers(0, 3)), st.integers(0, 3))
 
@@ -55,9 +56,11 @@ def test_odd_rows_rank_alike_however_the_work_is_cut(spark, tmp_path, ranking):
     items = [(n, prose(n, 8)) for n in range(12)] + [(20, "tied tied ka")] * 2
     items += [(21, None), (22, ""), (23, "unknown"), (24, "needle"), (24, "b"), (None, "Été z x 😀")]
     queries = documents(spark, items).withColumnRenamed("doc_id", "item_id")
-    found = search(documents(spark, [*rows, (None, "needle")]), queries, ranking)
+    docs, index = documents(spark, [*rows, (None, "needle")]), str(tmp_path / "index")
     expected = run_sql(RANKED_SEARCH, data_folder(tmp_path, documents=rows, benchmark=items))
-    assert_same_table(found.toArrow(), expected)
+    assert_same_table(search(docs, queries, ranking).toArrow(), expected)
+    write_index(docs.selectExpr("*", "0 AS shard", "0 AS term"), index, ranking.shard_bytes)
+    assert_same_table(search_index(index, queries, ranking).toArrow(), expected)
 
 
 def test_repeated_documents_are_all_ranked_and_empty_tables_give_nothing(spark):
@@ -67,3 +70,20 @@ def test_repeated_documents_are_all_ranked_and_empty_tables_give_nothing(spark):
 
     assert hits([(7, "a")] * 2, [(1, "a")]) == [(1, 1, 7), (1, 2, 7)]
     assert hits([], [(1, "a")]) == hits([(7, "a")], []) == hits([(7, None)], [(1, "a")]) == []
+
+
+def test_a_stored_index_ranks_like_the_statement_and_is_filtered_by_term(spark, sample_dir, tmp_path):
+    index, items = str(tmp_path / "index"), read(spark, sample_dir, "benchmark")
+    write_index(read(spark, sample_dir, "documents"), index, shard_bytes=1 << 18)
+    assert_same_table(search_index(index, items).toArrow(), run_sql(RANKED_SEARCH, sample_dir))
+    assert "PushedFilters: [In(term" in plan_of(search_index(index, items.limit(1)))
+
+
+@pytest.mark.parametrize(
+    ("rows", "asked", "expected"),
+    [([(7, "a")] * 2, ["a"], [7, 7]), ([], ["a"], []), ([(7, "?")], ["a"], []), ([(7, "a")], [], [])],
+)
+def test_an_index_takes_repeated_rows_and_empty_tables(spark, tmp_path, rows, asked, expected):
+    write_index(frame(spark, "doc_id long, text string", rows), str(tmp_path / "index"))
+    queries = documents(spark, list(enumerate(asked))).withColumnRenamed("doc_id", "item_id")
+    assert [row.doc_id for row in search_index(str(tmp_path / "index"), queries).collect()] == expected
