@@ -115,7 +115,7 @@ class CatalogTable:
         return rows if partitions is None else rows.where(self._partition().isin([*partitions]))
 
     def partitions(self, under: str = "") -> list[str]:
-        """The table's partitions, or those ``under`` the first parts of a name. No file is listed."""
+        """All partitions, or those ``under`` the first parts of a name. No file is listed."""
         self._catch_up()
         return self._registered(under)
 
@@ -130,7 +130,8 @@ class CatalogTable:
         Batches that a rewrite has emptied count, so no number is given out twice.
         """
         place = self.table.partitions.names.index(BATCH_COLUMN)
-        held = [("/".join(own[:place]), int(own[place])) for own in map(values_of, self.partitions())]
+        values = map(values_of, self.partitions())
+        held = [("/".join(own[:place]), int(own[place])) for own in values]
         return dict(sorted([*self.progress.get("last_batches", {}).items(), *held]))
 
     def last_batch(self) -> int | None:

@@ -198,7 +198,7 @@ class Silver:
 
     def unused_folders(self) -> list[str]:
         """What may be removed once no job is running and no reader of an older state is left."""
-        parts = (self.events, self.ids, self.quarantine, self.unidentified, self.loads, self.history)
+        parts = self.events, self.ids, self.quarantine, self.unidentified, self.loads, self.history
         return [folder for part in parts for folder in part.unused_folders()]
 
     def list_ids(self, events: DataFrame, load: int | None = None) -> None:
