@@ -23,7 +23,7 @@ from forgelens.sources.datasets import every_file_once
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import observing
 from forgelens.sources.store import Store, default_buckets
-from forgelens.tables import BATCH_COLUMN, DAY_COLUMN, LOAD_COLUMN, Table, quoted, sql_text
+from forgelens.tables import DAY_COLUMN, LOAD_COLUMN, Table, quoted, sql_text
 
 # With this option an overwrite touches only the partitions that it has rows for. Each is staged
 # apart and moved into place whole, so a write that stops leaves no partition half filled.
@@ -93,6 +93,7 @@ class CatalogTable:
         self._rewrites = Store(spark, f"{self.location}/_rewrites")
         self._followed = int(self._entry.get("table_properties", {}).get(_REWRITE, -1))
         self._own_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        self._batch_keys = [key for key in table.partitions.names if key != DAY_COLUMN]
         self._batches: set[str] = set()
         if self._followed < 0 and self.files.exists(self.location):
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -129,10 +130,7 @@ class CatalogTable:
 
         Batches that a rewrite has emptied count, so no number is given out twice.
         """
-        place = self.table.partitions.names.index(BATCH_COLUMN)
-        values = map(values_of, self.partitions())
-        held = [("/".join(own[:place]), int(own[place])) for own in values]
-        return dict(sorted([*self.progress.get("last_batches", {}).items(), *held]))
+        return self._last_batches(self.partitions())
 
     def last_batch(self) -> int | None:
         """The latest batch of a table whose first partition column is the batch."""
@@ -185,8 +183,8 @@ class CatalogTable:
             self.files.make_folder(f"{run.pending}/{self.table.name if stays else _EMPTIED}/{name}")
         declared = self.table.columns + self.table.partitions.names
         added = {f.name: f.dataType.simpleString() for f in rows.schema if f.name not in declared}
-        if BATCH_COLUMN in self.table.partitions.names:
-            progress["last_batches"] = self.last_batches()
+        if self._batch_keys:
+            progress["last_batches"] = self._last_batches(partitions)
         run.publish(columns=run.progress.get("columns", {}) | added, **progress)
         self._follow_rewrites()
 
@@ -224,6 +222,12 @@ class CatalogTable:
         about = dict(self.spark.sql(f"DESCRIBE DATABASE {database}").collect())
         return f"{about['Location']}/{own.strip('`')}-{uuid.uuid4().hex[:8]}"
 
+    def _last_batches(self, partitions: Collection[str]) -> dict[str, int]:
+        """The latest among the batches of some partitions and those that rewrites have recorded."""
+        batches = (values_of(name)[: len(self._batch_keys)] for name in partitions)
+        held = [("/".join(before), int(number)) for *before, number in batches if number != _NULL]
+        return dict(sorted([*self.progress.get("last_batches", {}).items(), *held]))
+
     def _partition(self) -> Column:
         """The name of a row's partition."""
         keys = self.table.partitions.names
@@ -267,9 +271,8 @@ class CatalogTable:
     def _catch_up(self) -> None:
         """Finish a stopped switch, and without a metastore learn what other sessions appended."""
         self._follow_rewrites()
-        keys = [key for key in self.table.partitions.names if key != DAY_COLUMN]
-        if self._own_catalog and keys:
-            batches = set(self._folders_in(self.location, keys))
+        if self._own_catalog and self._batch_keys:
+            batches = set(self._folders_in(self.location, self._batch_keys))
             if batches - self._batches:
                 known = {name.partition(f"/{DAY_COLUMN}=")[0] for name in self._registered()}
                 self._register(batches - self._batches - known)
