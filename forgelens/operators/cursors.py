@@ -62,10 +62,11 @@ def latest_time(events: DataFrame, cursors: Cursors, clock: str = EVENT_TIME) ->
         return rows.agg(F.unix_micros(F.max(clock))).first()[0]
 
     known = [cursor for cursor in cursors.values() if cursor is not None]
-    if not known:
-        return latest(events)
-    recent = latest(rows_after(events, max(known) - 1, clock))
-    return latest(events) if recent is None else recent
+    # The load at the cursor is tried second, as after a compaction it is all of silver.
+    for bound in (max(known), max(known) - 1) if known else ():
+        if (recent := latest(rows_after(events, bound, clock))) is not None:
+            return recent
+    return latest(events)
 
 
 def advanced(cursors: Cursors, latest: int | None, rewind: bool = False) -> Cursors:
