@@ -60,7 +60,13 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a connector's new CSV files and carry them through to the dashboard."""
     warehouse = _warehouse(spark, args)
     load_staged_csv(
-        warehouse.bronze, args.staged, args.run_time, args.header, archive_to=args.archive_to
+        warehouse.bronze,
+        args.staged,
+        args.run_time,
+        args.header,
+        archive_to=args.archive_to,
+        line_end="\r\n" if args.crlf else "\n",
+        set_aside=args.set_aside,
     )
     cycle.load_new_records(warehouse, args.run_time, args.keep_copies)
     cycle.update_gold(warehouse, args.run_time, _gold_options(args), args.rebuild)
@@ -211,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load_csv = command(_load_csv, "warehouse", "staged")
     load_csv.add_argument("--header", nargs="+", default=BRONZE.columns, help="the files' columns")
+    switch(load_csv, "crlf", "rows end in a carriage return and a line feed")
+    switch(load_csv, "set-aside", "list the files that do not fit, and land the others")
     loads = [command(_cycle, "warehouse", "landing"), load_csv]
     for sub in loads:
         switch(sub, "keep-copies", "append repeats of a new event too")

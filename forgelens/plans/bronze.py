@@ -27,20 +27,16 @@ from forgelens.sources.catalog import CatalogTable, folder_digest
 from forgelens.sources.downloads import unpack_blocks, unpacked_lines, unsound_downloads
 from forgelens.sources.files import Files
 from forgelens.sources.scratch import stage, temporary_staging
-from forgelens.sources.staged_csv import read_staged_csv, stream_staged_csv, write_staged_csv
+from forgelens.sources.staged_csv import (
+    check_files,
+    read_staged_csv,
+    stream_staged_csv,
+    stream_unchecked_csv,
+    write_staged_csv,
+)
 from forgelens.sources.store import Store
 from forgelens.streaming.runner import start_stream
-from forgelens.tables import (
-    BRONZE,
-    BY_BATCH,
-    LONG,
-    PAYLOAD,
-    STRING,
-    TIMESTAMP,
-    Table,
-    columns,
-    quoted,
-)
+from forgelens.tables import BRONZE, BY_BATCH, LONG, PAYLOAD, STRING, TIMESTAMP, Table, columns
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +60,15 @@ TAKEN_DOWNLOADS = Table(
     "downloads", UNSOUND_DOWNLOADS.with_columns(last_record=LONG).schema, BY_BATCH
 )
 
+# The staged files that were set aside. It holds none of their text.
+REJECTED_FILES = Table(
+    "rejected_files",
+    columns(
+        file_path=STRING, problem=STRING, bad_rows=LONG, first_bad_row=LONG, rejected_at=TIMESTAMP
+    ),
+    LANDED.partitions,
+)
+
 ARCHIVE_FEED, DOWNLOAD_FEED = "archives", "downloads"
 
 
@@ -138,25 +143,54 @@ def load_staged_csv(
     header: Sequence[str] = BRONZE.columns,
     files_per_batch: int | None = None,
     archive_to: str | None = None,
+    line_end: str = "\n",
+    set_aside: bool = False,
 ) -> int:
     """Append the CSV files that a connector has added to its folder; return the records added.
 
     Each file lands exactly once, whatever its name or age and however often a run stops. ``header``
     names the files' columns in order, and must include the payload. Without an id a record is known
     by a hash of its text, and without a time it has none. Other columns go into ``attributes``.
+
+    A file that does not fit fails every run until it is replaced. With ``set_aside`` it is listed
+    among bronze's rejected files instead and the others land, whatever the order of their columns.
+    That costs one more write of each batch. Deliver the corrected file under a new name.
     """
     if PAYLOAD not in header:
         raise ValueError(f"staged files need the column {PAYLOAD}")
     known = {field.name: field.dataType for field in BRONZE.schema}
     schema = columns(**{name: known.get(name, STRING) for name in header})
-    files = stream_staged_csv(bronze.spark, folder, schema, files_per_batch, archive_to)
-    origin = [instant(run_time).alias("landed_at"), F.col("_metadata.file_name")]
-    if others := [name for name in header if name not in known]:
-        values = F.array(*map(quoted, others))
-        origin.append(F.map_from_arrays(F.lit(others), values).alias("attributes"))
-    records = as_deliveries(files.select(*[name for name in header if name in known], *origin))
     feed = f"csv_{folder_digest(bronze.spark, folder)}"
-    return _follow(bronze, feed, records, lambda batch, number: bronze.append(batch, feed, number))
+    source = (bronze.spark, folder, schema, files_per_batch, archive_to)
+
+    def land(rows: DataFrame, number: int) -> int:
+        return bronze.append(_staged_records(rows, header, run_time), feed, number)
+
+    @temporary_staging()
+    def check_and_land(unchecked: DataFrame, number: int) -> int:
+        rows, rejected = check_files(unchecked, schema)
+        if rejected.rows:
+            # Listed first: once bronze has the batch, a retry no longer looks at it.
+            listed = rejected.frame.withColumn("rejected_at", instant(run_time))
+            bronze.beside(REJECTED_FILES).append(listed, feed, number)
+            log.warning("set %d staged files aside", rejected.rows)
+        return land(rows, number)
+
+    if set_aside:
+        files = stream_unchecked_csv(*source, lineSep=line_end)
+        return _follow(bronze, feed, files, check_and_land)
+    files = stream_staged_csv(*source, lineSep=line_end)
+    return _follow(bronze, feed, files.selectExpr("struct(*) record", "_metadata.file_name"), land)
+
+
+def _staged_records(rows: DataFrame, header: Sequence[str], run_time: datetime) -> DataFrame:
+    """Bronze records from the ``record`` and ``file_name`` of staged rows."""
+    record, others = F.col("record"), [name for name in header if name not in BRONZE.columns]
+    values = [record[name].alias(name) for name in header if name not in others]
+    if others:
+        texts = F.array(*[record[name] for name in others])
+        values.append(F.map_from_arrays(F.lit(others), texts).alias("attributes"))
+    return as_deliveries(rows.select(*values, "file_name", instant(run_time).alias("landed_at")))
 
 
 @temporary_staging()

@@ -8,10 +8,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forgelens.functions.documents import iso_time, whole_number
+from forgelens.operators.joins import join_lookup
 from forgelens.sources.datasets import every_file_once
+from forgelens.sources.scratch import Staged, stage
+from forgelens.tables import LONG, STRING, TIMESTAMP, columns
 
 # A file whose fields may hold line breaks is read by one task, so none may grow without bound.
 RECORDS_PER_FILE = 100_000
@@ -26,6 +31,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_CONVERSIONS = {LONG: whole_number, TIMESTAMP: iso_time}
+
 
 def write_staged_csv(records: DataFrame, folder: str, codec: str | None = None) -> None:
     """Stage records in a folder that does not exist yet."""
@@ -42,6 +49,7 @@ def _strictly() -> dict[str, str]:
         "multiLine": "true",
         "enforceSchema": "false",
         "mode": "FAILFAST",
+        "timeZone": "UTC",
         # Spark nulls every field equal to this value, which by default is the empty string.
         "nullValue": uuid.uuid4().hex,
     }
@@ -58,7 +66,65 @@ def stream_staged_csv(
     schema: T.StructType,
     files_per_batch: int | None = None,
     archive_to: str | None = None,
+    **options: str,
 ) -> DataFrame:
-    """The present and future files in a folder or below it. Each must arrive complete."""
-    options = {**_strictly(), **every_file_once(files_per_batch, archive_to)}
+    """The present and future files in a folder or below it. Each must arrive complete.
+
+    ``options`` override those of Spark's CSV reader, such as ``lineSep``.
+    """
+    options = {**_strictly(), **every_file_once(files_per_batch, archive_to), **options}
     return spark.readStream.schema(schema).options(**options, recursiveFileLookup=True).csv(folder)
+
+
+def stream_unchecked_csv(
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    files_per_batch: int | None = None,
+    archive_to: str | None = None,
+    **options: str,
+) -> DataFrame:
+    """Like :func:`stream_staged_csv`, but with rows and headers as text for :func:`check_files`."""
+    fields = [f"field_{place}" for place in range(len(schema))]
+    as_text = columns(**dict.fromkeys([*fields, "misfit"], STRING))
+    options |= {"header": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
+    return stream_staged_csv(spark, folder, as_text, files_per_batch, archive_to, **options).select(
+        "_metadata.file_path",
+        "_metadata.file_name",
+        F.array(*fields).alias("fields"),
+        F.isnull("misfit").alias("complete"),
+    )
+
+
+def check_files(unchecked: DataFrame, schema: T.StructType) -> tuple[DataFrame, Staged]:
+    """Split a batch into the sound files' ``record`` and ``file_name``, and a list of the others.
+
+    A file is sound if its header has the names of ``schema`` in any order, and every row has a
+    field for each that is empty or converts. Otherwise its ``problem`` is ``wrong_header`` or
+    ``bad_rows``, and none of its rows is returned. The header is row 0 of a file.
+    """
+    # A file is read by one task from its start, so the positions of its rows are consecutive.
+    rows = stage(unchecked.withColumn("position", F.monotonically_increasing_id())).frame
+    places = F.array(*[F.array_position("fields", name) - 1 for name in schema.names])
+    fitting = F.when(F.col("complete") & (F.array_min(places) >= 0), places.cast("array<int>"))
+    first = F.min_by(F.struct("position", "fields", "complete"), "position").alias("first")
+    headers = rows.groupBy("file_path").agg(first).select("file_path", "first.*")
+    headers = headers.select("file_path", F.col("position").alias("start"), fitting.alias("places"))
+    body = join_lookup(rows, stage(headers), ["file_path"])
+    body = body.where("position > start OR places IS NULL")
+
+    values: list[Column] = []
+    sound = F.col("complete") & F.isnotnull("places")
+    for number, field in enumerate(schema):
+        text = F.get("fields", F.get("places", number))
+        value = _CONVERSIONS.get(field.dataType, F.lit)(text)
+        sound &= value.isNotNull() | (F.coalesce(text, F.lit("")) == "")
+        values.append(value.alias(field.name))
+    problem = F.when(F.isnull("places"), "wrong_header").otherwise("bad_rows").alias("problem")
+    misfits = body.where(~sound).groupBy("file_path", problem)
+    first_bad = F.min(F.col("position") - F.col("start")).alias("first_bad_row")
+    rejected = stage(misfits.agg(F.count(F.lit(1)).alias("bad_rows"), first_bad))
+    records = body.select("file_path", "file_name", F.struct(*values).alias("record"))
+    if rejected.rows:
+        records = join_lookup(records, rejected, ["file_path"], "left_anti")
+    return records.drop("file_path"), rejected

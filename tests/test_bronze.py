@@ -1,16 +1,19 @@
 from __future__ import annotations
 
+import csv
 import gzip
 import os
 import random
 from contextlib import nullcontext
 from datetime import timedelta
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from forgelens.plans.bronze import (
+    REJECTED_FILES,
     TAKEN_DOWNLOADS,
     UNPACKED_LINES,
     UNSOUND_DOWNLOADS,
@@ -19,6 +22,7 @@ from forgelens.plans.bronze import (
     load_staged_csv,
     unpack_downloads,
 )
+from forgelens.plans.cycle import Warehouse
 from forgelens.queries.archives import archive_unpack
 from forgelens.reports.archives import audit_downloads
 from forgelens.sources import inflate
@@ -114,6 +118,56 @@ def test_staged_files_with_other_columns_are_refused(bronze, tmp_path):
         load_staged_csv(bronze, str(tmp_path / "csv"), RUN_TIME)
 
 
+@pytest.mark.parametrize("set_aside", [False, True])
+def test_rows_may_end_in_crlf_and_times_without_a_zone_are_utc(bronze, tmp_path, set_aside):
+    pick = random.Random(0)
+    texts = ["".join(pick.choices([*PIECES, "a"], k=pick.randrange(1, 9))) for _ in range(2000)]
+    texts += [None, *PIECES]
+    (tmp_path / "csv").mkdir()
+    with open(tmp_path / "csv" / "1.csv", "w", encoding="utf-8", newline="") as file:
+        rows = [(number, "2024-03-01T05:00:00", text) for number, text in enumerate(texts)]
+        csv.writer(file).writerows([BRONZE.columns, *rows])
+    load_staged_csv(bronze, f"{tmp_path}/csv", RUN_TIME, line_end="\r\n", set_aside=set_aside)
+    assert lookup(bronze.read(), "record_id", PAYLOAD) == dict(enumerate(texts))
+    assert set(bag(bronze.read(), "emitted_at")) == {(utc("2024-03-01 05:00"),)}
+
+
+def test_damaged_files_are_set_aside_whole_and_hold_up_no_other(any_spark, tmp_path):
+    # The damage is made up for the test.
+    head, row = f"record_id,emitted_at,{PAYLOAD}\n", "9,2024-03-01T00:00:00Z,x\n"
+    files = {
+        "reordered": f'{PAYLOAD},record_id,emitted_at\n"a\nb",2,\n"",3,2024-03-01\n,4,""\n',
+        "only_header": head,
+        "empty": "",
+        "no_header": row * 3,
+        "lone_row": row,
+        "wider_header": f"{head.strip()},more\n{row}",
+        "cut": f"{head}{row}{row}9,2024-03",
+        "wide_and_mistyped": f"{head}{row}9,,x,y\nnine,,x\n9,yesterday,x\n{row}",
+    }
+    bronze, folder = Warehouse(any_spark, f"{tmp_path}/warehouse").bronze, tmp_path / "csv"
+    stage_file(folder / "sound", 1)
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    load = partial(load_staged_csv, bronze, str(folder), RUN_TIME)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load()
+    with stopped_at(CatalogTable, "append", after=True):
+        load(set_aside=True)
+    assert [load(set_aside=True), load()] == [4, 0]
+    assert lookup(bronze.read(), "record_id", PAYLOAD) == {1: '{"id":1}', 2: "a\nb", 3: "", 4: None}
+
+    rejected = bronze.beside(REJECTED_FILES).read()
+    found = lookup(rejected, "file_path", "problem", "bad_rows", "first_bad_row")
+    assert {path.rpartition("/")[2]: verdict for path, verdict in found.items()} == {
+        "no_header": ("wrong_header", 3, 0),
+        "lone_row": ("wrong_header", 1, 0),
+        "wider_header": ("wrong_header", 2, 0),
+        "cut": ("bad_rows", 1, 3),
+        "wide_and_mistyped": ("bad_rows", 3, 2),
+    }
+
+
 def test_only_hourly_archives_are_read_and_only_line_feeds_end_lines(spark, tmp_path):
     write_archive(tmp_path, "2024-03-01-5.json.gz", ["a\rb", "c\u2028d"])
     write_archive(tmp_path, "unfinished.json.gz", ["x"])
