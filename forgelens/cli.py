@@ -20,7 +20,7 @@ from forgelens.plans.named_silver import load_named_silver
 from forgelens.plans.purge import purge_accounts
 from forgelens.plans.reporting import REPORTS, refresh_reports
 from forgelens.plans.retention import expire_silver
-from forgelens.plans.silver import add_action, compact_silver
+from forgelens.plans.silver import add_action, compact_silver, repair_ids
 from forgelens.queries.catalog import QUERIES
 from forgelens.session import build_session
 from forgelens.sources.store import Store
@@ -107,6 +107,11 @@ def _compact_ids(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"compacted {_warehouse(spark, args).silver.compact_ids()} ranges of ids")
 
 
+def _repair_ids(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the stored events that silver's id table lacks, so that none is loaded again."""
+    print(f"listed {repair_ids(_warehouse(spark, args).silver)} ids")
+
+
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move old events out of silver. They stay counted, and are not loaded again."""
     warehouse = _warehouse(spark, args)
@@ -247,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_unpack, "downloads", "store")
     command(_add_action, "warehouse")
     command(_compact_ids, "warehouse")
+    command(_repair_ids, "warehouse")
     command(_daily, "warehouse")
 
     models = command(_learn, "warehouse").add_subparsers(dest="model", required=True)

@@ -9,16 +9,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import instant
 from forgelens.operators.cursors import cursor_times
-from forgelens.plans.bronze import LANDED, land_archives, records_between
+from forgelens.plans.bronze import LANDED, REJECTED_FILES, land_archives, records_between
 from forgelens.plans.gold import COUNTER_NAMES, GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
 from forgelens.plans.named_gold import NamedGold
+from forgelens.plans.replay import replay_base, silver_changes
 from forgelens.plans.retention import read_history
 from forgelens.plans.silver import WITH_COPIES, SilverLoad, delete_events, load_silver
 from forgelens.reports.panels import dashboard_panels
@@ -55,8 +56,8 @@ class Warehouse:
         self.gold.switch()
         for name in self.reports.names():
             self.reports.table(name).createOrReplaceTempView(f"report_{name}")
-        silver = self.silver
-        return [self.bronze, silver.events, silver.ids, silver.quarantine, silver.unidentified]
+        raw, silver = [self.bronze, self.bronze.beside(REJECTED_FILES)], self.silver
+        return [*raw, silver.events, silver.ids, silver.quarantine, silver.unidentified]
 
     def unused_folders(self) -> list[str]:
         """What may be removed once no job is running and no reader of an older state is left."""
@@ -113,14 +114,24 @@ def update_gold(
     options: GoldOptions = GoldOptions(),
     rebuild: bool = False,
 ) -> GoldRefresh | None:
-    """Refresh gold if silver has grown or a cursor was edited, or ``rebuild`` it regardless."""
+    """Refresh gold if silver has changed or a cursor was edited, or ``rebuild`` it regardless.
+
+    After a deletion it counts on from a run that never saw the deleted rows, and without one it
+    rebuilds. Readers see the old tables until then.
+    """
     silver, gold = warehouse.silver, warehouse.gold.begin()
-    load, rows = silver.last_finished(), silver.read()
+    load, changes, rows = silver.last_finished(), silver_changes(silver), silver.read()
     state = {"silver_load": load, "cursors": cursor_times(gold.read(CURSORS), COUNTER_NAMES)}
-    if not rebuild and all(gold.progress.get(key) == value for key, value in state.items()):
+    job = refresh_gold
+    if rebuild:
+        job = rebuild_gold
+    elif "cursors" in gold.progress and gold.progress.get("deletions", 0) < changes["deletions"]:
+        base = replay_base(warehouse.gold, silver) if options.count_late_events else None
+        job = partial(refresh_gold, base=base) if base else rebuild_gold
+    elif all(gold.progress.get(key) == value for key, value in state.items()):
         return None
-    job, history = rebuild_gold if rebuild else refresh_gold, read_history(silver)
-    return job(warehouse.gold, rows, run_time, options, history=history, silver_load=load)
+    progress = {"silver_load": load, **changes}
+    return job(warehouse.gold, rows, run_time, options, history=read_history(silver), **progress)
 
 
 def backfill(
@@ -143,7 +154,7 @@ def reload_events(
     options: GoldOptions = GoldOptions(),
     delivered_since: datetime | None = None,
 ) -> SilverLoad:
-    """Take back the events that meet a condition, parse them anew from bronze and rebuild gold.
+    """Take back the events that meet a condition, parse them anew from bronze and correct gold.
 
     Each comes back once, and one that bronze has no record of stays deleted. ``delivered_since``
     spares older records the parse. Batches that wait for their first load are left to the cycle.
@@ -154,7 +165,7 @@ def reload_events(
     if delivered_since is not None:
         records = records.where(F.col("emitted_at") >= instant(delivered_since))
     load = load_silver(silver, records.select(*BRONZE.columns), run_time)
-    update_gold(warehouse, run_time, options, rebuild=True)
+    update_gold(warehouse, run_time, options, rebuild=not options.count_late_events)
     return load
 
 

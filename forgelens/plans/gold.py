@@ -120,14 +120,16 @@ def refresh_gold(
     options: GoldOptions = GoldOptions(),
     only: Sequence[Counter] | None = None,
     history: History | None = None,
+    base: int | None = None,
     **progress: int | None,
 ) -> GoldRefresh:
     """Add the events past each cursor to its counter, replace the summary and move the cursors.
 
     Missing tables and cursors are created. With ``only``, just those counters and their cursors
     are refreshed. The summary, and any counter that is missing, starts from the ``history``.
+    ``base`` is an earlier run to count on from, which undoes all runs since in the same one step.
     """
-    return _refresh(gold.begin(), silver, run_time, options, only, history, progress)
+    return _refresh(gold.begin(base=base), silver, run_time, options, only, history, progress)
 
 
 def rebuild_gold(
@@ -144,6 +146,7 @@ def rebuild_gold(
     ones are complete.
     """
     run = gold.begin(from_empty=True)
+    run.progress["rebuilt_in"] = run.number
     return _refresh(run, silver, run_time, options, None, history, progress)
 
 
@@ -210,7 +213,7 @@ def _refresh(
         cursors=cursors.advanced(before, latest),
         latest=latest,
     )
-    run.publish(clock=options.clock, cursors=refresh.cursors, **progress)
+    run.publish(clock=options.clock, cursors=refresh.cursors, totals=refresh.totals, **progress)
     log.info("added %s events to gold", refresh.added)
     if not options.count_late_events and latest and latest > to_micros(run_time):
         dated = np.datetime64(latest, "us")

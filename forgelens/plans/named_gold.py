@@ -68,9 +68,9 @@ class NamedGold(Store):
         self.root = self.files.qualified(root)
         self.database = database
 
-    def begin(self, from_empty: bool = False) -> Run:
+    def begin(self, from_empty: bool = False, base: int | None = None) -> Run:
         self.switch()
-        return _NamedRun(self, from_empty)
+        return _NamedRun(self, from_empty, base)
 
     def switch(self) -> None:
         """Put all names on the run published last. This may be repeated after a stop."""
@@ -100,20 +100,20 @@ class NamedGold(Store):
 
 
 class _NamedRun(Run):
-    """A run that takes the cursors and counters by name, as they are now."""
+    """A run that takes the cursors and counters by name, unless it starts from another state."""
 
-    def __init__(self, gold: NamedGold, from_empty: bool) -> None:
-        super().__init__(gold, from_empty)
+    def __init__(self, gold: NamedGold, from_empty: bool, base: int | None) -> None:
+        super().__init__(gold, from_empty, base)
         self._gold = gold
-        self._from_empty = from_empty
+        self._by_name = () if from_empty or base is not None else STATE
 
     def has(self, table: Table) -> bool:
-        if table.name not in STATE:
+        if table.name not in self._by_name:
             return super().has(table)
-        return not self._from_empty and self.spark.catalog.tableExists(self._name(table))
+        return self.spark.catalog.tableExists(self._name(table))
 
     def read(self, table: Table) -> DataFrame:
-        if table.name not in STATE:
+        if table.name not in self._by_name:
             return super().read(table)
         if not self.has(table):
             return empty_frame(self.spark, table.schema)
@@ -122,6 +122,9 @@ class _NamedRun(Run):
         return self.spark.table(self._name(table)).select(*table.columns)
 
     def read_buckets(self, table: Table) -> tuple[DataFrame, int | None]:
+        if table.name not in self._by_name:
+            rows, buckets = super().read_buckets(table)
+            return rows, buckets if buckets and buckets == self.buckets(table) else None
         return self.read(table), self.buckets(table) if self.has(table) else None
 
     def buckets(self, table: Table) -> int | None:

@@ -82,6 +82,8 @@ def load_silver(
         return stage_batch(events, without_id=F.count_if(F.isnull("event_id")))
 
     def take_over() -> None:
+        if silver.lacks_ids():
+            raise RuntimeError(f"{silver.events.name} has lost its id table; repair that first")
         if earlier is not None:
             silver.start_from(earlier)
         _release_ids(silver)
@@ -165,16 +167,18 @@ def delete_events(silver: Silver, condition: Column) -> int:
 
     Unlike after an expiry or a purge, an id stops blocking once its last row has gone. Only the
     partitions with such rows and the ranges of their ids are rewritten. The ids are noted first, so
-    if it stops after the rows have gone, the next load releases them. Rebuild gold afterwards.
+    if it stops after the rows have gone, the next load releases them. A warehouse's gold follows
+    with its next update; rebuild any other.
     """
     _release_ids(silver)
     silver.finish()
     meets = F.coalesce(condition, F.lit(False))
-    hits = stage(silver.read().where(meets).select("event_id", *SILVER.partitions.names))
+    found = silver.read().where(meets).select("event_id", "loaded_at", *SILVER.partitions.names)
+    hits = stage(found, earliest=F.min(F.zeroifnull(F.unix_micros("loaded_at"))))
     if hits.rows:
         run, partitions = silver.loads.begin(), silver.events.partitions_of(hits.frame)
         run.replace(DELETED_IDS, hits.frame.select("event_id").dropna().distinct())
-        run.publish(deleting=True)
+        run.publish(deleting=True, deletions=[*silver.deletions(), hits.metrics["earliest"]])
         silver.events.rewrite(silver.events.read(partitions).where(~meets), partitions)
         _release_ids(silver)
     log.info("deleted %d rows of silver", hits.rows)
@@ -190,6 +194,26 @@ def _release_ids(silver: Silver) -> None:
         run.publish(deleting=False)
 
 
+@temporary_staging()
+def repair_ids(silver: Silver) -> int:
+    """List the stored events that the id table lacks, so they block again; return how many ids.
+
+    For a silver that was copied or restored without all of that table, or into whose loads SQL has
+    written. Only the events' id column is read. No id is unlisted, as one without a row may have
+    expired or been purged; for the same reason such an id cannot be recovered once it is lost.
+    """
+    if silver.lacks_ids():
+        silver.loads.begin().publish(lacks_ids=True)
+    silver.finish()
+    stored = stage_batch(silver.events.read(silver.loaded_partitions()).select("event_id"))
+    missing = stage(silver.unlisted_ids(stored))
+    if missing.rows:
+        silver.list_ids(missing.frame)
+    silver.loads.begin().publish(lacks_ids=False)
+    log.info("listed %d ids of silver that blocked no record", missing.rows)
+    return missing.rows
+
+
 @temporary_staging()
 def compact_silver(silver: Silver) -> DataFrame:
     """Rewrite silver with one row per event id and one partition per day; return the new table.

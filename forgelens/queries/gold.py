@@ -13,12 +13,17 @@ from forgelens.functions.times import instant, time_cell_label
 from forgelens.operators.counters import with_share
 from forgelens.plans import gold
 from forgelens.plans.arrivals import DAILY_COUNTS, RUNNING_TOTALS, update_daily_counts
+from forgelens.plans.cycle import update_gold
+from forgelens.plans.silver import delete_events, load_silver
 from forgelens.queries.common import (
+    RELOAD_FROM,
     REPLAY_CUTOFFS,
     RUN_TIME,
     adopt_gold,
     as_it_grew,
+    bronze_events,
     new_store,
+    new_warehouse,
     silver_events,
 )
 from forgelens.reports.panels import gold_overview
@@ -28,6 +33,7 @@ from forgelens.tables import ACTOR_COUNTS, CURSORS, LONG, REPO_COUNTS, SUMMARY,
 
 # Carried counts come from SQL merges, and go on being merged the same way.
 MERGE_ROWS = gold.GoldOptions(one_row_per_key=False)
+BY_ARRIVAL = gold.GoldOptions(incremental_summary=True, count_late_events=True)
 
 
 def _refreshed(
@@ -89,12 +95,28 @@ def gold_refresh_by_arrival(
 ) -> DataFrame:
     """Replay gold with cursors on load time; it ends where a recount does, late events and all."""
     store = new_store(spark, "gold")
-    options = gold.GoldOptions(incremental_summary=True, count_late_events=True)
     for _, seen in as_it_grew(silver_events(spark, data_dir), "loaded_at", cutoffs):
-        gold.refresh_gold(store, seen, RUN_TIME, options)
+        gold.refresh_gold(store, seen, RUN_TIME, BY_ARRIVAL)
     return gold_overview(store.begin().read)
 
 
+def gold_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold once the last days' loads, which it had counted, are replaced from bronze.
+
+    It counts on from the run before those loads, so the correction reads no older event.
+    """
+    warehouse, events = new_warehouse(spark), silver_events(spark, data_dir)
+    recent = F.col("loaded_at") >= instant(RELOAD_FROM)
+    silver = warehouse.silver.start_from(events.where(~recent))
+    update_gold(warehouse, RUN_TIME, BY_ARRIVAL)
+    silver.append(events.where(recent), RELOAD_FROM)
+    update_gold(warehouse, RUN_TIME, BY_ARRIVAL)
+    delete_events(silver, recent)
+    load_silver(silver, bronze_events(spark, data_dir), RUN_TIME)
+    update_gold(warehouse, RUN_TIME, BY_ARRIVAL)
+    return gold_overview(warehouse.gold.begin().read)
+
+
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of all four counters after a recount of the whole of silver."""
     store = new_store(spark, "gold")

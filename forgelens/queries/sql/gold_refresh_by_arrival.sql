@@ -1,21 +1,3 @@
 WITH {{silver}},
-counts AS (
-    SELECT gold_table, item, count(*) AS event_count, sum(count(*)) OVER (PARTITION BY gold_table) AS total
-    FROM (
-        SELECT
-            unnest(['event_distribution', 'top_actors', 'top_repos', 'temporal_patterns']) AS gold_table,
-            unnest([event_type, actor_login, repo_name, strftime(created_at, '%a %-H')]) AS item
-        FROM silver
-        WHERE created_at > TIMESTAMP '1970-01-01'
-    )
-    GROUP BY gold_table, item
-)
-SELECT
-    gold_table,
-    item,
-    event_count,
-    CASE WHEN gold_table <> 'temporal_patterns'
-         THEN (20000 * event_count + total) // nullif(2 * total, 0) / 100.0 END AS percentage
-FROM counts
-QUALIFY gold_table NOT LIKE 'top%'
-    OR row_number() OVER (PARTITION BY gold_table ORDER BY event_count DESC, item NULLS LAST) <= 10
+stored AS (FROM silver),
+{{recounted}}

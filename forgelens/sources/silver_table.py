@@ -102,6 +102,10 @@ class Silver:
         """The id of the latest load, finished or not. It never falls, even if its rows go."""
         return self.loads.progress.get("started")
 
+    def deletions(self) -> list[int]:
+        """For each deletion so far, the earliest ``loaded_at`` of its rows in microseconds."""
+        return self.loads.progress.get("deletions", [])
+
     def read(self, since: int | None = None) -> DataFrame:
         """The events of the loads that have finished by now, or of those after some load."""
         load = F.col(LOAD_COLUMN)
@@ -223,6 +227,24 @@ class Silver:
             self._list_anew(ranges, self._listed(ranges))
         return len(ranges)
 
+    def lacks_ids(self) -> bool:
+        """Whether the id table is gone or half restored, so a load would store events twice."""
+        progress = self.loads.progress
+        if progress.get("lacks_ids"):
+            return True
+        if "finished" not in progress or self.ids.files.names(self.ids.location, "id_range="):
+            return False
+        return not (self.ids.partitions() or self.read().dropna(subset="event_id").isEmpty())
+
+    def unlisted_ids(self, batch: Staged) -> DataFrame:
+        """The distinct ids of a :func:`stage_batch` that the id table lacks."""
+        ids = batch.frame.select("event_id").dropna().distinct()
+        listed = self._listed(batch.metrics["id_ranges"]).withColumn("listed", F.col("event_id"))
+        # Spark would move an anti join, too, to before the batch is hashed like the buckets.
+        in_buckets = ids.repartition(self.ids.buckets, "event_id")
+        found = in_buckets.join(listed.hint("merge"), "event_id", "left")
+        return found.where(F.isnull("listed")).drop("listed")
+
     def _all_ids(self) -> DataFrame:
         # Another session may have added files to a range since this one last listed it.
         self.spark.catalog.refreshTable(self.ids.name)

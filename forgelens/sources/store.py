@@ -48,9 +48,9 @@ class Store:
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
 
-    def begin(self, from_empty: bool = False) -> Run:
-        """Start a run from the state published last, or one that will replace all of it."""
-        return Run(self, from_empty)
+    def begin(self, from_empty: bool = False, base: int | None = None) -> Run:
+        """Start a run from the state published last, from none, or from that of an earlier run."""
+        return Run(self, from_empty, base)
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -132,9 +132,12 @@ class Run:
     Each table can be written once, and different tables from different threads.
     """
 
-    def __init__(self, store: Store, from_empty: bool = False) -> None:
+    def __init__(self, store: Store, from_empty: bool = False, base: int | None = None) -> None:
         numbers = store.numbers()
-        before = next(store.published([] if from_empty else numbers[::-1]), _NO_RUN)
+        candidates = numbers[::-1] if base is None else [base]
+        before = next(store.published([] if from_empty else candidates), _NO_RUN)
+        if base not in (None, before["run"]):
+            raise ValueError(f"{store.root} has no run {base} to start from")
         self.spark = store.spark
         self.number = max(numbers, default=0) + 1
         self.previous: int = before["run"]

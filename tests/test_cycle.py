@@ -169,7 +169,7 @@ def test_the_command_line_takes_staged_csv_and_downloads(spark, tmp_path, monkey
     cli.main(["load-csv", "--warehouse", warehouse.root, "--staged", str(tmp_path / "csv")])
     assert type_counts(warehouse) == {"PushEvent": 1}
 
-    for command in ("add-action", "compact-ids", "daily"):
+    for command in ("add-action", "compact-ids", "repair-ids", "daily"):
         cli.main([command, "--warehouse", warehouse.root])
     assert bag(warehouse.silver.read(), "event_id", "action") == {(1, "opened"): 1}
     assert bag(warehouse.reports.read(DAILY_COUNTS), "event_count") == {(1,): 1}

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from forgelens.plans.silver import (
     delete_events,
     load_new_deliveries,
     load_silver,
+    repair_ids,
 )
 from forgelens.sources.catalog import CatalogTable
 from forgelens.sources.scratch import stage
@@ -171,6 +173,28 @@ def test_compacted_ids_stay_in_their_buckets_and_take_more_loads(spark, warehous
     assert load_ids(in_new_catalog(warehouse).silver, far, 99, *range(46)) == 1
 
 
+def test_a_repair_lists_what_sql_wrote_into_a_load_and_shuffles_no_listed_id(spark, empty):
+    load_ids(empty, 1)
+    rows = ", ".join(f"({own}, {empty.last_load()})" for own in (1, 2, 2, -3, "NULL"))
+    spark.sql(f"INSERT INTO {empty.events.name} (event_id, load_id) VALUES {rows}")
+    plan = plan_of(empty.unlisted_ids(stage_batch(empty.read())))
+    assert "silver_events_ids" in plan and "silver_events_ids" not in "".join(shuffled_scans(plan))
+    assert [repair_ids(empty), repair_ids(empty), load_ids(empty, 1, 2, -3, 4)] == [2, 0, 1]
+
+
+def test_a_silver_copied_without_its_ids_refuses_loads_until_it_is_repaired(spark, empty, tmp_path):
+    load_ids(empty, 1, 9 << RANGE_BITS)
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=shutil.ignore_patterns("*_ids"))
+    copy = Warehouse(spark, str(tmp_path / "copy")).silver
+    with pytest.raises(RuntimeError, match="repair"):
+        load_ids(copy, 1)
+    with stopped_at(Silver, "list_ids", after=True):
+        repair_ids(copy)
+    with pytest.raises(RuntimeError, match="repair"):
+        load_ids(copy, 1)
+    assert [repair_ids(copy), load_ids(copy, 1, 2, 9 << RANGE_BITS)] == [0, 1]
+
+
 def test_earlier_events_are_taken_over_once_even_after_a_stop(spark, empty):
     earlier, bronze = silver_frame(spark, [event(1), event(9, at=None)]), bronze_frame(spark, FIRST_BATCH)
     with stopped_at(Silver, "list_ids"):
