@@ -1,11 +1,13 @@
 """A stored inverted index, so that a search reads the postings of its terms and no text.
 
-The index is one Parquet table, sorted by term, with a row for each term of each shard of documents.
-A term in every document is therefore spread over as many rows, files and tasks as it needs.
+The index is a Parquet table with a row for each term of each shard of documents, so a term in every
+document is spread over as many rows, files and tasks as it needs. It grows by segments, each sorted
+by term. No weight is stored, and so scores stay exact although old segments are never rewritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -31,11 +33,13 @@ from forgelens.llm.lexical_search import (
     split_terms,
 )
 from forgelens.llm.tasks import text_shards, whole_groups
+from forgelens.sources.files import Files
 from forgelens.sources.literals import empty_frame
 from forgelens.sources.scratch import stage, temporary_staging
 
 # A row has the places in its shard of the documents with the term, and how often each has it.
 _INDEX = "term binary, shard long, holders array<int>, counts array<int>, ids array<long>"
+_SHARD = ("segment", "shard")
 # The row of this term, which no text can have, holds its shard's ids, and their lengths as counts.
 _ANY_TERM = pa.array([b""])
 # Up to this many terms also become a filter, which lets the scan skip most of the index.
@@ -73,19 +77,28 @@ def _index_rows(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 @temporary_staging()
-def write_index(docs: DataFrame, path: str, shard_bytes: int = Ranking.shard_bytes) -> None:
-    """Index every term of every whole text into a new folder.
-
-    Documents and terms are those of ``lexical_search.search``: repeated rows all count, rows with a
-    null id or text and other columns are ignored, and no rows give an index that finds nothing.
+def write_index(
+    docs: DataFrame, path: str, shard_bytes: int = Ranking.shard_bytes, segment: int = 0
+) -> None:
+    """Index every term of every whole text as a ``segment``, whose number must be new to the index.
+
+    The segment appears whole or not at all, so a job that stopped can be run again. Documents and
+    terms are those of ``lexical_search.search``: repeated rows all count, rows with a null id or
+    text and other columns are ignored, and no rows give a segment that finds nothing.
     """
+    files, target = Files(docs.sparkSession, path), f"{path}/segment={segment}"
+    if files.exists(target):
+        raise FileExistsError(target)
     rows = searchable(docs).mapInArrow(partial(_index_rows, shard_bytes), _INDEX)
     # Staging fixes which documents each shard has, even if a task must run again.
-    stage(rows, codec="zstd").frame.orderBy("term", "shard").write.parquet(path, compression="zstd")
+    by_term = stage(rows, codec="zstd").frame.orderBy("term", "shard")
+    pending = f"{path}/_pending/{uuid.uuid4().hex}"
+    by_term.write.parquet(pending, compression="zstd")
+    files.rename(pending, target)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
-    for table, bounds in whole_groups(batches, "shard"):
+    for table, bounds in whole_groups(batches, *_SHARD):
         for start, stop in pairwise(bounds.tolist()):
             docs, lists = table[start : start + 1], table[start + 1 : stop]
             sizes = pc.list_value_length(lists["holders"]).to_numpy()
@@ -113,7 +126,7 @@ def _search_block(
     counts = {number: holders for number, holders, _ in sums} | {LENGTH: sum(r[2] for r in sums)}
     if not counts[LENGTH]:
         return empty_frame(index.sparkSession, hits)
-    by_shard = lists.repartition("shard").sortWithinPartitions("shard", "number")
+    by_shard = lists.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "number")
     return by_shard.mapInArrow(lambda rows: best_hits(block, counts, ranking, _shards(rows)), hits)
 
 
@@ -123,5 +136,7 @@ def search_index(path: str, queries: DataFrame, ranking: Ranking = Ranking()) ->
     Only the postings of the queries' terms are shuffled, and a task holds one shard's at a time.
     ``block_bytes`` bounds the terms that are broadcast. Any ranking works with the same index.
     """
-    index = queries.sparkSession.read.schema(_INDEX).parquet(path)
+    if not Files(queries.sparkSession, path).names(path, "segment="):
+        raise FileNotFoundError(f"{path} holds no segment of an index")
+    index = queries.sparkSession.read.schema(f"{_INDEX}, segment long").parquet(path)
     return rank_in_blocks(queries, ranking, partial(_search_block, index, ranking))

@@ -13,8 +13,9 @@ from forgelens.llm.lexical_search import Ranking, search
 from forgelens.llm.postings import Postings, best_documents
 from forgelens.llm.queries import ranked_search, read
 from forgelens.llm.statements import RANKED_SEARCH
+from forgelens.sources.files import Files
 from tests.llm.corpus import data_folder, documents, prose
-from tests.support import assert_same_table, frame, plan_of, run_sql
+from tests.support import assert_same_table, frame, plan_of, run_sql, stopped_at
 
 WEIGHTED_LIST = st.tuples(st.dictionaries(st.integers(0, 29), st.integers(0, 3)), st.integers(0, 3))
 
@@ -87,3 +88,19 @@ def test_an_index_takes_repeated_rows_and_empty_tables(spark, tmp_path, rows, as
     write_index(frame(spark, "doc_id long, text string", rows), str(tmp_path / "index"))
     queries = documents(spark, list(enumerate(asked))).withColumnRenamed("doc_id", "item_id")
     assert [row.doc_id for row in search_index(str(tmp_path / "index"), queries).collect()] == expected
+
+
+def test_an_index_that_grew_by_segments_ranks_like_all_its_documents(spark, tmp_path):
+    rows, index = [(n, prose(n % 70, 20)) for n in range(90)], str(tmp_path / "index")
+    items = [(n, prose(n, 8)) for n in range(12)]
+    queries = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    with stopped_at(Files, "rename"):
+        write_index(documents(spark, rows[30:]), index)
+    with pytest.raises(FileNotFoundError):
+        search_index(index, queries)
+    for segment, own in enumerate([rows[30:], [], rows[:30]]):
+        write_index(documents(spark, own), index, segment=segment)
+    with pytest.raises(FileExistsError):
+        write_index(documents(spark, rows[:30]), index, segment=2)
+    expected = run_sql(RANKED_SEARCH, data_folder(tmp_path, documents=rows, benchmark=items))
+    assert_same_table(search_index(index, queries).toArrow(), expected)
