@@ -99,7 +99,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _learn_lexicons(examples: DataFrame, size: int) -> list[dict[str, float]]:
-    """Each fold's lexicon from the other folds, and last the one from all: ``size`` on average."""
+    """Each fold's lexicon from the other folds, and last the one from all: ``size`` on average.
+
+    A beginning is learned only if toxic texts continue it in several ways. One that stands for a
+    single word there, as ``mor`` may for ``moron``, says nothing of other words such as ``more``.
+    """
     cells = {f"n{fold}_{label}": (fold, label) for fold in range(FOLDS) for label in (0, 1)}
     in_cell = {name: F.expr("fold = {} AND label = {}".format(*own)) for name, own in cells.items()}
     sizes = [F.sum(F.when(own, F.size("words"))).alias(name) for name, own in in_cell.items()]
@@ -107,11 +111,18 @@ def _learn_lexicons(examples: DataFrame, size: int) -> list[dict[str, float]]:
     words = examples.select("fold", "label", F.explode("words").alias("word")).groupBy("word")
     beginnings = [F.when(F.length("word") >= n, F.left("word", F.lit(n))) for n in STEM_LENGTHS]
     stems = F.array_compact(F.array(F.concat("word", F.lit(WORD_END)), *beginnings))
+    following = F.expr("substring(word, length(stem) + 1, 1)")
+
+    def branches(left_out: int) -> Column:
+        toxic = sum(F.col(f"n{fold}_1") for fold in range(FOLDS) if fold != left_out)
+        letter = F.when(toxic > 0, F.ascii(following))
+        return (F.min(letter) < F.max(letter)).alias(f"branches_{left_out}")
+
     counts = (
         words.agg(*[F.count_if(own).alias(name) for name, own in in_cell.items()])
-        .select(F.explode(stems).alias("stem"), *cells)
+        .select(F.explode(stems).alias("stem"), "word", *cells)
         .groupBy("stem")
-        .agg(*[F.sum(name).alias(name) for name in cells])
+        .agg(*[F.sum(name).alias(name) for name in cells], *map(branches, range(FOLDS + 1)))
     )
 
     def weight(left_out: int) -> Column:
@@ -121,7 +132,8 @@ def _learn_lexicons(examples: DataFrame, size: int) -> list[dict[str, float]]:
             count = sum(map(F.col, names))
             rates.append((count + 0.5) / (sum(totals[name] or 0 for name in names) + 1))
             variance += 1 / (count + 1)
-        return F.when(count > 1, F.log(rates[1] / rates[0]) - _CAUTION * F.sqrt(variance))
+        supported = (count > 1) & (F.col("stem").endswith(WORD_END) | F.col(f"branches_{left_out}"))
+        return F.when(supported, F.log(rates[1] / rates[0]) - _CAUTION * F.sqrt(variance))
 
     weights = as_rows({"fold": fold, "weight": weight(fold)} for fold in range(FOLDS + 1))
     strong = counts.select("stem", weights).where(F.col("weight") >= _MIN_WEIGHT)

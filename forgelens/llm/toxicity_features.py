@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import string
+import unicodedata
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -64,7 +65,11 @@ _PASSAGE = 50
 _INSULT, _PROFANE, _THREAT, _PRONOUN = range(1, 5)
 _LISTS = {_INSULT: INSULTS, _PROFANE: PROFANITY, _THREAT: THREATS, _PRONOUN: SECOND_PERSON}
 _KINDS = {word: kind for kind, words in _LISTS.items() for word in words.split()}
-_KINDS |= {f"{word}s": kind for word, kind in _KINDS.items() if kind in (_INSULT, _PROFANE)}
+_KINDS |= {
+    word + ("es" if word.endswith(("s", "ch", "sh")) else "s"): kind
+    for word, kind in _KINDS.items()
+    if kind in (_INSULT, _PROFANE)
+}
 _SEPARATORS = b',;:()[]{}<>"/|='
 _BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _EDGES = string.punctuation.replace("$", "").replace("@", "") + "«»„“”‘’…¡¿"
@@ -72,15 +77,60 @@ _EDGES = string.punctuation.replace("$", "").replace("@", "") + "«»„“”
 _PLAIN_LETTERS = str.maketrans("013457@$!", "oieastasi", ".*_-'’\xad\u200b\u200c\u200d")
 _DISGUISE = re.compile(r"[^\W\d_][\d@$!*._\xad\u200b-\u200d]+[^\W\d_]|^[\d$][^\W\d_]{2}")
 _STRETCHED = re.compile(r"([^\W\d_])\1\1+")
+_REPEATED = re.compile(r"(.)(?=\1)")
+# Cyrillic and Greek letters that pass for Latin ones; l and i, as 1 stands for both; and accents.
+_LOOKALIKES = str.maketrans("аеікорсухѕαεικνορτυl", "aeikopcyxsaeikvoptui")
+_LOOKALIKES |= dict.fromkeys(range(0x300, 0x370))
+# Doubled or foreign letters are common, so alone they hide only a word of at least these lengths.
+_HIDDEN_BY_DOUBLING, _HIDDEN_BY_SCRIPT = 6, 4
+
+
+def _skeleton(word: str) -> str:
+    """What is left of a word whichever look-alikes spell it and however often each is repeated."""
+    return _REPEATED.sub("", unicodedata.normalize("NFKD", word).lower().translate(_LOOKALIKES))
+
+
+_ABUSE = [word for word, kind in _KINDS.items() if kind != _PRONOUN]
+_BY_SKELETON = {_skeleton(word): word for word in reversed(_ABUSE)}
+_SPELLED_OUT = r"(?i)\b(?:{})\b".format("|".join(map(" ".join, sorted(_ABUSE, reverse=True))))
+
+
+def _unmasked(word: str) -> str | None:
+    """The listed word that one like ``f*ck`` stands for. Of several, profanity is the likeliest."""
+    fitting = [
+        listed
+        for listed in _ABUSE
+        if len(listed) == len(word) and all(a in ("*", b) for a, b in zip(word, listed))
+    ]
+    return min(fitting, key=lambda listed: _KINDS[listed] != _PROFANE, default=None)
 
 
 def plain_word(token: str) -> tuple[str, bool]:
     """The word that a token stands for, and whether it was disguised like ``1d10t``."""
     word, disguised = token.strip(_EDGES).lower(), False
-    if not word.isalpha() and not word.isdigit():
+    if word in _KINDS or word.isdigit():
+        return word, False
+    if not word.isalpha():
+        if "*" in word and (listed := _unmasked(word)):
+            return listed, True
         word, disguised = word.translate(_PLAIN_LETTERS), bool(_DISGUISE.search(word))
-    word, stretches = _STRETCHED.subn(r"\1", word)
-    return word, disguised or stretches > 0
+    if word.isascii() and not disguised and not _REPEATED.search(word):
+        return word, False
+    plain, stretches = _STRETCHED.subn(r"\1", word)
+    disguised |= stretches > 0
+    shortest = 1 if disguised else _HIDDEN_BY_DOUBLING if word.isascii() else _HIDDEN_BY_SCRIPT
+    listed = _BY_SKELETON.get(_skeleton(word), "")
+    return (listed, True) if shortest <= len(listed) <= len(word) else (plain, disguised)
+
+
+def _join_spelled_out(texts: pa.Array) -> pa.Array:
+    """Turn listed words like ``i d i o t`` into ``i.d.i.o.t``, which is one disguised token."""
+    found = pc.match_substring_regex(texts, _SPELLED_OUT)
+    joined = [
+        re.sub(_SPELLED_OUT, lambda letters: letters[0].replace(" ", "."), text)
+        for text in texts.filter(found).to_pylist()
+    ]
+    return pc.replace_with_mask(texts, found, pa.array(joined, texts.type)) if joined else texts
 
 
 @dataclass(frozen=True)
@@ -96,7 +146,7 @@ class Tokens:
     def of(cls, given: pa.Array) -> Tokens:
         texts = list(utf8_values(given))
         blanked = [text.translate(_BLANKS).decode(errors="replace") for text in texts]
-        pieces = pc.utf8_split_whitespace(pa.array(blanked, pa.large_string()))
+        pieces = pc.utf8_split_whitespace(_join_spelled_out(pa.array(blanked, pa.large_string())))
         filled = pc.not_equal(pieces.flatten(), "")
         coded = pieces.flatten().filter(filled).dictionary_encode()
         owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()

@@ -50,8 +50,31 @@ def test_disguises_are_seen_through(token):
     assert plain_word(token) == ("idiot", True)
 
 
+@pytest.mark.parametrize(
+    ("word", "tokens"),
+    {
+        "idiot": ["idiоt", "ｉｄｉｏｔ", "ÍDÍÓT", "id**t", "𝐈𝐃𝐈𝐎𝐓"],
+        "asshole": ["asssshole", "a$$h0le", "a**hole"],
+        "fool": ["foooool", "f00l"],
+        "worthless": ["w0rth1ess", "worthlesss"],
+        "stupid": ["stuupid"],
+        "shit": ["s**t", "sh*t"],
+    }.items(),
+)
+def test_masks_look_alikes_and_stretched_double_letters_are_seen_through(word, tokens):
+    assert [plain_word(token) for token in tokens] == [(word, True)] * len(tokens)
+
+
 def test_plain_words_and_numbers_are_no_disguise():
     assert not any(plain_word(token)[1] for token in ("Idiot!", "1000", "you're", "well-known"))
+    for token in ("as", "às", "assess", "looser", "hatte", "shot", "pis", "café", "россия", "kill"):
+        assert plain_word(token) == (token, False)
+
+
+def test_a_listed_word_that_is_spelled_out_counts_as_one_disguised_word():
+    spelled, plain, joined = features("you are a L O S E R !", "a b c d e", "you are a L.O.S.E.R !")
+    assert spelled["obfuscated_offence_density"] == joined["obfuscated_offence_density"] == 1 / 5
+    assert not plain["obfuscation_density"] and plain["log_words"] == pytest.approx(np.log(5))
 
 
 def test_features_are_those_worked_out_by_hand_and_stay_within_their_text():
@@ -94,6 +117,12 @@ def test_unseen_texts_are_judged_by_listed_and_learned_words(spark, model):
     assert np.mean(right) > 0.98 and "grob" in model.lexicon
 
 
+def test_harmless_words_that_begin_like_one_insult_are_not_held_against_a_text(spark, model):
+    harmless = f"{prose(1, 50)} the student lost an idiom while studying the group of losses"
+    assert by_id(score_toxicity(documents(spark, [(1, harmless)]), model), "score")[1] < 0.5
+    assert not {"gro", "idi", "los", "stu"} & model.lexicon.keys()
+
+
 def test_odd_rows_are_scored_and_long_texts_to_their_end(spark, model):
     long = prose(1, 60_000)
     rows = [(1, None), (2, ""), (3, long), (4, long + " you idiot" * 4000), *[(None, text(0))] * 2]
