@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.plans import cycle, learning
-from forgelens.plans.arrivals import update_daily_counts, update_daily_sketches
 from forgelens.plans.bronze import load_staged_csv, unpack_downloads
 from forgelens.plans.gold import GoldOptions, refresh_gold
 from forgelens.plans.named_silver import load_named_silver
@@ -134,10 +133,7 @@ def _add_action(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add newly loaded events to the stored counts and sketches per date and event type."""
-    warehouse = _warehouse(spark, args)
-    silver = warehouse.silver.read()
-    update_daily_counts(warehouse.reports, silver)
-    update_daily_sketches(warehouse.reports, silver)
+    cycle.update_daily(_warehouse(spark, args))
 
 
 def _learn(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -182,14 +178,14 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that no current table uses, for a retention job."""
-    holders = [_warehouse(spark, args)]
+    folders = _warehouse(spark, args).unused_folders(args.keep_gold)
     if args.store:
         store = Store(spark, args.store)
         kept = [t for t in STREAM_TABLES if store.files.exists(f"{store.root}/{t.name}")]
-        holders += [store, *(activity.day_table(store, table) for table in kept)]
-    for holder in holders:
-        for folder in holder.unused_folders():
-            print(folder)
+        for holder in (store, *(activity.day_table(store, table) for table in kept)):
+            folders += holder.unused_folders()
+    for folder in folders:
+        print(folder)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -274,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(_unused, "warehouse")
     sub.add_argument("--store", metavar="FOLDER", help="that of a stream, to list as well")
+    sub.add_argument("--keep-gold", type=int, default=0, help="how many of gold's runs to spare")
 
     sub = command(_query, "data")
     sub.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

@@ -6,6 +6,8 @@ stamped later than the one before and becomes visible as a whole, as the silver
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from forgelens.reports.estimates import daily_sketches, merge_sketches
 from forgelens.sources.literals import constant_frame
 from forgelens.sources.scratch import stage, temporary_staging
 from forgelens.sources.store import Run, Store
-from forgelens.tables import BINARY, DATE, INT, LONG, STRING, TIMESTAMP, Table, columns
+from forgelens.tables import BINARY, DATE, INT, LONG, STRING, TIMESTAMP, Table, columns, day_label
 
 DAILY_COUNTS = Table(
     "daily_counts",
@@ -48,27 +50,39 @@ def _last_load() -> Column:
     return F.unix_micros(F.max("loaded_at"))
 
 
+def _kept_and_new(
+    stored: DataFrame, silver: DataFrame, cursor: int | None, recount: Collection[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a daily table that stay, and the events to add to them."""
+    new = _loaded_after(silver, cursor)
+    if not recount:
+        return stored, new
+    stale = day_label().isin([*recount])
+    return stored.where(~stale), new.where(~stale).unionByName(silver.where(stale))
+
+
 @temporary_staging()
-def update_daily_counts(store: Store, silver: DataFrame) -> None:
+def update_daily_counts(store: Store, silver: DataFrame, recount: Collection[str] = ()) -> None:
     """Add newly loaded rows to the count of their own date and type, so late events correct it.
 
-    ``first_run`` and ``last_run`` number the calls that added to a row.
+    ``first_run`` and ``last_run`` number the calls that added to a row. The days in ``recount``,
+    each a ``day_label``, are counted anew from their partitions of silver.
     """
     run = store.begin()
     run_no = run.progress.get("daily_counts_runs", 0) + 1
+    cursor = run.progress.get("daily_counts_cursor")
+    kept, events = _kept_and_new(run.read(DAILY_COUNTS), silver, cursor, recount)
+    by_day = events.groupBy(utc_date("created_at").alias("event_date"), "event_type")
     new = stage(
-        _loaded_after(silver, run.progress.get("daily_counts_cursor"))
-        .groupBy(utc_date("created_at").alias("event_date"), "event_type")
-        .agg(F.count(F.lit(1)).alias("event_count"), F.max("loaded_at").alias("loaded_at")),
-        last_load=_last_load(),
+        by_day.agg(F.count(F.lit(1)).alias("event_count"), F.max("loaded_at").alias("loaded_at")),
+        last_load=F.greatest(_last_load(), F.lit(cursor)),
     )
-    if new.rows:
+    if new.rows or recount:
         stamped = new.frame.drop("loaded_at").withColumns(
             {"first_run": F.lit(run_no), "last_run": F.lit(run_no)}
         )
         merged = (
-            run.read(DAILY_COUNTS)
-            .unionByName(stamped)
+            kept.unionByName(stamped)
             .groupBy("event_date", "event_type")
             .agg(
                 F.sum("event_count").alias("event_count"),
@@ -81,12 +95,13 @@ def update_daily_counts(store: Store, silver: DataFrame) -> None:
     run.publish(daily_counts_runs=run_no)
 
 
-def update_daily_sketches(store: Store, silver: DataFrame) -> None:
-    """Merge newly loaded rows into the sketches of their own date and type."""
+def update_daily_sketches(store: Store, silver: DataFrame, recount: Collection[str] = ()) -> None:
+    """Merge new rows into the sketches of their own date and type, and ``recount`` some days."""
     run = store.begin()
-    events = _loaded_after(silver, run.progress.get("daily_sketches_cursor"))
+    cursor = run.progress.get("daily_sketches_cursor")
+    kept, events = _kept_and_new(run.read(DAILY_SKETCHES), silver, cursor, recount)
     last_added = F.max("loaded_at").alias("loaded_at")
-    sketches = run.read(DAILY_SKETCHES).unionByName(daily_sketches(events, last_added))
+    sketches = kept.unionByName(daily_sketches(events, last_added))
     merged = merge_sketches(sketches, last_added)
     written = run.replace(DAILY_SKETCHES, merged, last_load=_last_load())
     run.publish(daily_sketches_cursor=written.metrics["last_load"])

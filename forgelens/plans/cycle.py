@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import instant
 from forgelens.operators.cursors import cursor_times
+from forgelens.plans.arrivals import update_daily_counts, update_daily_sketches
 from forgelens.plans.bronze import LANDED, REJECTED_FILES, land_archives, records_between
 from forgelens.plans.gold import COUNTER_NAMES, GoldOptions, GoldRefresh, rebuild_gold, refresh_gold
 from forgelens.plans.named_gold import NamedGold
-from forgelens.plans.replay import replay_base, silver_changes
-from forgelens.plans.retention import read_history
+from forgelens.plans.replay import replay_base, runs_since_rebuild, silver_changes
+from forgelens.plans.retention import last_expired_day, read_history
 from forgelens.plans.silver import WITH_COPIES, SilverLoad, delete_events, load_silver
 from forgelens.reports.panels import dashboard_panels
 from forgelens.sources.catalog import CatalogTable, Database
@@ -59,10 +60,16 @@ class Warehouse:
         raw, silver = [self.bronze, self.bronze.beside(REJECTED_FILES)], self.silver
         return [*raw, silver.events, silver.ids, silver.quarantine, silver.unidentified]
 
-    def unused_folders(self) -> list[str]:
-        """What may be removed once no job is running and no reader of an older state is left."""
+    def unused_folders(self, keep_gold_runs: int = 0) -> list[str]:
+        """What may be removed once no job is running and no reader of an older state is left.
+
+        The latest ``keep_gold_runs`` stay for a correction to count on from, but none from before a
+        rebuild, as those may hold purged accounts.
+        """
         layers = (self.bronze, self.silver, self.gold, self.dashboard, self.reports)
-        return [folder for layer in layers for folder in layer.unused_folders()]
+        kept = set(map(self.gold.run_folder, runs_since_rebuild(self.gold)[:keep_gold_runs]))
+        unused = [folder for layer in layers for folder in layer.unused_folders()]
+        return [folder for folder in unused if kept.isdisjoint({folder, folder.rpartition("/")[0]})]
 
 
 @dataclass(frozen=True)
@@ -134,6 +141,20 @@ def update_gold(
     return job(warehouse.gold, rows, run_time, options, history=read_history(silver), **progress)
 
 
+def update_daily(warehouse: Warehouse) -> None:
+    """Add new loads to the daily counts and sketches, and recount the days of deleted events.
+
+    A day that has begun to expire cannot be recounted, and keeps counting what was deleted from it.
+    """
+    silver, store = warehouse.silver, warehouse.reports
+    deletions, rows, expired = silver.deletions(), silver.read(), last_expired_day(silver)
+    unseen = deletions[store.progress.get("daily_deletions", 0) :]
+    days = {day for deletion in unseen for day in deletion.days if not day or day > expired}
+    update_daily_counts(store, rows, days)
+    update_daily_sketches(store, rows, days)
+    store.begin().publish(daily_deletions=len(deletions))
+
+
 def backfill(
     warehouse: Warehouse, landing: str, run_time: datetime, options: GoldOptions = GoldOptions()
 ) -> SilverLoad | None:

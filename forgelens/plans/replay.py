@@ -27,6 +27,12 @@ def silver_changes(silver: Silver) -> dict[str, int]:
     return {"deletions": len(silver.deletions()), "history_run": silver.history.begin().previous}
 
 
+def runs_since_rebuild(gold: Store) -> list[int]:
+    """The numbers of gold's runs from the latest back to the last rebuild."""
+    rebuilt = gold.progress.get("rebuilt_in", 0)
+    return [number for number in reversed(gold.numbers()) if number >= rebuilt]
+
+
 def replay_base(gold: Store, silver: Silver) -> int | None:
     """The latest run from which a refresh equals a recount; None if gold must be rebuilt.
 
@@ -38,10 +44,9 @@ def replay_base(gold: Store, silver: Silver) -> int | None:
     def saw_no_deleted_row(progress: Mapping[str, Any]) -> bool:
         reached = [*progress["cursors"].values(), progress.get("totals_cursor") or 0]
         later = deletions[progress.get("deletions", 0) :]
-        return None not in reached and all(max(reached) < loaded_at for loaded_at in later)
+        return None not in reached and all(max(reached) < own.loaded_at for own in later)
 
-    rebuilt = gold.progress.get("rebuilt_in", 0)
-    for record in gold.published([n for n in reversed(gold.numbers()) if n >= rebuilt]):
+    for record in gold.published(runs_since_rebuild(gold)):
         progress = record["progress"]
         if progress.get("clock") != LOAD_TIME or progress.get("history_run") != history_run:
             return None

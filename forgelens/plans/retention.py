@@ -10,6 +10,7 @@ import logging
 from datetime import datetime
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,12 +51,18 @@ def expire_silver(
     if count := expired.count():
         run = silver.history.begin()
         _add_to_history(run, expired, run_time, bot_marker)
-        run.publish(expiry=expiry)
+        last_day = str(np.datetime64(expiry["before"] - 1, "us").astype("datetime64[D]"))
+        run.publish(expiry=expiry, last_day=max(last_day, last_expired_day(silver)))
         _remove_expired(silver)
     log.info("expired %d rows of silver", count)
     return count
 
 
+def last_expired_day(silver: Silver) -> str:
+    """The label of the latest day that silver no longer has whole; empty if nothing has expired."""
+    return silver.history.progress.get("last_day", "")
+
+
 def read_history(silver: Silver) -> History | None:
     """What gold starts from in the place of the expired events; None if none have expired."""
     run = silver.history.begin()

@@ -22,8 +22,17 @@ from forgelens.operators.joins import join_lookup, unseen
 from forgelens.operators.parsing import parse_events, with_document
 from forgelens.session import concurrently
 from forgelens.sources.scratch import Staged, stage, temporary_staging
-from forgelens.sources.silver_table import QUARANTINE, UNIDENTIFIED, Silver, stage_batch
-from forgelens.tables import EVENT_COLUMNS, LOAD_COLUMN, LONG, PAYLOAD, SILVER, Table, columns
+from forgelens.sources.silver_table import QUARANTINE, UNIDENTIFIED, Deletion, Silver, stage_batch
+from forgelens.tables import (
+    EVENT_COLUMNS,
+    LOAD_COLUMN,
+    LONG,
+    PAYLOAD,
+    SILVER,
+    Table,
+    columns,
+    day_label,
+)
 
 log = logging.getLogger(__name__)
 
@@ -174,11 +183,13 @@ def delete_events(silver: Silver, condition: Column) -> int:
     silver.finish()
     meets = F.coalesce(condition, F.lit(False))
     found = silver.read().where(meets).select("event_id", "loaded_at", *SILVER.partitions.names)
-    hits = stage(found, earliest=F.min(F.zeroifnull(F.unix_micros("loaded_at"))))
+    earliest = F.min(F.zeroifnull(F.unix_micros("loaded_at")))
+    hits = stage(found, loaded_at=earliest, days=F.collect_set(day_label()))
     if hits.rows:
         run, partitions = silver.loads.begin(), silver.events.partitions_of(hits.frame)
         run.replace(DELETED_IDS, hits.frame.select("event_id").dropna().distinct())
-        run.publish(deleting=True, deletions=[*silver.deletions(), hits.metrics["earliest"]])
+        deletion = Deletion(hits.metrics["loaded_at"], sorted(hits.metrics["days"]))
+        run.publish(deleting=True, deletions=[*silver.deletions(), deletion])
         silver.events.rewrite(silver.events.read(partitions).where(~meets), partitions)
         _release_ids(silver)
     log.info("deleted %d rows of silver", hits.rows)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +73,13 @@ def is_expired(before: int, last_load: int) -> Column:
     return (F.col("created_at") < instant(before)) & (F.col(LOAD_COLUMN) <= last_load)
 
 
+class Deletion(NamedTuple):
+    """The earliest load time of some deleted rows in microseconds, and the labels of their days."""
+
+    loaded_at: int
+    days: list[str]
+
+
 class Silver:
     """The table of events, and the tables and records that are named after it."""
 
@@ -102,9 +109,9 @@ class Silver:
         """The id of the latest load, finished or not. It never falls, even if its rows go."""
         return self.loads.progress.get("started")
 
-    def deletions(self) -> list[int]:
-        """For each deletion so far, the earliest ``loaded_at`` of its rows in microseconds."""
-        return self.loads.progress.get("deletions", [])
+    def deletions(self) -> list[Deletion]:
+        """Each deletion so far, for the jobs that had counted its rows."""
+        return [Deletion(*own) for own in self.loads.progress.get("deletions", [])]
 
     def read(self, since: int | None = None) -> DataFrame:
         """The events of the loads that have finished by now, or of those after some load."""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgelens.functions.times import utc_date
@@ -33,6 +34,11 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
+def day_label() -> Column:
+    """A row's day as text like ``2024-03-01``, which is empty if it has none."""
+    return F.coalesce(F.col(DAY_COLUMN).cast("string"), F.lit(""))
+
+
 def quoted(name: str) -> str:
     """Any name as an identifier in SQL."""
     return "`" + name.replace("`", "``") + "`"

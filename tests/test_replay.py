@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from forgelens.plans.cycle import update_gold
+from forgelens.plans.arrivals import DAILY_COUNTS, DAILY_SKETCHES
+from forgelens.plans.cycle import update_daily, update_gold
 from forgelens.plans.gold import GoldOptions
 from forgelens.plans.replay import replay_base
 from forgelens.plans.retention import expire_silver
@@ -59,6 +60,8 @@ def test_deleted_events_leave_gold_although_no_earlier_load_is_read(warehouse):
     path.write_bytes(sound)
     delete(warehouse, 5)
     assert replay_base(warehouse.gold, warehouse.silver) == 1
+    first_run = warehouse.gold.run_folder(1)
+    assert [first_run in warehouse.unused_folders(kept) for kept in (2, 3)] == [True, False]
 
 
 @pytest.mark.parametrize("between", ["edit", "rebuild", "expiry"])
@@ -81,3 +84,21 @@ def test_cursors_on_event_time_are_rebuilt_after_a_deletion(warehouse):
     delete(warehouse, 2)
     update_gold(warehouse, RUN_TIME)
     assert_shown(warehouse, 1)
+    assert warehouse.gold.run_folder(1) in warehouse.unused_folders(keep_gold_runs=9)
+
+
+def test_daily_tables_count_a_reloaded_event_once_and_keep_expired_days(spark, warehouse):
+    def load(*events):
+        rows = [event(own, at=day and f"2024-01-0{day}") for own, day in events]
+        warehouse.silver.append(silver_frame(spark, rows), RUN_TIME)
+        update_daily(warehouse)
+
+    load((1, 1), (2, 2), (3, 2), (4, 3), (5, None), (6, 4))
+    expire_silver(warehouse.silver, utc("2024-01-02"), RUN_TIME)
+    load((7, 1))
+    assert delete_events(warehouse.silver, F.col("event_id").isin(2, 4, 5, 7)) == 4
+    update_daily(warehouse)
+    load((2, 2), (5, None))
+    for table, undated in ((DAILY_COUNTS, {None: 1}), (DAILY_SKETCHES, {})):
+        counts = warehouse.reports.read(table).withColumn("day", F.day("event_date"))
+        assert lookup(counts, "day", "event_count") == {1: 2, 2: 2, 4: 1, **undated}

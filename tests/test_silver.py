@@ -184,7 +184,8 @@ def test_a_repair_lists_what_sql_wrote_into_a_load_and_shuffles_no_listed_id(spa
 
 def test_a_silver_copied_without_its_ids_refuses_loads_until_it_is_repaired(spark, empty, tmp_path):
     load_ids(empty, 1, 9 << RANGE_BITS)
-    shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=shutil.ignore_patterns("*_ids"))
+    id_table = shutil.ignore_patterns("*_ids")
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=id_table)
     copy = Warehouse(spark, str(tmp_path / "copy")).silver
     with pytest.raises(RuntimeError, match="repair"):
         load_ids(copy, 1)
