@@ -124,14 +124,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets, with counts and a digest of those that patterns alone find."""
+    """Every document's secrets, with counts and a digest of those that patterns alone find.
+
+    Each of those spans its whole match, so an assignment starts at its keyword.
+    """
     secrets = F.col("secrets")
     counts = [
         F.size(F.expr(f"filter(secrets, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}")
         for kind in PATTERN_KINDS
     ]
     by_pattern = F.filter(secrets, lambda secret: secret.kind.isin(*PATTERN_KINDS))
-    return scan_secrets(read(spark, data_dir, "documents")).select(
+    return scan_secrets(read(spark, data_dir, "documents"), whole_assignments=True).select(
         "doc_id",
         *counts,
         F.sha2(span_list(by_pattern), 256).alias("base_sha256"),

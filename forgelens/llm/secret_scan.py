@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import accumulate
 from math import ceil
 
@@ -44,10 +45,10 @@ _MAY_HOLD_SECRET = (
 Secret = tuple[str, int, int, str | None]
 
 
-def _by_pattern(text: str) -> Iterator[Secret]:
+def _by_pattern(text: str, whole_assignments: bool) -> Iterator[Secret]:
     for match in _ASSIGN.finditer(text):
         if len(match[2]) >= _MIN_ASSIGNED:
-            yield "assign", *match.span(2), None
+            yield "assign", *match.span(0 if whole_assignments else 2), None
     for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
         for match in pattern.finditer(text):
             yield kind, *match.span(), None
@@ -112,25 +113,27 @@ def _tokens(text: str) -> Iterator[Secret]:
             yield "signed_token", *match.span(), algorithm
 
 
-def secrets_in(text: str) -> list[Secret]:
+def secrets_in(text: str, whole_assignments: bool = False) -> list[Secret]:
     """All secrets of a text, by start and then in the order of the kinds."""
-    return sorted([*_by_pattern(text), *_keys(text), *_tokens(text)], key=lambda found: found[1])
+    secrets = [*_by_pattern(text, whole_assignments), *_keys(text), *_tokens(text)]
+    return sorted(secrets, key=lambda found: found[1])
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, whole_assignments: bool = False) -> DataFrame:
     """Add the ``secrets`` of each text: their ``kind``, ``start``, ``end`` and ``format``.
 
     Positions are code points with exclusive ends, and the secrets themselves are not copied. The
     ``PATTERN_KINDS`` are leftmost matches that do not overlap within a kind; an ``assign`` span is
-    the assigned value. The ``CONFIRMED_KINDS`` are base64 or hexadecimal runs, on one line or
-    wrapped and after whatever text, that decode to a PKCS #1, PKCS #8, SEC 1, DSA, OpenSSH or
-    OpenPGP private key, and JSON Web Signatures whose header and signature agree. Spans of
-    different kinds may overlap.
+    the assigned value, or with ``whole_assignments`` reaches from the keyword to the value's end.
+    The ``CONFIRMED_KINDS`` are base64 or hexadecimal runs, on one line or wrapped and after
+    whatever text, that decode to a PKCS #1, PKCS #8, SEC 1, DSA, OpenSSH or OpenPGP private key,
+    and JSON Web Signatures whose header and signature agree. Spans of different kinds may overlap.
 
     Nothing is shuffled. Texts of any length are read whole, a null or empty one has no secrets,
     repeated rows stay repeated, a column named ``secrets`` is replaced, and no rows give no rows.
     """
-    found = per_text(secrets_in, SECRETS, only_if=_MAY_HOLD_SECRET)("text")
+    scan = partial(secrets_in, whole_assignments=whole_assignments)
+    found = per_text(scan, SECRETS, only_if=_MAY_HOLD_SECRET)("text")
     return docs.withColumn("secrets", F.coalesce(found, F.array().cast(SECRETS)))
 
 

@@ -117,10 +117,27 @@ def test_secret_spans(spark, folder, rows):
     expected = []
     for doc_id, text in rows:
         found = [
-            [(kind, *m.span(group)) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+            [(kind, *m.span()) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
             for kind, pattern, group, least in RULES
         ]
         in_order = sorted(sum(found, []), key=lambda span: span[1])
         spans = ",".join("{}:{}:{}".format(*span) for span in in_order)
         expected.append((doc_id, *map(len, found), sha256(spans.encode()).hexdigest(), spans))
     assert bag(queries.secret_spans(spark, folder)) == bag(expected)
+
+
+def test_an_assignments_span_starts_at_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ("🙂 Token = '" + "ab12" * 6 + "'", (1, 0, 1), "assign:2:35,hex:11:35"),
+        ('{"API_KEY": "AKIA' + "X" * 16 + '"}', (1, 1, 0), "assign:2:33,access:13:33"),
+        ("password=short my_passwd:longer", (1, 0, 0), "assign:18:31"),
+        ("0" * 24 + "apikey=secret", (1, 0, 1), "hex:0:25,assign:24:37"),
+        (None, (0, 0, 0), ""),
+    ]
+    folder = data_folder(tmp_path, documents=enumerate(text for text, *_ in cases))
+    expected = [
+        (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert bag(queries.secret_spans(spark, folder)) == bag(expected)
