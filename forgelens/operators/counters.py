@@ -21,6 +21,11 @@ def count_by(events: DataFrame, *keys: str | Column) -> DataFrame:
     return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("event_count"))
 
 
+def sum_by(tally: DataFrame, *keys: str | Column) -> DataFrame:
+    """:func:`count_by` for tallied rows, each of which stands for ``event_count`` events."""
+    return tally.groupBy(*keys).agg(F.sum("event_count").alias("event_count"))
+
+
 def time_cell(time: Column | str = "created_at") -> list[Column]:
     """The UTC hour and weekday of a time, as the key columns of the heatmap."""
     return [
@@ -34,9 +39,10 @@ def with_day_name(cells: DataFrame) -> DataFrame:
     return cells.withColumn("day_of_week_name", day_of_week_name(F.col("day_of_week_index")))
 
 
-def count_by_time_cell(events: DataFrame) -> DataFrame:
+def count_by_time_cell(events: DataFrame, tallied: bool = False) -> DataFrame:
     """The ``event_count`` of each hour of the week that has events."""
-    return with_day_name(count_by(events, *time_cell()))
+    count = sum_by if tallied else count_by
+    return with_day_name(count(events, *time_cell()))
 
 
 def add_to_keys(

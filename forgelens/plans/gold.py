@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.events import BOT_MARKER
 from forgelens.functions.numbers import total
-from forgelens.functions.times import instant, to_micros
+from forgelens.functions.times import EPOCH, instant, to_micros
 from forgelens.operators import counters, cursors
 from forgelens.operators.id_sets import all_time_totals
 from forgelens.operators.summary import headline_totals, metric_rows
 from forgelens.plans.arrivals import totals_from_new_loads
 from forgelens.session import concurrently
-from forgelens.sources.scratch import Written, stage, temporary_staging
+from forgelens.sources.scratch import Staged, Written, stage, temporary_staging
 from forgelens.sources.store import Run, Store
 from forgelens.tables import (
     ACTOR_COUNTS,
@@ -80,10 +80,11 @@ class Counter:
     def is_leaderboard(self) -> bool:
         return "rank" in self.result.columns
 
-    def count(self, events: DataFrame) -> DataFrame:
+    def count(self, events: DataFrame, tallied: bool = False) -> DataFrame:
         if self.keys == counters.TIME_CELL:
-            return counters.count_by_time_cell(events)
-        return counters.count_by(events, *self.keys)
+            return counters.count_by_time_cell(events, tallied)
+        count = counters.sum_by if tallied else counters.count_by
+        return count(events, *self.keys)
 
 
 EVENT_TYPES = Counter("event_distribution", ("event_type",), TYPE_COUNTS, EVENT_DISTRIBUTION)
@@ -190,13 +191,18 @@ def _refresh(
     chosen = COUNTERS if only is None else only
     cursor_table = run.read(CURSORS)
     before = cursors.cursor_times(cursor_table, [counter.name for counter in chosen])
+    in_step = only is None and len(set(before.values())) == 1
+    tally = _tally(silver, before[EVENT_TYPES.name], options.clock) if in_step else None
 
     def update(counter: Counter) -> Written:
-        new_events = cursors.events_after(silver, before[counter.name], options.clock)
-        return _update_counter(run, counter, new_events, run_time, options, history)
+        tallied = in_step and counter in (EVENT_TYPES, TIME_CELLS)
+        rows = tally.frame if tallied else silver
+        new_events = cursors.events_after(rows, before[counter.name], options.clock)
+        return _update_counter(run, counter, new_events, run_time, options, history, tallied)
 
     def move_cursors() -> int | None:
-        latest = cursors.latest_time(silver, before, options.clock)
+        rows = tally.frame if in_step and tally.rows else silver
+        latest = cursors.latest_time(rows, before, options.clock)
         moved = cursors.advanced(before, latest)
         run.replace(CURSORS, cursors.with_cursors(cursor_table, moved, run_time))
         return latest
@@ -226,6 +232,23 @@ def _clock_of(run: Run) -> str:
     return run.progress.get("clock", cursors.EVENT_TIME)
 
 
+def _tally(silver: DataFrame, cursor: int | None, clock: str) -> Staged:
+    """The ``event_count`` and latest times of the rows past a cursor, by type and hour of the week.
+
+    This one scan serves both small counters and the cursors. Logins and repository names are left
+    to scans of their own, so that no task holds the keys of both.
+    """
+    # Events from before the epoch are never counted, but their load time does move a cursor.
+    counted = F.col(cursors.EVENT_TIME) > instant(EPOCH)
+    times = sorted({cursors.EVENT_TIME, clock})
+    return stage(
+        cursors.rows_after(silver, cursor, clock)
+        .groupBy("event_type", *counters.time_cell(), counted)
+        .agg(F.count(F.lit(1)).alias("event_count"), *[F.max(name).alias(name) for name in times])
+        .select("event_type", "event_count", *times)
+    )
+
+
 def merged_counts(
     run: Run,
     counter: Counter,
@@ -233,16 +256,17 @@ def merged_counts(
     run_time: datetime,
     options: GoldOptions = GoldOptions(),
     history: History | None = None,
+    tallied: bool = False,
 ) -> tuple[DataFrame, bool]:
     """A counter's stored counts with new events added, and whether they lie in its buckets.
 
     The new counts are hashed like the stored buckets, so each task merges one bucket where it is
-    read and no stored row is shuffled.
+    read and no stored row is shuffled. ``tallied`` says that the new events come as a tally.
     """
     stored, buckets = run.read_buckets(counter.counts)
     if history and not run.has(counter.counts):
         stored = history.counts[counter]
-    new, add_to_keys = counter.count(new_events), counters.add_to_keys
+    new, add_to_keys = counter.count(new_events, tallied), counters.add_to_keys
     if buckets:
         new, add_to_keys = new.repartition(buckets, *counter.keys), counters.add_to_bucketed_keys
     add = add_to_keys if options.one_row_per_key else counters.add_to_rows
@@ -256,9 +280,12 @@ def _update_counter(
     run_time: datetime,
     options: GoldOptions,
     history: History | None,
+    tallied: bool,
 ) -> Written:
     """Merge new events into a counter's state and derive its result table from that."""
-    merged, in_buckets = merged_counts(run, counter, new_events, run_time, options, history)
+    merged, in_buckets = merged_counts(
+        run, counter, new_events, run_time, options, history, tallied
+    )
     sums = {"total": total("event_count"), "added": total("added")}
     cut_state = counter.is_leaderboard and not options.keep_all_counts
     if cut_state:

@@ -111,6 +111,51 @@ def test_cursors_pass_over_late_events_and_a_rebuild_recovers_them(spark, store)
         assert counts == {"PushEvent": 5, "CreateEvent": 2, "WatchEvent": 2, None: 1}
 
 
+@pytest.mark.parametrize("count_late_events", [False, True])
+def test_the_small_counters_and_the_cursors_share_a_scan(spark, store, count_late_events):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    silver = silver_frame(spark, FIRST_BATCH)
+    options = GoldOptions(count_late_events=count_late_events)
+    rebuild_gold(store, silver.mapInArrow(counting, silver.schema), RUN_TIME, options)
+    # The other three are for the logins, the repository names and the summary.
+    assert read.value == 4 * len(FIRST_BATCH)
+
+
+@pytest.mark.parametrize(
+    ("count_late_events", "latest"), [(False, "2024-01-14"), (True, "2024-02-02")]
+)
+def test_a_full_refresh_takes_repeats_and_null_types_but_nothing_up_to_the_epoch(
+    store, count_late_events, latest
+):
+    def added(rows):
+        done = refresh(store, rows, only=None, count_late_events=count_late_events)
+        return set(done.added.values())
+
+    counted = [event(1), event(1), event(2, None, "2024-01-14"), event(3, at="2024-01-04")]
+    # The two with a time lie in the same hours of the week as counted events.
+    others = [event(4, at=at, **NEXT_LOAD) for at in ("1969-12-28", "1970-01-01", None)]
+    assert added([]) == {0}
+    assert cursors(store) == dict.fromkeys(gold.COUNTER_NAMES, EPOCH)
+    assert [added(counted + others), added(counted + others)] == [{4}, {0}]
+    assert distribution(store) == bag([("PushEvent", 3, 75.0), (None, 1, 25.0)])
+    assert bag(store.read(TIME_COUNTS), *TIME_COUNTS.columns[:4]) == bag(
+        [(0, 1, "Sun", 3), (0, 5, "Thu", 1)]
+    )
+    assert cursors(store) == dict.fromkeys(gold.COUNTER_NAMES, utc(latest))
+
+
+def test_counters_whose_cursors_differ_each_take_their_own_events(store):
+    refresh(store, [event(1)])
+    added = refresh(store, [event(1), event(2, at="2024-01-14")], only=None).added
+    assert added == dict.fromkeys(gold.COUNTER_NAMES, 2) | {"event_distribution": 1}
+
+
 def test_cursors_on_load_time_count_late_events_once(store):
     for rows in (FIRST_BATCH, FIRST_BATCH + SECOND_BATCH, FIRST_BATCH + SECOND_BATCH):
         refresh(store, rows, count_late_events=True)
