contributor_sessions: shuffle most accounts' events only once

Symptom: contributor_sessions wrote and read 122 MB of shuffle for 44 MB of input.
Evidence: Every account went through the seven exchanges and the join that spread a very busy account over many tasks, although grouping by time slot barely shrinks an ordinary account's events.
Fix: Ordinary accounts are shuffled once by actor_id, and their sessions are numbered and totalled in that task. Accounts with a tenth of hotKeyRows events or more keep the route by slot.
Effect: at 1 GB of input CPU 438 -> 429 s, shuffle 1.29 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.56 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 101 MB; at 6 GB of input CPU 1126 -> 888 s, shuffle 7.81 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 3.32 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 503 -> 337 MB; with hot keys, at 1 GB of input CPU 404 -> 417 s, shuffle 1.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.55 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 285 -> 126 MB.

@@ -1,8 +1,8 @@
 """Working sessions: an account's runs of events without a long pause.
 
-Events are first reduced to one span per account and time slot. A slot is as long as the pause, so
-no session can end inside one, and the window that links the spans sees at most 48 rows per account
-and day however many events that account has.
+Where an account may be too busy for one task, its events are first reduced to one span per time
+slot. A slot is as long as the pause, so no session can end inside one, and the window that links
+the spans sees at most 48 rows per account and day however many events that account has.
 """
 
 from __future__ import annotations
@@ -11,9 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import MICROS_PER_SECOND, MINUTE, period_number
+from forgelens.operators.joins import HOT_KEY_ROWS_SETTING, hot_key_hashes, hot_key_rows
+from forgelens.session import with_settings
 
 MAX_PAUSE = 30 * MINUTE
 
+# An account is busy this many times sooner than a key is hot. A join only streams a key's rows,
+# whereas each sort and each window holds a copy of an account's.
+_BUSY_SOONER = 10
+
 
 def _extent() -> list[Column]:
     return [
@@ -61,8 +67,50 @@ def merge_spans(spans: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
 def sessions(events: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """One row per session, with its extent, its events and its distinct repositories.
 
-    Repositories meet their session by slot, so those of a long session are counted by many tasks.
+    Most accounts' events are shuffled once, and only the busiest take the longer way through slots.
+    ``events`` is read more than once, so it should come straight from files.
     """
+    is_busy = F.col("actor_id").isin(_busy_accounts(events))
+    ordinary = _sessions_by_account(events.where(~is_busy), max_pause)
+    return ordinary.unionByName(_sessions_by_slot(events.where(is_busy), max_pause))
+
+
+def _busy_accounts(events: DataFrame) -> list[int]:
+    """The ids that have too many events for one task. They only choose an account's route."""
+    limit = max(hot_key_rows(events.sparkSession) // _BUSY_SOONER, 1)
+    ids = with_settings(events.select("actor_id").dropna(), {HOT_KEY_ROWS_SETTING: str(limit)})
+    return hot_key_hashes(ids, F.col("actor_id"))
+
+
+def _sessions_by_account(events: DataFrame, max_pause: int) -> DataFrame:
+    """One task takes all events of an account, and sorts them by time and then by repository."""
+    conf = events.sparkSession.conf
+    usual = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    # A task holds its rows in two sorts, so it is given half the usual share.
+    tasks = 2 * int(usual or conf.get("spark.sql.shuffle.partitions"))
+    moments = (
+        events.dropna(subset=["actor_id", "created_at"])
+        .repartition(tasks, "actor_id")
+        .selectExpr("actor_id", "repo_id", "created_at AS started_at", "created_at AS ended_at")
+    )
+    # A session's last row has its totals, which spares the hash tables of a distinct count.
+    by_repo = Window.partitionBy("actor_id", "session_no").orderBy(F.asc_nulls_first("repo_id"))
+    so_far = by_repo.rowsBetween(Window.unboundedPreceding, 0)
+    rank_of_null = F.first("repo_id").over(so_far).isNull().cast("long")
+    totals = number_sessions(moments, max_pause).select(
+        "actor_id",
+        "session_no",
+        F.min("started_at").over(so_far).alias("started_at"),
+        F.max("ended_at").over(so_far).alias("ended_at"),
+        F.count(F.lit(1)).over(so_far).alias("event_count"),
+        (F.dense_rank().over(by_repo) - rank_of_null).alias("repositories"),
+        F.lead("actor_id").over(by_repo).isNull().alias("is_last"),
+    )
+    return totals.where("is_last").drop("is_last")
+
+
+def _sessions_by_slot(events: DataFrame, max_pause: int) -> DataFrame:
+    """Repositories meet their session by slot, so many tasks count those of a long session."""
     slot = ["actor_id", "slot"]
     spans = number_sessions(slot_spans(events, max_pause), max_pause)
     visits = _in_slots(events, max_pause).groupBy(*slot, "repo_id").agg(

@@ -6,11 +6,13 @@ import pytest
 
 from forgelens.operators.counters import count_by
 from forgelens.operators.cursors import LOAD_TIME, events_after
-from forgelens.operators.joins import matching
+from forgelens.operators.joins import HOT_KEY_ROWS_SETTING, matching
 from forgelens.operators.parsing import parse_events
+from forgelens.operators.sessions import sessions
 from forgelens.operators.summary import headline_totals, metric_rows
 from forgelens.queries.catalog import QUERIES
 from forgelens.queries.common import bronze_events, silver_events
+from forgelens.session import with_settings
 from forgelens.sources.scratch import stage
 from tests.support import event, plan_of, silver_frame, utc
 
@@ -43,6 +45,20 @@ def test_the_summary_scans_silver_once(spark, sample_dir):
     assert plan.count("FileScan") == 1
 
 
+def test_the_sessions_of_ordinary_accounts_take_one_shuffle(spark, sample_dir):
+    plan = plan_of(QUERIES["contributor_sessions"](spark, sample_dir))
+    assert [plan.count(node) for node in ("FileScan", "Exchange", "Sort [")] == [1, 1, 2]
+
+
+def test_the_events_of_a_busy_account_are_not_gathered_in_one_task(spark, tmp_path):
+    rows = [event(actor_id=7)] * 5 + [event(actor_id=8)]
+    silver_frame(spark, rows).write.parquet(f"{tmp_path}/silver_events.parquet")
+    events = with_settings(silver_events(spark, str(tmp_path)), {HOT_KEY_ROWS_SETTING: "40"})
+    scans = [line for line in plan_of(sessions(events)).splitlines() if "FileScan" in line]
+    assert ["Not(EqualTo(actor_id,7))" in scan for scan in scans] == [True, False, False]
+    assert all("EqualTo(actor_id,7)" in scan for scan in scans)
+
+
 def test_event_shares_do_not_pay_for_distinct_counts(spark, sample_dir):
     assert "Expand" not in plan_of(QUERIES["panel_bot_org_events"](spark, sample_dir))
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
+from forgelens.operators.joins import HOT_KEY_ROWS_SETTING
 from forgelens.operators.sessions import sessions
 from forgelens.reports import contributors, payloads, quality, repositories, timeline
+from forgelens.session import with_settings
 from tests.support import bag, bronze_frame, document, event, lookup, silver_frame, utc
 
 
@@ -68,6 +72,30 @@ def test_a_pause_of_exactly_half_an_hour_does_not_end_a_session(spark):
     }
 
 
+@pytest.mark.parametrize("hot_rows", ["1000", "50", "1"], ids=["none_busy", "one_busy", "all_busy"])
+def test_sessions_treat_nulls_and_repeats_alike_for_busy_and_other_accounts(spark, hot_rows):
+    def found(rows):
+        events = with_settings(silver_frame(spark, rows), {HOT_KEY_ROWS_SETTING: hot_rows})
+        return bag(sessions(events))
+
+    night, morning, later = "1969-12-31 23:45", "1970-01-01 00:15", "1970-01-01 00:45:00.000001"
+    visits = {
+        1: [(night, 5), (night, 5), (night, None), (morning, 4), (later, 5), (later, 4)],
+        2: [(later, None), (later, None), (None, 4)],
+        3: [(None, 4)],
+        None: [(night, 4)] * 6,
+    }
+    rows = [event(at=at, actor_id=who, repo_id=repo) for who in visits for at, repo in visits[who]]
+    assert found(rows) == bag(
+        [
+            (1, 1, utc(night), utc(morning), 4, 2),
+            (1, 2, utc(later), utc(later), 2, 2),
+            (2, 1, utc(later), utc(later), 2, 0),
+        ]
+    )
+    assert not found([])
+
+
 def test_the_bus_factor_is_the_fewest_people_who_reach_half(any_spark):
     pushes = {100: {1: 3, 2: 2, 3: 1}, 200: {1: 1, 2: 1, 3: 1, 4: 1, 5: 1}}
     rows = [
